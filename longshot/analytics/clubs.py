@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from longshot.functions.labels import round_number, round_stage
@@ -14,6 +14,7 @@ from longshot.functions.matches import (
     outcome,
     price_gap,
 )
+from longshot.functions.numbers import array_total
 from longshot.functions.prices import usable
 from longshot.functions.times import instant
 from longshot.operators.keyed import attach
@@ -105,10 +106,6 @@ def club_form(fixtures: DataFrame, matches: int = 5) -> DataFrame:
         .select(*FIXTURE_KEY, "side", "club", "date", tells, F.when(tells, tally).alias("tally"))
     )
     clubs = ordered_groups(timeline, ["club"], ["date", "tells", *FIXTURE_KEY])
-
-    def total(name: str) -> Column:
-        return F.aggregate(f"form.{name}", F.lit(0).cast("long"), lambda left, right: left + right)
-
     return (
         clubs.scan(form=recent("tally", matches))
         .rows.where(~tells)
@@ -117,8 +114,8 @@ def club_form(fixtures: DataFrame, matches: int = 5) -> DataFrame:
             "side",
             "club",
             F.size("form").alias("form_matches"),
-            total("points").cast("int").alias("form_points"),
-            *(total(name).alias(name) for name in _OWN_GOALS),
+            array_total(F.col("form.points")).cast("int").alias("form_points"),
+            *(array_total(F.col(f"form.{name}")).alias(name) for name in _OWN_GOALS),
         )
     )
 

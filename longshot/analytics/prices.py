@@ -1,5 +1,6 @@
 """Stored prices as forecasts and as bets."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +33,7 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # Ranks are then off by at most a 2,000th of a group's size.
 _QUANTILE_ACCURACY = 2000
 # Enough for full double precision with any three usable 32-bit prices.
-_NEWTON_STEPS = 8
+_NEWTON_STEPS = 5
 
 
 def _with_chances(odds: DataFrame) -> DataFrame:
@@ -183,7 +184,10 @@ def fair_probabilities(odds: DataFrame) -> DataFrame:
         slope = (middle + longest * ratio) / (1 + ratio) + shortest * (1 / left_over - 1)
         return exponent + excess / slope
 
-    first_guess = 3 * F.ln(F.lit(3.0)) / (shortest + middle + longest)
+    # The roots for two and for three equal prices of the same mean log.
+    first_guess = F.greatest(
+        2 * math.log(2) / (shortest + middle), 3 * math.log(3) / (shortest + middle + longest)
+    )
     exponent = F.aggregate(F.array_repeat(F.lit(0), _NEWTON_STEPS), first_guess, newton_step)
     return (
         odds.where(usable(*OPENING))

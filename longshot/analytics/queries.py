@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from longshot.analytics import bookmakers, clubs, prices, surprises
 from longshot.defaults import SITE, STORED_AS_OF
 from longshot.facts import staging
-from longshot.facts.matches import flagged_matches, label_totals
+from longshot.facts.matches import flagged_matches, itemized_totals, label_totals
 from longshot.ingest import batches
 from longshot.ingest.payloads import latest_documents
 from longshot.ingest.quotes import latest_quotes
@@ -28,8 +28,8 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_fallen_giants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten clubs that suffered most surprises in each season, across all competitions."""
     data = Dataset(spark, data_dir)
-    matches = flagged_matches(data.odds, data.fixtures)
-    return surprises.top_fallen_giants(staging.distinct_surprises(matches))
+    totals = itemized_totals(flagged_matches(data.odds, data.fixtures))
+    return surprises.top_fallen_giants(staging.distinct_surprises(totals))
 
 
 def biggest_surprises(spark: SparkSession, data_dir: str) -> DataFrame:

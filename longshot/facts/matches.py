@@ -1,15 +1,16 @@
 """The match-level rows from which every staging and fact table is counted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longshot.functions.labels import round_number
 from longshot.functions.matches import as_flag, fallen_giant, favourite_won, is_surprise
-from longshot.operators.keyed import attach
-from longshot.schemas import PAIRING
+from longshot.operators.keyed import attach, finest_first
+from longshot.schemas import PAIRING, SCORES
 from longshot.settings import STANDARD_RULES, Rules
 
 LABEL_KEY = ("competition", "season", "round_label")
+MEASURES = ("matches", "surprises", "favourite_wins")
 
 
 def flag_results(odds: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -31,20 +32,26 @@ def join_rounds(odds: DataFrame, fixtures: DataFrame) -> DataFrame:
     without a fixture stays once with a null label.
     """
     labels = fixtures.select(*PAIRING, F.col("round").alias("round_label"))
-    joined = odds.join(labels, list(PAIRING), "left")
+    joined = odds.join(labels, finest_first(PAIRING), "left")
     return joined.withColumn("round", round_number(F.col("round_label")))
 
 
 def flagged_matches(
-    odds: DataFrame, fixtures: DataFrame, rules: Rules = STANDARD_RULES
+    odds: DataFrame, fixtures: DataFrame, rules: Rules = STANDARD_RULES, text_scores: bool = False
 ) -> DataFrame:
-    """Flagged odds rows in their rounds. Flags come first, so that no price is shuffled."""
+    """Flagged odds rows in their rounds. Flags come first, so that no price is shuffled.
+
+    ``text_scores`` compares scores as text, by which 2 beats 10. It is only for reconciling
+    with tables from a database that kept scores in text columns.
+    """
+    if text_scores:
+        odds = odds.withColumns({name: F.col(name).cast("string") for name in SCORES})
     return join_rounds(flag_results(odds, rules), fixtures)
 
 
-def label_totals(matches: DataFrame) -> DataFrame:
-    """Matches, surprises and favourite wins per competition, season and full round label."""
-    totals = matches.groupBy(*LABEL_KEY).agg(
+def label_totals(matches: DataFrame, *also_by: Column | str) -> DataFrame:
+    """The ``MEASURES`` per competition, season and full round label."""
+    totals = matches.groupBy(*LABEL_KEY, *also_by).agg(
         F.count("*").alias("matches"),
         F.sum("surprise").alias("surprises"),
         F.sum("favourite_won").alias("favourite_wins"),
@@ -52,6 +59,18 @@ def label_totals(matches: DataFrame) -> DataFrame:
     return totals.withColumn("round", round_number(F.col("round_label")))
 
 
+def itemized_totals(matches: DataFrame) -> DataFrame:
+    """``label_totals`` with a row of its own for each surprise: ``home``, ``away``, its giant.
+
+    All ordinary matches of a label still share one row, so this is a fraction of the matches
+    and yet enough for every staging table.
+    """
+    teams = (
+        F.when(F.col("surprise") == 1, F.col(f"{side}_team")).alias(side) for side in ("home", "away")
+    )
+    return label_totals(matches, *teams, "fallen_giant")
+
+
 def numbered_rounds(rows: DataFrame) -> DataFrame:
     """Leave out unmatched odds and rounds without a number, such as those of cups."""
     return rows.where(F.isnotnull("round"))
@@ -62,7 +81,7 @@ def round_totals(totals: DataFrame) -> DataFrame:
     return (
         numbered_rounds(totals)
         .groupBy("competition", "season", "round")
-        .agg(*(F.sum(name).alias(name) for name in ("matches", "surprises", "favourite_wins")))
+        .agg(*(F.sum(name).alias(name) for name in MEASURES))
     )
 
 

@@ -1,6 +1,6 @@
-"""Each staging and fact table on its own, built from the stored tables of a data folder.
+"""Each staging and fact table, and the steps towards them, from a data folder's stored tables.
 
-The tables are written to a trial warehouse and read back. Fact tables are returned cell by
+The six tables are written to a trial warehouse and read back. Fact tables are returned cell by
 cell, so that their columns do not depend on the data.
 """
 
@@ -8,8 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longshot.facts import staging, wide
-from longshot.facts.matches import flagged_matches, label_totals, with_round_surprises
+from longshot.facts.matches import (
+    flagged_matches,
+    itemized_totals,
+    join_rounds,
+    label_totals,
+    round_totals,
+    with_round_surprises,
+)
 from longshot.operators.reshape import cells
+from longshot.schemas import ODDS
 from longshot.session import materialize
 from longshot.sources.dataset import Dataset
 from longshot.sources.warehouse import Warehouse
@@ -26,6 +34,12 @@ def _season_cells(data: Dataset, name: str, per_round: DataFrame, measure: str)
     return long.withColumnsRenamed({"column_name": "season", "cell": measure})
 
 
+def join_odds_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every odds row, prices included, with the round of each fixture that it pairs with."""
+    data = Dataset(spark, data_dir)
+    return join_rounds(data.odds, data.fixtures).select(*ODDS.names, "round_label", "round")
+
+
 def flag_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match with its round, its flags, its fallen giant and the surprises of its round."""
     return with_round_surprises(_matches(Dataset(spark, data_dir))).select(
@@ -41,6 +55,32 @@ def flag_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sum_per_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches, surprises and favourite wins per round number, summed over parallel groups."""
+    return round_totals(label_totals(_matches(Dataset(spark, data_dir))))
+
+
+def union_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clubs of each competition and season, with the last numbered round of each."""
+    return wide.season_clubs(Dataset(spark, data_dir).fixtures)
+
+
+def max_round_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The length in rounds of each competition's seasons."""
+    return wide.season_lengths(union_clubs(spark, data_dir))
+
+
+def fill_club_surprises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every club in every round of its season: the surprises it suffered there, and so far."""
+    data = Dataset(spark, data_dir)
+    clubs = wide.with_season_length(wide.season_clubs(data.fixtures))
+    surprises = staging.distinct_surprises(itemized_totals(_matches(data)))
+    per_round = F.inline(F.arrays_zip("rounds", "suffered", "cumulative"))
+    return wide.with_round_arrays(wide.with_falls(clubs, surprises)).select(
+        *wide.CLUB_KEY, per_round.alias("round", "surprises", "cumulative_surprises")
+    )
+
+
 def stg_surprises_per_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surprises per competition, season and round."""
     data = Dataset(spark, data_dir)
@@ -51,8 +91,7 @@ def stg_surprises_per_round(spark: SparkSession, data_dir: str) -> DataFrame:
 def stg_surprises_per_club(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every surprise with its fallen giant, and a placeholder for each round without any."""
     data = Dataset(spark, data_dir)
-    matches = _matches(data)
-    rows = staging.surprises_per_club(matches, label_totals(matches))
+    rows = staging.surprises_per_club(materialize(itemized_totals(_matches(data))))
     return Warehouse.trial(data).replace(staging.SURPRISES_PER_CLUB, rows)
 
 
@@ -80,7 +119,8 @@ def fct_favourites_success_per_season(spark: SparkSession, data_dir: str) -> Dat
 def fct_surprises_per_club(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled cells of the club-by-round matrix of surprises suffered so far."""
     data = Dataset(spark, data_dir)
-    matrix = wide.surprises_per_club(data.fixtures, staging.distinct_surprises(_matches(data)))
+    surprises = staging.distinct_surprises(itemized_totals(_matches(data)))
+    matrix = wide.surprises_per_club(data.fixtures, surprises)
     written = Warehouse.trial(data).replace(wide.SURPRISES_PER_CLUB, matrix)
     return (
         cells(written, wide.CLUB_KEY)

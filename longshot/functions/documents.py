@@ -3,6 +3,10 @@
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from longshot.functions.checks import only_if
+
+ROOT = 0
+
 ABSENT = "absent"
 MISSHAPEN = "misshapen"
 
@@ -13,35 +17,26 @@ def accept_repeated_keys(spark: SparkSession) -> None:
 
 
 def parse_document(text: Column) -> Column:
-    """``text`` as a variant; null unless all of it is one JSON value.
+    """``text`` as a variant whose paths start at ``ROOT``; null unless all of it is one JSON value.
 
     Spark stops reading after the first value and ignores what follows. So the text is parsed
     as the head of an array that ends in its own hash, which is only found in second place if
-    the text held exactly one value.
+    the text held exactly one value. Taking the head out would copy the whole document.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-
-    def unseal(parsed: Column) -> Column:
-        intact = F.try_variant_get(parsed, "$[1]", "string") == seal
-        return F.when(intact, F.try_variant_get(parsed, "$[0]", "variant"))
-
-    return once(sealed, unseal)
-
-
-def once(value: Column, use) -> Column:
-    """``use(value)`` with a costly ``value`` computed once, however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
+    return only_if(sealed, lambda parsed: at(parsed, 1, as_type="string") == seal)
 
 
-def at(document: Column, *keys: str, as_type: str = "variant") -> Column:
-    """The value under a path of object keys; null if there is none or it is no ``as_type``."""
-    if any('"' in key for key in keys):
-        raise ValueError(f"JSON keys with quotes cannot be looked up: {keys}")
-    return F.try_variant_get(document, "$" + "".join(f'["{key}"]' for key in keys), as_type)
+def at(document: Column, *path: str | int, as_type: str = "variant") -> Column:
+    """The value under a path of keys and indexes; null if there is none or it is no ``as_type``."""
+    if any('"' in str(step) for step in path):
+        raise ValueError(f"JSON keys with quotes cannot be looked up: {path}")
+    steps = (f'["{step}"]' if isinstance(step, str) else f"[{step}]" for step in path)
+    return F.try_variant_get(document, "$" + "".join(steps), as_type)
 
 
-def path_fault(document: Column, *keys: str) -> Column:
+def path_fault(document: Column, *keys: str | int) -> Column:
     """Why a path of keys leads nowhere; null if it leads to a value, be that a JSON null.
 
     ``ABSENT``: an object lacks the next key. ``MISSHAPEN``: the path runs into something that

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from longshot.functions.checks import only_if
+
 # Well-formed UTF-8 byte sequences (Unicode standard, table 3-7), one byte per character.
 _WELL_FORMED_UTF8 = "|".join(
     [
@@ -29,9 +31,12 @@ def from_base64(text: Column) -> Column:
 def from_padded_base64(text: Column) -> Column:
     """Like ``from_base64``, but null if the text lacks the '=' that its length calls for."""
     symbols = F.regexp_replace(text, "[^A-Za-z0-9+/=]+", "")
-    digits = F.octet_length(F.replace(symbols, F.lit("=")))
-    padding = F.repeat(F.lit("="), F.pmod(-digits, 4))
-    return F.when(symbols.endswith(padding), from_base64(text))
+
+    def is_padded(data: Column) -> Column:
+        padding = F.repeat(F.lit("="), F.pmod(-F.octet_length(data), 3))
+        return text.endswith(padding) | symbols.endswith(padding)
+
+    return only_if(from_base64(text), is_padded)
 
 
 def initial_vector(hex_digits: Column) -> Column:

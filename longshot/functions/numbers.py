@@ -1,4 +1,4 @@
-"""Reading numbers out of dirty text. Whatever is not a plain number becomes null."""
+"""Numbers. In dirty text, whatever is not a plain number is read as null."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,3 +26,9 @@ def parse_score(text: Column) -> Column:
     number = text.try_cast("double")
     whole = F.when(number == F.rint(number), number.try_cast("int"))
     return F.when(text.rlike(_DECIMAL), F.coalesce(text.try_cast("int"), whole))
+
+
+def array_total(values: Column) -> Column:
+    """The sum of an array of whole numbers, skipping nulls; 0 if there are none."""
+    none = F.lit(0).cast("long")
+    return F.coalesce(F.aggregate(values, none, lambda sum_, n: sum_ + F.coalesce(n, none)), none)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from longshot.functions.documents import (
+    ROOT,
     accept_repeated_keys,
     at,
     json_integer,
@@ -41,7 +42,7 @@ def scan_fixture_responses(responses: DataFrame) -> DataFrame:
     )
     return (
         responses.withColumn("document", parse_document(F.when(succeeded, F.col("body"))))
-        .withColumn("elements", at(document, "response", as_type="array<variant>"))
+        .withColumn("elements", at(document, ROOT, "response", as_type="array<variant>"))
         .withColumn("reason", fault)
         .withColumn("raw", F.when(reason.isNotNull(), F.col("body")))
         .select(*_RESPONSE, "reason", "raw", F.posexplode_outer(elements).alias("index", "element"))

@@ -7,10 +7,10 @@ tokenises tags and reads the few attributes that matter, which is several times
 
 import re
 import sys
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from html import entities, unescape
-from itertools import islice
 
 from pyspark import cloudpickle
 
@@ -47,13 +47,16 @@ def match_links(html: str) -> list[tuple[int, str, str | None, str | None]]:
     Positions count all blocks from 1. The teams are the first two non-empty anchor titles.
     """
     anchors, blocks = _anchors_and_blocks(html)
+    titles = [_attribute(anchor, "title") for anchor in anchors]
+    titled = [index for index, title in enumerate(titles) if title]
     links = []
     for position, (first, end) in enumerate(blocks, start=1):
         inside = range(first, len(anchors) if end is None else end)
         href = _attribute(anchors[first], "href") if inside else None
         if href is not None:
-            titles = filter(None, (_attribute(anchors[index], "title") for index in inside))
-            home, away, *_ = *islice(titles, 2), None, None
+            start = bisect_left(titled, first)
+            teams = (titles[index] for index in titled[start : start + 2] if index in inside)
+            home, away, *_ = *teams, None, None
             links.append((position, href, home, away))
     return links
 

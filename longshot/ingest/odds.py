@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from longshot.functions.documents import (
     ABSENT,
     MISSHAPEN,
+    ROOT,
     accept_repeated_keys,
     at,
     json_number,
@@ -25,11 +26,11 @@ COMPLETE, NO_SCORE, SENTINEL, DROPPED = STATUSES = ("complete", "no_score", "sen
 
 # Keys of the site's documents: the path to the full-time home/draw/away market, the objects
 # in it that hold prices and times per bookmaker, the outcomes, and the two scores.
-MARKET_PATH = ("d", "oddsdata", "back", "E-1-2-0-0-0")
+MARKET_PATH = (ROOT, "d", "oddsdata", "back", "E-1-2-0-0-0")
 PRICE_OBJECTS = {"openingOdd": OPENING, "odds": CLOSING}
 TIME_OBJECTS = {"changeTime": "closing_time", "openingChangeTime": "opening_time"}
 OUTCOME_KEYS = ("0", "1", "2")
-RESULT_OBJECT = "d"
+RESULT_PATH = (ROOT, "d")
 RESULT_KEYS = dict(zip(SCORES, ("homeResult", "awayResult")))
 
 RECORD_COLUMNS = tuple(name for name in ODDS.names if name not in ("inserted_at", "updated_at"))
@@ -50,7 +51,7 @@ def linked_matches(pages: DataFrame, payloads: DataFrame, site: OddsSite) -> Dat
 def scores_of(score_document: Column) -> dict[str, Column]:
     """The two scores of a parsed score document, whether written as numbers or as text."""
     return {
-        name: parse_score(at(score_document, RESULT_OBJECT, key, as_type="string"))
+        name: parse_score(at(score_document, *RESULT_PATH, key, as_type="string"))
         for name, key in RESULT_KEYS.items()
     }
 
@@ -109,9 +110,9 @@ def _verdict(bookie_id: str) -> Column:
         "no_price_time": F.coalesce(
             *(path_fault(market, key, bookie_id, OUTCOME_KEYS[0]) for key in TIME_OBJECTS)
         ),
-        "no_score_data": path_fault(score, RESULT_OBJECT),
+        "no_score_data": path_fault(score, *RESULT_PATH),
     }
-    result = F.coalesce(*(path_fault(score, RESULT_OBJECT, key) for key in RESULT_KEYS.values()))
+    result = F.coalesce(*(path_fault(score, *RESULT_PATH, key) for key in RESULT_KEYS.values()))
     content = F.coalesce(
         F.when(F.isnull("opening_time") | F.isnull("closing_time"), MISSHAPEN),
         *(

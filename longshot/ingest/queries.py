@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longshot.defaults import RUNNING_SEASON, SITE
+from longshot.functions.urls import match_id
 from longshot.ingest import batches, fixtures, listings, odds, payloads, quotes
+from longshot.operators.keyed import attach
 from longshot.schemas import PRICES
 from longshot.session import materialize
 from longshot.settings import OddsSite, Secret
@@ -12,6 +14,23 @@ from longshot.sources.dataset import Dataset
 from longshot.sources.warehouse import DROPPED_MATCHES, REJECTED_FIXTURES, Warehouse
 
 
+def scan_fixture_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many elements each feed response lists, to spot answers that were cut short.
+
+    A response that cannot be read has its reason instead. An empty one gives no row.
+    """
+    records = fixtures.scan_fixture_responses(Dataset(spark, data_dir).fixture_responses)
+    return records.groupBy("response_id", "league", "year", "fetched_at", "reason").agg(
+        F.max("position").alias("elements")
+    )
+
+
+def flatten_fixtures(spark: SparkSession, data_dir: str, time_zone: str = "UTC") -> DataFrame:
+    """Every valid fixture with its teams as the feed spells them, before any alias applies."""
+    records = fixtures.check_fixture_records(Dataset(spark, data_dir).fixture_responses, time_zone)
+    return fixtures.flatten_fixtures(records).distinct()
+
+
 def extract_fixtures(spark: SparkSession, data_dir: str, time_zone: str = "UTC") -> DataFrame:
     """Every valid fixture in every good feed response, with normalised team names."""
     data = Dataset(spark, data_dir)
@@ -51,6 +70,18 @@ def collect_match_links(
     return listings.extract_match_links(Dataset(spark, data_dir).listing_pages, base_url).distinct()
 
 
+def route_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every captured data feed and the kind of document it holds; a new kind shows as null."""
+    return payloads.route(Dataset(spark, data_dir).payloads).drop("body").distinct()
+
+
+def match_id_from_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id in every visited URL, and how many URLs give it and so overwrite each other."""
+    urls = Dataset(spark, data_dir).payloads.select("match_url").distinct()
+    identified = urls.withColumn("id", match_id(F.col("match_url")))
+    return attach(identified, identified.groupBy("id").agg(F.count("*").alias("urls")), ["id"])
+
+
 def decode_payloads(spark: SparkSession, data_dir: str, secret: Secret = SITE.secret) -> DataFrame:
     """The plaintext of every captured body, or the reason why there is none."""
     return (

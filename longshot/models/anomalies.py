@@ -1,33 +1,34 @@
 """Prices that are probably wrong, found before they count as surprises.
 
-Four measures describe a record: the margin of its opening and of its closing prices, how far
-the prices tilted between the two, and how far its closing prices lie from what the two clubs'
-other matches imply. What is normal for each is learned as a median and a spread, which the
-faulty records themselves hardly move.
+Four measures describe a record: the margin of its opening and of its closing prices, the tilt
+of the prices between the two, and the misfit of its closing prices to what the two clubs' other
+matches imply. What is normal for each is learned among comparable records as a median and a
+spread, which the faulty records themselves hardly move.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from longshot.functions.matches import is_surprise
+from longshot.functions.matches import has_result, is_surprise
 from longshot.functions.prices import book_sum, inverse, known, usable
 from longshot.models.market import SEASON, home_edge, market_ratings
 from longshot.operators.keyed import attach, latest_per_key
-from longshot.operators.reshape import computed
+from longshot.operators.reshape import computed, stack
 from longshot.schemas import CLOSING, PRICES, SNAPSHOTS, TEAMS, WIN_PRICES
 from longshot.session import materialize
 from longshot.settings import STANDARD_RULES, Rules
 
 _CLOSING_WIN_PRICES = (CLOSING[0], CLOSING[2])
+_PRICE_MEASURES = ("opening_margin", "closing_margin", "tilt")
 # A price that lost its decimal point is too high by one of these factors.
 _SLIPS = (10, 100)
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_RANGE = 1.349
 _LEAST_SPREAD = 0.005
-
-Deviation = Callable[[Column], Column]
+# A peer group of fewer records is judged by the norm of the largest group.
+_LEAST_PEERS = 20
 
 
 def suspicious_prices(
@@ -48,18 +49,16 @@ def suspicious_prices(
     ``is_surprise`` tells whether the record, as it stands, counts as a surprise.
     """
     rows = materialize(_measured(stored.unionByName(records, allowMissingColumns=True), rules))
-    off = _learn_normal(rows, [*(f"{snapshot}_margin" for snapshot in SNAPSHOTS), "tilt"])
-    is_normal = F.greatest(*(deviation(F.col(name)) for name, deviation in off.items())) <= limit
-    rows = materialize(_with_misfit(rows, rows.where(is_normal)))
-    off |= _learn_normal(rows, ["misfit"])
-    rows = rows.withColumns({f"{name}_off": deviation(F.col(name)) for name, deviation in off.items()})
+    rows = _with_norms(rows, _PRICE_MEASURES)
+    trusted = rows.where(F.greatest(*map(_deviation, _PRICE_MEASURES)) <= limit)
+    rows = _with_norms(materialize(_with_misfit(rows, trusted)), ["misfit"])
 
-    def abnormal(name: str) -> Column:
-        return F.col(f"{name}_off") > limit
+    def abnormal(measure: str) -> Column:
+        return _deviation(measure) > limit
 
-    def explained(name: str, *alternatives: Column) -> Column:
-        nearest = F.array_min(F.array(*map(off[name], alternatives)))
-        return abnormal(name) & (nearest < limit * 2 / 3)
+    def explained(measure: str, *alternatives: Column) -> Column:
+        deviations = F.array(*(_deviation(measure, value) for value in alternatives))
+        return abnormal(measure) & (F.array_min(deviations) < limit * 2 / 3)
 
     opening_slip, closing_slip = (
         explained(f"{snapshot}_margin", *_margins_if_slipped(prices))
@@ -76,53 +75,87 @@ def suspicious_prices(
         .when(abnormal("tilt"), "abnormal_drift")
         .when(explained("misfit", mirrored_misfit), "swapped_sides")
     )
-    score = F.greatest(*(f"{name}_off" for name in off))
+    score = F.greatest(*map(_deviation, (*_PRICE_MEASURES, "misfit")))
     verdict = computed(reason=reason, score=score)
     flagged = rows.select("id", "seq", *SEASON, *TEAMS, verdict, "is_surprise", *PRICES)
     return flagged.where(F.isnotnull("reason"))
 
 
 def _measured(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Add the ``_PRICE_MEASURES``, each with the small integer that names its ``_peers``.
+
+    Margins shrink around a heavy favourite, and prices keep moving until there is a result.
+    """
+    is_final = has_result().cast("int")
     tilt = home_edge(_CLOSING_WIN_PRICES) - home_edge(WIN_PRICES)
-    return rows.select(
-        "id",
-        "seq",
-        *SEASON,
-        *TEAMS,
-        *PRICES,
-        is_surprise(rules.surprise_price).eqNullSafe(True).alias("is_surprise"),
-        *(
-            F.when(usable(*prices), F.ln(book_sum(prices))).alias(f"{snapshot}_margin")
-            for snapshot, prices in SNAPSHOTS.items()
-        ),
-        F.when(usable(*WIN_PRICES, *_CLOSING_WIN_PRICES), tilt).alias("tilt"),
+    measures = {"tilt": F.when(usable(*WIN_PRICES, *_CLOSING_WIN_PRICES), tilt)}
+    measures["tilt_peers"] = is_final
+    for snapshot, prices in SNAPSHOTS.items():
+        favourite_band = F.floor(20 / F.least(*prices))
+        measures[f"{snapshot}_margin"] = F.when(usable(*prices), F.ln(book_sum(prices)))
+        measures[f"{snapshot}_margin_peers"] = F.when(usable(*prices), 2 * favourite_band + is_final)
+    surprise = is_surprise(rules.surprise_price).eqNullSafe(True).alias("is_surprise")
+    return rows.withColumns(measures).select(
+        "id", "seq", *SEASON, *TEAMS, *PRICES, surprise, is_final.alias("is_final"), *measures
+    )
+
+
+def _with_misfit(rows: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Add how far each record's home edge exceeds what ratings from ``trusted`` rows predict.
+
+    Ratings from few matches are rough, so a record's peers have about as many behind them.
+    """
+    priced = trusted.select("id", "seq", *SEASON, *TEAMS, *_CLOSING_WIN_PRICES)
+    ratings = market_ratings(latest_per_key(priced, ["id"], ["seq"]), _CLOSING_WIN_PRICES)
+    for side in ("home", "away"):
+        own = {name: f"{side}_{name}" for name in ("matches", "strength")} | {"club": f"{side}_team"}
+        rated = ratings.withColumnsRenamed(own)
+        rows = attach(rows.drop("home_advantage"), rated, [*SEASON, f"{side}_team"])
+    expected = F.ln("home_advantage") + F.ln("home_strength") - F.ln("away_strength")
+    experience = F.floor(F.log2(F.least("home_matches", "away_matches")))
+    return rows.withColumns(
+        {
+            "misfit": F.when(usable(*_CLOSING_WIN_PRICES), home_edge(_CLOSING_WIN_PRICES) - expected),
+            "misfit_peers": 2 * experience + F.col("is_final"),
+        }
     )
 
 
-def _learn_normal(rows: DataFrame, measures: Sequence[str]) -> dict[str, Deviation]:
-    """For each measure, how many standard deviations a value lies from its median."""
+def _with_norms(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add each measure's ``_norm``: its median and spread among the record's peers.
+
+    A measure has at most a few dozen peer groups, which bounds the window and the broadcast.
+    """
+    observations = stack(
+        measure=measures,
+        peers=[F.col(f"{measure}_peers") for measure in measures],
+        value=[F.col(measure) for measure in measures],
+    )
+    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], 1000)
+    spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE, F.lit(_LEAST_SPREAD))
+    own = F.struct(quartiles[1].alias("median"), spread.alias("spread"))
+    commonest = F.max_by("norm", F.struct("records", "peers")).over(Window.partitionBy("measure"))
+    reliable = F.when(F.col("records") >= _LEAST_PEERS, F.col("norm")).otherwise(commonest)
+    norms = materialize(
+        rows.select(observations)
+        .dropna()
+        .groupBy("measure", "peers")
+        .agg(own.alias("norm"), F.count("*").alias("records"))
+        .withColumn("norm", reliable)
+    )
+    for measure in measures:
+        by_peers = norms.where(F.col("measure") == measure).select("peers", "norm")
+        named = by_peers.toDF(f"{measure}_peers", f"{measure}_norm")
+        rows = rows.join(F.broadcast(named), f"{measure}_peers", "left")
+    return rows
 
-    def deviation(quartiles: list[float]) -> Deviation:
-        lower, median, upper = quartiles or (0.0, 0.0, 0.0)
-        spread = max((upper - lower) / _QUARTILE_RANGE, _LEAST_SPREAD)
-        return lambda value: F.abs(value - median) / spread
 
-    quartiles = rows.approxQuantile(list(measures), [0.25, 0.5, 0.75], 0.001)
-    return dict(zip(measures, map(deviation, quartiles)))
+def _deviation(measure: str, value: Column | None = None) -> Column:
+    """How many standard deviations the measure, or a ``value`` in its place, is from normal."""
+    observed = F.col(measure) if value is None else value
+    return F.abs(observed - F.col(f"{measure}_norm.median")) / F.col(f"{measure}_norm.spread")
 
 
 def _margins_if_slipped(prices: Sequence[str]) -> list[Column]:
     total = book_sum(prices)
     return [F.ln(total + (slip - 1) * inverse(price)) for price in prices for slip in _SLIPS]
-
-
-def _with_misfit(rows: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Add how far each record's home edge exceeds what ratings from ``trusted`` rows predict."""
-    priced = trusted.select("id", "seq", *SEASON, *TEAMS, *_CLOSING_WIN_PRICES)
-    ratings = market_ratings(latest_per_key(priced, ["id"], ["seq"]), _CLOSING_WIN_PRICES)
-    for team in TEAMS:
-        renamed = ratings.withColumnsRenamed({"club": team, "strength": f"{team}_strength"})
-        rows = attach(rows.drop("home_advantage"), renamed.drop("matches"), [*SEASON, team])
-    expected = F.ln("home_advantage") + F.ln("home_team_strength") - F.ln("away_team_strength")
-    misfit = F.when(usable(*_CLOSING_WIN_PRICES), home_edge(_CLOSING_WIN_PRICES) - expected)
-    return rows.withColumn("misfit", misfit)

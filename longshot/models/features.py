@@ -6,10 +6,16 @@ generated code, where ``transform`` would build a vector and call a UDF for ever
 
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from longshot.session import materialize
+
+# Just enough to keep a fit finite when its rows are few or its features collinear.
+RIDGE = 1e-4
+
 
 def as_vector(features: Sequence[Column | str]) -> Column:
     """The ``features`` column that Spark's estimators expect."""
@@ -22,6 +28,16 @@ def linear_score(model, features: Sequence[str]) -> Column:
     return sum(terms, F.lit(float(model.intercept)))
 
 
-def logistic(score: Column) -> Column:
-    """A log-odds score as a probability."""
-    return 1 / (1 + F.exp(-score))
+def learn_chance(
+    examples: DataFrame, label: str, features: Sequence[str], fallback: Column
+) -> Column:
+    """The chance that ``label`` is true, by logistic regression; ``fallback`` without both labels.
+
+    Equal examples are counted first, so the optimizer's many passes read each only once.
+    """
+    labelled = examples.groupBy(F.col(label).cast("int").alias("label"), *features).count()
+    counted = materialize(labelled.select("label", "count", as_vector(features)))
+    if counted.select("label").distinct().count() < 2:
+        return fallback
+    model = LogisticRegression(weightCol="count", regParam=RIDGE).fit(counted)
+    return 1 / (1 + F.exp(-linear_score(model, features)))

@@ -2,7 +2,6 @@
 
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import IsotonicRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +9,12 @@ from pyspark.sql import functions as F
 from longshot.analytics.prices import opening_offers
 from longshot.functions.matches import has_result, is_surprise, outcome, surprise_chance
 from longshot.functions.prices import book_sum, usable, without_slip
-from longshot.models.features import as_vector, linear_score, logistic
+from longshot.models.features import RIDGE, as_vector, learn_chance, linear_score
 from longshot.operators.reshape import stack, union_all
 from longshot.schemas import CLOSING, OPENING, OUTCOMES
 from longshot.session import concurrently, materialize
 from longshot.settings import STANDARD_RULES, Rules
 
-# Just enough ridge to keep a fit finite when its rows are few or its features collinear.
-_RIDGE = 1e-4
 _CHANCE_RANGE = (1e-4, 1 - 1e-4)
 # A price that moves by more than a factor of e was mistyped; such rows teach nothing.
 _LARGEST_MOVE = 1.0
@@ -49,17 +46,9 @@ def predict_surprises(
     )
     is_past, is_possible = F.col("season") < from_season, F.col("implied") > 0
     labelled = matches.where(is_past & has_result())
-    # Prices come from a short ladder, so most matches repeat another's features.
-    examples = materialize(labelled.where(is_possible).groupBy("surprise", *features).count())
-
-    probability = F.col("implied")
-    if examples.select("surprise").distinct().count() == 2:
-        learner = LogisticRegression(labelCol="surprise", weightCol="count", regParam=_RIDGE)
-        model = learner.fit(examples.select("surprise", "count", as_vector(list(features))))
-        probability = F.when(is_possible, logistic(linear_score(model, features))).otherwise(0.0)
-    elif labelled.isEmpty():
-        matches = labelled
-    return matches.where(~is_past).select(
+    learned = learn_chance(labelled.where(is_possible), "surprise", list(features), F.col("implied"))
+    probability = F.when(is_possible, learned).otherwise(0.0)
+    return matches.where(~is_past & F.lit(not labelled.isEmpty())).select(
         "id", "competition", "season", probability.alias("probability"), "surprise"
     )
 
@@ -82,21 +71,20 @@ def predict_closing_prices(odds: DataFrame, from_season: str) -> DataFrame:
         name: F.ln(closing) - F.col(f"log_{name}_price") for name, closing in zip(OUTCOMES, CLOSING)
     }
     is_past = F.col("season") < from_season
-    settled = matches.where(is_past & F.col("is_settled"))
-    examples = materialize(
-        settled.select(as_vector(list(features)), *(move.alias(n) for n, move in moves.items()))
-    ).where(F.greatest(*map(F.abs, moves)) < _LARGEST_MOVE)
+    settled = materialize(
+        matches.where(is_past & F.col("is_settled")).withColumns(moves).select(*features, *moves)
+    )
+    plausible = settled.where(F.greatest(*map(F.abs, moves)) < _LARGEST_MOVE)
+    examples = plausible.select(as_vector(list(features)), *moves)
 
     def learn_move(name: str) -> Column:
-        model = LinearRegression(labelCol=name, solver="normal", regParam=_RIDGE).fit(examples)
+        model = LinearRegression(labelCol=name, solver="normal", regParam=RIDGE).fit(examples)
         return _clipped(linear_score(model, features), -_LARGEST_MOVE, _LARGEST_MOVE)
 
     predicted_moves = [F.lit(0.0)] * len(OUTCOMES)
     if not examples.isEmpty():
         predicted_moves = concurrently(*(partial(learn_move, name) for name in OUTCOMES))
-    elif settled.isEmpty():
-        matches = settled
-    return matches.where(~is_past).select(
+    return matches.where(~is_past & F.lit(not settled.isEmpty())).select(
         "id",
         stack(
             outcome=OUTCOMES,

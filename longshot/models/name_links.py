@@ -1,14 +1,16 @@
 """Learning which team names of the fixture feed and of the odds site mean one club."""
 
-from pyspark.ml.classification import LogisticRegression
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longshot.functions.names import fold, jaccard, trigrams
-from longshot.ingest.fixtures import normalize_team_names
-from longshot.models.features import as_vector, linear_score, logistic
+from longshot.ingest.fixtures import check_fixture_records, flatten_fixtures, normalize_team_names
+from longshot.models.features import learn_chance
 from longshot.operators.keyed import attach, latest_per_key
 from longshot.quality.names import MEETING, look_alikes, meetings
+from longshot.schemas import PAIRING
 from longshot.session import concurrently, materialize
 
 _PAIR = ["fixture_name", "odds_name"]
@@ -16,6 +18,12 @@ _EVIDENCE = ("spelling", "schedule")
 _LOOK_ALIKE = 0.5
 
 
+def feed_fixtures(stored: DataFrame, responses: DataFrame) -> DataFrame:
+    """Stored and landed fixtures. Only the landed ones still show the aliases to learn from."""
+    landed = flatten_fixtures(check_fixture_records(responses))
+    return stored.select(*PAIRING, "date").union(landed.select(*PAIRING, "date"))
+
+
 def learn_name_links(
     fixtures: DataFrame, odds: DataFrame, aliases: DataFrame, min_probability: float = 0.5
 ) -> DataFrame:
@@ -23,9 +31,11 @@ def learn_name_links(
 
     Two names are candidates if they look alike or take the same place in both schedules. A
     logistic regression, trained on the known ``aliases``, weighs their ``spelling`` (trigram
-    overlap) and ``schedule`` (shared meetings, of those the rarer name could share). A club's
-    team is its most used name on the odds site. ``source`` is 'known' for the given aliases,
-    'fixtures' for a newly linked feed name and 'odds' for a misspelling on the site.
+    overlap) and ``schedule`` (shared meetings, of those the rarer name could share). Where a name
+    has had no meeting that both sources know, a second regression goes by spelling alone.
+
+    A club's team is its most used name on the odds site. ``source`` is 'known' for the given
+    aliases, 'fixtures' for a newly linked feed name and 'odds' for a misspelling on the site.
     """
     places = materialize(_places(fixtures, odds, aliases))
     names = materialize(
@@ -34,7 +44,10 @@ def learn_name_links(
         )
     )
     pairs = materialize(_labelled(_candidates(places, names), names, aliases))
-    accepted = pairs.withColumn("probability", _learn_probability(pairs)).where(
+    probabilities = concurrently(
+        lambda: _learn_probability(pairs, _EVIDENCE), lambda: _learn_probability(pairs, ["spelling"])
+    )
+    accepted = pairs.withColumn("probability", F.coalesce(*probabilities)).where(
         F.coalesce("same_club", F.col("probability") >= min_probability)
     )
 
@@ -59,7 +72,8 @@ def _places(fixtures: DataFrame, odds: DataFrame, aliases: DataFrame) -> DataFra
     """Which ``name`` each source has at each meeting. Known aliases make opponents agree."""
     in_feed = normalize_team_names(meetings(fixtures, "date"), aliases, ["opponent"])
     on_site = meetings(odds, "closing_time").withColumn("on_site", F.lit(True))
-    return in_feed.withColumn("on_site", F.lit(False)).unionByName(on_site).distinct()
+    both = in_feed.withColumn("on_site", F.lit(False)).unionByName(on_site)
+    return both.select(F.xxhash64(*MEETING).alias("meeting"), "on_site", "name").distinct()
 
 
 def _candidates(places: DataFrame, names: DataFrame) -> DataFrame:
@@ -71,7 +85,7 @@ def _candidates(places: DataFrame, names: DataFrame) -> DataFrame:
     on_site, name = F.col("on_site"), F.col("name")
     leaders = (
         attach(places, names, ["name"], "inner")
-        .groupBy(*MEETING)
+        .groupBy("meeting")
         .agg(
             F.max_by(name, F.when(~on_site, F.struct("in_fixtures", name))).alias("fixture_name"),
             F.max_by(name, F.when(on_site, F.struct("in_odds", name))).alias("odds_name"),
@@ -79,7 +93,7 @@ def _candidates(places: DataFrame, names: DataFrame) -> DataFrame:
         .dropna()
     )
     met = (
-        attach(places, leaders, MEETING, "inner")
+        attach(places, leaders, ["meeting"], "inner")
         .groupBy(
             F.when(on_site, F.col("fixture_name")).otherwise(name).alias("fixture_name"),
             F.when(on_site, name).otherwise(F.col("odds_name")).alias("odds_name"),
@@ -95,10 +109,11 @@ def _candidates(places: DataFrame, names: DataFrame) -> DataFrame:
     for side in _PAIR:
         pairs = attach(pairs, met.groupBy(side).agg(F.sum(f"{side}_met").alias(f"{side}_all")), [side])
     shares = (F.try_divide(f"{side}_met", f"{side}_all") for side in _PAIR)
+    could_meet = F.isnotnull("fixture_name_all") & F.isnotnull("odds_name_all")
     return pairs.select(
         *_PAIR,
         jaccard(*(trigrams(fold(F.col(side))) for side in _PAIR)).alias("spelling"),
-        F.greatest(*shares, F.lit(0.0)).alias("schedule"),
+        F.when(could_meet, F.greatest(*shares, F.lit(0.0))).alias("schedule"),
     )
 
 
@@ -118,10 +133,9 @@ def _labelled(pairs: DataFrame, names: DataFrame, aliases: DataFrame) -> DataFra
     return used.select(*_PAIR, *_EVIDENCE, "in_odds", same_club.alias("same_club"))
 
 
-def _learn_probability(pairs: DataFrame) -> Column:
-    """The chance that a pair means one club. Without examples of both kinds, the mean evidence."""
-    examples = pairs.where(F.col("fixture_name") != F.col("odds_name")).dropna(subset="same_club")
-    if examples.select("same_club").distinct().count() < 2:
-        return sum(map(F.col, _EVIDENCE)) / len(_EVIDENCE)
-    training = examples.select(F.col("same_club").cast("int").alias("label"), as_vector(_EVIDENCE))
-    return logistic(linear_score(LogisticRegression(regParam=0.001).fit(training), _EVIDENCE))
+def _learn_probability(pairs: DataFrame, evidence: Sequence[str]) -> Column:
+    """The chance that a pair means one club. Without examples it takes strong evidence."""
+    differently_spelt = pairs.where(F.col("fixture_name") != F.col("odds_name"))
+    examples = differently_spelt.dropna(subset=["same_club", *evidence])
+    mean_evidence = sum(map(F.col, evidence)) / len(evidence)
+    return learn_chance(examples, "same_club", evidence, fallback=mean_evidence**2)

@@ -1,7 +1,5 @@
 """Club seasons grouped into profiles such as reliable giants, fragile giants and outsiders."""
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +9,7 @@ from longshot.functions.prices import implied_chances, usable
 from longshot.models.features import as_vector
 from longshot.operators.reshape import stack
 from longshot.schemas import OPENING, TEAMS
-from longshot.session import concurrently, materialize
+from longshot.session import materialize
 from longshot.settings import STANDARD_RULES, Rules
 
 TRAITS = ("mean_chance", "win_rate", "fall_rate")
@@ -42,8 +40,8 @@ def club_seasons(odds: DataFrame, min_matches: int = 10, rules: Rules = STANDARD
     )
 
 
-def with_profiles(seasons: DataFrame, profiles: int = 5, starts: int = 3) -> DataFrame:
-    """Add a ``cluster`` by k-means on the standardised traits: the tightest of several starts."""
+def with_profiles(seasons: DataFrame, profiles: int = 5, seed: int = 0) -> DataFrame:
+    """Add a ``cluster`` by k-means on the standardised traits."""
     seasons = materialize(seasons)
     moments = seasons.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in TRAITS)).first()
     varying = [
@@ -55,10 +53,8 @@ def with_profiles(seasons: DataFrame, profiles: int = 5, starts: int = 3) -> Dat
         return seasons.withColumn("cluster", F.lit(0))
 
     points = seasons.select("*", as_vector(varying))
-    learners = (
-        KMeans(k=profiles, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster")
-        for seed in range(starts)
+    # The block solver fails when there are fewer distinct points than clusters.
+    learner = KMeans(
+        k=profiles, seed=seed, maxIter=50, tol=0.01, solver="row", predictionCol="cluster"
     )
-    models = concurrently(*(partial(learner.fit, points) for learner in learners))
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).drop("features")
+    return learner.fit(points).transform(points).drop("features")

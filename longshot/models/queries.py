@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from longshot.defaults import GOALS_KNOWN_UNTIL, RUNNING_SEASON
 from longshot.ingest import batches
-from longshot.ingest.fixtures import check_fixture_records, flatten_fixtures
 from longshot.models import anomalies, elo, forecasts, goals, graphs, market, name_links, profiles
-from longshot.schemas import PAIRING
 from longshot.sources.dataset import Dataset
 
 
@@ -72,6 +70,5 @@ def detect_suspicious_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_team_name_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned alias table for both sources, to replace the one that is kept by hand."""
     data = Dataset(spark, data_dir)
-    landed = flatten_fixtures(check_fixture_records(data.fixture_responses))
-    fixtures = data.fixtures.select(*PAIRING, "date").union(landed.select(*PAIRING, "date"))
+    fixtures = name_links.feed_fixtures(data.fixtures, data.fixture_responses)
     return name_links.learn_name_links(fixtures, data.odds, data.team_aliases)

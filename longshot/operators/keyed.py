@@ -14,6 +14,15 @@ from longshot.schemas import struct_of
 from longshot.session import materialize, rows_per_task
 
 
+def finest_first(keys: Sequence[str]) -> list[str]:
+    """Keys that were listed from coarse to fine, in the order in which they sort fastest.
+
+    Spark compares a prefix of the first key and reads whole rows only on a tie, which a leading
+    season would make of nearly every comparison.
+    """
+    return list(keys)[::-1]
+
+
 def latest_per_key(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
 ) -> DataFrame:
@@ -25,7 +34,7 @@ def latest_per_key(
     values = [name for name in frame.columns if name not in keys and name not in totals]
     latest = F.max_by(F.struct(*values), F.struct(*order)).alias("_latest")
     return (
-        frame.groupBy(*keys)
+        frame.groupBy(*finest_first(keys))
         .agg(latest, *(total.alias(name) for name, total in totals.items()))
         .select(*keys, "_latest.*", *totals)
     )
@@ -41,7 +50,7 @@ def attach(
     same columns. A null-safe comparison gives the join a shuffle of its own. A small lookup is
     still broadcast once Spark has measured it.
     """
-    renamed = {key: f"_lookup_{key}" for key in keys}
+    renamed = {key: f"_lookup_{key}" for key in finest_first(keys)}
     same_key = reduce(operator.and_, (F.equal_null(key, other) for key, other in renamed.items()))
     return frame.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
@@ -57,7 +66,8 @@ def split_by_size(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
 
 def replace_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` without the keys of ``batch``, followed by the batch."""
-    return stored.join(batch, list(keys), "anti").unionByName(batch.select(*stored.columns))
+    kept = stored.join(batch, finest_first(keys), "anti")
+    return kept.unionByName(batch.select(*stored.columns))
 
 
 def stamped(batch: DataFrame, run_time: datetime) -> DataFrame:
@@ -72,7 +82,7 @@ def side_by_side(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     """
     values = F.struct(*(name for name in stored.columns if name not in keys))
     return stored.select(*keys, values.alias("old")).join(
-        batch.select(*keys, values.alias("new")), list(keys), "full"
+        batch.select(*keys, values.alias("new")), finest_first(keys), "full"
     )
 
 

@@ -14,15 +14,18 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from longshot.schemas import struct_of
-from longshot.session import rows_per_task
+from longshot.operators.keyed import finest_first
+from longshot.operators.reshape import computed
+from longshot.schemas import INT, struct_of
+from longshot.session import materialize, rows_per_task
 
 # The bound on the cuts of all groups together, and so on everything that is broadcast here.
 MAX_CUTS = 8192
 # A group of ``rows_per_task`` rows draws this many cuts on average; with fewer it stays whole.
 _MIN_CUTS = 4
 
-_GROUP, _SLICE, _CUTS = "_group", "_slice", "_cuts"
+# The number of a group that is cut and of a slice within it; both are null in other groups.
+_GROUP, _SLICE = "_group", "_slice"
 
 
 @dataclass(frozen=True)
@@ -135,7 +138,7 @@ class OrderedGroups:
 
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """Add one new column per scan. All scans of one call share a shuffle."""
-        partition = [_GROUP, _SLICE] if self.is_cut else self.keys
+        partition = finest_first(self.keys) + ([_GROUP, _SLICE] if self.is_cut else [])
         rows = self._rows.withColumns(
             {
                 name: scan.within(_window(partition, self.order, scan.backwards))
@@ -147,7 +150,7 @@ class OrderedGroups:
     def _carry_over(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         position = F.struct(*self.order)
         summaries = (
-            rows.where(F.col(_SLICE).isNotNull())
+            rows.where(F.isnotnull(_GROUP))
             .groupBy(_GROUP, _SLICE)
             .agg(*(scan.summary(position, F.col(name)).alias(name) for name, scan in scans.items()))
         )
@@ -171,19 +174,22 @@ def ordered_groups(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     ``order`` should tell a group's rows apart. This reads the key and order columns once to
     look for large groups, so materialize a frame that is costly to compute.
     """
-    rows = frame.withColumn(_GROUP, F.struct(*keys))
-    position = F.struct(*order)
-    places = rows.select(_GROUP, position.alias("position"))
-    cuts = _draw_cuts(places)
+    place = {"_key": F.struct(*keys), "_position": F.struct(*order)}
+    placed = frame.withColumns(place)
+    cuts = _draw_cuts(placed.select(*place))
     if not cuts:
         return OrderedGroups(frame, keys, order, is_cut=False)
 
-    group_type, position_type = (field.dataType for field in places.schema)
-    cuts_per_group = frame.sparkSession.createDataFrame(
-        list(cuts.items()), struct_of(**{_GROUP: group_type, _CUTS: ArrayType(position_type)})
-    ).withColumn(_CUTS, F.sort_array(_CUTS))
-    rows = rows.join(F.broadcast(cuts_per_group), _GROUP, "left")
-    sliced = _find_slice(rows, position, max(map(len, cuts.values())))
+    key_type, position_type = (placed.schema[name].dataType for name in place)
+    cut_groups = frame.sparkSession.createDataFrame(
+        [(number, *group) for number, group in enumerate(cuts.items())],
+        struct_of(_group=INT, _key=key_type, _cuts=ArrayType(position_type)),
+    )
+    cut_groups = materialize(cut_groups.coalesce(1).withColumn("_cuts", F.sort_array("_cuts")))
+    searched = _count_cuts_passed(
+        placed.join(F.broadcast(cut_groups), "_key", "left"), max(map(len, cuts.values()))
+    )
+    sliced = searched.select(*frame.columns, _GROUP, computed(_slice=F.col("_passed")))
     return OrderedGroups(sliced, keys, order, is_cut=True)
 
 
@@ -201,11 +207,11 @@ def _draw_cuts(places: DataFrame) -> dict[tuple, list[tuple]]:
     return {group: cuts for group, cuts in drawn.items() if len(cuts) >= _MIN_CUTS}
 
 
-def _find_slice(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
+def _count_cuts_passed(rows: DataFrame, most_cuts: int) -> DataFrame:
     """Count the cuts at or before each row by binary search; null in a group that is not cut."""
-    rows = rows.withColumn(_SLICE, F.when(F.col(_CUTS).isNotNull(), 0))
+    rows = rows.withColumn("_passed", F.when(F.isnotnull("_cuts"), 0))
     for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col(_SLICE) + 2**bit
-        passed = F.try_element_at(_CUTS, further) <= position
-        rows = rows.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
-    return rows.drop(_CUTS)
+        further = F.col("_passed") + 2**bit
+        is_passed = F.try_element_at("_cuts", further) <= F.col("_position")
+        rows = rows.withColumn("_passed", F.when(is_passed, further).otherwise(F.col("_passed")))
+    return rows

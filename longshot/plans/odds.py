@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from longshot.functions.matches import has_result
 from longshot.functions.times import instant
 from longshot.ingest import batches, listings, odds, payloads
-from longshot.operators.keyed import latest_per_key, stamped, upsert, upsert_newer
+from longshot.operators.keyed import attach, latest_per_key, stamped, upsert, upsert_newer
 from longshot.plans.publish import competition_of, publish_odds
 from longshot.schemas import ODDS_KEY, SCORES, SENTINEL_TIME
 from longshot.session import concurrently, materialize
@@ -53,7 +53,7 @@ def load_odds(
     links = listings.extract_match_links(pages, site.base_url)
     if mode is not None or competition is not None:
         links = materialize(links)
-        captured = captured.join(links.select("match_url"), "match_url", "semi")
+        captured = attach(captured, links.select("match_url").distinct(), ["match_url"], "semi")
 
     sifted = materialize(payloads.sift(captured, site.secret))
     paired = odds.pair_documents(listings.latest_links(links), payloads.sifted_documents(sifted))

@@ -37,6 +37,25 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.serving_report(store, RUN_TIME)
 
 
+def create_base_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create both base tables from the stored ones, and count the rows of each season in them."""
+    _, warehouse = _trial(spark, data_dir)
+    tables = {FIXTURES_TABLE: warehouse.fixtures, ODDS_TABLE: warehouse.odds}
+    concurrently(*(table.create for table in tables.values()))
+    rows = union_all(
+        spark,
+        (table.read().withColumn("table_name", F.lit(name)) for name, table in tables.items()),
+        "table_name string, season string",
+    )
+    return rows.groupBy("table_name", "season").agg(F.count("*").alias("row_count"))
+
+
+def scan_competition(spark: SparkSession, data_dir: str, league_key: str = LEAGUE_KEY) -> DataFrame:
+    """The stored odds of one league: what publishing it would send."""
+    data = Dataset(spark, data_dir)
+    return publish.of_leagues(data.odds, data.leagues, league_key)
+
+
 def load_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixtures table after the landed feed responses are loaded."""
     data, warehouse = _trial(spark, data_dir)

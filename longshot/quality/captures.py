@@ -101,6 +101,8 @@ def hot_match_urls(captured: DataFrame, share: float = 0.01) -> DataFrame:
         captured.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Unlike a global aggregate, a constant group gives no row when there is no sketch.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
         .select(F.inline(hottest).alias("match_url", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * share))

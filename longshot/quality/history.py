@@ -20,9 +20,11 @@ def fixture_changes(stored: DataFrame, sightings: DataFrame) -> DataFrame:
     """
     tracked = ("date", *GOALS)
     sighted = materialize(sightings.select(*FIXTURE_KEY, *FEED_ORDER, *tracked))
-    baseline = stored.join(sighted.select("season").distinct(), "season", "semi")
-    versions = sighted.unionByName(baseline.select(*FIXTURE_KEY, *tracked), allowMissingColumns=True)
-    compared = ordered_groups(versions, FIXTURE_KEY, FEED_ORDER).scan(old=previous(F.struct(*tracked)))
+    sighted_seasons = F.col("season").between(*sighted.agg(F.min("season"), F.max("season")).first())
+    baseline = stored.where(sighted_seasons).select(*FIXTURE_KEY, *tracked)
+    versions = sighted.unionByName(baseline, allowMissingColumns=True)
+    histories = ordered_groups(versions, FIXTURE_KEY, FEED_ORDER)
+    compared = histories.scan(old=previous(F.struct(*tracked)))
 
     old = F.col("old")
     goals_differ = F.array(*GOALS) != F.array(*(old[name] for name in GOALS))

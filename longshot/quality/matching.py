@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from longshot.functions.matches import has_result, outcome
 from longshot.functions.prices import usable
-from longshot.operators.keyed import attach
+from longshot.operators.keyed import attach, finest_first
 from longshot.operators.nearest import nearest_join
 from longshot.schemas import GOALS, OPENING, PAIRING, SCORES, TEAMS
 
@@ -16,7 +16,7 @@ def unmatched_odds(odds: DataFrame, fixtures: DataFrame) -> DataFrame:
     A name is known if any fixture of that season has it, in whichever league.
     """
     names = fixtures.select("season", F.explode(F.array(*TEAMS)).alias("name")).distinct()
-    orphans = odds.select("id", "competition", *PAIRING).join(fixtures, list(PAIRING), "anti")
+    orphans = odds.join(fixtures, finest_first(PAIRING), "anti")
     for team in TEAMS:
         known = names.select("season", F.col("name").alias(team), F.lit(1).alias(f"{team}_seen"))
         orphans = attach(orphans, known, ["season", team])

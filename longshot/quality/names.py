@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from longshot.functions.names import fold, trigrams
+from longshot.operators.keyed import attach, finest_first
 from longshot.operators.reshape import stack
 from longshot.operators.similarity import similar_sets
 from longshot.schemas import PAIRING, TEAMS
@@ -29,14 +30,14 @@ def suggest_aliases(odds: DataFrame, fixtures: DataFrame) -> DataFrame:
     """
 
     def orphan_names(rows: DataFrame, others: DataFrame, time: str, name: str) -> DataFrame:
-        orphans = rows.join(others, list(PAIRING), "anti")
+        orphans = attach(rows, others.select(*PAIRING).distinct(), PAIRING, "anti")
         named = meetings(orphans, time).groupBy(*MEETING, F.col("name").alias(name))
         return named.agg(F.count("*").alias(f"{name}_rows"))
 
     aliases = orphan_names(fixtures, odds, "date", "alias")
     teams = orphan_names(odds, fixtures, "closing_time", "team")
     return (
-        aliases.join(teams, list(MEETING))
+        aliases.join(teams, finest_first(MEETING))
         .groupBy("alias", "team")
         .agg(F.sum(F.col("alias_rows") * F.col("team_rows")).alias("votes"))
         .groupBy("alias")

@@ -33,17 +33,18 @@ def _pairing_flaws(fixtures: DataFrame) -> DataFrame:
             F.count("*").alias("matches"),
             F.count("number").alias("numbered"),
             F.max("number").alias("max_round"),
-            F.count_if(home <= away).alias("there"),
-            F.count_if(home >= away).alias("back"),
+            F.count_if(home < away).alias("there"),
+            F.count_if(home > away).alias("back"),
+            F.count_if(home == away).alias("itself"),
         )
     )
-    there, back = F.col("there"), F.col("back")
+    repeats = (F.count_if(F.col(leg) > 1) for leg in ("there", "back", "itself"))
     return legs.groupBy(*_SEASON).agg(
         F.sum("matches").alias("matches"),
         F.max("max_round").alias("max_round"),
         (F.sum("matches") - F.sum("numbered")).alias("unnumbered"),
-        (F.count_if(there > 1) + F.count_if(back > 1)).alias("repeated_pairings"),
-        F.count_if(F.least(there, back) == 0).alias("missing_returns"),
+        sum(repeats).alias("repeated_pairings"),
+        F.count_if((F.col("there") > 0) != (F.col("back") > 0)).alias("missing_returns"),
     )
 
 

@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # The decryption key is a 32-byte literal; this keeps it out of printed plans.
     "spark.sql.redaction.string.regex": "0x[0-9A-F]{64}|X'[0-9A-F]{64}'",
+    # Micro-batches and loops repeat more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site triples the cost of building an expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

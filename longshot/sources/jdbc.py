@@ -20,6 +20,11 @@ _SQL_TYPES = {
     "timestamp_ntz": "TIMESTAMP",
 }
 _TEXT_TYPES = {"postgresql": "TEXT", "derby": "VARCHAR(32672)"}
+# A class that came through --jars is only found when it is named and registered.
+_JDBC_CLASSES = {
+    "postgresql": "org.postgresql.Driver",
+    "derby": "org.apache.derby.iapi.jdbc.AutoloadedDriver",
+}
 
 
 def _quoted(name: str) -> str:
@@ -54,7 +59,7 @@ class JdbcStore:
 
     def read(self, name: str) -> DataFrame:
         """A published table, over one connection: for checking it, not for bulk work."""
-        options = {**self.properties, "preferTimestampNTZ": "true"}
+        options = {**self._options, "preferTimestampNTZ": "true"}
         return self.spark.read.jdbc(self.url, _quoted(name), properties=options)
 
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -88,8 +93,16 @@ class JdbcStore:
                 f"INSERT INTO {_quoted(name)} SELECT {values} FROM {_quoted(staging)} staged",
             )
 
+    @property
+    def _database(self) -> str:
+        return self.url.split(":")[1]
+
+    @property
+    def _options(self) -> dict[str, str]:
+        return {"driver": _JDBC_CLASSES[self._database], **self.properties}
+
     def _sql_types(self, schema: StructType) -> dict[str, str]:
-        types = {**_SQL_TYPES, "string": _TEXT_TYPES[self.url.split(":")[1]]}
+        types = {**_SQL_TYPES, "string": _TEXT_TYPES[self._database]}
         return {column.name: types[column.dataType.simpleString()] for column in schema}
 
     def _staged_values(self, schema: StructType) -> dict[str, str]:
@@ -108,7 +121,7 @@ class JdbcStore:
     @contextmanager
     def _staging_table(self, rows: DataFrame) -> Iterator[str]:
         name = f"staging_{uuid.uuid4().hex}"
-        options = {**self.properties, "numPartitions": str(self.connections), "batchsize": "10000"}
+        options = {**self._options, "numPartitions": str(self.connections), "batchsize": "10000"}
         try:
             rows.write.jdbc(self.url, _quoted(name), properties=options)
             yield name
@@ -118,7 +131,8 @@ class JdbcStore:
 
     @contextmanager
     def _transaction(self) -> Iterator:
-        java = self.spark._jvm.java
+        java, spark_sql = self.spark._jvm.java, self.spark._jvm.org.apache.spark.sql
+        spark_sql.execution.datasources.jdbc.DriverRegistry.register(_JDBC_CLASSES[self._database])
         properties = java.util.Properties()
         for key, value in self.properties.items():
             properties.setProperty(key, value)

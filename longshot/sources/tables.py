@@ -8,7 +8,7 @@ write goes to a new folder, which counts only once it is marked as finished::
 
 Each part is read from the newest finished version that has it, so a merge rewrites only the
 parts it touches. Nothing is ever deleted; ``superseded`` names what a retention policy may
-remove. A table takes one writer at a time.
+remove. A table takes one writer at a time: one that finds itself overtaken fails.
 """
 
 import re
@@ -28,6 +28,8 @@ _FINISHED = "_FINISHED"
 _PART = "part"
 _VERSION_NAME = re.compile(r"v[0-9]{8}")
 
+Folders = dict[int, str]
+
 
 class _Versioned:
     """The folder convention that both kinds of table share."""
@@ -44,7 +46,7 @@ class _Versioned:
         """Whether a write has ever finished."""
         return any(self.folder.has(name, _FINISHED) for name in self._started())
 
-    def current_folders(self) -> dict[int, str]:
+    def current_folders(self) -> Folders:
         """The folder that holds each part now; other engines can read these directly."""
         return dict(self._part_folders())
 
@@ -65,15 +67,17 @@ class _Versioned:
             if name.startswith(f"{_PART}=")
         ]
 
-    def _write(self, write: Callable[[str], None], replaced: Collection[int] | None) -> None:
-        """Add a version that hides the ``replaced`` parts, or all parts if that is None."""
-        if replaced is None:
-            replaced = self.current_folders()
+    def _write(
+        self, write: Callable[[str], None], replaced: Collection[int], based_on: Folders
+    ) -> None:
+        """Add a version that hides the ``replaced`` parts of the state it is ``based_on``."""
         version = f"v{max((int(name[1:]) for name in self._started()), default=0) + 1:08d}"
         write(self.folder.child(version))
         # A part that is left without rows needs an empty folder to hide its old ones.
         for part in replaced:
             self.folder.make_folder(version, f"{_PART}={part}")
+        if self.current_folders() != based_on:
+            raise RuntimeError(f"another writer has changed {self.folder.path}; run this job again")
         self.folder.mark(version, _FINISHED)
 
 
@@ -90,18 +94,19 @@ class Table(_Versioned):
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(lambda version: rows.write.parquet(f"{version}/{_PART}=0"), replaced=None)
+        current = self.current_folders()
+        self._write(lambda version: rows.write.parquet(f"{version}/{_PART}=0"), current, current)
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not there yet, without rewriting any other."""
-        if not self.exists():
-            self.replace(rows)
-            return
-        unseen = rows.join(self.read(rows.schema), list(keys), "anti").select(*rows.columns)
-        unseen = materialize(unseen)
-        if not unseen.isEmpty():
-            part = f"{_PART}={max(self.current_folders()) + 1}"
-            self._write(lambda version: unseen.write.parquet(f"{version}/{part}"), replaced=())
+        current = self.current_folders()
+        if current:
+            unseen = rows.join(self.read(rows.schema), list(keys), "anti")
+            rows = materialize(unseen.select(*rows.columns))
+            if rows.isEmpty():
+                return
+        part = f"{_PART}={max(current, default=-1) + 1}"
+        self._write(lambda version: rows.write.parquet(f"{version}/{part}"), (), current)
 
 
 @dataclass(frozen=True)
@@ -156,20 +161,22 @@ class KeyedTable(_Versioned):
     def create(self) -> None:
         """Write the table unless it exists: empty, or with the rows of its seed."""
         if not self.exists():
-            self.replace(self._stored())
+            self._rewrite(self._stored({}), (), {})
 
     def read(self) -> DataFrame:
         """The rows as they are now, without bookkeeping."""
-        return self._stored().drop(*self.layout.bookkeeping)
+        return self._stored(self.current_folders()).drop(*self.layout.bookkeeping)
 
     def read_parts_of(self, rows: DataFrame) -> DataFrame:
         """Like ``read``, but free to skip the parts that none of ``rows`` falls in."""
-        parts = self._distinct_parts(rows) if self.exists() else None
-        return self._stored(parts).drop(*self.layout.bookkeeping)
+        current = self.current_folders()
+        wanted = _only(current, self._distinct_parts(rows)) if current else current
+        return self._stored(wanted).drop(*self.layout.bookkeeping)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._rewrite(rows, None)
+        current = self.current_folders()
+        self._rewrite(rows, current, current)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -179,37 +186,40 @@ class KeyedTable(_Versioned):
         ``combine(stored, changes)`` gets the rows of every part that the changes touch, and
         returns what those parts are to hold. A missing table is created.
         """
+        current, parts = self.current_folders(), []
         changes = self.layout.with_bookkeeping(changes)
-        if not self.exists():
-            self.replace(combine(self._stored(), changes))
-            return
-        changes = materialize(changes)
-        parts = self._touched_parts(changes)
-        if parts:
-            self._rewrite(combine(self._stored(parts), changes), parts)
-
-    def _touched_parts(self, changes: DataFrame) -> list[int]:
+        if self.exists():
+            changes = materialize(changes)
+            parts = self._touched_parts(changes, current)
+            if not parts:
+                return
+        self._rewrite(combine(self._stored(_only(current, parts)), changes), parts, current)
+
+    def _touched_parts(self, changes: DataFrame, current: Folders) -> list[int]:
         """The parts that the changes fall in, and those that their keys may move out of."""
         column, keys = self.layout.part_column, list(self.layout.keys)
         touched = changes.select(column)
         if column not in keys:
-            touched = touched.union(self._stored().join(changes, keys, "semi").select(column))
+            vacated = self._stored(current).join(changes, keys, "semi")
+            touched = touched.union(vacated.select(column))
         return self._distinct_parts(touched)
 
     def _distinct_parts(self, rows: DataFrame) -> list[int]:
         return [part for (part,) in rows.select(self.layout.part()).distinct().collect()]
 
-    def _stored(self, parts: Collection[int] | None = None) -> DataFrame:
-        if self._seed is not None and not self.exists():
-            return self.layout.complete(self._seed)
-        current = self.current_folders()
-        folders = [path for part, path in current.items() if parts is None or part in parts]
-        if not folders:
+    def _stored(self, folders: Folders) -> DataFrame:
+        if folders:
+            return self.spark.read.schema(self.layout.schema).parquet(*folders.values())
+        if self._seed is None or self.exists():
             return empty_frame(self.spark, self.layout.schema)
-        return self.spark.read.schema(self.layout.schema).parquet(*folders)
+        return self.layout.complete(self._seed)
 
-    def _rewrite(self, rows: DataFrame, parts: Collection[int] | None) -> None:
+    def _rewrite(self, rows: DataFrame, parts: Collection[int], based_on: Folders) -> None:
         layout = self.layout
         placed = layout.complete(rows).select("*", layout.part())
         writer = placed.sortWithinPartitions(_PART, *layout.clustered_by).write
-        self._write(writer.partitionBy(_PART).parquet, parts)
+        self._write(writer.partitionBy(_PART).parquet, parts, based_on)
+
+
+def _only(folders: Folders, parts: Collection[int]) -> Folders:
+    return {part: path for part, path in folders.items() if part in parts}

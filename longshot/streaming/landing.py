@@ -26,6 +26,14 @@ class Landing:
     files_per_batch: Mapping[str, int] = field(default_factory=dict)
     interval: str | None = None
 
+    @classmethod
+    def of(
+        cls, data: Dataset, files_per_batch: int | None = None, interval: str | None = None
+    ) -> "Landing":
+        """The tables of a data folder, each of which must be a folder that gains files."""
+        limits = dict.fromkeys(INPUT_TABLES, files_per_batch) if files_per_batch else {}
+        return cls(data.spark, {name: data.path(name) for name in INPUT_TABLES}, limits, interval)
+
     @classmethod
     def replay(cls, data: Dataset, *tables: str, batches: int = 3) -> "Landing":
         """Tables that have already landed, to be streamed again in about that many batches.

@@ -2,8 +2,4 @@ WITH upserted AS MATERIALIZED (
     SELECT * REPLACE (home_score::VARCHAR AS home_score, away_score::VARCHAR AS away_score)
     FROM ${upsert_odds}
 )
-SELECT competition, season, round, count(*) AS matches, sum(surprise)::BIGINT AS surprises,
-    sum(favourite_won)::BIGINT AS favourite_wins
-FROM (WITH historical_odds AS (SELECT * FROM upserted) SELECT * FROM ${paired_odds})
-WHERE round IS NOT NULL
-GROUP BY ALL
+SELECT * FROM (WITH historical_odds AS (SELECT * FROM upserted) SELECT * FROM ${sum_per_round})

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from longshot.session import CHECKPOINT_DIR, ROWS_PER_TASK, build_session
+from longshot.sources.dataset import Dataset
 from tests.support import awkward
 from tests.support.tables import settings_changed, write_dataset
 
@@ -11,10 +12,13 @@ from tests.support.tables import settings_changed, write_dataset
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
+    # Tests are many short jobs, which never repay the optimising compiler.
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={scratch}",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
@@ -54,6 +58,12 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def dataset(spark, tmp_path_factory):
+    """Builds a ``Dataset`` out of lists of rows, given by table name."""
+    return lambda **tables: Dataset(spark, write_dataset(tmp_path_factory.mktemp("data"), **tables))
+
+
 @pytest.fixture
 def tiny_tasks(spark):
     """Make a group of a few rows count as large, so that it takes the path built for scale."""

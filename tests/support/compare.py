@@ -9,6 +9,12 @@ def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
+def tuples_of(frame, *columns):
+    """The rows as tuples of these columns, or of all, sorted with nulls first."""
+    rows = [tuple(row.values()) for row in rows_of(frame.select(*columns or ["*"]))]
+    return sorted(rows, key=lambda row: [_sortable(value) for value in row])
+
+
 def assert_same_table(frame, expected, ignore=()):
     """``frame`` has the columns, types and rows of an Arrow table, but for ignored values."""
     schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)

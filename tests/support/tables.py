@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from longshot.definitions import definition
 from longshot.schemas import CLOSING, GOALS, INPUT_TABLES, OPENING, SCORES
@@ -29,6 +30,13 @@ def write_dataset(folder, **tables):
     return str(folder)
 
 
+def frame_of(spark, schema, rows):
+    """A DataFrame of tuples. Going through Arrow spares the start of Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def read_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

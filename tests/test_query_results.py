@@ -4,23 +4,15 @@ The expected rows come from the query's SQL definition or, where SQL cannot stat
 Python.
 """
 
-import inspect
-from importlib import import_module
-
 import pytest
 
+from longshot import catalog
 from longshot.definitions import definition, has_definition
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, assert_same_table
 from tests.support.tables import run_sql
 
-PACKAGES = ("ingest", "facts", "plans", "quality", "analytics", "streaming", "models")
-QUERIES = {
-    name: function
-    for module in (import_module(f"longshot.{package}.queries") for package in PACKAGES)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+QUERIES = catalog.queries()
 # Columns whose values are free; other tests check their properties.
 OPEN_COLUMNS = {
     "stg_surprises_per_round": ["surprises_id"],
