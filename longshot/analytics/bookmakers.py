@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from longshot.functions.documents import accept_repeated_keys, parse_document
 from longshot.functions.matches import outcome, outcome_price
+from longshot.functions.numbers import parse_score
 from longshot.functions.prices import book_sum, usable
-from longshot.ingest.odds import scores_of
+from longshot.ingest.odds import score_texts
 from longshot.ingest.quotes import bookmaker_quotes
 from longshot.operators.ranking import exact_median
-from longshot.operators.reshape import computed, stack
-from longshot.schemas import CLOSING, OUTCOMES, SNAPSHOTS
+from longshot.operators.reshape import stack, with_computed
+from longshot.schemas import CLOSING, OUTCOMES, SCORES, SNAPSHOTS
 from longshot.session import materialize
 from longshot.settings import STANDARD_RULES, Rules
 
@@ -66,16 +67,15 @@ def consensus_surprises(
 ) -> DataFrame:
     """Whether each result surprised most bookmakers, and whether it surprised ``bookie_id``."""
     accept_repeated_keys(documents.sparkSession)
-    scored = (
-        documents.withColumn("score", parse_document(F.col("score_doc")))
-        .select("match_url", "odds_doc", computed(**scores_of(F.col("score"))))
-        .dropna()
+    opened = documents.withColumn("score", parse_document(F.col("score_doc")))
+    scored = with_computed(
+        opened.withColumns(score_texts(F.col("score"))).select("match_url", "odds_doc", *SCORES),
+        **{name: parse_score(F.col(name)) for name in SCORES},
     )
     surprised = F.col("price") >= rules.surprise_price
     at_bookmaker = F.max(F.when(F.col("bookie_id") == bookie_id, surprised))
     return (
-        bookmaker_quotes(scored)
-        .select("match_url", "bookie_id", computed(outcome=outcome(), price=outcome_price()))
+        with_computed(bookmaker_quotes(scored.dropna()), outcome=outcome(), price=outcome_price())
         .where(usable("price"))
         .groupBy("match_url", "outcome")
         .agg(

@@ -85,14 +85,16 @@ def price_calibration(odds: DataFrame, bands: Sequence[float] = PRICE_BANDS) ->
         outcome=OUTCOMES * len(SNAPSHOTS),
         price=[F.col(price) for price in PRICES],
         chance=[
-            F.when(F.col(snapshot), chance) for snapshot in SNAPSHOTS for chance in _chances(snapshot)
+            F.when(F.col(f"{snapshot}_usable"), chance)
+            for snapshot in SNAPSHOTS
+            for chance in _chances(snapshot)
         ],
     )
     price, hit = F.col("price"), F.col("outcome") == F.col("result")
     band = F.greatest(F.lit(None), *(F.when(price >= low, float(low)) for low in bands))
     return (
         _with_chances(odds.where(has_result()))
-        .withColumns({snapshot: usable(*prices) for snapshot, prices in SNAPSHOTS.items()})
+        .withColumns({f"{name}_usable": usable(*prices) for name, prices in SNAPSHOTS.items()})
         .withColumn("result", outcome())
         .select("result", offers)
         .where(F.isnotnull("chance"))

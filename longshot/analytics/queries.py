@@ -74,7 +74,7 @@ def favourite_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far prices move between opening and closing, per competition and season."""
-    return prices.price_movement(Dataset(spark, data_dir).odds)
+    return prices.price_movement(Dataset(spark, data_dir).odds_without_scores)
 
 
 def price_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,12 +94,12 @@ def flat_stake_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fair_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's chances without the margin, which is taken mostly from the long shots."""
-    return prices.fair_probabilities(Dataset(spark, data_dir).odds)
+    return prices.fair_probabilities(Dataset(spark, data_dir).odds_without_scores)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of opening prices per competition and overall, to judge how rare a 4 is."""
-    return prices.price_quantiles(Dataset(spark, data_dir).odds)
+    return prices.price_quantiles(Dataset(spark, data_dir).odds_without_scores)
 
 
 def prices_before_kickoff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH moved AS (
-    SELECT *, list_sum([abs(closing_chances[i] - opening_chances[i]) FOR i IN [1, 2, 3]]) / 2 AS shift,
+    SELECT *,
+        list_sum([abs(closing_chances[i] - opening_chances[i]) FOR i IN [1, 2, 3]]) / 2 AS shift,
         CASE favourite WHEN 'home' THEN 1 WHEN 'away' THEN 3 END AS favoured
     FROM ${judged_odds}
     WHERE opening_chances IS NOT NULL AND closing_chances IS NOT NULL

@@ -5,7 +5,8 @@ WITH priced AS (
     SELECT * FROM priced
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, seq DESC) = 1
 ), kickoffs AS (
-    SELECT id, first(date ORDER BY abs(epoch_us(date) - epoch_us(newest.updated_at)), date) AS kickoff
+    SELECT id,
+        first(date ORDER BY abs(epoch_us(date) - epoch_us(newest.updated_at)), date) AS kickoff
     FROM newest JOIN fixtures USING (season, home_team, away_team)
     GROUP BY id
 )

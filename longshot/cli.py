@@ -68,7 +68,7 @@ class Run:
     def store(self) -> ServingStore | None:
         target = self.options.publish_to
         if target and target.startswith("jdbc:"):
-            login = {key: os.environ[name] for key, name in JDBC_LOGIN.items() if name in os.environ}
+            login = {key: os.environ[var] for key, var in JDBC_LOGIN.items() if var in os.environ}
             return JdbcStore(self.spark, target, login)
         return FolderStore(self.spark, target) if target else None
 

@@ -65,9 +65,8 @@ def itemized_totals(matches: DataFrame) -> DataFrame:
     All ordinary matches of a label still share one row, so this is a fraction of the matches
     and yet enough for every staging table.
     """
-    teams = (
-        F.when(F.col("surprise") == 1, F.col(f"{side}_team")).alias(side) for side in ("home", "away")
-    )
+    surprised = F.col("surprise") == 1
+    teams = (F.when(surprised, F.col(f"{side}_team")).alias(side) for side in ("home", "away"))
     return label_totals(matches, *teams, "fallen_giant")
 
 

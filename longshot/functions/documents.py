@@ -7,9 +7,6 @@ from longshot.functions.checks import only_if
 
 ROOT = 0
 
-ABSENT = "absent"
-MISSHAPEN = "misshapen"
-
 
 def accept_repeated_keys(spark: SparkSession) -> None:
     """Let the last of an object's repeated keys win. By default Spark rejects the document."""
@@ -36,15 +33,17 @@ def at(document: Column, *path: str | int, as_type: str = "variant") -> Column:
     return F.try_variant_get(document, "$" + "".join(steps), as_type)
 
 
-def path_fault(document: Column, *keys: str | int) -> Column:
+def path_fault(
+    document: Column, *path: str | int, absent: Column | str, misshapen: Column | str
+) -> Column:
     """Why a path of keys leads nowhere; null if it leads to a value, be that a JSON null.
 
-    ``ABSENT``: an object lacks the next key. ``MISSHAPEN``: the path runs into something that
-    is no object.
+    Gives ``absent`` if an object lacks the next key, and ``misshapen`` if the path runs into
+    something that is no object.
     """
-    reached = [at(document, *keys[:depth]) for depth in range(len(keys) - 1, 0, -1)]
+    reached = [at(document, *path[:depth]) for depth in range(len(path) - 1, 0, -1)]
     in_object = F.schema_of_variant(F.coalesce(*reached, document)).startswith("OBJECT")
-    return F.when(at(document, *keys).isNull(), F.when(in_object, ABSENT).otherwise(MISSHAPEN))
+    return F.when(at(document, *path).isNull(), F.when(in_object, absent).otherwise(misshapen))
 
 
 def json_string(value: Column) -> Column:

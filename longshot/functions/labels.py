@@ -44,8 +44,10 @@ def competition_slug(league: Column) -> Column:
 
 
 def surrogate_key(*columns: str) -> Column:
-    """A non-negative 63-bit id that depends only on the values of the text ``columns``.
+    """A non-negative id that depends only on the values of the text ``columns``.
 
-    They are hashed as a JSON array, so ('ab', 'c'), ('a', 'bc') and nulls all stay apart.
+    It is the first 60 bits of an MD5 digest, which any database can reproduce. Each value is
+    prefixed with its length, so ('ab', 'c'), ('a', 'bc') and nulls all stay apart.
     """
-    return F.shiftrightunsigned(F.xxhash64(F.to_json(F.array(*columns))), 1)
+    parts = (F.coalesce(F.concat(F.length(name), F.lit(":"), name), F.lit("-")) for name in columns)
+    return F.conv(F.substring(F.md5(F.concat(*parts)), 1, 15), 16, 10).cast("long")

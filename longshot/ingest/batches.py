@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from longshot.functions.numbers import parse_price, parse_score
 from longshot.operators.keyed import latest_per_key
+from longshot.operators.reshape import with_computed
 from longshot.schemas import ODDS_KEY, PRICES, SCORES
 
 # Of two cleaned records of a match, the greater by these columns is the newer.
@@ -19,7 +20,7 @@ def filter_valid_ids(records: DataFrame) -> DataFrame:
 def coerce_numerics(records: DataFrame) -> DataFrame:
     """Turn price and score text into numbers. Each value is judged alone; junk becomes null."""
     prices = {name: parse_price(F.col(name)) for name in PRICES}
-    return records.withColumns(prices | {name: parse_score(F.col(name)) for name in SCORES})
+    return with_computed(records, **prices, **{name: parse_score(F.col(name)) for name in SCORES})
 
 
 def clean(batches: DataFrame) -> DataFrame:

@@ -16,14 +16,23 @@ from longshot.functions.documents import (
 from longshot.functions.labels import season_label
 from longshot.functions.times import epoch_to_timestamp, weekday_name
 from longshot.operators.keyed import latest_per_key
-from longshot.operators.reshape import computed
-from longshot.schemas import FIXTURE_KEY, TEAMS
+from longshot.operators.reshape import with_computed
+from longshot.schemas import FIXTURE_KEY, GOALS, TEAMS
 
 RECORD_KEY = ("response_id", "position")
 # Of two sightings of a fixture, the greater by these columns is the newer.
 FEED_ORDER = ("fetched_at", "response_id", "position")
 
 _RESPONSE = ("response_id", "league", "year", "fetched_at")
+# Where an element of the feed's array holds each field.
+_FIELD_PATHS = {
+    "round": ("league", "round"),
+    "date": ("fixture", "timestamp"),
+    "home_team": ("teams", "home", "name"),
+    "away_team": ("teams", "away", "name"),
+    "home_goals": ("goals", "home"),
+    "away_goals": ("goals", "away"),
+}
 
 
 def scan_fixture_responses(responses: DataFrame) -> DataFrame:
@@ -59,31 +68,20 @@ def check_fixture_records(responses: DataFrame, time_zone: str = "UTC") -> DataF
     the offending text. Repeated responses give repeated rows.
     """
     element = F.col("element")
-    fields = computed(
-        round=json_string(at(element, "league", "round")),
-        date=epoch_to_timestamp(F.col("kick_off"), time_zone),
-        home_team=json_string(at(element, "teams", "home", "name")),
-        away_team=json_string(at(element, "teams", "away", "name")),
-    )
+    values = {name: at(element, *path) for name, path in _FIELD_PATHS.items()}
+    typed = with_computed(
+        scan_fixture_responses(responses).withColumns(values),
+        **{name: json_string(F.col(name)) for name in ("round", *TEAMS)},
+        **{name: json_integer(F.col(name), "int") for name in GOALS},
+        date=json_integer(F.col("date")),
+    ).withColumn("date", epoch_to_timestamp(F.col("date"), time_zone))
     flaw = (
         F.when(F.isnull("round"), "bad_round")
         .when(F.isnull("date"), "bad_time")
         .when(F.isnull("home_team") | F.isnull("away_team"), "bad_team")
     )
-    return (
-        scan_fixture_responses(responses)
-        .withColumn("kick_off", json_integer(at(element, "fixture", "timestamp")))
-        .select("*", fields)
-        .withColumns(
-            {
-                "home_goals": json_integer(at(element, "goals", "home"), "int"),
-                "away_goals": json_integer(at(element, "goals", "away"), "int"),
-                "reason": F.coalesce("reason", flaw),
-                "raw": F.coalesce("raw", F.when(flaw.isNotNull(), F.to_json(element))),
-            }
-        )
-        .drop("element", "kick_off")
-    )
+    raw = F.coalesce("raw", F.when(flaw.isNotNull(), F.to_json(element)))
+    return typed.withColumns({"reason": F.coalesce("reason", flaw), "raw": raw}).drop("element")
 
 
 def flatten_fixtures(records: DataFrame) -> DataFrame:

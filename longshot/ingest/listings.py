@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from longshot.ingest.markup import match_links, page_count
 from longshot.operators.keyed import attach, latest_per_key
+from longshot.operators.reshape import stack
 from longshot.schemas import INT, TEAMS, TEXT, struct_of
 
 CURRENT, HISTORIC = "current", "historic"
@@ -79,7 +80,7 @@ def listing_urls(
         "league_key",
         F.lit(running_season).alias("season"),
         F.lit(CURRENT).alias("mode"),
-        F.explode(F.array(*(F.concat(stem, F.lit(end)) for end in ("/", "/results/")))).alias("url"),
+        stack(url=[F.concat(stem, F.lit(ending)) for ending in ("/", "/results/")]),
     )
     seasons = fixtures.where(F.col("season") != running_season).select("league", "season")
     historic = leagues.join(seasons.distinct(), "league").select(

@@ -1,11 +1,11 @@
 """One bookmaker's odds record for each linked match, out of its odds and score documents."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longshot.functions.documents import (
-    ABSENT,
-    MISSHAPEN,
     ROOT,
     accept_repeated_keys,
     at,
@@ -13,23 +13,25 @@ from longshot.functions.documents import (
     parse_document,
     path_fault,
 )
-from longshot.functions.numbers import parse_price, parse_score
 from longshot.functions.times import epoch_to_timestamp, instant
 from longshot.functions.urls import match_id
+from longshot.ingest.batches import coerce_numerics
 from longshot.ingest.listings import extract_match_links, latest_links
 from longshot.ingest.payloads import latest_documents
-from longshot.operators.reshape import computed
+from longshot.operators.reshape import with_computed
 from longshot.schemas import CLOSING, ODDS, OPENING, SCORES, SENTINEL_TIME
 from longshot.settings import Bookmaker, OddsSite
 
 COMPLETE, NO_SCORE, SENTINEL, DROPPED = STATUSES = ("complete", "no_score", "sentinel", "dropped")
 
 # Keys of the site's documents: the path to the full-time home/draw/away market, the objects
-# in it that hold prices and times per bookmaker, the outcomes, and the two scores.
+# in it that hold prices and times per bookmaker, the outcomes, the one whose times are kept,
+# and the two scores.
 MARKET_PATH = (ROOT, "d", "oddsdata", "back", "E-1-2-0-0-0")
 PRICE_OBJECTS = {"openingOdd": OPENING, "odds": CLOSING}
 TIME_OBJECTS = {"changeTime": "closing_time", "openingChangeTime": "opening_time"}
 OUTCOME_KEYS = ("0", "1", "2")
+TIMED_OUTCOME = "0"
 RESULT_PATH = (ROOT, "d")
 RESULT_KEYS = dict(zip(SCORES, ("homeResult", "awayResult")))
 
@@ -48,10 +50,10 @@ def linked_matches(pages: DataFrame, payloads: DataFrame, site: OddsSite) -> Dat
     return pair_documents(links, latest_documents(payloads, site.secret))
 
 
-def scores_of(score_document: Column) -> dict[str, Column]:
-    """The two scores of a parsed score document, whether written as numbers or as text."""
+def score_texts(score_document: Column) -> dict[str, Column]:
+    """The two scores of a parsed score document as text, whether written so or as numbers."""
     return {
-        name: parse_score(at(score_document, *RESULT_PATH, key, as_type="string"))
+        name: at(score_document, *RESULT_PATH, key, as_type="string")
         for name, key in RESULT_KEYS.items()
     }
 
@@ -64,79 +66,78 @@ def classify(paired: DataFrame, bookmaker: Bookmaker) -> DataFrame:
     that has something else in place of an object or a time becomes a ``SENTINEL`` record.
     """
     accept_repeated_keys(paired.sparkSession)
-    market, verdict = F.col("market"), F.col("verdict")
-    seconds = {
-        name: json_number(at(market, key, bookmaker.id, OUTCOME_KEYS[0]))
-        for key, name in TIME_OBJECTS.items()
-    }
-    opened = (
-        paired.withColumns({kind: parse_document(F.col(f"{kind}_doc")) for kind in ("odds", "score")})
-        .withColumn("market", at(F.col("odds"), *MARKET_PATH))
-        .withColumns({f"{key}_quote": at(market, key, bookmaker.id) for key in PRICE_OBJECTS})
-        .withColumns(seconds)
-        .withColumns({name: epoch_to_timestamp(F.col(name)) for name in seconds})
-        .select("*", computed(verdict=_verdict(bookmaker.id)))
-    )
-
-    is_kept, has_prices = verdict.isin(COMPLETE, NO_SCORE, SENTINEL), verdict.isin(COMPLETE, NO_SCORE)
-    times = {
-        name: F.when(has_prices, F.col(name)).when(verdict == SENTINEL, instant(SENTINEL_TIME))
-        for name in seconds
-    }
-    prices = {
-        name: F.when(has_prices, parse_price(at(F.col(f"{key}_quote"), outcome, as_type="string")))
+    verdict = F.col("verdict")
+    price_texts = {
+        name: at(F.col(f"{key}_quote"), outcome, as_type="string")
         for key, names in PRICE_OBJECTS.items()
         for outcome, name in zip(OUTCOME_KEYS, names)
     }
-    scores = {
-        name: F.when(verdict == COMPLETE, score) for name, score in scores_of(F.col("score")).items()
-    }
-    return opened.select(
+    texts = price_texts | score_texts(F.col("score"))
+    opened = with_computed(_opened(paired, bookmaker.id), content_fault=_content_fault(), **texts)
+    judged = with_computed(opened, verdict=_verdict(bookmaker.id))
+
+    has_prices = verdict.isin(COMPLETE, NO_SCORE)
+    is_kept = has_prices | (verdict == SENTINEL)
+    sentinel_time = F.when(verdict == SENTINEL, instant(SENTINEL_TIME))
+    return coerce_numerics(judged).select(
         *(name for name in paired.columns if name not in ("odds_doc", "score_doc")),
         F.when(is_kept, verdict).otherwise(DROPPED).alias("status"),
         F.when(~is_kept, verdict).alias("reason"),
-        *(value.alias(name) for name, value in (times | prices | scores).items()),
+        *(
+            F.when(has_prices, F.col(name)).otherwise(sentinel_time).alias(name)
+            for name in TIME_OBJECTS.values()
+        ),
+        *(F.when(has_prices, F.col(name)).alias(name) for name in price_texts),
+        *(F.when(verdict == COMPLETE, F.col(name)).alias(name) for name in SCORES),
     )
 
 
-def _verdict(bookie_id: str) -> Column:
-    """The status of a match that is kept, else the reason to drop it. The first fault decides."""
-    odds, score, market = F.col("odds"), F.col("score"), F.col("market")
-    structure = {
-        "no_market": path_fault(odds, *MARKET_PATH),
-        "no_bookmaker": F.coalesce(
-            *(path_fault(market, key, bookie_id) for key in reversed(PRICE_OBJECTS))
-        ),
-        "no_price_time": F.coalesce(
-            *(path_fault(market, key, bookie_id, OUTCOME_KEYS[0]) for key in TIME_OBJECTS)
-        ),
-        "no_score_data": path_fault(score, *RESULT_PATH),
+def _opened(paired: DataFrame, bookie_id: str) -> DataFrame:
+    """Add the parsed ``odds``, ``score`` and ``market``, and the bookmaker's quotes and times."""
+    market = F.col("market")
+    documents = {kind: parse_document(F.col(f"{kind}_doc")) for kind in ("odds", "score")}
+    quotes = {f"{key}_quote": at(market, key, bookie_id) for key in PRICE_OBJECTS}
+    seconds = {
+        name: json_number(at(market, key, bookie_id, TIMED_OUTCOME))
+        for key, name in TIME_OBJECTS.items()
     }
-    result = F.coalesce(*(path_fault(score, *RESULT_PATH, key) for key in RESULT_KEYS.values()))
-    content = F.coalesce(
-        F.when(F.isnull("opening_time") | F.isnull("closing_time"), MISSHAPEN),
-        *(
-            path_fault(F.col(f"{key}_quote"), outcome)
-            for key in PRICE_OBJECTS
-            for outcome in OUTCOME_KEYS
-        ),
+    return (
+        paired.withColumns(documents)
+        .withColumn("market", at(F.col("odds"), *MARKET_PATH))
+        .withColumns(quotes | seconds)
+        .withColumns({name: epoch_to_timestamp(F.col(name)) for name in seconds})
     )
 
-    def judged(fault: Column, if_absent: Column | str) -> Column:
-        verdicts = F.create_map(*map(F.lit, (ABSENT, if_absent, MISSHAPEN, SENTINEL)))
-        return F.try_element_at(verdicts, fault)
 
+def _verdict(bookie_id: str) -> Column:
+    """The status of a match that is kept, else the reason to drop it. The first fault decides."""
+    odds, score, market = F.col("odds"), F.col("score"), F.col("market")
+    fault = partial(path_fault, misshapen=SENTINEL)
+    content_fault = F.col("content_fault")
+    without_result = F.when(content_fault.isNull(), NO_SCORE).otherwise("no_result_and_bad_prices")
     return F.coalesce(
         F.when(F.isnull("odds_doc"), "no_odds_document")
         .when(F.isnull("score_doc"), "no_score_document")
         .when(odds.isNull() | score.isNull(), "not_json"),
-        *(judged(fault, reason) for reason, fault in structure.items()),
-        judged(result, F.when(content.isNull(), NO_SCORE).otherwise("no_result_and_bad_prices")),
-        judged(content, "no_outcome_price"),
+        F.when(market.isNull(), fault(odds, *MARKET_PATH, absent="no_market")),
+        *(fault(market, key, bookie_id, absent="no_bookmaker") for key in reversed(PRICE_OBJECTS)),
+        *(fault(market, key, bookie_id, TIMED_OUTCOME, absent="no_time") for key in TIME_OBJECTS),
+        fault(score, *RESULT_PATH, absent="no_score_data"),
+        *(fault(score, *RESULT_PATH, key, absent=without_result) for key in RESULT_KEYS.values()),
+        content_fault,
         F.lit(COMPLETE),
     )
 
 
+def _content_fault() -> Column:
+    """What is wrong with the bookmaker's times or, failing that, with its six prices."""
+    fault = partial(path_fault, absent="no_outcome_price", misshapen=SENTINEL)
+    return F.coalesce(
+        F.when(F.isnull("opening_time") | F.isnull("closing_time"), SENTINEL),
+        *(fault(F.col(f"{key}_quote"), step) for key in PRICE_OBJECTS for step in OUTCOME_KEYS),
+    )
+
+
 def with_ids(classified: DataFrame, bookmaker: Bookmaker) -> DataFrame:
     """Add ``id`` and ``bookie``. A match whose URL holds no id gets that as its ``reason``."""
     identified = classified.withColumns(

@@ -17,7 +17,7 @@ from longshot.functions.envelopes import (
     strict_utf8,
 )
 from longshot.functions.urls import ODDS, SCORE, document_kind, is_feed
-from longshot.operators.reshape import computed
+from longshot.operators.reshape import with_computed
 from longshot.settings import Secret
 
 DOCUMENT_COLUMNS = ("odds_seq", "score_seq", "odds_doc", "score_doc")
@@ -47,11 +47,10 @@ def decode(payloads: DataFrame, secret: Secret) -> DataFrame:
         .when(F.isnull("message"), "decryption_failed")
         .when(F.isnull("text"), "not_utf8")
     )
-    return (
-        _unwrap(payloads, secret, from_base64)
-        .withColumn("text", strict_utf8(F.col("message")))
-        .select(*payloads.columns, computed(plaintext=F.col("text"), reason=reason))
-    )
+    layers = _unwrap(payloads, secret, from_base64)
+    layers = layers.withColumn("text", strict_utf8(F.col("message")))
+    decoded = with_computed(layers, plaintext=F.col("text"), reason=reason)
+    return decoded.select(*payloads.columns, "plaintext", "reason")
 
 
 def decode_leniently(payloads: DataFrame, secret: Secret) -> DataFrame:

@@ -8,6 +8,7 @@ from longshot.functions.numbers import parse_price
 from longshot.functions.urls import ODDS
 from longshot.ingest.odds import MARKET_PATH, OUTCOME_KEYS, PRICE_OBJECTS
 from longshot.ingest.payloads import latest_documents
+from longshot.operators.reshape import with_computed
 from longshot.settings import Secret
 
 _QUOTE = ", ".join(f"`{key}`: string" for key in OUTCOME_KEYS)
@@ -25,20 +26,17 @@ def bookmaker_quotes(documents: DataFrame) -> DataFrame:
     read_market = at(parse_document(F.col("odds_doc")), *MARKET_PATH, as_type=f"struct<{_MARKET}>")
     ids = (F.coalesce(F.map_keys(market[key]), F.array()) for key in PRICE_OBJECTS)
     quotes = {key: F.try_element_at(market[key], "bookie_id") for key in PRICE_OBJECTS}
-    return (
+    prices = {
+        name: parse_price(F.col(key)[outcome])
+        for key, names in PRICE_OBJECTS.items()
+        for outcome, name in zip(OUTCOME_KEYS, names)
+    }
+    quoted = (
         documents.withColumn("market", read_market)
         .withColumn("bookie_id", F.explode(F.array_union(*ids)))
         .withColumns(quotes)
-        .select(
-            *(name for name in documents.columns if name != "odds_doc"),
-            "bookie_id",
-            *(
-                parse_price(F.col(key)[outcome]).alias(name)
-                for key, names in PRICE_OBJECTS.items()
-                for outcome, name in zip(OUTCOME_KEYS, names)
-            ),
-        )
     )
+    return with_computed(quoted, **prices).drop("odds_doc", "market", *quotes)
 
 
 def latest_quotes(payloads: DataFrame, secret: Secret) -> DataFrame:

@@ -15,7 +15,7 @@ from longshot.functions.matches import has_result, is_surprise
 from longshot.functions.prices import book_sum, inverse, known, usable
 from longshot.models.market import SEASON, home_edge, market_ratings
 from longshot.operators.keyed import attach, latest_per_key
-from longshot.operators.reshape import computed, stack
+from longshot.operators.reshape import stack, with_computed
 from longshot.schemas import CLOSING, PRICES, SNAPSHOTS, TEAMS, WIN_PRICES
 from longshot.session import materialize
 from longshot.settings import STANDARD_RULES, Rules
@@ -27,6 +27,8 @@ _SLIPS = (10, 100)
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_RANGE = 1.349
 _LEAST_SPREAD = 0.005
+# Margins are compared within this many equal bands of the favourite's chance.
+_FAVOURITE_BANDS = 20
 # A peer group of fewer records is judged by the norm of the largest group.
 _LEAST_PEERS = 20
 
@@ -57,7 +59,7 @@ def suspicious_prices(
         return _deviation(measure) > limit
 
     def explained(measure: str, *alternatives: Column) -> Column:
-        deviations = F.array(*(_deviation(measure, value) for value in alternatives))
+        deviations = F.transform(F.array(*alternatives), lambda value: _deviation(measure, value))
         return abnormal(measure) & (F.array_min(deviations) < limit * 2 / 3)
 
     opening_slip, closing_slip = (
@@ -76,9 +78,10 @@ def suspicious_prices(
         .when(explained("misfit", mirrored_misfit), "swapped_sides")
     )
     score = F.greatest(*map(_deviation, (*_PRICE_MEASURES, "misfit")))
-    verdict = computed(reason=reason, score=score)
-    flagged = rows.select("id", "seq", *SEASON, *TEAMS, verdict, "is_surprise", *PRICES)
-    return flagged.where(F.isnotnull("reason"))
+    flagged = with_computed(rows, reason=reason).where(F.isnotnull("reason"))
+    return flagged.select(
+        "id", "seq", *SEASON, *TEAMS, "reason", score.alias("score"), "is_surprise", *PRICES
+    )
 
 
 def _measured(rows: DataFrame, rules: Rules) -> DataFrame:
@@ -91,9 +94,9 @@ def _measured(rows: DataFrame, rules: Rules) -> DataFrame:
     measures = {"tilt": F.when(usable(*WIN_PRICES, *_CLOSING_WIN_PRICES), tilt)}
     measures["tilt_peers"] = is_final
     for snapshot, prices in SNAPSHOTS.items():
-        favourite_band = F.floor(20 / F.least(*prices))
+        peers = 2 * F.floor(_FAVOURITE_BANDS / F.least(*prices)) + is_final
         measures[f"{snapshot}_margin"] = F.when(usable(*prices), F.ln(book_sum(prices)))
-        measures[f"{snapshot}_margin_peers"] = F.when(usable(*prices), 2 * favourite_band + is_final)
+        measures[f"{snapshot}_margin_peers"] = F.when(usable(*prices), peers)
     surprise = is_surprise(rules.surprise_price).eqNullSafe(True).alias("is_surprise")
     return rows.withColumns(measures).select(
         "id", "seq", *SEASON, *TEAMS, *PRICES, surprise, is_final.alias("is_final"), *measures
@@ -108,17 +111,13 @@ def _with_misfit(rows: DataFrame, trusted: DataFrame) -> DataFrame:
     priced = trusted.select("id", "seq", *SEASON, *TEAMS, *_CLOSING_WIN_PRICES)
     ratings = market_ratings(latest_per_key(priced, ["id"], ["seq"]), _CLOSING_WIN_PRICES)
     for side in ("home", "away"):
-        own = {name: f"{side}_{name}" for name in ("matches", "strength")} | {"club": f"{side}_team"}
+        own = {"club": f"{side}_team", "matches": f"{side}_matches", "strength": f"{side}_strength"}
         rated = ratings.withColumnsRenamed(own)
         rows = attach(rows.drop("home_advantage"), rated, [*SEASON, f"{side}_team"])
     expected = F.ln("home_advantage") + F.ln("home_strength") - F.ln("away_strength")
     experience = F.floor(F.log2(F.least("home_matches", "away_matches")))
-    return rows.withColumns(
-        {
-            "misfit": F.when(usable(*_CLOSING_WIN_PRICES), home_edge(_CLOSING_WIN_PRICES) - expected),
-            "misfit_peers": 2 * experience + F.col("is_final"),
-        }
-    )
+    misfit = F.when(usable(*_CLOSING_WIN_PRICES), home_edge(_CLOSING_WIN_PRICES) - expected)
+    return rows.withColumns({"misfit": misfit, "misfit_peers": 2 * experience + F.col("is_final")})
 
 
 def _with_norms(rows: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -46,7 +46,8 @@ def predict_surprises(
     )
     is_past, is_possible = F.col("season") < from_season, F.col("implied") > 0
     labelled = matches.where(is_past & has_result())
-    learned = learn_chance(labelled.where(is_possible), "surprise", list(features), F.col("implied"))
+    examples = labelled.where(is_possible)
+    learned = learn_chance(examples, "surprise", list(features), fallback=F.col("implied"))
     probability = F.when(is_possible, learned).otherwise(0.0)
     return matches.where(~is_past & F.lit(not labelled.isEmpty())).select(
         "id", "competition", "season", probability.alias("probability"), "surprise"

@@ -40,12 +40,14 @@ def learn_name_links(
     places = materialize(_places(fixtures, odds, aliases))
     names = materialize(
         places.groupBy("name").agg(
-            F.count_if("on_site").alias("in_odds"), F.count_if(~F.col("on_site")).alias("in_fixtures")
+            F.count_if("on_site").alias("in_odds"),
+            F.count_if(~F.col("on_site")).alias("in_fixtures"),
         )
     )
     pairs = materialize(_labelled(_candidates(places, names), names, aliases))
     probabilities = concurrently(
-        lambda: _learn_probability(pairs, _EVIDENCE), lambda: _learn_probability(pairs, ["spelling"])
+        lambda: _learn_probability(pairs, _EVIDENCE),
+        lambda: _learn_probability(pairs, ["spelling"]),
     )
     accepted = pairs.withColumn("probability", F.coalesce(*probabilities)).where(
         F.coalesce("same_club", F.col("probability") >= min_probability)
@@ -98,7 +100,10 @@ def _candidates(places: DataFrame, names: DataFrame) -> DataFrame:
             F.when(on_site, F.col("fixture_name")).otherwise(name).alias("fixture_name"),
             F.when(on_site, name).otherwise(F.col("odds_name")).alias("odds_name"),
         )
-        .agg(F.count_if(~on_site).alias("fixture_name_met"), F.count_if(on_site).alias("odds_name_met"))
+        .agg(
+            F.count_if(~on_site).alias("fixture_name_met"),
+            F.count_if(on_site).alias("odds_name_met"),
+        )
     )
     in_feed, in_odds = (names.where(F.col(count) > 0) for count in ("in_fixtures", "in_odds"))
     met, alike = concurrently(
@@ -107,7 +112,8 @@ def _candidates(places: DataFrame, names: DataFrame) -> DataFrame:
 
     pairs = met.join(alike.select(*_PAIR), _PAIR, "full")
     for side in _PAIR:
-        pairs = attach(pairs, met.groupBy(side).agg(F.sum(f"{side}_met").alias(f"{side}_all")), [side])
+        all_meetings = met.groupBy(side).agg(F.sum(f"{side}_met").alias(f"{side}_all"))
+        pairs = attach(pairs, all_meetings, [side])
     shares = (F.try_divide(f"{side}_met", f"{side}_all") for side in _PAIR)
     could_meet = F.isnotnull("fixture_name_all") & F.isnotnull("odds_name_all")
     return pairs.select(

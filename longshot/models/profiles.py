@@ -18,11 +18,15 @@ TRAITS = ("mean_chance", "win_rate", "fall_rate")
 _NO_SPREAD = 1e-12
 
 
-def club_seasons(odds: DataFrame, min_matches: int = 10, rules: Rules = STANDARD_RULES) -> DataFrame:
+def club_seasons(
+    odds: DataFrame, min_matches: int = 10, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """The ``TRAITS`` of each club in each season in which it has enough priced results."""
     home_chance, _, away_chance = implied_chances(OPENING)
     sides = stack(
-        side=["home", "away"], club=[F.col(team) for team in TEAMS], chance=[home_chance, away_chance]
+        side=["home", "away"],
+        club=[F.col(team) for team in TEAMS],
+        chance=[home_chance, away_chance],
     )
     return (
         odds.where(has_two_clubs() & has_result() & usable(*OPENING))

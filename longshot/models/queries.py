@@ -17,7 +17,7 @@ def club_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_club_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The club strengths and home advantage that opening prices imply in each season."""
-    return market.market_ratings(Dataset(spark, data_dir).odds)
+    return market.market_ratings(Dataset(spark, data_dir).odds_without_scores)
 
 
 def giant_killer_rank(spark: SparkSession, data_dir: str) -> DataFrame:

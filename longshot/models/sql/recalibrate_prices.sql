@@ -1,6 +1,7 @@
 -- The min-max formula of isotonic regression, over every span of prices around a point.
 WITH points AS (
-    SELECT offered AS outcome, price, count(*) AS samples, count(*) FILTER (offered = result) AS hits
+    SELECT offered AS outcome, price, count(*) AS samples,
+        count(*) FILTER (offered = result) AS hits
     FROM (
         SELECT outcome AS result, unnest(['home', 'draw', 'away']) AS offered,
             unnest(opening)::FLOAT AS price, unnest(usable_opening) AS is_usable

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from longshot.functions.times import since_epoch
 from longshot.operators.ordered import ordered_groups, running_min, running_sum
+from longshot.operators.reshape import with_computed
 
 
 def nearest_join(
@@ -51,10 +52,6 @@ def nearest_join(
     earlier, later = F.col("_earlier.offer"), F.col("_later.offer")
     later_is_nearer = later[right_time] - F.col("_time") < F.col("_time") - earlier[right_time]
     nearest = F.coalesce(F.when(later_is_nearer, later), earlier, later)
-    return (
-        scanned.rows.withColumns(
-            {"_nearest": nearest, "candidates": F.col("_passed") + F.col("_ahead")}
-        )
-        .where(~is_offer & (F.col("candidates") > 0))
-        .select(*keys, "_seeker.*", "_nearest.*", "candidates")
-    )
+    counted = scanned.rows.withColumn("candidates", F.col("_passed") + F.col("_ahead"))
+    matched = with_computed(counted.where(~is_offer & (F.col("candidates") > 0)), _nearest=nearest)
+    return matched.select(*keys, "_seeker.*", "_nearest.*", "candidates")

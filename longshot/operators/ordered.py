@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from longshot.operators.keyed import finest_first
-from longshot.operators.reshape import computed
+from longshot.operators.reshape import with_computed
 from longshot.schemas import INT, struct_of
 from longshot.session import materialize, rows_per_task
 
@@ -189,7 +189,7 @@ def ordered_groups(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     searched = _count_cuts_passed(
         placed.join(F.broadcast(cut_groups), "_key", "left"), max(map(len, cuts.values()))
     )
-    sliced = searched.select(*frame.columns, _GROUP, computed(_slice=F.col("_passed")))
+    sliced = with_computed(searched, _slice=F.col("_passed")).select(*frame.columns, _GROUP, _SLICE)
     return OrderedGroups(sliced, keys, order, is_cut=True)
 
 

@@ -51,13 +51,18 @@ def stack(**columns: Sequence) -> Column:
     return F.inline(F.array(*rows))
 
 
-def computed(**columns: Column) -> Column:
-    """A generator of one row with these columns, for expressions too costly to repeat.
+def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
+    """``withColumns`` for expressions that are too costly to repeat.
 
     Spark pushes a filter beneath a plain projection by copying the projected expressions into
-    it, so a filter on decrypted text would decrypt every row again. It stops at a generator.
+    it, so a filter on decrypted text would decrypt every row again. It stops at a generator,
+    which is how these columns are added. Filters on other columns still reach the scan.
     """
-    return stack(**{name: [value] for name, value in columns.items()})
+    kept = [name for name in frame.columns if name not in columns]
+    generated = frame.select(*kept, stack(**{name: [value] for name, value in columns.items()}))
+    if len(kept) == len(frame.columns):
+        return generated
+    return generated.select(*dict.fromkeys([*frame.columns, *columns]))
 
 
 def check_pivot_width(frame: DataFrame, width: int) -> None:

@@ -50,12 +50,20 @@ def load_odds(
         pages = listings.pages_of_mode(pages, mode)
     if competition is not None:
         pages = pages.where(F.col("competition") == competition)
-    links = listings.extract_match_links(pages, site.base_url)
-    if mode is not None or competition is not None:
-        links = materialize(links)
-        captured = attach(captured, links.select("match_url").distinct(), ["match_url"], "semi")
 
-    sifted = materialize(payloads.sift(captured, site.secret))
+    def read_links() -> DataFrame:
+        return materialize(listings.extract_match_links(pages, site.base_url))
+
+    def decrypt(wanted: DataFrame) -> DataFrame:
+        return materialize(payloads.sift(wanted, site.secret))
+
+    if mode is None and competition is None:
+        links, sifted = concurrently(read_links, partial(decrypt, captured))
+    else:
+        links = read_links()
+        linked_urls = links.select("match_url").distinct()
+        sifted = decrypt(attach(captured, linked_urls, ["match_url"], "semi"))
+
     paired = odds.pair_documents(listings.latest_links(links), payloads.sifted_documents(sifted))
     matches = materialize(odds.with_ids(odds.classify(paired, site.bookmaker), site.bookmaker))
     batch = latest_per_key(matches.where(F.isnull("reason")), ODDS_KEY, listings.LINK_ORDER)

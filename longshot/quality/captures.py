@@ -31,9 +31,8 @@ def capture_funnel(pages: DataFrame, captured: DataFrame, site: OddsSite) -> Dat
     )
 
     documents = payloads.latest_documents(captured, site.secret)
-    statuses = odds.classify(documents, site.bookmaker).select(
-        "match_url", "status", (F.isnotnull("odds_seq") & F.isnotnull("score_seq")).alias("has_both")
-    )
+    has_both = (F.isnotnull("odds_seq") & F.isnotnull("score_seq")).alias("has_both")
+    statuses = odds.classify(documents, site.bookmaker).select("match_url", "status", has_both)
     urls = links.select(*_SEASON, "match_url").dropna().distinct()
     status = F.coalesce("status", F.lit(odds.DROPPED))
     url_counts = (

@@ -20,8 +20,8 @@ def fixture_changes(stored: DataFrame, sightings: DataFrame) -> DataFrame:
     """
     tracked = ("date", *GOALS)
     sighted = materialize(sightings.select(*FIXTURE_KEY, *FEED_ORDER, *tracked))
-    sighted_seasons = F.col("season").between(*sighted.agg(F.min("season"), F.max("season")).first())
-    baseline = stored.where(sighted_seasons).select(*FIXTURE_KEY, *tracked)
+    first, last = sighted.agg(F.min("season"), F.max("season")).first()
+    baseline = stored.where(F.col("season").between(first, last)).select(*FIXTURE_KEY, *tracked)
     versions = sighted.unionByName(baseline, allowMissingColumns=True)
     histories = ordered_groups(versions, FIXTURE_KEY, FEED_ORDER)
     compared = histories.scan(old=previous(F.struct(*tracked)))

@@ -53,7 +53,8 @@ def team_names(odds: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Every team ``name`` with how often it occurs ``in_odds`` and ``in_fixtures``."""
 
     def mentions(matches: DataFrame, is_odds: bool) -> DataFrame:
-        return matches.select(F.explode(F.array(*TEAMS)).alias("name"), F.lit(is_odds).alias("odds"))
+        name = F.explode(F.array(*TEAMS)).alias("name")
+        return matches.select(name, F.lit(is_odds).alias("odds"))
 
     return (
         mentions(odds, True)

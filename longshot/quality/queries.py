@@ -15,7 +15,7 @@ from longshot.sources.warehouse import Warehouse
 def unmatched_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The odds rows that silently lose their round because no fixture fits, and why."""
     data = Dataset(spark, data_dir)
-    return matching.unmatched_odds(data.odds, data.fixtures)
+    return matching.unmatched_odds(data.odds_without_scores, data.fixtures)
 
 
 def odds_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def odds_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_repeated_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each odds row's one fixture, the nearest in time, even where a pairing repeats."""
     data = Dataset(spark, data_dir)
-    odds = data.odds.select("id", *PAIRING, "closing_time")
+    odds = data.odds_without_scores.select("id", *PAIRING, "closing_time")
     resolved = matching.with_nearest_fixture(odds, data.fixtures, "league")
     return resolved.select("id", "candidates", "league", "round", "date")
 
@@ -60,13 +60,13 @@ def odds_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_team_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aliases proposed by unmatched fixtures and odds rows that share a day and an opponent."""
     data = Dataset(spark, data_dir)
-    return names.suggest_aliases(data.odds, data.fixtures)
+    return names.suggest_aliases(data.odds_without_scores, data.fixtures)
 
 
 def approx_similar_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look-alike odds names for fixture teams that never match. No qualifying pair is missed."""
     data = Dataset(spark, data_dir)
-    return names.similar_team_names(data.odds, data.fixtures)
+    return names.similar_team_names(data.odds_without_scores, data.fixtures)
 
 
 def odds_capture_funnel(spark: SparkSession, data_dir: str, site: OddsSite = SITE) -> DataFrame:

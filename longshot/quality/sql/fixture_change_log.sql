@@ -9,7 +9,8 @@ WITH compared AS (
 )
 SELECT response_id, position, season, round, home_team, away_team, fetched_at, CASE
         WHEN old_date IS NULL THEN 'added'
-        WHEN home_goals IS DISTINCT FROM old_home_goals OR away_goals IS DISTINCT FROM old_away_goals
+        WHEN home_goals IS DISTINCT FROM old_home_goals
+            OR away_goals IS DISTINCT FROM old_away_goals
         THEN if(old_home_goals IS NULL AND old_away_goals IS NULL, 'scored', 'corrected')
         WHEN date <> old_date THEN 'rescheduled'
     END AS change_type,

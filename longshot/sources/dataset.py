@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longshot.functions.numbers import parse_score
+from longshot.operators.reshape import with_computed
 from longshot.schemas import INPUT_TABLES, SCORES
 from longshot.sources.files import Folder
 
@@ -56,7 +57,12 @@ class Dataset:
     def odds(self) -> DataFrame:
         """Stored odds with their scores as numbers, so that 10 beats 2."""
         scores = {name: parse_score(F.col(name)) for name in SCORES}
-        return self.table("historical_odds").withColumns(scores)
+        return with_computed(self.table("historical_odds"), **scores)
+
+    @property
+    def odds_without_scores(self) -> DataFrame:
+        """Stored odds for work that needs no results, and so need not read and parse them."""
+        return self.table("historical_odds").drop(*SCORES)
 
     @property
     def fixture_responses(self) -> DataFrame:

@@ -1,30 +1,45 @@
 """Landing folders as streams, and starting the query that consumes one."""
 
 import math
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from longshot.schemas import INPUT_TABLES
-from longshot.session import scratch_folder
+from longshot.session import concurrently, scratch_folder, settings_changed
 from longshot.sources.dataset import Dataset
 from longshot.sources.warehouse import Warehouse
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Without a watermark state only grows, so it belongs on disk rather than on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# A stream copies the session's settings as it starts; two must not change them at once.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Landing:
     """The folders, by table name, in which Parquet files land.
 
     ``files_per_batch`` bounds a table's micro-batches. With an ``interval`` such as '5 minutes'
-    jobs keep running; without one they catch up with what has landed and stop.
+    jobs keep running; without one they catch up with what has landed and stop. Jobs that keep
+    state spread it over at most ``state_partitions``, a number fixed at their first start.
     """
 
     spark: SparkSession
     folders: Mapping[str, str]
     files_per_batch: Mapping[str, int] = field(default_factory=dict)
     interval: str | None = None
+    state_partitions: int | None = None
 
     @classmethod
     def of(
@@ -41,16 +56,22 @@ class Landing:
         A table of enough files is streamed where it lies. A smaller one is first copied to the
         shared folder as several files, split by arrival number.
         """
-        folders, files_per_batch = {}, {}
-        for name in tables:
-            rows = data.table(name)
-            folders[name], files = data.path(name), len(rows.inputFiles())
+
+        def land(name: str) -> tuple[str, int, int]:
+            rows, folder = data.table(name), data.path(name)
+            files, splits = len(rows.inputFiles()), max(1, rows.rdd.getNumPartitions())
             if files < batches:
-                folders[name] = scratch_folder(data.spark, "landing")
-                files = batches * max(1, rows.rdd.getNumPartitions())
-                rows.repartitionByRange(files, rows.columns[0]).write.parquet(folders[name])
-            files_per_batch[name] = math.ceil(files / batches)
-        return cls(data.spark, folders, files_per_batch)
+                folder, files = scratch_folder(data.spark, "landing"), batches * splits
+                rows.repartitionByRange(files, rows.columns[0]).write.parquet(folder)
+            return folder, math.ceil(files / batches), splits
+
+        folders, limits, splits = zip(*concurrently(*(partial(land, name) for name in tables)))
+        return cls(
+            data.spark,
+            dict(zip(tables, folders)),
+            dict(zip(tables, limits)),
+            state_partitions=2 * max(splits),
+        )
 
     def stream(self, name: str) -> DataFrame:
         """A landed table as a stream with its declared schema."""
@@ -75,3 +96,17 @@ class Landing:
             .trigger(**trigger)
             .start()
         )
+
+    def start_stateful(
+        self, job: str, updates: DataFrame, warehouse: Warehouse, apply: Callable[[DataFrame], None]
+    ) -> StreamingQuery:
+        """``start`` for a streaming aggregation. The session's own state settings prevail."""
+        with _STARTING, settings_changed(self.spark, self._state_settings()):
+            return self.start(job, updates, warehouse, apply)
+
+    def _state_settings(self) -> dict[str, str]:
+        conf = self.spark.conf
+        settings = {key: conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        if self.state_partitions and self.state_partitions < int(conf.get(_SHUFFLE_PARTITIONS)):
+            settings[_SHUFFLE_PARTITIONS] = str(self.state_partitions)
+        return settings

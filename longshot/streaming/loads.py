@@ -83,7 +83,7 @@ def extract_odds(landing: Landing, warehouse: Warehouse, site: OddsSite) -> Stre
         return stored.join(changed, "match_url", "anti").unionByName(odds.odds_records(changed))
 
     merge = partial(records_table(warehouse).merge, combine=revise)
-    return landing.start("extract_odds", matches, warehouse, merge)
+    return landing.start_stateful("extract_odds", matches, warehouse, merge)
 
 
 def keep_round_totals(
@@ -105,8 +105,8 @@ def keep_round_totals(
             counted = _count_rounds(merged.join(seasons, _SEASON, "semi"), fixtures, rules)
             return old_totals.join(seasons, _SEASON, "anti").unionByName(counted)
 
-        superseded = stored.join(changes, "id", "semi")
-        totals.merge(superseded.select(*_SEASON).union(changes.select(*_SEASON)).distinct(), recount)
+        left = stored.join(changes, "id", "semi").select(*_SEASON)
+        totals.merge(left.union(changes.select(*_SEASON)).distinct(), recount)
         return merged
 
     def apply(batch: DataFrame) -> None:

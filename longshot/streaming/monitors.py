@@ -103,7 +103,7 @@ def _keep(name: str, totals: DataFrame, landing: Landing, warehouse: Warehouse)
     """Mirror a streaming aggregation in a table."""
     table = monitor_table(warehouse, name)
     merge = partial(table.merge, combine=partial(replace_keys, keys=table.layout.keys))
-    return landing.start(name, totals, warehouse, merge)
+    return landing.start_stateful(name, totals, warehouse, merge)
 
 
 def watch_decoding(landing: Landing, warehouse: Warehouse, secret: Secret) -> StreamingQuery:
@@ -202,8 +202,8 @@ def watch_links(landing: Landing, warehouse: Warehouse, base_url: str) -> Stream
     link = [*link_key, "competition"]
 
     links = listings.extract_match_links(landing.stream("listing_pages"), base_url).select(*link)
-    responses = payloads.route(landing.stream("payloads")).select("match_url", "kind", "captured_at")
-    events = links.unionByName(responses.dropna(), allowMissingColumns=True)
+    feeds = payloads.route(landing.stream("payloads")).select("match_url", "kind", "captured_at")
+    events = links.unionByName(feeds.dropna(), allowMissingColumns=True)
 
     def requeue(waiting: DataFrame, checked: DataFrame) -> DataFrame:
         lacking = checked.where(~(F.col("has_odds") & F.col("has_score")))

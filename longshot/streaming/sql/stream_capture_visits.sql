@@ -2,7 +2,8 @@ WITH captures AS (
     SELECT DISTINCT seq, p.match_url, p.captured_at, kind
     FROM payloads p LEFT JOIN ${route_payloads} USING (seq)
 ), gaps AS (
-    SELECT *, captured_at - lag(captured_at) OVER (PARTITION BY match_url ORDER BY captured_at) AS gap
+    SELECT *,
+        captured_at - lag(captured_at) OVER (PARTITION BY match_url ORDER BY captured_at) AS gap
     FROM captures
 ), numbered AS (
     SELECT *, count(*) FILTER (gap > INTERVAL 30 SECONDS) OVER (

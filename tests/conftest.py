@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from longshot.session import CHECKPOINT_DIR, ROWS_PER_TASK, build_session
+from longshot.session import CHECKPOINT_DIR, ROWS_PER_TASK, build_session, settings_changed
 from longshot.sources.dataset import Dataset
 from tests.support import awkward
-from tests.support.tables import settings_changed, write_dataset
+from tests.support.tables import write_dataset
 
 
 @pytest.fixture(scope="session")

@@ -20,7 +20,9 @@ CLUBS = [HOT_CLUB] * 6 + ["Beta", "beta", "Beta ", "FC Beta", "Gämma City", "Ga
 LEAGUES = {"EPL": "premier-league", "epl": "premier-league", "OpenShires": "openshires", "C": "c"}
 SEASONS = ["2025-2026"] * 3 + ["2024-2025"] * 3 + ["2023-2024", "a.b `c`"]
 LABELS = [f"Regular Season - {token}" for token in (1, 2, 3, 10, "01", " +2 ", 0, -1, "2.0", "\t4")]
-LABELS += ["Group A - 1", "Group B - 1", "Group B - 2 - x", "Final", "Cup - 99999999999", "", " - 5"]
+LABELS += [
+    "Group A - 1", "Group B - 1", "Group B - 2 - x", "Final", "Cup - 99999999999", "", " - 5"
+]
 PRICES = [1.25, 1.6, 2.0, 2.1, 2.5, 3.5, 3.99, 4.0, 4.0, 6.0, 21.0] * 4
 PRICES += [None, NAN, INF, -INF, 0.0, -0.0, 1.0, -2.0, 350.0]
 SCORES = ["0", "1", "1", "2", "3", "10"] * 5
@@ -206,9 +208,8 @@ def _payload(random, seq):
     text = _json_text(random, document)
     feed = landed.FEEDS[kind]
     feeds = [feed] * 15 + [feed[:-4], feed.upper(), f"{feed}?postmatch-score", "/poll.dat"]
-    row = landed.payload(
-        seq, _match_id(random), kind, text, response_url=random.choice(feeds), captured_at=_moment(random)
-    )
+    row = landed.payload(seq, _match_id(random), kind, text)
+    row |= {"response_url": random.choice(feeds), "captured_at": _moment(random)}
     if random.random() < 0.1:
         row["match_url"] = row["match_url"].replace("alpha-beta", "other-pair")
     if random.random() < 0.25:

@@ -37,7 +37,9 @@ def grouped(rows, key):
 
 @cache
 def _once_each(data_dir, table, key):
-    return sorted({row[key]: row for row in read_rows(data_dir, table)}.values(), key=itemgetter(key))
+    return sorted(
+        {row[key]: row for row in read_rows(data_dir, table)}.values(), key=itemgetter(key)
+    )
 
 
 def _pages(data_dir):
@@ -94,7 +96,9 @@ def enumerate_listing_pages(data_dir):
         pager = _Tree(first["html"]).of_class("pagination-link", "a")
         numbers = [anchor.get("data-number", "") for anchor in pager]
         count = max((int(n) for n in numbers if re.fullmatch("[0-9]{1,4}", n)), default=1)
-        fresh = [p for p in pages if p["html"] is not None and p["fetched_at"] >= first["fetched_at"]]
+        fresh = [
+            p for p in pages if p["html"] is not None and p["fetched_at"] >= first["fetched_at"]
+        ]
         for number in range(1, count + 1):
             landed = any(page["page_no"] == number for page in fresh)
             yield dict(url=url, page_no=number, page_count=count, landed=landed)
@@ -201,7 +205,9 @@ def _record(odds_doc, score_doc):
     try:
         odds, result = json.loads(odds_doc or ""), json.loads(score_doc or "")
         closing, opening = (_walk(odds, *MARKET, key, "16") for key in ("odds", "openingOdd"))
-        times = [_walk(odds, *MARKET, key, "16", "0") for key in ("changeTime", "openingChangeTime")]
+        times = [
+            _walk(odds, *MARKET, key, "16", "0") for key in ("changeTime", "openingChangeTime")
+        ]
         result = _walk(result, "d")
         try:
             scores = [score(_walk(result, key)) for key in ("homeResult", "awayResult")]
@@ -214,7 +220,8 @@ def _record(odds_doc, score_doc):
     except TypeError:
         if status == "no_score":
             return dict(status="dropped")
-        status, times, prices, scores = "sentinel", [datetime(1899, 1, 1)] * 2, [None] * 6, [None] * 2
+        status, times = "sentinel", [datetime(1899, 1, 1)] * 2
+        prices, scores = [None] * 6, [None] * 2
     names = ("status", "closing_time", "opening_time", *PRICES, *SCORES)
     return dict(zip(names, (status, *times, *prices, *scores)))
 
@@ -272,7 +279,9 @@ def backfill_archive_odds(data_dir):
 
 def daily_run(data_dir):
     fixtures, odds = defined_rows(data_dir, "load_fixtures"), load_odds(data_dir)
-    bases = [("fixtures", fixtures, "league", GOALS), ("historical_odds", odds, "competition", SCORES)]
+    bases = [
+        ("fixtures", fixtures, "league", GOALS), ("historical_odds", odds, "competition", SCORES)
+    ]
     for name, table, column, goals in bases:
         for competition, rows in grouped(table, itemgetter(column)).items():
             yield dict(
@@ -316,7 +325,9 @@ def all_bookmaker_prices(data_dir):
         for key, columns in (("openingOdd", OPENING), ("odds", CLOSING)):
             entries = _peek(documents.get("odds_doc"), *MARKET, key)
             for id_, entry in entries.items() if isinstance(entries, dict) else ():
-                blank = dict(dict.fromkeys(PRICES), match_url=url, bookie_id=id_, bookie=names.get(id_))
+                blank = dict(
+                    dict.fromkeys(PRICES), match_url=url, bookie_id=id_, bookie=names.get(id_)
+                )
                 quote = quotes.setdefault((url, id_), blank)
                 if isinstance(entry, dict):
                     quote |= {name: price(entry.get(k)) for name, k in zip(columns, "012")}
@@ -385,7 +396,9 @@ def stream_extract_odds(data_dir):
 
 def stream_decode_health(data_dir):
     feeds = [row for row in decode_payloads(data_dir) if ".dat" in row["response_url"]]
-    hours = grouped(feeds, lambda row: row["captured_at"].replace(minute=0, second=0, microsecond=0))
+    hours = grouped(
+        feeds, lambda row: row["captured_at"].replace(minute=0, second=0, microsecond=0)
+    )
     for hour, rows in hours.items():
         failures = sum(not row["decoded"] for row in rows)
         yield dict(

@@ -15,11 +15,11 @@ def tuples_of(frame, *columns):
     return sorted(rows, key=lambda row: [_sortable(value) for value in row])
 
 
-def assert_same_table(frame, expected, ignore=()):
-    """``frame`` has the columns, types and rows of an Arrow table, but for ignored values."""
+def assert_same_table(frame, expected):
+    """``frame`` has the columns, types and rows of an Arrow table."""
     schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert frame.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]
-    assert_same_rows(frame.drop(*ignore), expected.to_pylist())
+    assert_same_rows(frame, expected.to_pylist())
 
 
 def assert_same_rows(frame, expected, tolerance=1e-9):

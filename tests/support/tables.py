@@ -1,6 +1,5 @@
 """Building small input tables. Every club, price and result in the tests is made up."""
 
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -57,21 +56,6 @@ def defined_rows(data_dir, name, **replaced):
     return run_sql(data_dir, definition(name), **replaced).to_pylist()
 
 
-@contextmanager
-def settings_changed(spark, settings):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def fixture(home, away, round_=1, goals=(None, None), **others):
     return {
         "weekday": "Fri",

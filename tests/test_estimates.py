@@ -29,12 +29,15 @@ def test_quantiles_are_prices_of_nearly_the_right_rank(spark, data_dir):
         assert row["prices"] == len(prices)
         for name, quantile in QUANTILES.items():
             ranks = range(bisect_left(prices, row[name]) + 1, bisect_right(prices, row[name]) + 1)
-            assert min(abs(rank - quantile * len(prices)) for rank in ranks) <= len(prices) / 500 + 1
+            rank_error = min(abs(rank - quantile * len(prices)) for rank in ranks)
+            assert rank_error <= len(prices) / 500 + 1
     assert not groups
 
 
 def test_captured_matches_are_within_five_percent(spark, data_dir):
-    visits = {(row["captured_at"].date(), row["match_url"]) for row in read_rows(data_dir, "payloads")}
+    visits = {
+        (row["captured_at"].date(), row["match_url"]) for row in read_rows(data_dir, "payloads")
+    }
     found = rows_of(queries.approx_captured_matches(spark, data_dir))
     assert sorted(row["day"] for row in found) == sorted({day for day, _ in visits})
     for row in found:
@@ -53,7 +56,9 @@ def test_later_payloads_merge_into_the_stored_sketches(spark, tmp_path):
         sketches = captures.update_sketches(payloads, warehouse)
     estimates = [n for _, *counts in tuples_of(captures.captured_matches(sketches)) for n in counts]
     exact = [300_000, 300_000, 300_000, 200_000, 200_000, 350_000]
-    assert all(abs(found / wanted - 1) < 0.05 for found, wanted in zip(estimates, exact, strict=True))
+    assert all(
+        abs(found / wanted - 1) < 0.05 for found, wanted in zip(estimates, exact, strict=True)
+    )
 
 
 def assert_hot_urls(report, counts):
@@ -71,7 +76,8 @@ def test_hot_urls(spark, data_dir):
 
 def test_hot_urls_among_far_more_than_a_sketch_holds(spark):
     ticket = F.col("id") % 1000
-    url = F.when(ticket < 330, "a third").when(ticket < 340, "just hot").when(ticket < 344, "not hot")
+    url = F.when(ticket < 330, "a third").when(ticket < 340, "just hot")
+    url = url.when(ticket < 344, "not hot")
     payloads = spark.range(0, 300_000, 1, 16).select(
         url.otherwise(F.col("id").cast("string")).alias("match_url")
     )

@@ -134,12 +134,17 @@ def test_flags_at_their_edges(dataset):
 def test_labels_that_share_a_number(dataset):
     labels = {"A": "East - 1", "B": "East - 1", "C": "West - 1", "D": "West - 01"}
     data = dataset(
-        fixtures=[*(fixture(club, "Z", label) for club, label in labels.items()), fixture("A", "Z", "Final")],
+        fixtures=[
+            *(fixture(club, "Z", label) for club, label in labels.items()),
+            fixture("A", "Z", "Final"),
+        ],
         historical_odds=[odds(club, club, "Z", (4.0, 4.0, 9.0), (1, 0)) for club in labels],
     )
     totals = label_totals(flagged_matches(data.odds, data.fixtures))
     surprises = tuples_of(staging.surprises_per_round(totals), "round", "surprises", "surprises_id")
-    wins = tuples_of(staging.favourites_success_per_round(totals), "round", "success", "favourites_id")
+    wins = tuples_of(
+        staging.favourites_success_per_round(totals), "round", "success", "favourites_id"
+    )
     assert [row[:2] for row in surprises] == [(1, 1), (1, 1)]
     assert [row[:2] for row in wins] == [(None, 1), (1, 1), (1, 3)]
     assert len({row[2] for row in surprises}) == 2 and len({row[2] for row in wins}) == 3

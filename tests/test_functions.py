@@ -25,7 +25,9 @@ def check(spark):
 
 
 def test_scores_are_whole_plain_numbers(check):
-    junk = ["", " ", "null", "NaN", "1d", "1.5", "0x1", "2147483648", "1\n", "\t1", "٣", "1e999", None]
+    junk = [
+        "", " ", "null", "NaN", "1d", "1.5", "0x1", "2147483648", "1\n", "\t1", "٣", "1e999", None
+    ]
     whole = {"2": 2, "02": 2, "2.0": 2, " +2 ": 2, "2.": 2, "1e1": 10, "-2147483648": -(2**31)}
     check(numbers.parse_score, dict.fromkeys(junk) | whole)
 
@@ -50,7 +52,9 @@ def test_season_and_competition_names(check):
 
 
 def test_surrogate_keys_keep_similar_rows_apart(spark):
-    rows = [("ab", "c"), ("a", "bc"), ("a", None), (None, "a"), ("a", "null"), ("a", ""), ("b", None)]
+    rows = [
+        ("ab", "c"), ("a", "bc"), ("a", None), (None, "a"), ("a", "null"), ("a", ""), ("b", None)
+    ]
     ids = tuples_of(frame_of(spark, "x string, y string", rows), labels.surrogate_key("x", "y"))
     assert len(set(ids)) == len(rows) and min(ids) >= (0,)
 
@@ -79,7 +83,11 @@ def test_epoch_seconds_in_any_zone(check):
 def test_slots_ignore_the_session_zone(check):
     skipped_in_new_york = {datetime(2026, 3, 8, 2, 59, 59, 999999): datetime(2026, 3, 8, 2)}
     before_1970 = {datetime(1899, 1, 1, 0, 30): datetime(1899, 1, 1)}
-    check(lambda time: times.slot_start(time, 3600), skipped_in_new_york | before_1970, "timestamp_ntz")
+    check(
+        lambda time: times.slot_start(time, 3600),
+        skipped_in_new_york | before_1970,
+        "timestamp_ntz",
+    )
 
 
 def test_an_instant_with_a_zone_becomes_utc(check):
@@ -89,18 +97,23 @@ def test_an_instant_with_a_zone_becomes_utc(check):
 
 def test_a_document_is_one_whole_json_value(spark, check):
     documents.accept_repeated_keys(spark)
-    broken = ['{"a":1} x', '{"a":1}{"a":1}', '{"a":1}]', '{"a":1},0]', "{'a':1}", '{"a":1', "", None]
+    broken = [
+        '{"a":1} x', '{"a":1}{"a":1}', '{"a":1}]', '{"a":1},0]', "{'a':1}", '{"a":1', "", None
+    ]
     check(
-        lambda text: documents.at(documents.parse_document(text), documents.ROOT, "a", as_type="int"),
+        lambda text: documents.at(
+            documents.parse_document(text), documents.ROOT, "a", as_type="int"
+        ),
         dict.fromkeys(broken) | {' {"a":1}\n': 1, '{"a":1,"a":2}': 2},
     )
 
 
 def test_absent_keys_differ_from_wrong_shapes(check):
     cases = dict.fromkeys(['{"a":{"0":1}}', '{"a":{"0":null}}'])
-    cases |= dict.fromkeys(["{}", '{"a":{}}', '{"A":{"0":1}}'], documents.ABSENT)
-    cases |= dict.fromkeys(["null", "[]", '{"a":[1]}', '{"a":null}', '{"a":"x"}'], documents.MISSHAPEN)
-    check(lambda text: documents.path_fault(F.parse_json(text), "a", "0"), cases)
+    cases |= dict.fromkeys(["{}", '{"a":{}}', '{"A":{"0":1}}'], "absent")
+    cases |= dict.fromkeys(["null", "[]", '{"a":[1]}', '{"a":null}', '{"a":"x"}'], "misshapen")
+    faults = {"absent": "absent", "misshapen": "misshapen"}
+    check(lambda text: documents.path_fault(F.parse_json(text), "a", "0", **faults), cases)
 
 
 def test_json_values_are_not_coerced(check):
@@ -117,7 +130,9 @@ def test_base64_with_and_without_repair(check):
 
 def test_salvaged_text_equals_pythons(check):
     # Made-up broken byte sequences: stray, cut, overlong, surrogate and beyond Unicode.
-    broken = [b"\xff", b"\xe2\x82", b"\xc0\xaf", b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b"\xf0\x9f", b""]
+    broken = [
+        b"\xff", b"\xe2\x82", b"\xc0\xaf", b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b"\xf0\x9f", b""
+    ]
     texts = [junk + "é\n�".encode() + junk + "😀\x85".encode() + junk for junk in broken]
     check(envelopes.salvaged_utf8, {data: data.decode(errors="ignore") for data in texts}, "binary")
 

@@ -38,7 +38,9 @@ def data(spark, tmp_path_factory):
     """A day's landings with one of each flaw, and no stored rows."""
     captures = [(id_, *pair) for id_, both in DOCUMENTS.items() for pair in zip(landed.FEEDS, both)]
     captures += [("abroad", "odds", PRICED), ("abroad", "score", landed.score_document())]
-    fixtures = [landed.feed_element("FC Alpha", "Beta", goals=(2, 1)), landed.feed_element(7, "Beta")]
+    fixtures = [
+        landed.feed_element("FC Alpha", "Beta", goals=(2, 1)), landed.feed_element(7, "Beta")
+    ]
     folder = write_dataset(
         tmp_path_factory.mktemp("landed"),
         leagues=[
@@ -112,7 +114,9 @@ def test_the_odds_load_quarantines_once_with_reasons(data, warehouse):
 
 def test_another_bookmaker_can_be_loaded(data, warehouse):
     load_odds(data, warehouse, RUN_TIME, OddsSite(SITE.base_url, SITE.secret, Bookmaker("3", "b")))
-    assert tuples_of(warehouse.odds.read(), "id", "bookie") == [("otherbookie", "b"), ("sentinel", "b")]
+    assert tuples_of(warehouse.odds.read(), "id", "bookie") == [
+        ("otherbookie", "b"), ("sentinel", "b")
+    ]
 
 
 def test_leagues_run_alone_and_keep_each_others_rows(spark, data, warehouse):
@@ -127,7 +131,8 @@ def test_leagues_run_alone_and_keep_each_others_rows(spark, data, warehouse):
 
 
 @pytest.mark.parametrize(
-    ("job", "name"), [(upsert_batches, "upsert_odds"), (upsert_batches_guarded, "upsert_odds_guarded")]
+    ("job", "name"),
+    [(upsert_batches, "upsert_odds"), (upsert_batches_guarded, "upsert_odds_guarded")],
 )
 def test_applying_batches_again_changes_nothing(spark, awkward_dir, job, name):
     awkward = Dataset(spark, awkward_dir)
@@ -138,9 +143,14 @@ def test_applying_batches_again_changes_nothing(spark, awkward_dir, job, name):
 
 
 def test_a_late_batch_undoes_nothing_but_dates_the_insert(dataset):
-    trial = Warehouse.trial(dataset(historical_odds=[odds("known", "A", "B", inserted_at=RUN_TIME)]))
+    trial = Warehouse.trial(
+        dataset(historical_odds=[odds("known", "A", "B", inserted_at=RUN_TIME)])
+    )
     for batch_at, goals in ((RUN_TIME, 2), (RUN_TIME - ONE_DAY, 1)):
-        records = [batch_record(goals, batch_at, id_, "A", "B", score=(goals, 0)) for id_ in ("known", "new")]
+        records = [
+            batch_record(goals, batch_at, id_, "A", "B", score=(goals, 0))
+            for id_ in ("known", "new")
+        ]
         upsert_batches(dataset(odds_batches=records).odds_batches, trial)
     assert tuples_of(trial.odds.read(), "id", "home_score", "inserted_at", "updated_at") == [
         ("known", 2, RUN_TIME, RUN_TIME),
@@ -184,7 +194,9 @@ def test_the_command_line_loads_publishes_and_queries(spark, data, tmp_path, mon
     cli.main([*run, "--publish-to", served.folder])
     assert_same_rows(daily.serving_report(served, RUN_TIME), by_hand.daily_run(data.folder))
 
-    cli.main(["query", "collect_match_links", "--data", data.folder, "--output", f"{tmp_path}/links"])
+    cli.main(
+        ["query", "collect_match_links", "--data", data.folder, "--output", f"{tmp_path}/links"]
+    )
     assert pq.read_table(tmp_path / "links").num_rows == len(DOCUMENTS) + 2
 
 

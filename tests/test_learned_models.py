@@ -4,7 +4,6 @@ from datetime import datetime
 from random import Random
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,7 +63,9 @@ def test_price_forecasts_cover_the_running_season(spark, data_dir):
         | {"closing_price": closing if row["outcome"] and row["closing_chances"] else None}
         for row in priced_matches(data_dir)
         if row["season"] >= RUNNING_SEASON
-        for outcome, opening, closing in zip(("home", "draw", "away"), row["opening"], row["closing"])
+        for outcome, opening, closing in zip(
+            ("home", "draw", "away"), row["opening"], row["closing"]
+        )
     ]
     assert_same_rows(forecast.drop("predicted_price"), expected)
     assert as_pandas(forecast).predicted_price.between(1, np.inf, inclusive="neither").all()
@@ -180,7 +181,9 @@ def test_suspicious_prices_list_each_record_once(spark, data_dir):
         (row["id"], row.get("seq"))
         for name in ("stored_odds", "clean_odds_batches")
         for row in defined_rows(data_dir, name)
-        if any(row[price] is not None and (row[price] <= 1 or row[price] == np.inf) for price in PRICES)
+        if any(
+            row[price] is not None and (row[price] <= 1 or row[price] == np.inf) for price in PRICES
+        )
     }
     assert len({row[:2] for row in flagged}) == len(flagged)
     assert {row[:2] for row in flagged if row[2] == "impossible_price"} == impossible
@@ -193,7 +196,9 @@ def test_withheld_aliases_are_learned_back(spark, sample_dir):
     withheld = dict([pair for pair in tuples_of(data.team_aliases) if pair[0] in in_feed][::2])
     taught = data.team_aliases.where(~F.col("alias").isin(list(withheld)))
 
-    learned = dict(tuples_of(name_links.learn_name_links(fixtures, data.odds, taught), "alias", "team"))
+    learned = dict(
+        tuples_of(name_links.learn_name_links(fixtures, data.odds, taught), "alias", "team")
+    )
     recovered = [alias for alias, team in withheld.items() if learned.get(alias) == team]
     assert len(withheld) >= 5 and len(recovered) >= 0.9 * len(withheld)
 
@@ -203,7 +208,9 @@ def test_withheld_aliases_are_learned_back(spark, sample_dir):
 
     def unmatched(aliases):
         scheduled = set(pairings("fixtures", aliases))
-        return sum(None not in p and p not in scheduled for p in pairings("historical_odds", aliases))
+        return sum(
+            None not in p and p not in scheduled for p in pairings("historical_odds", aliases)
+        )
 
     assert unmatched(learned) <= 0.1 * unmatched(dict(tuples_of(data.team_aliases)))
     assert all(home != away for _, home, away in pairings("fixtures", learned))

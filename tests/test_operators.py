@@ -17,8 +17,9 @@ from longshot.operators.ranking import exact_median
 from longshot.operators.reshape import cells, conform, pivot_values, union_all
 from longshot.operators.similarity import similar_sets
 from longshot.schemas import INT, TEXT, struct_of
+from longshot.session import settings_changed
 from tests.support.compare import rows_of, tuples_of
-from tests.support.tables import frame_of, settings_changed
+from tests.support.tables import frame_of
 
 
 @pytest.fixture(params=["whole", "split"])
@@ -31,10 +32,14 @@ def is_split(request):
 def test_scans_equal_a_pass_over_each_group(spark, is_split):
     random = Random(1)
     keys = ["hot"] * 6 + [None, None, "warm"] + [None, "cold"]
-    rows = [(random.choice(keys), n, random.choice([None, random.randint(-9, 9)])) for n in range(300)]
+    rows = [
+        (random.choice(keys), n, random.choice([None, random.randint(-9, 9)])) for n in range(300)
+    ]
     rows += [("alone", None, 1), ("hot", None, None)]
     value = F.col("value")
-    groups = ordered.ordered_groups(frame_of(spark, "key string, n int, value int", rows), ["key"], ["n"])
+    groups = ordered.ordered_groups(
+        frame_of(spark, "key string, n int, value int", rows), ["key"], ["n"]
+    )
     scanned = groups.scan(
         total=ordered.running_sum(value),
         rest=ordered.running_sum(value, backwards=True),
@@ -80,7 +85,9 @@ def test_the_number_of_cuts_is_bounded(spark, tiny_tasks, monkeypatch):
 
 def test_exact_median(spark, is_split):
     random = Random(2)
-    groups = {size: [float(random.randint(0, size)) for _ in range(size)] for size in (1, 2, 3, 90, 91)}
+    groups = {
+        size: [float(random.randint(0, size)) for _ in range(size)] for size in (1, 2, 3, 90, 91)
+    }
     groups[0] = [1.0, 1.0, 5.0, 5.0]
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     found = exact_median(frame_of(spark, "key int, value double", rows), ["key"], "value")
@@ -109,7 +116,9 @@ def test_page_rank_solves_its_equation(spark, is_split):
     weights[weights.sum(axis=1) == 0] = 1
     steps = (weights / weights.sum(axis=1, keepdims=True)).T
     scores = np.linalg.solve(np.eye(size) - damping * steps, np.full(size, 1 - damping))
-    assert dict(tuples_of(found)) == pytest.approx(dict(zip(map(str, range(size)), scores)), rel=1e-8)
+    assert dict(tuples_of(found)) == pytest.approx(
+        dict(zip(map(str, range(size)), scores)), rel=1e-8
+    )
 
 
 def test_solve_systems(spark, is_split):
@@ -142,7 +151,9 @@ def test_similar_sets_misses_no_pair(spark, threshold):
 
 
 def test_latest_per_key_keeps_whole_rows(spark):
-    rows = frame_of(spark, "key string, n int, value int", [("a", 1, 7), ("a", 2, None), ("A", 0, 3)])
+    rows = frame_of(
+        spark, "key string, n int, value int", [("a", 1, 7), ("a", 2, None), ("A", 0, 3)]
+    )
     latest = latest_per_key(rows, ["key"], ["n"], first=F.min("n"))
     assert tuples_of(latest) == [("A", 0, 3, 0), ("a", 2, None, 1)]
 

@@ -36,12 +36,16 @@ def store(request, spark):
 def test_odds_are_overwritten_but_for_their_first_publication(store, dataset):
     sentinel = {"opening_time": datetime(1899, 1, 1), "competition": "moved", "season": "2019-2020"}
     before = dataset(historical_odds=[odds("m", "A", "B", score=(10, 2)), odds("M", "Ö", "B")]).odds
-    after = dataset(historical_odds=[odds("m", None, "B", [None] * 3, **sentinel), odds("n", "", "'")]).odds
+    after = dataset(
+        historical_odds=[odds("m", None, "B", [None] * 3, **sentinel), odds("n", "", "'")]
+    ).odds
     for rows, published_at in ((before, FIRST), (after, SECOND), (after, datetime(2027, 1, 1))):
         assert publish.publish_odds(rows, store, published_at)
 
     latest = {row["id"]: row for row in rows_of(before) + rows_of(after)}
-    expected = [row | {"inserted_at": SECOND if id_ == "n" else FIRST} for id_, row in latest.items()]
+    expected = [
+        row | {"inserted_at": SECOND if id_ == "n" else FIRST} for id_, row in latest.items()
+    ]
     assert store.read(ODDS_TABLE).dtypes == [(f.name, f.dataType.simpleString()) for f in ODDS]
     assert_same_rows(store.read(ODDS_TABLE), expected)
 

@@ -9,7 +9,7 @@ from longshot import catalog
 from longshot.defaults import SITE
 from longshot.operators.keyed import attach
 from longshot.operators.ordered import ordered_groups, running_sum
-from tests.support.tables import settings_changed
+from longshot.session import settings_changed
 
 QUERIES = catalog.queries()
 
@@ -20,7 +20,9 @@ def plan_of(frame):
 
 @pytest.fixture
 def plan(spark, small_dir):
-    unabridged = {"spark.sql.debug.maxToStringFields": "999", "spark.sql.maxMetadataStringLength": "999"}
+    unabridged = {
+        "spark.sql.debug.maxToStringFields": "999", "spark.sql.maxMetadataStringLength": "999"
+    }
     with settings_changed(spark, unabridged):
         yield lambda name: plan_of(QUERIES[name](spark, small_dir))
 
@@ -58,7 +60,9 @@ def test_shuffles(plan, name, shuffles):
         ("extract_odds", 1, 2, 1),
     ],
 )
-def test_costly_steps_are_not_copied_into_filters(plan, name, decryptions, json_parses, python_calls):
+def test_costly_steps_are_not_copied_into_filters(
+    plan, name, decryptions, json_parses, python_calls
+):
     counts = [plan(name).count(step) for step in ("aesDecrypt", "parseJson", "ArrowEvalPython")]
     assert counts == [decryptions, json_parses, python_calls]
 
@@ -93,7 +97,9 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_totals(spark):
         key = F.when(F.col("id") % 2 == 1, F.col("id"))
         rows = spark.range(0, 100_000, 1, 8).select(key.alias("key"), F.rand(1).alias("value"))
         totals = rows.groupBy("key").agg(F.sum("value").alias("total"))
-        shares = attach(rows, totals, ["key"]).groupBy("key").agg(F.max(F.try_divide("value", "total")))
+        shares = attach(rows, totals, ["key"]).groupBy("key").agg(
+            F.max(F.try_divide("value", "total"))
+        )
         shares.toArrow()
         assert "skew=true" in plan_of(shares)
 

@@ -4,6 +4,8 @@ The expected rows come from the query's SQL definition or, where SQL cannot stat
 Python.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from longshot import catalog
@@ -14,11 +16,7 @@ from tests.support.tables import run_sql
 
 QUERIES = catalog.queries()
 # Columns whose values are free; other tests check their properties.
-OPEN_COLUMNS = {
-    "stg_surprises_per_round": ["surprises_id"],
-    "stg_favourites_success_per_round": ["favourites_id"],
-    "decode_payloads": ["reason"],
-}
+OPEN_COLUMNS = {"decode_payloads": ["reason"]}
 SPLITTING_QUERIES = [
     "bookmaker_margins",
     "club_form",
@@ -42,14 +40,28 @@ def is_exact(name):
 def check(spark, name, data_dir):
     result, open_columns = QUERIES[name](spark, data_dir), OPEN_COLUMNS.get(name, [])
     if has_definition(name):
-        assert_same_table(result, run_sql(data_dir, definition(name)), ignore=open_columns)
+        assert_same_table(result, run_sql(data_dir, definition(name)))
     else:
         assert_same_rows(result.drop(*open_columns), getattr(by_hand, name)(data_dir))
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected checks, running side by side: on small data a query keeps one core busy."""
+    cases = [item.callspec.params for item in request.session.items if item.function is test_result]
+    folders = {case["data"]: request.getfixturevalue(f"{case['data']}_dir") for case in cases}
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["data"]): pool.submit(check, spark, case["name"], folders[case["data"]])
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", list(filter(is_exact, QUERIES)))
-def test_result(spark, name, data_dir):
-    check(spark, name, data_dir)
+def test_result(checks, name, data):
+    checks[name, data].result()
 
 
 @pytest.mark.parametrize("name", SPLITTING_QUERIES)

@@ -54,7 +54,9 @@ def test_elo_orders_instants_within_a_second(dataset):
 
 
 def between_two_clubs(data_dir):
-    return [row for row in defined_rows(data_dir, "judged_odds") if len({*teams_of(row)} - {None}) == 2]
+    return [
+        row for row in defined_rows(data_dir, "judged_odds") if len({*teams_of(row)} - {None}) == 2
+    ]
 
 
 def test_market_ratings(spark, data_dir):
@@ -62,13 +64,15 @@ def test_market_ratings(spark, data_dir):
     expected = []
     for rows in grouped(priced, season_of).values():
         matches = Counter(club for row in rows for club in teams_of(row))
-        design = [[1, *((r["home_team"] == c) - (r["away_team"] == c) for c in matches)] for r in rows]
+        design = [
+            [1, *((r["home_team"] == c) - (r["away_team"] == c) for c in matches)] for r in rows
+        ]
         edges = [math.log(row["away_win_opening"] / row["home_win_opening"]) for row in rows]
         ridge = np.eye(len(matches) + 1)[1:]
         solution = np.linalg.lstsq(np.vstack([design, ridge]), edges + [0] * len(matches))[0]
         advantage, *strengths = np.exp(solution)
         expected += [
-            rows[0] | {"club": club, "matches": n, "strength": strength, "home_advantage": advantage}
+            rows[0] | dict(club=club, matches=n, strength=strength, home_advantage=advantage)
             for (club, n), strength in zip(matches.items(), strengths)
         ]
     assert_same_rows(queries.market_club_ratings(spark, data_dir), expected)

@@ -77,10 +77,12 @@ def test_a_job_ends_right_whatever_befalls_it(spark, awkward_dir, tmp_path, monk
 
     assert table_of(warehouse).versions() == versions
     result = table_of(warehouse).read()
-    assert_same_rows(
-        monitors.visits(result) if name == "stream_capture_visits" else result,
-        defined_rows(awkward_dir, name) if has_definition(name) else getattr(by_hand, name)(awkward_dir),
-    )
+    if name == "stream_capture_visits":
+        result = monitors.visits(result)
+    if has_definition(name):
+        assert_same_rows(result, defined_rows(awkward_dir, name))
+    else:
+        assert_same_rows(result, getattr(by_hand, name)(awkward_dir))
     if name == "stream_load_fixtures":
         rejects = warehouse.table(REJECTED_FIXTURES).read().drop("fetched_at", "raw")
         assert_same_rows(rejects, defined_rows(awkward_dir, "rejected_fixture_records"))
@@ -89,16 +91,18 @@ def test_a_job_ends_right_whatever_befalls_it(spark, awkward_dir, tmp_path, monk
 def test_a_replay_delivers_every_row_in_several_batches(spark, small_dir):
     data, sizes = Dataset(spark, small_dir), []
     landing = Landing.replay(data, "payloads", batches=4)
-    landing.start(
-        "count", landing.stream("payloads"), Warehouse.trial(data), lambda b: sizes.append(b.count())
-    ).awaitTermination()
+    stream, warehouse = landing.stream("payloads"), Warehouse.trial(data)
+    counting = landing.start("count", stream, warehouse, lambda batch: sizes.append(batch.count()))
+    counting.awaitTermination()
     assert len(sizes) == 4 and sum(sizes) == data.payloads.count()
 
 
 def test_the_command_line_catches_up_with_a_landing_folder(spark, small_dir, tmp_path):
     records = read_rows(small_dir, "odds_batches")
     for part in range(2):
-        write_table(tmp_path / f"odds_batches.parquet/{part}.parquet", "odds_batches", records[part::2])
+        write_table(
+            tmp_path / f"odds_batches.parquet/{part}.parquet", "odds_batches", records[part::2]
+        )
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     locations = ["--data", str(tmp_path), "--warehouse", warehouse.folder]
     cli.main(["stream", "price-alerts", *locations, "--files-per-batch", "1"])
