@@ -22,7 +22,6 @@ from longshot.operators.ordered import ordered_groups, recent, running_sum
 from longshot.operators.ranking import top_per_group, with_position
 from longshot.operators.reshape import stack
 from longshot.schemas import FIXTURE_KEY, GOALS, TEAMS, WIN_PRICES
-from longshot.session import materialize
 from longshot.settings import STANDARD_RULES, Rules
 
 _STAGE = ("league", "season", "stage")
@@ -80,7 +79,7 @@ def league_standings(fixtures: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy(*_STAGE, "club").orderBy("round")
     totals = (F.coalesce(F.sum(f"tally.{name}").over(so_far), F.lit(0)) for name in _TALLIES)
-    tables = materialize(
+    tables = (
         attach(clubs, rounds, _STAGE, "inner")
         .withColumn("round", F.explode("rounds"))
         .select(*_STAGE, "round", "club", F.try_element_at("tallies", "round").alias("tally"))
@@ -88,8 +87,8 @@ def league_standings(fixtures: DataFrame) -> DataFrame:
         .withColumn("goal_difference", F.col("goals_for") - F.col("goals_against"))
         .drop("tally")
     )
-    ranked = with_position(tables, [*_STAGE, "round"], ["points", "goal_difference", "goals_for"])
-    return ranked.drop("goal_difference")
+    merits = ["points", "goal_difference", "goals_for"]
+    return with_position(tables, [*_STAGE, "round"], merits, "club").drop("goal_difference")
 
 
 def club_form(fixtures: DataFrame, matches: int = 5) -> DataFrame:

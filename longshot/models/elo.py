@@ -1,5 +1,6 @@
 """Elo ratings: who the giants are, judged by results alone."""
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
@@ -14,9 +15,11 @@ from longshot.functions.matches import by_outcome, has_result, has_two_clubs
 from longshot.operators.components import connected_components
 from longshot.operators.keyed import attach, split_by_size
 from longshot.schemas import GOALS, TEAMS
-from longshot.session import empty_frame, save_step
+from longshot.session import empty_frame, rows_per_task, save_step
 
 _GAINS = "league string, club string, matches long, gain double"
+# Starting the jobs of one more period costs about as much as replaying this many full tasks.
+_PERIOD_OVERHEAD = 10
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,7 @@ def elo_ratings(fixtures: DataFrame, rules: EloRules = STANDARD_ELO) -> DataFram
 
     A rating depends on all earlier matches that it is connected to, so those must be replayed
     in order. A league within ``rows_per_task`` is replayed as a whole. A larger one is taken a
-    year at a time, each year split into the pools of clubs that met in it.
+    period at a time, each period split into the pools of clubs that met in it.
     """
     games = fixtures.where(has_result(GOALS) & has_two_clubs()).select(
         "league", "date", *TEAMS, by_outcome(1.0, 0.5, 0.0, scores=GOALS).alias("score")
@@ -46,22 +49,48 @@ def elo_ratings(fixtures: DataFrame, rules: EloRules = STANDARD_ELO) -> DataFram
     unrated = {f"{team}_gain": F.lit(0.0) for team in TEAMS}
     gains = _replay(small.withColumns({"pool": F.col("league"), **unrated}), rules)
     if large is not None:
-        gains = gains.unionByName(_replay_by_year(large, rules))
+        gains = gains.unionByName(_replay_by_period(*_best_division(large), rules))
     return gains.withColumn("rating", rules.start + F.col("gain")).drop("gain")
 
 
-def _replay_by_year(games: DataFrame, rules: EloRules) -> DataFrame:
-    # Groups are drawn anew in summer; a year that spanned two draws would link them all.
-    games = games.withColumn("year", F.year(F.add_months("date", -6)))
-    source, target = (F.to_json(F.array("league", F.col("year").cast("string"), t)) for t in TEAMS)
-    games = games.withColumns({"source": source, "target": target})
-    pools = connected_components(games).toDF("source", "pool")
-    pooled = attach(games, pools, ["source"], "inner").drop("source", "target")
-    pooled = save_step(pooled.sortWithinPartitions("year"))
+def _best_division(games: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The games with a ``period`` and a ``pool``, and the periods in order.
 
+    Periods follow one another, and each takes as long as its largest pool plus a fixed overhead.
+    Shorter ones have smaller pools, so years give way to months, weeks or days where that pays.
+    The matches of one club can never be split, whatever the period.
+    """
+    overhead = _PERIOD_OVERHEAD * rows_per_task(games.sparkSession)
+    # Groups are drawn anew in summer; a year that spanned two draws would link them all.
+    year = F.trunc(F.add_months("date", -6), "year")
+    divisions = [year, F.trunc("date", "month"), F.trunc("date", "week"), F.to_date("date")]
+    days = games.select(F.to_date("date").alias("date")).distinct()
+    period_counts = days.agg(*map(F.count_distinct, divisions)).first()
+
+    least_cost, best = math.inf, None
+    for period, count in zip(divisions, period_counts):
+        if count * overhead < least_cost:
+            pooled = _pooled(games.withColumn("period", F.unix_date(period)))
+            sizes = pooled.groupBy("period", "pool").count()
+            largest = dict(sizes.groupBy("period").max("count").collect())
+            if (cost := count * overhead + sum(largest.values())) < least_cost:
+                least_cost, best = cost, (pooled, sorted(largest))
+    return best
+
+
+def _pooled(games: DataFrame) -> DataFrame:
+    period = F.col("period").cast("string")
+    source, target = (F.to_json(F.array("league", period, team)) for team in TEAMS)
+    edges = games.withColumns({"source": source, "target": target})
+    pools = connected_components(edges).toDF("source", "pool")
+    pooled = attach(edges, pools, ["source"], "inner").drop("source", "target")
+    return save_step(pooled.sortWithinPartitions("period"))
+
+
+def _replay_by_period(games: DataFrame, periods: list[int], rules: EloRules) -> DataFrame:
     gains = empty_frame(games.sparkSession, _GAINS)
-    for (year,) in sorted(pooled.select("year").distinct().collect()):
-        due = pooled.where(F.col("year") == year)
+    for period in periods:
+        due = games.where(F.col("period") == period)
         for team in TEAMS:
             so_far = gains.select("league", "club", "gain").toDF("league", team, f"{team}_gain")
             due = attach(due, so_far, ["league", team])

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from longshot.operators.keyed import attach
-from longshot.operators.ordered import ordered_groups, running_sum
+from longshot.operators.ordered import following, ordered_groups, running_max, running_sum
 from longshot.session import materialize
 
 
@@ -21,20 +20,21 @@ def top_per_group(
     return frame.withColumn("position", position).where(F.col("position") <= count)
 
 
-def with_position(frame: DataFrame, keys: Sequence[str], scores: Sequence[str]) -> DataFrame:
+def with_position(
+    frame: DataFrame, keys: Sequence[str], scores: Sequence[str], member: str
+) -> DataFrame:
     """Add ``position``: 1 plus the number of rows in the group with greater ``scores``.
 
-    Only the distinct scores are sorted, so this suits scores that take few values.
+    ``member`` tells a group's rows apart, so that even a huge tie can be cut into slices.
     """
-    better = (
-        Window.partitionBy(*keys)
-        .orderBy(*map(F.desc, scores))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    score = F.struct(*scores)
+    if_first_of_tie = F.when(~F.equal_null("_better", score), F.col("_nth").cast("int"))
+    return (
+        ordered_groups(materialize(frame), keys, [*scores, member])
+        .scan(_nth=running_sum(F.lit(1), backwards=True), _better=following(score))
+        .scan(position=running_max(if_first_of_tie, backwards=True))
+        .rows.drop("_nth", "_better")
     )
-    position = F.coalesce(F.sum("count").over(better), F.lit(0)) + 1
-    levels = frame.groupBy(*keys, *scores).count()
-    positions = levels.select(*keys, *scores, position.cast("int").alias("position"))
-    return attach(frame, positions, [*keys, *scores], "inner")
 
 
 def exact_median(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from longshot.functions.matches import has_result, outcome
+from longshot.functions.matches import has_result, is_surprise, outcome
 from longshot.functions.prices import usable
+from longshot.functions.times import instant
 from longshot.operators.keyed import attach, finest_first
 from longshot.operators.nearest import nearest_join
-from longshot.schemas import GOALS, OPENING, PAIRING, SCORES, TEAMS
+from longshot.operators.reshape import stack
+from longshot.schemas import GOALS, OPENING, PAIRING, SCORES, SENTINEL_TIME, TEAMS
+from longshot.settings import STANDARD_RULES, Rules
 
 
 def unmatched_odds(odds: DataFrame, fixtures: DataFrame) -> DataFrame:
@@ -75,3 +78,49 @@ def score_disagreements(odds: DataFrame, fixtures: DataFrame) -> DataFrame:
         .select("id", "competition", "season", *SCORES, *GOALS, verdict.alias("verdict"))
         .where(F.isnotnull("verdict"))
     )
+
+
+def _match_days(matches: DataFrame, time: str) -> DataFrame:
+    dated = matches.dropna(subset=[*TEAMS, time]).where(F.col(time) != instant(SENTINEL_TIME))
+    return dated.withColumn("day", F.col(time).cast("date"))
+
+
+def duplicate_records(odds: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """The surplus ids of matches that the site lists more than once, each with the one to keep.
+
+    Rows are the same match if they share teams, season and closing day. The one to keep has a
+    result if any has, and is the most recently updated of those. A surplus row that
+    ``is_surprise`` is counted twice in the tables per round.
+    """
+    match = [*PAIRING, "day"]
+    dated = _match_days(odds, "closing_time")
+    best = F.max_by("id", F.struct(has_result(), "updated_at", "id"))
+    repeated = dated.groupBy(*finest_first(match)).agg(
+        best.alias("kept_id"), F.count("*").alias("copies")
+    )
+    return (
+        attach(dated, repeated.where(F.col("copies") > 1), match, "inner")
+        .where(F.col("id") != F.col("kept_id"))
+        .withColumn("is_surprise", is_surprise(rules.surprise_price).eqNullSafe(True))
+        .select("id", "kept_id", "copies", "competition", *match, "is_surprise")
+    )
+
+
+def swapped_sides(odds: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """The odds rows whose clubs met on their closing day only the other way round.
+
+    Such a row pairs with the return leg and so counts in the wrong round; ``round`` is the label
+    of the fixture that it belongs to.
+    """
+    home, away = map(F.col, TEAMS)
+    views = stack(home_team=[home, away], away_team=[away, home], as_scheduled=[True, False])
+    match = [*PAIRING, "day"]
+    only_reversed = (
+        _match_days(fixtures, "date")
+        .select("season", "day", "round", views)
+        .groupBy(*finest_first(match))
+        .agg(F.min("round").alias("round"), F.bool_or("as_scheduled").alias("as_scheduled"))
+        .where(~F.col("as_scheduled"))
+    )
+    swapped = attach(_match_days(odds, "closing_time"), only_reversed, match, "inner")
+    return swapped.select("id", "competition", *match, "round")

@@ -1,14 +1,14 @@
 """Candidates for missing team aliases, from schedules and from spellings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longshot.functions.names import fold, trigrams
-from longshot.operators.keyed import attach, finest_first
+from longshot.operators.keyed import attach, latest_per_key
 from longshot.operators.reshape import stack
 from longshot.operators.similarity import similar_sets
 from longshot.schemas import PAIRING, TEAMS
-from longshot.session import materialize
+from longshot.session import concurrently, materialize
 
 # What two sources agree on about a match when they spell one of its clubs differently.
 MEETING = ("season", "day", "side", "opponent")
@@ -26,29 +26,49 @@ def suggest_aliases(odds: DataFrame, fixtures: DataFrame) -> DataFrame:
     """For each fixture name, the odds name that most often stands in its place.
 
     A fixture and an odds row that both lack a partner, but share a day and one club, vote that
-    their other clubs are the same. Votes are counted as products of counts, not row by row.
-    """
-
-    def orphan_names(rows: DataFrame, others: DataFrame, time: str, name: str) -> DataFrame:
-        orphans = attach(rows, others.select(*PAIRING).distinct(), PAIRING, "anti")
-        named = meetings(orphans, time).groupBy(*MEETING, F.col("name").alias(name))
-        return named.agg(F.count("*").alias(f"{name}_rows"))
+    their other clubs are the same.
 
-    aliases = orphan_names(fixtures, odds, "date", "alias")
-    teams = orphan_names(odds, fixtures, "closing_time", "team")
-    return (
-        aliases.join(teams, finest_first(MEETING))
+    Names are not paired up at an alias's most crowded meeting, where a placeholder date or club
+    may gather any number of them. Of the teams that get votes only there, just that meeting's
+    commonest can win; the other teams look up their votes from there.
+    """
+    aliases, teams = concurrently(
+        lambda: _orphan_names(fixtures, odds, "date", "alias"),
+        lambda: _orphan_names(odds, fixtures, "closing_time", "team"),
+    )
+    crowds = teams.groupBy("meeting").agg(F.sum("team_rows").alias("crowd"), _leader("team_rows"))
+    voters = attach(aliases, crowds, ["meeting"], "inner")
+    all_votes = F.sum(F.col("alias_rows") * F.col("crowd"))
+    crowded = materialize(latest_per_key(voters, ["alias"], ["crowd"], all_votes=all_votes))
+
+    votes = F.col("alias_rows") * F.coalesce("team_rows", F.lit(0))
+    candidates = (
+        aliases.join(crowded, ["alias", "meeting"], "anti")
+        .join(teams, "meeting")
+        .select("alias", "team", votes.alias("votes"))
+        .union(crowded.select("alias", "team", F.lit(0)))
         .groupBy("alias", "team")
-        .agg(F.sum(F.col("alias_rows") * F.col("team_rows")).alias("votes"))
+        .agg(F.sum("votes").alias("votes"))
+    )
+    return (
+        attach(attach(candidates, crowded.drop("team"), ["alias"]), teams, ["meeting", "team"])
+        .withColumn("votes", F.col("votes") + votes)
         .groupBy("alias")
-        .agg(
-            F.min_by("team", F.struct(-F.col("votes"), "team")).alias("team"),
-            F.max("votes").alias("votes"),
-            F.sum("votes").alias("all_votes"),
-        )
+        .agg(_leader("votes"), *(F.max(name).alias(name) for name in ("votes", "all_votes")))
     )
 
 
+def _orphan_names(rows: DataFrame, others: DataFrame, time: str, name: str) -> DataFrame:
+    """How often each name stands at each meeting among the ``rows`` that no other row fits."""
+    orphans = meetings(attach(rows, others.select(*PAIRING).distinct(), PAIRING, "anti"), time)
+    named = orphans.groupBy(F.col("name").alias(name), F.struct(*MEETING).alias("meeting"))
+    return materialize(named.agg(F.count("*").alias(f"{name}_rows")))
+
+
+def _leader(count: str) -> Column:
+    return F.min_by("team", F.struct(-F.col(count), "team")).alias("team")
+
+
 def team_names(odds: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Every team ``name`` with how often it occurs ``in_odds`` and ``in_fixtures``."""
 

@@ -38,6 +38,17 @@ def reconcile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.score_disagreements(data.odds, data.fixtures)
 
 
+def duplicate_odds_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The surplus ids of matches that are stored more than once, and so count twice per round."""
+    return matching.duplicate_records(Dataset(spark, data_dir).odds)
+
+
+def swapped_side_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The odds rows with home and away exchanged, which count in the round of the return leg."""
+    data = Dataset(spark, data_dir)
+    return matching.swapped_sides(data.odds_without_scores, data.fixtures)
+
+
 def audit_season_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league season's count of the schedule flaws that distort round and club tables."""
     return schedules.audit_schedules(Dataset(spark, data_dir).fixtures)

@@ -27,6 +27,8 @@ from longshot.sources.files import Folder
 _FINISHED = "_FINISHED"
 _PART = "part"
 _VERSION_NAME = re.compile(r"v[0-9]{8}")
+# The most parts that a table of inserted rows is spread over.
+INSERTED_PARTS = 32
 
 Folders = dict[int, str]
 
@@ -48,24 +50,32 @@ class _Versioned:
 
     def current_folders(self) -> Folders:
         """The folder that holds each part now; other engines can read these directly."""
-        return dict(self._part_folders())
+        return {
+            part: path for name in self.versions() for part, path in self._parts_of(name).items()
+        }
 
     def superseded(self) -> list[str]:
-        """The folders that a newer version has replaced."""
-        folders = self._part_folders()
-        current = dict(folders)
-        return [path for part, path in folders if path != current[part]]
+        """The folders that no new reader needs: replaced or abandoned versions, replaced parts.
+
+        Finding the current folders lists every version, so remove these from time to time.
+        """
+        current, newest = self.current_folders().values(), max(self.versions(), default="")
+        folders = []
+        for version in (name for name in self._started() if name < newest):
+            parts = self._parts_of(version).values()
+            stale = [path for path in parts if path not in current]
+            folders += stale if len(stale) < len(parts) else [self.folder.child(version)]
+        return folders
 
     def _started(self) -> list[str]:
         return [name for name in self.folder.names() if _VERSION_NAME.fullmatch(name)]
 
-    def _part_folders(self) -> list[tuple[int, str]]:
-        return [
-            (int(name.removeprefix(f"{_PART}=")), self.folder.child(version, name))
-            for version in self.versions()
+    def _parts_of(self, version: str) -> Folders:
+        return {
+            int(name.removeprefix(f"{_PART}=")): self.folder.child(version, name)
             for name in self.folder.names(version)
             if name.startswith(f"{_PART}=")
-        ]
+        }
 
     def _write(
         self, write: Callable[[str], None], replaced: Collection[int], based_on: Folders
@@ -73,6 +83,8 @@ class _Versioned:
         """Add a version that hides the ``replaced`` parts of the state it is ``based_on``."""
         version = f"v{max((int(name[1:]) for name in self._started()), default=0) + 1:08d}"
         write(self.folder.child(version))
+        if strays := (self._parts_of(version).keys() & based_on.keys()) - set(replaced):
+            raise ValueError(f"new rows would hide the unread parts {strays} of {self.folder.path}")
         # A part that is left without rows needs an empty folder to hide its old ones.
         for part in replaced:
             self.folder.make_folder(version, f"{_PART}={part}")
@@ -98,15 +110,20 @@ class Table(_Versioned):
         self._write(lambda version: rows.write.parquet(f"{version}/{_PART}=0"), current, current)
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key is not there yet, without rewriting any other."""
+        """Add the rows whose key is not there yet.
+
+        They become a new part or, once there are enough parts, join the one written longest ago.
+        """
         current = self.current_folders()
+        part = len(current) if len(current) < INSERTED_PARTS else min(current, key=current.get)
         if current:
             unseen = rows.join(self.read(rows.schema), list(keys), "anti")
             rows = materialize(unseen.select(*rows.columns))
             if rows.isEmpty():
                 return
-        part = f"{_PART}={max(current, default=-1) + 1}"
-        self._write(lambda version: rows.write.parquet(f"{version}/{part}"), (), current)
+        if part in current:
+            rows = rows.union(self.spark.read.schema(rows.schema).parquet(current[part]))
+        self._write(lambda folder: rows.write.parquet(f"{folder}/{_PART}={part}"), [part], current)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,9 @@ from longshot import catalog
 from longshot.defaults import SITE
 from longshot.operators.keyed import attach
 from longshot.operators.ordered import ordered_groups, running_sum
+from longshot.quality.names import suggest_aliases
 from longshot.session import settings_changed
+from tests.support.compare import tuples_of
 
 QUERIES = catalog.queries()
 
@@ -108,3 +110,21 @@ def test_the_search_for_a_slice_does_not_multiply_in_the_plan(spark, tiny_tasks)
     rows = spark.range(20_000).withColumn("key", F.col("id") < 0)
     scanned = ordered_groups(rows, ["key"], ["id"]).scan(total=running_sum(F.col("id"))).rows
     assert plan_of(scanned).count("element_at") <= 2 * 13
+
+
+def test_a_crowded_meeting_brings_no_pairs_of_names(spark):
+    crowd, day = 30_000, F.lit("2025-08-15").cast("timestamp_ntz")
+
+    def against_a_placeholder(prefix, time):
+        return spark.range(crowd).select(
+            F.lit("2025-2026").alias("season"),
+            F.lit("To be decided").alias("home_team"),
+            F.concat(F.lit(prefix), "id").alias("away_team"),
+            day.alias(time),
+        )
+
+    suggested = suggest_aliases(
+        against_a_placeholder("site ", "closing_time"), against_a_placeholder("feed ", "date")
+    )
+    outcomes = suggested.groupBy("team", "votes", "all_votes").count()
+    assert tuples_of(outcomes) == [("site 0", 1, crowd, crowd)]

@@ -24,6 +24,7 @@ SPLITTING_QUERIES = [
     "favourite_streaks",
     "fixture_change_log",
     "flat_stake_returns",
+    "league_standings",
     "odds_version_history",
     "prices_before_kickoff",
     "reconcile_scores",

@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 from datetime import datetime
 from operator import itemgetter
+from random import Random
 
 import numpy as np
 import pytest
@@ -46,6 +47,20 @@ def test_elo_ratings_of_leagues_too_large_for_a_task(spark, awkward_dir, tiny_ta
     assert_same_rows(queries.club_elo_ratings(spark, awkward_dir), elo_by_hand(awkward_dir))
 
 
+def test_elo_shortens_its_periods_when_a_year_links_all_clubs(dataset, tiny_tasks):
+    random, clubs, games = Random(1), [f"Club {n}" for n in range(400)], []
+    for month in (9, 10, 11):
+        random.shuffle(clubs)
+        games += [
+            fixture(home, away, month, (random.randrange(3), 1), date=datetime(2025, month, 3))
+            for home, away in zip(clubs[::2], clubs[1::2])
+        ]
+    data = dataset(fixtures=games)
+    pooled, periods = elo._best_division(data.fixtures)
+    assert len(periods) == 3 and pooled.select("pool").distinct().count() == len(games)
+    assert_same_rows(elo.elo_ratings(data.fixtures), elo_by_hand(data.folder))
+
+
 def test_elo_orders_instants_within_a_second(dataset):
     dates = [datetime(2025, 1, 1, 0, 0, 0, micros) for micros in (500_000, 0, 250_000, 50)]
     dates.append(datetime(999, 1, 1))

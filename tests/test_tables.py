@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from longshot.operators.keyed import replace_keys
 from longshot.schemas import INT, TEXT, struct_of
 from longshot.session import CHECKPOINT_DIR, concurrently, shared_folder
+from longshot.sources import tables
 from longshot.sources.tables import KeyedTable, Layout, Table
 from tests.support.compare import tuples_of
 from tests.support.tables import frame_of
@@ -100,6 +101,22 @@ def test_inserting_adds_each_key_once(spark, tmp_path, rows):
     assert len(table.versions()) == 2 and not table.superseded()
 
 
+def test_inserted_parts_are_reused_in_turn(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(tables, "INSERTED_PARTS", 2)
+    table = Table(spark, str(tmp_path))
+    for row in STORED:
+        table.insert_new(rows([row]), ["id"])
+    assert tuples_of(table.read()) == STORED and len(table.current_folders()) == 2
+    assert table.superseded() == [f"{tmp_path}/v00000001", f"{tmp_path}/v00000002"]
+
+
+def test_a_merge_may_not_spill_into_a_part_that_it_has_not_read(table, rows):
+    table.create()
+    with pytest.raises(ValueError, match="unread parts"):
+        table.merge(rows(STORED[:1]), lambda stored, changes: rows([("e", "2025-2026", 1)]))
+    assert tuples_of(table.read()) == STORED
+
+
 def session_on(master, **settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=id)
     return SimpleNamespace(sparkContext=context, conf=settings)
