@@ -14,7 +14,7 @@ from longshot.ingest.listings import CRAWL_MODES, HISTORIC
 from longshot.plans import daily, fixtures, odds, publish, refresh
 from longshot.session import build_session
 from longshot.settings import STANDARD_RULES, Bookmaker, OddsSite, Rules, Secret
-from longshot.sources.dataset import Dataset
+from longshot.sources.dataset import READ_OPTIONS, Dataset
 from longshot.sources.jdbc import JdbcStore
 from longshot.sources.lookups import write_missing_lookups
 from longshot.sources.serving import FolderStore, ServingStore
@@ -39,7 +39,7 @@ class Run:
 
     @cached_property
     def data(self) -> Dataset:
-        return Dataset(self.spark, self.required("data"))
+        return Dataset(self.spark, self.required("data"), self.options.format)
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -172,7 +172,7 @@ def _stream(run: Run) -> None:
 
 
 def _query(run: Run) -> None:
-    """run the ready-made query NAME on --data, which it does not change"""
+    """run the ready-made query NAME on Parquet --data, which it does not change"""
     _deliver(run, _named(run, catalog.queries())(run.spark, run.data.folder))
 
 
@@ -232,6 +232,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = parser.add_argument_group("locations").add_argument
     add("--data", help="folder of the lookup and landed tables")
+    add("--format", choices=READ_OPTIONS, default="parquet", help="of the jobs' input tables")
     add("--warehouse", help="folder of the tables that the jobs maintain")
     add("--publish-to", help="JDBC URL or folder; without it nothing is published")
     add("--output", help="new folder for the whole result; without it the first rows are shown")

@@ -2,6 +2,7 @@
 
 import operator
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
@@ -13,6 +14,9 @@ from longshot.functions.times import instant
 from longshot.schemas import struct_of
 from longshot.session import materialize, rows_per_task
 
+# As 8-byte hashes this many keys are 16 MB, however long the keys themselves are.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def finest_first(keys: Sequence[str]) -> list[str]:
     """Keys that were listed from coarse to fine, in the order in which they sort fastest.
@@ -64,6 +68,34 @@ def split_by_size(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     return attach(frame, large, keys, "anti"), materialize(attach(frame, large, keys, "semi"))
 
 
+@dataclass(frozen=True)
+class KeySet:
+    """The key columns of a batch and its row count, to find the stored rows that it concerns."""
+
+    keys: DataFrame
+    size: int
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows with one of these keys, and once in a long while another."""
+        if self.size > MAX_BROADCAST_KEYS:
+            return rows.join(self.keys, finest_first(self.keys.columns), "semi")
+        return self._by_hash(rows, "semi")
+
+    def sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of these keys, and the others, without shuffling either.
+
+        With too many keys to broadcast, any row may.
+        """
+        if self.size > MAX_BROADCAST_KEYS:
+            return rows, rows.limit(0)
+        return self._by_hash(rows, "semi"), self._by_hash(rows, "anti")
+
+    def _by_hash(self, rows: DataFrame, how: str) -> DataFrame:
+        key_hash = F.xxhash64(*self.keys.columns)
+        hashes = F.broadcast(self.keys.select(key_hash.alias("_key_hash")))
+        return rows.join(hashes, key_hash == F.col("_key_hash"), how)
+
+
 def replace_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` without the keys of ``batch``, followed by the batch."""
     kept = stored.join(batch, finest_first(keys), "anti")

@@ -102,6 +102,11 @@ def save_step(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def is_small_scan(frame: DataFrame) -> bool:
+    """Whether a scan, with no shuffle above it, has splits for at most half of the cores."""
+    return frame.rdd.getNumPartitions() * 2 <= frame.sparkSession.sparkContext.defaultParallelism
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer sees through and prunes from joins and unions."""
     return spark.createDataFrame([], schema).limit(0)

@@ -8,22 +8,27 @@ from pyspark.sql import functions as F
 from longshot.functions.numbers import parse_score
 from longshot.operators.reshape import with_computed
 from longshot.schemas import INPUT_TABLES, SCORES
+from longshot.session import is_small_scan
 from longshot.sources.files import Folder
 
+# The formats that tables may land in. A broken JSON line would otherwise become a row of nulls.
+READ_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST"}}
+
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder with one Parquet file or folder ``<table>.parquet`` per input table.
+    """A folder with one file or folder ``<table>.<file_format>`` per input table.
 
     Every table is read with its declared schema, and only when it is asked for.
     """
 
     spark: SparkSession
     folder: str
+    file_format: str = "parquet"
 
     def path(self, name: str) -> str:
         """Where a table lies."""
-        return f"{self.folder.rstrip('/')}/{name}.parquet"
+        return f"{self.folder.rstrip('/')}/{name}.{self.file_format}"
 
     def has(self, name: str) -> bool:
         """Whether the folder holds that table."""
@@ -31,7 +36,9 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
+        return self.spark.read.load(
+            self.path(name), self.file_format, INPUT_TABLES[name], **READ_OPTIONS[self.file_format]
+        )
 
     @property
     def leagues(self) -> DataFrame:
@@ -91,4 +98,4 @@ def _spread(scan: DataFrame) -> DataFrame:
     JSON and HTML compress so well that a file too small to split takes long to parse.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.repartition(cores) if is_small_scan(scan) else scan

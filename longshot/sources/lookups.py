@@ -72,5 +72,5 @@ def write_missing_lookups(data: Dataset) -> list[str]:
     missing = [name for name in starters if not data.has(name)]
     for name in missing:
         rows = data.spark.createDataFrame(starters[name], INPUT_TABLES[name])
-        rows.coalesce(1).write.parquet(data.path(name))
+        rows.coalesce(1).write.save(data.path(name), data.file_format)
     return missing

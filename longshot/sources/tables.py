@@ -7,8 +7,9 @@ write goes to a new folder, which counts only once it is marked as finished::
     odds/v00000002/part=2025/   odds/v00000002/_FINISHED
 
 Each part is read from the newest finished version that has it, so a merge rewrites only the
-parts it touches. Nothing is ever deleted; ``superseded`` names what a retention policy may
-remove. A table takes one writer at a time: one that finds itself overtaken fails.
+parts it touches, and of those it shuffles only the rows that change, where it can. Nothing is
+ever deleted; ``superseded`` names what a retention policy may remove. A table takes one writer
+at a time: one that finds itself overtaken fails.
 """
 
 import re
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from longshot.functions.labels import season_start
+from longshot.operators.keyed import KeySet
 from longshot.operators.reshape import conform
-from longshot.session import empty_frame, materialize
+from longshot.session import empty_frame, is_small_scan, materialize
 from longshot.sources.files import Folder
 
 _FINISHED = "_FINISHED"
@@ -164,8 +166,8 @@ class Layout:
 class KeyedTable(_Versioned):
     """A table with a declared schema and one row per key, kept current by merges.
 
-    Until its first write it holds the rows of ``seed``, if given, so an existing table is
-    adopted without first being copied.
+    Until its first write it holds the rows of ``seed``, the scan of an existing table, which is
+    thus adopted without first being copied.
     """
 
     def __init__(
@@ -187,7 +189,7 @@ class KeyedTable(_Versioned):
     def read_parts_of(self, rows: DataFrame) -> DataFrame:
         """Like ``read``, but free to skip the parts that none of ``rows`` falls in."""
         current = self.current_folders()
-        wanted = _only(current, self._distinct_parts(rows)) if current else current
+        wanted = _only(current, self._rows_per_part(rows)) if current else current
         return self._stored(wanted).drop(*self.layout.bookkeeping)
 
     def replace(self, rows: DataFrame) -> None:
@@ -196,33 +198,40 @@ class KeyedTable(_Versioned):
         self._rewrite(rows, current, current)
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        before_finishing: Callable[[DataFrame], None] | None = None,
+        are_stored: bool = False,
     ) -> None:
         """Apply ``changes``, all or nothing. Without any, an existing table is left untouched.
 
-        ``combine(stored, changes)`` gets the rows of every part that the changes touch, and
-        returns what those parts are to hold. A missing table is created.
+        ``combine(stored, changes)`` gets some stored rows, among them all that agree with a change
+        in the key columns it has, and returns what is to replace them. ``before_finishing`` gets
+        the rewritten parts while readers still see the old ones. A missing table is created.
+        The changes are read several times, so they are materialized unless they ``are_stored``.
         """
-        current, parts = self.current_folders(), []
-        changes = self.layout.with_bookkeeping(changes)
-        if self.exists():
-            changes = materialize(changes)
-            parts = self._touched_parts(changes, current)
-            if not parts:
-                return
-        self._rewrite(combine(self._stored(_only(current, parts)), changes), parts, current)
-
-    def _touched_parts(self, changes: DataFrame, current: Folders) -> list[int]:
-        """The parts that the changes fall in, and those that their keys may move out of."""
-        column, keys = self.layout.part_column, list(self.layout.keys)
-        touched = changes.select(column)
-        if column not in keys:
-            vacated = self._stored(current).join(changes, keys, "semi")
-            touched = touched.union(vacated.select(column))
-        return self._distinct_parts(touched)
-
-    def _distinct_parts(self, rows: DataFrame) -> list[int]:
-        return [part for (part,) in rows.select(self.layout.part()).distinct().collect()]
+        layout, current = self.layout, self.current_folders()
+        changes = layout.with_bookkeeping(changes)
+        if not self.exists() and (self._seed is None or is_small_scan(self._seed)):
+            self._rewrite(combine(self._stored({}), changes), (), {}, before_finishing)
+            return
+
+        changes = changes if are_stored else materialize(changes)
+        parts = self._rows_per_part(changes)
+        if not parts and self.exists():
+            return
+        keys = [key for key in layout.keys if key in changes.columns]
+        changed = KeySet(changes.select(*keys), sum(parts.values()))
+        if current and layout.part_column not in keys:
+            parts |= self._rows_per_part(changed.matching(self._stored(current)))
+
+        involved, bystanders = changed.sift(self._stored(_only(current, parts)))
+        rows = layout.complete(combine(involved, changes)).unionByName(bystanders)
+        self._rewrite(rows, parts, current, before_finishing)
+
+    def _rows_per_part(self, rows: DataFrame) -> dict[int, int]:
+        return dict(rows.groupBy(self.layout.part()).count().collect())
 
     def _stored(self, folders: Folders) -> DataFrame:
         if folders:
@@ -231,11 +240,23 @@ class KeyedTable(_Versioned):
             return empty_frame(self.spark, self.layout.schema)
         return self.layout.complete(self._seed)
 
-    def _rewrite(self, rows: DataFrame, parts: Collection[int], based_on: Folders) -> None:
+    def _rewrite(
+        self,
+        rows: DataFrame,
+        parts: Collection[int],
+        based_on: Folders,
+        before_finishing: Callable[[DataFrame], None] | None = None,
+    ) -> None:
         layout = self.layout
         placed = layout.complete(rows).select("*", layout.part())
-        writer = placed.sortWithinPartitions(_PART, *layout.clustered_by).write
-        self._write(writer.partitionBy(_PART).parquet, parts, based_on)
+
+        def write(folder: str) -> None:
+            clustered = placed.sortWithinPartitions(_PART, *layout.clustered_by)
+            clustered.write.partitionBy(_PART).parquet(folder)
+            if before_finishing:
+                before_finishing(self.spark.read.schema(layout.schema).parquet(folder).drop(_PART))
+
+        self._write(write, parts, based_on)
 
 
 def _only(folders: Folders, parts: Collection[int]) -> Folders:

@@ -1,6 +1,7 @@
 """The tables that the jobs maintain, side by side in one folder."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -56,13 +57,13 @@ class Warehouse:
         """Where something lies in this warehouse."""
         return f"{self.folder.rstrip('/')}/{name}"
 
-    @property
+    @cached_property
     def fixtures(self) -> KeyedTable:
         """Every known fixture, in its latest state."""
         seed = self.seed.fixtures if self._is_seeded(FIXTURES_TABLE) else None
         return self.keyed_table(FIXTURES_TABLE, FIXTURES_LAYOUT, seed)
 
-    @property
+    @cached_property
     def odds(self) -> KeyedTable:
         """The latest odds record of every known match."""
         seed = self.seed.odds if self._is_seeded(ODDS_TABLE) else None

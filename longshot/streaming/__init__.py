@@ -1,4 +1,4 @@
-"""Structured Streaming jobs over folders in which Parquet files land.
+"""Structured Streaming jobs over folders in which files land.
 
 No row is ever too late, so there are no watermarks. Every job writes through merges that can
 be repeated, which makes its tables independent of arrival order, batch boundaries and restarts.

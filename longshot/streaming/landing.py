@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from longshot.schemas import INPUT_TABLES
 from longshot.session import concurrently, scratch_folder, settings_changed
-from longshot.sources.dataset import Dataset
+from longshot.sources.dataset import READ_OPTIONS, Dataset
 from longshot.sources.warehouse import Warehouse
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -28,7 +28,7 @@ _STARTING = threading.Lock()
 
 @dataclass(frozen=True)
 class Landing:
-    """The folders, by table name, in which Parquet files land.
+    """The folders, by table name, in which files land.
 
     ``files_per_batch`` bounds a table's micro-batches. With an ``interval`` such as '5 minutes'
     jobs keep running; without one they catch up with what has landed and stop. Jobs that keep
@@ -40,6 +40,7 @@ class Landing:
     files_per_batch: Mapping[str, int] = field(default_factory=dict)
     interval: str | None = None
     state_partitions: int | None = None
+    file_format: str = "parquet"
 
     @classmethod
     def of(
@@ -47,7 +48,8 @@ class Landing:
     ) -> "Landing":
         """The tables of a data folder, each of which must be a folder that gains files."""
         limits = dict.fromkeys(INPUT_TABLES, files_per_batch) if files_per_batch else {}
-        return cls(data.spark, {name: data.path(name) for name in INPUT_TABLES}, limits, interval)
+        folders = {name: data.path(name) for name in INPUT_TABLES}
+        return cls(data.spark, folders, limits, interval, file_format=data.file_format)
 
     @classmethod
     def replay(cls, data: Dataset, *tables: str, batches: int = 3) -> "Landing":
@@ -62,7 +64,7 @@ class Landing:
             files, splits = len(rows.inputFiles()), max(1, rows.rdd.getNumPartitions())
             if files < batches:
                 folder, files = scratch_folder(data.spark, "landing"), batches * splits
-                rows.repartitionByRange(files, rows.columns[0]).write.parquet(folder)
+                rows.repartitionByRange(files, rows.columns[0]).write.save(folder, data.file_format)
             return folder, math.ceil(files / batches), splits
 
         folders, limits, splits = zip(*concurrently(*(partial(land, name) for name in tables)))
@@ -71,6 +73,7 @@ class Landing:
             dict(zip(tables, folders)),
             dict(zip(tables, limits)),
             state_partitions=2 * max(splits),
+            file_format=data.file_format,
         )
 
     def stream(self, name: str) -> DataFrame:
@@ -78,7 +81,7 @@ class Landing:
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
         if name in self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch[name])
-        return reader.parquet(self.folders[name])
+        return reader.load(self.folders[name], self.file_format, **READ_OPTIONS[self.file_format])
 
     def start(
         self, job: str, updates: DataFrame, warehouse: Warehouse, apply: Callable[[DataFrame], None]

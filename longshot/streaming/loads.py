@@ -37,10 +37,9 @@ def records_table(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed_table("odds_records", _RECORDS)
 
 
-def round_totals_table(warehouse: Warehouse, rules: Rules = STANDARD_RULES) -> KeyedTable:
-    """The totals that ``keep_round_totals`` keeps. They start as those of the stored odds."""
-    seed = _count_rounds(warehouse.odds.read(), warehouse.fixtures.read(), rules)
-    return warehouse.keyed_table("round_totals", _ROUND_TOTALS, seed)
+def round_totals_table(warehouse: Warehouse) -> KeyedTable:
+    """Matches, surprises and favourite wins per round, kept by ``keep_round_totals``."""
+    return warehouse.keyed_table("round_totals", _ROUND_TOTALS)
 
 
 def _count_rounds(stored_odds: DataFrame, fixtures: DataFrame, rules: Rules) -> DataFrame:
@@ -92,24 +91,25 @@ def keep_round_totals(
     """Do the work of ``upsert_odds``, and keep the totals per round in step with it.
 
     Each batch recounts the competition seasons that its matches enter or leave, which takes
-    back whatever a superseded record had counted. Totals are written before the odds: after a
+    back whatever a superseded record had counted. Totals are finished before the odds: after a
     stop in between, the old odds still tell which seasons the repeated batch affects.
     """
-    odds_table, totals = warehouse.odds, round_totals_table(warehouse, rules)
+    odds_table, totals = warehouse.odds, round_totals_table(warehouse)
+    if not totals.exists():
+        totals.replace(_count_rounds(odds_table.read(), warehouse.fixtures.read(), rules))
 
-    def recount_and_apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        merged = materialize(apply_changes(stored, changes))
+    def recount(seasons: DataFrame, new_odds: DataFrame) -> None:
+        def replace_seasons(old_totals: DataFrame, affected: DataFrame) -> DataFrame:
+            fixtures = warehouse.fixtures.read_parts_of(affected)
+            counted = _count_rounds(new_odds.join(affected, _SEASON, "semi"), fixtures, rules)
+            return old_totals.join(affected, _SEASON, "anti").unionByName(counted)
 
-        def recount(old_totals: DataFrame, seasons: DataFrame) -> DataFrame:
-            fixtures = warehouse.fixtures.read_parts_of(seasons)
-            counted = _count_rounds(merged.join(seasons, _SEASON, "semi"), fixtures, rules)
-            return old_totals.join(seasons, _SEASON, "anti").unionByName(counted)
-
-        left = stored.join(changes, "id", "semi").select(*_SEASON)
-        totals.merge(left.union(changes.select(*_SEASON)).distinct(), recount)
-        return merged
+        totals.merge(seasons, replace_seasons)
 
     def apply(batch: DataFrame) -> None:
-        odds_table.merge(batch_changes(batch), recount_and_apply)
+        changes = materialize(batch_changes(batch))
+        left = odds_table.read().join(changes, "id", "semi")
+        seasons = left.select(*_SEASON).union(changes.select(*_SEASON)).distinct()
+        odds_table.merge(changes, apply_changes, partial(recount, seasons), are_stored=True)
 
     return landing.start("round_totals", landing.stream("odds_batches"), warehouse, apply)

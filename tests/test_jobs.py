@@ -200,6 +200,17 @@ def test_the_command_line_loads_publishes_and_queries(spark, data, tmp_path, mon
     assert pq.read_table(tmp_path / "links").num_rows == len(DOCUMENTS) + 2
 
 
+def test_tables_may_land_as_json_lines(spark, awkward_dir, tmp_path):
+    parquet, lines = Dataset(spark, awkward_dir), Dataset(spark, str(tmp_path), "json")
+    for name in ("fixture_responses", "team_aliases", "fixtures"):
+        writer = parquet.table(name).write
+        writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(lines.path(name))
+    locations = ["--data", lines.folder, "--format", "json", "--warehouse", f"{tmp_path}/warehouse"]
+    cli.main(["stream", "load-fixtures", *locations])
+    loaded = Warehouse(spark, f"{tmp_path}/warehouse").fixtures.read()
+    assert_same_rows(loaded, defined_rows(awkward_dir, "stream_load_fixtures"))
+
+
 def test_the_command_line_starts_a_new_deployment(spark, tmp_path):
     for _ in range(2):
         cli.main(["init", "--data", f"{tmp_path}/data", "--warehouse", f"{tmp_path}/warehouse"])

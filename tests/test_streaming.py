@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from longshot import cli
-from longshot.defaults import SITE
+from longshot.defaults import RUN_TIME, SITE
 from longshot.definitions import has_definition
 from longshot.sources.dataset import Dataset
 from longshot.sources.tables import KeyedTable
@@ -12,8 +12,8 @@ from longshot.sources.warehouse import REJECTED_FIXTURES, Warehouse
 from longshot.streaming import loads, monitors
 from longshot.streaming.landing import Landing
 from tests.support import by_hand
-from tests.support.compare import assert_same_rows
-from tests.support.tables import defined_rows, read_rows, write_table
+from tests.support.compare import assert_same_rows, tuples_of
+from tests.support.tables import batch_record, defined_rows, fixture, odds, read_rows, write_table
 
 
 def monitor(name):
@@ -88,6 +88,25 @@ def test_a_job_ends_right_whatever_befalls_it(spark, awkward_dir, tmp_path, monk
         assert_same_rows(rejects, defined_rows(awkward_dir, "rejected_fixture_records"))
 
 
+def test_round_totals_take_back_a_moved_match_and_leave_other_seasons_alone(spark, dataset):
+    seasons = ["2023-2024", "2024-2025", "2025-2026"]
+    upset = {"prices": (4.0, 3.5, 1.75), "score": (1, 0)}
+    data = dataset(
+        fixtures=[fixture("A", "B", season=season) for season in seasons],
+        historical_odds=[odds(season, "A", "B", season=season, **upset) for season in seasons[:2]],
+        odds_batches=[
+            batch_record(seq, RUN_TIME, seasons[1], "A", "B", season=season, score=(2, 0))
+            for seq, season in enumerate(seasons[::2])
+        ],
+    )
+    warehouse, landed = Warehouse.trial(data), f"{data.folder}/landed"
+    data.odds_batches.write.parquet(landed)
+    loads.keep_round_totals(Landing(spark, {"odds_batches": landed}), warehouse).awaitTermination()
+    totals = loads.round_totals_table(warehouse).read()
+    expected = [(seasons[0], 1, 0), (seasons[2], 0, 1)]
+    assert tuples_of(totals, "season", "surprises", "favourite_wins") == expected
+
+
 def test_a_replay_delivers_every_row_in_several_batches(spark, small_dir):
     data, sizes = Dataset(spark, small_dir), []
     landing = Landing.replay(data, "payloads", batches=4)

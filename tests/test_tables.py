@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from longshot.operators import keyed
 from longshot.operators.keyed import replace_keys
 from longshot.schemas import INT, TEXT, struct_of
 from longshot.session import CHECKPOINT_DIR, concurrently, shared_folder
@@ -38,7 +39,11 @@ def test_a_seeded_table_is_written_only_when_created_or_changed(table):
     assert len(table.versions()) == 1 and tuples_of(table.read()) == STORED
 
 
-def test_a_merge_rewrites_only_the_seasons_that_a_key_leaves_and_enters(table, rows):
+@pytest.mark.parametrize("broadcast_keys", [0, keyed.MAX_BROADCAST_KEYS])
+def test_a_merge_rewrites_only_the_seasons_that_a_key_leaves_and_enters(
+    table, rows, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", broadcast_keys)
     table.create()
     before, snapshot = table.current_folders(), table.read()
     table.merge(rows([("b", "2025-2026", 2)]), by_id)
@@ -48,6 +53,16 @@ def test_a_merge_rewrites_only_the_seasons_that_a_key_leaves_and_enters(table, r
     assert tuples_of(table.read_parts_of(rows(STORED[:1]))) == STORED[:1]
 
 
+def test_only_the_rows_that_change_pass_through_a_merge_into_a_large_seed(table, rows, monkeypatch):
+    def combine(stored, changes):
+        assert tuples_of(stored) == [STORED[1]]
+        return by_id(stored, changes)
+
+    monkeypatch.setattr(tables, "is_small_scan", lambda seed: False)
+    table.merge(rows([("b", "2025-2026", 2)]), combine)
+    assert tuples_of(table.read()) == [STORED[0], ("b", "2025-2026", 2), *STORED[2:]]
+
+
 def test_an_empty_merge_leaves_the_table_untouched(table, rows):
     table.create()
     table.merge(rows([]), by_id)
