@@ -18,7 +18,7 @@ from longshot.functions.matches import (
 from longshot.functions.prices import implied_chances, usable
 from longshot.functions.times import plus_seconds
 from longshot.ingest.batches import BATCH_ORDER
-from longshot.operators.keyed import attach, latest_per_key
+from longshot.operators.keyed import attach, latest_per_key, never_broadcast
 from longshot.operators.nearest import nearest_join
 from longshot.operators.ordered import ordered_groups, running_max, running_sum
 from longshot.operators.reshape import stack
@@ -240,7 +240,7 @@ def prices_before_kickoff(
     kickoffs = nearest_join(materialize(newest), dates, PAIRING, "updated_at", "kickoff", "id")
     cut_off = plus_seconds(F.col("kickoff"), F.col("lead_hours") * -3600)
     known = (
-        attach(priced, kickoffs.select("id", "kickoff"), ["id"], "inner")
+        attach(never_broadcast(priced), kickoffs.select("id", "kickoff"), ["id"], "inner")
         .withColumn("lead_hours", F.explode(F.lit(list(lead_hours))))
         .where(F.col("updated_at") <= cut_off)
         .select("id", "lead_hours", "kickoff", *BATCH_ORDER, *CLOSING)

@@ -98,7 +98,7 @@ def fair_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of opening prices per competition and overall, to judge how rare a 4 is."""
+    """Quantiles of opening prices per competition and overall, to show how rare a 4 is."""
     return prices.price_quantiles(Dataset(spark, data_dir).odds_without_scores)
 
 

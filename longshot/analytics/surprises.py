@@ -17,7 +17,7 @@ from longshot.functions.matches import (
     winning_favourite_gap,
 )
 from longshot.functions.prices import usable
-from longshot.operators.keyed import attach
+from longshot.operators.keyed import attach, never_broadcast
 from longshot.operators.ordered import ordered_groups, previous
 from longshot.operators.ranking import top_per_group
 from longshot.quality.matching import with_nearest_fixture
@@ -180,7 +180,7 @@ def surprises_by_rest_days(
     )
     rest = F.col("rest_days")
     return (
-        attach(dated, rest_days(fixtures), ["season", "club", "date"], "inner")
+        attach(dated, never_broadcast(rest_days(fixtures)), ["season", "club", "date"], "inner")
         .withColumn("rest_days", F.when(rest > FULL_REST_DAYS, FULL_REST_DAYS).otherwise(rest))
         .groupBy("favourite_side", "rest_days")
         .agg(F.count("*").alias("matches"), F.count_if("surprise").alias("surprises"))

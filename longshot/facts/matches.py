@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from longshot.functions.labels import round_number
 from longshot.functions.matches import as_flag, fallen_giant, favourite_won, is_surprise
-from longshot.operators.keyed import attach, finest_first
+from longshot.operators.keyed import attach, finest_first, never_broadcast
 from longshot.schemas import PAIRING, SCORES
 from longshot.settings import STANDARD_RULES, Rules
 
@@ -29,10 +29,11 @@ def join_rounds(odds: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Add the ``round_label`` and ``round`` of every fixture with the same teams and season.
 
     A pairing that repeats within a season therefore counts in each of its rounds, and a row
-    without a fixture stays once with a null label.
+    without a fixture stays once with a null label. By the fixtures' key a pairing has at most one
+    row per label, so only the odds side can be hot, and adaptive execution splits that.
     """
     labels = fixtures.select(*PAIRING, F.col("round").alias("round_label"))
-    joined = odds.join(labels, finest_first(PAIRING), "left")
+    joined = odds.join(never_broadcast(labels), finest_first(PAIRING), "left")
     return joined.withColumn("round", round_number(F.col("round_label")))
 
 

@@ -83,7 +83,7 @@ def _pooled(games: DataFrame) -> DataFrame:
     source, target = (F.to_json(F.array("league", period, team)) for team in TEAMS)
     edges = games.withColumns({"source": source, "target": target})
     pools = connected_components(edges).toDF("source", "pool")
-    pooled = attach(edges, pools, ["source"], "inner").drop("source", "target")
+    pooled = attach(edges, pools, ["source"]).drop("source", "target")
     return save_step(pooled.sortWithinPartitions("period"))
 
 
@@ -132,13 +132,7 @@ def _replay(games: DataFrame, rules: EloRules) -> DataFrame:
                 }
             )
 
-    ordered = games.select(
-        "pool",
-        "league",
-        F.col("date").cast("string"),
-        *TEAMS,
-        "score",
-        (F.col("home_team_gain") - F.col("away_team_gain")).alias("head_start"),
-    )
-    in_time_order = ordered.repartition("pool").sortWithinPartitions(*ordered.columns)
+    head_start = (F.col("home_team_gain") - F.col("away_team_gain")).alias("head_start")
+    steps = games.select("pool", "league", "date", *TEAMS, "score", head_start)
+    in_time_order = steps.repartition("pool").sortWithinPartitions(*steps.columns)
     return in_time_order.mapInArrow(replay, _GAINS)

@@ -50,7 +50,7 @@ def club_pools(fixtures: DataFrame) -> DataFrame:
     components = connected_components(pairings)
     entries = pairings.select(F.explode(F.array("source", "target")).alias("node"), "league")
     pools = (
-        attach(entries.distinct(), components, ["node"], "inner")
+        attach(entries.distinct(), components, ["node"])
         .groupBy("component")
         .agg(
             F.min("node").alias("pool"),
@@ -58,5 +58,5 @@ def club_pools(fixtures: DataFrame) -> DataFrame:
             F.count_distinct("league").alias("pool_leagues"),
         )
     )
-    pooled = attach(components, pools, ["component"], "inner")
+    pooled = attach(components, pools, ["component"])
     return pooled.withColumnRenamed("node", "club").drop("component")

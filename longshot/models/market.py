@@ -63,4 +63,4 @@ def market_ratings(odds: DataFrame, win_prices: Sequence[str] = WIN_PRICES) -> D
         F.exp("solution").alias("strength"),
     )
     advantages = solved.where(~is_club).select(*SEASON, F.exp("solution").alias("home_advantage"))
-    return attach(clubs, advantages, SEASON, "inner")
+    return attach(clubs, advantages, SEASON)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from longshot.functions.names import fold, jaccard, trigrams
 from longshot.ingest.fixtures import check_fixture_records, flatten_fixtures, normalize_team_names
 from longshot.models.features import learn_chance
-from longshot.operators.keyed import attach, latest_per_key
+from longshot.operators.keyed import attach, latest_per_key, never_broadcast
 from longshot.quality.names import MEETING, look_alikes, meetings
 from longshot.schemas import PAIRING
 from longshot.session import concurrently, materialize
@@ -86,7 +86,7 @@ def _candidates(places: DataFrame, names: DataFrame) -> DataFrame:
     """
     on_site, name = F.col("on_site"), F.col("name")
     leaders = (
-        attach(places, names, ["name"], "inner")
+        attach(places, names, ["name"])
         .groupBy("meeting")
         .agg(
             F.max_by(name, F.when(~on_site, F.struct("in_fixtures", name))).alias("fixture_name"),
@@ -95,7 +95,7 @@ def _candidates(places: DataFrame, names: DataFrame) -> DataFrame:
         .dropna()
     )
     met = (
-        attach(places, leaders, ["meeting"], "inner")
+        attach(places, never_broadcast(leaders), ["meeting"], "inner")
         .groupBy(
             F.when(on_site, F.col("fixture_name")).otherwise(name).alias("fixture_name"),
             F.when(on_site, name).otherwise(F.col("odds_name")).alias("odds_name"),

@@ -47,7 +47,7 @@ def _leaders(edges: DataFrame, salt: int) -> DataFrame:
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in _ENDS:
-        led = attach(edges, leaders.withColumnRenamed("node", end), [end], "inner")
+        led = attach(edges, leaders.withColumnRenamed("node", end), [end])
         edges = led.withColumn(end, F.col("leader")).select(*_ENDS)
     between = edges.where(F.col("source") != F.col("target"))
     return between.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct()

@@ -27,6 +27,15 @@ def finest_first(keys: Sequence[str]) -> list[str]:
     return list(keys)[::-1]
 
 
+def never_broadcast(frame: DataFrame) -> DataFrame:
+    """Mark a join side that has about a row per match, to be joined by a sort that can spill.
+
+    Spark goes by the size of a table's files, and names compress so well that it would gather
+    a million of these rows for a broadcast.
+    """
+    return frame.hint("merge")
+
+
 def latest_per_key(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
 ) -> DataFrame:
@@ -51,8 +60,8 @@ def attach(
 
     Adaptive execution splits a hot key over many tasks only if both sides are shuffled for
     the join alone, which they are not when an aggregation before or after it groups by the
-    same columns. A null-safe comparison gives the join a shuffle of its own. A small lookup is
-    still broadcast once Spark has measured it.
+    same columns. A null-safe comparison gives the join a shuffle of its own. Spark still
+    broadcasts a lookup that it finds small.
     """
     renamed = {key: f"_lookup_{key}" for key in finest_first(keys)}
     same_key = reduce(operator.and_, (F.equal_null(key, other) for key, other in renamed.items()))

@@ -68,7 +68,7 @@ def _solve_on_cluster(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     for _ in range(_MAX_STEPS):
         directions = state.select(*keys, F.col("row").alias("column"), direction)
         images = (
-            attach(entries, directions, [*keys, "column"], "inner")
+            attach(entries, directions, [*keys, "column"])
             .groupBy(*unknown)
             .agg(F.sum(F.col("value") * direction).alias("image"))
         )
@@ -82,7 +82,7 @@ def _solve_on_cluster(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
         if steps.where(F.col("stride") > 0).isEmpty():
             return state.drop("residual", "direction")
         state = save_step(
-            attach(probed, steps, keys, "inner")
+            attach(probed, steps, keys)
             .withColumn("solution", F.col("solution") + F.col("stride") * direction)
             .withColumn("residual", residual - F.col("stride") * image)
             .withColumn("direction", residual + F.col("momentum") * direction)

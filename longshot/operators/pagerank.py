@@ -22,7 +22,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
     """
     out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
     components = connected_components(edges).withColumnRenamed("node", "source")
-    flows = attach(edges, out_weights.join(components, "source"), ["source"], "inner").select(
+    flows = attach(edges, out_weights.join(components, "source"), ["source"]).select(
         "component",
         "source",
         "target",
@@ -56,7 +56,7 @@ def _solve_on_cluster(flows: DataFrame) -> DataFrame:
     ones = materialize(nodes.withColumn("score", F.lit(1.0)))
 
     def step(scores: DataFrame) -> DataFrame:
-        sent = attach(flows, scores.withColumnRenamed("node", "source"), ["source"], "inner")
+        sent = attach(flows, scores.withColumnRenamed("node", "source"), ["source"])
         received = ones.union(sent.select("target", F.col("score") * F.col("share")))
         return received.groupBy("node").agg(F.sum("score").alias("score"))
 

@@ -59,7 +59,7 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     members = sets.select("is_left", "id", F.explode("tokens").alias("token"))
     ranked = F.sort_array(F.collect_list(F.struct("count", "token")))
     return (
-        attach(members, members.groupBy("token").count(), ["token"], "inner")
+        attach(members, members.groupBy("token").count(), ["token"])
         .groupBy("is_left", "id")
         .agg(ranked["token"].alias("tokens"))
     )

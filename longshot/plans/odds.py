@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from longshot.functions.matches import has_result
 from longshot.functions.times import instant
 from longshot.ingest import batches, listings, odds, payloads
-from longshot.operators.keyed import attach, latest_per_key, stamped, upsert, upsert_newer
+from longshot.operators.keyed import (
+    attach,
+    latest_per_key,
+    never_broadcast,
+    stamped,
+    upsert,
+    upsert_newer,
+)
 from longshot.plans.publish import competition_of, publish_odds
 from longshot.schemas import ODDS_KEY, SCORES, SENTINEL_TIME
 from longshot.session import concurrently, materialize
@@ -105,7 +112,7 @@ def backfill(
     load = load_odds(landed, warehouse, run_time, site, mode=mode)
     counts = [
         load.links.groupBy(*_SEASON).agg(F.count_distinct("match_url").alias("urls")),
-        load.batch.join(known_ids, "id", "left")
+        load.batch.join(never_broadcast(known_ids), "id", "left")
         .groupBy(*_SEASON)
         .agg(
             F.count_if(F.isnull("was_stored")).alias("inserted"),

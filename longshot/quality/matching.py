@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from longshot.functions.matches import has_result, is_surprise, outcome
 from longshot.functions.prices import usable
 from longshot.functions.times import instant
-from longshot.operators.keyed import attach, finest_first
+from longshot.operators.keyed import attach, finest_first, never_broadcast
 from longshot.operators.nearest import nearest_join
 from longshot.operators.reshape import stack
 from longshot.schemas import GOALS, OPENING, PAIRING, SCORES, SENTINEL_TIME, TEAMS
@@ -19,7 +19,7 @@ def unmatched_odds(odds: DataFrame, fixtures: DataFrame) -> DataFrame:
     A name is known if any fixture of that season has it, in whichever league.
     """
     names = fixtures.select("season", F.explode(F.array(*TEAMS)).alias("name")).distinct()
-    orphans = odds.join(fixtures, finest_first(PAIRING), "anti")
+    orphans = odds.join(never_broadcast(fixtures), finest_first(PAIRING), "anti")
     for team in TEAMS:
         known = names.select("season", F.col("name").alias(team), F.lit(1).alias(f"{team}_seen"))
         orphans = attach(orphans, known, ["season", team])
@@ -40,7 +40,7 @@ def odds_coverage(odds: DataFrame, fixtures: DataFrame) -> DataFrame:
     pairings = odds.groupBy(*PAIRING).agg(F.bool_or(is_ready).alias("is_ready"))
     played, ready = has_result(GOALS), F.col("is_ready").eqNullSafe(True)
     return (
-        attach(fixtures, pairings, PAIRING)
+        attach(fixtures, never_broadcast(pairings), PAIRING)
         .groupBy("league", "season")
         .agg(
             F.count("*").alias("scheduled"),
@@ -99,7 +99,7 @@ def duplicate_records(odds: DataFrame, rules: Rules = STANDARD_RULES) -> DataFra
         best.alias("kept_id"), F.count("*").alias("copies")
     )
     return (
-        attach(dated, repeated.where(F.col("copies") > 1), match, "inner")
+        attach(never_broadcast(dated), repeated.where(F.col("copies") > 1), match, "inner")
         .where(F.col("id") != F.col("kept_id"))
         .withColumn("is_surprise", is_surprise(rules.surprise_price).eqNullSafe(True))
         .select("id", "kept_id", "copies", "competition", *match, "is_surprise")
@@ -122,5 +122,6 @@ def swapped_sides(odds: DataFrame, fixtures: DataFrame) -> DataFrame:
         .agg(F.min("round").alias("round"), F.bool_or("as_scheduled").alias("as_scheduled"))
         .where(~F.col("as_scheduled"))
     )
-    swapped = attach(_match_days(odds, "closing_time"), only_reversed, match, "inner")
+    dated = never_broadcast(_match_days(odds, "closing_time"))
+    swapped = attach(dated, only_reversed, match, "inner")
     return swapped.select("id", "competition", *match, "round")

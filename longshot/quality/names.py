@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longshot.functions.names import fold, trigrams
-from longshot.operators.keyed import attach, latest_per_key
+from longshot.operators.keyed import attach, latest_per_key, never_broadcast
 from longshot.operators.reshape import stack
 from longshot.operators.similarity import similar_sets
 from longshot.schemas import PAIRING, TEAMS
@@ -60,7 +60,8 @@ def suggest_aliases(odds: DataFrame, fixtures: DataFrame) -> DataFrame:
 
 def _orphan_names(rows: DataFrame, others: DataFrame, time: str, name: str) -> DataFrame:
     """How often each name stands at each meeting among the ``rows`` that no other row fits."""
-    orphans = meetings(attach(rows, others.select(*PAIRING).distinct(), PAIRING, "anti"), time)
+    taken = never_broadcast(others.select(*PAIRING).distinct())
+    orphans = meetings(attach(rows, taken, PAIRING, "anti"), time)
     named = orphans.groupBy(F.col("name").alias(name), F.struct(*MEETING).alias("meeting"))
     return materialize(named.agg(F.count("*").alias(f"{name}_rows")))
 

@@ -181,14 +181,17 @@ def test_a_daily_run_survives_a_stop_after_every_stage(spark, data, warehouse, m
     assert_same_rows(daily.serving_report(store, RUN_TIME), by_hand.daily_run(data.folder))
 
 
-def test_the_command_line_loads_publishes_and_queries(spark, data, tmp_path, monkeypatch):
+@pytest.fixture
+def site_options(data, warehouse, monkeypatch):
     # The made-up example secret.
     monkeypatch.setenv(cli.SITE_PASSWORD, SITE.secret.password)
     monkeypatch.setenv(cli.SITE_SALT, SITE.secret.salt)
-    served = FolderStore(spark, str(tmp_path / "served"))
-    run = ["daily-run", "--data", data.folder, "--warehouse", str(tmp_path / "warehouse")]
-    run += ["--base-url", SITE.base_url, "--bookmaker", "16=book-a", "--run-time", "2026-03-02"]
+    site = ["--base-url", SITE.base_url, "--bookmaker", "16=book-a", "--run-time", "2026-03-02"]
+    return ["--data", data.folder, "--warehouse", warehouse.folder, *site]
 
+
+def test_the_command_line_loads_publishes_and_queries(spark, data, tmp_path, site_options):
+    served, run = FolderStore(spark, str(tmp_path / "served")), ["daily-run", *site_options]
     cli.main(run)
     assert not served.has(names.ODDS_TABLE)
     cli.main([*run, "--publish-to", served.folder])
@@ -200,6 +203,25 @@ def test_the_command_line_loads_publishes_and_queries(spark, data, tmp_path, mon
     assert pq.read_table(tmp_path / "links").num_rows == len(DOCUMENTS) + 2
 
 
+def test_the_single_commands_add_up_to_the_daily_run(spark, data, tmp_path, site_options):
+    served = FolderStore(spark, str(tmp_path / "served"))
+    options = [*site_options, "--publish-to", served.folder]
+    for command in (
+        "load-fixtures",
+        "reapply-aliases",
+        "run-league --league laliga",
+        "backfill",
+        "load-odds --mode current",
+        "upsert-odds --guarded",
+        "refresh-facts",
+        "publish fixtures",
+        "publish odds",
+        "publish facts",
+    ):
+        cli.main([*command.split(), *options])
+    assert_same_rows(daily.serving_report(served, RUN_TIME), by_hand.daily_run(data.folder))
+
+
 def test_tables_may_land_as_json_lines(spark, awkward_dir, tmp_path):
     parquet, lines = Dataset(spark, awkward_dir), Dataset(spark, str(tmp_path), "json")
     for name in ("fixture_responses", "team_aliases", "fixtures"):

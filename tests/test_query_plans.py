@@ -69,6 +69,13 @@ def test_costly_steps_are_not_copied_into_filters(
     assert counts == [decryptions, json_parses, python_calls]
 
 
+@pytest.mark.parametrize(
+    "name", ["sum_per_round", "odds_coverage", "swapped_side_odds", "surprises_by_rest_days"]
+)
+def test_base_tables_are_not_broadcast_however_small_their_files(plan, name):
+    assert "Broadcast" not in plan(name)
+
+
 def test_filters_and_projections_reach_the_scan(plan):
     assert "EqualTo(competition,openshires)" in plan("scan_competition")
     assert "GreaterThan(date," in plan("next_fixtures")
