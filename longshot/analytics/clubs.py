@@ -69,7 +69,8 @@ def league_standings(fixtures: DataFrame) -> DataFrame:
     label = F.col("round")
     numbered = fixtures.withColumns({"stage": round_stage(label), "round": round_number(label)})
     numbered = numbered.where(F.isnotnull("round") & has_two_clubs())
-    rounds = numbered.groupBy(*_STAGE).agg(F.collect_set("round").alias("rounds"))
+    occurring = numbered.select(*_STAGE, "round").distinct()
+    rounds = occurring.groupBy(*_STAGE).agg(F.collect_list("round").alias("rounds"))
     clubs = (
         appearances(numbered)
         .groupBy(*_STAGE, "club", "round")

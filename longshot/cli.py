@@ -135,8 +135,8 @@ def _refresh_facts(run: Run) -> None:
 
 
 def _publish(run: Run) -> None:
-    """publish NAME (fixtures, latest-fixtures, odds or facts), or all but latest-fixtures"""
-    warehouse, store, time = run.warehouse, run.store, run.time
+    """publish NAME (fixtures, latest-fixtures, odds or facts), or what daily-run does"""
+    warehouse, store, time, league_key = run.warehouse, run.store, run.time, run.options.league
     jobs = {
         None: lambda: daily.publish_all(warehouse, store, time),
         "fixtures": lambda: publish.publish_fixtures(warehouse.fixtures.read(), store, time),
@@ -144,7 +144,7 @@ def _publish(run: Run) -> None:
             warehouse.fixtures.read(), store, time
         ),
         "odds": lambda: publish.publish_odds(
-            warehouse.odds.read(), store, time, run.data.leagues, run.options.league
+            publish.of_leagues(warehouse.odds.read(), run.data.leagues, league_key), store, time
         ),
         "facts": lambda: publish.publish_facts(refresh.read_facts(warehouse), store),
     }

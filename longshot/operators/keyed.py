@@ -84,22 +84,22 @@ class KeySet:
     keys: DataFrame
     size: int
 
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The rows with one of these keys, and once in a long while another."""
-        if self.size > MAX_BROADCAST_KEYS:
-            return rows.join(self.keys, finest_first(self.keys.columns), "semi")
-        return self._by_hash(rows, "semi")
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the keys are few enough to be looked up without shuffling the stored rows."""
+        return self.size <= MAX_BROADCAST_KEYS
 
-    def sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that may have one of these keys, and the others, without shuffling either.
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows with one of these keys and, if hashes collide, a few more."""
+        return self._join(rows, "semi")
 
-        With too many keys to broadcast, any row may.
-        """
-        if self.size > MAX_BROADCAST_KEYS:
-            return rows, rows.limit(0)
-        return self._by_hash(rows, "semi"), self._by_hash(rows, "anti")
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that ``matching`` leaves."""
+        return self._join(rows, "anti")
 
-    def _by_hash(self, rows: DataFrame, how: str) -> DataFrame:
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        if not self.is_broadcast:
+            return rows.join(self.keys, finest_first(self.keys.columns), how)
         key_hash = F.xxhash64(*self.keys.columns)
         hashes = F.broadcast(self.keys.select(key_hash.alias("_key_hash")))
         return rows.join(hashes, key_hash == F.col("_key_hash"), how)

@@ -6,17 +6,15 @@ other slices contribute comes from one summary row per slice. Cuts affect balanc
 are exact wherever they fall. Without a large group the plan is a plain window.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from longshot.operators.keyed import finest_first
 from longshot.operators.reshape import with_computed
-from longshot.schemas import INT, struct_of
 from longshot.session import materialize, rows_per_task
 
 # The bound on the cuts of all groups together, and so on everything that is broadcast here.
@@ -176,19 +174,15 @@ def ordered_groups(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     """
     place = {"_key": F.struct(*keys), "_position": F.struct(*order)}
     placed = frame.withColumns(place)
-    cuts = _draw_cuts(placed.select(*place))
-    if not cuts:
+    drawn = _draw_cuts(placed.select(*place))
+    cut_groups = [(*group, number) for number, group in enumerate(drawn.collect())]
+    if not cut_groups:
         return OrderedGroups(frame, keys, order, is_cut=False)
 
-    key_type, position_type = (placed.schema[name].dataType for name in place)
-    cut_groups = frame.sparkSession.createDataFrame(
-        [(number, *group) for number, group in enumerate(cuts.items())],
-        struct_of(_group=INT, _key=key_type, _cuts=ArrayType(position_type)),
-    )
-    cut_groups = materialize(cut_groups.coalesce(1).withColumn("_cuts", F.sort_array("_cuts")))
-    searched = _count_cuts_passed(
-        placed.join(F.broadcast(cut_groups), "_key", "left"), max(map(len, cuts.values()))
-    )
+    schema = StructType([*drawn.schema, StructField(_GROUP, IntegerType())])
+    lookup = materialize(frame.sparkSession.createDataFrame(cut_groups, schema))
+    most_cuts = max(len(cuts) for _, cuts, _ in cut_groups)
+    searched = _count_cuts_passed(placed.join(F.broadcast(lookup), "_key", "left"), most_cuts)
     sliced = with_computed(searched, _slice=F.col("_passed")).select(*frame.columns, _GROUP, _SLICE)
     return OrderedGroups(sliced, keys, order, is_cut=True)
 
@@ -197,14 +191,18 @@ def _window(partition: Sequence[str], order: Sequence[str], backwards: bool) ->
     return Window.partitionBy(*partition).orderBy(*(map(F.desc, order) if backwards else order))
 
 
-def _draw_cuts(places: DataFrame) -> dict[tuple, list[tuple]]:
-    """Positions at which to cut each large group. Rows are drawn by hash, so retries agree."""
+def _draw_cuts(places: DataFrame) -> DataFrame:
+    """The sorted positions at which to cut each large group: at most ``MAX_CUTS`` in all."""
     chance = min(0.5, _MIN_CUTS / rows_per_task(places.sparkSession))
     ticket = F.shiftrightunsigned(F.xxhash64(*places.columns), 1)
-    drawn = defaultdict(list)
-    for group, cut in places.where(ticket < int(chance * 2**63)).orderBy(ticket).take(MAX_CUTS):
-        drawn[tuple(group)].append(tuple(cut))
-    return {group: cuts for group, cuts in drawn.items() if len(cuts) >= _MIN_CUTS}
+    return (
+        places.where(ticket < int(chance * 2**63))
+        .orderBy(ticket)
+        .limit(MAX_CUTS)
+        .groupBy("_key")
+        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+        .where(F.size("_cuts") >= _MIN_CUTS)
+    )
 
 
 def _count_cuts_passed(rows: DataFrame, most_cuts: int) -> DataFrame:

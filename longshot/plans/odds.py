@@ -97,7 +97,8 @@ def run_league(
         warehouse.odds.create()
         return False
     load_odds(landed, warehouse, run_time, site, competition=competition)
-    return publish_odds(warehouse.odds.read(), store, published_at, landed.leagues, league_key)
+    own_rows = warehouse.odds.read().where(F.col("competition") == competition)
+    return publish_odds(own_rows, store, published_at)
 
 
 def backfill(

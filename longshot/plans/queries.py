@@ -134,11 +134,12 @@ def publish_latest_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served odds of all leagues after publishing before and after the batches are applied."""
     data, store = Dataset(spark, data_dir), FolderStore.trial(spark)
+    stored = publish.of_leagues(data.odds, data.leagues)
     _, upserted = concurrently(
-        lambda: publish.publish_odds(data.odds, store, FIRST_PUBLISHED_AT, data.leagues),
+        lambda: publish.publish_odds(stored, store, FIRST_PUBLISHED_AT),
         lambda: upsert_odds(spark, data_dir),
     )
-    publish.publish_odds(upserted, store, PUBLISHED_AT, data.leagues)
+    publish.publish_odds(publish.of_leagues(upserted, data.leagues), store, PUBLISHED_AT)
     return _served(store, ODDS_TABLE, ODDS)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.longshot.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
+_SMALL_BYTES = 4 * 2**20
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -102,9 +103,10 @@ def save_step(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def is_small_scan(frame: DataFrame) -> bool:
-    """Whether a scan, with no shuffle above it, has splits for at most half of the cores."""
-    return frame.rdd.getNumPartitions() * 2 <= frame.sparkSession.sparkContext.defaultParallelism
+def is_small(frame: DataFrame) -> bool:
+    """Whether Spark expects so few bytes that shuffling them costs less than one more job."""
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= _SMALL_BYTES
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:

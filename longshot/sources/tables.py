@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from longshot.functions.labels import season_start
 from longshot.operators.keyed import KeySet
 from longshot.operators.reshape import conform
-from longshot.session import empty_frame, is_small_scan, materialize
+from longshot.session import empty_frame, is_small, materialize
 from longshot.sources.files import Folder
 
 _FINISHED = "_FINISHED"
@@ -166,8 +166,8 @@ class Layout:
 class KeyedTable(_Versioned):
     """A table with a declared schema and one row per key, kept current by merges.
 
-    Until its first write it holds the rows of ``seed``, the scan of an existing table, which is
-    thus adopted without first being copied.
+    Until its first write it holds the rows of ``seed``, if given, so an existing table is
+    adopted without first being copied.
     """
 
     def __init__(
@@ -213,8 +213,8 @@ class KeyedTable(_Versioned):
         """
         layout, current = self.layout, self.current_folders()
         changes = layout.with_bookkeeping(changes)
-        if not self.exists() and (self._seed is None or is_small_scan(self._seed)):
-            self._rewrite(combine(self._stored({}), changes), (), {}, before_finishing)
+        if not self.exists() and is_small(first_rows := self._stored({})):
+            self._rewrite(combine(first_rows, changes), (), {}, before_finishing)
             return
 
         changes = changes if are_stored else materialize(changes)
@@ -226,8 +226,12 @@ class KeyedTable(_Versioned):
         if current and layout.part_column not in keys:
             parts |= self._rows_per_part(changed.matching(self._stored(current)))
 
-        involved, bystanders = changed.sift(self._stored(_only(current, parts)))
-        rows = layout.complete(combine(involved, changes)).unionByName(bystanders)
+        stored = self._stored(_only(current, parts))
+        if changed.is_broadcast and not is_small(stored):
+            merged = layout.complete(combine(changed.matching(stored), changes))
+            rows = merged.unionByName(changed.others(stored))
+        else:
+            rows = combine(stored, changes)
         self._rewrite(rows, parts, current, before_finishing)
 
     def _rows_per_part(self, rows: DataFrame) -> dict[int, int]:

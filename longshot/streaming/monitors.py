@@ -21,6 +21,7 @@ from longshot.settings import Secret
 from longshot.sources.tables import KeyedTable, Layout
 from longshot.sources.warehouse import Warehouse
 from longshot.streaming.landing import Landing
+from longshot.streaming.repeats import without_repeats
 
 HOUR = 3600
 # An hour raises an alert when at least this many of its feeds fail, and one in this many.
@@ -112,11 +113,10 @@ def watch_decoding(landing: Landing, warehouse: Warehouse, secret: Secret) -> St
     A jump means that the site has changed its secret or blocked the crawler.
     """
     responses, failures = F.col("responses"), F.col("failures")
+    feeds = payloads.decode(payloads.route(landing.stream("payloads")), secret)
     hours = (
-        payloads.decode(payloads.route(landing.stream("payloads")), secret)
-        .select("seq", slot_start(F.col("captured_at"), HOUR).alias("hour_start"), "reason")
-        .dropDuplicates(["seq"])
-        .groupBy("hour_start")
+        without_repeats(feeds.select("seq", "captured_at", "reason"), ["seq"])
+        .groupBy(slot_start(F.col("captured_at"), HOUR).alias("hour_start"))
         .agg(F.count("*").alias("responses"), F.count("reason").alias("failures"))
         .withColumn("failure_rate", failures / responses)
         .withColumn("alert", (failures >= ALERT_FAILURES) & (failures * ALERT_ONE_IN >= responses))
@@ -136,11 +136,13 @@ def watch_prices(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
         alert_price=[F.col(name) for name in CLOSING],
     )
     shortened = F.try_divide("alert_price", "opening_price") < SHORTENED_BELOW
-    alerts = (
+    signals = (
         batches.clean(landing.stream("odds_batches"))
         .select("id", *batches.BATCH_ORDER, offers)
         .where(usable(*prices) & shortened)
-        .dropDuplicates(["seq", "outcome"])
+    )
+    alerts = (
+        without_repeats(signals, ["seq", "outcome"])
         .groupBy("id", "outcome")
         .agg(
             F.count("*").alias("signals"),
@@ -160,10 +162,9 @@ def watch_visits(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
     changes one slot only, even when it joins two visits into one.
     """
     captured_at = F.col("captured_at")
+    captures = landing.stream("payloads").withColumn("kind", document_kind(F.col("response_url")))
     slots = (
-        landing.stream("payloads")
-        .select("seq", "match_url", captured_at, document_kind(F.col("response_url")).alias("kind"))
-        .dropDuplicates(["seq"])
+        without_repeats(captures.select("seq", "match_url", captured_at, "kind"), ["seq"])
         .groupBy("match_url", slot_start(captured_at, VISIT_GAP).alias("slot"))
         .agg(
             F.min(captured_at).alias("started_at"),

@@ -69,3 +69,9 @@ def tiny_tasks(spark):
     """Make a group of a few rows count as large, so that it takes the path built for scale."""
     with settings_changed(spark, {ROWS_PER_TASK: "12"}):
         yield
+
+
+@pytest.fixture
+def large_tables(monkeypatch):
+    """Make merges treat every table as large, so that unchanged rows bypass them."""
+    monkeypatch.setattr("longshot.sources.tables.is_small", lambda frame: False)

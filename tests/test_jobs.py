@@ -134,7 +134,7 @@ def test_leagues_run_alone_and_keep_each_others_rows(spark, data, warehouse):
     ("job", "name"),
     [(upsert_batches, "upsert_odds"), (upsert_batches_guarded, "upsert_odds_guarded")],
 )
-def test_applying_batches_again_changes_nothing(spark, awkward_dir, job, name):
+def test_applying_batches_again_changes_nothing(spark, awkward_dir, large_tables, job, name):
     awkward = Dataset(spark, awkward_dir)
     trial = Warehouse.trial(awkward)
     for _ in range(2):

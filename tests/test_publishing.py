@@ -79,7 +79,7 @@ def test_facts_are_replaced_whole_or_not_at_all(spark, store):
 def test_nothing_is_published_without_rows_or_without_a_store(store, dataset):
     data = dataset(historical_odds=[odds("m", "A", "B")])
     assert not publish.publish_fixtures(data.fixtures, store, FIRST)
-    assert not publish.publish_odds(data.odds, store, FIRST, data.leagues)
+    assert not publish.publish_odds(publish.of_leagues(data.odds, data.leagues), store, FIRST)
     assert not publish.publish_odds(data.odds, None, FIRST)
     assert publish.publish_facts({"facts": data.odds}, None) == []
     assert not store.has(FIXTURES_TABLE) and not store.has(ODDS_TABLE)

@@ -50,7 +50,9 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_job_ends_right_whatever_befalls_it(spark, awkward_dir, tmp_path, monkeypatch, name):
+def test_a_job_ends_right_whatever_befalls_it(
+    spark, awkward_dir, tmp_path, monkeypatch, large_tables, name
+):
     inputs, start, table_of = JOBS[name]
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), Dataset(spark, awkward_dir))
     landing = Landing.of(Dataset(spark, str(tmp_path)))

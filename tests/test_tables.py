@@ -41,7 +41,7 @@ def test_a_seeded_table_is_written_only_when_created_or_changed(table):
 
 @pytest.mark.parametrize("broadcast_keys", [0, keyed.MAX_BROADCAST_KEYS])
 def test_a_merge_rewrites_only_the_seasons_that_a_key_leaves_and_enters(
-    table, rows, monkeypatch, broadcast_keys
+    table, rows, monkeypatch, large_tables, broadcast_keys
 ):
     monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", broadcast_keys)
     table.create()
@@ -53,12 +53,11 @@ def test_a_merge_rewrites_only_the_seasons_that_a_key_leaves_and_enters(
     assert tuples_of(table.read_parts_of(rows(STORED[:1]))) == STORED[:1]
 
 
-def test_only_the_rows_that_change_pass_through_a_merge_into_a_large_seed(table, rows, monkeypatch):
+def test_only_the_rows_that_change_pass_through_a_large_merge(table, rows, large_tables):
     def combine(stored, changes):
         assert tuples_of(stored) == [STORED[1]]
         return by_id(stored, changes)
 
-    monkeypatch.setattr(tables, "is_small_scan", lambda seed: False)
     table.merge(rows([("b", "2025-2026", 2)]), combine)
     assert tuples_of(table.read()) == [STORED[0], ("b", "2025-2026", 2), *STORED[2:]]
 
