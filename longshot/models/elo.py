@@ -3,7 +3,7 @@
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
@@ -107,7 +107,9 @@ def _replay(games: DataFrame, rules: EloRules) -> DataFrame:
 
     A task streams through its pools in time order and holds only one pool's clubs in memory.
     """
-    _, stake, home_advantage, scale = astuple(rules)
+    stake, home_advantage = rules.stake, rules.home_advantage
+    # 1 / (1 + 10^(-lead / scale)) as a hyperbolic tangent, which no lead can overflow.
+    steepness = math.log(10) / (2 * rules.scale)
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
@@ -117,7 +119,7 @@ def _replay(games: DataFrame, rules: EloRules) -> DataFrame:
                 changes = Counter()
                 for *_, home, away, score, head_start in simultaneous:
                     lead = head_start + gains[home] - gains[away] + home_advantage
-                    change = stake * (score - 1 / (1 + 10 ** (-lead / scale)))
+                    change = stake * (score - (1 + math.tanh(lead * steepness)) / 2)
                     changes[home] += change
                     changes[away] -= change
                     matches[home] += 1

@@ -71,4 +71,4 @@ def learn_team_name_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned alias table for both sources, to replace the one that is kept by hand."""
     data = Dataset(spark, data_dir)
     fixtures = name_links.feed_fixtures(data.fixtures, data.fixture_responses)
-    return name_links.learn_name_links(fixtures, data.odds, data.team_aliases)
+    return name_links.learn_name_links(fixtures, data.odds_without_scores, data.team_aliases)

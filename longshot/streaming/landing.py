@@ -55,16 +55,16 @@ class Landing:
     def replay(cls, data: Dataset, *tables: str, batches: int = 3) -> "Landing":
         """Tables that have already landed, to be streamed again in about that many batches.
 
-        A table of enough files is streamed where it lies. A smaller one is first copied to the
-        shared folder as several files, split by arrival number.
+        A table of enough Parquet files is streamed where it lies. Any other is first copied to
+        the shared folder as several files, split by arrival number.
         """
 
         def land(name: str) -> tuple[str, int, int]:
             rows, folder = data.table(name), data.path(name)
             files, splits = len(rows.inputFiles()), max(1, rows.rdd.getNumPartitions())
-            if files < batches:
+            if files < batches or data.file_format != "parquet":
                 folder, files = scratch_folder(data.spark, "landing"), batches * splits
-                rows.repartitionByRange(files, rows.columns[0]).write.save(folder, data.file_format)
+                rows.repartitionByRange(files, rows.columns[0]).write.parquet(folder)
             return folder, math.ceil(files / batches), splits
 
         folders, limits, splits = zip(*concurrently(*(partial(land, name) for name in tables)))
@@ -73,12 +73,13 @@ class Landing:
             dict(zip(tables, folders)),
             dict(zip(tables, limits)),
             state_partitions=2 * max(splits),
-            file_format=data.file_format,
         )
 
     def stream(self, name: str) -> DataFrame:
         """A landed table as a stream with its declared schema."""
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
+        # By default Spark ignores a file that is moved in a week after it was written.
+        reader = reader.option("maxFileAge", "36500d")
         if name in self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch[name])
         return reader.load(self.folders[name], self.file_format, **READ_OPTIONS[self.file_format])

@@ -61,6 +61,15 @@ def test_elo_shortens_its_periods_when_a_year_links_all_clubs(dataset, tiny_task
     assert_same_rows(elo.elo_ratings(data.fixtures), elo_by_hand(data.folder))
 
 
+def test_elo_survives_a_lead_beyond_floating_point(dataset):
+    losses = [fixture("A", "B", n, (0, 1)) for n in range(10_000)]
+    revenge = fixture("A", "B", "Final", (1, 0), date=datetime(2026, 1, 1))
+    data = dataset(fixtures=[*losses, revenge])
+    lost = len(losses) * 20 / (1 + 10 ** (-60 / 400)) - 20
+    ratings = dict(tuples_of(elo.elo_ratings(data.fixtures), "club", "rating"))
+    assert ratings == pytest.approx({"A": 1500 - lost, "B": 1500 + lost})
+
+
 def test_elo_orders_instants_within_a_second(dataset):
     dates = [datetime(2025, 1, 1, 0, 0, 0, micros) for micros in (500_000, 0, 250_000, 50)]
     dates.append(datetime(999, 1, 1))

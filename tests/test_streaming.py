@@ -1,5 +1,8 @@
 """Each streaming job through a crash, a repeated batch, a restart and an empty batch."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -58,10 +61,11 @@ def test_a_job_ends_right_whatever_befalls_it(
     landing = Landing.of(Dataset(spark, str(tmp_path)))
     merge = KeyedTable.merge
 
-    def land_and_run(file_name, share):
+    def land_and_run(file_name, share, days_old=0):
         for table in inputs:
-            rows = read_rows(awkward_dir, table)[share]
-            write_table(f"{landing.folders[table]}/{file_name}.parquet", table, rows)
+            path = f"{landing.folders[table]}/{file_name}.parquet"
+            write_table(path, table, read_rows(awkward_dir, table)[share])
+            os.utime(path, (time.time() - days_old * 86400,) * 2)
         start(landing, warehouse).awaitTermination()
 
     def merge_and_crash(*arguments, **options):
@@ -72,7 +76,7 @@ def test_a_job_ends_right_whatever_befalls_it(
     land_and_run("first", slice(0, None, 2))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
         patch.setattr(KeyedTable, "merge", merge_and_crash)
-        land_and_run("second", slice(1, None, 2))
+        land_and_run("second", slice(1, None, 2), days_old=30)
     start(landing, warehouse).awaitTermination()
     versions = table_of(warehouse).versions()
     land_and_run("empty", slice(0))
