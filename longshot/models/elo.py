@@ -45,7 +45,7 @@ def elo_ratings(fixtures: DataFrame, rules: EloRules = STANDARD_ELO) -> DataFram
     games = fixtures.where(has_result(GOALS) & has_two_clubs()).select(
         "league", "date", *TEAMS, by_outcome(1.0, 0.5, 0.0, scores=GOALS).alias("score")
     )
-    small, large = split_by_size(games, ["league"])
+    small, large = split_by_size(games, ["league"], rows_per_task(games.sparkSession))
     unrated = {f"{team}_gain": F.lit(0.0) for team in TEAMS}
     gains = _replay(small.withColumns({"pool": F.col("league"), **unrated}), rules)
     if large is not None:

@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from longshot.functions.times import instant
 from longshot.schemas import struct_of
-from longshot.session import materialize, rows_per_task
+from longshot.session import materialize
 
 # As 8-byte hashes this many keys are 16 MB, however long the keys themselves are.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -68,10 +68,12 @@ def attach(
     return frame.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def split_by_size(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups within ``rows_per_task``, and those of larger groups if there are any."""
+def split_by_size(
+    frame: DataFrame, keys: Sequence[str], most_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups within ``most_rows``, and those of larger groups if there are any."""
     sizes = frame.groupBy(*keys).count()
-    large = materialize(sizes.where(F.col("count") > rows_per_task(frame.sparkSession)))
+    large = materialize(sizes.where(F.col("count") > most_rows))
     if large.isEmpty():
         return frame, None
     return attach(frame, large, keys, "anti"), materialize(attach(frame, large, keys, "semi"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from longshot.operators.keyed import attach, split_by_size
-from longshot.session import materialize, save_step
+from longshot.session import entries_per_task, materialize, save_step
 
 # A system counts as solved when its squared residual has shrunk by this factor.
 _TOLERANCE = 1e-24
@@ -20,10 +20,10 @@ def solve_systems(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Solve ``A x = b`` for each value of ``keys``; gives the diagonal entries with a ``solution``.
 
     ``entries`` has one row per non-zero (``row``, ``column``) of A with its ``value``; diagonal
-    rows also hold b as ``target``. A system of at most ``rows_per_task`` entries is solved
+    rows also hold b as ``target``. A system of at most ``entries_per_task`` is solved
     within a task, a larger one over the cluster.
     """
-    small, large = split_by_size(materialize(entries), keys)
+    small, large = split_by_size(materialize(entries), keys, entries_per_task(entries.sparkSession))
     solved = _solve_in_tasks(small, keys)
     return solved if large is None else solved.unionByName(_solve_on_cluster(large, keys))
 

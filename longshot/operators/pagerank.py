@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from longshot.operators.components import connected_components
 from longshot.operators.keyed import attach, split_by_size
-from longshot.session import materialize
+from longshot.session import entries_per_task, materialize
 
 _TOLERANCE = 1e-10
 _STEPS_PER_CHECKPOINT = 8
@@ -18,7 +18,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
 
     Nodes without outgoing edges share their score among all. That only scales the solution, so
     it is left out until the end, and components can be solved apart: one of at most
-    ``rows_per_task`` edges within a task, larger ones by iterating over the cluster.
+    ``entries_per_task`` edges within a task, larger ones by iterating over the cluster.
     """
     out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
     components = connected_components(edges).withColumnRenamed("node", "source")
@@ -28,7 +28,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
         "target",
         (damping * F.col("weight") / F.col("out_weight")).alias("share"),
     )
-    small, large = split_by_size(materialize(flows), ["component"])
+    most_edges = entries_per_task(edges.sparkSession)
+    small, large = split_by_size(materialize(flows), ["component"], most_edges)
     scores = _solve_in_tasks(small)
     if large is not None:
         scores = scores.unionByName(_solve_on_cluster(large))

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.longshot.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
+ENTRIES_PER_TASK = "spark.longshot.entriesPerTask"
+DEFAULT_ENTRIES_PER_TASK = 1_000_000
 _SMALL_BYTES = 4 * 2**20
 
 RECOMMENDED_SETTINGS = {
@@ -63,6 +65,14 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def entries_per_task(spark: SparkSession) -> int:
+    """The size above which a sparse matrix is solved over the cluster rather than in a task.
+
+    It is larger than ``rows_per_task`` because the cluster pays for a shuffle in every step.
+    """
+    return int(spark.conf.get(ENTRIES_PER_TASK, str(DEFAULT_ENTRIES_PER_TASK)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
 

@@ -3,7 +3,13 @@ from pathlib import Path
 
 import pytest
 
-from longshot.session import CHECKPOINT_DIR, ROWS_PER_TASK, build_session, settings_changed
+from longshot.session import (
+    CHECKPOINT_DIR,
+    ENTRIES_PER_TASK,
+    ROWS_PER_TASK,
+    build_session,
+    settings_changed,
+)
 from longshot.sources.dataset import Dataset
 from tests.support import awkward
 from tests.support.tables import write_dataset
@@ -67,7 +73,7 @@ def dataset(spark, tmp_path_factory):
 @pytest.fixture
 def tiny_tasks(spark):
     """Make a group of a few rows count as large, so that it takes the path built for scale."""
-    with settings_changed(spark, {ROWS_PER_TASK: "12"}):
+    with settings_changed(spark, {ROWS_PER_TASK: "12", ENTRIES_PER_TASK: "12"}):
         yield
 
 

@@ -172,9 +172,9 @@ def test_attach_matches_null_keys(spark):
     assert tuples_of(attach(rows, lookup, ["key"])) == [(None, 2), ("", 1), ("x", None)]
 
 
-def test_split_by_size(spark, tiny_tasks):
+def test_split_by_size(spark):
     rows = frame_of(spark, "key string", [("fits",)] * 12 + [("too large",)] * 13)
-    small, large = split_by_size(rows, ["key"])
+    small, large = split_by_size(rows, ["key"], most_rows=12)
     assert (tuples_of(small), tuples_of(large)) == ([("fits",)] * 12, [("too large",)] * 13)
 
 
