@@ -12,6 +12,11 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._file_system = self._hadoop_path(self.path).getFileSystem(settings)
 
+    @property
+    def uri(self) -> str:
+        """The folder with its scheme and host, for readers that lack Spark's defaults."""
+        return self._file_system.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def child(self, *names: str) -> str:
         """The path of something below this folder."""
         return "/".join([self.path, *names])
