@@ -166,10 +166,6 @@ def decode(encoded: DataFrame, rank_path: str) -> DataFrame:
 
 def id_array(ids: Column) -> Column:
     """Packed ids as an array of numbers."""
-
-    def id_at(index: Column) -> Column:
-        high_first = F.concat(*(F.substring(ids, index * 4 + byte, 1) for byte in (4, 3, 2, 1)))
-        return F.conv(F.hex(high_first), 16, 10).cast("long")
-
-    places = F.array_repeat(F.lit(0), (F.length(ids) / 4).cast("int"))
-    return F.transform(places, lambda _, index: id_at(index))
+    high_first = F.regexp_replace(F.hex(ids), "(..)(..)(..)(..)", "$4$3$2$1")
+    in_hex = F.regexp_extract_all(high_first, F.lit(".{8}"), 0)
+    return F.transform(in_hex, lambda digits: F.conv(digits, 16, 10).cast("long"))

@@ -1,16 +1,35 @@
 """Each corpus operator applied to its whole table in a data folder, with production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from longshot.llm import bpe, simhash
+from longshot.llm import (
+    bpe,
+    decontamination,
+    fertility,
+    language,
+    sanitisation,
+    sharding,
+    simhash,
+    url_filter,
+)
+from longshot.llm.identifiers import KINDS
 from longshot.llm.token_shards import TokenCorpus
 from longshot.llm.vocabularies import vocabulary_file
 from longshot.session import scratch_folder
 
 BPE_RANKS = "byte_bpe_50k.tiktoken"
 BPE_TOKENIZER = "byte_bpe_50k.json"
+FERTILITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 END_ID = 2
+N_SHARDS = 40
+SITE_RULES = (
+    url_filter.site_rule("org", "/", url_filter.ALLOW),
+    url_filter.site_rule("example.org", "/es/", url_filter.BLOCK),
+    url_filter.site_rule("example.org", "/en/1", url_filter.BLOCK),
+    url_filter.site_rule("com", "/fr/", url_filter.ALLOW),
+    url_filter.site_rule("com", "/de/", url_filter.BLOCK),
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +44,32 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", in_hex.alias("fingerprint"), "component_id")
 
 
+def fertility_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word counts and token measures, and whether the quality rules keep it."""
+    vocabularies = map(vocabulary_file, FERTILITY_VOCABULARIES)
+    return fertility.judge(table(spark, data_dir, "documents"), *vocabularies).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "reason",
+        "script",
+        *fertility.MEASURES,
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, by a model that never saw the held-out quarter."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    predicted = language.identify(docs, language.train(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of what they decode to."""
     docs = table(spark, data_dir, "documents")
@@ -36,6 +81,59 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and where the closest one stands in it."""
+    docs, benchmark = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    return decontamination.contamination(docs, benchmark).drop("digest")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers, counted by kind, and all spans that sanitising hides."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return sanitisation.personal_data(table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(of_kind(*KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def histogram_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard and slot. Equal texts lie side by side, and shards weigh the same."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return sharding.assign_shards(docs, N_SHARDS, [F.xxhash64("text"), "doc_id"]).select(
+        "doc_id",
+        "size",
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict, with the site ``rule`` or else the ``pattern`` that gave it."""
+    patterns = map(url_filter.pattern_rule, url_filter.UNWANTED_PATTERNS)
+    rules = url_filter.rule_table(spark, [*SITE_RULES, *patterns])
+    by_site = F.col("priority") > 0
+    return url_filter.judge_urls(table(spark, data_dir, "pages"), rules).select(
+        "page_id",
+        "host",
+        "path",
+        F.when(by_site, F.col("rule")).alias("rule"),
+        "verdict",
+        F.when(~by_site, F.col("rule")).alias("pattern"),
+    )
+
+
 def wavelet_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token shards, and read back each document's place and checksum."""
     corpus = TokenCorpus(spark, scratch_folder(spark, "tokens"))
