@@ -1,6 +1,5 @@
 """The Spark session, and the few things jobs need from it beyond DataFrames."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -23,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Of a JSON object's repeated keys the last wins; otherwise Spark rejects the document.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # A landed row holds up to a megabyte, so the default 4,096 rows make a huge batch.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # The decryption key is a 32-byte literal; this keeps it out of printed plans.
@@ -76,15 +77,12 @@ def entries_per_task(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
 
-    A cluster has to name it in ``spark.checkpoint.dir``. Only a session that runs wholly in
-    one process may fall back to a temporary folder.
+    The session has to name it in ``spark.checkpoint.dir``.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="longshot-")
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -113,10 +111,14 @@ def save_step(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that Spark expects: that of the files for a scan, and far too much after a join."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(frame: DataFrame) -> bool:
     """Whether Spark expects so few bytes that shuffling them costs less than one more job."""
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= _SMALL_BYTES
+    return estimated_bytes(frame) <= _SMALL_BYTES
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:

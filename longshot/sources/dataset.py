@@ -25,6 +25,11 @@ class Dataset:
     folder: str
     file_format: str = "parquet"
 
+    @staticmethod
+    def of(spark: SparkSession, source: "Source") -> "Dataset":
+        """A dataset as it is, or that of a folder of Parquet tables."""
+        return source if isinstance(source, Dataset) else Dataset(spark, source)
+
     def path(self, name: str) -> str:
         """Where a table lies."""
         return f"{self.folder.rstrip('/')}/{name}.{self.file_format}"
@@ -91,6 +96,10 @@ class Dataset:
         return self.table("odds_batches")
 
 
+# What the ready-made queries read.
+Source = Dataset | str
+
+
 def _spread(scan: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer splits than there are cores; leave a larger one alone.
 

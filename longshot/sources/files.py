@@ -1,4 +1,6 @@
-"""Listing and creating paths on whichever file system Spark is configured for."""
+"""Small files and folders on whichever file system Spark is configured for."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -23,19 +25,51 @@ class Folder:
 
     def has(self, *names: str) -> bool:
         """Whether that file or folder exists."""
-        return self._file_system.exists(self._hadoop_path(self.child(*names)))
+        return self._file_system.exists(self._at(*names))
 
     def names(self, *names: str) -> list[str]:
         """What lies in this folder or in one below it; nothing if there is no such folder."""
-        if not self.has(*names):
-            return []
-        found = self._file_system.listStatus(self._hadoop_path(self.child(*names)))
-        return sorted(status.getPath().getName() for status in found)
+        return sorted(status.getPath().getName() for status in self._listing(*names))
+
+    def file_sizes(self, *names: str) -> dict[str, int]:
+        """The bytes of every file at any depth of a folder, by its path within that folder."""
+        sizes = {}
+        for status in self._listing(*names):
+            name = status.getPath().getName()
+            if status.isDirectory():
+                sizes |= {f"{name}/{file}": n for file, n in self.file_sizes(*names, name).items()}
+            else:
+                sizes[name] = status.getLen()
+        return sizes
+
+    def read_text(self, *names: str) -> str:
+        """A small file."""
+        with closing(self._file_system.open(self._at(*names))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str, *names: str) -> None:
+        """Create a small file and the folders above it."""
+        with closing(self._file_system.create(self._at(*names))) as stream:
+            stream.write(text.encode())
 
     def make_folder(self, *names: str) -> None:
         """Create a folder unless it exists."""
-        self._file_system.mkdirs(self._hadoop_path(self.child(*names)))
+        self._file_system.mkdirs(self._at(*names))
 
     def mark(self, *names: str) -> None:
         """Create an empty file, which appears at once or not at all even on an object store."""
-        self._file_system.create(self._hadoop_path(self.child(*names))).close()
+        self.write_text("", *names)
+
+    def rename(self, source: str, target: str) -> bool:
+        """Move something within this folder, and tell whether it moved."""
+        return self._file_system.rename(self._at(source), self._at(target))
+
+    def remove(self, name: str, *names: str) -> None:
+        """Delete something below this folder that the caller has itself made."""
+        self._file_system.delete(self._at(name, *names), True)
+
+    def _at(self, *names: str):
+        return self._hadoop_path(self.child(*names))
+
+    def _listing(self, *names: str):
+        return self._file_system.listStatus(self._at(*names)) if self.has(*names) else []

@@ -1,14 +1,15 @@
-"""A serving store in a SQL database: PostgreSQL 15 or later, or Derby.
+"""A serving store in a SQL database: PostgreSQL or Derby.
 
 Spark's JDBC writer cannot upsert, and it commits task by task. So executors load a staging
 table of a unique name in parallel, and a single transaction then moves it into place.
 """
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -25,6 +26,9 @@ _JDBC_CLASSES = {
     "postgresql": "org.postgresql.Driver",
     "derby": "org.apache.derby.iapi.jdbc.AutoloadedDriver",
 }
+# SQL states of a transaction that lost a race: for a key, a table name, or in a deadlock.
+_RACE_STATES = {"23505", "40001", "40P01", "40XL1", "42P07", "X0Y32"}
+_ATTEMPTS = 5
 
 
 def _quoted(name: str) -> str:
@@ -64,28 +68,46 @@ class JdbcStore:
 
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Upsert ``rows`` in one transaction. A known key keeps its ``inserted_at``."""
-        staged = self._staged_values(rows.schema)
-        same_key = " AND ".join(f"served.{_quoted(key)} = {staged[key]}" for key in keys)
-        updates = ", ".join(
-            f"{_quoted(column)} = {value}"
-            for column, value in staged.items()
-            if column not in (*keys, "inserted_at")
-        )
-        with self._staging_table(rows) as staging, self._transaction() as connection:
+
+        def apply(connection, staging: str) -> None:
             if not _table_exists(connection, name):
                 _execute(connection, self._create_statement(name, rows.schema, keys))
-            _execute(
-                connection,
-                f"MERGE INTO {_quoted(name)} served USING {_quoted(staging)} staged ON {same_key}"
-                f" WHEN MATCHED THEN UPDATE SET {updates}"
-                f" WHEN NOT MATCHED THEN INSERT ({_listed(rows.columns)})"
-                f" VALUES ({', '.join(staged.values())})",
+            _execute(connection, self.upsert_statement(name, staging, rows.schema, keys))
+
+        self._stage_and_apply(rows, apply)
+
+    def upsert_statement(
+        self, name: str, staging: str, schema: StructType, keys: Sequence[str]
+    ) -> str:
+        """The SQL that applies a staging table.
+
+        PostgreSQL gets ``ON CONFLICT``, which unlike ``MERGE`` lets two writers insert one key,
+        and takes rows in key order, so that they do not deadlock.
+        """
+        staged, columns = self._staged_values(schema), _listed(schema.names)
+        values = ", ".join(staged.values())
+        updated = [column for column in staged if column not in (*keys, "inserted_at")]
+        if self._database == "postgresql":
+            updates = ", ".join(f"{column} = EXCLUDED.{column}" for column in map(_quoted, updated))
+            return (
+                f"INSERT INTO {_quoted(name)} ({columns})"
+                f" SELECT {values} FROM {_quoted(staging)} staged"
+                f" ORDER BY {', '.join(staged[key] for key in keys)}"
+                f" ON CONFLICT ({_listed(keys)}) DO UPDATE SET {updates}"
             )
+        same_key = " AND ".join(f"served.{_quoted(key)} = {staged[key]}" for key in keys)
+        updates = ", ".join(f"{_quoted(column)} = {staged[column]}" for column in updated)
+        return (
+            f"MERGE INTO {_quoted(name)} served USING {_quoted(staging)} staged ON {same_key}"
+            f" WHEN MATCHED THEN UPDATE SET {updates}"
+            f" WHEN NOT MATCHED THEN INSERT ({columns}) VALUES ({values})"
+        )
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Drop, create and fill a table in one transaction, so readers never find it missing."""
         values = ", ".join(self._staged_values(rows.schema).values())
-        with self._staging_table(rows) as staging, self._transaction() as connection:
+
+        def apply(connection, staging: str) -> None:
             _drop_if_exists(connection, name)
             _execute(connection, self._create_statement(name, rows.schema))
             _execute(
@@ -93,6 +115,22 @@ class JdbcStore:
                 f"INSERT INTO {_quoted(name)} SELECT {values} FROM {_quoted(staging)} staged",
             )
 
+        self._stage_and_apply(rows, apply)
+
+    def _stage_and_apply(self, rows: DataFrame, apply: Callable) -> None:
+        """Load a staging table, and repeat the transaction on it if another writer got in first."""
+        sql_error = self.spark._jvm.java.lang.Class.forName("java.sql.SQLException")
+        with self._staging_table(rows) as staging:
+            for attempts_left in reversed(range(_ATTEMPTS)):
+                try:
+                    with self._transaction() as connection:
+                        return apply(connection, staging)
+                except Py4JJavaError as error:
+                    cause = error.java_exception
+                    lost_race = sql_error.isInstance(cause) and cause.getSQLState() in _RACE_STATES
+                    if not (lost_race and attempts_left):
+                        raise
+
     @property
     def _database(self) -> str:
         return self.url.split(":")[1]

@@ -1,131 +1,99 @@
-"""Parquet tables that can be changed without putting the old rows at risk.
+"""Parquet tables that can be replaced, added to and merged into, each change all or nothing.
 
-Spark cannot overwrite files that it is reading, and a stopped overwrite loses them. So every
-write goes to a new folder, which counts only once it is marked as finished::
-
-    odds/v00000001/part=2024/   odds/v00000001/part=2025/   odds/v00000001/_FINISHED
-    odds/v00000002/part=2025/   odds/v00000002/_FINISHED
-
-Each part is read from the newest finished version that has it, so a merge rewrites only the
-parts it touches, and of those it shuffles only the rows that change, where it can. Nothing is
-ever deleted; ``superseded`` names what a retention policy may remove. A table takes one writer
-at a time: one that finds itself overtaken fails.
+A merge rewrites only the files in which a row really changes. Files grow with the square root of
+the table, which keeps both their number and the cost of changing one row small.
 """
 
-import re
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from longshot.functions.labels import season_start
-from longshot.operators.keyed import KeySet
+from longshot.operators.keyed import KeySet, side_by_side
 from longshot.operators.reshape import conform
-from longshot.session import empty_frame, is_small, materialize
-from longshot.sources.files import Folder
+from longshot.session import empty_frame, estimated_bytes, is_small, materialize
+from longshot.sources.versions import Version, Versioned
 
-_FINISHED = "_FINISHED"
-_PART = "part"
-_VERSION_NAME = re.compile(r"v[0-9]{8}")
-# The most parts that a table of inserted rows is spread over.
-INSERTED_PARTS = 32
+MIN_FILE_ROWS = 4096
+# When a part has more small files than this, the next write packs them together.
+MAX_SMALL_FILES = 16
 
-Folders = dict[int, str]
+_PART, _FILE = "part", "_file"
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# Gets the stored rows that a merge concerns, and their parts and those of the changes as they
+# are about to become.
+Preview = Callable[[DataFrame, DataFrame], None]
 
-class _Versioned:
-    """The folder convention that both kinds of table share."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.folder = Folder(spark, path)
+def _file_rows(table_bytes: int, new_rows: int = 0) -> int:
+    """The most rows in a file: four thousand for a few megabytes, two million for a terabyte."""
+    return max(MIN_FILE_ROWS, 2 * isqrt(table_bytes + 32 * new_rows))
 
-    def versions(self) -> list[str]:
-        """The finished versions, oldest first."""
-        return [name for name in self._started() if self.folder.has(name, _FINISHED)]
 
-    def exists(self) -> bool:
-        """Whether a write has ever finished."""
-        return any(self.folder.has(name, _FINISHED) for name in self._started())
+def _part_folder(file: str) -> str:
+    return file.partition("/")[2].rpartition("/")[0]
 
-    def current_folders(self) -> Folders:
-        """The folder that holds each part now; other engines can read these directly."""
-        return {
-            part: path for name in self.versions() for part, path in self._parts_of(name).items()
-        }
 
-    def superseded(self) -> list[str]:
-        """The folders that no new reader needs: replaced or abandoned versions, replaced parts.
+def _scraps(version: Version) -> set[str]:
+    """The small files of the parts that have too many."""
+    small_bytes, by_part = 2 * _file_rows(sum(version.files.values())) + 2**13, defaultdict(list)
+    for file, size in version.files.items():
+        if size < small_bytes:
+            by_part[_part_folder(file)].append(file)
+    return {file for files in by_part.values() if len(files) > MAX_SMALL_FILES for file in files}
 
-        Finding the current folders lists every version, so remove these from time to time.
-        """
-        current, newest = self.current_folders().values(), max(self.versions(), default="")
-        folders = []
-        for version in (name for name in self._started() if name < newest):
-            parts = self._parts_of(version).values()
-            stale = [path for path in parts if path not in current]
-            folders += stale if len(stale) < len(parts) else [self.folder.child(version)]
-        return folders
-
-    def _started(self) -> list[str]:
-        return [name for name in self.folder.names() if _VERSION_NAME.fullmatch(name)]
-
-    def _parts_of(self, version: str) -> Folders:
-        return {
-            int(name.removeprefix(f"{_PART}=")): self.folder.child(version, name)
-            for name in self.folder.names(version)
-            if name.startswith(f"{_PART}=")
-        }
 
-    def _write(
-        self, write: Callable[[str], None], replaced: Collection[int], based_on: Folders
-    ) -> None:
-        """Add a version that hides the ``replaced`` parts of the state it is ``based_on``."""
-        version = f"v{max((int(name[1:]) for name in self._started()), default=0) + 1:08d}"
-        write(self.folder.child(version))
-        if strays := (self._parts_of(version).keys() & based_on.keys()) - set(replaced):
-            raise ValueError(f"new rows would hide the unread parts {strays} of {self.folder.path}")
-        # A part that is left without rows needs an empty folder to hide its old ones.
-        for part in replaced:
-            self.folder.make_folder(version, f"{_PART}={part}")
-        if self.current_folders() != based_on:
-            raise RuntimeError(f"another writer has changed {self.folder.path}; run this job again")
-        self.folder.mark(version, _FINISHED)
-
-
-class Table(_Versioned):
-    """A table that is replaced as a whole, columns included, or that only gains rows."""
+class Table(Versioned):
+    """A table that is replaced as a whole, columns included, or that gains and loses keys."""
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The rows as they are now. Later writes do not affect the returned frame."""
-        folders = self.current_folders()
-        if not folders:
-            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*folders.values())
+        return self._read(self._current().files, schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        current = self.current_folders()
-        self._write(lambda version: rows.write.parquet(f"{version}/{_PART}=0"), current, current)
+        self._change(lambda current: self._commit(current, current.files, rows.write.parquet))
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key is not there yet.
-
-        They become a new part or, once there are enough parts, join the one written longest ago.
-        """
-        current = self.current_folders()
-        part = len(current) if len(current) < INSERTED_PARTS else min(current, key=current.get)
-        if current:
-            unseen = rows.join(self.read(rows.schema), list(keys), "anti")
-            rows = materialize(unseen.select(*rows.columns))
-            if rows.isEmpty():
-                return
-        if part in current:
-            rows = rows.union(self.spark.read.schema(rows.schema).parquet(current[part]))
-        self._write(lambda folder: rows.write.parquet(f"{folder}/{_PART}={part}"), [part], current)
+        """Add the rows whose key is not there yet."""
+
+        def attempt(current: Version) -> None:
+            added, scraps = rows, _scraps(current)
+            if current.files:
+                unseen = rows.join(self._read(current.files, rows.schema), list(keys), "anti")
+                added = materialize(unseen.select(*rows.columns))
+                if added.isEmpty():
+                    return
+            if scraps:
+                added = added.union(self._read(scraps, rows.schema))
+            self._commit(current, scraps, added.hint("rebalance").write.parquet)
+
+        self._change(attempt)
+
+    def drop_keys(self, keys: DataFrame) -> None:
+        """Take out the rows that agree with a row of ``keys`` in its columns."""
+
+        def attempt(current: Version) -> None:
+            stored = self._read(current.files).withColumn(_FILE, _file_of_row(depth=2))
+            if touched := _files_of(stored.join(keys, keys.columns, "semi")):
+                rows = self._read(touched)
+                kept = rows.join(keys, keys.columns, "anti").select(*rows.columns)
+                self._commit(current, touched, kept.write.parquet)
+
+        self._change(attempt)
+
+    def _read(self, files: Collection[str], schema: StructType | None = None) -> DataFrame:
+        if not files:
+            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*self._paths(files))
 
 
 @dataclass(frozen=True)
@@ -134,7 +102,7 @@ class Layout:
 
     ``part_of`` maps the ``part_column`` to one of a small, fixed range of integers. Columns
     whose name starts with '_' are bookkeeping that only merges see. Files are sorted by
-    ``clustered_by``, so that Parquet's statistics can skip most of them.
+    ``clustered_by``, so that Parquet's statistics, and one league's merge, skip most of them.
     """
 
     schema: StructType
@@ -163,7 +131,7 @@ class Layout:
         return conform(self.with_bookkeeping(rows), self.schema)
 
 
-class KeyedTable(_Versioned):
+class KeyedTable(Versioned):
     """A table with a declared schema and one row per key, kept current by merges.
 
     Until its first write it holds the rows of ``seed``, if given, so an existing table is
@@ -179,89 +147,155 @@ class KeyedTable(_Versioned):
 
     def create(self) -> None:
         """Write the table unless it exists: empty, or with the rows of its seed."""
-        if not self.exists():
-            self._rewrite(self._stored({}), (), {})
+
+        def attempt(current: Version) -> None:
+            if not current.number:
+                self._write(current, (), self._rows(current))
+
+        self._change(attempt)
 
     def read(self) -> DataFrame:
         """The rows as they are now, without bookkeeping."""
-        return self._stored(self.current_folders()).drop(*self.layout.bookkeeping)
+        return self._rows(self._current()).drop(*self.layout.bookkeeping)
 
     def read_parts_of(self, rows: DataFrame) -> DataFrame:
         """Like ``read``, but free to skip the parts that none of ``rows`` falls in."""
-        current = self.current_folders()
-        wanted = _only(current, self._rows_per_part(rows)) if current else current
-        return self._stored(wanted).drop(*self.layout.bookkeeping)
+        current = self._current()
+        if not current.number:
+            return self.read()
+        files = _in_parts(current, self._rows_per_part(rows))
+        return self._scan(files).drop(_FILE, *self.layout.bookkeeping)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        current = self.current_folders()
-        self._rewrite(rows, current, current)
+    def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Make the whole table what ``transform`` makes of it, and return that."""
+
+        def attempt(current: Version) -> DataFrame:
+            rows = materialize(transform(self._rows(current).drop(*self.layout.bookkeeping)))
+            self._write(current, current.files, rows, rows.count())
+            return rows
+
+        return self._change(attempt)
 
     def merge(
         self,
         changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        before_finishing: Callable[[DataFrame], None] | None = None,
+        combine: Combine,
+        preview: Preview | None = None,
         are_stored: bool = False,
     ) -> None:
-        """Apply ``changes``, all or nothing. Without any, an existing table is left untouched.
+        """Apply ``changes``. If no row turns out different, an existing table is left untouched.
 
         ``combine(stored, changes)`` gets some stored rows, among them all that agree with a change
-        in the key columns it has, and returns what is to replace them. ``before_finishing`` gets
-        the rewritten parts while readers still see the old ones. A missing table is created.
-        The changes are read several times, so they are materialized unless they ``are_stored``.
+        in the key columns it has, and returns what is to replace them. ``preview`` is called
+        while readers still see the old rows. A missing table is created. The changes are read
+        several times, so they are materialized unless they ``are_stored``.
         """
-        layout, current = self.layout, self.current_folders()
-        changes = layout.with_bookkeeping(changes)
-        if not self.exists() and is_small(first_rows := self._stored({})):
-            self._rewrite(combine(first_rows, changes), (), {}, before_finishing)
-            return
-
-        changes = changes if are_stored else materialize(changes)
-        parts = self._rows_per_part(changes)
-        if not parts and self.exists():
-            return
+        layout = self.layout
+        changes = layout.with_bookkeeping(changes if are_stored else materialize(changes))
         keys = [key for key in layout.keys if key in changes.columns]
+        parts = self._rows_per_part(changes)
         changed = KeySet(changes.select(*keys), sum(parts.values()))
-        if current and layout.part_column not in keys:
-            parts |= self._rows_per_part(changed.matching(self._stored(current)))
 
-        stored = self._stored(_only(current, parts))
-        if changed.is_broadcast and not is_small(stored):
-            merged = layout.complete(combine(changed.matching(stored), changes))
-            rows = merged.unionByName(changed.others(stored))
-        else:
-            rows = combine(stored, changes)
-        self._rewrite(rows, parts, current, before_finishing)
+        def create(current: Version) -> None:
+            seed = self._rows(current)
+            if changed.is_broadcast and not is_small(seed):
+                merged = layout.complete(combine(changed.matching(seed), changes))
+                rows = merged.unionByName(changed.others(seed))
+            else:
+                rows = combine(seed, changes)
+            look = preview and partial(preview, changed.matching(seed))
+            self._write(current, (), rows, changed.size, look)
+
+        def update(current: Version) -> None:
+            stored = self._scan(
+                _in_parts(current, parts) if layout.part_column in keys else current.files
+            )
+            if not is_small(stored):
+                stored = self._scan(_files_of(changed.matching(stored)))
+            matched = changed.matching(stored)
+            outcomes = materialize(self._outcomes(matched, combine(matched.drop(_FILE), changes)))
+            differing = outcomes.where("differs")
+            if not (sources := _files_of(differing)):
+                return
+
+            touched = sources - {None}
+            scraps = _scraps(current) - touched
+            neighbours = outcomes.where("not differs").join(
+                differing.select(_FILE).distinct(), _FILE, "semi"
+            )
+            fresh = layout.complete(differing.where("stays").unionByName(neighbours))
+            packed = fresh.union(self._scan(scraps).drop(_FILE)).select("*", layout.part())
+            rows = packed.hint("rebalance", _PART).drop(_PART)
+            rows = rows.unionByName(changed.others(self._scan(touched).drop(_FILE)))
+
+            def look(written: DataFrame) -> None:
+                around = _in_parts(current, parts | self._rows_per_part(matched))
+                unchanged = self._scan(set(around) - touched - scraps).drop(_FILE)
+                preview(matched, written.union(unchanged))
+
+            self._write(current, touched | scraps, rows, changed.size, preview and look)
+
+        if parts or not self.exists():
+            self._change(lambda current: update(current) if current.number else create(current))
+
+    def _outcomes(self, matched: DataFrame, merged: DataFrame) -> DataFrame:
+        """Each key's new row if it ``stays``, its old file if any, and whether it ``differs``."""
+        merged = self.layout.complete(merged).withColumn(_FILE, F.lit(None).cast("string"))
+        old, new = (F.col(name).dropFields(_FILE) for name in ("old", "new"))
+        values = (name for name in self.layout.schema.names if name not in self.layout.keys)
+        return side_by_side(matched, merged, self.layout.keys).select(
+            *self.layout.keys,
+            *(new[name].alias(name) for name in values),
+            F.col("old")[_FILE].alias(_FILE),
+            new.isNotNull().alias("stays"),
+            (~old.eqNullSafe(new)).alias("differs"),
+        )
 
     def _rows_per_part(self, rows: DataFrame) -> dict[int, int]:
         return dict(rows.groupBy(self.layout.part()).count().collect())
 
-    def _stored(self, folders: Folders) -> DataFrame:
-        if folders:
-            return self.spark.read.schema(self.layout.schema).parquet(*folders.values())
-        if self._seed is None or self.exists():
-            return empty_frame(self.spark, self.layout.schema)
+    def _scan(self, files: Collection[str]) -> DataFrame:
+        """The rows of some files, each with the name of its file."""
+        schema = self.layout.schema
+        if not files:
+            return empty_frame(self.spark, schema).withColumn(_FILE, F.lit(""))
+        rows = self.spark.read.schema(schema).parquet(*self._paths(files))
+        return rows.withColumn(_FILE, _file_of_row(depth=3))
+
+    def _rows(self, version: Version) -> DataFrame:
+        if version.number or self._seed is None:
+            return self._scan(version.files).drop(_FILE)
         return self.layout.complete(self._seed)
 
-    def _rewrite(
+    def _write(
         self,
+        base: Version,
+        dropped: Collection[str],
         rows: DataFrame,
-        parts: Collection[int],
-        based_on: Folders,
-        before_finishing: Callable[[DataFrame], None] | None = None,
+        new_rows: int = 0,
+        look: Callable[[DataFrame], None] | None = None,
     ) -> None:
         layout = self.layout
+        size = sum(base.files.values()) if base.number else estimated_bytes(self._rows(base))
         placed = layout.complete(rows).select("*", layout.part())
+        writer = placed.sortWithinPartitions(_PART, *layout.clustered_by).write.partitionBy(_PART)
 
         def write(folder: str) -> None:
-            clustered = placed.sortWithinPartitions(_PART, *layout.clustered_by)
-            clustered.write.partitionBy(_PART).parquet(folder)
-            if before_finishing:
-                before_finishing(self.spark.read.schema(layout.schema).parquet(folder).drop(_PART))
+            writer.option("maxRecordsPerFile", _file_rows(size, new_rows)).parquet(folder)
+            if look:
+                look(self.spark.read.schema(layout.schema).parquet(folder).drop(_PART))
+
+        self._commit(base, dropped, write)
+
+
+def _file_of_row(depth: int) -> Column:
+    return F.substring_index("_metadata.file_path", "/", -depth)
+
 
-        self._write(write, parts, based_on)
+def _files_of(rows: DataFrame) -> set[str | None]:
+    return {file for (file,) in rows.select(_FILE).distinct().collect()}
 
 
-def _only(folders: Folders, parts: Collection[int]) -> Folders:
-    return {part: path for part, path in folders.items() if part in parts}
+def _in_parts(version: Version, parts: Collection[int]) -> list[str]:
+    folders = {f"{_PART}={part}" for part in parts}
+    return [file for file in version.files if _part_folder(file) in folders]

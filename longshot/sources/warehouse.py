@@ -1,13 +1,23 @@
 """The tables that the jobs maintain, side by side in one folder."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from longshot.operators.keyed import feed_bookkeeping
-from longshot.schemas import FIXTURE_KEY, FIXTURES, INT, LONG, ODDS, ODDS_KEY, TIME, struct_of
+from longshot.schemas import (
+    FIXTURE_KEY,
+    FIXTURES,
+    INT,
+    LONG,
+    ODDS,
+    ODDS_KEY,
+    SCORES,
+    TIME,
+    struct_of,
+)
 from longshot.session import scratch_folder
 from longshot.sources.dataset import Dataset
 from longshot.sources.tables import KeyedTable, Layout, Table
@@ -87,5 +97,29 @@ class Warehouse:
         """Keep rejected input for inspection. What an earlier run kept is not added again."""
         self.table(name).insert_new(rejects, _QUARANTINE_KEYS[name])
 
+    def beside(self, landed: Dataset) -> Dataset:
+        """The ``landed`` tables, with this warehouse's base tables in place of their own."""
+        return _Maintained(landed.spark, landed.folder, landed.file_format, warehouse=self)
+
     def _is_seeded(self, name: str) -> bool:
         return self.seed is not None and self.seed.has(name)
+
+
+@dataclass(frozen=True)
+class _Maintained(Dataset):
+    warehouse: Warehouse = field(kw_only=True)
+
+    def has(self, name: str) -> bool:
+        return name in (FIXTURES_TABLE, ODDS_TABLE) or super().has(name)
+
+    @property
+    def fixtures(self) -> DataFrame:
+        return self.warehouse.fixtures.read()
+
+    @property
+    def odds(self) -> DataFrame:
+        return self.warehouse.odds.read()
+
+    @property
+    def odds_without_scores(self) -> DataFrame:
+        return self.odds.drop(*SCORES)

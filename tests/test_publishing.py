@@ -2,14 +2,18 @@
 
 import uuid
 from datetime import datetime
+from functools import partial
 
+import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from longshot.plans import publish
-from longshot.schemas import ODDS
+from longshot.schemas import INT, ODDS, TEXT, struct_of
+from longshot.session import concurrently
+from longshot.sources.files import Folder
 from longshot.sources.jdbc import JdbcStore
 from longshot.sources.serving import FolderStore
 from longshot.sources.warehouse import FIXTURES_TABLE, ODDS_TABLE
@@ -95,6 +99,41 @@ def test_a_failed_transaction_leaves_no_trace_in_the_database(spark):
     assert tuples_of(store.read("served")) == [("a", 1)]
 
 
+def test_overlapping_publishes_of_one_new_key_both_succeed(spark, store):
+    def publish_as(value):
+        schema = "id string, season string, value int, inserted_at timestamp_ntz"
+        store.merge("served", frame_of(spark, schema, [("a", "2025", value, FIRST)]), ["id"])
+
+    concurrently(partial(publish_as, 1), partial(publish_as, 2))
+    assert tuples_of(store.read("served"), "id", "value") in ([("a", 1)], [("a", 2)])
+
+
+def test_a_stopped_publish_leaves_no_staging_files(spark, dataset, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    store, rows = FolderStore(spark, str(tmp_path)), dataset(fixtures=[fixture("A", "B")]).fixtures
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "write_text", stop)
+        publish.publish_fixtures(rows, store, FIRST)
+    for _ in range(2):
+        publish.publish_fixtures(rows, store, FIRST)
+    assert len(list(tmp_path.rglob("*.parquet"))) == store.read(FIXTURES_TABLE).count() == 1
+
+
+def test_the_postgresql_upsert_on_an_engine_with_the_same_syntax(spark):
+    schema = struct_of(id=TEXT, value=INT, inserted_at=INT)
+    store = JdbcStore(spark, "jdbc:postgresql:unused")
+    with duckdb.connect() as database:
+        database.sql("CREATE TABLE served (id TEXT PRIMARY KEY, value INT, inserted_at INT)")
+        database.sql("CREATE TABLE staging AS FROM served")
+        database.sql("INSERT INTO served VALUES ('a', 1, 1), ('b', 1, 1)")
+        database.sql("INSERT INTO staging VALUES ('b', NULL, 2), ('c', 2, 2)")
+        database.sql(store.upsert_statement("served", "staging", schema, ["id"]))
+        served = database.sql("FROM served ORDER BY id").fetchall()
+    assert served == [("a", 1, 1), ("b", None, 1), ("c", 2, 2)]
+
+
 def test_an_unknown_database_is_refused_and_logins_are_not_printed(spark):
     with pytest.raises(ValueError, match="postgresql"):
         JdbcStore(spark, "jdbc:other://host/db")

@@ -4,6 +4,7 @@ from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,12 +13,14 @@ from longshot.operators import keyed
 from longshot.operators.keyed import replace_keys
 from longshot.schemas import INT, TEXT, struct_of
 from longshot.session import CHECKPOINT_DIR, concurrently, shared_folder
-from longshot.sources import tables
+from longshot.sources import tables, versions
+from longshot.sources.files import Folder
 from longshot.sources.tables import KeyedTable, Layout, Table
 from tests.support.compare import tuples_of
 from tests.support.tables import frame_of
 
 STORED = [("a", "2023-2024", 1), ("b", "2024-2025", 1), ("c", "2025-2026", 1), ("d", "", 1)]
+LAYOUT = Layout(struct_of(id=TEXT, season=TEXT, value=INT), ["id"])
 by_id = partial(replace_keys, keys=["id"])
 
 
@@ -28,74 +31,132 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path, rows):
-    layout = Layout(struct_of(id=TEXT, season=TEXT, value=INT), ["id"])
-    return KeyedTable(spark, str(tmp_path / "table"), layout, seed=rows(STORED))
+    return KeyedTable(spark, str(tmp_path / "a table"), LAYOUT, seed=rows(STORED))
+
+
+def files_on_disk(table):
+    return sorted(map(str, Path(table.folder.path).rglob("*.parquet")))
 
 
 def test_a_seeded_table_is_written_only_when_created_or_changed(table):
     assert not table.exists() and tuples_of(table.read()) == STORED
     table.create()
     table.create()
-    assert len(table.versions()) == 1 and tuples_of(table.read()) == STORED
+    assert table.version_number() == 1 and tuples_of(table.read()) == STORED
 
 
 @pytest.mark.parametrize("broadcast_keys", [0, keyed.MAX_BROADCAST_KEYS])
-def test_a_merge_rewrites_only_the_seasons_that_a_key_leaves_and_enters(
-    table, rows, monkeypatch, large_tables, broadcast_keys
-):
+def test_a_key_that_moves_stays_unique(table, rows, monkeypatch, large_tables, broadcast_keys):
     monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", broadcast_keys)
     table.create()
-    before, snapshot = table.current_folders(), table.read()
+    before, snapshot = set(table.current_files()), table.read()
     table.merge(rows([("b", "2025-2026", 2)]), by_id)
     assert tuples_of(table.read()) == [STORED[0], ("b", "2025-2026", 2), *STORED[2:]]
-    assert table.superseded() == [before[2024], before[2025]]
+    assert [Path(file).parent.name for file in before - {*table.current_files()}] == ["part=2024"]
     assert tuples_of(snapshot) == STORED
     assert tuples_of(table.read_parts_of(rows(STORED[:1]))) == STORED[:1]
 
 
+def test_a_merge_costs_what_changed(spark, tmp_path):
+    season = spark.range(50_000).selectExpr("string(id) id", "'2025-2026' season", "1 value")
+    table = KeyedTable(spark, str(tmp_path), LAYOUT, seed=season)
+    table.create()
+    before = set(table.current_files())
+    resent = season.withColumn("value", F.when(F.col("id") == "777", 2).otherwise(1))
+    for _ in range(2):
+        table.merge(resent, by_id)
+
+    written = set(table.current_files()) - before
+    assert table.version_number() == 2 and len(before - set(table.current_files())) == 1
+    assert sum(pq.read_metadata(file).num_rows for file in written) <= tables.MIN_FILE_ROWS
+    assert tuples_of(table.read()) == tuples_of(resent)
+
+
 def test_only_the_rows_that_change_pass_through_a_large_merge(table, rows, large_tables):
     def combine(stored, changes):
-        assert tuples_of(stored) == [STORED[1]]
+        assert tuples_of(stored, "id") == [("b",)]
         return by_id(stored, changes)
 
-    table.merge(rows([("b", "2025-2026", 2)]), combine)
-    assert tuples_of(table.read()) == [STORED[0], ("b", "2025-2026", 2), *STORED[2:]]
+    for value in (2, 3):
+        table.merge(rows([("b", "2025-2026", value)]), combine)
+    assert tuples_of(table.read()) == [STORED[0], ("b", "2025-2026", 3), *STORED[2:]]
 
 
 def test_an_empty_merge_leaves_the_table_untouched(table, rows):
     table.create()
     table.merge(rows([]), by_id)
-    assert len(table.versions()) == 1
+    assert table.version_number() == 1
 
 
-def test_a_failed_write_loses_nothing_and_can_be_repeated(table, rows):
+def test_a_failed_write_leaves_nothing_behind_and_can_be_repeated(table, rows):
     def failing(stored, changes):
         return by_id(stored, changes).withColumn("value", F.raise_error("stopped").cast("int"))
 
+    def stop_after_writing(replaced, new_rows):
+        assert tuples_of(replaced, "value") == [(1,)] and tuples_of(new_rows, "value") == [(2,)]
+        assert tuples_of(table.read()) == STORED
+        raise InterruptedError
+
     table.create()
+    change = rows([("c", "2025-2026", 2)])
     with pytest.raises(PySparkException, match="stopped"):
-        table.merge(rows([("c", "2025-2026", 2)]), failing)
-    assert tuples_of(table.read()) == STORED
-    table.merge(rows([("c", "2025-2026", 2)]), by_id)
+        table.merge(change, failing)
+    with pytest.raises(InterruptedError):
+        table.merge(change, by_id, stop_after_writing)
+    assert tuples_of(table.read()) == STORED and files_on_disk(table) == table.current_files()
+    table.merge(change, by_id)
     assert tuples_of(table.read(), "value") == [(1,), (1,), (1,), (2,)]
 
 
-def test_a_version_counts_only_once_it_is_marked(table, rows, monkeypatch):
+@pytest.mark.parametrize("moment", ["write_text", "rename"])
+def test_a_writer_that_was_overtaken_starts_over(table, rows, monkeypatch, moment):
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        table.merge(rows([("c", "2025-2026", 3), ("other", "2025-2026", 3)]), by_id)
+        return getattr(Folder, moment)(*arguments)
+
+    def added(stored, changes):
+        both = stored.union(changes).groupBy("id", "season")
+        return both.agg(F.sum("value").cast("int").alias("value"))
+
     table.create()
-    monkeypatch.setattr(table.folder, "mark", lambda *names: None)
-    table.replace(rows([]))
-    assert tuples_of(table.read()) == STORED
+    monkeypatch.setattr(Folder, moment, overtaken)
+    table.merge(rows([("c", "2025-2026", 10)]), added)
+    assert dict(tuples_of(table.read(), "id", "value")) == dict(a=1, b=1, c=13, d=1, other=3)
+    assert len(table.folder.names("data")) == 3
+    assert table.folder.names("versions", "00000002") == ["files.json"]
 
 
-def test_a_writer_that_was_overtaken_fails_rather_than_undoing_the_other(table, rows):
-    def overtaken(stored, changes):
-        table.merge(rows([("other", "2025-2026", 3)]), by_id)
-        return by_id(stored, changes)
+def test_writers_at_the_same_time_lose_no_row(spark, tmp_path, rows):
+    def write(row):
+        KeyedTable(spark, str(tmp_path), LAYOUT).merge(rows([row]), by_id)
 
-    table.create()
-    with pytest.raises(RuntimeError, match="another writer"):
-        table.merge(rows([("own", "2025-2026", 2)]), overtaken)
-    assert tuples_of(table.read()) == [*STORED, ("other", "2025-2026", 3)]
+    concurrently(*(partial(write, row) for row in STORED))
+    assert tuples_of(KeyedTable(spark, str(tmp_path), LAYOUT).read()) == STORED
+
+
+def test_a_process_retires_its_own_old_versions_and_only_names_those_of_others(
+    spark, tmp_path, monkeypatch
+):
+    table = Table(spark, str(tmp_path))
+    table.replace(spark.range(1, numPartitions=1))
+    (earlier,) = table.current_files()
+    monkeypatch.setattr(versions, "_COMMITTED", {})
+    for batch in range(50):
+        table.replace(spark.range(batch, numPartitions=1))
+    assert table.read().count() == 49
+    assert len(files_on_disk(table)) == len(table.folder.names("versions")) == 11
+    assert table.superseded() == [f"{tmp_path}/versions/00000001", str(Path(earlier).parent)]
+
+
+def test_many_merges_keep_few_files_and_every_row(table, rows, monkeypatch):
+    monkeypatch.setattr(versions, "KEPT_VERSIONS", 1)
+    monkeypatch.setattr(tables, "MAX_SMALL_FILES", 2)
+    added = [(f"new {number}", "2025-2026", number) for number in range(6)]
+    for row in added:
+        table.merge(rows([row]), by_id)
+    assert tuples_of(table.read()) == STORED + added
+    assert files_on_disk(table) == table.current_files() and len(table.current_files()) <= 6
 
 
 def test_replacing_changes_the_columns_too(spark, tmp_path):
@@ -107,28 +168,16 @@ def test_replacing_changes_the_columns_too(spark, tmp_path):
     assert table.read().columns == ["new"] and table.read().isEmpty()
 
 
-def test_inserting_adds_each_key_once(spark, tmp_path, rows):
+def test_keys_are_inserted_once_and_can_be_dropped(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_SMALL_FILES", 1)
     table = Table(spark, str(tmp_path))
-    for batch in (STORED[:2], STORED[1:], STORED):
+    for batch in (STORED[:2], STORED[1:3], STORED, STORED):
         table.insert_new(rows(batch), ["id"])
     assert tuples_of(table.read()) == STORED
-    assert len(table.versions()) == 2 and not table.superseded()
-
-
-def test_inserted_parts_are_reused_in_turn(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(tables, "INSERTED_PARTS", 2)
-    table = Table(spark, str(tmp_path))
-    for row in STORED:
-        table.insert_new(rows([row]), ["id"])
-    assert tuples_of(table.read()) == STORED and len(table.current_folders()) == 2
-    assert table.superseded() == [f"{tmp_path}/v00000001", f"{tmp_path}/v00000002"]
-
-
-def test_a_merge_may_not_spill_into_a_part_that_it_has_not_read(table, rows):
-    table.create()
-    with pytest.raises(ValueError, match="unread parts"):
-        table.merge(rows(STORED[:1]), lambda stored, changes: rows([("e", "2025-2026", 1)]))
-    assert tuples_of(table.read()) == STORED
+    assert table.version_number() == 3 and len(table.current_files()) <= 2
+    for _ in range(2):
+        table.drop_keys(rows(STORED[1:]).select("id"))
+    assert table.version_number() == 4 and tuples_of(table.read()) == STORED[:1]
 
 
 def session_on(master, **settings):
@@ -136,10 +185,9 @@ def session_on(master, **settings):
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_a_session_must_name_its_shared_folder():
     assert shared_folder(session_on("yarn", **{CHECKPOINT_DIR: "hdfs:///work/"})) == "hdfs:///work"
-    assert Path(shared_folder(session_on("local[2]"))).is_dir()
-    for master in ("yarn", "local-cluster[2,1,1024]"):
+    for master in ("yarn", "local[2]"):
         with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
             shared_folder(session_on(master))
 
