@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from longshot.functions.documents import accept_repeated_keys, parse_document
+from longshot.functions.documents import parse_document
 from longshot.functions.matches import outcome, outcome_price
 from longshot.functions.numbers import parse_score
 from longshot.functions.prices import book_sum, usable
@@ -66,7 +66,6 @@ def consensus_surprises(
     documents: DataFrame, bookie_id: str, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Whether each result surprised most bookmakers, and whether it surprised ``bookie_id``."""
-    accept_repeated_keys(documents.sparkSession)
     opened = documents.withColumn("score", parse_document(F.col("score_doc")))
     scored = with_computed(
         opened.withColumns(score_texts(F.col("score"))).select("match_url", "odds_doc", *SCORES),

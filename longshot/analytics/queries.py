@@ -7,121 +7,135 @@ from pyspark.sql import DataFrame, SparkSession
 from longshot.analytics import bookmakers, clubs, prices, surprises
 from longshot.defaults import SITE, STORED_AS_OF
 from longshot.facts import staging
-from longshot.facts.matches import flagged_matches, itemized_totals, label_totals
+from longshot.facts.matches import counted_matches, itemized_totals, label_totals
 from longshot.ingest import batches
 from longshot.ingest.payloads import latest_documents
 from longshot.ingest.quotes import latest_quotes
-from longshot.settings import OddsSite, Secret
-from longshot.sources.dataset import Dataset
+from longshot.settings import STANDARD_RULES, OddsSite, Rules, Secret
+from longshot.sources.dataset import Dataset, Source
 
 
-def surprise_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def surprise_rollup(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Observed against implied surprises by competition, by season, by both and overall."""
-    return surprises.surprise_rollup(Dataset(spark, data_dir).odds)
+    return surprises.surprise_rollup(Dataset.of(spark, source).odds, rules)
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sweep(spark: SparkSession, source: Source) -> DataFrame:
     """How each competition's surprises and favourite wins depend on their two thresholds."""
-    return surprises.threshold_sweep(Dataset(spark, data_dir).odds)
+    return surprises.threshold_sweep(Dataset.of(spark, source).odds)
 
 
-def top_fallen_giants(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_fallen_giants(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """The ten clubs that suffered most surprises in each season, across all competitions."""
-    data = Dataset(spark, data_dir)
-    totals = itemized_totals(flagged_matches(data.odds, data.fixtures))
+    data = Dataset.of(spark, source)
+    totals = itemized_totals(counted_matches(data.odds, data.fixtures, rules))
     return surprises.top_fallen_giants(staging.distinct_surprises(totals))
 
 
-def biggest_surprises(spark: SparkSession, data_dir: str) -> DataFrame:
+def biggest_surprises(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """The ten longest-priced results in the history of each competition."""
-    return surprises.biggest_surprises(Dataset(spark, data_dir).odds)
+    return surprises.biggest_surprises(Dataset.of(spark, source).odds, rules=rules)
 
 
-def season_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_pace(spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Each season's running total of surprises beside earlier seasons at the same round."""
-    data = Dataset(spark, data_dir)
-    totals = label_totals(flagged_matches(data.odds, data.fixtures))
+    data = Dataset.of(spark, source)
+    totals = label_totals(counted_matches(data.odds, data.fixtures, rules))
     return surprises.season_pace(staging.surprises_per_round(totals))
 
 
-def surprises_by_rest_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def surprises_by_rest_days(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Whether surprises are more frequent when the favourite has had little rest."""
-    data = Dataset(spark, data_dir)
-    return surprises.surprises_by_rest_days(data.odds, data.fixtures)
+    data = Dataset.of(spark, source)
+    return surprises.surprises_by_rest_days(data.odds, data.fixtures, rules)
 
 
 def next_fixtures(
-    spark: SparkSession, data_dir: str, as_of: datetime = STORED_AS_OF, count: int = 50
+    spark: SparkSession, source: Source, as_of: datetime = STORED_AS_OF, count: int = 50
 ) -> DataFrame:
     """The next fixtures of every league and season."""
-    return clubs.next_fixtures(Dataset(spark, data_dir).fixtures, as_of, count)
+    return clubs.next_fixtures(Dataset.of(spark, source).fixtures, as_of, count)
 
 
-def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+def league_standings(spark: SparkSession, source: Source) -> DataFrame:
     """The league table after every round."""
-    return clubs.league_standings(Dataset(spark, data_dir).fixtures)
+    return clubs.league_standings(Dataset.of(spark, source).fixtures)
 
 
-def club_form(spark: SparkSession, data_dir: str) -> DataFrame:
+def club_form(spark: SparkSession, source: Source) -> DataFrame:
     """Both clubs' form over their last five results before every fixture, played or coming."""
-    return clubs.club_form(Dataset(spark, data_dir).fixtures)
+    return clubs.club_form(Dataset.of(spark, source).fixtures)
 
 
-def favourite_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def favourite_streaks(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Each club's record as clear favourite, with its longest and current run of wins."""
-    return clubs.favourite_streaks(Dataset(spark, data_dir).odds)
+    return clubs.favourite_streaks(Dataset.of(spark, source).odds, rules)
 
 
-def price_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_movement(spark: SparkSession, source: Source) -> DataFrame:
     """How far prices move between opening and closing, per competition and season."""
-    return prices.price_movement(Dataset(spark, data_dir).odds_without_scores)
+    return prices.price_movement(Dataset.of(spark, source).odds_without_scores)
 
 
-def price_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_calibration(spark: SparkSession, source: Source) -> DataFrame:
     """Implied chances against observed frequencies by price band, to reveal long-shot bias."""
-    return prices.price_calibration(Dataset(spark, data_dir).odds)
+    return prices.price_calibration(Dataset.of(spark, source).odds)
 
 
-def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     """Opening and closing prices scored as forecasts, per competition and season."""
-    return prices.forecast_accuracy(Dataset(spark, data_dir).odds)
+    return prices.forecast_accuracy(Dataset.of(spark, source).odds)
 
 
-def flat_stake_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def flat_stake_returns(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """What backing every favourite, underdog or long shot returned, and its worst stretch."""
-    return prices.flat_stake_returns(Dataset(spark, data_dir).odds)
+    return prices.flat_stake_returns(Dataset.of(spark, source).odds, rules)
 
 
-def fair_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+def fair_probabilities(spark: SparkSession, source: Source) -> DataFrame:
     """Each match's chances without the margin, which is taken mostly from the long shots."""
-    return prices.fair_probabilities(Dataset(spark, data_dir).odds_without_scores)
+    return prices.fair_probabilities(Dataset.of(spark, source).odds_without_scores)
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Quantiles of opening prices per competition and overall, to show how rare a 4 is."""
-    return prices.price_quantiles(Dataset(spark, data_dir).odds_without_scores)
+    return prices.price_quantiles(Dataset.of(spark, source).odds_without_scores)
 
 
-def prices_before_kickoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def prices_before_kickoff(spark: SparkSession, source: Source) -> DataFrame:
     """The prices known one, three and seven days before each kick-off."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return prices.prices_before_kickoff(batches.clean(data.odds_batches), data.fixtures)
 
 
-def best_prices(spark: SparkSession, data_dir: str, secret: Secret = SITE.secret) -> DataFrame:
+def best_prices(spark: SparkSession, source: Source, secret: Secret = SITE.secret) -> DataFrame:
     """The best closing price per outcome across bookmakers, and where they allow arbitrage."""
-    return bookmakers.best_prices(latest_quotes(Dataset(spark, data_dir).payloads, secret))
+    return bookmakers.best_prices(latest_quotes(Dataset.of(spark, source).payloads, secret))
 
 
 def bookmaker_margins(
-    spark: SparkSession, data_dir: str, secret: Secret = SITE.secret
+    spark: SparkSession, source: Source, secret: Secret = SITE.secret
 ) -> DataFrame:
     """The margin in each bookmaker's opening and closing prices, to choose whose to load."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return bookmakers.bookmaker_margins(latest_quotes(data.payloads, secret), data.bookmakers)
 
 
-def consensus_surprises(spark: SparkSession, data_dir: str, site: OddsSite = SITE) -> DataFrame:
+def consensus_surprises(
+    spark: SparkSession, source: Source, site: OddsSite = SITE, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Whether each result surprised the whole market or only the bookmaker that is loaded."""
-    documents = latest_documents(Dataset(spark, data_dir).payloads, site.secret)
-    return bookmakers.consensus_surprises(documents, site.bookmaker.id)
+    documents = latest_documents(Dataset.of(spark, source).payloads, site.secret)
+    return bookmakers.consensus_surprises(documents, site.bookmaker.id, rules)

@@ -13,8 +13,16 @@ LABEL_KEY = ("competition", "season", "round_label")
 MEASURES = ("matches", "surprises", "favourite_wins")
 
 
-def flag_results(odds: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Reduce each odds row to ``surprise``, ``fallen_giant`` and ``favourite_won``."""
+def flag_results(
+    odds: DataFrame, rules: Rules = STANDARD_RULES, text_scores: bool = False
+) -> DataFrame:
+    """Reduce each odds row to ``surprise``, ``fallen_giant`` and ``favourite_won``.
+
+    ``text_scores`` compares scores as text, by which 2 beats 10. It is only for reconciling
+    with tables from a database that kept scores in text columns.
+    """
+    if text_scores:
+        odds = odds.withColumns({name: F.col(name).cast("string") for name in SCORES})
     return odds.select(
         "id",
         "competition",
@@ -29,8 +37,8 @@ def join_rounds(odds: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Add the ``round_label`` and ``round`` of every fixture with the same teams and season.
 
     A pairing that repeats within a season therefore counts in each of its rounds, and a row
-    without a fixture stays once with a null label. By the fixtures' key a pairing has at most one
-    row per label, so only the odds side can be hot, and adaptive execution splits that.
+    without a fixture stays once with a null label. A placeholder pairing may have many rows on
+    both sides, so whatever only needs totals should use ``counted_matches``.
     """
     labels = fixtures.select(*PAIRING, F.col("round").alias("round_label"))
     joined = odds.join(never_broadcast(labels), finest_first(PAIRING), "left")
@@ -40,27 +48,37 @@ def join_rounds(odds: DataFrame, fixtures: DataFrame) -> DataFrame:
 def flagged_matches(
     odds: DataFrame, fixtures: DataFrame, rules: Rules = STANDARD_RULES, text_scores: bool = False
 ) -> DataFrame:
-    """Flagged odds rows in their rounds. Flags come first, so that no price is shuffled.
+    """Flagged odds rows in their rounds. Flags come first, so that no price is shuffled."""
+    return join_rounds(flag_results(odds, rules, text_scores), fixtures)
 
-    ``text_scores`` compares scores as text, by which 2 beats 10. It is only for reconciling
-    with tables from a database that kept scores in text columns.
-    """
-    if text_scores:
-        odds = odds.withColumns({name: F.col(name).cast("string") for name in SCORES})
-    return join_rounds(flag_results(odds, rules), fixtures)
 
+def counted_matches(
+    odds: DataFrame, fixtures: DataFrame, rules: Rules = STANDARD_RULES, text_scores: bool = False
+) -> DataFrame:
+    """``flagged_matches`` summed into ``MEASURES`` before they meet their rounds.
 
-def label_totals(matches: DataFrame, *also_by: Column | str) -> DataFrame:
-    """The ``MEASURES`` per competition, season and full round label."""
-    totals = matches.groupBy(*LABEL_KEY, *also_by).agg(
-        F.count("*").alias("matches"),
-        F.sum("surprise").alias("surprises"),
-        F.sum("favourite_won").alias("favourite_wins"),
+    However many odds rows a pairing has, at most four per competition reach the join: those
+    without a surprise, and those in which the home club, the away club or neither fell.
+    """
+    alike = [*finest_first(PAIRING), "competition", "surprise", "fallen_giant"]
+    counted = flag_results(odds, rules, text_scores).groupBy(*alike)
+    return join_rounds(
+        counted.agg(
+            F.count("*").alias("matches"),
+            F.sum("surprise").alias("surprises"),
+            F.sum("favourite_won").alias("favourite_wins"),
+        ),
+        fixtures,
     )
+
+
+def label_totals(counted: DataFrame, *also_by: Column | str) -> DataFrame:
+    """The ``MEASURES`` of ``counted_matches`` per competition, season and full round label."""
+    totals = counted.groupBy(*LABEL_KEY, *also_by).agg(*(F.sum(n).alias(n) for n in MEASURES))
     return totals.withColumn("round", round_number(F.col("round_label")))
 
 
-def itemized_totals(matches: DataFrame) -> DataFrame:
+def itemized_totals(counted: DataFrame) -> DataFrame:
     """``label_totals`` with a row of its own for each surprise: ``home``, ``away``, its giant.
 
     All ordinary matches of a label still share one row, so this is a fraction of the matches
@@ -68,7 +86,7 @@ def itemized_totals(matches: DataFrame) -> DataFrame:
     """
     surprised = F.col("surprise") == 1
     teams = (F.when(surprised, F.col(f"{side}_team")).alias(side) for side in ("home", "away"))
-    return label_totals(matches, *teams, "fallen_giant")
+    return label_totals(counted, *teams, "fallen_giant")
 
 
 def numbered_rounds(rows: DataFrame) -> DataFrame:
@@ -90,5 +108,5 @@ def with_round_surprises(matches: DataFrame) -> DataFrame:
 
     A join to the totals, unlike a window, lets a huge round be spread over many tasks.
     """
-    totals = label_totals(matches).select(*LABEL_KEY, F.col("surprises").alias("round_surprises"))
+    totals = matches.groupBy(*LABEL_KEY).agg(F.sum("surprise").alias("round_surprises"))
     return attach(matches, totals, LABEL_KEY)

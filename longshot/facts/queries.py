@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from longshot.facts import staging, wide
 from longshot.facts.matches import (
+    counted_matches,
     flagged_matches,
     itemized_totals,
     join_rounds,
@@ -19,12 +20,13 @@ from longshot.facts.matches import (
 from longshot.operators.reshape import cells
 from longshot.schemas import ODDS
 from longshot.session import materialize
-from longshot.sources.dataset import Dataset
+from longshot.settings import STANDARD_RULES, Rules
+from longshot.sources.dataset import Dataset, Source
 from longshot.sources.warehouse import Warehouse
 
 
-def _matches(data: Dataset) -> DataFrame:
-    return flagged_matches(data.odds, data.fixtures)
+def _counted(data: Dataset, rules: Rules) -> DataFrame:
+    return counted_matches(data.odds, data.fixtures, rules)
 
 
 def _season_cells(data: Dataset, name: str, per_round: DataFrame, measure: str) -> DataFrame:
@@ -34,15 +36,16 @@ def _season_cells(data: Dataset, name: str, per_round: DataFrame, measure: str)
     return long.withColumnsRenamed({"column_name": "season", "cell": measure})
 
 
-def join_odds_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_odds_fixtures(spark: SparkSession, source: Source) -> DataFrame:
     """Every odds row, prices included, with the round of each fixture that it pairs with."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return join_rounds(data.odds, data.fixtures).select(*ODDS.names, "round_label", "round")
 
 
-def flag_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_matches(spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Every match with its round, its flags, its fallen giant and the surprises of its round."""
-    return with_round_surprises(_matches(Dataset(spark, data_dir))).select(
+    data = Dataset.of(spark, source)
+    return with_round_surprises(flagged_matches(data.odds, data.fixtures, rules)).select(
         "id",
         "round_label",
         "competition",
@@ -55,71 +58,85 @@ def flag_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sum_per_round(spark: SparkSession, data_dir: str) -> DataFrame:
+def sum_per_round(spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Matches, surprises and favourite wins per round number, summed over parallel groups."""
-    return round_totals(label_totals(_matches(Dataset(spark, data_dir))))
+    return round_totals(label_totals(_counted(Dataset.of(spark, source), rules)))
 
 
-def union_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_clubs(spark: SparkSession, source: Source) -> DataFrame:
     """The clubs of each competition and season, with the last numbered round of each."""
-    return wide.season_clubs(Dataset(spark, data_dir).fixtures)
+    return wide.season_clubs(Dataset.of(spark, source).fixtures)
 
 
-def max_round_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_round_per_season(spark: SparkSession, source: Source) -> DataFrame:
     """The length in rounds of each competition's seasons."""
-    return wide.season_lengths(union_clubs(spark, data_dir))
+    return wide.season_lengths(union_clubs(spark, source))
 
 
-def fill_club_surprises(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_club_surprises(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Every club in every round of its season: the surprises it suffered there, and so far."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     clubs = wide.with_season_length(wide.season_clubs(data.fixtures))
-    surprises = staging.distinct_surprises(itemized_totals(_matches(data)))
+    surprises = staging.distinct_surprises(itemized_totals(_counted(data, rules)))
     per_round = F.inline(F.arrays_zip("rounds", "suffered", "cumulative"))
     return wide.with_round_arrays(wide.with_falls(clubs, surprises)).select(
         *wide.CLUB_KEY, per_round.alias("round", "surprises", "cumulative_surprises")
     )
 
 
-def stg_surprises_per_round(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_surprises_per_round(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Surprises per competition, season and round."""
-    data = Dataset(spark, data_dir)
-    rows = staging.surprises_per_round(label_totals(_matches(data)))
+    data = Dataset.of(spark, source)
+    rows = staging.surprises_per_round(label_totals(_counted(data, rules)))
     return Warehouse.trial(data).replace(staging.SURPRISES_PER_ROUND, rows)
 
 
-def stg_surprises_per_club(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_surprises_per_club(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Every surprise with its fallen giant, and a placeholder for each round without any."""
-    data = Dataset(spark, data_dir)
-    rows = staging.surprises_per_club(materialize(itemized_totals(_matches(data))))
+    data = Dataset.of(spark, source)
+    rows = staging.surprises_per_club(materialize(itemized_totals(_counted(data, rules))))
     return Warehouse.trial(data).replace(staging.SURPRISES_PER_CLUB, rows)
 
 
-def stg_favourites_success_per_round(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_favourites_success_per_round(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Wins by clear favourites, and their rate, per competition, season and round."""
-    data = Dataset(spark, data_dir)
-    rows = staging.favourites_success_per_round(label_totals(_matches(data)))
+    data = Dataset.of(spark, source)
+    rows = staging.favourites_success_per_round(label_totals(_counted(data, rules)))
     return Warehouse.trial(data).replace(staging.FAVOURITES_PER_ROUND, rows)
 
 
-def fct_surprises_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_surprises_per_season(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """The cells of the round-by-season matrix of surprises."""
-    data = Dataset(spark, data_dir)
-    per_round = staging.surprises_per_round(label_totals(_matches(data)))
+    data = Dataset.of(spark, source)
+    per_round = staging.surprises_per_round(label_totals(_counted(data, rules)))
     return _season_cells(data, wide.SURPRISES_PER_SEASON, per_round, "surprises")
 
 
-def fct_favourites_success_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_favourites_success_per_season(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """The cells of the round-by-season matrix of wins by favourites."""
-    data = Dataset(spark, data_dir)
-    per_round = staging.favourites_success_per_round(label_totals(_matches(data)))
+    data = Dataset.of(spark, source)
+    per_round = staging.favourites_success_per_round(label_totals(_counted(data, rules)))
     return _season_cells(data, wide.FAVOURITES_PER_SEASON, per_round, "success")
 
 
-def fct_surprises_per_club(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_surprises_per_club(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """The filled cells of the club-by-round matrix of surprises suffered so far."""
-    data = Dataset(spark, data_dir)
-    surprises = staging.distinct_surprises(itemized_totals(_matches(data)))
+    data = Dataset.of(spark, source)
+    surprises = staging.distinct_surprises(itemized_totals(_counted(data, rules)))
     matrix = wide.surprises_per_club(data.fixtures, surprises)
     written = Warehouse.trial(data).replace(wide.SURPRISES_PER_CLUB, matrix)
     return (

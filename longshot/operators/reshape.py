@@ -1,7 +1,9 @@
 """Changing the shape of rows: conforming, stacking, pivoting and unpivoting."""
 
+import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from longshot.session import empty_frame
 
-_MAX_PIVOT_VALUES = "spark.sql.pivotMaxValues"
+# The metadata key under which a pivoted column keeps its value, if that is not its name.
+_PIVOT_VALUE = "pivot_value"
 
 
 def column_named(name: str) -> Column:
@@ -65,19 +68,35 @@ def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
     return generated.select(*dict.fromkeys([*frame.columns, *columns]))
 
 
-def check_pivot_width(frame: DataFrame, width: int) -> None:
-    """Refuse a pivot wider than Spark would build by itself."""
-    most = int(frame.sparkSession.conf.get(_MAX_PIVOT_VALUES))
-    if width > most:
-        raise ValueError(f"a pivot of {width} or more columns exceeds {_MAX_PIVOT_VALUES}={most}")
+def pivot_sums(frame: DataFrame, keys: Sequence[str], column: str, measure: str) -> DataFrame:
+    """Sum ``measure`` by ``keys`` into one column per text in ``column``, in descending order.
 
-
-def pivot_values(frame: DataFrame, column: str) -> list:
-    """The distinct values of a column that is about to be pivoted, in ascending order."""
-    most = int(frame.sparkSession.conf.get(_MAX_PIVOT_VALUES))
-    rows = frame.select(column).distinct().take(most + 1)
-    check_pivot_width(frame, len(rows))
-    return sorted(row[0] for row in rows)
+    Spark's names ignore case. A text whose name is taken, by a key or by an earlier text, gets a
+    number after it and is kept exactly in the column's metadata, where ``cells`` finds it.
+    """
+    values = sorted((row[0] for row in frame.select(column).distinct().collect()), reverse=True)
+    wide = frame.groupBy(*keys).pivot(column, values).sum(measure)
+    taken, wanted = {key.casefold() for key in keys}, {value.casefold() for value in values}
+    names = {}
+    for value in values:
+        numbered = (f"{value}_{number}" for number in count(2))
+        name = value
+        while name.casefold() in taken or (name != value and name.casefold() in wanted):
+            name = next(numbered)
+        taken.add(name.casefold())
+        names[name] = value
+    wide = wide.toDF(*keys, *names)
+    renamed = {name: value for name, value in names.items() if name != value}
+    for name, value in renamed.items():
+        wide = wide.withColumn(name, column_named(name).alias(name, metadata={_PIVOT_VALUE: value}))
+    return wide
+
+
+def row_values(wide: DataFrame, keys: Sequence[str]) -> Column:
+    """The counts in all columns but ``keys`` as an array, without naming thousands of them."""
+    if len(wide.columns) == len(keys):
+        return F.array().cast("array<long>")
+    return F.expr(f"array(* EXCEPT ({', '.join(keys)}))").cast("array<long>")
 
 
 def cells(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -85,11 +104,9 @@ def cells(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Gives ``keys``, ``column_name``, ``column_position`` (from 1) and ``cell``.
     """
-    names = wide.columns[len(keys) :]
-    values = F.array(*map(column_named, names)).cast("array<long>")
-    return wide.select(*keys, F.posexplode(values).alias("index", "cell")).select(
-        *keys,
-        F.get(F.lit(names).cast("array<string>"), F.col("index")).alias("column_name"),
-        (F.col("index") + 1).alias("column_position"),
-        "cell",
+    names = [field.metadata.get(_PIVOT_VALUE, field.name) for field in wide.schema[len(keys) :]]
+    listed = F.from_json(F.lit(json.dumps(names)), "array<string>")
+    pairs = F.arrays_zip(listed.alias("column_name"), row_values(wide, keys).alias("cell"))
+    return wide.select(*keys, F.posexplode(pairs).alias("index", "pair")).select(
+        *keys, "pair.column_name", (F.col("index") + 1).alias("column_position"), "pair.cell"
     )

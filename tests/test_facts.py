@@ -1,10 +1,14 @@
 """The staging and fact tables of a small league, worked out by hand."""
 
+import time
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from longshot.facts import staging, wide
-from longshot.facts.matches import flagged_matches, label_totals
+from longshot.facts import queries, staging, wide
+from longshot.facts.matches import counted_matches, flagged_matches, label_totals
+from longshot.plans import queries as jobs
 from longshot.plans.refresh import refresh_facts
 from longshot.settings import Rules
 from longshot.sources.dataset import Dataset
@@ -40,8 +44,8 @@ def warehouse(spark, tmp_path_factory):
 
 def as_written(warehouse, name, *without):
     """A table's column names and rows in the order of its files, but for the competition."""
-    (folder,) = warehouse.table(name).current_folders().values()
-    table = pq.read_table(folder, partitioning=None).drop_columns(["competition", *without])
+    files = warehouse.table(name).current_files()
+    table = pq.read_table(files, partitioning=None).drop_columns(["competition", *without])
     return [tuple(table.column_names), *(tuple(row.values()) for row in table.to_pylist())]
 
 
@@ -106,13 +110,62 @@ def test_a_refresh_leaves_nothing_of_the_one_before(dataset):
     trial = Warehouse.trial(data)
     assert refresh_facts(trial)[wide.SURPRISES_PER_CLUB].columns[-3:] == ["9", "10", "11"]
     for table in (trial.fixtures, trial.odds):
-        table.replace(table.read().limit(0))
+        table.rewrite(lambda rows: rows.limit(0))
     for name in refresh_facts(trial):
         assert trial.table(name).read().isEmpty()
     for name, keys in wide.FACT_KEYS.items():
         assert trial.table(name).read().columns == list(keys)
 
 
+def test_seasons_that_differ_only_in_case_or_are_called_like_a_key(spark, dataset):
+    seasons = ["round", "Competition", "2025-apertura", "2025-Apertura"]
+    folder = dataset(
+        fixtures=[fixture("A", "B", season=season) for season in seasons],
+        historical_odds=[
+            odds(f"{season}{copy}", "A", "B", (4.0, 4.0, 9.0), (1, 0), season=season)
+            for place, season in enumerate(seasons, 1)
+            for copy in range(place)
+        ],
+    ).folder
+    expected = [(place, season, place) for place, season in enumerate(seasons, 1)]
+    surprises = queries.fct_surprises_per_season(spark, folder)
+    assert tuples_of(surprises, "column_position", "season", "surprises") == expected
+    served = jobs.publish_facts(spark, folder).where(f"table_name = '{wide.FAVOURITES_PER_SEASON}'")
+    assert tuples_of(served, "column_position", "column_name", "total") == expected
+    totals = dict(tuples_of(jobs.daily_run(spark, folder), "table_name", "total"))
+    assert totals[wide.SURPRISES_PER_SEASON] == totals[wide.FAVOURITES_PER_SEASON] == 10
+
+
+def test_the_daily_run_takes_a_round_number_above_ten_thousand(spark, dataset):
+    folder = dataset(
+        fixtures=[fixture("A", "B", 51), fixture("B", "A", "Friendlies - 10050")],
+        historical_odds=[odds("m", "A", "B", (4.0, 4.0, 1.5), (1, 0))],
+    ).folder
+    served = tuples_of(jobs.daily_run(spark, folder), "table_name", "row_count", "total")
+    assert (wide.SURPRISES_PER_CLUB, 2, 10_000) in served
+
+
+def test_a_pairing_with_many_rows_and_many_labels_is_counted_before_it_is_joined(spark, dataset):
+    data = dataset(
+        fixtures=[fixture("A", "B")], historical_odds=[odds("m", "A", "B", (4.0, 4.0, 9.0), (1, 0))]
+    )
+    trial, many = Warehouse.trial(data), 50_000
+
+    def multiplied(column, pattern):
+        numbered = F.format_string(pattern, "copy")
+        copies = F.explode(F.sequence(F.lit(1), F.lit(many)))
+        return lambda rows: rows.withColumn("copy", copies).withColumn(column, numbered)
+
+    trial.fixtures.rewrite(multiplied("round", "Group %d - 1"))
+    trial.odds.rewrite(multiplied("id", "m%d"))
+    started = time.monotonic()
+    built = refresh_facts(trial)
+    assert time.monotonic() - started < 90
+    assert tuples_of(built[staging.SURPRISES_PER_ROUND], "surprises") == [(many,)]
+    assert tuples_of(built[staging.FAVOURITES_PER_ROUND], "success") == [(many * many,)]
+    assert tuples_of(built[wide.SURPRISES_PER_CLUB], "club", "1") == [("A", 0), ("B", 1)]
+
+
 def test_flags_at_their_edges(dataset):
     data = dataset(
         historical_odds=[
@@ -140,7 +193,7 @@ def test_labels_that_share_a_number(dataset):
         ],
         historical_odds=[odds(club, club, "Z", (4.0, 4.0, 9.0), (1, 0)) for club in labels],
     )
-    totals = label_totals(flagged_matches(data.odds, data.fixtures))
+    totals = label_totals(counted_matches(data.odds, data.fixtures))
     surprises = tuples_of(staging.surprises_per_round(totals), "round", "surprises", "surprises_id")
     wins = tuples_of(
         staging.favourites_success_per_round(totals), "round", "success", "favourites_id"

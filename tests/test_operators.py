@@ -14,7 +14,7 @@ from longshot.operators.keyed import attach, latest_per_key, split_by_size, upse
 from longshot.operators.linear import solve_systems
 from longshot.operators.pagerank import page_rank
 from longshot.operators.ranking import exact_median
-from longshot.operators.reshape import cells, conform, pivot_values, union_all
+from longshot.operators.reshape import cells, conform, pivot_sums, union_all
 from longshot.operators.similarity import similar_sets
 from longshot.schemas import INT, TEXT, struct_of
 from longshot.session import settings_changed
@@ -196,8 +196,12 @@ def test_cells_of_oddly_named_columns(spark):
     assert tuples_of(cells(wide, ["key"])) == [(0, "a.b", 1, 5), (0, "c`d", 2, None)]
 
 
-def test_too_wide_a_pivot_fails_rather_than_losing_columns(spark):
+def test_any_texts_and_any_number_of_them_can_be_pivoted(spark):
+    texts = ["key", "KEY", "key_2", "a", "A", "a_2", "", "x.y", "`"]
+    rows = frame_of(spark, "key int, text string, n long", [(0, t, n) for n, t in enumerate(texts)])
     with settings_changed(spark, {"spark.sql.pivotMaxValues": "3"}):
-        assert pivot_values(spark.range(3), "id") == [0, 1, 2]
-        with pytest.raises(ValueError, match="pivotMaxValues"):
-            pivot_values(spark.range(4), "id")
+        wide = pivot_sums(rows, ["key"], "text", "n")
+    assert len({name.lower() for name in wide.columns}) == len(texts) + 1
+    assert tuples_of(cells(wide, ["key"]), "column_position", "column_name", "cell") == [
+        (place, text, texts.index(text)) for place, text in enumerate(sorted(texts)[::-1], 1)
+    ]
