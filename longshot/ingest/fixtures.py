@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from longshot.functions.documents import (
     ROOT,
-    accept_repeated_keys,
     at,
     json_integer,
     json_string,
@@ -41,7 +40,6 @@ def scan_fixture_responses(responses: DataFrame) -> DataFrame:
     A response that cannot be read gives one row at position 0 instead, with a ``reason`` and
     its ``raw`` body. An empty array gives nothing.
     """
-    accept_repeated_keys(responses.sparkSession)
     succeeded = F.col("http_status").eqNullSafe(200)
     document, elements, reason = F.col("document"), F.col("elements"), F.col("reason")
     fault = (

@@ -37,6 +37,7 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|[0-9A-Za-z]+[;=]?)")
+_NUMERIC_ENTITY = re.compile(r"(#[xX]?)0*([0-9A-Fa-f]+);?")
 _CLASS_SEPARATOR = re.compile(r"\s+", re.ASCII)
 _PAGE_NUMBER = re.compile(r"[0-9]{1,4}")
 
@@ -121,5 +122,8 @@ def _attribute(attributes: str, wanted: str) -> str | None:
 
 def _decode_entity(entity: re.Match) -> str:
     """Inside an attribute, the '&copy=' of a query string is not an entity."""
-    is_entity = entity[1].startswith("#") or entity[1] in entities.html5
-    return unescape(entity[0]) if is_entity and len(entity[0]) < 64 else entity[0]
+    number = _NUMERIC_ENTITY.fullmatch(entity[1])
+    if not number:
+        return entities.html5.get(entity[1], entity[0])
+    # Python refuses to read very long numbers, and none of over seven digits is a character.
+    return unescape(f"&{number[1]}{number[2]};") if len(number[2]) <= 7 else "\ufffd"

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from longshot.functions.documents import (
     ROOT,
-    accept_repeated_keys,
     at,
     json_number,
     parse_document,
@@ -19,7 +18,7 @@ from longshot.ingest.batches import coerce_numerics
 from longshot.ingest.listings import extract_match_links, latest_links
 from longshot.ingest.payloads import latest_documents
 from longshot.operators.reshape import with_computed
-from longshot.schemas import CLOSING, ODDS, OPENING, SCORES, SENTINEL_TIME
+from longshot.schemas import CLOSING, ODDS, OPENING, PRICES, SCORES, SENTINEL_TIME
 from longshot.settings import Bookmaker, OddsSite
 
 COMPLETE, NO_SCORE, SENTINEL, DROPPED = STATUSES = ("complete", "no_score", "sentinel", "dropped")
@@ -65,33 +64,63 @@ def classify(paired: DataFrame, bookmaker: Bookmaker) -> DataFrame:
     key is ``DROPPED`` with a ``reason``, unless only the result is lacking (``NO_SCORE``). One
     that has something else in place of an object or a time becomes a ``SENTINEL`` record.
     """
-    accept_repeated_keys(paired.sparkSession)
-    verdict = F.col("verdict")
-    price_texts = {
+    return classify_summaries(summarize(paired, bookmaker))
+
+
+def summarize(documents: DataFrame, bookmaker: Bookmaker) -> DataFrame:
+    """Replace ``odds_doc`` and ``score_doc`` by small structs, ``odds`` and ``score``.
+
+    Each holds all that a record needs of its document: the values and the first ``fault``. It is
+    null where the document is, and does not depend on the other document.
+    """
+    prices = {
         name: at(F.col(f"{key}_quote"), outcome, as_type="string")
         for key, names in PRICE_OBJECTS.items()
         for outcome, name in zip(OUTCOME_KEYS, names)
     }
-    texts = price_texts | score_texts(F.col("score"))
-    opened = with_computed(_opened(paired, bookmaker.id), content_fault=_content_fault(), **texts)
-    judged = with_computed(opened, verdict=_verdict(bookmaker.id))
+    times = {name: F.col(name) for name in TIME_OBJECTS.values()}
+    fields = {
+        "odds": {"fault": _odds_fault(bookmaker.id), "content_fault": _content_fault()}
+        | times
+        | prices,
+        "score": {"fault": _score_fault()} | score_texts(F.col("score")),
+    }
+    summaries = {
+        kind: F.when(F.isnotnull(f"{kind}_doc"), _struct(own))
+        for kind, own in fields.items()
+    }
+    kept = (name for name in documents.columns if name not in ("odds_doc", "score_doc"))
+    opened = with_computed(_opened(documents, bookmaker.id), market=F.col("market"))
+    return with_computed(opened, **summaries).select(*kept, *summaries)
+
+
+def classify_summaries(summarized: DataFrame) -> DataFrame:
+    """``classify`` for the result of ``summarize``."""
+    verdict = F.col("verdict")
+    values = {name: F.col("odds")[name] for name in (*TIME_OBJECTS.values(), *PRICES)}
+    values |= {name: F.col("score")[name] for name in SCORES}
+    judged = with_computed(summarized, verdict=_verdict()).withColumns(values)
 
     has_prices = verdict.isin(COMPLETE, NO_SCORE)
     is_kept = has_prices | (verdict == SENTINEL)
     sentinel_time = F.when(verdict == SENTINEL, instant(SENTINEL_TIME))
     return coerce_numerics(judged).select(
-        *(name for name in paired.columns if name not in ("odds_doc", "score_doc")),
+        *(name for name in summarized.columns if name not in ("odds", "score")),
         F.when(is_kept, verdict).otherwise(DROPPED).alias("status"),
         F.when(~is_kept, verdict).alias("reason"),
         *(
             F.when(has_prices, F.col(name)).otherwise(sentinel_time).alias(name)
             for name in TIME_OBJECTS.values()
         ),
-        *(F.when(has_prices, F.col(name)).alias(name) for name in price_texts),
+        *(F.when(has_prices, F.col(name)).alias(name) for name in PRICES),
         *(F.when(verdict == COMPLETE, F.col(name)).alias(name) for name in SCORES),
     )
 
 
+def _struct(fields: dict[str, Column]) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def _opened(paired: DataFrame, bookie_id: str) -> DataFrame:
     """Add the parsed ``odds``, ``score`` and ``market``, and the bookmaker's quotes and times."""
     market = F.col("market")
@@ -109,23 +138,41 @@ def _opened(paired: DataFrame, bookie_id: str) -> DataFrame:
     )
 
 
-def _verdict(bookie_id: str) -> Column:
+def _verdict() -> Column:
     """The status of a match that is kept, else the reason to drop it. The first fault decides."""
-    odds, score, market = F.col("odds"), F.col("score"), F.col("market")
+    odds_fault, content_fault = F.col("odds.fault"), F.col("odds.content_fault")
+    score_fault = F.col("score.fault")
+    return F.coalesce(
+        F.when(F.isnull("odds"), "no_odds_document")
+        .when(F.isnull("score"), "no_score_document")
+        .when(score_fault == "not_json", score_fault),
+        odds_fault,
+        F.when((score_fault == NO_SCORE) & content_fault.isNotNull(), "no_result_and_bad_prices"),
+        score_fault,
+        content_fault,
+        F.lit(COMPLETE),
+    )
+
+
+def _odds_fault(bookie_id: str) -> Column:
+    """Why the bookmaker's prices and times cannot be reached."""
+    odds, market = F.col("odds"), F.col("market")
     fault = partial(path_fault, misshapen=SENTINEL)
-    content_fault = F.col("content_fault")
-    without_result = F.when(content_fault.isNull(), NO_SCORE).otherwise("no_result_and_bad_prices")
     return F.coalesce(
-        F.when(F.isnull("odds_doc"), "no_odds_document")
-        .when(F.isnull("score_doc"), "no_score_document")
-        .when(odds.isNull() | score.isNull(), "not_json"),
+        F.when(odds.isNull(), "not_json"),
         F.when(market.isNull(), fault(odds, *MARKET_PATH, absent="no_market")),
         *(fault(market, key, bookie_id, absent="no_bookmaker") for key in reversed(PRICE_OBJECTS)),
         *(fault(market, key, bookie_id, TIMED_OUTCOME, absent="no_time") for key in TIME_OBJECTS),
+    )
+
+
+def _score_fault() -> Column:
+    """Why the two scores cannot be reached."""
+    score, fault = F.col("score"), partial(path_fault, misshapen=SENTINEL)
+    return F.coalesce(
+        F.when(score.isNull(), "not_json"),
         fault(score, *RESULT_PATH, absent="no_score_data"),
-        *(fault(score, *RESULT_PATH, key, absent=without_result) for key in RESULT_KEYS.values()),
-        content_fault,
-        F.lit(COMPLETE),
+        *(fault(score, *RESULT_PATH, key, absent=NO_SCORE) for key in RESULT_KEYS.values()),
     )
 
 

@@ -10,36 +10,36 @@ from longshot.operators.keyed import attach
 from longshot.schemas import PRICES
 from longshot.session import materialize
 from longshot.settings import OddsSite, Secret
-from longshot.sources.dataset import Dataset
+from longshot.sources.dataset import Dataset, Source
 from longshot.sources.warehouse import DROPPED_MATCHES, REJECTED_FIXTURES, Warehouse
 
 
-def scan_fixture_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_fixture_responses(spark: SparkSession, source: Source) -> DataFrame:
     """How many elements each feed response lists, to spot answers that were cut short.
 
     A response that cannot be read has its reason instead. An empty one gives no row.
     """
-    records = fixtures.scan_fixture_responses(Dataset(spark, data_dir).fixture_responses)
+    records = fixtures.scan_fixture_responses(Dataset.of(spark, source).fixture_responses)
     return records.groupBy("response_id", "league", "year", "fetched_at", "reason").agg(
         F.max("position").alias("elements")
     )
 
 
-def flatten_fixtures(spark: SparkSession, data_dir: str, time_zone: str = "UTC") -> DataFrame:
+def flatten_fixtures(spark: SparkSession, source: Source, time_zone: str = "UTC") -> DataFrame:
     """Every valid fixture with its teams as the feed spells them, before any alias applies."""
-    records = fixtures.check_fixture_records(Dataset(spark, data_dir).fixture_responses, time_zone)
+    records = fixtures.check_fixture_records(Dataset.of(spark, source).fixture_responses, time_zone)
     return fixtures.flatten_fixtures(records).distinct()
 
 
-def extract_fixtures(spark: SparkSession, data_dir: str, time_zone: str = "UTC") -> DataFrame:
+def extract_fixtures(spark: SparkSession, source: Source, time_zone: str = "UTC") -> DataFrame:
     """Every valid fixture in every good feed response, with normalised team names."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return fixtures.extract_fixtures(data.fixture_responses, data.team_aliases, time_zone)
 
 
-def rejected_fixture_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_fixture_records(spark: SparkSession, source: Source) -> DataFrame:
     """Quarantine every bad response and bad fixture, and list them with their reasons."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     warehouse = Warehouse.trial(data)
     records = fixtures.check_fixture_records(data.fixture_responses)
     warehouse.quarantine(REJECTED_FIXTURES, fixtures.rejected_records(records))
@@ -48,67 +48,68 @@ def rejected_fixture_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_listing_urls(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     base_url: str = SITE.base_url,
     running_season: str = RUNNING_SEASON,
 ) -> DataFrame:
     """The listing URLs to crawl for every league and season, and what has landed of each."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     urls = listings.listing_urls(data.leagues, data.fixtures, base_url, running_season)
     return listings.with_landed_pages(urls, data.table("listing_pages"))
 
 
-def enumerate_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def enumerate_listing_pages(spark: SparkSession, source: Source) -> DataFrame:
     """The pages that each listing's pager announces, showing which never landed."""
-    return listings.enumerate_pages(Dataset(spark, data_dir).listing_pages)
+    return listings.enumerate_pages(Dataset.of(spark, source).listing_pages)
 
 
 def collect_match_links(
-    spark: SparkSession, data_dir: str, base_url: str = SITE.base_url
+    spark: SparkSession, source: Source, base_url: str = SITE.base_url
 ) -> DataFrame:
     """Every match link on every listing page, with its two team names."""
-    return listings.extract_match_links(Dataset(spark, data_dir).listing_pages, base_url).distinct()
+    pages = Dataset.of(spark, source).listing_pages
+    return listings.extract_match_links(pages, base_url).distinct()
 
 
-def route_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_payloads(spark: SparkSession, source: Source) -> DataFrame:
     """Every captured data feed and the kind of document it holds; a new kind shows as null."""
-    return payloads.route(Dataset(spark, data_dir).payloads).drop("body").distinct()
+    return payloads.route(Dataset.of(spark, source).payloads).drop("body").distinct()
 
 
-def match_id_from_url(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_id_from_url(spark: SparkSession, source: Source) -> DataFrame:
     """The id in every visited URL, and how many URLs give it and so overwrite each other."""
-    urls = Dataset(spark, data_dir).payloads.select("match_url").distinct()
+    urls = Dataset.of(spark, source).payloads.select("match_url").distinct()
     identified = urls.withColumn("id", match_id(F.col("match_url")))
     return attach(identified, identified.groupBy("id").agg(F.count("*").alias("urls")), ["id"])
 
 
-def decode_payloads(spark: SparkSession, data_dir: str, secret: Secret = SITE.secret) -> DataFrame:
+def decode_payloads(spark: SparkSession, source: Source, secret: Secret = SITE.secret) -> DataFrame:
     """The plaintext of every captured body, or the reason why there is none."""
     return (
-        payloads.decode(Dataset(spark, data_dir).payloads, secret)
+        payloads.decode(Dataset.of(spark, source).payloads, secret)
         .select("seq", F.isnull("reason").alias("decoded"), "plaintext", "reason")
         .distinct()
     )
 
 
 def decode_payloads_lenient(
-    spark: SparkSession, data_dir: str, secret: Secret = SITE.secret
+    spark: SparkSession, source: Source, secret: Secret = SITE.secret
 ) -> DataFrame:
     """As much text as can be salvaged from every captured body."""
-    decoded = payloads.decode_leniently(Dataset(spark, data_dir).payloads, secret)
+    decoded = payloads.decode_leniently(Dataset.of(spark, source).payloads, secret)
     return decoded.select("seq", "plaintext").distinct()
 
 
-def pair_match_payloads(spark: SparkSession, data_dir: str, site: OddsSite = SITE) -> DataFrame:
+def pair_match_payloads(spark: SparkSession, source: Source, site: OddsSite = SITE) -> DataFrame:
     """Each linked match with its latest decodable odds and score documents."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     paired = odds.linked_matches(data.listing_pages, data.payloads, site)
     return paired.select("match_url", *payloads.DOCUMENT_COLUMNS)
 
 
-def classify_odds_records(spark: SparkSession, data_dir: str, site: OddsSite = SITE) -> DataFrame:
+def classify_odds_records(spark: SparkSession, source: Source, site: OddsSite = SITE) -> DataFrame:
     """The status of each linked match. Dropped matches are quarantined with their reason."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     paired = odds.linked_matches(data.listing_pages, data.payloads, site)
     classified = materialize(
         odds.classify(paired, site.bookmaker).select("status", *odds.DROPPED_COLUMNS)
@@ -117,22 +118,22 @@ def classify_odds_records(spark: SparkSession, data_dir: str, site: OddsSite = S
     return classified.select("match_url", "status")
 
 
-def extract_odds(spark: SparkSession, data_dir: str, site: OddsSite = SITE) -> DataFrame:
+def extract_odds(spark: SparkSession, source: Source, site: OddsSite = SITE) -> DataFrame:
     """One typed odds record per linked match that is not dropped."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     paired = odds.linked_matches(data.listing_pages, data.payloads, site)
     return odds.odds_records(odds.with_ids(odds.classify(paired, site.bookmaker), site.bookmaker))
 
 
-def clean_odds_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_odds_batches(spark: SparkSession, source: Source) -> DataFrame:
     """The landed odds records that have an id, each once, with text turned into numbers."""
-    return batches.clean(Dataset(spark, data_dir).odds_batches).distinct()
+    return batches.clean(Dataset.of(spark, source).odds_batches).distinct()
 
 
 def all_bookmaker_prices(
-    spark: SparkSession, data_dir: str, secret: Secret = SITE.secret
+    spark: SparkSession, source: Source, secret: Secret = SITE.secret
 ) -> DataFrame:
     """The opening and closing prices of every bookmaker in each match's latest odds document."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     named = quotes.latest_quotes(data.payloads, secret).join(data.bookmakers, "bookie_id", "left")
     return named.select("match_url", "bookie_id", "bookie", *PRICES)

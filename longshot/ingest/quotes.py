@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from longshot.functions.documents import accept_repeated_keys, at, parse_document
+from longshot.functions.documents import at, parse_document
 from longshot.functions.numbers import parse_price
 from longshot.functions.urls import ODDS
 from longshot.ingest.odds import MARKET_PATH, OUTCOME_KEYS, PRICE_OBJECTS
@@ -21,7 +21,6 @@ def bookmaker_quotes(documents: DataFrame) -> DataFrame:
     A misshapen entry nulls only its own prices. The rows of a match stay in the task that holds
     its document, so grouping them by match again needs no shuffle.
     """
-    accept_repeated_keys(documents.sparkSession)
     market = F.col("market")
     read_market = at(parse_document(F.col("odds_doc")), *MARKET_PATH, as_type=f"struct<{_MARKET}>")
     ids = (F.coalesce(F.map_keys(market[key]), F.array()) for key in PRICE_OBJECTS)

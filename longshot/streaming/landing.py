@@ -14,7 +14,6 @@ from longshot.session import concurrently, scratch_folder, settings_changed
 from longshot.sources.dataset import READ_OPTIONS, Dataset
 from longshot.sources.warehouse import Warehouse
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Without a watermark state only grows, so it belongs on disk rather than on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,14 +31,13 @@ class Landing:
 
     ``files_per_batch`` bounds a table's micro-batches. With an ``interval`` such as '5 minutes'
     jobs keep running; without one they catch up with what has landed and stop. Jobs that keep
-    state spread it over at most ``state_partitions``, a number fixed at their first start.
+    state spread it over the shuffle partitions that the session has at their first start.
     """
 
     spark: SparkSession
     folders: Mapping[str, str]
     files_per_batch: Mapping[str, int] = field(default_factory=dict)
     interval: str | None = None
-    state_partitions: int | None = None
     file_format: str = "parquet"
 
     @classmethod
@@ -59,21 +57,16 @@ class Landing:
         the shared folder as several files, split by arrival number.
         """
 
-        def land(name: str) -> tuple[str, int, int]:
+        def land(name: str) -> tuple[str, int]:
             rows, folder = data.table(name), data.path(name)
             files, splits = len(rows.inputFiles()), max(1, rows.rdd.getNumPartitions())
             if files < batches or data.file_format != "parquet":
                 folder, files = scratch_folder(data.spark, "landing"), batches * splits
                 rows.repartitionByRange(files, rows.columns[0]).write.parquet(folder)
-            return folder, math.ceil(files / batches), splits
-
-        folders, limits, splits = zip(*concurrently(*(partial(land, name) for name in tables)))
-        return cls(
-            data.spark,
-            dict(zip(tables, folders)),
-            dict(zip(tables, limits)),
-            state_partitions=2 * max(splits),
-        )
+            return folder, math.ceil(files / batches)
+
+        folders, limits = zip(*concurrently(*(partial(land, name) for name in tables)))
+        return cls(data.spark, dict(zip(tables, folders)), dict(zip(tables, limits)))
 
     def stream(self, name: str) -> DataFrame:
         """A landed table as a stream with its declared schema."""
@@ -105,12 +98,7 @@ class Landing:
         self, job: str, updates: DataFrame, warehouse: Warehouse, apply: Callable[[DataFrame], None]
     ) -> StreamingQuery:
         """``start`` for a streaming aggregation. The session's own state settings prevail."""
-        with _STARTING, settings_changed(self.spark, self._state_settings()):
-            return self.start(job, updates, warehouse, apply)
-
-    def _state_settings(self) -> dict[str, str]:
-        conf = self.spark.conf
-        settings = {key: conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
-        if self.state_partitions and self.state_partitions < int(conf.get(_SHUFFLE_PARTITIONS)):
-            settings[_SHUFFLE_PARTITIONS] = str(self.state_partitions)
-        return settings
+        with _STARTING:
+            state = {key: self.spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+            with settings_changed(self.spark, state):
+                return self.start(job, updates, warehouse, apply)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from longshot.facts.matches import flagged_matches, label_totals, round_totals
+from longshot.facts.matches import counted_matches, label_totals, round_totals
+from longshot.functions.urls import ODDS as ODDS_KIND
 from longshot.ingest import listings, odds, payloads
+from longshot.operators.keyed import attach
 from longshot.plans.fixtures import fold_responses
 from longshot.plans.odds import apply_changes, batch_changes, upsert_batches
 from longshot.schemas import INT, LONG, ODDS, TEAMS, TEXT, struct_of
@@ -43,7 +45,7 @@ def round_totals_table(warehouse: Warehouse) -> KeyedTable:
 
 
 def _count_rounds(stored_odds: DataFrame, fixtures: DataFrame, rules: Rules) -> DataFrame:
-    return round_totals(label_totals(flagged_matches(stored_odds, fixtures, rules)))
+    return round_totals(label_totals(counted_matches(stored_odds, fixtures, rules)))
 
 
 def load_fixtures(
@@ -63,20 +65,32 @@ def upsert_odds(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
 def extract_odds(landing: Landing, warehouse: Warehouse, site: OddsSite) -> StreamingQuery:
     """Build odds records from listing pages and payloads, whichever lands first.
 
-    The two streams are not joined but aggregated together, so the state is one link and two
-    documents per URL however often it is visited. A match that becomes dropped loses its record.
+    The two streams are not joined but aggregated together, so the state is one link and the
+    summaries of two documents per URL, however often it is visited. A match that becomes dropped
+    loses its record.
     """
     links = listings.extract_match_links(landing.stream("listing_pages"), site.base_url)
     link = F.struct(*listings.LINK_ORDER, *_SEASON, *TEAMS).alias("link")
+    is_odds, text = F.col("kind") == ODDS_KIND, F.col("plaintext")
+    documents = payloads.documents(landing.stream("payloads"), site.secret).select(
+        "match_url",
+        "seq",
+        F.when(is_odds, text).alias("odds_doc"),
+        F.when(~is_odds, text).alias("score_doc"),
+    )
+    newest = (
+        F.max_by(kind, F.when(F.isnotnull(kind), F.col("seq"))).alias(kind)
+        for kind in ("odds", "score")
+    )
     latest = (
-        payloads.documents(landing.stream("payloads"), site.secret)
+        odds.summarize(documents, site.bookmaker)
         .unionByName(links.select("match_url", link), allowMissingColumns=True)
         .groupBy("match_url")
-        .agg(F.max("link").alias("link"), *payloads.newest_documents())
+        .agg(F.max("link").alias("link"), *newest)
         .where(F.isnotnull("link"))
-        .select("match_url", "link.*", *payloads.DOCUMENT_COLUMNS)
+        .select("match_url", "link.*", "odds", "score")
     )
-    matches = odds.with_ids(odds.classify(latest, site.bookmaker), site.bookmaker)
+    matches = odds.with_ids(odds.classify_summaries(latest), site.bookmaker)
 
     def revise(stored: DataFrame, changed: DataFrame) -> DataFrame:
         return stored.join(changed, "match_url", "anti").unionByName(odds.odds_records(changed))
@@ -96,20 +110,19 @@ def keep_round_totals(
     """
     odds_table, totals = warehouse.odds, round_totals_table(warehouse)
     if not totals.exists():
-        totals.replace(_count_rounds(odds_table.read(), warehouse.fixtures.read(), rules))
+        totals.rewrite(lambda _: _count_rounds(odds_table.read(), warehouse.fixtures.read(), rules))
 
-    def recount(seasons: DataFrame, new_odds: DataFrame) -> None:
+    def recount(changes: DataFrame, replaced: DataFrame, new_odds: DataFrame) -> None:
         def replace_seasons(old_totals: DataFrame, affected: DataFrame) -> DataFrame:
             fixtures = warehouse.fixtures.read_parts_of(affected)
-            counted = _count_rounds(new_odds.join(affected, _SEASON, "semi"), fixtures, rules)
+            counted = _count_rounds(attach(new_odds, affected, _SEASON, "semi"), fixtures, rules)
             return old_totals.join(affected, _SEASON, "anti").unionByName(counted)
 
+        seasons = replaced.select(*_SEASON).union(changes.select(*_SEASON)).distinct()
         totals.merge(seasons, replace_seasons)
 
     def apply(batch: DataFrame) -> None:
         changes = materialize(batch_changes(batch))
-        left = odds_table.read().join(changes, "id", "semi")
-        seasons = left.select(*_SEASON).union(changes.select(*_SEASON)).distinct()
-        odds_table.merge(changes, apply_changes, partial(recount, seasons), are_stored=True)
+        odds_table.merge(changes, apply_changes, partial(recount, changes), are_stored=True)
 
     return landing.start("round_totals", landing.stream("odds_batches"), warehouse, apply)

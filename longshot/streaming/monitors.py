@@ -23,6 +23,8 @@ from longshot.sources.warehouse import Warehouse
 from longshot.streaming.landing import Landing
 from longshot.streaming.repeats import without_repeats
 
+FINDINGS = ("decode_health", "price_alerts", "capture_visits", "uncaptured_links")
+
 HOUR = 3600
 # An hour raises an alert when at least this many of its feeds fail, and one in this many.
 ALERT_FAILURES = 5
@@ -100,6 +102,13 @@ def monitor_table(warehouse: Warehouse, name: str) -> KeyedTable:
     return warehouse.keyed_table(f"monitors/{name}", _LAYOUTS[name])
 
 
+def findings(warehouse: Warehouse, name: str) -> DataFrame:
+    """What one of the ``FINDINGS`` holds now. Visits are put together as they are read."""
+    if name == "capture_visits":
+        return visits(monitor_table(warehouse, "capture_slots").read())
+    return monitor_table(warehouse, name).read()
+
+
 def _keep(name: str, totals: DataFrame, landing: Landing, warehouse: Warehouse) -> StreamingQuery:
     """Mirror a streaming aggregation in a table."""
     table = monitor_table(warehouse, name)
@@ -214,7 +223,7 @@ def watch_links(landing: Landing, warehouse: Warehouse, base_url: str) -> Stream
         batch = materialize(batch)
         answers = batch.where(F.isnotnull("kind"))
         answered.merge(_hours_of(answers), lambda old, new: _fold_hours(old.unionByName(new)))
-        woken = queue.read().join(answers, "match_url", "semi")
+        woken = links_to(queue.read(), answers)
         to_check = (
             batch.where(F.isnull("kind")).select(*link).union(woken.select(*link)).distinct()
         ).withColumn("hour_start", slot_start(F.col("fetched_at"), HOUR))
@@ -224,6 +233,11 @@ def watch_links(landing: Landing, warehouse: Warehouse, base_url: str) -> Stream
     return landing.start("uncaptured_links", events, warehouse, apply)
 
 
+def links_to(links: DataFrame, captured: DataFrame) -> DataFrame:
+    """The links to the URLs of some payloads, however many of those share one."""
+    return attach(links, captured.select("match_url").distinct(), ["match_url"], "semi")
+
+
 def _hours_of(answers: DataFrame) -> DataFrame:
     captured_at = F.col("captured_at")
     hour = slot_start(captured_at, HOUR)

@@ -7,74 +7,76 @@ Each replays the folder's landed tables in several micro-batches into a new ware
 from pyspark.sql import DataFrame, SparkSession
 
 from longshot.defaults import SITE
-from longshot.settings import OddsSite, Secret
-from longshot.sources.dataset import Dataset
+from longshot.settings import STANDARD_RULES, OddsSite, Rules, Secret
+from longshot.sources.dataset import Dataset, Source
 from longshot.sources.warehouse import Warehouse
 from longshot.streaming import loads, monitors
 from longshot.streaming.landing import Landing
 
 
-def _replay(spark: SparkSession, data_dir: str, *tables: str) -> tuple[Landing, Warehouse]:
-    data = Dataset(spark, data_dir)
+def _replay(spark: SparkSession, source: Source, *tables: str) -> tuple[Landing, Warehouse]:
+    data = Dataset.of(spark, source)
     return Landing.replay(data, *tables), Warehouse.trial(data)
 
 
-def stream_load_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_fixtures(spark: SparkSession, source: Source, time_zone: str = "UTC") -> DataFrame:
     """The fixtures table after the feed responses have been streamed into it."""
-    landing, warehouse = _replay(spark, data_dir, "fixture_responses")
-    aliases = Dataset(spark, data_dir).team_aliases
-    loads.load_fixtures(landing, aliases, warehouse).awaitTermination()
+    landing, warehouse = _replay(spark, source, "fixture_responses")
+    aliases = Dataset.of(spark, source).team_aliases
+    loads.load_fixtures(landing, aliases, warehouse, time_zone).awaitTermination()
     return warehouse.fixtures.read()
 
 
-def stream_upsert_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_odds(spark: SparkSession, source: Source) -> DataFrame:
     """The odds table after the batches of records have been streamed into it."""
-    landing, warehouse = _replay(spark, data_dir, "odds_batches")
+    landing, warehouse = _replay(spark, source, "odds_batches")
     loads.upsert_odds(landing, warehouse).awaitTermination()
     return warehouse.odds.read()
 
 
-def stream_extract_odds(spark: SparkSession, data_dir: str, site: OddsSite = SITE) -> DataFrame:
+def stream_extract_odds(spark: SparkSession, source: Source, site: OddsSite = SITE) -> DataFrame:
     """One odds record per linked match, built from the streams of pages and payloads."""
-    landing, warehouse = _replay(spark, data_dir, "listing_pages", "payloads")
+    landing, warehouse = _replay(spark, source, "listing_pages", "payloads")
     loads.extract_odds(landing, warehouse, site).awaitTermination()
     return loads.records_table(warehouse).read()
 
 
-def stream_round_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_round_totals(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Surprises and favourite wins per round, kept current through corrections to the odds."""
-    landing, warehouse = _replay(spark, data_dir, "odds_batches")
-    loads.keep_round_totals(landing, warehouse).awaitTermination()
+    landing, warehouse = _replay(spark, source, "odds_batches")
+    loads.keep_round_totals(landing, warehouse, rules).awaitTermination()
     return loads.round_totals_table(warehouse).read()
 
 
 def stream_decode_health(
-    spark: SparkSession, data_dir: str, secret: Secret = SITE.secret
+    spark: SparkSession, source: Source, secret: Secret = SITE.secret
 ) -> DataFrame:
     """The hourly share of undecodable feeds, with an alert where it is high."""
-    landing, warehouse = _replay(spark, data_dir, "payloads")
+    landing, warehouse = _replay(spark, source, "payloads")
     monitors.watch_decoding(landing, warehouse, secret).awaitTermination()
-    return monitors.monitor_table(warehouse, "decode_health").read()
+    return monitors.findings(warehouse, "decode_health")
 
 
 def stream_uncaptured_links(
-    spark: SparkSession, data_dir: str, base_url: str = SITE.base_url
+    spark: SparkSession, source: Source, base_url: str = SITE.base_url
 ) -> DataFrame:
     """The queue of listed matches whose odds or score did not follow within an hour."""
-    landing, warehouse = _replay(spark, data_dir, "listing_pages", "payloads")
+    landing, warehouse = _replay(spark, source, "listing_pages", "payloads")
     monitors.watch_links(landing, warehouse, base_url).awaitTermination()
-    return monitors.monitor_table(warehouse, "uncaptured_links").read()
+    return monitors.findings(warehouse, "uncaptured_links")
 
 
-def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """One alert per match and outcome whose price has shortened by a tenth since opening."""
-    landing, warehouse = _replay(spark, data_dir, "odds_batches")
+    landing, warehouse = _replay(spark, source, "odds_batches")
     monitors.watch_prices(landing, warehouse).awaitTermination()
-    return monitors.monitor_table(warehouse, "price_alerts").read()
+    return monitors.findings(warehouse, "price_alerts")
 
 
-def stream_capture_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_capture_visits(spark: SparkSession, source: Source) -> DataFrame:
     """Captured responses grouped into page visits, showing which brought both documents."""
-    landing, warehouse = _replay(spark, data_dir, "payloads")
+    landing, warehouse = _replay(spark, source, "payloads")
     monitors.watch_visits(landing, warehouse).awaitTermination()
-    return monitors.visits(monitors.monitor_table(warehouse, "capture_slots").read())
+    return monitors.findings(warehouse, "capture_visits")

@@ -96,7 +96,6 @@ def test_an_instant_with_a_zone_becomes_utc(check):
 
 
 def test_a_document_is_one_whole_json_value(spark, check):
-    documents.accept_repeated_keys(spark)
     broken = [
         '{"a":1} x', '{"a":1}{"a":1}', '{"a":1}]', '{"a":1},0]', "{'a':1}", '{"a":1', "", None
     ]

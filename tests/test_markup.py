@@ -54,6 +54,12 @@ def test_links(html, links):
     assert match_links(html) == links
 
 
+def test_entities_of_any_length_are_decoded():
+    title = f"&#{'0' * 5000}65;&#x{'0' * 70}e9&#{'9' * 5000};&CounterClockwiseContourIntegral;"
+    (link,) = match_links(f'<p class="hover:bg-[#f9e9cc]"><a href="/" title="{title}"></a></p>')
+    assert link[2] == "Aé\ufffd∳"
+
+
 def test_page_count():
     entries = [("pagination-link on", "12"), ("pagination-link", "99999"), ("size-link", "50")]
     pager = "".join(f'<a class="{kind}" data-number="{number}">' for kind, number in entries)

@@ -5,6 +5,7 @@ import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from longshot import cli
 from longshot.defaults import RUN_TIME, SITE
@@ -15,7 +16,7 @@ from longshot.sources.warehouse import REJECTED_FIXTURES, Warehouse
 from longshot.streaming import loads, monitors
 from longshot.streaming.landing import Landing
 from tests.support import by_hand
-from tests.support.compare import assert_same_rows, tuples_of
+from tests.support.compare import assert_columns_of, assert_same_rows, tuples_of
 from tests.support.tables import batch_record, defined_rows, fixture, odds, read_rows, write_table
 
 
@@ -78,10 +79,10 @@ def test_a_job_ends_right_whatever_befalls_it(
         patch.setattr(KeyedTable, "merge", merge_and_crash)
         land_and_run("second", slice(1, None, 2), days_old=30)
     start(landing, warehouse).awaitTermination()
-    versions = table_of(warehouse).versions()
+    version = table_of(warehouse).version_number()
     land_and_run("empty", slice(0))
 
-    assert table_of(warehouse).versions() == versions
+    assert table_of(warehouse).version_number() == version
     result = table_of(warehouse).read()
     if name == "stream_capture_visits":
         result = monitors.visits(result)
@@ -122,6 +123,29 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, small_dir):
     assert len(sizes) == 4 and sum(sizes) == data.payloads.count()
 
 
+def test_state_is_spread_over_the_sessions_partitions_and_holds_no_documents(spark, small_dir):
+    data = Dataset(spark, small_dir)
+    landing = Landing.replay(data, "listing_pages", "payloads", batches=1)
+    warehouse = Warehouse.trial(data)
+    job = loads.extract_odds(landing, warehouse, SITE)
+    job.awaitTermination()
+    (state,) = job.lastProgress.stateOperators
+    assert state.numShufflePartitions == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    kept = spark.read.format("statestore").load(warehouse.path("streams/extract_odds"))
+    assert 0 < kept.select(F.max(F.length(F.to_json("value")))).first()[0] < 1000
+
+
+def test_the_command_line_gives_visits_not_their_slots(spark, small_dir, tmp_path):
+    captured = read_rows(small_dir, "payloads")
+    write_table(tmp_path / "payloads.parquet/0.parquet", "payloads", captured)
+    locations = ["--data", str(tmp_path), "--warehouse", f"{tmp_path}/warehouse"]
+    for command in ("stream", "monitor"):
+        cli.main([command, "capture-visits", *locations, "--output", f"{tmp_path}/{command}"])
+        visits = spark.read.parquet(f"{tmp_path}/{command}")
+        assert_columns_of("stream_capture_visits", visits)
+        assert_same_rows(visits, defined_rows(small_dir, "stream_capture_visits"))
+
+
 def test_the_command_line_catches_up_with_a_landing_folder(spark, small_dir, tmp_path):
     records = read_rows(small_dir, "odds_batches")
     for part in range(2):
@@ -132,5 +156,5 @@ def test_the_command_line_catches_up_with_a_landing_folder(spark, small_dir, tmp
     locations = ["--data", str(tmp_path), "--warehouse", warehouse.folder]
     cli.main(["stream", "price-alerts", *locations, "--files-per-batch", "1"])
     alerts = monitors.monitor_table(warehouse, "price_alerts")
-    assert len(alerts.versions()) == 2
+    assert alerts.version_number() == 2
     assert_same_rows(alerts.read(), defined_rows(small_dir, "stream_price_alerts"))
