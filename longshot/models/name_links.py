@@ -9,6 +9,8 @@ from longshot.functions.names import fold, jaccard, trigrams
 from longshot.ingest.fixtures import check_fixture_records, flatten_fixtures, normalize_team_names
 from longshot.models.features import learn_chance
 from longshot.operators.keyed import attach, latest_per_key, never_broadcast
+from longshot.operators.overlaps import Crowds, overlaps
+from longshot.operators.reshape import with_computed
 from longshot.quality.names import MEETING, look_alikes, meetings
 from longshot.schemas import PAIRING
 from longshot.session import concurrently, materialize
@@ -79,50 +81,53 @@ def _places(fixtures: DataFrame, odds: DataFrame, aliases: DataFrame) -> DataFra
 
 
 def _candidates(places: DataFrame, names: DataFrame) -> DataFrame:
-    """Candidate pairs with their evidence.
+    """Candidate pairs with their evidence, from the exact number of meetings that each shares.
 
-    At a meeting, each name is paired with the other source's most used name there, not with all
-    of them, so a placeholder opponent shared by thousands of matches costs no more than they do.
+    Where both sources have several names at a meeting, it cannot tell which is which. It then
+    counts in full for names that also look alike, and for others by the chance of a right guess.
     """
-    on_site, name = F.col("on_site"), F.col("name")
-    leaders = (
-        attach(places, names, ["name"])
-        .groupBy("meeting")
-        .agg(
-            F.max_by(name, F.when(~on_site, F.struct("in_fixtures", name))).alias("fixture_name"),
-            F.max_by(name, F.when(on_site, F.struct("in_odds", name))).alias("odds_name"),
-        )
-        .dropna()
-    )
-    met = (
-        attach(places, never_broadcast(leaders), ["meeting"], "inner")
-        .groupBy(
-            F.when(on_site, F.col("fixture_name")).otherwise(name).alias("fixture_name"),
-            F.when(on_site, name).otherwise(F.col("odds_name")).alias("odds_name"),
-        )
-        .agg(
-            F.count_if(~on_site).alias("fixture_name_met"),
-            F.count_if(on_site).alias("odds_name_met"),
-        )
-    )
+    on_site = F.col("on_site")
     in_feed, in_odds = (names.where(F.col(count) > 0) for count in ("in_fixtures", "in_odds"))
-    met, alike = concurrently(
-        lambda: materialize(met), lambda: materialize(look_alikes(in_feed, in_odds, _LOOK_ALIKE))
+    sources = (places.where(own).select("name", "meeting", F.lit(1)) for own in (~on_site, on_site))
+    shared, alike = concurrently(
+        lambda: overlaps(*sources), lambda: materialize(look_alikes(in_feed, in_odds, _LOOK_ALIKE))
     )
-
-    pairs = met.join(alike.select(*_PAIR), _PAIR, "full")
-    for side in _PAIR:
-        all_meetings = met.groupBy(side).agg(F.sum(f"{side}_met").alias(f"{side}_all"))
-        pairs = attach(pairs, all_meetings, [side])
-    shares = (F.try_divide(f"{side}_met", f"{side}_all") for side in _PAIR)
-    could_meet = F.isnotnull("fixture_name_all") & F.isnotnull("odds_name_all")
-    return pairs.select(
-        *_PAIR,
-        jaccard(*(trigrams(fold(F.col(side))) for side in _PAIR)).alias("spelling"),
-        F.when(could_meet, F.greatest(*shares, F.lit(0.0))).alias("schedule"),
+    singled_out = _singled_out(shared.crowds) if shared.crowds else []
+    pairs = shared.including(alike.select(*_PAIR).toDF("left", "right"), *singled_out)
+    pairs = pairs.toDF(*_PAIR, "shared")
+
+    rivals = F.least(F.count_if(on_site), F.count_if(~on_site)).alias("rivals")
+    common = places.groupBy("meeting").agg(rivals).where(F.col("rivals") > 0)
+    record = F.struct(F.count("*").alias("meetings"), F.avg(1 / F.col("rivals")).alias("clarity"))
+    attended = attach(places, never_broadcast(common), ["meeting"], "inner")
+    records = materialize(attended.groupBy("name", on_site).agg(record.alias("record")))
+    for side, own in zip(_PAIR, (~on_site, on_site)):
+        own_records = records.where(own).select("name", "record").toDF(side, f"{side}_record")
+        pairs = attach(pairs, own_records, [side])
+
+    both = [F.col(f"{side}_record") for side in _PAIR]
+    rarer = F.when(both[0].isNotNull() & both[1].isNotNull(), F.least(*both))
+    weight = F.when(F.col("spelling") >= _LOOK_ALIKE, 1.0).otherwise(rarer["clarity"])
+    spelling = jaccard(*(trigrams(fold(F.col(side))) for side in _PAIR))
+    return with_computed(pairs, spelling=spelling).select(
+        *_PAIR, "spelling", (weight * F.col("shared") / rarer["meetings"]).alias("schedule")
     )
 
 
+def _singled_out(crowds: Crowds) -> list[DataFrame]:
+    """Pairs from crowded meetings in which one name has a schedule there that no other has."""
+
+    def named(pairs: DataFrame, side: str, if_alone: bool) -> DataFrame:
+        names, profile = getattr(crowds, side), f"{side}_profile"
+        if if_alone:
+            sizes = names.groupBy(profile).agg(F.min(side).alias(side), F.count("*").alias("size"))
+            names = sizes.where(F.col("size") == 1)
+        return pairs.join(names, profile)
+
+    orders = (("left", "right"), ("right", "left"))
+    return [named(named(crowds.between, lone, True), other, False) for lone, other in orders]
+
+
 def _labelled(pairs: DataFrame, names: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add the odds name's use ``in_odds``, and ``same_club`` where that is known.
 

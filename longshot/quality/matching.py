@@ -19,7 +19,7 @@ def unmatched_odds(odds: DataFrame, fixtures: DataFrame) -> DataFrame:
     A name is known if any fixture of that season has it, in whichever league.
     """
     names = fixtures.select("season", F.explode(F.array(*TEAMS)).alias("name")).distinct()
-    orphans = odds.join(never_broadcast(fixtures), finest_first(PAIRING), "anti")
+    orphans = attach(odds, never_broadcast(fixtures.select(*PAIRING).distinct()), PAIRING, "anti")
     for team in TEAMS:
         known = names.select("season", F.col("name").alias(team), F.lit(1).alias(f"{team}_seen"))
         orphans = attach(orphans, known, ["season", team])

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longshot.functions.names import fold, trigrams
-from longshot.operators.keyed import attach, latest_per_key, never_broadcast
+from longshot.operators.keyed import attach, never_broadcast
+from longshot.operators.overlaps import Crowds, overlaps
 from longshot.operators.reshape import stack
 from longshot.operators.similarity import similar_sets
 from longshot.schemas import PAIRING, TEAMS
@@ -28,34 +29,28 @@ def suggest_aliases(odds: DataFrame, fixtures: DataFrame) -> DataFrame:
     A fixture and an odds row that both lack a partner, but share a day and one club, vote that
     their other clubs are the same.
 
-    Names are not paired up at an alias's most crowded meeting, where a placeholder date or club
-    may gather any number of them. Of the teams that get votes only there, just that meeting's
-    commonest can win; the other teams look up their votes from there.
+    Names are not paired up at crowded meetings, where a placeholder date or club may gather any
+    number of them. Of the teams that get votes only there, just the best can win.
     """
     aliases, teams = concurrently(
         lambda: _orphan_names(fixtures, odds, "date", "alias"),
         lambda: _orphan_names(odds, fixtures, "closing_time", "team"),
     )
-    crowds = teams.groupBy("meeting").agg(F.sum("team_rows").alias("crowd"), _leader("team_rows"))
-    voters = attach(aliases, crowds, ["meeting"], "inner")
-    all_votes = F.sum(F.col("alias_rows") * F.col("crowd"))
-    crowded = materialize(latest_per_key(voters, ["alias"], ["crowd"], all_votes=all_votes))
-
-    votes = F.col("alias_rows") * F.coalesce("team_rows", F.lit(0))
-    candidates = (
-        aliases.join(crowded, ["alias", "meeting"], "anti")
-        .join(teams, "meeting")
-        .select("alias", "team", votes.alias("votes"))
-        .union(crowded.select("alias", "team", F.lit(0)))
-        .groupBy("alias", "team")
-        .agg(F.sum("votes").alias("votes"))
-    )
-    return (
-        attach(attach(candidates, crowded.drop("team"), ["alias"]), teams, ["meeting", "team"])
-        .withColumn("votes", F.col("votes") + votes)
-        .groupBy("alias")
-        .agg(_leader("votes"), *(F.max(name).alias(name) for name in ("votes", "all_votes")))
-    )
+    shared = overlaps(aliases, teams)
+    votes = shared.including(*([_best_in_crowds(shared.crowds)] if shared.crowds else []))
+    winners = votes.groupBy("left").agg(_leader("overlap"), F.max("overlap"))
+
+    present = teams.groupBy("meeting").agg(F.sum("team_rows").alias("present"))
+    all_votes = F.sum(F.col("alias_rows") * F.col("present")).alias("all_votes")
+    totals = attach(aliases, present, ["meeting"], "inner").groupBy("alias").agg(all_votes)
+    return winners.toDF("alias", "team", "votes").join(totals, "alias")
+
+
+def _best_in_crowds(crowds: Crowds) -> DataFrame:
+    firsts = crowds.right.groupBy("right_profile").agg(F.min("right").alias("right"))
+    named = attach(crowds.between, firsts, ["right_profile"])
+    best = named.groupBy("left_profile").agg(_leader("in_crowds"))
+    return attach(crowds.left, best, ["left_profile"], "inner")
 
 
 def _orphan_names(rows: DataFrame, others: DataFrame, time: str, name: str) -> DataFrame:
@@ -67,7 +62,7 @@ def _orphan_names(rows: DataFrame, others: DataFrame, time: str, name: str) -> D
 
 
 def _leader(count: str) -> Column:
-    return F.min_by("team", F.struct(-F.col(count), "team")).alias("team")
+    return F.min_by("right", F.struct(-F.col(count), "right")).alias("right")
 
 
 def team_names(odds: DataFrame, fixtures: DataFrame) -> DataFrame:

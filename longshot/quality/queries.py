@@ -7,91 +7,93 @@ from longshot.ingest import batches
 from longshot.ingest.fixtures import extract_fixtures
 from longshot.quality import captures, history, matching, names, schedules
 from longshot.schemas import PAIRING
-from longshot.settings import OddsSite
-from longshot.sources.dataset import Dataset
+from longshot.settings import STANDARD_RULES, OddsSite, Rules
+from longshot.sources.dataset import Dataset, Source
 from longshot.sources.warehouse import Warehouse
 
 
-def unmatched_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_odds(spark: SparkSession, source: Source) -> DataFrame:
     """The odds rows that silently lose their round because no fixture fits, and why."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return matching.unmatched_odds(data.odds_without_scores, data.fixtures)
 
 
-def odds_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def odds_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """How many played fixtures of each season have odds fit for analysis, to plan backfills."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return matching.odds_coverage(data.odds, data.fixtures)
 
 
-def resolve_repeated_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_repeated_pairings(spark: SparkSession, source: Source) -> DataFrame:
     """Each odds row's one fixture, the nearest in time, even where a pairing repeats."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     odds = data.odds_without_scores.select("id", *PAIRING, "closing_time")
     resolved = matching.with_nearest_fixture(odds, data.fixtures, "league")
     return resolved.select("id", "candidates", "league", "round", "date")
 
 
-def reconcile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_scores(spark: SparkSession, source: Source) -> DataFrame:
     """The matches where the odds site's score and the fixture feed's goals disagree."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return matching.score_disagreements(data.odds, data.fixtures)
 
 
-def duplicate_odds_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_odds_records(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """The surplus ids of matches that are stored more than once, and so count twice per round."""
-    return matching.duplicate_records(Dataset(spark, data_dir).odds)
+    return matching.duplicate_records(Dataset.of(spark, source).odds, rules)
 
 
-def swapped_side_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+def swapped_side_odds(spark: SparkSession, source: Source) -> DataFrame:
     """The odds rows with home and away exchanged, which count in the round of the return leg."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return matching.swapped_sides(data.odds_without_scores, data.fixtures)
 
 
-def audit_season_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_season_schedules(spark: SparkSession, source: Source) -> DataFrame:
     """Each league season's count of the schedule flaws that distort round and club tables."""
-    return schedules.audit_schedules(Dataset(spark, data_dir).fixtures)
+    return schedules.audit_schedules(Dataset.of(spark, source).fixtures)
 
 
-def fixture_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def fixture_change_log(spark: SparkSession, source: Source) -> DataFrame:
     """The added fixtures, moved kick-offs, results and corrections in the landed responses."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     sightings = extract_fixtures(data.fixture_responses, data.team_aliases)
     return history.fixture_changes(data.fixtures, sightings)
 
 
-def odds_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def odds_version_history(spark: SparkSession, source: Source) -> DataFrame:
     """Write and return the history of each match's latest prices and score."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     versions = history.odds_versions(data.odds, batches.clean(data.odds_batches))
     return Warehouse.trial(data).replace(history.ODDS_HISTORY, versions)
 
 
-def suggest_team_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_team_aliases(spark: SparkSession, source: Source) -> DataFrame:
     """Aliases proposed by unmatched fixtures and odds rows that share a day and an opponent."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return names.suggest_aliases(data.odds_without_scores, data.fixtures)
 
 
-def approx_similar_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_similar_team_names(spark: SparkSession, source: Source) -> DataFrame:
     """Look-alike odds names for fixture teams that never match. No qualifying pair is missed."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return names.similar_team_names(data.odds_without_scores, data.fixtures)
 
 
-def odds_capture_funnel(spark: SparkSession, data_dir: str, site: OddsSite = SITE) -> DataFrame:
+def odds_capture_funnel(spark: SparkSession, source: Source, site: OddsSite = SITE) -> DataFrame:
     """Where each competition and season loses matches between listing page and odds record."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return captures.capture_funnel(data.listing_pages, data.payloads, site)
 
 
-def approx_captured_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_captured_matches(spark: SparkSession, source: Source) -> DataFrame:
     """Write a sketch per day and estimate the matches captured daily, weekly and so far."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return captures.captured_matches(captures.update_sketches(data.payloads, Warehouse.trial(data)))
 
 
-def approx_hot_match_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hot_match_urls(spark: SparkSession, source: Source) -> DataFrame:
     """The few match URLs that take a hundredth or more of all captures."""
-    return captures.hot_match_urls(Dataset(spark, data_dir).payloads)
+    return captures.hot_match_urls(Dataset.of(spark, source).payloads)

@@ -1,17 +1,22 @@
 """Properties of the physical plans that only show at scale."""
 
 import re
+from datetime import datetime
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from longshot import catalog
 from longshot.defaults import SITE
+from longshot.operators import keyed, overlaps
 from longshot.operators.keyed import attach
 from longshot.operators.ordered import ordered_groups, running_sum
 from longshot.quality.names import suggest_aliases
 from longshot.session import settings_changed
-from tests.support.compare import tuples_of
+from longshot.streaming.monitors import links_to
+from tests.support.compare import assert_same_rows, tuples_of
+from tests.support.tables import defined_rows, fixture, odds
 
 QUERIES = catalog.queries()
 
@@ -119,19 +124,53 @@ def test_the_search_for_a_slice_does_not_multiply_in_the_plan(spark, tiny_tasks)
     assert plan_of(scanned).count("element_at") <= 2 * 13
 
 
-def test_a_crowded_meeting_brings_no_pairs_of_names(spark):
-    crowd, day = 30_000, F.lit("2025-08-15").cast("timestamp_ntz")
+def test_semi_and_anti_joins_get_distinct_keys(spark, small_dir, monkeypatch):
+    def right_side(frame):
+        node = frame._jdf.queryExecution().optimizedPlan()
+        while not re.match("Join Left(Semi|Anti)", node.simpleString(9)):
+            node = node.children().head()
+        return node.right().nodeName()
 
-    def against_a_placeholder(prefix, time):
-        return spark.range(crowd).select(
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 0)
+    rows = spark.range(9).select((F.col("id") % 3).cast("string").alias("match_url"))
+    assert right_side(keyed.KeySet(rows, 9).matching(rows)) == "Aggregate"
+    assert right_side(links_to(rows, rows)) == "Aggregate"
+    assert right_side(QUERIES["unmatched_odds"](spark, small_dir)) == "Aggregate"
+
+
+def test_crowded_meetings_bring_no_pairs_of_names(spark):
+    crowd = 30_000
+
+    def schedule(prefix, time):
+        """Every club meets a placeholder on three days, and every second one a club of its own."""
+        day = F.col("day")
+        rows = spark.range(crowd).withColumn("day", F.explode(F.lit([1, 2, 3, 4])))
+        return rows.where((day < 4) | (F.col("id") % 2 == 1)).select(
             F.lit("2025-2026").alias("season"),
-            F.lit("To be decided").alias("home_team"),
+            F.when(day < 4, "To be decided").otherwise(F.hex("id")).alias("home_team"),
             F.concat(F.lit(prefix), "id").alias("away_team"),
-            day.alias(time),
+            F.make_date(F.lit(2025), F.lit(8), day).cast("timestamp_ntz").alias(time),
         )
 
-    suggested = suggest_aliases(
-        against_a_placeholder("site ", "closing_time"), against_a_placeholder("feed ", "date")
+    suggested = suggest_aliases(schedule("site ", "closing_time"), schedule("feed ", "date"))
+    assert set(tuples_of(suggested)) == {
+        (f"feed {n}", f"site {n * (n % 2)}", 3 + n % 2, 3 * crowd + n % 2) for n in range(crowd)
+    }
+
+
+@pytest.mark.parametrize("few_names", [0, 2])
+def test_votes_stay_exact_whichever_meetings_count_as_crowded(dataset, monkeypatch, few_names):
+    monkeypatch.setattr(overlaps, "FEW_NAMES", few_names)
+    random = Random(few_names)
+
+    def draws(prefix):
+        for number in range(150):
+            day = datetime(2025, 8, int(random.paretovariate(0.7)) % 28 + 1)
+            yield number, random.choice("XY"), f"{prefix} {random.randrange(40)}", day
+
+    data = dataset(
+        fixtures=[fixture(home, away, n, date=day) for n, home, away, day in draws("feed")],
+        historical_odds=[odds(str(n), *pair, closing_time=day) for n, *pair, day in draws("site")],
     )
-    outcomes = suggested.groupBy("team", "votes", "all_votes").count()
-    assert tuples_of(outcomes) == [("site 0", 1, crowd, crowd)]
+    suggested = suggest_aliases(data.odds, data.fixtures)
+    assert_same_rows(suggested, defined_rows(data.folder, "suggest_team_aliases"))
