@@ -29,8 +29,10 @@ _QUARTILE_RANGE = 1.349
 _LEAST_SPREAD = 0.005
 # Margins are compared within this many equal bands of the favourite's chance.
 _FAVOURITE_BANDS = 20
-# A peer group of fewer records is judged by the norm of the largest group.
-_LEAST_PEERS = 20
+# Favourites under 45% share a band. Under a third there are only faults, which would set the norm.
+_LOWEST_BAND = 8
+# In each peer group's norm, the norm of all records weighs as much as this many of its own.
+_PRIOR_RECORDS = 3
 
 
 def suspicious_prices(
@@ -94,7 +96,8 @@ def _measured(rows: DataFrame, rules: Rules) -> DataFrame:
     measures = {"tilt": F.when(usable(*WIN_PRICES, *_CLOSING_WIN_PRICES), tilt)}
     measures["tilt_peers"] = is_final
     for snapshot, prices in SNAPSHOTS.items():
-        peers = 2 * F.floor(_FAVOURITE_BANDS / F.least(*prices)) + is_final
+        band = F.greatest(F.floor(_FAVOURITE_BANDS / F.least(*prices)), F.lit(_LOWEST_BAND))
+        peers = 2 * band + is_final
         measures[f"{snapshot}_margin"] = F.when(usable(*prices), F.ln(book_sum(prices)))
         measures[f"{snapshot}_margin_peers"] = F.when(usable(*prices), peers)
     surprise = is_surprise(rules.surprise_price).eqNullSafe(True).alias("is_surprise")
@@ -123,6 +126,7 @@ def _with_misfit(rows: DataFrame, trusted: DataFrame) -> DataFrame:
 def _with_norms(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add each measure's ``_norm``: its median and spread among the record's peers.
 
+    Both are shrunk towards their means over all records, the more the fewer peers there are.
     A measure has at most a few dozen peer groups, which bounds the window and the broadcast.
     """
     observations = stack(
@@ -132,15 +136,19 @@ def _with_norms(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], 1000)
     spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE, F.lit(_LEAST_SPREAD))
-    own = F.struct(quartiles[1].alias("median"), spread.alias("spread"))
-    commonest = F.max_by("norm", F.struct("records", "peers")).over(Window.partitionBy("measure"))
-    reliable = F.when(F.col("records") >= _LEAST_PEERS, F.col("norm")).otherwise(commonest)
+
+    def shrunk(name: str) -> Column:
+        records, everyone = F.col("records"), Window.partitionBy("measure")
+        overall = F.sum(records * F.col(name)).over(everyone) / F.sum(records).over(everyone)
+        weighed = records * F.col(name) + _PRIOR_RECORDS * overall
+        return (weighed / (records + _PRIOR_RECORDS)).alias(name)
+
     norms = materialize(
         rows.select(observations)
         .dropna()
         .groupBy("measure", "peers")
-        .agg(own.alias("norm"), F.count("*").alias("records"))
-        .withColumn("norm", reliable)
+        .agg(quartiles[1].alias("median"), spread.alias("spread"), F.count("*").alias("records"))
+        .withColumn("norm", F.struct(shrunk("median"), shrunk("spread")))
     )
     for measure in measures:
         by_peers = norms.where(F.col("measure") == measure).select("peers", "norm")

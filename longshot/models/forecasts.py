@@ -1,5 +1,6 @@
 """What opening prices foretell: surprises, closing prices and the real chance of each outcome."""
 
+import sys
 from functools import partial
 
 from pyspark.ml.regression import IsotonicRegression, LinearRegression
@@ -16,8 +17,9 @@ from longshot.session import concurrently, materialize
 from longshot.settings import STANDARD_RULES, Rules
 
 _CHANCE_RANGE = (1e-4, 1 - 1e-4)
-# A price that moves by more than a factor of e was mistyped; such rows teach nothing.
-_LARGEST_MOVE = 1.0
+# The scale of the Cauchy loss: a log move that is off by this much has half the weight.
+_USUAL_ERROR = 0.2
+_REWEIGHTINGS = 3
 _LOWEST_PRICE = 1.001
 
 
@@ -58,7 +60,8 @@ def predict_closing_prices(odds: DataFrame, from_season: str) -> DataFrame:
     """Where each opening price from ``from_season`` on will close, learned from earlier seasons.
 
     One linear regression per outcome predicts the log of the move from the three log prices and
-    the margin, which shrinks towards kick-off. A lost decimal point is restored first.
+    the margin, which shrinks towards kick-off. A lost decimal point is restored first. All settled
+    rows train it, under a Cauchy loss, by which a mistyped price pulls less the wilder it is.
     """
     mended = {f"{name}_price": price for name, price in zip(OUTCOMES, without_slip(OPENING))}
     features = {f"log_{name}": F.ln(name) for name in mended}
@@ -75,23 +78,29 @@ def predict_closing_prices(odds: DataFrame, from_season: str) -> DataFrame:
     settled = materialize(
         matches.where(is_past & F.col("is_settled")).withColumns(moves).select(*features, *moves)
     )
-    plausible = settled.where(F.greatest(*map(F.abs, moves)) < _LARGEST_MOVE)
-    examples = plausible.select(as_vector(list(features)), *moves)
+    has_examples = not settled.isEmpty()
 
     def learn_move(name: str) -> Column:
-        model = LinearRegression(labelCol=name, solver="normal", regParam=RIDGE).fit(examples)
-        return _clipped(linear_score(model, features), -_LARGEST_MOVE, _LARGEST_MOVE)
+        learner = LinearRegression(
+            labelCol=name, weightCol="weight", solver="normal", regParam=RIDGE
+        )
+        move = F.lit(0.0)
+        for _ in range(_REWEIGHTINGS):
+            weight = 1 / (1 + ((F.col(name) - move) / _USUAL_ERROR) ** 2)
+            examples = settled.select(as_vector(list(features)), name, weight.alias("weight"))
+            move = linear_score(learner.fit(examples), features)
+        return move
 
     predicted_moves = [F.lit(0.0)] * len(OUTCOMES)
-    if not examples.isEmpty():
+    if has_examples:
         predicted_moves = concurrently(*(partial(learn_move, name) for name in OUTCOMES))
-    return matches.where(~is_past & F.lit(not settled.isEmpty())).select(
+    return matches.where(~is_past & F.lit(has_examples)).select(
         "id",
         stack(
             outcome=OUTCOMES,
             opening_price=[F.col(price) for price in OPENING],
             predicted_price=[
-                F.greatest(F.col(price) * F.exp(move), F.lit(_LOWEST_PRICE))
+                _clipped(F.col(price) * F.exp(move), _LOWEST_PRICE, sys.float_info.max)
                 for price, move in zip(mended, predicted_moves)
             ],
             closing_price=[F.when(F.col("is_settled"), F.col(price)) for price in CLOSING],

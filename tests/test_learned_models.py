@@ -84,6 +84,14 @@ def test_price_forecasts_beat_the_opening_price_without_seeing_the_close(spark,
     assert_same_rows(blind.drop("closing_price"), rows_of(forecast), tolerance=1e-6)
 
 
+def test_even_very_large_moves_teach_the_price_model(dataset):
+    opening, closing = (2.0, 4.0, 4.0), (1.1, 16.0, 32.0)
+    past = [odds(f"m{n}", "A", "B", opening, (1, 0), closing, season="2020-2021") for n in range(5)]
+    data = dataset(historical_odds=[*past, odds("new", "A", "B", opening)])
+    forecast = forecasts.predict_closing_prices(data.odds, RUNNING_SEASON)
+    assert sorted(as_pandas(forecast).predicted_price) == pytest.approx(closing, rel=1e-3)
+
+
 def test_goal_forecasts_cover_every_later_fixture(spark, data_dir):
     forecast = queries.predict_goals(spark, data_dir)
     expectations = [f"expected_{name}" for name in GOALS]
@@ -175,6 +183,18 @@ def test_planted_faults_are_found_and_few_other_rows_are(dataset, sample_dir):
     assert len(reasons.keys() - planted.keys()) < 0.02 * len(stored)
 
 
+def test_scores_do_not_jump_with_the_size_of_a_peer_group(dataset):
+    def scores(peers):
+        common = [odds(f"c{n}", None, None, (2.0, 3.5, 3.5 + n / 1000)) for n in range(200)]
+        rare = [odds(f"r{n}", None, None, (1.1, 14.0, 30.0 + n / 100)) for n in range(peers - 1)]
+        data = dataset(historical_odds=[*common, *rare, odds("odd", None, None, (1.1, 4.0, 5.0))])
+        flagged = anomalies.suspicious_prices(data.odds, clean(data.odds_batches))
+        return dict(tuples_of(flagged, "id", "score"))
+
+    fewer, more = scores(19), scores(20)
+    assert fewer.keys() == {"odd"} and fewer == pytest.approx(more, rel=0.02)
+
+
 def test_suspicious_prices_list_each_record_once(spark, data_dir):
     flagged = tuples_of(queries.detect_suspicious_prices(spark, data_dir), "id", "seq", "reason")
     impossible = {
@@ -216,6 +236,28 @@ def test_withheld_aliases_are_learned_back(spark, sample_dir):
     assert all(home != away for _, home, away in pairings("fixtures", learned))
 
 
+@pytest.mark.parametrize("few_names", [1, 16])
+def test_two_rare_names_at_a_crowded_meeting_are_linked(dataset, monkeypatch, few_names):
+    monkeypatch.setattr("longshot.operators.overlaps.FEW_NAMES", few_names)
+    regulars = [("Rovers", "Wanderers", 1), ("Wanderers", "Rovers", 2)]
+    regulars += [(club, "To be decided", 3) for club in ("Rovers", "Wanderers")]
+
+    def schedule(rare_name):
+        for home, away, day in [*regulars, (rare_name, "To be decided", 3)]:
+            yield home, away, datetime(2025, 8, day)
+
+    data = dataset(
+        fixtures=[fixture(h, a, date=day) for h, a, day in schedule("Littleborough Athletic FC")],
+        historical_odds=[
+            odds(h + a, h, a, closing_time=day) for h, a, day in schedule("Littleborough Athletic")
+        ],
+    )
+    links = name_links.learn_name_links(data.fixtures, data.odds, data.team_aliases)
+    assert tuples_of(links, "alias", "team", "schedule") == [
+        ("Littleborough Athletic FC", "Littleborough Athletic", 1.0)
+    ]
+
+
 def test_learned_links_extend_the_known_aliases(spark, data_dir):
     links = tuples_of(queries.learn_team_name_links(spark, data_dir), "alias", "team")
     assert len(dict(links)) == len(links)
