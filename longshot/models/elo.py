@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from longshot.functions.matches import by_outcome, has_result, has_two_clubs
 from longshot.operators.components import connected_components
 from longshot.operators.keyed import attach, split_by_size
+from longshot.operators.reshape import union_all
 from longshot.schemas import GOALS, TEAMS
-from longshot.session import empty_frame, rows_per_task, save_step
+from longshot.session import rows_per_task, save_step
 
 _GAINS = "league string, club string, matches long, gain double"
 # Starting the jobs of one more period costs about as much as replaying this many full tasks.
 _PERIOD_OVERHEAD = 10
+# Each period writes the gains of its own clubs; this many of those tables are then summed up.
+_PERIODS_PER_TOTAL = 16
 
 
 @dataclass(frozen=True)
@@ -57,25 +60,23 @@ def _best_division(games: DataFrame) -> tuple[DataFrame, list[int]]:
     """The games with a ``period`` and a ``pool``, and the periods in order.
 
     Periods follow one another, and each takes as long as its largest pool plus a fixed overhead.
-    Shorter ones have smaller pools, so years give way to months, weeks or days where that pays.
-    The matches of one club can never be split, whatever the period.
+    Years are tried first. If their pools are large, they give way to the shortest of months, weeks
+    and days whose overhead is less than that cost. The matches of one club can never be split.
     """
     overhead = _PERIOD_OVERHEAD * rows_per_task(games.sparkSession)
     # Groups are drawn anew in summer; a year that spanned two draws would link them all.
     year = F.trunc(F.add_months("date", -6), "year")
-    divisions = [year, F.trunc("date", "month"), F.trunc("date", "week"), F.to_date("date")]
+    shorter = [F.trunc("date", "month"), F.trunc("date", "week"), F.to_date("date")]
     days = games.select(F.to_date("date").alias("date")).distinct()
-    period_counts = days.agg(*map(F.count_distinct, divisions)).first()
+    years, *periods = days.agg(*(F.collect_set(F.unix_date(p)) for p in (year, *shorter))).first()
 
-    least_cost, best = math.inf, None
-    for period, count in zip(divisions, period_counts):
-        if count * overhead < least_cost:
-            pooled = _pooled(games.withColumn("period", F.unix_date(period)))
-            sizes = pooled.groupBy("period", "pool").count()
-            largest = dict(sizes.groupBy("period").max("count").collect())
-            if (cost := count * overhead + sum(largest.values())) < least_cost:
-                least_cost, best = cost, (pooled, sorted(largest))
-    return best
+    by_year = _pooled(games.withColumn("period", F.unix_date(year)))
+    largest = by_year.groupBy("period", "pool").count().groupBy("period").max("count")
+    cost = sum(overhead + size for _, size in largest.collect())
+    for period, starts in reversed(list(zip(shorter, periods))):
+        if len(years) < len(starts) < cost / overhead:
+            return _pooled(games.withColumn("period", F.unix_date(period))), sorted(starts)
+    return by_year, sorted(years)
 
 
 def _pooled(games: DataFrame) -> DataFrame:
@@ -88,18 +89,19 @@ def _pooled(games: DataFrame) -> DataFrame:
 
 
 def _replay_by_period(games: DataFrame, periods: list[int], rules: EloRules) -> DataFrame:
-    gains = empty_frame(games.sparkSession, _GAINS)
+    def total(tables: list[DataFrame]) -> DataFrame:
+        by_club = union_all(games.sparkSession, tables, _GAINS).groupBy("league", "club")
+        return by_club.agg(F.sum("matches").alias("matches"), F.sum("gain").alias("gain"))
+
+    written = []
     for period in periods:
-        due = games.where(F.col("period") == period)
+        due, gains = games.where(F.col("period") == period), total(written).drop("matches")
         for team in TEAMS:
-            so_far = gains.select("league", "club", "gain").toDF("league", team, f"{team}_gain")
-            due = attach(due, so_far, ["league", team])
-        gains = save_step(
-            gains.unionByName(_replay(due.fillna(0.0), rules))
-            .groupBy("league", "club")
-            .agg(F.sum("matches").alias("matches"), F.sum("gain").alias("gain"))
-        )
-    return gains
+            due = attach(due, gains.toDF("league", team, f"{team}_gain"), ["league", team])
+        written.append(save_step(_replay(due.fillna(0.0), rules)))
+        if len(written) == _PERIODS_PER_TOTAL:
+            written = [save_step(total(written))]
+    return total(written)
 
 
 def _replay(games: DataFrame, rules: EloRules) -> DataFrame:

@@ -1,11 +1,15 @@
-"""Many sparse, symmetric, positive definite systems, solved by conjugate gradients."""
+"""Many sparse, symmetric, positive definite systems, solved by conjugate gradients.
+
+Each residual is scaled by its diagonal entry, so that unknowns with very different numbers of
+entries converge alike.
+"""
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longshot.operators.keyed import attach, split_by_size
@@ -34,9 +38,10 @@ def _solve_in_tasks(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
         row, column = (
             pc.index_in(system[name], diagonal["row"]).to_numpy() for name in ("row", "column")
         )
-        value = system["value"].to_numpy()
-        residual = direction = diagonal["target"].to_numpy()
-        solution, error = np.zeros(len(diagonal)), residual @ residual
+        value, scale = system["value"].to_numpy(), diagonal["value"].to_numpy()
+        residual = diagonal["target"].to_numpy()
+        solution, direction = np.zeros(len(diagonal)), residual / scale
+        error = residual @ direction
         enough = error * _TOLERANCE
         for _ in range(_MAX_STEPS):
             if error <= enough:
@@ -44,8 +49,8 @@ def _solve_in_tasks(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
             image = np.bincount(row, value * direction[column])
             stride = error / (direction @ image)
             solution, residual = solution + stride * direction, residual - stride * image
-            error, last_error = residual @ residual, error
-            direction = residual + error / last_error * direction
+            error, last_error = residual @ (residual / scale), error
+            direction = residual / scale + error / last_error * direction
         raise ArithmeticError("conjugate gradients did not converge")
 
     schema = entries.withColumn("solution", F.lit(None).cast("double")).schema
@@ -53,18 +58,23 @@ def _solve_in_tasks(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _solve_on_cluster(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each step writes one table: every unknown's state, with its direction's ``image`` under A."""
     unknown = [*keys, "row"]
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
-    diagonal = entries.where(F.col("row") == F.col("column"))
-    state = diagonal.withColumns(
-        {"solution": F.lit(0.0), "residual": F.col("target"), "direction": F.col("target")}
-    )
-    error = F.sum(residual * residual)
+    target, scale = F.col("target"), F.col("value")
+
+    def scaled_sum(product: Column) -> Column:
+        return F.sum(product / scale)
+
+    error = scaled_sum(residual * residual)
     stride = F.try_divide(error, F.sum(direction * image))
     # The next error follows from sums over this step, which saves a second pass for it.
-    next_error = error - 2 * stride * F.sum(residual * image) + stride**2 * F.sum(image * image)
-    is_open = error > F.sum(F.col("target") ** 2) * _TOLERANCE
+    change = stride**2 * scaled_sum(image * image) - 2 * stride * scaled_sum(residual * image)
+    is_open = error > scaled_sum(target * target) * _TOLERANCE
 
+    state = entries.where(F.col("row") == F.col("column")).withColumns(
+        {"solution": F.lit(0.0), "residual": target, "direction": target / scale}
+    )
     for _ in range(_MAX_STEPS):
         directions = state.select(*keys, F.col("row").alias("column"), direction)
         images = (
@@ -72,20 +82,18 @@ def _solve_on_cluster(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
             .groupBy(*unknown)
             .agg(F.sum(F.col("value") * direction).alias("image"))
         )
-        probed = materialize(state.join(images, unknown))
-        steps = materialize(
-            probed.groupBy(*keys).agg(
-                F.when(is_open, stride).otherwise(0.0).alias("stride"),
-                F.when(is_open, next_error / error).otherwise(0.0).alias("momentum"),
-            )
+        probed = save_step(state.join(images, unknown))
+        steps = probed.groupBy(*keys).agg(
+            F.when(is_open, stride).otherwise(0.0).alias("stride"),
+            F.when(is_open, 1 + change / error).otherwise(0.0).alias("momentum"),
         )
         if steps.where(F.col("stride") > 0).isEmpty():
-            return state.drop("residual", "direction")
-        state = save_step(
+            return probed.select(*entries.columns, "solution")
+        state = (
             attach(probed, steps, keys)
             .withColumn("solution", F.col("solution") + F.col("stride") * direction)
             .withColumn("residual", residual - F.col("stride") * image)
-            .withColumn("direction", residual + F.col("momentum") * direction)
+            .withColumn("direction", residual / scale + F.col("momentum") * direction)
             .select(*state.columns)
         )
     raise ArithmeticError("conjugate gradients did not converge")
