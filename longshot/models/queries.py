@@ -6,69 +6,105 @@ from pyspark.sql import DataFrame, SparkSession
 
 from longshot.defaults import GOALS_KNOWN_UNTIL, RUNNING_SEASON
 from longshot.ingest import batches
-from longshot.models import anomalies, elo, forecasts, goals, graphs, market, name_links, profiles
-from longshot.sources.dataset import Dataset
-
-
-def club_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+from longshot.models import (
+    anomalies,
+    elo,
+    forecasts,
+    goals,
+    graphs,
+    market,
+    name_links,
+    profiles,
+    projections,
+    significance,
+)
+from longshot.settings import STANDARD_RULES, Rules
+from longshot.sources.dataset import Dataset, Source
+
+
+def club_elo_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """Each club's Elo rating in each league, after all its results in time order."""
-    return elo.elo_ratings(Dataset(spark, data_dir).fixtures)
+    return elo.elo_ratings(Dataset.of(spark, source).fixtures)
 
 
-def market_club_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_club_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """The club strengths and home advantage that opening prices imply in each season."""
-    return market.market_ratings(Dataset(spark, data_dir).odds_without_scores)
+    return market.market_ratings(Dataset.of(spark, source).odds_without_scores)
 
 
-def giant_killer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def giant_killer_rank(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Giant killers, ranked so that felling a club that itself fells others counts more."""
-    return graphs.giant_killer_rank(Dataset(spark, data_dir).odds)
+    return graphs.giant_killer_rank(Dataset.of(spark, source).odds, rules)
+
+
+def fallen_giant_significance(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """How likely each club's number of surprises suffered is, if the opening prices were right."""
+    return significance.fall_significance(Dataset.of(spark, source).odds, rules)
 
 
-def club_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+def simulate_season_outcomes(
+    spark: SparkSession, source: Source, season: str = RUNNING_SEASON
+) -> DataFrame:
+    """Each club's expected final points and its chances of finishing first and last."""
+    return projections.project_season(Dataset.of(spark, source).fixtures, season)
+
+
+def club_pools(spark: SparkSession, source: Source) -> DataFrame:
     """The pools of clubs connected by matches, within which ratings can be compared."""
-    return graphs.club_pools(Dataset(spark, data_dir).fixtures)
+    return graphs.club_pools(Dataset.of(spark, source).fixtures)
 
 
 def predict_surprises(
-    spark: SparkSession, data_dir: str, from_season: str = RUNNING_SEASON
+    spark: SparkSession,
+    source: Source,
+    from_season: str = RUNNING_SEASON,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """The chance of a surprise in each match of the running season, learned from past ones."""
-    return forecasts.predict_surprises(Dataset(spark, data_dir).odds, from_season)
+    return forecasts.predict_surprises(Dataset.of(spark, source).odds, from_season, rules)
 
 
 def predict_goals(
-    spark: SparkSession, data_dir: str, known_until: datetime = GOALS_KNOWN_UNTIL
+    spark: SparkSession, source: Source, known_until: datetime = GOALS_KNOWN_UNTIL
 ) -> DataFrame:
     """Expected goals for later fixtures, from attack and defence in earlier results."""
-    return goals.expected_goals(Dataset(spark, data_dir).fixtures, known_until)
+    return goals.expected_goals(Dataset.of(spark, source).fixtures, known_until)
 
 
 def predict_closing_prices(
-    spark: SparkSession, data_dir: str, from_season: str = RUNNING_SEASON
+    spark: SparkSession, source: Source, from_season: str = RUNNING_SEASON
 ) -> DataFrame:
     """Where the running season's prices will close, to choose between betting early and late."""
-    return forecasts.predict_closing_prices(Dataset(spark, data_dir).odds, from_season)
+    return forecasts.predict_closing_prices(Dataset.of(spark, source).odds, from_season)
 
 
-def recalibrate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def recalibrate_prices(spark: SparkSession, source: Source) -> DataFrame:
     """A monotone curve from opening price to the real chance of each outcome."""
-    return forecasts.recalibrate_prices(Dataset(spark, data_dir).odds)
+    return forecasts.recalibrate_prices(Dataset.of(spark, source).odds)
 
 
-def cluster_club_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_club_seasons(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Club seasons in five profiles, by how they were priced, won and fell."""
-    return profiles.with_profiles(profiles.club_seasons(Dataset(spark, data_dir).odds))
+    return profiles.with_profiles(profiles.club_seasons(Dataset.of(spark, source).odds, rules))
 
 
-def detect_suspicious_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_suspicious_prices(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Stored and landed odds records with typing slips, swapped sides or abnormal drift."""
-    data = Dataset(spark, data_dir)
-    return anomalies.suspicious_prices(data.odds, batches.clean(data.odds_batches).distinct())
+    data = Dataset.of(spark, source)
+    records = batches.clean(data.odds_batches).distinct()
+    return anomalies.suspicious_prices(data.odds, records, rules=rules)
 
 
-def learn_team_name_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_team_name_links(spark: SparkSession, source: Source) -> DataFrame:
     """A learned alias table for both sources, to replace the one that is kept by hand."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     fixtures = name_links.feed_fixtures(data.fixtures, data.fixture_responses)
     return name_links.learn_name_links(fixtures, data.odds_without_scores, data.team_aliases)
