@@ -3,7 +3,7 @@
 import argparse
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import cached_property
 
@@ -11,21 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from longshot import catalog
 from longshot.ingest.listings import CRAWL_MODES, HISTORIC
-from longshot.plans import daily, fixtures, odds, publish, refresh
-from longshot.session import build_session
+from longshot.plans import daily, fixtures, leagues, odds, publish, refresh, replay, reports
+from longshot.session import CHECKPOINT_DIR, build_session
 from longshot.settings import STANDARD_RULES, Bookmaker, OddsSite, Rules, Secret
 from longshot.sources.dataset import READ_OPTIONS, Dataset
 from longshot.sources.jdbc import JdbcStore
 from longshot.sources.lookups import write_missing_lookups
 from longshot.sources.serving import FolderStore, ServingStore
+from longshot.sources.tables import Table
 from longshot.sources.warehouse import Warehouse
 from longshot.streaming import loads, monitors
 from longshot.streaming.landing import Landing
 
 # Secrets come from the environment, which keeps them out of process lists and shell histories.
 SITE_PASSWORD, SITE_SALT = "LONGSHOT_SITE_PASSWORD", "LONGSHOT_SITE_SALT"
+NEW_PASSWORD, NEW_SALT = "LONGSHOT_NEW_SITE_PASSWORD", "LONGSHOT_NEW_SITE_SALT"
 JDBC_LOGIN = {"user": "LONGSHOT_JDBC_USER", "password": "LONGSHOT_JDBC_PASSWORD"}
 
+_MONITORS = {name.replace("_", "-"): name for name in monitors.FINDINGS}
+_OPTION_SOURCES = {"secret": f"${SITE_PASSWORD} and ${SITE_SALT}", "league_key": "--league"}
+
 
 class Run:
     """The objects that the options describe. Each is built, and checked, only if it is used."""
@@ -35,7 +40,11 @@ class Run:
 
     @cached_property
     def spark(self) -> SparkSession:
-        return SparkSession.getActiveSession() or build_session()
+        return SparkSession.getActiveSession() or build_session(settings=self.spark_settings)
+
+    @property
+    def spark_settings(self) -> dict[str, str]:
+        return {CHECKPOINT_DIR: self.options.scratch} if self.options.scratch else {}
 
     @cached_property
     def data(self) -> Dataset:
@@ -56,9 +65,7 @@ class Run:
 
     @cached_property
     def secret(self) -> Secret:
-        if SITE_PASSWORD not in os.environ or SITE_SALT not in os.environ:
-            raise SystemExit(f"{self.options.command} needs ${SITE_PASSWORD} and ${SITE_SALT}")
-        return Secret(os.environ[SITE_PASSWORD], os.environ[SITE_SALT])
+        return self.secret_from(SITE_PASSWORD, SITE_SALT)
 
     @cached_property
     def site(self) -> OddsSite:
@@ -76,6 +83,26 @@ class Run:
     def landing(self) -> Landing:
         return Landing.of(self.data, self.options.files_per_batch, self.options.interval)
 
+    @cached_property
+    def tables(self) -> Dataset:
+        """What reports read: the warehouse's base tables, if there is one, and the landed ones."""
+        if not self.options.warehouse:
+            return self.data
+        landed = self.data if self.options.data else Dataset(self.spark, self.options.warehouse)
+        return self.warehouse.beside(landed)
+
+    @cached_property
+    def report_options(self) -> reports.ReportOptions:
+        given, secret = self.options, self.secret if SITE_PASSWORD in os.environ else None
+        return reports.ReportOptions(
+            given.base_url, secret, given.bookmaker, given.league, self.rules, given.time_zone
+        )
+
+    def secret_from(self, password: str, salt: str) -> Secret:
+        if password not in os.environ or salt not in os.environ:
+            raise SystemExit(f"{self.options.command} needs ${password} and ${salt}")
+        return Secret(os.environ[password], os.environ[salt])
+
     def required(self, name: str):
         value = getattr(self.options, name)
         if value is None:
@@ -112,9 +139,22 @@ def _load_odds(run: Run) -> None:
 
 
 def _run_league(run: Run) -> None:
-    """load and publish the odds of one --league"""
-    league_key = run.required("league")
-    odds.run_league(league_key, run.data, run.warehouse, run.time, run.site, run.store, run.time)
+    """load and publish the odds of one --league; several of these may run at once"""
+    keys = [run.required("league")]
+    leagues.run_leagues(run.data, run.warehouse, run.time, run.site, run.store, run.time, keys)
+
+
+def _run_leagues(run: Run) -> None:
+    """load and publish the odds of the leagues NAME..., or of all, side by side"""
+    keys = run.options.names or None
+    leagues.run_leagues(run.data, run.warehouse, run.time, run.site, run.store, run.time, keys)
+
+
+def _replay_quarantine(run: Run) -> None:
+    """retry the quarantined payloads with the site's new secret and update what they change"""
+    new_secret = run.secret_from(NEW_PASSWORD, NEW_SALT)
+    count = replay.replay_quarantine(run.data, run.warehouse, run.time, run.site, [new_secret])
+    print(f"recovered {count} payloads")
 
 
 def _backfill(run: Run) -> None:
@@ -169,11 +209,34 @@ def _stream(run: Run) -> None:
         ),
     }
     _named(run, jobs)().awaitTermination()
+    if run.options.names[0] in _MONITORS:
+        _monitor(run)
+
+
+def _monitor(run: Run) -> None:
+    """show what the streaming monitor NAME has found, also while it runs"""
+    _deliver(run, monitors.findings(run.warehouse, _named(run, _MONITORS)))
 
 
 def _query(run: Run) -> None:
-    """run the ready-made query NAME on Parquet --data, which it does not change"""
-    _deliver(run, _named(run, catalog.queries())(run.spark, run.data.folder))
+    """run the ready-made query NAME on --data, or on the base tables of a --warehouse"""
+    name = _named(run, {name: name for name in catalog.queries()})
+    _deliver(run, reports.run_report(name, run.tables, run.report_options))
+
+
+def _report(run: Run) -> None:
+    """as query, but replace a table per NAME... in --output or the warehouse's reports"""
+    if not run.options.names or set(run.options.names) - catalog.queries().keys():
+        raise SystemExit("report takes one or more of the names that list shows")
+    folder = run.options.output or run.warehouse.path("reports")
+    reports.write_reports(run.options.names, run.tables, folder, run.report_options)
+
+
+def _superseded(run: Run) -> None:
+    """print what a retention job may remove from the table folders NAME..."""
+    for folder in run.options.names:
+        for path in Table(run.spark, folder).superseded():
+            print(path)
 
 
 def _list(run: Run) -> None:
@@ -189,21 +252,27 @@ COMMANDS = {
     "reapply-aliases": _reapply_aliases,
     "load-odds": _load_odds,
     "run-league": _run_league,
+    "run-leagues": _run_leagues,
+    "replay-quarantine": _replay_quarantine,
     "backfill": _backfill,
     "upsert-odds": _upsert_odds,
     "refresh-facts": _refresh_facts,
     "publish": _publish,
     "stream": _stream,
+    "monitor": _monitor,
     "query": _query,
+    "report": _report,
+    "superseded": _superseded,
     "list": _list,
 }
 
 
-def _named(run: Run, choices: dict[str | None, Callable]) -> Callable:
-    if run.options.name not in choices:
+def _named(run: Run, choices: dict):
+    name = " ".join(run.options.names) or None
+    if name not in choices:
         names = ", ".join(filter(None, choices))
         raise SystemExit(f"{run.options.command} takes one of these names: {names}")
-    return choices[run.options.name]
+    return choices[name]
 
 
 def _deliver(run: Run, result: DataFrame) -> None:
@@ -224,16 +293,17 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="longshot",
         description=__doc__,
-        epilog="commands:\n" + "\n".join(f"  {n:17}{c.__doc__}" for n, c in COMMANDS.items()),
+        epilog="commands:\n" + "\n".join(f"  {n:19}{c.__doc__}" for n, c in COMMANDS.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("command", choices=COMMANDS, metavar="COMMAND", help="see below")
-    parser.add_argument("name", nargs="?", metavar="NAME", help="for publish, stream and query")
+    parser.add_argument("names", nargs="*", metavar="NAME", help="as the command says")
 
     add = parser.add_argument_group("locations").add_argument
     add("--data", help="folder of the lookup and landed tables")
-    add("--format", choices=READ_OPTIONS, default="parquet", help="of the jobs' input tables")
+    add("--format", choices=READ_OPTIONS, default="parquet", help="of the input tables")
     add("--warehouse", help="folder of the tables that the jobs maintain")
+    add("--scratch", help=f"shared folder for intermediate data ({CHECKPOINT_DIR})")
     add("--publish-to", help="JDBC URL or folder; without it nothing is published")
     add("--output", help="new folder for the whole result; without it the first rows are shown")
 
@@ -261,4 +331,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("longshot").setLevel(logging.INFO)
     options = _parser().parse_intermixed_args(arguments)
-    COMMANDS[options.command](Run(options))
+    try:
+        COMMANDS[options.command](Run(options))
+    except reports.MissingOption as missing:
+        source = _OPTION_SOURCES.get(str(missing), f"--{missing}".replace("_", "-"))
+        raise SystemExit(f"{options.command} needs {source} for that") from None

@@ -1,4 +1,4 @@
-"""Parameters with which the ready-made ``(spark, data_dir)`` queries run.
+"""Parameters with which the ready-made ``(spark, source)`` queries run.
 
 They describe the example site and calendar. Jobs in ``longshot.plans`` and
 ``longshot.streaming`` take all of these as arguments instead.
@@ -6,14 +6,17 @@ They describe the example site and calendar. Jobs in ``longshot.plans`` and
 
 from datetime import datetime
 
-from longshot.settings import Bookmaker, OddsSite, Secret
+from longshot.settings import Bookmaker, OddsSite, Rules, Secret
 
-# The host, the secret and the bookmaker are invented; they open nothing but example data.
+# The host, the secrets and the bookmakers are invented; they open nothing but example data.
 SITE = OddsSite(
     base_url="https://odds.example",
     secret=Secret("fixture-password", "fixture-salt"),
     bookmaker=Bookmaker("16", "book-a"),
 )
+NEXT_SECRET = Secret("another-password", "fixture-salt")
+OTHER_BOOKMAKER_SITE = OddsSite(SITE.base_url, SITE.secret, Bookmaker("3", "book-b"))
+STRICTER_RULES = Rules(surprise_price=5.0, favourite_gap=1.0)
 LEAGUE_KEY = "openshires"
 RUNNING_SEASON = "2025-2026"
 
@@ -21,4 +24,5 @@ STORED_AS_OF = datetime(2026, 2, 1)
 FIRST_PUBLISHED_AT = datetime(2026, 2, 1, 6)
 RUN_TIME = datetime(2026, 3, 2)
 PUBLISHED_AT = datetime(2026, 3, 2, 1)
+REPLAYED_AT = datetime(2026, 3, 3)
 GOALS_KNOWN_UNTIL = datetime(2025, 11, 1)

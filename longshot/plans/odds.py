@@ -1,5 +1,6 @@
 """Jobs that change the odds table."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -18,12 +19,10 @@ from longshot.operators.keyed import (
     upsert,
     upsert_newer,
 )
-from longshot.plans.publish import competition_of, publish_odds
 from longshot.schemas import ODDS_KEY, SCORES, SENTINEL_TIME
 from longshot.session import concurrently, materialize
 from longshot.settings import OddsSite
 from longshot.sources.dataset import Dataset
-from longshot.sources.serving import ServingStore
 from longshot.sources.warehouse import DROPPED_MATCHES, UNDECODABLE_PAYLOADS, Warehouse
 
 _SEASON = ("competition", "season")
@@ -31,10 +30,11 @@ _SEASON = ("competition", "season")
 
 @dataclass(frozen=True)
 class OddsLoad:
-    """What a load read and applied: its pages, all their links, and one record per id."""
+    """What a load read and applied: its pages, their links, their records and each id's best."""
 
     pages: DataFrame
     links: DataFrame
+    records: DataFrame
     batch: DataFrame
 
 
@@ -44,19 +44,21 @@ def load_odds(
     run_time: datetime,
     site: OddsSite,
     mode: str | None = None,
-    competition: str | None = None,
+    competitions: Sequence[str] | None = None,
 ) -> OddsLoad:
     """Upsert a record for every match that the landed pages link to, stamped with ``run_time``.
 
-    ``mode`` and ``competition`` narrow the load to some pages; only payloads that those link
-    to are then decrypted. Undecodable payloads and dropped matches go to quarantine, and a
-    dropped match leaves its stored row alone.
+    ``mode`` and ``competitions`` narrow the load to some pages; only payloads that those link
+    to are then decrypted. Competitions count as loaded one after the other, by name, so the last
+    keeps an id that several list. Undecodable payloads and dropped matches go to quarantine, and
+    a dropped match leaves its stored row alone.
     """
     pages, captured = landed.listing_pages, landed.payloads
     if mode is not None:
         pages = listings.pages_of_mode(pages, mode)
-    if competition is not None:
-        pages = pages.where(F.col("competition") == competition)
+    turn = [] if competitions is None else ["competition"]
+    if turn:
+        pages = pages.where(F.col("competition").isin(list(competitions)))
 
     def read_links() -> DataFrame:
         return materialize(listings.extract_match_links(pages, site.base_url))
@@ -64,41 +66,26 @@ def load_odds(
     def decrypt(wanted: DataFrame) -> DataFrame:
         return materialize(payloads.sift(wanted, site.secret))
 
-    if mode is None and competition is None:
+    if mode is None and competitions is None:
         links, sifted = concurrently(read_links, partial(decrypt, captured))
     else:
         links = read_links()
         linked_urls = links.select("match_url").distinct()
         sifted = decrypt(attach(captured, linked_urls, ["match_url"], "semi"))
 
-    paired = odds.pair_documents(listings.latest_links(links), payloads.sifted_documents(sifted))
+    newest = latest_per_key(links, [*turn, "match_url"], listings.LINK_ORDER)
+    paired = odds.pair_documents(newest, payloads.sifted_documents(sifted))
     matches = materialize(odds.with_ids(odds.classify(paired, site.bookmaker), site.bookmaker))
-    batch = latest_per_key(matches.where(F.isnull("reason")), ODDS_KEY, listings.LINK_ORDER)
+    records, dropped = matches.where(F.isnull("reason")), odds.dropped_matches(matches)
+    batch = latest_per_key(records, ODDS_KEY, [*turn, *listings.LINK_ORDER])
+    if turn:
+        dropped = latest_per_key(dropped, ["match_url"], turn)
     concurrently(
         lambda: warehouse.odds.merge(stamped(batch, run_time), partial(upsert, keys=ODDS_KEY)),
         lambda: warehouse.quarantine(UNDECODABLE_PAYLOADS, payloads.sifted_failures(sifted)),
-        lambda: warehouse.quarantine(DROPPED_MATCHES, odds.dropped_matches(matches)),
+        lambda: warehouse.quarantine(DROPPED_MATCHES, dropped),
     )
-    return OddsLoad(pages, links, batch)
-
-
-def run_league(
-    league_key: str,
-    landed: Dataset,
-    warehouse: Warehouse,
-    run_time: datetime,
-    site: OddsSite,
-    store: ServingStore | None,
-    published_at: datetime,
-) -> bool:
-    """Load one league's odds and publish all its rows. Returns whether any were published."""
-    competition = competition_of(landed.leagues, league_key)
-    if competition is None:
-        warehouse.odds.create()
-        return False
-    load_odds(landed, warehouse, run_time, site, competition=competition)
-    own_rows = warehouse.odds.read().where(F.col("competition") == competition)
-    return publish_odds(own_rows, store, published_at)
+    return OddsLoad(pages, links, records, batch)
 
 
 def backfill(

@@ -8,19 +8,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from longshot.defaults import FIRST_PUBLISHED_AT, LEAGUE_KEY, PUBLISHED_AT, RUN_TIME, SITE
+from longshot.defaults import (
+    FIRST_PUBLISHED_AT,
+    LEAGUE_KEY,
+    NEXT_SECRET,
+    OTHER_BOOKMAKER_SITE,
+    PUBLISHED_AT,
+    REPLAYED_AT,
+    RUN_TIME,
+    SITE,
+    STRICTER_RULES,
+)
 from longshot.facts.wide import FACT_KEYS
-from longshot.operators.reshape import cells, union_all
-from longshot.plans import daily, fixtures, odds, publish, refresh
+from longshot.operators.reshape import cells, stack, union_all
+from longshot.plans import daily, fixtures, leagues, odds, publish, refresh, replay, reports
 from longshot.schemas import FIXTURES, ODDS
 from longshot.session import concurrently, empty_frame
-from longshot.sources.dataset import Dataset
+from longshot.settings import STANDARD_RULES, OddsSite, Rules, Secret
+from longshot.sources.dataset import Dataset, Source
 from longshot.sources.serving import FolderStore
 from longshot.sources.warehouse import FIXTURES_TABLE, ODDS_TABLE, Warehouse
 
+# The reports of ``report_from_warehouse``: each one's column for the competition, and its measures.
+_REPORTED = {
+    "league_standings": ("league", ["played", "points"]),
+    "flag_matches": ("competition", ["surprise", "favourite_won"]),
+    "odds_capture_funnel": ("competition", ["complete"]),
+}
 
-def _trial(spark: SparkSession, data_dir: str) -> tuple[Dataset, Warehouse]:
-    data = Dataset(spark, data_dir)
+
+def _trial(spark: SparkSession, source: Source) -> tuple[Dataset, Warehouse]:
+    data = Dataset.of(spark, source)
     return data, Warehouse.trial(data)
 
 
@@ -29,17 +47,23 @@ def _served(store: FolderStore, name: str, schema: StructType) -> DataFrame:
     return store.read(name) if store.has(name) else empty_frame(store.spark, schema)
 
 
-def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_run(
+    spark: SparkSession,
+    source: Source,
+    site: OddsSite = SITE,
+    time_zone: str = "UTC",
+    rules: Rules = STANDARD_RULES,
+) -> DataFrame:
     """Load, rebuild and publish everything, and sum up what the serving store then holds."""
-    data, warehouse = _trial(spark, data_dir)
+    data, warehouse = _trial(spark, source)
     store = FolderStore.trial(spark)
-    daily.daily_run(data, warehouse, RUN_TIME, SITE, store)
+    daily.daily_run(data, warehouse, RUN_TIME, site, store, time_zone, rules)
     return daily.serving_report(store, RUN_TIME)
 
 
-def create_base_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_base_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Create both base tables from the stored ones, and count the rows of each season in them."""
-    _, warehouse = _trial(spark, data_dir)
+    _, warehouse = _trial(spark, source)
     tables = {FIXTURES_TABLE: warehouse.fixtures, ODDS_TABLE: warehouse.odds}
     concurrently(*(table.create for table in tables.values()))
     rows = union_all(
@@ -50,104 +74,156 @@ def create_base_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("table_name", "season").agg(F.count("*").alias("row_count"))
 
 
-def scan_competition(spark: SparkSession, data_dir: str, league_key: str = LEAGUE_KEY) -> DataFrame:
+def scan_competition(
+    spark: SparkSession, source: Source, league_key: str = LEAGUE_KEY
+) -> DataFrame:
     """The stored odds of one league: what publishing it would send."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return publish.of_leagues(data.odds, data.leagues, league_key)
 
 
-def load_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_fixtures(spark: SparkSession, source: Source, time_zone: str = "UTC") -> DataFrame:
     """The fixtures table after the landed feed responses are loaded."""
-    data, warehouse = _trial(spark, data_dir)
-    fixtures.load_fixtures(data, warehouse, RUN_TIME)
+    data, warehouse = _trial(spark, source)
+    fixtures.load_fixtures(data, warehouse, RUN_TIME, time_zone)
     return warehouse.fixtures.read()
 
 
-def reapply_team_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+def reapply_team_aliases(spark: SparkSession, source: Source) -> DataFrame:
     """The fixtures table after today's aliases are applied to it and stale twins are merged."""
-    data, warehouse = _trial(spark, data_dir)
+    data, warehouse = _trial(spark, source)
     return fixtures.reapply_aliases(data.team_aliases, warehouse)
 
 
-def load_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_odds(spark: SparkSession, source: Source, site: OddsSite = SITE) -> DataFrame:
     """The odds table after the landed pages and payloads of all leagues are loaded."""
-    data, warehouse = _trial(spark, data_dir)
-    odds.load_odds(data, warehouse, RUN_TIME, SITE)
+    data, warehouse = _trial(spark, source)
+    odds.load_odds(data, warehouse, RUN_TIME, site)
     return warehouse.odds.read()
 
 
-def run_league_odds(spark: SparkSession, data_dir: str, league_key: str = LEAGUE_KEY) -> DataFrame:
+def run_league_odds(
+    spark: SparkSession, source: Source, league_key: str = LEAGUE_KEY, site: OddsSite = SITE
+) -> DataFrame:
     """The served odds after one league is loaded and published."""
-    data, warehouse = _trial(spark, data_dir)
+    data, warehouse = _trial(spark, source)
     store = FolderStore.trial(spark)
-    odds.run_league(league_key, data, warehouse, RUN_TIME, SITE, store, PUBLISHED_AT)
+    leagues.run_leagues(data, warehouse, RUN_TIME, site, store, PUBLISHED_AT, [league_key])
     return _served(store, ODDS_TABLE, ODDS)
 
 
-def backfill_archive_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_leagues_side_by_side(
+    spark: SparkSession, source: Source, site: OddsSite = SITE
+) -> DataFrame:
+    """Load and publish every league's odds, and report per league what both tables then hold."""
+    data, warehouse = _trial(spark, source)
+    store = FolderStore.trial(spark)
+    runs = leagues.run_leagues(data, warehouse, RUN_TIME, site, store, PUBLISHED_AT)
+    served = _served(store, ODDS_TABLE, ODDS)
+    return leagues.league_report(data.leagues, runs.loaded, warehouse.odds.read(), served, RUN_TIME)
+
+
+def replay_quarantined_payloads(
+    spark: SparkSession, source: Source, site: OddsSite = SITE, new_secret: Secret = NEXT_SECRET
+) -> DataFrame:
+    """The odds table after a load, and a replay of what it quarantined under the next secret."""
+    data, warehouse = _trial(spark, source)
+    odds.load_odds(data, warehouse, RUN_TIME, site)
+    replay.replay_quarantine(data, warehouse, REPLAYED_AT, site, [new_secret])
+    return warehouse.odds.read()
+
+
+def report_from_warehouse(
+    spark: SparkSession,
+    source: Source,
+    site: OddsSite = OTHER_BOOKMAKER_SITE,
+    rules: Rules = STRICTER_RULES,
+) -> DataFrame:
+    """Write three reports on the tables that a daily run leaves, and total them per season."""
+    data, warehouse = _trial(spark, source)
+    daily.daily_run(data, warehouse, RUN_TIME, site, FolderStore.trial(spark))
+    options = reports.ReportOptions(site.base_url, site.secret, site.bookmaker, rules=rules)
+    maintained, folder = warehouse.beside(data), warehouse.path("reports")
+
+    def measures_of(name: str, report: DataFrame) -> DataFrame:
+        competition, measures = _REPORTED[name]
+        values = stack(measure=measures, value=[F.col(each).cast("long") for each in measures])
+        return report.select(
+            F.lit(name).alias("report"), F.col(competition).alias("competition"), "season", values
+        )
+
+    written = reports.write_reports(list(_REPORTED), maintained, folder, options)
+    columns = "report string, measure string, competition string, season string, value long"
+    rows = union_all(spark, (measures_of(*report) for report in written.items()), columns)
+    return rows.groupBy("report", "measure", "competition", "season").agg(
+        F.count("*").alias("row_count"), F.sum("value").alias("total")
+    )
+
+
+def backfill_archive_odds(spark: SparkSession, source: Source, site: OddsSite = SITE) -> DataFrame:
     """Load past seasons from their archive pages, and report what each gained."""
-    data, warehouse = _trial(spark, data_dir)
-    return odds.backfill(data, warehouse, RUN_TIME, SITE)
+    data, warehouse = _trial(spark, source)
+    return odds.backfill(data, warehouse, RUN_TIME, site)
 
 
-def upsert_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_odds(spark: SparkSession, source: Source) -> DataFrame:
     """The odds table after the landed batches of records are folded into it."""
-    data, warehouse = _trial(spark, data_dir)
+    data, warehouse = _trial(spark, source)
     odds.upsert_batches(data.odds_batches, warehouse)
     return warehouse.odds.read()
 
 
-def upsert_odds_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_odds_guarded(spark: SparkSession, source: Source) -> DataFrame:
     """As ``upsert_odds``, but sentinel and scoreless records wipe out no prices or results."""
-    data, warehouse = _trial(spark, data_dir)
+    data, warehouse = _trial(spark, source)
     odds.upsert_batches_guarded(data.odds_batches, warehouse)
     return warehouse.odds.read()
 
 
-def refresh_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_facts(spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Apply the odds batches, rebuild the six derived tables, and report what was written."""
-    data, warehouse = _trial(spark, data_dir)
+    data, warehouse = _trial(spark, source)
     odds.upsert_batches(data.odds_batches, warehouse)
-    return refresh.refresh_report(refresh.refresh_facts(warehouse))
+    return refresh.refresh_report(refresh.refresh_facts(warehouse, rules))
 
 
-def publish_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_fixtures(spark: SparkSession, source: Source) -> DataFrame:
     """The served fixtures after publishing once before and once after the fixtures load."""
     store = FolderStore.trial(spark)
     _, loaded = concurrently(
         lambda: publish.publish_fixtures(
-            Dataset(spark, data_dir).fixtures, store, FIRST_PUBLISHED_AT
+            Dataset.of(spark, source).fixtures, store, FIRST_PUBLISHED_AT
         ),
-        lambda: load_fixtures(spark, data_dir),
+        lambda: load_fixtures(spark, source),
     )
     publish.publish_fixtures(loaded, store, PUBLISHED_AT)
     return _served(store, FIXTURES_TABLE, FIXTURES)
 
 
-def publish_latest_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_latest_fixtures(spark: SparkSession, source: Source) -> DataFrame:
     """The served table that keeps only the latest meeting per round and pairing."""
     store = FolderStore.trial(spark)
-    publish.publish_latest_fixtures(Dataset(spark, data_dir).fixtures, store, FIRST_PUBLISHED_AT)
+    publish.publish_latest_fixtures(Dataset.of(spark, source).fixtures, store, FIRST_PUBLISHED_AT)
     return _served(store, publish.LATEST_FIXTURES_TABLE, FIXTURES)
 
 
-def publish_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_odds(spark: SparkSession, source: Source) -> DataFrame:
     """The served odds of all leagues after publishing before and after the batches are applied."""
-    data, store = Dataset(spark, data_dir), FolderStore.trial(spark)
+    data, store = Dataset.of(spark, source), FolderStore.trial(spark)
     stored = publish.of_leagues(data.odds, data.leagues)
     _, upserted = concurrently(
         lambda: publish.publish_odds(stored, store, FIRST_PUBLISHED_AT),
-        lambda: upsert_odds(spark, data_dir),
+        lambda: upsert_odds(spark, source),
     )
     publish.publish_odds(publish.of_leagues(upserted, data.leagues), store, PUBLISHED_AT)
     return _served(store, ODDS_TABLE, ODDS)
 
 
-def publish_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_facts(spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Build and publish the three fact tables, and profile each served season or round column."""
-    _, warehouse = _trial(spark, data_dir)
+    _, warehouse = _trial(spark, source)
     store = FolderStore.trial(spark)
-    rebuilt = refresh.refresh_facts(warehouse)
+    rebuilt = refresh.refresh_facts(warehouse, rules)
     published = publish.publish_facts({name: rebuilt[name] for name in FACT_KEYS}, store)
     served_cells = union_all(
         spark,

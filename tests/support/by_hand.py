@@ -18,10 +18,12 @@ from xml.etree.ElementTree import Element, SubElement
 
 import numpy as np
 
-from longshot.defaults import PUBLISHED_AT, RUN_TIME, SITE
+from longshot.defaults import NEXT_SECRET, PUBLISHED_AT, REPLAYED_AT, RUN_TIME, SITE
+from longshot.definitions import definition
+from longshot.ingest.odds import RECORD_COLUMNS
 from longshot.schemas import CLOSING, GOALS, OPENING, OUTCOMES, PRICES, SCORES, SNAPSHOTS
 from tests.support.landed import cbc
-from tests.support.tables import as_text, defined_rows, read_rows
+from tests.support.tables import as_text, defined_rows, read_rows, run_sql
 
 MARKET = ("d", "oddsdata", "back", "E-1-2-0-0-0")
 link_age = itemgetter("fetched_at", "listing_id", "position")
@@ -110,19 +112,19 @@ def _unbase64(text, repair):
 
 
 @cache
-def _decrypted(ciphertext, vector):
+def _decrypted(ciphertext, vector, secret):
     if not ciphertext or len(ciphertext) % 16 or not re.fullmatch("[0-9a-fA-F]{32}", vector):
         raise ValueError("not whole blocks")
-    padded = cbc(ciphertext, bytes.fromhex(vector), encrypt=False)
+    padded = cbc(ciphertext, bytes.fromhex(vector), encrypt=False, key=secret.key())
     if not 1 <= padded[-1] <= 16 or not padded.endswith(padded[-1:] * padded[-1]):
         raise ValueError("bad padding")
     return padded[: -padded[-1]]
 
 
-def _opened(body, lenient=False):
+def _opened(body, lenient=False, secret=SITE.secret):
     try:
         inner, vector = _unbase64(body or "", not lenient).decode().split(":")
-        message = _decrypted(_unbase64(inner, not lenient), vector)
+        message = _decrypted(_unbase64(inner, not lenient), vector, secret)
         return message.decode(errors="ignore" if lenient else "strict")
     except ValueError:
         return None
@@ -147,19 +149,21 @@ def _kind(payload):
 
 
 @cache
-def _documents(data_dir):
+def _documents(data_dir, second_secret=None):
     latest = defaultdict(dict)
     for row in decode_payloads(data_dir):
-        if row["decoded"] and (kind := _kind(row)):
+        if second_secret and not row["decoded"]:
+            row["plaintext"] = _opened(row["body"], secret=second_secret)
+        if row["plaintext"] is not None and (kind := _kind(row)):
             latest[row["match_url"]] |= {f"{kind}_seq": row["seq"], f"{kind}_doc": row["plaintext"]}
     return dict(latest)
 
 
-def pair_match_payloads(data_dir, wanted=lambda page: True):
+def pair_match_payloads(data_dir, wanted=lambda page: True, second_secret=None):
     links = sorted(filter(wanted, collect_match_links(data_dir)), key=link_age)
     none = dict.fromkeys(("odds_seq", "score_seq", "odds_doc", "score_doc"))
     for url, link in {link["match_url"]: link for link in links}.items():
-        yield link | none | _documents(data_dir).get(url, {})
+        yield link | none | _documents(data_dir, second_secret).get(url, {})
 
 
 def _walk(value, *keys):
@@ -200,13 +204,13 @@ def _time(seconds):
     return datetime(1970, 1, 1) + timedelta(seconds=seconds)
 
 
-def _record(odds_doc, score_doc):
+def _record(odds_doc, score_doc, bookie):
     status = "complete"
     try:
         odds, result = json.loads(odds_doc or ""), json.loads(score_doc or "")
-        closing, opening = (_walk(odds, *MARKET, key, "16") for key in ("odds", "openingOdd"))
+        closing, opening = (_walk(odds, *MARKET, key, bookie) for key in ("odds", "openingOdd"))
         times = [
-            _walk(odds, *MARKET, key, "16", "0") for key in ("changeTime", "openingChangeTime")
+            _walk(odds, *MARKET, key, bookie, "0") for key in ("changeTime", "openingChangeTime")
         ]
         result = _walk(result, "d")
         try:
@@ -226,9 +230,9 @@ def _record(odds_doc, score_doc):
     return dict(zip(names, (status, *times, *prices, *scores)))
 
 
-def classify_odds_records(data_dir, **pages):
+def classify_odds_records(data_dir, bookie="16", **pages):
     for match in pair_match_payloads(data_dir, **pages):
-        yield match | _record(match["odds_doc"], match["score_doc"])
+        yield match | _record(match["odds_doc"], match["score_doc"], bookie)
 
 
 def match_id(url):
@@ -260,6 +264,69 @@ def run_league_odds(data_dir):
         yield row | dict(inserted_at=PUBLISHED_AT)
 
 
+def run_leagues_side_by_side(data_dir):
+    leagues, batches, served = read_rows(data_dir, "leagues"), [], {}
+    table = {row["id"]: row for row in defined_rows(data_dir, "stored_odds")}
+
+    def of(league):
+        return lambda row: row["competition"] == league["competition"]
+
+    for league in leagues:
+        records = sorted(extract_odds(data_dir, wanted=of(league)), key=link_age)
+        batches.append({row["id"] for row in records})
+        for row in records:
+            inserted_at = table.get(row["id"], {}).get("inserted_at", RUN_TIME)
+            table[row["id"]] = row | dict(inserted_at=inserted_at, updated_at=RUN_TIME)
+        served |= {row["id"]: row for row in filter(of(league), table.values())}
+
+    loads = Counter(id_ for batch in batches for id_ in batch)
+    for league, batch in zip(leagues, batches):
+        stored_rows, served_rows = (
+            [row for row in filter(of(league), rows.values()) if loads[row["id"]] < 2]
+            for rows in (table, served)
+        )
+        yield league | dict(
+            loaded=len(batch),
+            contested=sum(loads[id_] > 1 for id_ in batch),
+            published=sum(served[id_]["updated_at"] == RUN_TIME for id_ in batch),
+            stored_rows=len(stored_rows),
+            new_rows=sum(row["inserted_at"] == RUN_TIME for row in stored_rows),
+            served_rows=len(served_rows),
+            goals=sum(row[name] or 0 for row in served_rows for name in SCORES),
+        )
+
+
+def replay_quarantined_payloads(data_dir):
+    table = {row["id"]: row for row in load_odds(data_dir)}
+    records = sorted(extract_odds(data_dir, second_secret=NEXT_SECRET), key=link_age)
+    for id_, row in {row["id"]: row for row in records}.items():
+        loaded = table.get(id_, {"inserted_at": REPLAYED_AT})
+        if any(row[name] != loaded.get(name) for name in RECORD_COLUMNS):
+            table[id_] = row | dict(inserted_at=loaded["inserted_at"], updated_at=REPLAYED_AT)
+    return table.values()
+
+
+def report_from_warehouse(data_dir):
+    odds = load_odds(data_dir, bookie="3")
+    tables = dict(
+        fixtures=defined_rows(data_dir, "load_fixtures"),
+        historical_odds=[row | {name: as_text(row[name]) for name in SCORES} for row in odds],
+    )
+    stricter = definition("flag_matches").replace(">= 4", ">= 5").replace(">= 0.5", ">= 1")
+    flagged = run_sql(data_dir, stricter, **tables).to_pylist()
+    reports = [
+        ("league_standings", "played points", defined_rows(data_dir, "league_standings", **tables)),
+        ("flag_matches", "surprise favourite_won", flagged),
+        ("odds_capture_funnel", "complete", odds_capture_funnel(data_dir, bookie="3")),
+    ]
+    for report, measures, rows in reports:
+        named = ({"competition": row.get("league")} | row for row in rows)
+        for own in grouped(named, season_of).values():
+            for measure in measures.split():
+                total = sum(row[measure] for row in own)
+                yield own[0] | dict(report=report, measure=measure, row_count=len(own), total=total)
+
+
 def backfill_archive_odds(data_dir):
     def is_archive(page):
         return page["url"].endswith("/{competition}-{season}/results/".format(**page))
@@ -301,8 +368,8 @@ def daily_run(data_dir):
         )
 
 
-def odds_capture_funnel(data_dir):
-    matches = {match["match_url"]: match for match in classify_odds_records(data_dir)}
+def odds_capture_funnel(data_dir, **options):
+    matches = {match["match_url"]: match for match in classify_odds_records(data_dir, **options)}
     links = grouped(collect_match_links(data_dir), season_of)
     for key, pages in grouped(_pages(data_dir), season_of).items():
         linked = [matches[url] for url in {link["match_url"] for link in links[key]}]

@@ -1,21 +1,27 @@
 """The batch jobs and their command line: quarantine, repeats, stops and restarts."""
 
+import json
 from datetime import datetime, timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 from longshot import catalog, cli
-from longshot.defaults import RUN_TIME, SITE
+from longshot.defaults import NEXT_SECRET, REPLAYED_AT, RUN_TIME, SITE
 from longshot.ingest import payloads
 from longshot.plans import daily
 from longshot.plans.fixtures import load_fixtures
-from longshot.plans.odds import load_odds, run_league, upsert_batches, upsert_batches_guarded
+from longshot.plans.leagues import run_leagues
+from longshot.plans.odds import load_odds, upsert_batches, upsert_batches_guarded
+from longshot.plans.replay import replay_quarantine
+from longshot.session import concurrently
 from longshot.settings import Bookmaker, OddsSite, Secret
 from longshot.sources import warehouse as names
 from longshot.sources.dataset import Dataset
 from longshot.sources.files import Folder
 from longshot.sources.serving import FolderStore
+from longshot.sources.tables import Table
 from longshot.sources.warehouse import Warehouse
 from tests.support import by_hand, landed
 from tests.support.compare import assert_same_rows, tuples_of
@@ -123,13 +129,125 @@ def test_leagues_run_alone_and_keep_each_others_rows(spark, data, warehouse):
     store = FolderStore.trial(spark)
 
     def run(league_key):
-        return run_league(league_key, data, warehouse, RUN_TIME, SITE, store, RUN_TIME)
+        return run_leagues(data, warehouse, RUN_TIME, SITE, store, RUN_TIME, [league_key]).published
 
     assert not run("unknown") and warehouse.odds.exists() and not store.has(names.ODDS_TABLE)
     assert run("laliga") and tuples_of(store.read(names.ODDS_TABLE), "id") == [("abroad",)]
     assert run("epl") and store.read(names.ODDS_TABLE).count() == warehouse.odds.read().count() == 4
 
 
+@pytest.fixture
+def three_leagues(dataset):
+    """Each league lists a match of its own and one that all of them list."""
+    keys = ["one", "three", "two"]
+    both = list(zip(landed.FEEDS, DOCUMENTS["complete"]))
+    captures = [(id_, *pair) for id_ in (*keys, "all") for pair in both]
+    return dataset(
+        leagues=[dict(league_key=key, league=key, competition=key, country="x") for key in keys],
+        listing_pages=[
+            landed.page(number, landed.block(key) + landed.block("all", home=key), competition=key)
+            for number, key in enumerate(keys)
+        ],
+        payloads=[landed.payload(seq, *capture) for seq, capture in enumerate(captures)],
+    )
+
+
+def assert_served_as_stored(store, warehouse, ids):
+    served = store.read(names.ODDS_TABLE)
+    assert [id_ for (id_,) in tuples_of(served, "id")] == ids
+    assert tuples_of(served) == tuples_of(warehouse.odds.read())
+
+
+def test_leagues_started_separately_at_once_lose_no_row(spark, three_leagues, warehouse):
+    store = FolderStore.trial(spark)
+    run = partial(run_leagues, three_leagues, warehouse, RUN_TIME, SITE, store, RUN_TIME)
+    concurrently(*(partial(run, [key]) for key in ("one", "two", "three")))
+    assert_served_as_stored(store, warehouse, ["all", "one", "three", "two"])
+
+
+def test_a_slow_publish_does_not_leave_an_overtaken_row(
+    spark, three_leagues, warehouse, monkeypatch
+):
+    store = FolderStore.trial(spark)
+    run = partial(run_leagues, three_leagues, warehouse, RUN_TIME, SITE, store, RUN_TIME)
+
+    def merge_after_another_run(*arguments):
+        monkeypatch.undo()
+        run(["two"])
+        FolderStore.merge(*arguments)
+
+    monkeypatch.setattr(FolderStore, "merge", merge_after_another_run)
+    run(["one"])
+    assert_served_as_stored(store, warehouse, ["all", "one", "two"])
+
+
+def test_a_failed_league_holds_up_no_other_and_reruns_alone(
+    spark, three_leagues, warehouse, monkeypatch
+):
+    store, merge = FolderStore.trial(spark), FolderStore.merge
+    run = partial(run_leagues, three_leagues, warehouse, RUN_TIME, SITE, store, RUN_TIME)
+
+    def refuse_one(self, name, rows, keys):
+        if ("one",) in tuples_of(rows, "id"):
+            raise InterruptedError
+        merge(self, name, rows, keys)
+
+    with monkeypatch.context() as patch, pytest.raises(ExceptionGroup) as failed:
+        patch.setattr(FolderStore, "merge", refuse_one)
+        run()
+    assert [error.__notes__ for error in failed.value.exceptions] == [["in the run of one"]]
+    assert tuples_of(store.read(names.ODDS_TABLE), "id") == [("all",), ("three",), ("two",)]
+    run(["one"])
+    assert_served_as_stored(store, warehouse, ["all", "one", "three", "two"])
+
+
+@pytest.fixture
+def rekeyed(dataset):
+    """Landings in which some payloads are sealed with the next made-up secret."""
+
+    def resealed(seq, id_, kind, document):
+        body = landed.seal(json.dumps(document), key=NEXT_SECRET.key())
+        return landed.payload(seq, id_, kind, "", body=body)
+
+    ids, usual = ["corrected", "outdated", "same"], landed.score_document()
+    return dataset(
+        listing_pages=[landed.page(1, "".join(map(landed.block, [*ids, "new"])))],
+        payloads=[
+            *(landed.payload(10 + n, id_, "odds", PRICED) for n, id_ in enumerate(ids)),
+            *(landed.payload(20 + n, id_, "score", usual) for n, id_ in enumerate([*ids, "new"])),
+            resealed(1, "outdated", "score", landed.score_document("0", "0")),
+            resealed(30, "corrected", "score", landed.score_document("3", "1")),
+            resealed(31, "same", "odds", PRICED),
+            resealed(32, "new", "odds", PRICED),
+            landed.payload(99, "same", "odds", "", body="Blocked"),
+        ],
+    )
+
+
+def test_a_replay_updates_only_what_differs_and_survives_a_stop(rekeyed, warehouse, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    replay = partial(replay_quarantine, rekeyed, warehouse, REPLAYED_AT, SITE)
+    load_odds(rekeyed, warehouse, RUN_TIME, SITE)
+    assert replay([Secret("not", "it")]) == 0 and warehouse.odds.version_number() == 1
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "drop_keys", stop)
+        replay([NEXT_SECRET])
+    assert [replay([NEXT_SECRET]) for _ in range(2)] == [4, 0]
+
+    assert warehouse.odds.version_number() == 2
+    assert tuples_of(warehouse.odds.read(), "id", "home_score", "inserted_at", "updated_at") == [
+        ("corrected", 3, RUN_TIME, REPLAYED_AT),
+        ("new", 2, REPLAYED_AT, REPLAYED_AT),
+        ("outdated", 2, RUN_TIME, RUN_TIME),
+        ("same", 2, RUN_TIME, RUN_TIME),
+    ]
+    held = warehouse.table(names.UNDECODABLE_PAYLOADS).read()
+    assert tuples_of(held, "seq", "reason") == [(99, "bad_envelope")]
+    assert warehouse.table(names.DROPPED_MATCHES).read().isEmpty()
+
+
 @pytest.mark.parametrize(
     ("job", "name"),
     [(upsert_batches, "upsert_odds"), (upsert_batches_guarded, "upsert_odds_guarded")],
@@ -177,7 +295,7 @@ def test_a_daily_run_survives_a_stop_after_every_stage(spark, data, warehouse, m
         daily.daily_run(data, warehouse, RUN_TIME, SITE, store)
 
     assert stops == [("fixtures",), ("odds",), ("facts",), ("publish",)]
-    assert len(warehouse.fixtures.versions()) == 2
+    assert warehouse.fixtures.version_number() == 1
     assert_same_rows(daily.serving_report(store, RUN_TIME), by_hand.daily_run(data.folder))
 
 
@@ -197,12 +315,46 @@ def test_the_command_line_loads_publishes_and_queries(spark, data, tmp_path, sit
     cli.main([*run, "--publish-to", served.folder])
     assert_same_rows(daily.serving_report(served, RUN_TIME), by_hand.daily_run(data.folder))
 
-    cli.main(
-        ["query", "collect_match_links", "--data", data.folder, "--output", f"{tmp_path}/links"]
-    )
+    cli.main(["query", "collect_match_links", *site_options, "--output", f"{tmp_path}/links"])
     assert pq.read_table(tmp_path / "links").num_rows == len(DOCUMENTS) + 2
 
 
+def test_reports_read_the_warehouse_with_the_given_thresholds(
+    spark, warehouse, tmp_path, site_options
+):
+    def surprises(*options):
+        cli.main(["report", "flag_matches", "--warehouse", warehouse.folder, *options])
+        return tuples_of(warehouse.table("reports/flag_matches").read().where("surprise = 1"), "id")
+
+    cli.main(["run-leagues", "laliga", *site_options])
+    assert surprises() == [("abroad",)]
+    cli.main(["daily-run", *site_options])
+    version = warehouse.odds.version_number()
+    assert surprises() == [("abroad",), ("complete",)]
+    assert surprises("--surprise-price", "4.5") == []
+
+    output = f"{tmp_path}/standings"
+    cli.main(["query", "league_standings", "--warehouse", warehouse.folder, "--output", output])
+    assert tuples_of(spark.read.parquet(output), "club", "points") == [("Alpha", 3), ("Beta", 0)]
+    assert warehouse.odds.version_number() == version
+
+
+def test_the_command_line_uses_the_callers_secrets(
+    rekeyed, tmp_path, site_options, monkeypatch, capsys
+):
+    options = [*site_options, "--data", rekeyed.folder]
+    monkeypatch.setenv(cli.NEW_PASSWORD, NEXT_SECRET.password)
+    monkeypatch.setenv(cli.NEW_SALT, NEXT_SECRET.salt)
+    for command in ("load-odds", "replay-quarantine"):
+        cli.main([command, *options])
+    assert "recovered 4 payloads" in capsys.readouterr().out
+
+    monkeypatch.setenv(cli.SITE_PASSWORD, NEXT_SECRET.password)
+    cli.main(["query", "best_prices", *options, "--output", f"{tmp_path}/prices"])
+    urls = pq.read_table(tmp_path / "prices")["match_url"].to_pylist()
+    assert sorted(urls) == [SITE.base_url + landed.href(id_) for id_ in ("new", "same")]
+
+
 def test_the_single_commands_add_up_to_the_daily_run(spark, data, tmp_path, site_options):
     served = FolderStore(spark, str(tmp_path / "served"))
     options = [*site_options, "--publish-to", served.folder]
@@ -231,6 +383,9 @@ def test_tables_may_land_as_json_lines(spark, awkward_dir, tmp_path):
     cli.main(["stream", "load-fixtures", *locations])
     loaded = Warehouse(spark, f"{tmp_path}/warehouse").fixtures.read()
     assert_same_rows(loaded, defined_rows(awkward_dir, "stream_load_fixtures"))
+    cli.main(["query", "union_clubs", *locations[:4], "--output", f"{tmp_path}/clubs"])
+    clubs = spark.read.parquet(f"{tmp_path}/clubs")
+    assert_same_rows(clubs, defined_rows(awkward_dir, "union_clubs"))
 
 
 def test_the_command_line_starts_a_new_deployment(spark, tmp_path):
@@ -239,7 +394,7 @@ def test_the_command_line_starts_a_new_deployment(spark, tmp_path):
     new = Dataset(spark, f"{tmp_path}/data")
     aliases = dict(tuples_of(new.team_aliases))
     assert new.leagues.count() == 5 and aliases and not aliases.keys() & aliases.values()
-    assert Warehouse(spark, f"{tmp_path}/warehouse").odds.versions() == ["v00000001"]
+    assert Warehouse(spark, f"{tmp_path}/warehouse").odds.version_number() == 1
 
 
 def test_the_command_line_names_what_it_lacks(spark, capsys):
@@ -247,5 +402,7 @@ def test_the_command_line_names_what_it_lacks(spark, capsys):
         cli.main(["load-fixtures"])
     with pytest.raises(SystemExit, match="one of these names"):
         cli.main(["query", "unheard_of"])
+    with pytest.raises(SystemExit, match=cli.SITE_PASSWORD):
+        cli.main(["query", "best_prices", "--data", "unread"])
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(catalog.queries())
