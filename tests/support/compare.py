@@ -1,9 +1,13 @@
 """Comparing results regardless of row order."""
 
 import math
+import tomllib
+from pathlib import Path
 
 from pyspark.sql.pandas.types import from_arrow_schema
 
+QUERY_COLUMNS = tomllib.loads(Path(__file__).with_name("query_columns.toml").read_text())
+
 
 def rows_of(frame):
     return frame.toArrow().to_pylist()
@@ -15,6 +19,11 @@ def tuples_of(frame, *columns):
     return sorted(rows, key=lambda row: [_sortable(value) for value in row])
 
 
+def assert_columns_of(name, frame):
+    """``frame`` has the names, order and types of columns that users of that query rely on."""
+    assert [f"{column} {kind}" for column, kind in frame.dtypes] == QUERY_COLUMNS[name]
+
+
 def assert_same_table(frame, expected):
     """``frame`` has the columns, types and rows of an Arrow table."""
     schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)

@@ -11,7 +11,12 @@ import pytest
 from longshot import catalog
 from longshot.definitions import definition, has_definition
 from tests.support import by_hand
-from tests.support.compare import assert_same_rows, assert_same_table
+from tests.support.compare import (
+    QUERY_COLUMNS,
+    assert_columns_of,
+    assert_same_rows,
+    assert_same_table,
+)
 from tests.support.tables import run_sql
 
 QUERIES = catalog.queries()
@@ -40,6 +45,7 @@ def is_exact(name):
 
 def check(spark, name, data_dir):
     result, open_columns = QUERIES[name](spark, data_dir), OPEN_COLUMNS.get(name, [])
+    assert_columns_of(name, result)
     if has_definition(name):
         assert_same_table(result, run_sql(data_dir, definition(name)))
     else:
@@ -65,6 +71,15 @@ def test_result(checks, name, data):
     checks[name, data].result()
 
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if not is_exact(name)])
+def test_columns_of_an_estimate(spark, name, empty_dir):
+    assert_columns_of(name, QUERIES[name](spark, empty_dir))
+
+
+def test_every_query_has_its_columns_listed():
+    assert QUERY_COLUMNS.keys() == QUERIES.keys()
+
+
 @pytest.mark.parametrize("name", SPLITTING_QUERIES)
 def test_result_when_hot_groups_are_split(spark, name, awkward_dir, tiny_tasks):
     check(spark, name, awkward_dir)
