@@ -73,7 +73,7 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
 
 
 def _items(benchmark: DataFrame, reader: PerWorker, rules: LeakRules) -> DataFrame:
-    """Each distinct ``item``: its least ``item_id``, ``terms`` with templates blanked, ``grams``."""
+    """Each distinct ``item`` with its least ``item_id``, its blanked ``terms`` and ``grams``."""
 
     def read(block: pa.RecordBatch) -> dict:
         terms = reader.get().hashes(block["text"])
@@ -84,9 +84,9 @@ def _items(benchmark: DataFrame, reader: PerWorker, rules: LeakRules) -> DataFra
         starts = terms.offsets[shared.owners] + shared.values
         own = np.ones(len(terms.values), bool)
         own[ranges(starts, np.full(len(starts), rules.min_words))] = False
-        stretches = runs(own, terms.offsets)
-        n_grams = offsets_of(np.maximum(stretches.ends - stretches.starts - rules.seed_words + 1, 0))
-        own |= (np.diff(n_grams[stretches.offsets]) < rules.sure_seeds)[terms.owners]
+        firsts, ends, by_item = runs(own, terms.offsets)
+        n_grams = offsets_of(np.maximum(ends - firsts - rules.seed_words + 1, 0))
+        own |= (np.diff(n_grams[by_item]) < rules.sure_seeds)[terms.owners]
         terms = Ragged(np.where(own, terms.values, BLANK), terms.offsets)
         grams = ngram_hashes(terms, rules.seed_words)
         return {"terms": terms.to_lists(), "grams": grams.to_lists()}
@@ -141,7 +141,7 @@ def _seeds(items: DataFrame, bits: DataFrame, rules: LeakRules) -> DataFrame:
 
 
 def _suspects(rows: DataFrame, seeds: DataFrame, reader: PerWorker, seed_words: int) -> DataFrame:
-    """The distinct texts that may hold a seed: their ``words``, and each such ``gram`` and ``at``."""
+    """The ``words`` of each distinct text that may hold a seed, with those ``gram`` and ``at``."""
     wanted = BloomFilter(seeds.select("gram"))
 
     def screened(block: pa.RecordBatch) -> dict:

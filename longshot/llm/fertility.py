@@ -129,8 +129,9 @@ class _Meter:
         by_text = tokens.joined(spans.offsets)
         n_pieces = by_text.where(tokens.values < len(self._pieces)).lengths
         n_fallbacks = by_text.where(self._is_fallback.take(tokens.values)).lengths
+        scripts = pa.array(letters.argmax(axis=1), mask=~letters.any(axis=1))
         return {
-            "script": pa.array(np.array(SCRIPTS)[letters.argmax(axis=1)], mask=~letters.any(axis=1)),
+            "script": pa.array(SCRIPTS).take(scripts),
             "n_words": np.diff(spans.offsets),
             "word_chars": word_chars,
             "n_symbols": classes[:, _SYMBOL],

@@ -66,7 +66,7 @@ def _members(node: Column) -> Column:
     path, schema = node["path"], node["schema"]
 
     def member(entry: Column) -> Column:
-        declared = F.try_element_at(F.try_variant_get(schema, "$.properties", _OBJECT), entry["key"])
+        declared = F.try_variant_get(schema, "$.properties", _OBJECT)[entry["key"]]
         other = F.try_variant_get(schema, "$.additionalProperties", "variant")
         place = F.format_string("%s.%s", path, entry["key"])
         return _node(place, entry["value"], F.coalesce(declared, other))

@@ -168,7 +168,7 @@ def _blocks(members: DataFrame, block_size: int, name: str) -> DataFrame:
 
 
 def _components(edges: DataFrame) -> DataFrame:
-    found = connected_components(edges.select(*(edges[end].cast("string") for end in edges.columns)))
+    found = connected_components(edges.select([edges[end].cast("string") for end in edges.columns]))
     as_numbers = found.select(F.col("node").cast("long"), F.col("component").cast("long"))
     return as_numbers.toDF("fingerprint", "component")
 

@@ -83,7 +83,7 @@ class LibraryEncoder:
 
 
 class TokenShard:
-    """One file. Document ``doc_ids[i]`` has ``tokens`` from ``offsets[i]`` to ``offsets[i + 1]``."""
+    """One file, in which ``doc_ids[i]`` has the ``tokens`` from ``offsets[i]`` to the next."""
 
     def __init__(self, doc_ids: pa.Array, offsets: np.ndarray, tokens: WaveletMatrix):
         self.doc_ids, self.offsets, self.tokens = doc_ids, offsets, tokens

@@ -75,7 +75,7 @@ def _links(calls: DataFrame, messages: DataFrame) -> DataFrame:
     issued = calls.where(F.isnotnull("id")).groupBy(*_CALL)
     issued = issued.agg(F.min(F.struct("place", "position")).alias("issued"))
     results = messages.select("conv_id", F.col("tool_call_id").alias("id"), "place")
-    answered = results.where(F.isnotnull("id")).groupBy(*_CALL).agg(F.min("place").alias("answered"))
+    answered = results.dropna(subset="id").groupBy(*_CALL).agg(F.min("place").alias("answered"))
     return save_step(attach(issued, answered.hint("shuffle_hash"), _CALL))
 
 
@@ -155,7 +155,7 @@ def link_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
     The two tool columns may be absent, other columns are ignored, and no rows give no rows.
     """
     messages = save_step(_distinct_messages(messages))
-    calls = messages.select("conv_id", "place", F.posexplode("tool_calls").alias("position", "call"))
+    calls = messages.select("*", F.posexplode("tool_calls").alias("position", "call"))
     calls = calls.select("conv_id", "place", "position", "call.*")
     links = _links(calls, messages)
     calling = _sorted_calls(_checked_calls(calls, links, tools))

@@ -166,7 +166,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     index = index_rules(rules, urls)
     candidates = _url_tokens(urls).join(index.hint(_join_hint(index)), "token")
     fitting = candidates.where(F.regexp_like("subject", "entry.expression"))
-    winners = fitting.groupBy("url").agg(F.max(F.col("entry").dropFields("expression")).alias("won"))
+    strongest = F.max(F.col("entry").dropFields("expression"))
+    winners = fitting.groupBy("url").agg(strongest.alias("won"))
     return attach(pages, winners, ["url"]).select(
         *pages.columns,
         _lower(_part(1)).alias("host"),

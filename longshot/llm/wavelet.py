@@ -153,8 +153,8 @@ class WaveletMatrix:
         code, depth = self._code_of[token]
         places = range(self._leaf_position(token, 0), self._leaf_position(token, len(self)))
         for level in reversed(range(depth)):
-            bit = code >> level & 1
-            places = [self.planes[level].select(bit, at - bit * self._zeros[level]) for at in places]
+            plane, bit = self.planes[level], code >> level & 1
+            places = [plane.select(bit, at - bit * self._zeros[level]) for at in places]
         return np.array(places, np.int64)
 
     def decode(self) -> np.ndarray:

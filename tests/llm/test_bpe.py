@@ -32,8 +32,8 @@ def packed(ids):
 
 def library(rank_file):
     ranks = parse_ranks(rank_file)
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    codec = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return codec.encode_ordinary
 
 
 @pytest.fixture(scope="module")

@@ -90,7 +90,8 @@ def test_a_leak_in_most_documents_is_found_but_a_shared_template_is_none(spark):
     items = [(n, f"{template} {prose(f'item{n}', 30)}") for n in range(12)]
     texts = [f"{items[3][1]} {prose(n, 10)}" for n in range(200)] + [within(template, 0)]
     found = decontamination.contamination(documents(spark, texts), benchmark(spark, items))
-    assert dict(bag(found.select("doc_id", "item_id"))) == dict.fromkeys(range(200), 3) | {200: None}
+    leaked = dict(bag(found.select("doc_id", "item_id")))
+    assert leaked == dict.fromkeys(range(200), 3) | {200: None}
 
 
 def test_odd_rows_and_items(spark):

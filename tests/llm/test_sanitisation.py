@@ -63,14 +63,16 @@ def test_revealing_terms_are_generalised_or_removed(spark, monkeypatch, broadcas
         f"Quorna only once near qu@mail.example {FILLER}",
         *(f"{FILLER} at {'near ' * n}" for n in range(60)),
     ]
-    found = {row["doc_id"]: row for row in records(sanitisation.personal_data(documents(spark, texts)))}
+    result = sanitisation.personal_data(documents(spark, texts))
+    found = {row["doc_id"]: row for row in records(result)}
     assert [found[n]["text"] for n in range(len(texts))] == [
         f"[REMOVED] Off* at [EMAIL] {FILLER} {FILLER} [REMOVED]",
         f"{FILLER} OFF*, [REMOVED]: [EMAIL]",
         *[f"Quorna only once near [EMAIL] {FILLER}"] * 2,
         *texts[4:],
     ]
-    assert [(span["kind"], texts[0][span["start"] : span["end"]]) for span in found[0]["spans"]] == [
+    spans = map(dict.values, found[0]["spans"])
+    assert [(kind, texts[0][start:end]) for kind, start, end in spans] == [
         ("email", "zo@mail.example"),
         ("generalised", "Offenbach"),
         ("removed", "Zyxabel"),

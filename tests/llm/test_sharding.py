@@ -5,6 +5,7 @@ import re
 import zlib
 from collections import Counter
 from itertools import accumulate
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,8 +45,9 @@ def test_extreme_dense_and_hot_keys(spark, tolerance, task_bytes):
     sources = ["hot"] * 6 + ["", "h", "hot!", "é", None]
     rows = [(chance.choice(sources), n, int(chance.paretovariate(2) * 50)) for n in ids]
     table = frame(spark, rows, "source string, id long, bytes long")
-    result = sharding.assign_shards(table, 7, ["source", "id"], F.col("bytes"), tolerance, task_bytes)
-    found = [(row["source"], row["id"], row["size"]) for row in in_shard_order(result, 7, tolerance)]
+    keys, size = ["source", "id"], F.col("bytes")
+    result = sharding.assign_shards(table, 7, keys, size, tolerance, task_bytes)
+    found = list(map(itemgetter(*keys, "size"), in_shard_order(result, 7, tolerance)))
     assert found == sorted(rows, key=lambda row: (row[0] is not None, row[0] or "", row[1]))
 
 

@@ -144,7 +144,8 @@ def test_query_matches_the_library(spark, sample_dir, expected):
     rows, start = [], 0
     for row in sorted(stored(sample_dir, "documents"), key=lambda row: row["doc_id"]):
         ids = [*expected(row["text"]), END]
-        rows.append((row["doc_id"], start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
+        checksum = zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+        rows.append((row["doc_id"], start, len(ids), checksum))
         start += len(ids)
     result = queries.wavelet_token_shards(spark, sample_dir)
     assert result.dtypes == [(n, "bigint") for n in ("doc_id", "start", "n_tokens", "ids_crc32")]
