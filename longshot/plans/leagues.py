@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,16 +87,18 @@ def _publish(
     """Publish, then send again what another run has changed meanwhile, so that no old row wins."""
     table = warehouse.odds
     seen = table.version_number()
-    sent = table.read().where(F.col("competition").isin(competitions))
-    if not publish_odds(sent, store, published_at):
-        return False
-    while seen != (seen := table.version_number()):
-        now = table.read().join(never_broadcast(sent), "id", "semi")
-        sent = materialize(now.subtract(sent))
+    sent = table.extract(lambda rows: rows.where(F.col("competition").isin(competitions)))
+    published = publish_odds(sent, store, published_at)
+    while published and (version := table.version_number()) != seen:
+        seen, sent = version, table.extract(partial(_changed_since, sent))
         if sent.isEmpty():
             break
         publish_odds(sent, store, published_at)
-    return True
+    return published
+
+
+def _changed_since(sent: DataFrame, stored: DataFrame) -> DataFrame:
+    return stored.join(never_broadcast(sent), "id", "semi").subtract(sent)
 
 
 def league_report(

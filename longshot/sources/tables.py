@@ -166,6 +166,10 @@ class KeyedTable(Versioned):
         files = _in_parts(current, self._rows_per_part(rows))
         return self._scan(files).drop(_FILE, *self.layout.bookkeeping)
 
+    def extract(self, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A copy of what ``transform`` makes of the table, which outlasts any number of writes."""
+        return self._change(lambda _: materialize(transform(self.read())))
+
     def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Make the whole table what ``transform`` makes of it, and return that."""
 

@@ -12,11 +12,13 @@ file system whose renames are atomic; the others start over from what it wrote.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from longshot.sources.files import Folder
@@ -30,6 +32,8 @@ _COMMITTED: dict[str, set[str]] = {}
 
 Result = TypeVar("Result")
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -130,7 +134,10 @@ class Versioned:
                 raise OSError(f"cannot add a version to {self.folder.path}")
             raise _Overtaken
         _COMMITTED.setdefault(self.folder.path, set()).add(own)
-        self._retire_own(base.number + 2 - KEPT_VERSIONS)
+        try:
+            self._retire_own(base.number + 2 - KEPT_VERSIONS)
+        except Py4JJavaError as error:
+            log.warning("old versions stay until the next write: %s", error.java_exception)
 
     def _files_in(self, data_folder: str) -> dict[str, int]:
         found = self.folder.file_sizes(_DATA, data_folder)
