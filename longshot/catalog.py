@@ -1,4 +1,4 @@
-"""The ready-made queries by name. Each is a function of a session and a data folder."""
+"""The ready-made queries by name. Each is a function of a session and a ``Source``."""
 
 import inspect
 from collections.abc import Callable
