@@ -107,7 +107,7 @@ class _Meter:
         self._is_fallback = np.zeros(max(ranks.values()) + 1, bool)
         self._is_fallback[: len(self._pieces)] = self._pieces.is_byte([*range(len(self._pieces))])
         self._classes = character_classes(_CLASSES)
-        self._cache = WordCache(self._encode_words, capacity=2**20)
+        self._cache = WordCache(capacity=2**20)
 
     def _encode_words(self, words: Ragged) -> Ragged:
         spelled = words.to_binary().cast(pa.string()).to_pylist()
@@ -125,7 +125,7 @@ class _Meter:
         inside = ~is_space(utf8.values)
         spans = runs(inside, utf8.offsets)
         words = Ragged(utf8.values.compress(inside), offsets_of(spans.ends - spans.starts))
-        tokens = self._cache.words(words)
+        tokens = self._cache.words(words, self._encode_words)
         by_text = tokens.joined(spans.offsets)
         n_pieces = by_text.where(tokens.values < len(self._pieces)).lengths
         n_fallbacks = by_text.where(self._is_fallback.take(tokens.values)).lengths

@@ -49,6 +49,7 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if column.type in texts:
                 costs += pc.binary_length(column).fill_null(0).to_numpy()
         yield from (batch[rows] for rows in bounded_slices(costs, BLOCK_BYTES))
+        pa.default_memory_pool().release_unused()
 
 
 def map_blocks(

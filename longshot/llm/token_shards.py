@@ -58,7 +58,7 @@ class LibraryEncoder:
         tokenizer.no_padding()
         self._cache = None
         if _splits_at_spaces(json.loads(tokenizer_file)):
-            self._cache = WordCache(self._encode_words)
+            self._cache = WordCache()
             sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
             for number, token in tokenizer.get_added_tokens_decoder().items():
                 sizes[number] = len(token.content.encode())
@@ -66,7 +66,9 @@ class LibraryEncoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
-        return self._cache.texts(texts) if self._cache else self._encode_whole(texts)
+        if self._cache is None:
+            return self._encode_whole(texts)
+        return self._cache.texts(texts, self._encode_words)
 
     def _encode_whole(self, texts: pa.Array) -> Ragged:
         texts = texts.cast(pa.string()).fill_null("").to_pylist()

@@ -17,6 +17,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
+# Turns rows of bytes into rows of 32-bit ids.
+Encode = Callable[[Ragged], Ragged]
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -73,14 +76,15 @@ class _Shelf:
 
 
 class WordCache:
-    """The ids that ``encode`` gave for up to ``capacity`` words; it starts afresh when full.
+    """The ids that one ``encode`` gave for up to ``capacity`` words; it starts afresh when full.
 
-    ``encode`` turns rows of bytes into rows of 32-bit ids. A hit is compared byte for byte, so the
-    cache never changes a result. It takes at most 80 bytes for each word of its capacity.
+    A hit is compared byte for byte, so the cache never changes a result. It takes at most 80 bytes
+    for each word of its capacity. It holds no reference to its encoder, since that cycle would
+    keep both in a worker long after their job.
     """
 
-    def __init__(self, encode: Callable[[Ragged], Ragged], capacity: int = 2**21):
-        self._encode, self._capacity = encode, capacity
+    def __init__(self, capacity: int = 2**21):
+        self._capacity = capacity
         self._clear()
 
     def _clear(self) -> None:
@@ -88,7 +92,7 @@ class WordCache:
         self._words = _Shelf(self._capacity, 16 * self._capacity)
         self._ids = _Shelf(self._capacity, 32 * self._capacity)
 
-    def words(self, words: Ragged) -> Ragged:
+    def words(self, words: Ragged, encode: Encode) -> Ragged:
         """The ids of each word."""
         distinct, positions = numbered(words.to_binary())
         spelled = Ragged.of_binary(distinct)
@@ -99,13 +103,13 @@ class WordCache:
         known[np.flatnonzero(known)] = same.to_numpy(zero_copy_only=False)
 
         new_words = Ragged.of_binary(distinct.filter(~known))
-        new_ids = self._encode(new_words) if len(new_words) else Ragged.of_rows([], np.uint32)
+        new_ids = encode(new_words) if len(new_words) else Ragged.of_rows([], np.uint32)
         ids = pa.concat_arrays([self._ids.take(rows[known]), new_ids.to_binary()])
         self._remember(keys[~known], new_words, new_ids)
         order = np.where(known, np.cumsum(known), known.sum() + np.cumsum(~known)) - 1
         return Ragged.of_binary(ids.take(order[positions]), np.uint32)
 
-    def texts(self, texts: pa.Array) -> Ragged:
+    def texts(self, texts: pa.Array, encode: Encode) -> Ragged:
         """The ids of each whole text, for a tokeniser that splits by ``SPLIT_PATTERN``."""
         utf8 = Ragged.of_binary(texts)
         cut = np.append(is_space(utf8.values), False)
@@ -113,7 +117,8 @@ class WordCache:
         cut[spaces] = can_cut(utf8.values, spaces)
         cut[utf8.offsets] = True
         cuts = np.flatnonzero(cut)
-        return self.words(Ragged(utf8.values, cuts)).joined(np.searchsorted(cuts, utf8.offsets))
+        ids = self.words(Ragged(utf8.values, cuts), encode)
+        return ids.joined(np.searchsorted(cuts, utf8.offsets))
 
     def _remember(self, keys: np.ndarray, words: Ragged, ids: Ragged) -> None:
         if self._words.fits(words) and self._ids.fits(ids):

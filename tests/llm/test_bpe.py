@@ -77,11 +77,14 @@ def test_leftmost_of_equal_pairs_merges_and_a_whole_token_needs_no_merges():
 def test_a_full_or_colliding_cache_changes_nothing(monkeypatch, hashes_collide):
     if hashes_collide:
         monkeypatch.setattr("longshot.llm.vocabularies.span_hashes", lambda _, a, b: b - a)
-    cache = WordCache(lambda words: Ragged(words.values.astype("uint32"), words.offsets), 8)
-    chance = random.Random(0)
+
+    def as_bytes(words):
+        return Ragged(words.values.astype("uint32"), words.offsets)
+
+    cache, chance = WordCache(capacity=8), random.Random(0)
     for _ in range(200):
         text = "".join(chance.choices("ab ", k=chance.randint(0, 30)))
-        assert bytes(cache.texts(pa.array([text]))[0].tolist()) == text.encode()
+        assert bytes(cache.texts(pa.array([text]), as_bytes)[0].tolist()) == text.encode()
 
 
 def test_odd_rows_make_the_round_trip(spark, rank_path, expected):
