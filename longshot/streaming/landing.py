@@ -60,7 +60,7 @@ class Landing:
         def land(name: str) -> tuple[str, int]:
             rows, folder = data.table(name), data.path(name)
             files, splits = len(rows.inputFiles()), max(1, rows.rdd.getNumPartitions())
-            if files < batches or data.file_format != "parquet":
+            if files < max(batches, 2) or data.file_format != "parquet":
                 folder, files = scratch_folder(data.spark, "landing"), batches * splits
                 rows.repartitionByRange(files, rows.columns[0]).write.parquet(folder)
             return folder, math.ceil(files / batches)
