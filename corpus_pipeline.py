@@ -5,14 +5,32 @@ the stage before it kept. All but the last return the columns that they were giv
 included. An empty table passes through as an empty table, and texts of any length are taken whole.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from longshot.llm import bpe, decontamination, fertility, sanitisation, simhash
 from longshot.llm.queries import BPE_RANKS, FERTILITY_VOCABULARIES, table
+from longshot.llm.tasks import prefer_small_batches
 from longshot.llm.vocabularies import vocabulary_file
 from longshot.session import save_step
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _stage(work: Stage) -> Stage:
+    """Any stage may be the first that a session runs, so each sets that session up."""
+
+    @wraps(work)
+    def prepared(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        prefer_small_batches(spark)
+        return work(spark, docs, sf_dir)
+
+    return prepared
+
 
+@_stage
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, null and blank texts included.
 
@@ -21,6 +39,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return fertility.drop_rejected(docs, *map(vocabulary_file, FERTILITY_VOCABULARIES))
 
 
+@_stage
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group: that with the least id, once even if it is repeated.
 
@@ -29,6 +48,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
+@_stage
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that hold an item of the ``benchmark`` table, verbatim or edited.
 
@@ -37,6 +57,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return decontamination.drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
+@_stage
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rewrite the texts that hold personal data, and their ``n_chars``.
 
@@ -45,6 +66,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return sanitisation.sanitise(docs)
 
 
+@_stage
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, the packed ``ids`` and the ``text`` that they decode to.
 

@@ -45,7 +45,7 @@ class ByteBpe:
         self._merges.put(np.fromiter(merges, np.int64), np.fromiter(merges.values(), np.int32))
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([tokens.get(rank, b"") for rank in range(max(tokens) + 2)])
-        self._cache = WordCache(capacity=2**20)
+        self._cache = WordCache(capacity=2**19)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""

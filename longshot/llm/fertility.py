@@ -107,7 +107,7 @@ class _Meter:
         self._is_fallback = np.zeros(max(ranks.values()) + 1, bool)
         self._is_fallback[: len(self._pieces)] = self._pieces.is_byte([*range(len(self._pieces))])
         self._classes = character_classes(_CLASSES)
-        self._cache = WordCache(capacity=2**20)
+        self._cache = WordCache(capacity=2**19)
 
     def _encode_words(self, words: Ragged) -> Ragged:
         spelled = words.to_binary().cast(pa.string()).to_pylist()

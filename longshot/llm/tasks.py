@@ -13,6 +13,17 @@ from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 2**20
 BLOCK_ROWS = 4096
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few blocks at a time, unless the session has chosen a size.
+
+    Each task holds several copies of a batch outside the heap, so Spark's default costs an
+    executor hundreds of megabytes. The setting changes no result.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 3 * BLOCK_BYTES)
 
 
 class PerWorker:
@@ -49,7 +60,6 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if column.type in texts:
                 costs += pc.binary_length(column).fill_null(0).to_numpy()
         yield from (batch[rows] for rows in bounded_slices(costs, BLOCK_BYTES))
-        pa.default_memory_pool().release_unused()
 
 
 def map_blocks(
@@ -67,5 +77,8 @@ def map_blocks(
             made = compute(block)
             arrays = [made[name] if name in made else block[name] for name in arrow_schema.names]
             yield pa.record_batch(arrays, schema=arrow_schema)
+        # The worker lives on, and its allocators would keep the most that any task has needed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return frame.mapInArrow(computed, schema)
