@@ -21,6 +21,7 @@ from longshot.llm.documents import identified, valid_text
 from longshot.llm.tasks import PerWorker, map_blocks
 from longshot.llm.texts import Terms
 from longshot.operators.reshape import stack
+from longshot.session import save_step
 
 UNDETERMINED = "und"
 
@@ -120,6 +121,15 @@ def _fit_svm(examples: pa.Table, cost: float, epochs: int = 30) -> np.ndarray:
     return weights.astype(np.float32)
 
 
+def _lowest_tickets(tickets: DataFrame, counts: dict[str, int], quota: int) -> DataFrame:
+    """Each language's ``quota`` lowest. Tickets are uniform, so only a few need to be ranked."""
+    shares = [(2 * quota + 100) / count for count in counts.values()]
+    share = F.map_from_arrays(F.lit(list(counts)), F.lit(shares))[F.col("lang")]
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("ticket"))
+    low = tickets.where(F.col("ticket") < share * 2.0**63)
+    return low.withColumn("place", place).where(F.col("place") <= quota)
+
+
 def train(
     labelled: DataFrame, per_language: int = 1000, max_examples: int = 8000, cost: float = 4.0
 ) -> LanguageModel:
@@ -133,9 +143,11 @@ def train(
     spark = labelled.sparkSession
     usable = labelled.select(F.col("lang").cast("string"), valid_text().alias("text"))
     usable = usable.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    found = usable.select("lang").distinct().take(MAX_CLASSIFIERS + 1)
+    usable = usable.withColumn("ticket", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    tickets = save_step(usable.select("lang", "ticket").distinct())
+    counts = dict(tickets.groupBy("lang").count().take(MAX_CLASSIFIERS + 1))
     by_family = defaultdict(list)
-    for language in sorted(row.lang for row in found):
+    for language in sorted(counts):
         by_family[family_of(language)].append(language)
     families = tuple(map(tuple, by_family.values()))
     if sum(1 + len(own) * (len(own) - 1) // 2 for own in families) > MAX_CLASSIFIERS:
@@ -143,12 +155,8 @@ def train(
     if not families:
         return LanguageModel((), np.empty((0, _N_FEATURES + 1), np.float32))
 
-    quota = max(1, min(per_language, max_examples // len(found)))
-    usable = usable.withColumn("ticket", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("ticket"))
-    tickets = usable.select("lang", "ticket").distinct().withColumn("place", place)
-    drawn = F.broadcast(tickets.where(F.col("place") <= quota))
-    sample = usable.join(drawn, ["lang", "ticket"], "semi").distinct()
+    drawn = _lowest_tickets(tickets, counts, max(1, min(per_language, max_examples // len(counts))))
+    sample = usable.join(F.broadcast(drawn), ["lang", "ticket"], "semi").distinct()
     texts = stack(text=[F.col("text"), F.left("text", F.lit(_SNIPPET_CHARS))])
     sample = sample.select("lang", texts).withColumn("ticket", F.xxhash64("text"))
 
