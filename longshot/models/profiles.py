@@ -19,7 +19,7 @@ _NO_SPREAD = 1e-12
 
 
 def club_seasons(
-    odds: DataFrame, min_matches: int = 10, rules: Rules = STANDARD_RULES
+    odds: DataFrame, *, min_matches: int = 10, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """The ``TRAITS`` of each club in each season in which it has enough priced results."""
     home_chance, _, away_chance = implied_chances(OPENING)

@@ -91,7 +91,8 @@ def cluster_club_seasons(
     spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Club seasons in five profiles, by how they were priced, won and fell."""
-    return profiles.with_profiles(profiles.club_seasons(Dataset.of(spark, source).odds, rules))
+    seasons = profiles.club_seasons(Dataset.of(spark, source).odds, rules=rules)
+    return profiles.with_profiles(seasons)
 
 
 def detect_suspicious_prices(
