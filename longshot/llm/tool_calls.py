@@ -8,6 +8,8 @@ JSON Schema.
 Logs hold results in the order in which they arrived. Here the calls of a message are sorted so that
 each follows those whose results it uses, and the results move up behind it in the same order.
 Everything is keyed by message or call, so a conversation of any length spreads over many tasks.
+Linking works on outlines of the messages. Their texts, the bulk of a log, are read a second time
+and join them only at the end, so the input has to give the same rows whenever it is read.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +30,8 @@ _MESSAGE_TYPES = {
 }
 _REFERENCE = r"\{\{([\w.:-]+)\}\}"
 _CALL = ["conv_id", "id"]
+_MESSAGE = ["conv_id", "place"]
+_ORDER = ["anchor", "step", "place"]
 
 
 def _present(**faults: Column) -> Column:
@@ -35,8 +39,19 @@ def _present(**faults: Column) -> Column:
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in faults.items())))
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    """Each message once, with a ``place`` that orders it: null turns last, ties by content."""
+def _json_members(*fields: Column | str) -> Column:
+    """The fields that are not null as a JSON object without its braces; null if there are none."""
+    whole = F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
+    inner = F.transform(F.array(whole), lambda text: text.substr(F.lit(2), F.length(text) - 2))
+    return F.get(F.array_remove(inner, ""), 0)
+
+
+def _json_object(*members: Column | str) -> Column:
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+
+
+def _placed(messages: DataFrame) -> DataFrame:
+    """Each message with a ``place`` that names and orders it: null turns last, ties by content."""
     given = {name: F.col(name) for name in _MESSAGE_TYPES if name in messages.columns}
     if "tool_calls" in given:
         given["tool_calls"] = F.transform(
@@ -45,7 +60,13 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
     typed = (given.get(n, F.lit(None)).cast(kind).alias(n) for n, kind in _MESSAGE_TYPES.items())
     content = F.xxhash64(F.to_json(F.struct(*_MESSAGE_TYPES))).alias("content")
     place = F.struct(F.isnull("turn").alias("lacks_turn"), "turn", content)
-    return messages.select("conv_id", *typed).distinct().withColumn("place", place)
+    return messages.select("conv_id", *typed).withColumn("place", place)
+
+
+def _contents(messages: DataFrame) -> DataFrame:
+    """Each row's text as the JSON member ``content``."""
+    content = _json_members(F.col("text").alias("content"))
+    return _placed(messages).select(*_MESSAGE, content.alias("content"))
 
 
 def _topological_order(calls: Column) -> Column:
@@ -137,24 +158,9 @@ def _sorted_calls(checked: DataFrame) -> DataFrame:
     )
 
 
-def link_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
-    """``conv_id``, ``position`` from 0, ``turn``, ``role``, ``n_calls``, ``faults`` and ``json``.
-
-    The JSON has sorted keys, no spaces and no null fields; arguments are nested in it as values,
-    or as a string if they are no JSON. Faults are named, and nothing is dropped for them:
-
-    - of a call: ``missing_id``, ``duplicate_id`` (the first use owns an id), ``missing_result``,
-      ``unknown_reference`` (to no call, or to one of a later message), ``cyclic_references``
-      (such calls go last), ``unknown_tool``, ``malformed_schema``, ``malformed_arguments``, and
-      each breach that ``schema_faults`` finds;
-    - of a result: ``orphan_result``, which stays at its turn, and ``duplicate_result``.
-
-    Repeated rows count once. Null turns go last, and messages that tie in turn are ordered by a
-    hash of their content. A null ``conv_id`` is a conversation like any other, and texts of any
-    length stay whole. Of two schemas for one tool the greater text holds; a null one allows all.
-    The two tool columns may be absent, other columns are ignored, and no rows give no rows.
-    """
-    messages = save_step(_distinct_messages(messages))
+def _outlines(messages: DataFrame, tools: DataFrame) -> DataFrame:
+    """Each distinct message without its text: its order, its faults and its JSON ``members``."""
+    messages = save_step(_placed(messages).drop("text").distinct())
     calls = messages.select("*", F.posexplode("tool_calls").alias("position", "call"))
     calls = calls.select("conv_id", "place", "position", "call.*")
     links = _links(calls, messages)
@@ -171,17 +177,12 @@ def link_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
         arguments = F.parse_json(call["arguments"]).alias("arguments")
         return F.struct(arguments, call["id"].alias("id"), call["name"].alias("name"))
 
-    message = F.struct(
-        F.col("text").alias("content"),
-        "role",
-        "tool_call_id",
-        F.transform("calls", canonical).alias("tool_calls"),
-    )
+    tool_calls = F.transform("calls", canonical).alias("tool_calls")
     result_faults = _present(
         orphan_result=is_result & F.isnull("issued"),
         duplicate_result=F.col("answered") != F.col("place"),
     )
-    rows = attach(rows, calling, ["conv_id", "place"]).select(
+    return attach(rows, calling, _MESSAGE).select(
         "conv_id",
         F.coalesce("issued.place", "place").alias("anchor"),
         F.coalesce("step", F.lit(-1)).alias("step"),
@@ -190,17 +191,50 @@ def link_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
         "role",
         F.coalesce(F.array_size("calls"), F.lit(0)).alias("n_calls"),
         F.concat(result_faults, F.coalesce("call_faults", F.array())).alias("faults"),
-        F.to_json(message, {"ignoreNullFields": "true"}).alias("json"),
+        _json_members("role", "tool_call_id", tool_calls).alias("members"),
     )
-    in_order = ordered_groups(rows, ["conv_id"], ["anchor", "step", "place"])
-    return in_order.scan(count=running_sum(F.lit(1))).rows.select(
+
+
+def _numbered(outlines: DataFrame) -> DataFrame:
+    """The outlines with their ``position`` in the conversation, from 0."""
+    counted = ordered_groups(outlines, ["conv_id"], _ORDER).scan(position=running_sum(F.lit(1)))
+    return counted.rows.withColumn("position", F.col("position") - 1)
+
+
+def _later_parts(outlines: DataFrame, messages_per_record: int) -> DataFrame:
+    """The ``part`` of each message that does not fit into its conversation's first record."""
+    long = outlines.groupBy("conv_id").count().where(F.col("count") > messages_per_record)
+    numbered = _numbered(attach(outlines.select("conv_id", *_ORDER), long, ["conv_id"], "semi"))
+    part = F.floor(F.col("position") / messages_per_record).alias("part")
+    return save_step(numbered.select(*_MESSAGE, part).where(F.col("part") > 0))
+
+
+def link_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
+    """``conv_id``, ``position`` from 0, ``turn``, ``role``, ``n_calls``, ``faults`` and ``json``.
+
+    The JSON has sorted keys, no spaces and no null fields; arguments are nested in it as values,
+    or as a string if they are no JSON. Faults are named, and nothing is dropped for them:
+
+    - of a call: ``missing_id``, ``duplicate_id`` (the first use owns an id), ``missing_result``,
+      ``unknown_reference`` (to no call, or to one of a later message), ``cyclic_references``
+      (such calls go last), ``unknown_tool``, ``malformed_schema``, ``malformed_arguments``, and
+      each breach that ``schema_faults`` finds;
+    - of a result: ``orphan_result``, which stays at its turn, and ``duplicate_result``.
+
+    Repeated rows count once. Null turns go last, and messages that tie in turn are ordered by a
+    hash of their content. A null ``conv_id`` is a conversation like any other, and texts of any
+    length stay whole. Of two schemas for one tool the greater text holds; a null one allows all.
+    The two tool columns may be absent, other columns are ignored, and no rows give no rows.
+    """
+    outlines = _numbered(save_step(_outlines(messages, tools)))
+    return attach(outlines, _contents(messages).distinct(), _MESSAGE).select(
         "conv_id",
-        (F.col("count") - 1).alias("position"),
+        "position",
         "turn",
         "role",
         "n_calls",
         F.sort_array(F.array_distinct("faults")).alias("faults"),
-        "json",
+        _json_object("content", "members").alias("json"),
     )
 
 
@@ -211,14 +245,27 @@ def format_conversations(
 
     Each record is ``{"messages":[...]}`` with the messages of ``link_messages``, whose rules for
     odd input hold here too. A conversation longer than ``messages_per_record`` continues in
-    further parts, so that no row grows without bound.
+    further parts, so that no row grows without bound. A text is shuffled once, into its record;
+    twice only if the messages of further parts are too many for Spark to broadcast their places.
     """
-    part = F.floor(F.col("position") / messages_per_record).alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
-    faults = F.sort_array(F.array_distinct(F.flatten(F.collect_list("faults"))))
-    records = link_messages(messages, tools).groupBy("conv_id", part)
-    return records.agg(
-        F.count("*").alias("n_messages"),
+    outlines = save_step(_outlines(messages, tools))
+    outline = F.struct("place", "anchor", "step", "members").alias("outline")
+    texts = _contents(messages).select(*_MESSAGE, F.struct("place", "content").alias("text"))
+    halves = outlines.select(*_MESSAGE, outline, "n_calls", "faults").unionByName(
+        texts, allowMissingColumns=True
+    )
+    halves = attach(halves, _later_parts(outlines, messages_per_record), _MESSAGE)
+
+    def message(outline: Column, text: Column) -> Column:
+        json = _json_object(text["content"], outline["members"]).alias("json")
+        return F.struct(*(outline[name].alias(name) for name in _ORDER), json)
+
+    # Sorted by place, the two lists hold the halves of each message at the same index.
+    by_place = F.sort_array(F.collect_list("outline")), F.sort_array(F.collect_set("text"))
+    in_order = F.sort_array(F.zip_with(*by_place, message))["json"]
+    faults = F.sort_array(F.array_distinct(F.flatten(F.collect_set("faults"))))
+    return halves.groupBy("conv_id", F.coalesce("part", F.lit(0)).alias("part")).agg(
+        F.count("outline").alias("n_messages"),
         F.sum("n_calls").alias("n_calls"),
         faults.alias("faults"),
         (F.size(faults) == 0).alias("valid"),

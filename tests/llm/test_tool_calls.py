@@ -186,5 +186,23 @@ def test_a_long_conversation_is_spread_and_comes_in_parts(spark, tools, tiny_tas
     assert texts == list(map(str, range(250)))
 
 
+def test_records_hold_the_linked_messages_of_odd_rows(spark, tools):
+    rows = [(1, None, "user", "{}", None, None), (1, 7, None, None, None, None)]
+    rows += [(1, 2, "user", text, None, None) for text in ("", "tie", "tie", "}😀{", None)]
+    rows += [calling(None, 0, call("b"), call("a")), *[result(None, 9, "b", "late")] * 500]
+    rows += [result(None, 1, "a", "early"), (None, 2, "assistant", "long " * 300_000, None, None)]
+    messages, wanted = frame(spark, rows, COLUMNS), {}
+    for row in sorted(records(link_messages(messages, tools)), key=lambda row: row["position"]):
+        record = (row["conv_id"], row["position"] // 2)
+        wanted.setdefault(record, []).append(json.loads(row["json"]))
+    assert [message.get("content") for message in wanted[None, 0]] == [None, "late"]
+
+    found = format_conversations(messages, tools, messages_per_record=2)
+    assert bag(found.select("conv_id", "part", "json")) == bag(
+        [(*record, canonical({"messages": own})) for record, own in wanted.items()]
+    )
+    assert plan_of(found).count("Exchange hashpartitioning") == 1
+
+
 def test_empty_tables(spark, tools):
     assert format_conversations(frame(spark, [], COLUMNS), tools.limit(0)).count() == 0
