@@ -42,16 +42,17 @@ def _own_faults(node: Column) -> Column:
     types = F.coalesce(keyword("type", "array<string>"), F.array(keyword("type", "string")))
     number, text = value("double", "integer", "number"), value("string", "string")
     n_items, written = F.array_size(value(_ARRAY, "array")), F.to_json(node["value"])
+    # Most keywords are absent. Standing on the left, their null spares the value's conversion.
     broken = {
-        "not_allowed": F.to_json(node["schema"]) == "false",
+        "not_allowed": keyword("type", "variant").isNull() & (F.to_json(node["schema"]) == "false"),
         "type": ~F.exists(types, lambda t: (t == kind) | (t == "number") & (kind == "integer")),
         "enum": ~F.exists(keyword("enum", _ARRAY), lambda option: F.to_json(option) == written),
-        "minimum": number < keyword("minimum", "double"),
-        "maximum": number > keyword("maximum", "double"),
-        "minLength": F.length(text) < keyword("minLength", "long"),
-        "maxLength": F.length(text) > keyword("maxLength", "long"),
-        "minItems": n_items < keyword("minItems", "long"),
-        "maxItems": n_items > keyword("maxItems", "long"),
+        "minimum": keyword("minimum", "double") > number,
+        "maximum": keyword("maximum", "double") < number,
+        "minLength": keyword("minLength", "long") > F.length(text),
+        "maxLength": keyword("maxLength", "long") < F.length(text),
+        "minItems": keyword("minItems", "long") > n_items,
+        "maxItems": keyword("maxItems", "long") < n_items,
     }
     found = F.array_compact(F.array(*(F.when(is_so, f":{name}") for name, is_so in broken.items())))
     missing = F.array_except(
@@ -68,11 +69,11 @@ def _members(node: Column) -> Column:
     def member(entry: Column) -> Column:
         declared = F.try_variant_get(schema, "$.properties", _OBJECT)[entry["key"]]
         other = F.try_variant_get(schema, "$.additionalProperties", "variant")
-        place = F.format_string("%s.%s", path, entry["key"])
+        place = F.concat(path, F.lit("."), entry["key"])
         return _node(place, entry["value"], F.coalesce(declared, other))
 
     def element(value: Column, index: Column) -> Column:
-        place = F.format_string("%s[%d]", path, index)
+        place = F.concat(path, F.lit("["), index.cast("string"), F.lit("]"))
         return _node(place, value, F.try_variant_get(schema, "$.items", "variant"))
 
     members = F.transform(F.map_entries(F.try_variant_get(node["value"], "$", _OBJECT)), member)
