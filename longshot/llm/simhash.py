@@ -160,11 +160,18 @@ def _links(tiles: DataFrame, ring: Ring, head: int) -> DataFrame:
     return save_step(edges.distinct())
 
 
-def _blocks(members: DataFrame, block_size: int, name: str) -> DataFrame:
-    """The fingerprints of each bucket of ``size`` members, in lists of about ``block_size``."""
+def _blocks(members: DataFrame, keys: list[str], block_size: int) -> DataFrame:
+    """The fingerprints of each group of ``size`` members, in lists of about ``block_size``.
+
+    ``in_all`` and ``in_any`` are the bits that all and that any of a list's ``members`` have set.
+    """
     n_blocks = F.ceil(F.coalesce("size", F.lit(1)) / block_size)
     block = F.pmod(F.xxhash64("fingerprint"), n_blocks).alias("block")
-    return members.groupBy(*_BUCKET, block).agg(F.collect_list("fingerprint").alias(name))
+    return members.groupBy(*keys, block).agg(
+        F.collect_list("fingerprint").alias("members"),
+        F.bit_and("fingerprint").alias("in_all"),
+        F.bit_or("fingerprint").alias("in_any"),
+    )
 
 
 def _components(edges: DataFrame) -> DataFrame:
@@ -178,8 +185,40 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
-def _bucket_sizes(members: DataFrame) -> DataFrame:
-    return members.groupBy(*_BUCKET).agg(F.count("*").alias("size"))
+def _sizes(members: DataFrame, keys: list[str]) -> DataFrame:
+    return members.groupBy(*keys).agg(F.count("*").alias("size"))
+
+
+def open_tiles(crowd: DataFrame, max_distance: int, block_size: int) -> DataFrame:
+    """The ``left`` and ``right`` blocks of a bucket between which a link may still be missing.
+
+    ``crowd`` has each bucket's fingerprints with the ``component`` known so far. A component that
+    fills half a block gets blocks of its own, which need not meet each other; the other members
+    are *loose*. Nor do two blocks meet if more than ``max_distance`` bits are set in all members
+    of one and in none of the other, as between the near copies of two different texts.
+    """
+    by_component, by_family = [*_BUCKET, "component"], [*_BUCKET, "family"]
+    families = _sizes(crowd, by_component).where(2 * F.col("size") >= block_size)
+    families = families.select(*by_component, F.struct("size", "component").alias("family"))
+    members = attach(crowd, families, by_component)
+    members = attach(members, _sizes(members, by_family), by_family)
+    blocks = save_step(_blocks(members, by_family, block_size))
+
+    # The smaller family stands on the left, so a bucket's largest one is never joined to itself.
+    largest = blocks.dropna(subset="family").groupBy(*_BUCKET).agg(F.max("family").alias("family"))
+    smaller = attach(blocks, largest, by_family, "anti")
+    block = F.struct("family", "block", "members", "in_all", "in_any")
+    tiles = smaller.select(*_BUCKET, block.alias("a")).join(
+        blocks.select(*_BUCKET, block.alias("b")), _BUCKET
+    )
+    a, b = F.col("a"), F.col("b")
+    in_order = F.when(
+        a["family"].isNull(), b["family"].isNotNull() | (a["block"] <= b["block"])
+    ).otherwise(a["family"] < b["family"])
+    apart = F.expr("bit_count(a.in_all & ~b.in_any | b.in_all & ~a.in_any)")
+    return tiles.where(in_order & (apart <= max_distance)).select(
+        "start", a["members"].alias("left"), b["members"].alias("right")
+    )
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int, block_size: int) -> DataFrame:
@@ -187,7 +226,7 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, block_size: int) -
 
     Blocks are first searched within themselves. In a bucket of several blocks that already
     connects the bulk of a group of near copies, and pairs inside a component add nothing. So only
-    the members outside the bucket's largest component are then compared with all its blocks.
+    the ``open_tiles`` of such a bucket are searched afterwards.
     """
     ring = Ring(max_distance)
     head = ring.head_for(distinct.count())
@@ -196,21 +235,16 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, block_size: int) -
     members = distinct.select("fingerprint", keyed)
     members = members.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
-    crowded = save_step(_bucket_sizes(members).where(F.col("size") > block_size))
-    own = _blocks(attach(members, crowded, _BUCKET), block_size, "left").where(F.size("left") > 1)
-    edges = _links(own.withColumn("right", F.col("left")), ring, head)
+    crowded = save_step(_sizes(members, _BUCKET).where(F.col("size") > block_size))
+    own = _blocks(attach(members, crowded, _BUCKET), _BUCKET, block_size)
+    own = own.where(F.size("members") > 1).select("start", "members", "members")
+    edges = _links(own.toDF("start", "left", "right"), ring, head)
     components = _components(edges)
     if crowded.isEmpty():
         return components
 
-    crowd = save_step(_labelled(attach(members, crowded, _BUCKET, "inner"), components))
-    shares = crowd.groupBy(*_BUCKET, "component").count()
-    largest = shares.groupBy(*_BUCKET).agg(
-        F.max(F.struct("count", "component"))["component"].alias("component")
-    )
-    strays = attach(crowd.drop("size"), largest, [*_BUCKET, "component"], "anti")
-    strays = _blocks(attach(strays, _bucket_sizes(strays), _BUCKET), block_size, "left")
-    tiles = strays.drop("block").join(_blocks(crowd, block_size, "right").drop("block"), _BUCKET)
+    crowd = _labelled(attach(members, crowded, _BUCKET, "semi"), components)
+    tiles = open_tiles(save_step(crowd), max_distance, block_size)
     return _components(edges.union(_links(tiles.hint("rebalance"), ring, head)))
 
 

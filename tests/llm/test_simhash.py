@@ -83,6 +83,25 @@ def test_no_link_is_lost_in_chains_and_crowds(spark, max_distance, block_size):
     assert set(map(frozenset, found.values())) == wanted
 
 
+@pytest.mark.parametrize(("bits_apart", "n_tiles"), [(4, 8 * 8), (5, 0)])
+def test_two_crowds_in_a_bucket_meet_only_if_they_can_be_near(spark, bits_apart, n_tiles):
+    centres = (0, -1 << (64 - bits_apart))
+    rows = [(0, 0, 0, centre + low, centre) for centre in centres for low in range(4096)]
+    crowd = frame(spark, rows, "start int, mask long, key long, fingerprint long, component long")
+    assert simhash.open_tiles(crowd, 4, 512).count() == n_tiles
+
+
+def test_open_tiles_hold_every_near_pair_of_different_components(spark):
+    chance = random.Random(0)
+    component = {n: chance.choice([-1, -1, -2, -3, n]) for n in chance.sample(range(2**10), 300)}
+    rows = [(0, 0, 0, *member) for member in component.items()]
+    crowd = frame(spark, rows, "start int, mask long, key long, fingerprint long, component long")
+    tiles = bag(simhash.open_tiles(crowd, 2, 4))
+    met = {frozenset((a, b)) for _, left, right in tiles for a in left for b in right}
+    near = ((a, b) for a, b in combinations(component, 2) if (a ^ b).bit_count() <= 2)
+    assert {frozenset((a, b)) for a, b in near if component[a] != component[b]} <= met
+
+
 def test_odd_rows(spark):
     rows = odd_rows() + [(60, "TWO words"), (61, "a b c d e"), (None, prose(3))]
     groups = simhash.near_duplicate_groups(with_clashing_columns(documents(spark, rows)))
