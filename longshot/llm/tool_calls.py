@@ -15,6 +15,7 @@ and join them only at the end, so the input has to give the same rows whenever i
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from longshot.functions.documents import ROOT, at, parse_document
 from longshot.llm.json_schema import json_type, schema_faults
 from longshot.operators.keyed import attach
 from longshot.operators.ordered import ordered_groups, running_sum
@@ -112,13 +113,16 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> Data
     )
     schemas = tools.where(F.isnotnull("name")).groupBy(F.col("name").cast("string").alias("name"))
     schemas = schemas.agg(F.coalesce(F.max("parameters"), F.lit("{}")).alias("parameters"))
+    schemas = schemas.select(
+        "name",
+        F.lit(True).alias("is_known"),
+        at(parse_document(F.col("parameters")), ROOT).alias("schema"),
+    )
 
     linked = attach(attach(calls, links, _CALL), needs, ["conv_id", "place", "position"])
     arguments, schema = F.col("parsed"), F.col("schema")
     parsed = with_computed(
-        attach(linked, schemas, ["name"]),
-        parsed=F.try_parse_json("arguments"),
-        schema=F.try_parse_json("parameters"),
+        attach(linked, schemas, ["name"]), parsed=at(parse_document(F.col("arguments")), ROOT)
     )
     is_object = json_type(arguments).eqNullSafe("object")
     faults = _present(
@@ -126,8 +130,8 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> Data
         duplicate_id=F.col("issued") != F.struct("place", "position"),
         missing_result=F.isnull("answered"),
         unknown_reference=F.col("dangles"),
-        unknown_tool=F.isnull("parameters"),
-        malformed_schema=F.isnotnull("parameters") & schema.isNull(),
+        unknown_tool=F.isnull("is_known"),
+        malformed_schema=F.col("is_known") & schema.isNull(),
         malformed_arguments=~is_object,
     )
     call = F.struct(
@@ -147,7 +151,7 @@ def _sorted_calls(checked: DataFrame) -> DataFrame:
     gathered = checked.groupBy("conv_id", "place")
     gathered = gathered.agg(F.sort_array(F.collect_list("call")).alias("calls"))
     cycles = _present(cyclic_references=F.size(order) < F.size(calls))
-    in_order = F.transform(F.array_union(order, calls["position"]), lambda at: F.get(calls, at))
+    in_order = F.transform(F.array_union(order, calls["position"]), lambda n: F.get(calls, n))
     return save_step(
         with_computed(gathered, order=_topological_order(calls)).select(
             "conv_id",
@@ -213,7 +217,8 @@ def link_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """``conv_id``, ``position`` from 0, ``turn``, ``role``, ``n_calls``, ``faults`` and ``json``.
 
     The JSON has sorted keys, no spaces and no null fields; arguments are nested in it as values,
-    or as a string if they are no JSON. Faults are named, and nothing is dropped for them:
+    or as a string unless all of their text is one JSON value. Faults are named, and nothing is
+    dropped for them:
 
     - of a call: ``missing_id``, ``duplicate_id`` (the first use owns an id), ``missing_result``,
       ``unknown_reference`` (to no call, or to one of a later message), ``cyclic_references``

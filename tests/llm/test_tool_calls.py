@@ -137,6 +137,17 @@ def test_each_fault_is_named_and_nothing_is_dropped(spark, tools):
     assert [each["id"] for each in cyclic] == ["c", "a", "b"]
 
 
+def test_arguments_with_text_after_their_end_are_malformed_and_kept_whole(spark, tools):
+    broken = ['{"a": 1}{"a": 2}', '{"a": 1} and more', '{"a": 1}}', '{"a": 1}, 2', ""]
+    rows = []
+    for number, arguments in enumerate([' {"a": 1}\n', *broken]):
+        rows += [calling(number, 0, call("a", arguments)), result(number, 1, "a")]
+    found = bag(format_conversations(frame(spark, rows, COLUMNS), tools))
+    calls = [json.loads(row[-1])["messages"][0]["tool_calls"][0] for row in found]
+    assert [each["arguments"] for each in calls] == [{"a": 1}, *broken]
+    assert [row[4] for row in found] == [[], *[["malformed_arguments"]] * len(broken)]
+
+
 def test_random_dependencies_sort_level_by_level(spark, tools):
     chance, rows, wanted = random.Random(0), [], {}
     for conv_id in range(20):
