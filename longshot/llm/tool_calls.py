@@ -70,23 +70,29 @@ def _contents(messages: DataFrame) -> DataFrame:
     return _placed(messages).select(*_MESSAGE, content.alias("content"))
 
 
-def _topological_order(calls: Column) -> Column:
-    """The positions of a message's calls, each after those it ``needs``, by Kahn's algorithm.
+def _levels(calls: Column) -> Column:
+    """For each of a message's calls, the pass of Kahn's algorithm that frees it.
 
-    Calls that become ready together keep their order. Those on or behind a cycle are left out.
+    A call is free once all that it ``needs`` have a level. On or behind a cycle it never gets one.
+    A pass looks at each call and each need once.
     """
 
-    def state(done: Column, is_stuck: Column) -> Column:
-        return F.struct(done.alias("done"), is_stuck.alias("is_stuck"))
+    def state(levels: Column, is_stuck: Column) -> Column:
+        return F.struct(levels.alias("levels"), is_stuck.alias("is_stuck"))
 
-    def advance(so_far: Column, _: Column) -> Column:
-        done = so_far["done"]
-        free = F.filter(calls, lambda call: F.size(F.array_except(call["needs"], done)) == 0)
-        further = state(F.array_union(done, free["position"]), F.size(free) == F.size(done))
+    def advance(so_far: Column, step: Column) -> Column:
+        levels = so_far["levels"]
+
+        def level(call: Column, known: Column) -> Column:
+            is_free = F.forall(call["needs"], lambda need: F.get(levels, need).isNotNull())
+            return F.coalesce(known, F.when(is_free, step))
+
+        is_stuck = F.coalesce(F.array_max(levels), F.lit(-1)) < step - 1
+        further = state(F.zip_with(calls, levels, level), is_stuck)
         return F.when(so_far["is_stuck"], so_far).otherwise(further)
 
-    start = state(F.array().cast("array<int>"), F.lit(False))
-    return F.aggregate(calls, start, advance, lambda end: end["done"])
+    start = state(F.array_repeat(F.lit(None).cast("int"), F.size(calls)), F.lit(False))
+    return F.aggregate(calls["position"], start, advance, lambda end: end["levels"])
 
 
 def _links(calls: DataFrame, messages: DataFrame) -> DataFrame:
@@ -146,14 +152,22 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> Data
 
 
 def _sorted_calls(checked: DataFrame) -> DataFrame:
-    """Each calling message's ``calls`` in topological order, and their ``call_faults``."""
-    calls, order = F.col("calls"), F.col("order")
+    """Each calling message's ``calls`` in topological order, and their ``call_faults``.
+
+    Calls that become free together keep their order, as do those that a cycle puts last.
+    """
+
+    def rank(level: Column, position: Column) -> Column:
+        return F.struct(level.isNull(), level, position.alias("position"))
+
+    calls, levels = F.col("calls"), F.col("levels")
     gathered = checked.groupBy("conv_id", "place")
     gathered = gathered.agg(F.sort_array(F.collect_list("call")).alias("calls"))
-    cycles = _present(cyclic_references=F.size(order) < F.size(calls))
-    in_order = F.transform(F.array_union(order, calls["position"]), lambda n: F.get(calls, n))
+    cycles = _present(cyclic_references=F.exists(levels, F.isnull))
+    order = F.sort_array(F.transform(levels, rank))["position"]
+    in_order = F.transform(order, lambda position: F.get(calls, position))
     return save_step(
-        with_computed(gathered, order=_topological_order(calls)).select(
+        with_computed(gathered, levels=_levels(calls)).select(
             "conv_id",
             "place",
             in_order.alias("calls"),

@@ -168,6 +168,16 @@ def test_random_dependencies_sort_level_by_level(spark, tools):
     assert not wanted
 
 
+def test_a_message_with_a_long_chain_and_many_parallel_calls(spark, tools):
+    chain = [call(f"c{n}", canonical({"x": "{{c%d}}" % (n - 1)})) for n in range(1, 600)]
+    parallel = [call("c0"), *(call(f"p{n}") for n in range(3000))]
+    messages = frame(spark, [calling(1, 0, *reversed(chain), *parallel)], COLUMNS)
+    (record,) = records(format_conversations(messages, tools))
+    found = json.loads(record["json"])["messages"][0]["tool_calls"]
+    assert [each["id"] for each in found] == [each["id"] for each in parallel + chain]
+    assert record["faults"] == ["missing_result"]
+
+
 def test_odd_messages_without_tool_columns(spark, tools):
     long = "long " * 300_000
     rows = [(1, None, "user", "last"), (1, 7, None, None), (1, 2, "user", ""), (1, 2, "user", "")]
