@@ -1,14 +1,24 @@
 """Checking JSON values against JSON Schemas that differ from row to row, in plain SQL functions.
 
-The keywords are those that tool definitions use: ``type``, ``enum``, ``minimum``, ``maximum``,
-``minLength``, ``maxLength``, ``minItems``, ``maxItems``, ``items``, ``properties``, ``required``
-and ``additionalProperties``, at any depth. Other keywords constrain nothing.
+The keywords are ``type``, ``enum``, ``const``, ``minimum``, ``maximum``, their two exclusive forms,
+``minLength``, ``maxLength``, ``minItems``, ``maxItems``, ``uniqueItems``, ``items``,
+``properties``, ``required`` and ``additionalProperties``, at any depth. Other keywords, such as
+``pattern``, ``anyOf`` and ``$ref``, constrain nothing.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from longshot.functions.documents import json_number
+
 _OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
+# One cast reads all the keywords that a schema has. One of another shape is null, like one absent.
+_KEYWORDS = (
+    f"struct<type: variant, enum: {_ARRAY}, const: variant, minimum: double, maximum: double, "
+    "exclusiveMinimum: variant, exclusiveMaximum: variant, minLength: long, maxLength: long, "
+    "minItems: long, maxItems: long, uniqueItems: boolean, items: variant, "
+    f"properties: {_OBJECT}, required: array<string>, additionalProperties: variant>"
+)
 
 
 def json_type(value: Column) -> Column:
@@ -25,38 +35,56 @@ def _or_empty(array: Column) -> Column:
 
 
 def _node(path: Column, value: Column, schema: Column) -> Column:
-    fields = {"path": path, "value": value, "kind": json_type(value), "schema": schema}
+    fields = {
+        "path": path,
+        "value": value,
+        "kind": F.when(schema.isNotNull(), json_type(value)),
+        "schema": schema,
+        "keywords": F.try_variant_get(schema, "$", _KEYWORDS),
+    }
     return F.struct(*(field.alias(name) for name, field in fields.items()))
 
 
+def _comparable(value: Column) -> Column:
+    """A text that equal values share. A number has the same one however it was written."""
+    number = F.try_variant_get(value, "$", "double")
+    whole = F.when(number % 1 == 0, F.try_variant_get(value, "$", "long").cast("string"))
+    is_number = json_number(value).isNotNull()
+    return F.when(is_number, F.coalesce(whole, number.cast("string"))).otherwise(F.to_json(value))
+
+
 def _own_faults(node: Column) -> Column:
     """What is wrong with one value, its members aside."""
-    kind = node["kind"]
-
-    def keyword(name: str, as_type: str) -> Column:
-        return F.try_variant_get(node["schema"], f"$.{name}", as_type)
+    kind, rules = node["kind"], node["keywords"]
 
     def value(as_type: str, *kinds: str) -> Column:
         return F.when(kind.isin(*kinds), F.try_variant_get(node["value"], "$", as_type))
 
-    types = F.coalesce(keyword("type", "array<string>"), F.array(keyword("type", "string")))
+    types = rules["type"]
+    types = F.coalesce(types.try_cast("array<string>"), F.array(types.try_cast("string")))
     number, text = value("double", "integer", "number"), value("string", "string")
-    n_items, written = F.array_size(value(_ARRAY, "array")), F.to_json(node["value"])
+    items, own = value(_ARRAY, "array"), _comparable(node["value"])
+    n_items = F.array_size(items)
+    n_distinct = F.array_size(F.array_distinct(F.transform(items, _comparable)))
     # Most keywords are absent. Standing on the left, their null spares the value's conversion.
     broken = {
-        "not_allowed": keyword("type", "variant").isNull() & (F.to_json(node["schema"]) == "false"),
+        "not_allowed": rules.isNull() & (F.to_json(node["schema"]) == "false"),
         "type": ~F.exists(types, lambda t: (t == kind) | (t == "number") & (kind == "integer")),
-        "enum": ~F.exists(keyword("enum", _ARRAY), lambda option: F.to_json(option) == written),
-        "minimum": keyword("minimum", "double") > number,
-        "maximum": keyword("maximum", "double") < number,
-        "minLength": keyword("minLength", "long") > F.length(text),
-        "maxLength": keyword("maxLength", "long") < F.length(text),
-        "minItems": keyword("minItems", "long") > n_items,
-        "maxItems": keyword("maxItems", "long") < n_items,
+        "enum": ~F.exists(rules["enum"], lambda option: _comparable(option) == own),
+        "const": F.when(rules["const"].isNotNull(), _comparable(rules["const"]) != own),
+        "minimum": rules["minimum"] > number,
+        "maximum": rules["maximum"] < number,
+        "exclusiveMinimum": json_number(rules["exclusiveMinimum"]) >= number,
+        "exclusiveMaximum": json_number(rules["exclusiveMaximum"]) <= number,
+        "minLength": rules["minLength"] > F.length(text),
+        "maxLength": rules["maxLength"] < F.length(text),
+        "minItems": rules["minItems"] > n_items,
+        "maxItems": rules["maxItems"] < n_items,
+        "uniqueItems": F.when(rules["uniqueItems"], n_distinct < n_items),
     }
     found = F.array_compact(F.array(*(F.when(is_so, f":{name}") for name, is_so in broken.items())))
     missing = F.array_except(
-        F.array_compact(keyword("required", "array<string>")), F.map_keys(value(_OBJECT, "object"))
+        F.array_compact(rules["required"]), F.map_keys(value(_OBJECT, "object"))
     )
     missing = F.transform(missing, lambda name: F.format_string(".%s:required", name))
     return F.transform(F.concat(found, _or_empty(missing)), lambda end: F.concat(node["path"], end))
@@ -64,17 +92,15 @@ def _own_faults(node: Column) -> Column:
 
 def _members(node: Column) -> Column:
     """The members or elements of one value for which its schema has a schema."""
-    path, schema = node["path"], node["schema"]
+    path, rules = node["path"], node["keywords"]
 
     def member(entry: Column) -> Column:
-        declared = F.try_variant_get(schema, "$.properties", _OBJECT)[entry["key"]]
-        other = F.try_variant_get(schema, "$.additionalProperties", "variant")
-        place = F.concat(path, F.lit("."), entry["key"])
-        return _node(place, entry["value"], F.coalesce(declared, other))
+        schema = F.coalesce(rules["properties"][entry["key"]], rules["additionalProperties"])
+        return _node(F.concat(path, F.lit("."), entry["key"]), entry["value"], schema)
 
     def element(value: Column, index: Column) -> Column:
         place = F.concat(path, F.lit("["), index.cast("string"), F.lit("]"))
-        return _node(place, value, F.try_variant_get(schema, "$.items", "variant"))
+        return _node(place, value, rules["items"])
 
     members = F.transform(F.map_entries(F.try_variant_get(node["value"], "$", _OBJECT)), member)
     elements = F.transform(F.try_variant_get(node["value"], "$", _ARRAY), element)

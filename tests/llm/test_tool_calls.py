@@ -80,6 +80,32 @@ def test_schema_keywords_at_any_depth(spark):
     assert dict(bag(values.select("text", faults.alias("faults")))) == cases
 
 
+def test_constants_exclusive_bounds_and_unique_items(spark):
+    cases = [
+        ('{"const": "a"}', '"a"', []),
+        ('{"const": "1"}', "1", ["$:const"]),
+        ('{"const": null}', "null", []),
+        ('{"const": null}', "0", ["$:const"]),
+        ('{"const": 1}', "true", ["$:const"]),
+        ('{"const": {"a": 1, "b": 2}}', '{"b": 2, "a": 1}', []),
+        ('{"enum": [2500, 0.5]}', "2.5e3", []),
+        ('{"enum": [2500, 0.5]}', "5e-1", []),
+        ('{"enum": [9007199254740993]}', "9007199254740992", ["$:enum"]),
+        ('{"exclusiveMinimum": 0, "exclusiveMaximum": 1}', "0.5", []),
+        ('{"exclusiveMinimum": 0, "exclusiveMaximum": 1}', "0", ["$:exclusiveMinimum"]),
+        ('{"exclusiveMinimum": 0, "exclusiveMaximum": 1}', "1.0", ["$:exclusiveMaximum"]),
+        ('{"exclusiveMinimum": true, "minimum": {}, "maximum": 0}', "1", ["$:maximum"]),
+        ('{"uniqueItems": true}', '[1, "1", true, null]', []),
+        ('{"uniqueItems": true}', "[10, 1e1]", ["$:uniqueItems"]),
+        ('{"uniqueItems": false}', "[1, 1]", []),
+        ("true", "1", []),
+        ("false", "1", ["$:not_allowed"]),
+    ]
+    pairs = frame(spark, [case[:2] for case in cases], "schema string, text string")
+    faults = schema_faults(F.parse_json("text"), F.parse_json("schema"))
+    assert bag(pairs.select("schema", "text", faults.alias("faults"))) == bag(cases)
+
+
 def test_calls_and_results_are_ordered_and_written_canonically(spark, tools):
     arguments = '{ "days": 2,\n "city": "{{a}}", "stops": [{"z": "\\u00e9", "at": []}] }'
     rows = [
