@@ -9,6 +9,7 @@ Spark commits the manifest last, and readers see only what it lists.
 import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 from itertools import pairwise
 
 import numpy as np
@@ -28,6 +29,14 @@ from longshot.sources.files import Folder
 
 _MANIFEST = "task long, part long, file string, n_docs long, n_tokens long"
 _WORDS_PER_CALL = 64
+# Hadoop's names for file systems that Arrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_uri(uri: str) -> str:
+    """A location as Spark names it, in the form that ``pyarrow.fs`` opens."""
+    scheme, colon, rest = uri.partition(":")
+    return _ARROW_SCHEMES.get(scheme, scheme) + colon + rest
 
 
 def _splits_at_spaces(spec: dict) -> bool:
@@ -91,7 +100,7 @@ class TokenShard:
         self.doc_ids, self.offsets, self.tokens = doc_ids, offsets, tokens
 
     def save(self, uri: str) -> None:
-        """Write the file, which appears whole or not at all."""
+        """Write the file, which appears whole or not at all. A failed attempt is removed."""
         sections = {
             "doc_ids": self.doc_ids.fill_null(0).to_numpy(),
             "lacks_id": self.doc_ids.is_null().to_numpy(zero_copy_only=False),
@@ -102,16 +111,21 @@ class TokenShard:
         }
         for level, plane in enumerate(self.tokens.planes):
             sections |= {f"plane{level}": plane.words, f"ranks{level}": plane.directory}
-        files, path = FileSystem.from_uri(uri)
+        files, path = FileSystem.from_uri(arrow_uri(uri))
         attempt = f"{path}.{uuid.uuid4().hex}.attempt"
-        with files.open_output_stream(attempt) as stream:
-            np.savez(stream, **sections)
-        files.move(attempt, path)
+        try:
+            with files.open_output_stream(attempt) as stream:
+                np.savez(stream, **sections)
+            files.move(attempt, path)
+        except Exception:
+            with suppress(OSError):
+                files.delete_file(attempt)
+            raise
 
     @classmethod
     def load(cls, uri: str) -> "TokenShard":
         """Read a file, whose checksums are verified. This needs no Spark session."""
-        files, path = FileSystem.from_uri(uri)
+        files, path = FileSystem.from_uri(arrow_uri(uri))
         with files.open_input_file(path) as stream, np.load(stream) as sections:
             depths = sections["depths"]
             planes = [

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from longshot.llm import queries
-from longshot.llm.token_shards import LibraryEncoder, TokenCorpus, TokenShard
+from longshot.llm.token_shards import LibraryEncoder, TokenCorpus, TokenShard, arrow_uri
 from longshot.llm.vocabularies import read_vocabulary, vocabulary_file
 from longshot.llm.wavelet import WaveletMatrix
 from longshot.session import settings_changed
@@ -134,6 +134,27 @@ def test_a_shard_is_compressed_and_opens_without_spark(spark, tmp_path, tokenize
     assert file.read_bytes() == before
 
 
+def test_a_failed_write_leaves_the_earlier_file_and_nothing_else(tmp_path, monkeypatch):
+    def full_disk(stream, **sections):
+        stream.write(b"half a file")
+        raise OSError("no space left")
+
+    tokens = WaveletMatrix.of(np.array([5, 7, 2], np.uint32))
+    shard, file = TokenShard(pa.array([1]), np.array([0, 3]), tokens), tmp_path / "shard.npz"
+    shard.save(file.as_uri())
+    monkeypatch.setattr(np, "savez", full_disk)
+    with pytest.raises(OSError, match="no space left"):
+        shard.save(file.as_uri())
+    assert list(tmp_path.iterdir()) == [file]
+    assert TokenShard.load(file.as_uri()).tokens.decode().tolist() == [5, 7, 2]
+
+
+def test_hadoop_schemes_become_those_of_arrow():
+    assert arrow_uri("s3a://lake/s3a:tokens") == "s3://lake/s3a:tokens"
+    for uri in ("hdfs://host:8020/tokens", "file:/lake/tokens", "/lake/tokens"):
+        assert arrow_uri(uri) == uri
+
+
 def test_empty_table(spark, tmp_path, tokenizer_path):
     corpus = TokenCorpus(spark, str(tmp_path))
     corpus.write(documents(spark, []), tokenizer_path, END)
