@@ -38,14 +38,13 @@ _RESULT = "text string, spans array<struct<kind: string, start: long, end: long>
 class PrivacyRules:
     """A term is hidden if it discloses ``max_disclosure`` of an entity's information or more.
 
-    Term and entity occur together in a document if at most ``window`` terms apart. That has to be
-    so in ``min_texts`` different texts, since one chance meeting is no evidence. ``names`` are
-    further entities to protect, such as people or diagnoses.
+    Term and entity occur together in a document if at most ``window`` terms apart. Every such
+    pair is scored, even if it meets only once. ``names`` are further entities to protect, such as
+    people or diagnoses.
     """
 
     max_disclosure: float = 0.9
     window: int = 10
-    min_texts: int = 2
     names: tuple[str, ...] = ()
 
 
@@ -149,10 +148,9 @@ def _disclosures(
     forms = per_block.groupBy("form").agg(F.sum("with_form").alias("with_form"))
     entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
     pairs = (
-        mentions.select("digest", "entity", F.explode(F.array_union("exact", "general")))
+        mentions.select("entity", F.explode(F.array_union("exact", "general")))
         .groupBy("entity", F.col("col").alias("form"))
-        .agg(F.count("*").alias("with_both"), F.count_distinct("digest").alias("texts"))
-        .where(F.col("texts") >= rules.min_texts)
+        .agg(F.count("*").alias("with_both"))
     )
 
     # One document more than there are, so that even an entity that is in all has information.

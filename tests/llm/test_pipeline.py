@@ -19,6 +19,15 @@ def data_folder(spark, folder, docs):
     return str(folder)
 
 
+def unique_words_hidden(words, other_rows):
+    def initials(word):
+        return word[: min(len(word) // 2, 3)]
+
+    known = {word for _, text in other_rows for word in text.split()}
+    general = {initials(word): f"{initials(word)}*" for word in known}
+    return [word if word in known else general.get(initials(word), "[REMOVED]") for word in words]
+
+
 def test_each_stage_takes_effect_on_odd_rows_and_spares_clean_ones(spark, tmp_path):
     long, private = prose("copied", 3000), prose("private", 200)
     clean = [(n, prose(n, 200)) for n in range(100, 140)] + [(200, long)]
@@ -37,7 +46,10 @@ def test_each_stage_takes_effect_on_odd_rows_and_spares_clean_ones(spark, tmp_pa
     assert left == [[201, 203, 204], [203, 204], [204], [204], [204]]
 
     usable = {row for row in odd_rows() if len((row[1] or "").split()) >= 20}
-    wanted = [*usable, *clean, (204, f"{private} [EMAIL]")]
+    words = private.split()
+    hidden = " ".join(words[:-10] + unique_words_hidden(words[-10:], [*usable, *clean]))
+    assert hidden != private
+    wanted = [*usable, *clean, (204, f"{hidden} [EMAIL]")]
     assert bag(docs.select("doc_id", "text")) == bag(wanted)
     encode = library(read_vocabulary(vocabulary_file(queries.BPE_RANKS)))
     for row in records(docs):

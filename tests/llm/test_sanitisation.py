@@ -68,7 +68,7 @@ def test_revealing_terms_are_generalised_or_removed(spark, monkeypatch, broadcas
     assert [found[n]["text"] for n in range(len(texts))] == [
         f"[REMOVED] Off* at [EMAIL] {FILLER} {FILLER} [REMOVED]",
         f"{FILLER} OFF*, [REMOVED]: [EMAIL]",
-        *[f"Quorna only once near [EMAIL] {FILLER}"] * 2,
+        *[f"[REMOVED] [REMOVED] [REMOVED] near [EMAIL] {FILLER}"] * 2,
         *texts[4:],
     ]
     spans = map(dict.values, found[0]["spans"])
@@ -80,6 +80,13 @@ def test_revealing_terms_are_generalised_or_removed(spark, monkeypatch, broadcas
     ]
 
 
+@pytest.mark.parametrize("copies", [1, 2000])
+def test_a_name_in_a_single_text_is_hidden_but_a_chance_neighbour_is_not(spark, copies):
+    texts = ["please write to Quorna qu@mail.example"] * copies + [FILLER] * 4000
+    result = sanitisation.personal_data(documents(spark, texts))
+    assert {row["text"] for row in records(result)} == {"please write to [REMOVED] [EMAIL]", FILLER}
+
+
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     texts = ["ordinol for Blorpitis", "blorpitis needs ordinol", "Blorpitis", *["ordinol"] * 3]
     docs = documents(spark, texts + ["ordinary words"] * 93)
@@ -100,6 +107,8 @@ def test_odd_rows_stay_and_nested_identifiers_are_covered_once(spark):
         "root@10.0.0.1 or 10.0.0.256": "[EMAIL] or 10.0.0.256",
     }
     rows = odd_rows() + [(doc_id, text) for text in changed for doc_id in (3, 3, None)]
+    # These terms also stand apart from the address, so they do not give it away.
+    rows.append((60, "or 10.0.0.256"))
     docs = with_clashing_columns(documents(spark, rows))
     result = sanitisation.sanitise(docs)
     assert result.dtypes == docs.dtypes
