@@ -1,8 +1,9 @@
 """Finding benchmark items in training documents, also where they were edited: seed and align.
 
-Texts are compared as terms, so case, punctuation and spacing do not matter. The rare n-grams of the
-items are *seeds*. A document that holds one is joined to the item, and the passage around the seed
-is aligned with the item by Smith-Waterman, which tolerates changed, added and dropped words.
+Texts are compared as terms, so case, punctuation and spacing do not matter. The rarer n-grams of
+every part of an item are its *seeds*. A document that holds one is joined to the item, and the
+passage around the seed is aligned with the item by Smith-Waterman, which tolerates changed, added
+and dropped words.
 
 The corpus is scanned twice, for term counts and for seeds. Only Bloom filters are broadcast, and
 only documents that pass one are shuffled, so the benchmark may have any size.
@@ -33,10 +34,12 @@ class LeakRules:
     """What makes a seed, and what makes a leak.
 
     An n-gram of ``seed_words`` is rare if its words, at their frequencies in the corpus, carry
-    ``min_seed_bits`` of information and at most ``max_sharing`` items hold it. Unlike the n-gram's
-    own count, that hardly changes however often an item has leaked. Each item's ``sure_seeds``
-    rarest n-grams are seeds in any case. ``min_words`` in a row that more items hold are a
-    template, such as an instruction, and count for nothing unless the item has little else.
+    ``min_seed_bits`` of information and at most ``max_sharing`` items hold it. An item that has
+    leaked very often makes its own words common, so the rarest n-gram of any ``sure_words`` in a
+    row is a seed too, and so are all n-grams of an item that has no rare one.
+
+    ``min_words`` in a row that more than ``max_sharing`` items hold are a template, such as an
+    instruction, and count for nothing unless the item has under ``min_own_grams`` other n-grams.
 
     An alignment is a leak if it is worth ``min_similarity`` of a verbatim copy. It has to be worth
     ``min_words`` verbatim words, or all of a shorter item, and ``enough_words`` always suffice.
@@ -45,7 +48,8 @@ class LeakRules:
     seed_words: int = 3
     min_seed_bits: float = 26.0
     max_sharing: int = 8
-    sure_seeds: int = 3
+    sure_words: int = 4
+    min_own_grams: int = 3
     min_similarity: float = 0.5
     min_words: int = 8
     enough_words: int = 16
@@ -86,7 +90,7 @@ def _items(benchmark: DataFrame, reader: PerWorker, rules: LeakRules) -> DataFra
         own[ranges(starts, np.full(len(starts), rules.min_words))] = False
         firsts, ends, by_item = runs(own, terms.offsets)
         n_grams = offsets_of(np.maximum(ends - firsts - rules.seed_words + 1, 0))
-        own |= (np.diff(n_grams[by_item]) < rules.sure_seeds)[terms.owners]
+        own |= (np.diff(n_grams[by_item]) < rules.min_own_grams)[terms.owners]
         terms = Ragged(np.where(own, terms.values, BLANK), terms.offsets)
         grams = ngram_hashes(terms, rules.seed_words)
         return {"terms": terms.to_lists(), "grams": grams.to_lists()}
@@ -128,15 +132,23 @@ def _seeds(items: DataFrame, bits: DataFrame, rules: LeakRules) -> DataFrame:
     sharing = places.groupBy("gram").agg(F.count_distinct("item").alias("n_items"))
 
     # A term that the corpus lacks makes its n-grams useless as seeds.
-    ahead = Window.partitionBy("item").orderBy("in_item").rowsBetween(0, rules.seed_words - 1)
+    in_order = Window.partitionBy("item").orderBy("in_item")
+    ahead = in_order.rowsBetween(0, rules.seed_words - 1)
     gram_bits = F.sum(F.coalesce("bits", F.lit(-np.inf))).over(ahead)
     grams = attach(attach(places, bits, ["term"]), sharing, ["gram"]).withColumn("bits", gram_bits)
-    grams = grams.where(F.isnotnull("gram") & (F.col("bits") >= 0))
-
-    rarest_first = Window.partitionBy("item").orderBy("n_items", F.desc("bits"), "in_item")
+    is_usable = F.isnotnull("gram") & (F.col("bits") >= 0)
     is_rare = (F.col("bits") >= rules.min_seed_bits) & (F.col("n_items") <= rules.max_sharing)
-    seeds = grams.withColumn("rank", F.row_number().over(rarest_first))
-    seeds = seeds.where(is_rare | (F.col("rank") <= rules.sure_seeds))
+
+    # Each stretch names its rarest n-gram, and each n-gram asks the stretches that hold it.
+    further = max(rules.sure_words - rules.seed_words, 0)
+    rank = F.when(is_usable, F.struct("n_items", -F.col("bits"), "in_item"))
+    rarest = F.min(rank).over(in_order.rowsBetween(0, further))["in_item"]
+    starts_stretch = F.col("in_item") + rules.sure_words <= F.col("length")
+    grams = grams.withColumn("rarest", F.when(starts_stretch, rarest))
+    named = F.collect_list("rarest").over(in_order.rowsBetween(-further, 0))
+    has_rare = F.bool_or(is_usable & is_rare).over(Window.partitionBy("item"))
+    is_seed = is_usable & (is_rare | F.array_contains(named, F.col("in_item")) | ~has_rare)
+    seeds = grams.withColumn("is_seed", is_seed).where("is_seed")
     return save_step(seeds.select("gram", "item", "length").distinct())
 
 

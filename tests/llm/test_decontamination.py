@@ -44,6 +44,11 @@ def within(passage, seed):
     return f"{prose(f'before{seed}', 150)} {passage} {prose(f'after{seed}', 150)}"
 
 
+def edited(words, places):
+    """A made-up copy with another word in these places."""
+    return " ".join("changed" if at in places else word for at, word in enumerate(words))
+
+
 @settings(deadline=None, max_examples=300)
 @given(SEQUENCES, SEQUENCES)
 def test_alignment_matches_the_textbook(item, passage):
@@ -94,6 +99,18 @@ def test_a_leak_in_most_documents_is_found_but_a_shared_template_is_none(spark):
     assert leaked == dict.fromkeys(range(200), 3) | {200: None}
 
 
+@pytest.mark.parametrize("ending", ["", "seldom seen words"])
+def test_edited_copies_of_an_item_in_a_third_of_short_documents_are_found(spark, ending):
+    words = [f"word{n}" for n in range(30)]
+    leaks = [edited(words, {at}) for at in range(30)]
+    leaks += [edited(words, range(first, 30, 5)) for first in range(5)]
+    leaks += [" ".join(words[first : first + 17]) for first in range(14)]
+    leaks += [f"{' '.join(words)} {ending}"]
+    docs = documents(spark, leaks + [prose(n, 40) for n in range(2 * len(leaks))])
+    found = records(decontamination.contamination(docs, benchmark(spark, [(1, leaks[-1])])))
+    assert {row["doc_id"] for row in found if row["contaminated"]} == set(range(len(leaks)))
+
+
 def test_odd_rows_and_items(spark):
     first, second, unspaced = prose("first", 30), prose("second", 30), "天地玄黄宇宙洪荒日月盈昃辰宿列张"
     items = [(9, first), (4, first.upper()), (9, first), (7, second), (None, unspaced)]
