@@ -9,6 +9,7 @@ The corpus is scanned twice, for term counts and for seeds. Only Bloom filters a
 only documents that pass one are shuffled, so the benchmark may have any size.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +26,7 @@ from longshot.operators.keyed import attach
 from longshot.session import save_step
 
 MATCH, MISMATCH, GAP = 2, -1, -1
-# Stands for a word of a template in an item. It pairs with any word and scores nothing.
+# Stands for a word that an item shares with many. It pairs with any word and scores nothing.
 BLANK = -1
 
 
@@ -38,11 +39,13 @@ class LeakRules:
     leaked very often makes its own words common, so the rarest n-gram of any ``sure_words`` in a
     row is a seed too, and so are all n-grams of an item that has no rare one.
 
-    ``min_words`` in a row that more than ``max_sharing`` items hold are a template, such as an
-    instruction, and count for nothing unless the item has under ``min_own_grams`` other n-grams.
+    ``min_words`` or more in a row that over ``max_sharing`` items hold are not an item's own,
+    unless it has under ``min_own_grams`` other n-grams. Up to ``max_template_words`` they are a
+    template, such as an instruction, and no leak. A longer *passage* is an item of its own.
 
     An alignment is a leak if it is worth ``min_similarity`` of a verbatim copy. It has to be worth
     ``min_words`` verbatim words, or all of a shorter item, and ``enough_words`` always suffice.
+    Similarity is that of the item's own words; shared words only help to reach ``min_words``.
     """
 
     seed_words: int = 3
@@ -53,6 +56,7 @@ class LeakRules:
     min_similarity: float = 0.5
     min_words: int = 8
     enough_words: int = 16
+    max_template_words: int = 20
 
 
 def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -76,24 +80,64 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return score, end - length, end
 
 
+def _parts(
+    item: np.ndarray, holders: np.ndarray, rules: LeakRules
+) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """An item and each passage that it shares: blanked, whole, and whether it is a passage.
+
+    ``holders`` counts the items that hold each run of ``min_words``. Within a passage, what
+    ``max_sharing`` further items hold is shared in its turn.
+    """
+    waiting = [(item, holders, False)]
+    while waiting:
+        whole, holders, is_passage = waiting.pop()
+        is_shared = holders >= (holders.min() if is_passage else 1) + rules.max_sharing
+        own, passages = np.ones(len(whole), bool), []
+        for first, end in zip(*runs(is_shared, offsets_of([len(holders)]))[:2]):
+            words = slice(first, end + rules.min_words - 1)
+            own[words] = False
+            if len(whole[words]) > rules.max_template_words:
+                passages.append((whole[words], holders[first:end], True))
+
+        firsts, ends, _ = runs(own, offsets_of([len(own)]))
+        n_grams = np.maximum(ends - firsts - rules.seed_words + 1, 0).sum()
+        if n_grams >= rules.min_own_grams or (is_passage and own.any()):
+            yield np.where(own, whole, BLANK), whole, is_passage
+            waiting += passages
+        else:
+            yield whole, whole, is_passage
+
+
 def _items(benchmark: DataFrame, reader: PerWorker, rules: LeakRules) -> DataFrame:
-    """Each distinct ``item`` with its least ``item_id``, its blanked ``terms`` and ``grams``."""
+    """Each distinct ``item`` or shared passage, with its least ``item_id``.
+
+    ``terms`` has blanks for shared words and ``whole`` has none. ``grams`` without a word of the
+    item's own are null.
+    """
 
     def read(block: pa.RecordBatch) -> dict:
         terms = reader.get().hashes(block["text"])
         return {"terms": terms.to_lists(), "runs": ngram_hashes(terms, rules.min_words).to_lists()}
 
-    def blanked(block: pa.RecordBatch) -> dict:
-        terms, shared = Ragged.of_lists(block["terms"]), Ragged.of_lists(block["shared"])
-        starts = terms.offsets[shared.owners] + shared.values
-        own = np.ones(len(terms.values), bool)
-        own[ranges(starts, np.full(len(starts), rules.min_words))] = False
-        firsts, ends, by_item = runs(own, terms.offsets)
-        n_grams = offsets_of(np.maximum(ends - firsts - rules.seed_words + 1, 0))
-        own |= (np.diff(n_grams[by_item]) < rules.min_own_grams)[terms.owners]
-        terms = Ragged(np.where(own, terms.values, BLANK), terms.offsets)
-        grams = ngram_hashes(terms, rules.seed_words)
-        return {"terms": terms.to_lists(), "grams": grams.to_lists()}
+    def divided(block: pa.RecordBatch) -> dict:
+        given, at, n_items = (Ragged.of_lists(block[name]) for name in ("terms", "at", "n_items"))
+        parts = []
+        for row in range(len(block)):
+            holders = np.ones(max(len(given[row]) - rules.min_words + 1, 0), np.int64)
+            holders[at[row]] = n_items[row]
+            parts += [(row, *part) for part in _parts(given[row], holders, rules)]
+        rows, terms, whole, is_passage = zip(*parts)
+        terms, whole = Ragged.of_rows(terms, np.int64), Ragged.of_rows(whole, np.int64)
+        grams = ngram_hashes(whole, rules.seed_words)
+        starts, n_own = ranges(terms.offsets[:-1], grams.lengths), offsets_of(terms.values != BLANK)
+        is_blank = n_own[starts + rules.seed_words] == n_own[starts]
+        return {
+            "item_id": block["item_id"].take(pa.array(rows)),
+            "is_passage": pa.array(is_passage),
+            "terms": terms.to_lists(),
+            "whole": whole.to_lists(),
+            "grams": Ragged(pa.array(grams.values, mask=is_blank), grams.offsets).to_lists(),
+        }
 
     texts = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"))
     items = map_blocks(texts, read, "item_id long, terms array<long>, runs array<long>")
@@ -102,15 +146,23 @@ def _items(benchmark: DataFrame, reader: PerWorker, rules: LeakRules) -> DataFra
 
     places = items.select("item", F.posexplode("runs").alias("at", "run"))
     sharing = places.groupBy("run").agg(F.count_distinct("item").alias("n_items"))
-    templates = attach(places, sharing.where(F.col("n_items") > rules.max_sharing), ["run"], "semi")
-    shared = templates.groupBy("item").agg(F.collect_list("at").alias("shared"))
-    columns = "item long, item_id long, terms array<long>, grams array<long>"
-    return save_step(map_blocks(items.drop("runs").join(shared, "item", "left"), blanked, columns))
+    shared = attach(places, sharing.where(F.col("n_items") > rules.max_sharing), ["run"], "inner")
+    shared = shared.groupBy("item").agg(F.collect_list(F.struct("at", "n_items")).alias("shared"))
+    items = items.join(shared, "item", "left")
+    parts = map_blocks(
+        items.select("item_id", "terms", "shared.at", "shared.n_items"),
+        divided,
+        "item_id long, is_passage boolean, terms array<long>, whole array<long>, grams array<long>",
+    )
+    parts = parts.groupBy("terms", "whole", "grams").agg(
+        *(F.min(name).alias(name) for name in ("item_id", "is_passage"))
+    )
+    return save_step(parts.withColumn("item", F.xxhash64("terms", "whole")))
 
 
 def _term_bits(rows: DataFrame, items: DataFrame, reader: PerWorker) -> DataFrame:
     """The information, in ``bits``, of each ``term`` that both the items and the corpus hold."""
-    wanted = BloomFilter(items.select(F.explode("terms")))
+    wanted = BloomFilter(items.select(F.explode("whole")))
 
     def counted(block: pa.RecordBatch) -> dict:
         terms = reader.get().hashes(block["text"]).values
@@ -126,7 +178,7 @@ def _term_bits(rows: DataFrame, items: DataFrame, reader: PerWorker) -> DataFram
 
 def _seeds(items: DataFrame, bits: DataFrame, rules: LeakRules) -> DataFrame:
     """Each seed ``gram`` with its ``item`` and that item's ``length``."""
-    pairs = F.posexplode(F.arrays_zip(F.col("terms").alias("term"), F.col("grams").alias("gram")))
+    pairs = F.posexplode(F.arrays_zip(F.col("whole").alias("term"), F.col("grams").alias("gram")))
     places = items.select("item", F.size("terms").alias("length"), pairs.alias("in_item", "pair"))
     places = places.select("item", "length", "in_item", "pair.*")
     sharing = places.groupBy("gram").agg(F.count_distinct("item").alias("n_items"))
@@ -185,7 +237,12 @@ def _passages(suspects: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFr
     passage = F.slice("words", F.col("first") + 1, F.col("end") - F.col("first"))
     cut = stretches.join(suspects.select("digest", "words").hint("merge"), "digest")
     cut = cut.select("digest", "item", "first", passage.alias("passage"))
-    return cut.join(items.select("item", "item_id", "terms"), "item")
+    return cut.join(items.select("item", "item_id", "is_passage", "terms", "whole"), "item")
+
+
+def _suffices(score: np.ndarray, length: np.ndarray, rules: LeakRules) -> np.ndarray:
+    wanted = np.maximum(rules.min_similarity * length, rules.min_words)
+    return score / MATCH >= np.minimum(wanted, np.minimum(length, rules.enough_words))
 
 
 def _text_alignments(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
@@ -195,24 +252,40 @@ def _text_alignments(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) ->
     passages = _passages(_suspects(rows, seeds, reader, rules.seed_words), seeds, items)
 
     def aligned(block: pa.RecordBatch) -> dict:
-        terms, passage = Ragged.of_lists(block["terms"]), Ragged.of_lists(block["passage"])
+        terms, whole, passage = (Ragged.of_lists(block[n]) for n in ("terms", "whole", "passage"))
         found = [smith_waterman(terms[row], passage[row]) for row in range(len(block))]
         (score, start, end), first = np.array(found).T, block["first"].to_numpy()
-        length = terms.where(terms.values != BLANK).lengths
-        return {"length": length, "score": score, "start": first + start, "end": first + end}
+        length, whole_score = terms.where(terms.values != BLANK).lengths, score.copy()
+        for row in np.flatnonzero(length < whole.lengths):
+            whole_score[row] = _best_end(whole[row], passage[row])[0]
+
+        # The few words that a passage adds to a template are no leak by themselves.
+        is_template = np.array(block["is_passage"]) & (length <= rules.max_template_words)
+        alone = _suffices(score, length, rules) & ~is_template
+        is_similar = score / MATCH >= rules.min_similarity * length
+        return {
+            "length": length,
+            "score": score,
+            "start": first + start,
+            "end": first + end,
+            "is_leak": alone | (is_similar & _suffices(whole_score, whole.lengths, rules)),
+        }
 
-    columns = "digest long, item long, item_id long, length long, score long, start long, end long"
+    columns = (
+        "digest long, item long, item_id long, is_passage boolean, "
+        "length long, score long, start long, end long, is_leak boolean"
+    )
     best = F.min_by(F.struct("score", "start", "end"), F.struct(-F.col("score"), "start", "end"))
-    per_item = map_blocks(passages, aligned, columns).groupBy("digest", "item", "item_id", "length")
-    worth, length = F.col("best.score") / MATCH, F.col("length")
-    wanted = F.greatest(rules.min_similarity * length, F.lit(rules.min_words))
-    return per_item.agg(best.alias("best")).select(
+    found = map_blocks(passages, aligned, columns)
+    per_item = found.groupBy("digest", "item", "item_id", "is_passage", "length")
+    return per_item.agg(best.alias("best"), F.bool_or("is_leak").alias("is_leak")).select(
         "digest",
         "item_id",
-        (worth / length).alias("similarity"),
+        (F.col("best.score") / MATCH / F.col("length")).alias("similarity"),
         F.col("best.start").alias("start_word"),
         F.col("best.end").alias("end_word"),
-        (worth >= F.least(wanted, length, F.lit(rules.enough_words))).alias("is_leak"),
+        "is_leak",
+        "is_passage",
     )
 
 
@@ -222,7 +295,7 @@ def alignments(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     Gives ``doc_id``, ``digest``, ``item_id``, ``similarity`` (1 for a verbatim copy), ``is_leak``
     and the passage as ``start_word`` and ``end_word``. Of equal scores the earliest passage wins.
     """
-    found = _text_alignments(docs, benchmark, rules)
+    found = _text_alignments(docs, benchmark, rules).drop("is_passage")
     return identified(docs).join(found, "digest").select(*IDENTITY, *found.columns[1:])
 
 
@@ -235,12 +308,15 @@ def contamination(
     least id, which also wins a tie in similarity. Texts and items that are null or shorter than a
     seed match nothing. Null ids are kept, repeated rows stay repeated, an empty corpus gives no
     rows, an empty benchmark flags none, and other columns are ignored.
+
+    A long passage that many items share counts as one more item, under the least of their ids. It
+    loses a tie with an item of the benchmark.
     """
     leaks = _text_alignments(docs, benchmark, rules).where("is_leak")
     leak = F.struct("item_id", "similarity", "start_word", "end_word")
     per_text = leaks.groupBy("digest").agg(
         F.count("*").alias("n_items"),
-        F.min_by(leak, F.struct(-F.col("similarity"), leak)).alias("closest"),
+        F.min_by(leak, F.struct(-F.col("similarity"), "is_passage", leak)).alias("closest"),
     )
     return attach(identified(docs).select(*IDENTITY), per_text, ["digest"]).select(
         *IDENTITY,

@@ -111,6 +111,32 @@ def test_edited_copies_of_an_item_in_a_third_of_short_documents_are_found(spark,
     assert {row["doc_id"] for row in found if row["contaminated"]} == set(range(len(leaks)))
 
 
+def test_a_passage_with_many_questions_is_one_item_but_its_instruction_is_none(spark):
+    instruction, passages = prose("instruction", 18), [prose(f"passage{n}", 80) for n in range(2)]
+    opening = "which of the following is the"
+    items = [(n, f"{instruction} {passages[n // 9]} q{n} {prose(n, 11)}") for n in range(18)]
+    items += [(n, f"{instruction} {opening} q{n} {prose(n, 11)}") for n in range(18, 27)]
+    held = [passages[0], edited(passages[1].split(), range(0, 80, 5)), items[5][1]]
+    texts = [within(text, n) for n, text in enumerate([*held, instruction, opening])]
+    found = decontamination.contamination(documents(spark, texts), benchmark(spark, items))
+    found = {row["doc_id"]: row for row in records(found)}
+    assert [found[n]["item_id"] for n in range(5)] == [0, 9, 5, None, None]
+    assert [found[n]["n_items"] for n in range(5)] == [1, 1, 2, 0, 0]
+    assert [found[0][name] for name in ("similarity", "start_word", "end_word")] == [1, 150, 230]
+
+
+@pytest.mark.parametrize("length", [30, 50])
+def test_a_copy_of_one_of_many_variants_may_be_edited_in_its_own_words(spark, length):
+    words, middle = prose("variants", length).split(), length // 2
+    variants = [
+        words[:middle] + [f"own{n}x{at}" for at in range(5)] + words[middle + 5 :] for n in range(9)
+    ]
+    texts = [within(edited(variants[4], {middle + at}), at) for at in range(5)]
+    items = benchmark(spark, list(enumerate(map(" ".join, variants))))
+    found = decontamination.alignments(documents(spark, texts), items).where("is_leak")
+    assert {row["doc_id"] for row in records(found) if row["item_id"] == 4} == set(range(5))
+
+
 def test_odd_rows_and_items(spark):
     first, second, unspaced = prose("first", 30), prose("second", 30), "天地玄黄宇宙洪荒日月盈昃辰宿列张"
     items = [(9, first), (4, first.upper()), (9, first), (7, second), (None, unspaced)]
