@@ -38,13 +38,11 @@ _RESULT = "text string, spans array<struct<kind: string, start: long, end: long>
 class PrivacyRules:
     """A term is hidden if it discloses ``max_disclosure`` of an entity's information or more.
 
-    Term and entity occur together in a document if at most ``window`` terms apart. Every such
-    pair is scored, even if it meets only once. ``names`` are further entities to protect, such as
-    people or diagnoses.
+    Term and entity occur together if one document holds both, however far apart, and a single
+    meeting counts. ``names`` are further entities to protect, such as people or diagnoses.
     """
 
     max_disclosure: float = 0.9
-    window: int = 10
     names: tuple[str, ...] = ()
 
 
@@ -61,8 +59,8 @@ class _Forms(NamedTuple):
 class _Reader:
     """What a task does with the texts of a block."""
 
-    def __init__(self, names: tuple[str, ...], window: int):
-        self._finder, self._terms, self._window = IdentifierFinder(names), Terms(), window
+    def __init__(self, names: tuple[str, ...]):
+        self._finder, self._terms = IdentifierFinder(names), Terms()
 
     def _forms(self, texts: pa.Array) -> _Forms:
         folded, (starts, ends, offsets) = self._terms.locate(texts)
@@ -85,30 +83,25 @@ class _Reader:
         return {"form": forms, "with_form": np.bincount(once_each, minlength=len(forms))}
 
     def mentions(self, block: pa.RecordBatch) -> dict:
-        near = {}
+        entities = {}
         for row, text in enumerate(block["text"].to_pylist()):
             if spans := self._finder.find(text):
-                starts, _, _, exact, general = self._forms_outside(text, spans)
-                for span in spans:
-                    middle = starts.searchsorted(span.start)
-                    around = slice(max(middle - self._window, 0), middle + self._window)
-                    found = near.setdefault((row, xxh64_digest(entity_of(text, span).encode())), {})
-                    found.update(zip(exact[around].tolist(), general[around].tolist()))
-        rows = block.take(pa.array([row for row, _ in near], pa.int64()))
+                entities[row] = {xxh64_digest(entity_of(text, span).encode()) for span in spans}
+        rows = block.take(pa.array(list(entities), pa.int64()))
+        *_, exact, general = self._forms(rows["text"])
         return {name: rows[name] for name in IDENTITY} | {
-            "entity": [entity for _, entity in near],
-            "exact": [list(found) for found in near.values()],
-            "general": [list(found.values()) for found in near.values()],
+            "entities": [list(found) for found in entities.values()],
+            "forms": [np.union1d(exact[row], general[row]) for row in range(len(rows))],
         }
 
-    def sanitised(self, text: str, risky: list[int] | None, removed: list[int] | None) -> dict:
+    def sanitised(self, text: str, risky: list[int] | None) -> dict:
         spans = self._finder.find(text)
         changes = [(span.start, span.end, f"[{span.kind.upper()}]") for span in spans]
         if risky:
-            starts, cuts, ends, exact, _ = self._forms_outside(text, spans)
+            starts, cuts, ends, exact, general = self._forms_outside(text, spans)
             chosen = np.isin(exact, risky)
             places = (array[chosen].tolist() for array in (starts, cuts, ends))
-            for start, cut, end, goes in zip(*places, np.isin(exact[chosen], removed)):
+            for start, cut, end, goes in zip(*places, np.isin(general[chosen], risky)):
                 spans.append(Span(REMOVED if goes else GENERALISED, start, end))
                 changes.append((start, end, "[REMOVED]" if goes else f"{text[start:cut]}*"))
             spans.sort(key=lambda span: span.kind == REMOVED)
@@ -122,7 +115,7 @@ class _Reader:
 
 
 def _reader(docs: DataFrame, rules: PrivacyRules) -> PerWorker:
-    return PerWorker(docs.sparkSession, _Reader, tuple(rules.names), rules.window)
+    return PerWorker(docs.sparkSession, _Reader, tuple(rules.names))
 
 
 def _may_mention(text: Column, rules: PrivacyRules) -> Column:
@@ -130,49 +123,66 @@ def _may_mention(text: Column, rules: PrivacyRules) -> Column:
 
 
 def _mentions(docs: DataFrame, reader: PerWorker, rules: PrivacyRules) -> DataFrame:
-    """One row per document and ``entity``, with the ``exact`` and ``general`` forms near it."""
+    """Each document that has ``entities``, with the exact and general ``forms`` of its terms."""
     rows = identified(docs).where(_may_mention(F.col("text"), rules))
-    columns = "doc_id long, digest long, entity binary, exact array<long>, general array<long>"
+    columns = "doc_id long, digest long, entities array<binary>, forms array<long>"
     return save_step(map_blocks(rows, lambda block: reader.get().mentions(block), columns))
 
 
+def _entities(mentions: DataFrame) -> DataFrame:
+    """One row per distinct text and ``entity``, with its ``copies`` and the count ``with_entity``.
+
+    Entities of the very same texts score alike and are taken as one, so that a long list of
+    addresses is not paired with each of its terms address by address.
+    """
+    found = mentions.select("digest", F.explode("entities").alias("entity"))
+    texts = found.groupBy("digest", "entity").agg(F.count("*").alias("copies"))
+    totals = texts.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"), F.bit_xor("digest").alias("texts")
+    )
+    counted = attach(texts, totals, ["entity"], "inner")
+    alike = counted.select("digest", F.col("texts").alias("entity"), "copies", "with_entity")
+    return save_step(alike.distinct())
+
+
 def _disclosures(
     docs: DataFrame, mentions: DataFrame, reader: PerWorker, rules: PrivacyRules
 ) -> DataFrame:
-    """Each ``entity`` with every ``form`` of a term that discloses too much of it."""
+    """Each text's ``digest`` with every ``form`` in it that discloses one of its entities."""
     per_block = map_blocks(
         identified(docs).select("text"),
         lambda block: reader.get().document_counts(block),
         "form long, with_form long",
     )
     forms = per_block.groupBy("form").agg(F.sum("with_form").alias("with_form"))
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    pairs = (
-        mentions.select("entity", F.explode(F.array_union("exact", "general")))
-        .groupBy("entity", F.col("col").alias("form"))
-        .agg(F.count("*").alias("with_both"))
-    )
-
+    entities = _entities(mentions)
     # One document more than there are, so that even an entity that is in all has information.
     information = F.log((docs.count() + 1) / F.col("with_entity"))
-    disclosed = information + F.log(F.col("with_both") / F.col("with_form"))
-    counted = attach(attach(pairs, forms, ["form"], "inner"), entities, ["entity"], "inner")
-    risky = counted.where(disclosed >= rules.max_disclosure * information)
-    return save_step(risky.select("entity", "form"))
+
+    def discloses(with_both: str) -> Column:
+        disclosed = information + F.log(F.col(with_both) / F.col("with_form"))
+        return disclosed >= rules.max_disclosure * information
+
+    # A pair meets at most as often as its entity occurs. A term that would then still be safe for
+    # a text's commonest entity is safe for all of them, and need not be paired with each.
+    commonest = entities.groupBy("digest").agg(F.max("with_entity").alias("with_entity"))
+    texts = mentions.select("digest", "forms").dropDuplicates(["digest"]).join(commonest, "digest")
+    terms = texts.select("digest", "with_entity", F.explode("forms").alias("form"))
+    terms = attach(terms, forms, ["form"], "inner").where(discloses("with_entity"))
+    pairs = terms.drop("with_entity").join(entities, "digest").where(discloses("with_entity"))
+    pairs = save_step(pairs)
+
+    counted = pairs.groupBy("entity", "form", "with_entity", "with_form").agg(
+        F.sum("copies").alias("with_both")
+    )
+    risky = counted.where(discloses("with_both")).select("entity", "form")
+    return attach(pairs, risky, ["entity", "form"], "semi").select("digest", "form")
 
 
 def _terms_to_hide(mentions: DataFrame, disclosures: DataFrame) -> DataFrame:
-    """Per document its ``risky`` terms, and those of them that have to be ``removed``."""
-    near = mentions.select(*IDENTITY, "entity", F.inline(F.arrays_zip("exact", "general")))
-    risky = near.join(disclosures.toDF("entity", "exact"), ["entity", "exact"], "semi")
-    still_risky = disclosures.toDF("entity", "general").withColumn("goes", F.lit(True))
-    decided = risky.join(still_risky, ["entity", "general"], "left")
-    return save_step(
-        decided.groupBy(*IDENTITY).agg(
-            F.collect_set("exact").alias("risky"),
-            F.collect_set(F.when(F.col("goes"), F.col("exact"))).alias("removed"),
-        )
-    )
+    """Per document its ``risky`` forms, exact and general."""
+    per_text = disclosures.groupBy("digest").agg(F.collect_set("form").alias("risky"))
+    return save_step(attach(mentions.select(*IDENTITY).distinct(), per_text, ["digest"], "inner"))
 
 
 def _with_result(docs: DataFrame, rules: PrivacyRules) -> tuple[DataFrame, Column]:
@@ -180,21 +190,21 @@ def _with_result(docs: DataFrame, rules: PrivacyRules) -> tuple[DataFrame, Colum
     reader = _reader(docs, rules)
     mentions = _mentions(docs, reader, rules)
     hidden = _terms_to_hide(mentions, _disclosures(docs, mentions, reader, rules))
-    numbers = hidden.agg(F.sum(len(IDENTITY) + F.size("risky") + F.size("removed"))).first()[0]
+    numbers = hidden.agg(F.sum(len(IDENTITY) + F.size("risky"))).first()[0]
     result_type = StructType.fromDDL(_RESULT)
     arrow_type = to_arrow_type(result_type)
 
     @F.arrow_udf(result_type)
-    def sanitised(texts: pa.Array, risky: pa.Array, removed: pa.Array) -> pa.Array:
+    def sanitised(texts: pa.Array, risky: pa.Array) -> pa.Array:
         results = [
             reader.get().sanitised(*(value.as_py() for value in row)) if row[0].is_valid else None
-            for row in zip(texts, risky, removed)
+            for row in zip(texts, risky)
         ]
         return pa.array([each if each and each["spans"] else None for each in results], arrow_type)
 
     name, text = private_name("hidden"), valid_text()
     suspect = F.when(_may_mention(text, rules), text)
-    result = sanitised(suspect, F.col(name)["risky"], F.col(name)["removed"])
+    result = sanitised(suspect, F.col(name)["risky"])
     return with_findings(docs, hidden, name, numbers or 0).withColumn(name, result), F.col(name)
 
 
@@ -203,7 +213,7 @@ def personal_data(docs: DataFrame, rules: PrivacyRules = PrivacyRules()) -> Data
 
     Spans are ordered by kind, identifiers first, then by start. An identifier becomes its kind in
     brackets; one that lies within another is covered by that. A disclosing term is hidden
-    throughout each document in which it stands near its entity, so a text without an entity never
+    throughout each document that it shares with its entity, so a text without an entity never
     changes. A disclosure equal to the threshold counts.
 
     Null and empty texts stay as they are, without spans. A null ``doc_id`` is kept, repeated rows

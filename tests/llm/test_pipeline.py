@@ -46,8 +46,7 @@ def test_each_stage_takes_effect_on_odd_rows_and_spares_clean_ones(spark, tmp_pa
     assert left == [[201, 203, 204], [203, 204], [204], [204], [204]]
 
     usable = {row for row in odd_rows() if len((row[1] or "").split()) >= 20}
-    words = private.split()
-    hidden = " ".join(words[:-10] + unique_words_hidden(words[-10:], [*usable, *clean]))
+    hidden = " ".join(unique_words_hidden(private.split(), [*usable, *clean]))
     assert hidden != private
     wanted = [*usable, *clean, (204, f"{hidden} [EMAIL]")]
     assert bag(docs.select("doc_id", "text")) == bag(wanted)

@@ -2,7 +2,9 @@
 
 import hashlib
 import math
+import random
 import re
+from collections import defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -87,6 +89,42 @@ def test_a_name_in_a_single_text_is_hidden_but_a_chance_neighbour_is_not(spark,
     assert {row["text"] for row in records(result)} == {"please write to [REMOVED] [EMAIL]", FILLER}
 
 
+def test_a_name_far_from_its_address_is_hidden(spark):
+    letters = [f"Zyxabel {f'{FILLER} ' * n}zo@mail.example" for n in (5, 50)]
+    result = sanitisation.personal_data(documents(spark, letters + [FILLER] * 60))
+    assert {row["text"] for row in records(result)} == {
+        FILLER,
+        *(f"[REMOVED] {f'{FILLER} ' * n}[EMAIL]" for n in (5, 50)),
+    }
+
+
+@pytest.mark.parametrize("threshold", [0.45, 0.9])
+def test_hidden_terms_are_those_of_scoring_every_pair(spark, threshold):
+    chance, texts = random.Random(0), []
+    for _ in range(200):
+        words = [f"w{int(chance.paretovariate(0.4))}w" for _ in range(30)]
+        words += [f"p{int(chance.paretovariate(0.6))}@mail.example" for _ in range(3)]
+        texts += [words[: chance.randint(28, 33)]] * chance.choice([1, 1, 4])
+    holders = defaultdict(set)
+    for number, words in enumerate(texts):
+        for word in words:
+            holders[word].add(number)
+
+    def discloses(term, entity):
+        information = math.log((len(texts) + 1) / len(holders[entity]))
+        together = len(holders[term] & holders[entity]) / len(holders[term])
+        return information + math.log(together) >= threshold * information
+
+    docs = documents(spark, map(" ".join, texts))
+    found = records(sanitisation.personal_data(docs, PrivacyRules(max_disclosure=threshold)))
+    assert len(found) == len(texts)
+    for row in found:
+        words = texts[row["doc_id"]]
+        entities = [word for word in words if "@" in word]
+        hidden = [word != new for word, new in zip(words, row["text"].split(), strict=True)]
+        assert hidden == [any(discloses(word, entity) for entity in entities) for word in words]
+
+
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     texts = ["ordinol for Blorpitis", "blorpitis needs ordinol", "Blorpitis", *["ordinol"] * 3]
     docs = documents(spark, texts + ["ordinary words"] * 93)
@@ -97,8 +135,9 @@ def test_the_threshold_is_a_share_of_the_entitys_information(spark):
         rules = PrivacyRules(max_disclosure=threshold, names=("blorpitis",))
         return sanitisation.personal_data(docs, rules).where("doc_id = 0").first().text
 
-    assert first_text(share - 0.001) == "ord* for [NAME]"
-    assert first_text(share + 0.001) == "ordinol for [NAME]"
+    # "for" occurs only with the name, so it discloses all of it at either threshold.
+    assert first_text(share - 0.001) == "ord* [REMOVED] [NAME]"
+    assert first_text(share + 0.001) == "ordinol [REMOVED] [NAME]"
 
 
 def test_odd_rows_stay_and_nested_identifiers_are_covered_once(spark):
