@@ -104,6 +104,14 @@ def _replay_by_period(games: DataFrame, periods: list[int], rules: EloRules) ->
     return total(written)
 
 
+def _steps(games: DataFrame) -> DataFrame:
+    """One row per pairing and kick-off time, whose matches all start from the same ratings."""
+    head_start = (F.col("home_team_gain") - F.col("away_team_gain")).alias("head_start")
+    return games.groupBy("pool", "league", "date", *TEAMS, head_start).agg(
+        F.count("*").alias("matches"), F.sum("score").alias("score")
+    )
+
+
 def _replay(games: DataFrame, rules: EloRules) -> DataFrame:
     """What each club gains in these games, on top of the gains that they say it starts with.
 
@@ -119,13 +127,13 @@ def _replay(games: DataFrame, rules: EloRules) -> DataFrame:
             gains, matches = Counter(), Counter()
             for _, simultaneous in groupby(pool, itemgetter(2)):
                 changes = Counter()
-                for *_, home, away, score, head_start in simultaneous:
+                for *_, home, away, head_start, played, score in simultaneous:
                     lead = head_start + gains[home] - gains[away] + home_advantage
-                    change = stake * (score - (1 + math.tanh(lead * steepness)) / 2)
+                    change = stake * (score - played * (1 + math.tanh(lead * steepness)) / 2)
                     changes[home] += change
                     changes[away] -= change
-                    matches[home] += 1
-                    matches[away] += 1
+                    matches[home] += played
+                    matches[away] += played
                 gains.update(changes)
             yield pa.record_batch(
                 {
@@ -136,7 +144,6 @@ def _replay(games: DataFrame, rules: EloRules) -> DataFrame:
                 }
             )
 
-    head_start = (F.col("home_team_gain") - F.col("away_team_gain")).alias("head_start")
-    steps = games.select("pool", "league", "date", *TEAMS, "score", head_start)
+    steps = _steps(games)
     in_time_order = steps.repartition("pool").sortWithinPartitions(*steps.columns)
     return in_time_order.mapInArrow(replay, _GAINS)

@@ -70,6 +70,20 @@ def test_elo_survives_a_lead_beyond_floating_point(dataset):
     assert ratings == pytest.approx({"A": 1500 - lost, "B": 1500 + lost})
 
 
+def test_elo_replays_simultaneous_matches_of_a_pairing_as_one_row(dataset, monkeypatch):
+    games = [fixture("A", "B", n, (n % 3, 1), date=datetime(2025, 1, 1 + n % 2)) for n in range(50)]
+    data, replayed = dataset(fixtures=games), []
+    map_in_arrow = type(data.fixtures).mapInArrow
+
+    def counting(rows, *arguments):
+        replayed.append(rows.count())
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(data.fixtures), "mapInArrow", counting)
+    assert_same_rows(elo.elo_ratings(data.fixtures), elo_by_hand(data.folder))
+    assert replayed == [2]
+
+
 def test_elo_orders_instants_within_a_second(dataset):
     dates = [datetime(2025, 1, 1, 0, 0, 0, micros) for micros in (500_000, 0, 250_000, 50)]
     dates.append(datetime(999, 1, 1))
