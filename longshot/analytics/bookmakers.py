@@ -66,7 +66,8 @@ def consensus_surprises(
     documents: DataFrame, bookie_id: str, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Whether each result surprised most bookmakers, and whether it surprised ``bookie_id``."""
-    opened = documents.withColumn("score", parse_document(F.col("score_doc")))
+    parsed = parse_document(F.col("score_doc"), documents.sparkSession)
+    opened = documents.withColumn("score", parsed)
     scored = with_computed(
         opened.withColumns(score_texts(F.col("score"))).select("match_url", "odds_doc", *SCORES),
         **{name: parse_score(F.col(name)) for name in SCORES},

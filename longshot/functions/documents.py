@@ -1,20 +1,25 @@
 """JSON as Spark variants, which tell an absent key from a null and from a wrong shape."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from longshot.functions.checks import only_if
+from longshot.session import accept_repeated_keys
 
 ROOT = 0
 
 
-def parse_document(text: Column) -> Column:
+def parse_document(text: Column, spark: SparkSession | None = None) -> Column:
     """``text`` as a variant whose paths start at ``ROOT``; null unless all of it is one JSON value.
 
     Spark stops reading after the first value and ignores what follows. So the text is parsed
     as the head of an array that ends in its own hash, which is only found in second place if
     the text held exactly one value. Taking the head out would copy the whole document.
+
+    Of repeated keys the last wins. That is set in ``spark``, the session that is to run the
+    expression, by default the active one.
     """
+    accept_repeated_keys(spark or SparkSession.active())
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
     return only_if(sealed, lambda parsed: at(parsed, 1, as_type="string") == seal)

@@ -47,8 +47,9 @@ def scan_fixture_responses(responses: DataFrame) -> DataFrame:
         .when(document.isNull(), "not_json")
         .when(elements.isNull(), "no_array")
     )
+    parsed = parse_document(F.when(succeeded, F.col("body")), responses.sparkSession)
     return (
-        responses.withColumn("document", parse_document(F.when(succeeded, F.col("body"))))
+        responses.withColumn("document", parsed)
         .withColumn("elements", at(document, ROOT, "response", as_type="array<variant>"))
         .withColumn("reason", fault)
         .withColumn("raw", F.when(reason.isNotNull(), F.col("body")))

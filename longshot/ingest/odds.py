@@ -123,8 +123,8 @@ def _struct(fields: dict[str, Column]) -> Column:
 
 def _opened(paired: DataFrame, bookie_id: str) -> DataFrame:
     """Add the parsed ``odds``, ``score`` and ``market``, and the bookmaker's quotes and times."""
-    market = F.col("market")
-    documents = {kind: parse_document(F.col(f"{kind}_doc")) for kind in ("odds", "score")}
+    market, spark = F.col("market"), paired.sparkSession
+    documents = {kind: parse_document(F.col(f"{kind}_doc"), spark) for kind in ("odds", "score")}
     quotes = {f"{key}_quote": at(market, key, bookie_id) for key in PRICE_OBJECTS}
     seconds = {
         name: json_number(at(market, key, bookie_id, TIMED_OUTCOME))

@@ -15,7 +15,8 @@ ROWS_PER_TASK = "spark.longshot.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
 ENTRIES_PER_TASK = "spark.longshot.entriesPerTask"
 DEFAULT_ENTRIES_PER_TASK = 1_000_000
-_SMALL_BYTES = 4 * 2**20
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+_SMALL_BYTES = 16 * 2**20
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,7 +24,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Of a JSON object's repeated keys the last wins; otherwise Spark rejects the document.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    REPEATED_JSON_KEYS: "true",
     # A landed row holds up to a megabyte, so the default 4,096 rows make a huge batch.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # The decryption key is a 32-byte literal; this keeps it out of printed plans.
@@ -61,6 +62,14 @@ def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of a JSON object's repeated keys win in this session, however it was built.
+
+    Spark has no option for that per expression, and by default takes such a document for broken.
+    """
+    spark.conf.set(REPEATED_JSON_KEYS, "true")
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The size above which a group of rows is split rather than given to a single task."""
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
