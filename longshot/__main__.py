@@ -1,6 +1,11 @@
 """Lets the package be run as ``python -m longshot`` or handed to ``spark-submit``."""
 
+import signal
+import sys
+
 from longshot.cli import main
 
 if __name__ == "__main__":
+    # Told to stop, a job unwinds as from an error, so that it leaves no half-written folder.
+    signal.signal(signal.SIGTERM, lambda number, _: sys.exit(128 + number))
     main()

@@ -11,7 +11,7 @@ from longshot.facts.matches import counted_matches, itemized_totals, label_total
 from longshot.ingest import batches
 from longshot.ingest.payloads import latest_documents
 from longshot.ingest.quotes import latest_quotes
-from longshot.settings import STANDARD_RULES, OddsSite, Rules, Secret
+from longshot.settings import STANDARD_RULES, OddsSite, Rules, Secrets
 from longshot.sources.dataset import Dataset, Source
 
 
@@ -120,13 +120,13 @@ def prices_before_kickoff(spark: SparkSession, source: Source) -> DataFrame:
     return prices.prices_before_kickoff(batches.clean(data.odds_batches), data.fixtures)
 
 
-def best_prices(spark: SparkSession, source: Source, secret: Secret = SITE.secret) -> DataFrame:
+def best_prices(spark: SparkSession, source: Source, secret: Secrets = SITE.secret) -> DataFrame:
     """The best closing price per outcome across bookmakers, and where they allow arbitrage."""
     return bookmakers.best_prices(latest_quotes(Dataset.of(spark, source).payloads, secret))
 
 
 def bookmaker_margins(
-    spark: SparkSession, source: Source, secret: Secret = SITE.secret
+    spark: SparkSession, source: Source, secret: Secrets = SITE.secret
 ) -> DataFrame:
     """The margin in each bookmaker's opening and closing prices, to choose whose to load."""
     data = Dataset.of(spark, source)

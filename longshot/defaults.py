@@ -4,7 +4,7 @@ They describe the example site and calendar. Jobs in ``longshot.plans`` and
 ``longshot.streaming`` take all of these as arguments instead.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from longshot.settings import Bookmaker, OddsSite, Rules, Secret
 
@@ -14,7 +14,7 @@ SITE = OddsSite(
     secret=Secret("fixture-password", "fixture-salt"),
     bookmaker=Bookmaker("16", "book-a"),
 )
-NEXT_SECRET = Secret("another-password", "fixture-salt")
+NEXT_SECRET = Secret("another-password", "fixture-salt", known_from=date(2026, 3, 1))
 OTHER_BOOKMAKER_SITE = OddsSite(SITE.base_url, SITE.secret, Bookmaker("3", "book-b"))
 STRICTER_RULES = Rules(surprise_price=5.0, favourite_gap=1.0)
 LEAGUE_KEY = "openshires"
@@ -24,5 +24,6 @@ STORED_AS_OF = datetime(2026, 2, 1)
 FIRST_PUBLISHED_AT = datetime(2026, 2, 1, 6)
 RUN_TIME = datetime(2026, 3, 2)
 PUBLISHED_AT = datetime(2026, 3, 2, 1)
+SCHEDULED_DAYS = (date(2026, 2, 27), date(2026, 3, 2))
 REPLAYED_AT = datetime(2026, 3, 3)
 GOALS_KNOWN_UNTIL = datetime(2025, 11, 1)

@@ -1,5 +1,7 @@
 """The layers of a payload: base64, AES-CBC and UTF-8. Each gives null where it cannot be read."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,11 +46,26 @@ def initial_vector(hex_digits: Column) -> Column:
     return F.when(hex_digits.rlike(r"^[0-9A-Fa-f]{32}\z"), F.unhex(hex_digits))
 
 
-def decrypt(ciphertext: Column, vector: Column, key: bytes) -> Column:
-    """AES-CBC decryption without its PKCS7 padding; null if that padding is not valid."""
+def decrypt(ciphertext: Column, vector: Column, keys: Sequence[bytes]) -> Column:
+    """AES-CBC decryption without its PKCS7 padding; null if no key makes that padding valid.
+
+    Keys are tried in turn until one gives UTF-8, as a wrong key gives valid padding for one
+    message in 256. A message that the first key opens costs one decryption.
+    """
+    if not keys:
+        raise ValueError("there is no secret to open payloads with")
     # Spark would turn an empty ciphertext, which has no padding at all, into empty text.
     message = F.when(F.octet_length(ciphertext) > 0, F.concat(vector, ciphertext))
-    return F.try_aes_decrypt(message, F.lit(key), F.lit("CBC"), F.lit("PKCS"))
+
+    def opened(key: Column) -> Column:
+        return F.try_aes_decrypt(message, key, F.lit("CBC"), F.lit("PKCS"))
+
+    def retried(so_far: Column, key: Column) -> Column:
+        is_text = F.is_valid_utf8(so_far.cast("string"))
+        return F.when(is_text, so_far).otherwise(F.coalesce(opened(key), so_far))
+
+    first, *further = map(F.lit, keys)
+    return F.aggregate(F.array(*further), opened(first), retried) if further else opened(first)
 
 
 def strict_utf8(data: Column) -> Column:

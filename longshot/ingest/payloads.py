@@ -1,6 +1,7 @@
 """Opening captured payloads and keeping the latest documents of each match.
 
-A body is ``base64(base64(ciphertext) + ":" + hex(iv))``, encrypted with AES-256-CBC.
+A body is ``base64(base64(ciphertext) + ":" + hex(iv))``, encrypted with AES-256-CBC. Wherever a
+``secret`` is asked for, a list of them may be given; each body is opened by the first that fits.
 """
 
 from collections.abc import Callable
@@ -18,26 +19,26 @@ from longshot.functions.envelopes import (
 )
 from longshot.functions.urls import ODDS, SCORE, document_kind, is_feed
 from longshot.operators.reshape import with_computed
-from longshot.settings import Secret
+from longshot.settings import Secrets, ring_of
 
 DOCUMENT_COLUMNS = ("odds_seq", "score_seq", "odds_doc", "score_doc")
 
 
 def _unwrap(
-    payloads: DataFrame, secret: Secret, unbase64: Callable[[Column], Column]
+    payloads: DataFrame, secret: Secrets, unbase64: Callable[[Column], Column]
 ) -> DataFrame:
     """Add the layers of each body: ``pieces``, ``ciphertext``, ``vector`` and ``message``."""
-    pieces = F.col("pieces")
+    pieces, keys = F.col("pieces"), [each.key() for each in ring_of(secret)]
     return (
         payloads.withColumn("pieces", F.split(strict_utf8(unbase64(F.col("body"))), ":", 2))
         .withColumns(
             {"ciphertext": unbase64(F.get(pieces, 0)), "vector": initial_vector(F.get(pieces, 1))}
         )
-        .withColumn("message", decrypt(F.col("ciphertext"), F.col("vector"), secret.key()))
+        .withColumn("message", decrypt(F.col("ciphertext"), F.col("vector"), keys))
     )
 
 
-def decode(payloads: DataFrame, secret: Secret) -> DataFrame:
+def decode(payloads: DataFrame, secret: Secrets) -> DataFrame:
     """Add each body's ``plaintext``, or where that is null the ``reason`` why."""
     reason = (
         F.when(F.isnull("body") | (F.col("body") == ""), "empty_body")
@@ -53,7 +54,7 @@ def decode(payloads: DataFrame, secret: Secret) -> DataFrame:
     return decoded.select(*payloads.columns, "plaintext", "reason")
 
 
-def decode_leniently(payloads: DataFrame, secret: Secret) -> DataFrame:
+def decode_leniently(payloads: DataFrame, secret: Secrets) -> DataFrame:
     """Add a ``plaintext`` that drops invalid UTF-8 and is empty, never null, on failure.
 
     Unlike ``decode`` this does not make up for missing base64 padding.
@@ -69,7 +70,7 @@ def route(payloads: DataFrame) -> DataFrame:
     return payloads.where(is_feed(response_url)).withColumn("kind", document_kind(response_url))
 
 
-def documents(payloads: DataFrame, secret: Secret, kinds=(ODDS, SCORE)) -> DataFrame:
+def documents(payloads: DataFrame, secret: Secrets, kinds=(ODDS, SCORE)) -> DataFrame:
     """The payloads of the given kinds that decode, with their ``plaintext``."""
     wanted = route(payloads).where(F.col("kind").isin(*kinds))
     decoded = decode(wanted, secret).where(F.isnull("reason"))
@@ -88,12 +89,12 @@ def newest_documents() -> list[Column]:
     ]
 
 
-def latest_documents(payloads: DataFrame, secret: Secret, kinds=(ODDS, SCORE)) -> DataFrame:
+def latest_documents(payloads: DataFrame, secret: Secrets, kinds=(ODDS, SCORE)) -> DataFrame:
     """Per match URL, its last document of each kind. An undecodable payload hides nothing."""
     return documents(payloads, secret, kinds).groupBy("match_url").agg(*newest_documents())
 
 
-def sift(payloads: DataFrame, secret: Secret) -> DataFrame:
+def sift(payloads: DataFrame, secret: Secrets) -> DataFrame:
     """``latest_documents`` and the undecodable feeds together, from one pass over the bodies.
 
     Materialize the result and take it apart with ``sifted_documents`` and ``sifted_failures``.

@@ -9,7 +9,7 @@ from longshot.ingest import batches, fixtures, listings, odds, payloads, quotes
 from longshot.operators.keyed import attach
 from longshot.schemas import PRICES
 from longshot.session import materialize
-from longshot.settings import OddsSite, Secret
+from longshot.settings import OddsSite, Secrets
 from longshot.sources.dataset import Dataset, Source
 from longshot.sources.warehouse import DROPPED_MATCHES, REJECTED_FIXTURES, Warehouse
 
@@ -83,7 +83,9 @@ def match_id_from_url(spark: SparkSession, source: Source) -> DataFrame:
     return attach(identified, identified.groupBy("id").agg(F.count("*").alias("urls")), ["id"])
 
 
-def decode_payloads(spark: SparkSession, source: Source, secret: Secret = SITE.secret) -> DataFrame:
+def decode_payloads(
+    spark: SparkSession, source: Source, secret: Secrets = SITE.secret
+) -> DataFrame:
     """The plaintext of every captured body, or the reason why there is none."""
     return (
         payloads.decode(Dataset.of(spark, source).payloads, secret)
@@ -93,7 +95,7 @@ def decode_payloads(spark: SparkSession, source: Source, secret: Secret = SITE.s
 
 
 def decode_payloads_lenient(
-    spark: SparkSession, source: Source, secret: Secret = SITE.secret
+    spark: SparkSession, source: Source, secret: Secrets = SITE.secret
 ) -> DataFrame:
     """As much text as can be salvaged from every captured body."""
     decoded = payloads.decode_leniently(Dataset.of(spark, source).payloads, secret)
@@ -131,7 +133,7 @@ def clean_odds_batches(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def all_bookmaker_prices(
-    spark: SparkSession, source: Source, secret: Secret = SITE.secret
+    spark: SparkSession, source: Source, secret: Secrets = SITE.secret
 ) -> DataFrame:
     """The opening and closing prices of every bookmaker in each match's latest odds document."""
     data = Dataset.of(spark, source)

@@ -9,7 +9,7 @@ from longshot.functions.urls import ODDS
 from longshot.ingest.odds import MARKET_PATH, OUTCOME_KEYS, PRICE_OBJECTS
 from longshot.ingest.payloads import latest_documents
 from longshot.operators.reshape import with_computed
-from longshot.settings import Secret
+from longshot.settings import Secrets
 
 _QUOTE = ", ".join(f"`{key}`: string" for key in OUTCOME_KEYS)
 _MARKET = ", ".join(f"{key}: map<string, struct<{_QUOTE}>>" for key in PRICE_OBJECTS)
@@ -22,7 +22,8 @@ def bookmaker_quotes(documents: DataFrame) -> DataFrame:
     its document, so grouping them by match again needs no shuffle.
     """
     market = F.col("market")
-    read_market = at(parse_document(F.col("odds_doc")), *MARKET_PATH, as_type=f"struct<{_MARKET}>")
+    parsed = parse_document(F.col("odds_doc"), documents.sparkSession)
+    read_market = at(parsed, *MARKET_PATH, as_type=f"struct<{_MARKET}>")
     ids = (F.coalesce(F.map_keys(market[key]), F.array()) for key in PRICE_OBJECTS)
     quotes = {key: F.try_element_at(market[key], "bookie_id") for key in PRICE_OBJECTS}
     prices = {
@@ -38,7 +39,7 @@ def bookmaker_quotes(documents: DataFrame) -> DataFrame:
     return with_computed(quoted, **prices).drop("odds_doc", "market", *quotes)
 
 
-def latest_quotes(payloads: DataFrame, secret: Secret) -> DataFrame:
+def latest_quotes(payloads: DataFrame, secret: Secrets) -> DataFrame:
     """``bookmaker_quotes`` of the latest odds document of every match URL, linked or not."""
     documents = latest_documents(payloads, secret, [ODDS])
     return bookmaker_quotes(documents.select("match_url", "odds_doc"))

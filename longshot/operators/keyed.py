@@ -101,7 +101,8 @@ class KeySet:
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         if not self.is_broadcast:
-            return rows.join(self.keys.distinct(), finest_first(self.keys.columns), how)
+            joined = rows.join(self.keys.distinct(), finest_first(self.keys.columns), how)
+            return joined.select(*rows.columns)
         key_hash = F.xxhash64(*self.keys.columns)
         hashes = F.broadcast(self.keys.select(key_hash.alias("_key_hash")))
         return rows.join(hashes, key_hash == F.col("_key_hash"), how)

@@ -1,10 +1,13 @@
 """Loading and publishing the odds of chosen leagues, alone or side by side."""
 
 import logging
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from itertools import chain
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +16,18 @@ from longshot.functions.numbers import array_total
 from longshot.functions.times import instant
 from longshot.operators.keyed import attach, never_broadcast
 from longshot.operators.reshape import union_all
+from longshot.plans.daily import run_name
 from longshot.plans.odds import load_odds
 from longshot.plans.publish import publish_odds
-from longshot.schemas import SCORES
-from longshot.session import materialize
+from longshot.retries import with_back_off
+from longshot.schemas import ODDS, ODDS_KEY, SCORES
+from longshot.session import empty_frame, materialize
 from longshot.settings import OddsSite
 from longshot.sources.dataset import Dataset
 from longshot.sources.serving import ServingStore
-from longshot.sources.warehouse import Warehouse
+from longshot.sources.warehouse import ODDS_TABLE, Warehouse
+
+_CHECKS_OF_TARGET = 6
 
 log = logging.getLogger(__name__)
 
@@ -45,8 +52,9 @@ def run_leagues(
     """Load the odds of these leagues, or of all, and publish all their rows.
 
     The tables end as if the leagues had run in turn, but the leagues share one scan, one merge and
-    one publish. If that fails they are halved and tried again, until the failing ones stand alone;
-    their errors are raised together once all others are done. Other calls may run at the same time.
+    one publish. Where one of these two steps fails, that step alone is tried on halves, until the
+    failing leagues stand alone; their errors are raised together once all others are done. A store
+    that does not even take an empty publish is given up on. Other calls may run at the same time.
     """
     leagues = landed.leagues
     if league_keys is not None:
@@ -57,25 +65,57 @@ def run_leagues(
     if not competitions:
         warehouse.odds.create()
 
-    waiting = [sorted(set(competitions.values()))] if competitions else []
-    loaded, published, failures = [], False, []
+    store = store and store.for_run(" ".join([run_name(run_time), *sorted(competitions)]))
+
+    def load(together: list[str]) -> DataFrame:
+        return load_odds(landed, warehouse, run_time, site, competitions=together).records
+
+    def publish_nothing() -> None:
+        if store is not None:
+            store.merge(ODDS_TABLE, empty_frame(landed.spark, ODDS), ODDS_KEY)
+
+    wanted = sorted(set(competitions.values()))
+    loaded, failed = _in_halves(load, wanted, warehouse.odds.create)
+    publish = partial(_publish, warehouse, store=store, published_at=published_at)
+    published, unsent = _in_halves(publish, sorted(set(wanted) - set(failed)), publish_nothing)
+
+    keys_of = defaultdict(list)
+    for key, competition in competitions.items():
+        if error := (failed | unsent).get(competition):
+            keys_of[error].append(key)
+    for error, keys in keys_of.items():
+        error.add_note(f"in the run of {', '.join(keys)}")
+    if keys_of:
+        raise ExceptionGroup("some leagues failed and can be run again alone", list(keys_of))
+    records = union_all(landed.spark, loaded, "competition string, id string")
+    return LeagueRuns(records, any(published))
+
+
+def _in_halves(
+    step: Callable[[list[str]], Any], competitions: list[str], check_target: Callable[[], None]
+) -> tuple[list, dict[str, Exception]]:
+    """The results of ``step`` on the groups that it takes, and the error of each other competition.
+
+    After a failure, ``check_target`` writes without any league's rows. If that keeps failing too,
+    no league is at fault and nothing more is tried.
+    """
+    waiting, results, errors = [competitions] if competitions else [], [], {}
     while waiting:
         together = waiting.pop()
         try:
-            load = load_odds(landed, warehouse, run_time, site, competitions=together)
-            published |= _publish(warehouse, together, store, published_at)
-            loaded.append(load.records)
+            results.append(step(together))
+            continue
         except Exception as error:
+            log.warning("a step failed for %d leagues: %s", len(together), error)
             if half := len(together) // 2:
-                log.warning("%d leagues failed together, trying halves: %s", len(together), error)
                 waiting += [together[half:], together[:half]]
             else:
-                keys = (key for key, name in competitions.items() if name in together)
-                error.add_note(f"in the run of {', '.join(keys)}")
-                failures.append(error)
-    if failures:
-        raise ExceptionGroup("some leagues failed and can be run again alone", failures)
-    return LeagueRuns(union_all(landed.spark, loaded, "competition string, id string"), published)
+                errors[together[0]] = error
+        try:
+            with_back_off(check_target, _CHECKS_OF_TARGET)
+        except Exception as error:
+            return results, errors | dict.fromkeys(chain(*waiting), error)
+    return results, errors
 
 
 def _publish(

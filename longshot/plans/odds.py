@@ -23,6 +23,7 @@ from longshot.schemas import ODDS_KEY, SCORES, SENTINEL_TIME
 from longshot.session import concurrently, materialize
 from longshot.settings import OddsSite
 from longshot.sources.dataset import Dataset
+from longshot.sources.tables import KeyedTable
 from longshot.sources.warehouse import DROPPED_MATCHES, UNDECODABLE_PAYLOADS, Warehouse
 
 _SEASON = ("competition", "season")
@@ -51,7 +52,8 @@ def load_odds(
     ``mode`` and ``competitions`` narrow the load to some pages; only payloads that those link
     to are then decrypted. Competitions count as loaded one after the other, by name, so the last
     keeps an id that several list. Undecodable payloads and dropped matches go to quarantine, and
-    a dropped match leaves its stored row alone.
+    a dropped match leaves its stored row alone. What an earlier load quarantined is released if
+    this one can use it, as with a further secret of the ``site``.
     """
     pages, captured = landed.listing_pages, landed.payloads
     if mode is not None:
@@ -71,7 +73,8 @@ def load_odds(
     else:
         links = read_links()
         linked_urls = links.select("match_url").distinct()
-        sifted = decrypt(attach(captured, linked_urls, ["match_url"], "semi"))
+        captured = attach(captured, linked_urls, ["match_url"], "semi")
+        sifted = decrypt(captured)
 
     newest = latest_per_key(links, [*turn, "match_url"], listings.LINK_ORDER)
     paired = odds.pair_documents(newest, payloads.sifted_documents(sifted))
@@ -82,12 +85,31 @@ def load_odds(
         dropped = latest_per_key(dropped, ["match_url"], turn)
     concurrently(
         lambda: warehouse.odds.merge(stamped(batch, run_time), partial(upsert, keys=ODDS_KEY)),
-        lambda: warehouse.quarantine(UNDECODABLE_PAYLOADS, payloads.sifted_failures(sifted)),
-        lambda: warehouse.quarantine(DROPPED_MATCHES, dropped),
+        lambda: _quarantine(
+            warehouse.quarantine(UNDECODABLE_PAYLOADS),
+            payloads.sifted_failures(sifted),
+            captured.select("seq", "captured_at"),
+        ),
+        lambda: _quarantine(
+            warehouse.quarantine(DROPPED_MATCHES), dropped, records.select("match_url")
+        ),
     )
     return OddsLoad(pages, links, records, batch)
 
 
+def _quarantine(table: KeyedTable, rejects: DataFrame, tried: DataFrame) -> None:
+    """Hold the ``rejects``, and release what is held and was ``tried`` without being rejected."""
+    if table.exists():
+        keys = tried.columns
+
+        def mended(held: DataFrame) -> DataFrame:
+            again = attach(tried, held.select(*keys).distinct(), keys, "semi").distinct()
+            return again.join(rejects, keys, "anti")
+
+        table.drop_keys(table.extract(mended))
+    table.insert_new(rejects)
+
+
 def backfill(
     landed: Dataset,
     warehouse: Warehouse,
@@ -96,7 +118,8 @@ def backfill(
     mode: str = listings.HISTORIC,
 ) -> DataFrame:
     """Load the pages of one crawl mode, and report what each of their seasons gained."""
-    known_ids = warehouse.odds.read().select("id", F.lit(True).alias("was_stored"))
+    was_stored = F.lit(True).alias("was_stored")
+    known_ids = warehouse.odds.extract(lambda stored: stored.select("id", was_stored))
     load = load_odds(landed, warehouse, run_time, site, mode=mode)
     counts = [
         load.links.groupBy(*_SEASON).agg(F.count_distinct("match_url").alias("urls")),

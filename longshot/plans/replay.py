@@ -1,8 +1,6 @@
 """Recovering quarantined payloads after the site has changed its secret."""
 
-from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +10,7 @@ from longshot.ingest import listings, odds, payloads
 from longshot.operators.keyed import attach, latest_per_key, side_by_side, stamped
 from longshot.schemas import ODDS_KEY, PAYLOADS
 from longshot.session import materialize
-from longshot.settings import OddsSite, Secret
+from longshot.settings import OddsSite, Secrets
 from longshot.sources.dataset import Dataset
 from longshot.sources.warehouse import DROPPED_MATCHES, UNDECODABLE_PAYLOADS, Warehouse
 
@@ -22,19 +20,19 @@ def replay_quarantine(
     warehouse: Warehouse,
     replay_time: datetime,
     site: OddsSite,
-    new_secrets: Sequence[Secret],
+    new_secrets: Secrets,
 ) -> int:
     """Retry the quarantined payloads with ``new_secrets``; returns how many were recovered.
 
     The matches of the recovered payloads are extracted anew from all their payloads, under all
     secrets, so an old document never beats a later one. Only rows that thereby differ are written.
-    The quarantine is released last, so a stopped replay finds the same work again.
+    The quarantine is released last, so a stopped replay finds the same work again. Give later
+    loads ``site.with_secrets(new_secrets)``, so that they open what the replay has opened.
     """
-    quarantine = warehouse.table(UNDECODABLE_PAYLOADS)
+    quarantine = warehouse.quarantine(UNDECODABLE_PAYLOADS)
     if not quarantine.exists():
         return 0
-    held = quarantine.read().select(*PAYLOADS.names)
-    retried = reduce(DataFrame.union, (payloads.decode(held, secret) for secret in new_secrets))
+    retried = payloads.decode(quarantine.read().select(*PAYLOADS.names), new_secrets)
     recovered = materialize(retried.where(F.isnull("reason")).select(*PAYLOADS.names))
     if not (count := recovered.count()):
         return 0
@@ -43,10 +41,8 @@ def replay_quarantine(
         own_id = match_id(F.col("match_url")).alias("id")
         return attach(rows.select("*", own_id), recovered.select(own_id).distinct(), ["id"], "semi")
 
-    captured = materialize(concerned(landed.payloads).drop("id").unionByName(recovered))
-    opened = (payloads.documents(captured, secret) for secret in (site.secret, *new_secrets))
-    by_url = reduce(DataFrame.union, opened).groupBy("match_url")
-    documents = by_url.agg(*payloads.newest_documents())
+    captured = concerned(landed.payloads).drop("id").unionByName(recovered)
+    documents = payloads.latest_documents(captured, site.with_secrets(new_secrets).secret)
     links = concerned(listings.extract_match_links(landed.listing_pages, site.base_url)).drop("id")
     paired = odds.pair_documents(listings.latest_links(links), documents)
     matches = odds.with_ids(odds.classify(paired, site.bookmaker), site.bookmaker)
@@ -54,9 +50,9 @@ def replay_quarantine(
 
     winners = latest_per_key(records, ODDS_KEY, listings.LINK_ORDER)
     warehouse.odds.merge(stamped(winners, replay_time), _upsert_if_different)
-    if (dropped := warehouse.table(DROPPED_MATCHES)).exists():
+    if (dropped := warehouse.quarantine(DROPPED_MATCHES)).exists():
         dropped.drop_keys(records.select("match_url"))
-    quarantine.drop_keys(recovered.select("seq"))
+    quarantine.drop_keys(recovered.select("seq", "captured_at"))
     return count
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from longshot import catalog
 from longshot.session import concurrently
-from longshot.settings import STANDARD_RULES, Bookmaker, OddsSite, Rules, Secret
+from longshot.settings import STANDARD_RULES, Bookmaker, OddsSite, Rules, Secrets
 from longshot.sources.dataset import Dataset
 from longshot.sources.warehouse import Warehouse
 
@@ -23,7 +23,7 @@ class ReportOptions:
     """What takes the place of the queries' example parameters of the same names."""
 
     base_url: str | None = None
-    secret: Secret | None = None
+    secret: Secrets | None = None
     bookmaker: Bookmaker | None = None
     league_key: str | None = None
     rules: Rules = STANDARD_RULES

@@ -85,6 +85,13 @@ LISTING_PAGES = struct_of(
 PAYLOADS = struct_of(seq=LONG, match_url=TEXT, response_url=TEXT, captured_at=TIME, body=TEXT)
 ODDS_BATCHES = struct_of(seq=LONG, batch_at=TIME, **_odds_record(TEXT, TEXT))
 
+# The column that tells when a row of a landed table was fetched.
+LANDED_AT = {
+    "fixture_responses": "fetched_at",
+    "listing_pages": "fetched_at",
+    "payloads": "captured_at",
+    "odds_batches": "batch_at",
+}
 INPUT_TABLES = {
     "leagues": LEAGUES,
     "bookmakers": BOOKMAKERS,

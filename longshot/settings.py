@@ -1,7 +1,9 @@
 """What a deployment has to say about the odds site, and the thresholds of the analyses."""
 
 import hashlib
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
+from datetime import date
 
 # PBKDF2-HMAC-SHA256 parameters that turn the site's secret into its AES-256 key.
 KEY_ITERATIONS = 1000
@@ -10,10 +12,14 @@ KEY_BYTES = 32
 
 @dataclass(frozen=True)
 class Secret:
-    """The password and salt with which the odds site encrypts its responses."""
+    """The password and salt with which the odds site encrypts its responses.
+
+    A schedule that catches up on past days uses it only from the day ``known_from`` on.
+    """
 
     password: str = field(repr=False)
     salt: str = field(repr=False)
+    known_from: date = date.min
 
     def key(self) -> bytes:
         """The AES key. Jobs derive it once, not for every payload."""
@@ -22,6 +28,15 @@ class Secret:
         )
 
 
+# One secret, or a ring of them that are tried in turn on every payload.
+Secrets = Secret | Sequence[Secret]
+
+
+def ring_of(secrets: Secrets) -> tuple[Secret, ...]:
+    """The distinct secrets in their order."""
+    return (secrets,) if isinstance(secrets, Secret) else tuple(dict.fromkeys(secrets))
+
+
 @dataclass(frozen=True)
 class Bookmaker:
     """A bookmaker: its key inside odds documents and the name stored with its prices."""
@@ -35,9 +50,18 @@ class OddsSite:
     """Where pages and payloads came from, how to open them and whose prices to load."""
 
     base_url: str
-    secret: Secret
+    secret: Secrets
     bookmaker: Bookmaker
 
+    def with_secrets(self, further: Secrets) -> "OddsSite":
+        """The same site with more secrets, which are tried after its own."""
+        return replace(self, secret=ring_of([*ring_of(self.secret), *ring_of(further)]))
+
+    def as_of(self, day: date) -> "OddsSite":
+        """The same site with only the secrets that were known on that day."""
+        known = (secret for secret in ring_of(self.secret) if secret.known_from <= day)
+        return replace(self, secret=tuple(known))
+
 
 @dataclass(frozen=True)
 class Rules:

@@ -1,13 +1,15 @@
 """The input tables: lookups, landed responses and the stored state to start from."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longshot.functions.numbers import parse_score
+from longshot.functions.times import instant
 from longshot.operators.reshape import with_computed
-from longshot.schemas import INPUT_TABLES, SCORES
+from longshot.schemas import INPUT_TABLES, LANDED_AT, SCORES
 from longshot.sources.files import Folder
 
 # The formats that tables may land in. A broken JSON line would otherwise become a row of nulls.
@@ -24,12 +26,17 @@ class Dataset:
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
+    landed_before: datetime | None = None
 
     @staticmethod
     def of(spark: SparkSession, source: "Source") -> "Dataset":
         """A dataset as it is, or that of a folder of Parquet tables."""
         return source if isinstance(source, Dataset) else Dataset(spark, source)
 
+    def before(self, moment: datetime) -> "Dataset":
+        """The same tables without the rows that were fetched at that moment or later."""
+        return replace(self, landed_before=moment)
+
     def path(self, name: str) -> str:
         """Where a table lies."""
         return f"{self.folder.rstrip('/')}/{name}.{self.file_format}"
@@ -40,9 +47,12 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""
-        return self.spark.read.load(
+        rows = self.spark.read.load(
             self.path(name), self.file_format, INPUT_TABLES[name], **READ_OPTIONS[self.file_format]
         )
+        if self.landed_before is None or name not in LANDED_AT:
+            return rows
+        return rows.where(F.col(LANDED_AT[name]) < instant(self.landed_before))
 
     @property
     def leagues(self) -> DataFrame:

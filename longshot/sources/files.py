@@ -9,8 +9,10 @@ class Folder:
     """A folder on a local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self.spark, self.path = spark, path.rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        self._sequences = getattr(spark._jvm, "scala.collection.mutable.ArraySeq")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._file_system = self._hadoop_path(self.path).getFileSystem(settings)
 
@@ -19,6 +21,11 @@ class Folder:
         """The folder with its scheme and host, for readers that lack Spark's defaults."""
         return self._file_system.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
 
+    @property
+    def qualified(self) -> str:
+        """The folder as Spark finds it from any working directory and default file system."""
+        return self._file_system.makeQualified(self._hadoop_path(self.path)).toString()
+
     def child(self, *names: str) -> str:
         """The path of something below this folder."""
         return "/".join([self.path, *names])
@@ -27,20 +34,18 @@ class Folder:
         """Whether that file or folder exists."""
         return self._file_system.exists(self._at(*names))
 
+    def is_folder(self, *names: str) -> bool:
+        """Whether that exists and is no file."""
+        return self._file_system.isDirectory(self._at(*names))
+
     def names(self, *names: str) -> list[str]:
         """What lies in this folder or in one below it; nothing if there is no such folder."""
-        return sorted(status.getPath().getName() for status in self._listing(*names))
-
-    def file_sizes(self, *names: str) -> dict[str, int]:
-        """The bytes of every file at any depth of a folder, by its path within that folder."""
-        sizes = {}
-        for status in self._listing(*names):
-            name = status.getPath().getName()
-            if status.isDirectory():
-                sizes |= {f"{name}/{file}": n for file, n in self.file_sizes(*names, name).items()}
-            else:
-                sizes[name] = status.getLen()
-        return sizes
+        if not self.has(*names):
+            return []
+        paths = self._files.stat2Paths(self._file_system.listStatus(self._at(*names)))
+        # One text crosses from the JVM much faster than thousands of objects.
+        listed = self._sequences.make(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listed.split("\n") if path)
 
     def read_text(self, *names: str) -> str:
         """A small file."""
@@ -70,6 +75,3 @@ class Folder:
 
     def _at(self, *names: str):
         return self._hadoop_path(self.child(*names))
-
-    def _listing(self, *names: str):
-        return self._file_system.listStatus(self._at(*names)) if self.has(*names) else []

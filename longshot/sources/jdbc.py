@@ -4,15 +4,21 @@ Spark's JDBC writer cannot upsert, and it commits task by task. So executors loa
 table of a unique name in parallel, and a single transaction then moves it into place.
 """
 
+import hashlib
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import timedelta
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from longshot.retries import with_back_off
+from longshot.sources.serving import IS_ORPHAN
+from longshot.sources.tables import Table
+
 _SQL_TYPES = {
     "int": "INTEGER",
     "bigint": "BIGINT",
@@ -29,6 +35,12 @@ _JDBC_CLASSES = {
 # SQL states of a transaction that lost a race: for a key, a table name, or in a deadlock.
 _RACE_STATES = {"23505", "40001", "40P01", "40XL1", "42P07", "X0Y32"}
 _ATTEMPTS = 5
+# A number that spreads rows by a text. Derby has no hash function.
+_SPREAD = {"postgresql": "(hashtext({}) & 2147483647)", "derby": "LENGTH({})"}
+
+
+class _LostRace(Exception):
+    """A transaction failed only because another one got in first."""
 
 
 def _quoted(name: str) -> str:
@@ -44,13 +56,15 @@ class JdbcStore:
     """Tables in the database at ``url``, whose JDBC jar must be on Spark's class path.
 
     ``properties`` go to the connection, for example ``user`` and ``password``. At most
-    ``connections`` tasks write at a time.
+    ``connections`` tasks read or write at a time. Staging tables are named after the ``run``, if
+    there is one, so that its retry drops those that a killed attempt has left.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
+    run: str | None = None
 
     def __post_init__(self):
         if not self.url.startswith(tuple(f"jdbc:{name}:" for name in _TEXT_TYPES)):
@@ -61,10 +75,26 @@ class JdbcStore:
         with self._transaction() as connection:
             return _table_exists(connection, name)
 
-    def read(self, name: str) -> DataFrame:
-        """A published table, over one connection: for checking it, not for bulk work."""
-        options = {**self._options, "preferTimestampNTZ": "true"}
-        return self.spark.read.jdbc(self.url, _quoted(name), properties=options)
+    def for_run(self, run: str) -> "JdbcStore":
+        """The same store for one run, which has the same name in all its attempts."""
+        return replace(self, run=run)
+
+    def retaining(self, age: timedelta) -> "JdbcStore":
+        """This store: the database itself keeps old rows for as long as its readers need them."""
+        return self
+
+    def tables(self) -> list[Table]:
+        """None, as no table here keeps superseded copies."""
+        return []
+
+    def read(self, name: str, split_by: Sequence[str] = ()) -> DataFrame:
+        """A published table: over one connection, or over all if ``split_by`` its text keys."""
+        options = {**self._options, "preferTimestampNTZ": "true", "fetchsize": "10000"}
+        spread = _SPREAD[self._database].format(" || ".join(map(_quoted, split_by)))
+        shares = [f"MOD({spread}, {self.connections}) = {n}" for n in range(self.connections)]
+        predicates = shares if split_by else None
+        reader = self.spark.read
+        return reader.jdbc(self.url, _quoted(name), predicates=predicates, properties=options)
 
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Upsert ``rows`` in one transaction. A known key keeps its ``inserted_at``."""
@@ -74,7 +104,26 @@ class JdbcStore:
                 _execute(connection, self._create_statement(name, rows.schema, keys))
             _execute(connection, self.upsert_statement(name, staging, rows.schema, keys))
 
-        self._stage_and_apply(rows, apply)
+        self._stage_and_apply(name, rows, apply)
+
+    def repair(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Delete the orphans among ``rows`` and upsert the others, in one transaction."""
+        schema, served = rows.drop(IS_ORPHAN).schema, _quoted(name)
+        staged = self._staged_values(schema)
+        same_key = " AND ".join(f"{served}.{_quoted(key)} = {staged[key]}" for key in keys)
+
+        def apply(connection, staging: str) -> None:
+            if not _table_exists(connection, name):
+                _execute(connection, self._create_statement(name, schema, keys))
+            orphans = f"FROM {_quoted(staging)} staged WHERE staged.{_quoted(IS_ORPHAN)}"
+            for statement in (
+                f"DELETE FROM {served} WHERE EXISTS (SELECT 1 {orphans} AND {same_key})",
+                f"DELETE {orphans}",
+                self.upsert_statement(name, staging, schema, keys),
+            ):
+                _execute(connection, statement)
+
+        self._stage_and_apply(name, rows, apply)
 
     def upsert_statement(
         self, name: str, staging: str, schema: StructType, keys: Sequence[str]
@@ -115,21 +164,27 @@ class JdbcStore:
                 f"INSERT INTO {_quoted(name)} SELECT {values} FROM {_quoted(staging)} staged",
             )
 
-        self._stage_and_apply(rows, apply)
+        self._stage_and_apply(name, rows, apply)
 
-    def _stage_and_apply(self, rows: DataFrame, apply: Callable) -> None:
+    def _stage_and_apply(self, target: str, rows: DataFrame, apply: Callable) -> None:
         """Load a staging table, and repeat the transaction on it if another writer got in first."""
         sql_error = self.spark._jvm.java.lang.Class.forName("java.sql.SQLException")
-        with self._staging_table(rows) as staging:
-            for attempts_left in reversed(range(_ATTEMPTS)):
-                try:
-                    with self._transaction() as connection:
-                        return apply(connection, staging)
-                except Py4JJavaError as error:
-                    cause = error.java_exception
-                    lost_race = sql_error.isInstance(cause) and cause.getSQLState() in _RACE_STATES
-                    if not (lost_race and attempts_left):
-                        raise
+
+        def attempt() -> None:
+            try:
+                with self._transaction() as connection:
+                    apply(connection, staging)
+            except Py4JJavaError as error:
+                cause = error.java_exception
+                if sql_error.isInstance(cause) and cause.getSQLState() in _RACE_STATES:
+                    raise _LostRace from error
+                raise
+
+        with self._staging_table(target, rows) as staging:
+            try:
+                with_back_off(attempt, _ATTEMPTS, _LostRace)
+            except _LostRace as lost:
+                raise lost.__cause__ from None
 
     @property
     def _database(self) -> str:
@@ -157,8 +212,11 @@ class JdbcStore:
         return f"CREATE TABLE {_quoted(name)} ({', '.join(parts)})"
 
     @contextmanager
-    def _staging_table(self, rows: DataFrame) -> Iterator[str]:
-        name = f"staging_{uuid.uuid4().hex}"
+    def _staging_table(self, target: str, rows: DataFrame) -> Iterator[str]:
+        attempt = uuid.uuid4().hex
+        run = hashlib.sha256(f"{self.run or attempt} {target}".encode()).hexdigest()
+        prefix = f"staging_{run[:16]}_"
+        name = prefix + attempt
         options = {**self._options, "numPartitions": str(self.connections), "batchsize": "10000"}
         try:
             rows.write.jdbc(self.url, _quoted(name), properties=options)
@@ -166,6 +224,9 @@ class JdbcStore:
         finally:
             with self._transaction() as connection:
                 _drop_if_exists(connection, name)
+        with self._transaction() as connection:
+            for left in _tables_starting(connection, prefix):
+                _drop_if_exists(connection, left)
 
     @contextmanager
     def _transaction(self) -> Iterator:
@@ -189,14 +250,16 @@ def _execute(connection, sql: str) -> None:
         statement.executeUpdate(sql)
 
 
-def _table_exists(connection, name: str) -> bool:
-    # The name is taken as a pattern, in which '_' matches any character.
-    found = connection.getMetaData().getTables(None, connection.getSchema(), name, None)
+def _tables_starting(connection, prefix: str) -> list[str]:
+    # The prefix is taken as a pattern, in which '_' matches any character.
+    found = connection.getMetaData().getTables(None, connection.getSchema(), f"{prefix}%", None)
     with closing(found):
-        while found.next():
-            if found.getString("TABLE_NAME") == name:
-                return True
-    return False
+        names = [found.getString("TABLE_NAME") for _ in iter(found.next, False)]
+    return [name for name in names if name.startswith(prefix)]
+
+
+def _table_exists(connection, name: str) -> bool:
+    return name in _tables_starting(connection, name)
 
 
 def _drop_if_exists(connection, name: str) -> None:

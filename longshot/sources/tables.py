@@ -1,14 +1,15 @@
-"""Parquet tables that can be replaced, added to and merged into, each change all or nothing.
+"""Parquet tables that are replaced or merged into, each change all or nothing.
 
-A merge rewrites only the files in which a row really changes. Files grow with the square root of
-the table, which keeps both their number and the cost of changing one row small.
+A keyed table is partitioned by a hash of its key. A merge reads the partitions that its keys fall
+in and rewrites those in which a row really changes. A key never leaves its partition, so it stays
+unique whatever happens to its other columns.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+import threading
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from math import isqrt
+from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,111 +19,157 @@ from longshot.functions.labels import season_start
 from longshot.operators.keyed import KeySet, side_by_side
 from longshot.operators.reshape import conform
 from longshot.session import empty_frame, estimated_bytes, is_small, materialize
-from longshot.sources.versions import Version, Versioned
-
-MIN_FILE_ROWS = 4096
-# When a part has more small files than this, the next write packs them together.
-MAX_SMALL_FILES = 16
-
-_PART, _FILE = "part", "_file"
+from longshot.sources.files import Folder
+from longshot.sources.names import Name
+from longshot.sources.versions import (
+    BUCKET,
+    DEFAULT_RETENTION,
+    Overtaken,
+    Result,
+    Version,
+    Versioned,
+)
+
+# A table is written whole again, with more buckets, once its buckets have four times this size.
+BUCKET_BYTES = 32 * 2**20
+MAX_BUCKETS = 2**14
+
+# Bucket 3 of the period 2025 is the partition 202500003.
+_PER_PERIOD = 100_000
+# About what a row takes in Parquet; it only serves to size a table's buckets.
+_ROW_BYTES = 40
+_NAMING = threading.Lock()
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
-# Gets the stored rows that a merge concerns, and their parts and those of the changes as they
-# are about to become.
+# Gets the stored rows that a merge concerns, and the whole table as it is about to become.
 Preview = Callable[[DataFrame, DataFrame], None]
 
 
-def _file_rows(table_bytes: int, new_rows: int = 0) -> int:
-    """The most rows in a file: four thousand for a few megabytes, two million for a terabyte."""
-    return max(MIN_FILE_ROWS, 2 * isqrt(table_bytes + 32 * new_rows))
-
-
-def _part_folder(file: str) -> str:
-    return file.partition("/")[2].rpartition("/")[0]
+def _bookkeeping(schema: StructType) -> list[str]:
+    return [name for name in schema.names if name.startswith("_")]
 
 
-def _scraps(version: Version) -> set[str]:
-    """The small files of the parts that have too many."""
-    small_bytes, by_part = 2 * _file_rows(sum(version.files.values())) + 2**13, defaultdict(list)
-    for file, size in version.files.items():
-        if size < small_bytes:
-            by_part[_part_folder(file)].append(file)
-    return {file for files in by_part.values() if len(files) > MAX_SMALL_FILES for file in files}
+class Table(Versioned):
+    """A table that is replaced as a whole, columns included. It can also read a ``KeyedTable``.
 
+    With a ``name``, every change ends by pointing that to the current rows. Superseded copies that
+    this process wrote are removed by its first change after the ``retention``.
+    """
 
-class Table(Versioned):
-    """A table that is replaced as a whole, columns included, or that gains and loses keys."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        retention: timedelta = DEFAULT_RETENTION,
+        name: Name | None = None,
+    ):
+        super().__init__(spark, path, retention)
+        self.name = name
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The rows as they are now. Later writes do not affect the returned frame."""
-        return self._read(self._current().files, schema)
+    def read(self) -> DataFrame:
+        """The rows as they are now. They stay readable for the retention after a later write."""
+        current = self._on_current(lambda current: current)
+        if not current.number:
+            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
+        rows = self._scan(current.schema, self._locations(current).values())
+        return rows.drop(*_bookkeeping(current.schema)) if current.buckets else rows
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._change(lambda current: self._commit(current, current.files, rows.write.parquet))
+        self._change(lambda current: self._commit(current, rows))
 
-    def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key is not there yet."""
+    def give_name(self) -> None:
+        """Point the table's name to its current rows. Without a name or rows this does nothing."""
 
         def attempt(current: Version) -> None:
-            added, scraps = rows, _scraps(current)
-            if current.files:
-                unseen = rows.join(self._read(current.files, rows.schema), list(keys), "anti")
-                added = materialize(unseen.select(*rows.columns))
-                if added.isEmpty():
-                    return
-            if scraps:
-                added = added.union(self._read(scraps, rows.schema))
-            self._commit(current, scraps, added.hint("rebalance").write.parquet)
+            folder = self.folder.qualified
+            if not current.number or (shown := self.name.shown_version(folder)) == current.number:
+                return
+            locations = {
+                bucket: folder + path.removeprefix(self.folder.path)
+                for bucket, path in self._locations(current).items()
+            }
+            if current.buckets:
+                hidden = _bookkeeping(current.schema)
+                columns = [column for column in current.schema if column.name not in hidden]
+                moved = {bucket for bucket, number in current.copies.items() if number > shown}
+                self.name.create(folder, StructType(columns))
+                self.name.show_partitions(current.number, locations, moved)
+            else:
+                self.name.show_whole(folder, current.number, locations[0])
+            if self.version_number() != current.number:
+                raise Overtaken(folder)
 
-        self._change(attempt)
+        if self.name is not None:
+            with _NAMING:
+                self._on_current(attempt)
 
-    def drop_keys(self, keys: DataFrame) -> None:
-        """Take out the rows that agree with a row of ``keys`` in its columns."""
+    def _change(self, attempt: Callable[[Version], Result]) -> Result:
+        result = self._on_current(attempt)
+        self.give_name()
+        self._free_quietly()
+        return result
 
-        def attempt(current: Version) -> None:
-            stored = self._read(current.files).withColumn(_FILE, _file_of_row(depth=2))
-            if touched := _files_of(stored.join(keys, keys.columns, "semi")):
-                rows = self._read(touched)
-                kept = rows.join(keys, keys.columns, "anti").select(*rows.columns)
-                self._commit(current, touched, kept.write.parquet)
+    def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
-        self._change(attempt)
 
-    def _read(self, files: Collection[str], schema: StructType | None = None) -> DataFrame:
-        if not files:
-            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*self._paths(files))
+def table_names(folder: Folder, skipped: Collection[str] = (), depth: int = 2) -> Iterator[str]:
+    """The paths, within ``folder``, of the tables that lie at most that deep in it."""
+    for name in folder.names():
+        if name not in skipped and folder.is_folder(name):
+            below = Table(folder.spark, folder.child(name))
+            if below.exists():
+                yield name
+            elif depth > 1:
+                yield from (f"{name}/{own}" for own in table_names(below.folder, (), depth - 1))
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The columns and key of a ``KeyedTable`` and how it is divided into parts.
+    """The columns and key of a ``KeyedTable``, and how its key gives a row's partition.
+
+    Rows are hashed by the key columns ``hashed_by``, or by all, into ``min_buckets`` or more. If
+    ``period_column`` is part of the key, each period has buckets of its own, so that a day's merge
+    leaves the past alone; ``period_of`` maps that column to a small, fixed range of integers.
 
-    ``part_of`` maps the ``part_column`` to one of a small, fixed range of integers. Columns
-    whose name starts with '_' are bookkeeping that only merges see. Files are sorted by
-    ``clustered_by``, so that Parquet's statistics, and one league's merge, skip most of them.
+    Columns whose name starts with '_' are bookkeeping that only merges see. Partitions are sorted
+    by ``clustered_by``, so that Parquet's statistics skip most rows of a filtered scan.
     """
 
     schema: StructType
     keys: Sequence[str]
-    part_column: str = "season"
-    part_of: Callable[[Column], Column] = season_start
+    period_column: str = "season"
+    period_of: Callable[[Column], Column] = season_start
+    hashed_by: Sequence[str] = ()
     clustered_by: Sequence[str] = ()
 
     @property
-    def bookkeeping(self) -> list[str]:
-        """The columns that readers do not see."""
-        return [name for name in self.schema.names if name.startswith("_")]
-
-    def part(self) -> Column:
-        """The part that a row belongs to."""
-        return self.part_of(F.col(self.part_column)).alias(_PART)
+    def min_buckets(self) -> int:
+        """How finely even a small table, or each period of it, is divided."""
+        return 1 if self.period_column in self.keys else 8
+
+    def period(self) -> Column:
+        """The period that a row belongs to; 0 in a table without periods."""
+        has_periods = self.period_column in self.keys
+        return self.period_of(F.col(self.period_column)) if has_periods else F.lit(0)
+
+    def bucket(self, buckets: int) -> Column:
+        """The partition that a row belongs to, when the hash has that many values."""
+        typed = (F.col(key).cast(self.schema[key].dataType) for key in self.hashed_by or self.keys)
+        within = F.pmod(F.xxhash64(*typed), F.lit(buckets))
+        return (self.period().cast("long") * _PER_PERIOD + within).alias(BUCKET)
+
+    def buckets_for(self, period_bytes: int) -> int:
+        """A power of two that gives buckets of about ``BUCKET_BYTES``."""
+        wanted = (1 << (period_bytes // BUCKET_BYTES).bit_length()) // 2
+        return min(max(wanted, self.min_buckets), MAX_BUCKETS)
 
     def with_bookkeeping(self, rows: DataFrame) -> DataFrame:
         """``rows`` with nulls for the bookkeeping that they lack."""
-        lacking = (name for name in self.bookkeeping if name not in rows.columns)
+        lacking = (name for name in _bookkeeping(self.schema) if name not in rows.columns)
         blank = {name: F.lit(None).cast(self.schema[name].dataType) for name in lacking}
         return rows.withColumns(blank) if blank else rows
 
@@ -131,7 +178,7 @@ class Layout:
         return conform(self.with_bookkeeping(rows), self.schema)
 
 
-class KeyedTable(Versioned):
+class KeyedTable(Table):
     """A table with a declared schema and one row per key, kept current by merges.
 
     Until its first write it holds the rows of ``seed``, if given, so an existing table is
@@ -139,47 +186,81 @@ class KeyedTable(Versioned):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, layout: Layout, seed: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout,
+        seed: DataFrame | None = None,
+        retention: timedelta = DEFAULT_RETENTION,
+        name: Name | None = None,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, retention, name)
         self.layout = layout
         self._seed = seed
 
     def create(self) -> None:
-        """Write the table unless it exists: empty, or with the rows of its seed."""
+        """Write the table unless it exists, empty or with the rows of its seed, and name it."""
 
         def attempt(current: Version) -> None:
             if not current.number:
-                self._write(current, (), self._rows(current))
+                seed = self._rows(current)
+                self._write(current, seed, self.layout.buckets_for(estimated_bytes(seed)))
 
         self._change(attempt)
 
     def read(self) -> DataFrame:
         """The rows as they are now, without bookkeeping."""
-        return self._rows(self._current()).drop(*self.layout.bookkeeping)
+        return self._on_current(self._visible)
 
     def read_parts_of(self, rows: DataFrame) -> DataFrame:
-        """Like ``read``, but free to skip the parts that none of ``rows`` falls in."""
-        current = self._current()
-        if not current.number:
-            return self.read()
-        files = _in_parts(current, self._rows_per_part(rows))
-        return self._scan(files).drop(_FILE, *self.layout.bookkeeping)
+        """Like ``read``, but only the partitions that ``rows`` fall in.
+
+        Rows that lack a hashed column fall in all partitions of their period.
+        """
+        layout = self.layout
+
+        def attempt(current: Version) -> DataFrame:
+            if not current.number:
+                return self._visible(current)
+            if set(layout.hashed_by or layout.keys) <= set(rows.columns):
+                return self._visible(current, _counts(rows, layout.bucket(current.buckets)))
+            periods = _counts(rows, layout.period())
+            wanted = [bucket for bucket in current.copies if bucket // _PER_PERIOD in periods]
+            return self._visible(current, wanted)
+
+        return self._on_current(attempt)
 
     def extract(self, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """A copy of what ``transform`` makes of the table, which outlasts any number of writes."""
-        return self._change(lambda _: materialize(transform(self.read())))
+        """A copy of what ``transform`` makes of the table, which outlasts the retention."""
+        return self._on_current(lambda current: materialize(transform(self._visible(current))))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self.rewrite(lambda _: rows)
 
     def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Make the whole table what ``transform`` makes of it, and return that."""
 
         def attempt(current: Version) -> DataFrame:
-            rows = materialize(transform(self._rows(current).drop(*self.layout.bookkeeping)))
-            self._write(current, current.files, rows, rows.count())
+            rows = materialize(transform(self._visible(current)))
+            most_rows = max(_counts(rows, self.layout.period()).values(), default=0)
+            self._write(current, rows, self.layout.buckets_for(_ROW_BYTES * most_rows))
             return rows
 
         return self._change(attempt)
 
+    def insert_new(self, rows: DataFrame) -> None:
+        """Add the rows whose key is not there yet. They are read several times."""
+
+        def with_unseen(stored: DataFrame, added: DataFrame) -> DataFrame:
+            return stored.unionByName(added.join(stored, list(self.layout.keys), "anti"))
+
+        self.merge(self.layout.complete(rows), with_unseen, are_stored=True)
+
+    def drop_keys(self, keys: DataFrame) -> None:
+        """Take out the rows that agree with one of ``keys``, which has the partition's columns."""
+        self.merge(keys.distinct(), lambda stored, gone: stored.join(gone, keys.columns, "anti"))
+
     def merge(
         self,
         changes: DataFrame,
@@ -195,111 +276,77 @@ class KeyedTable(Versioned):
         several times, so they are materialized unless they ``are_stored``.
         """
         layout = self.layout
-        changes = layout.with_bookkeeping(changes if are_stored else materialize(changes))
-        keys = [key for key in layout.keys if key in changes.columns]
-        parts = self._rows_per_part(changes)
-        changed = KeySet(changes.select(*keys), sum(parts.values()))
-
-        def create(current: Version) -> None:
-            seed = self._rows(current)
-            if changed.is_broadcast and not is_small(seed):
-                merged = layout.complete(combine(changed.matching(seed), changes))
-                rows = merged.unionByName(changed.others(seed))
+        changes = layout.with_bookkeeping(changes)
+        stored_changes = cache(lambda: changes if are_stored else materialize(changes))
+
+        def attempt(current: Version) -> None:
+            if current.number or preview or not all(map(is_small, (changes, self._rows(current)))):
+                self._merge(current, stored_changes(), combine, preview)
             else:
-                rows = combine(seed, changes)
-            look = preview and partial(preview, changed.matching(seed))
-            self._write(current, (), rows, changed.size, look)
-
-        def update(current: Version) -> None:
-            stored = self._scan(
-                _in_parts(current, parts) if layout.part_column in keys else current.files
-            )
-            if not is_small(stored):
-                stored = self._scan(_files_of(changed.matching(stored)))
-            matched = changed.matching(stored)
-            outcomes = materialize(self._outcomes(matched, combine(matched.drop(_FILE), changes)))
-            differing = outcomes.where("differs")
-            if not (sources := _files_of(differing)):
-                return
+                self._write(current, combine(self._rows(current), changes), layout.min_buckets)
 
-            touched = sources - {None}
-            scraps = _scraps(current) - touched
-            neighbours = outcomes.where("not differs").join(
-                differing.select(_FILE).distinct(), _FILE, "semi"
-            )
-            fresh = layout.complete(differing.where("stays").unionByName(neighbours))
-            packed = fresh.union(self._scan(scraps).drop(_FILE)).select("*", layout.part())
-            rows = packed.hint("rebalance", _PART).drop(_PART)
-            rows = rows.unionByName(changed.others(self._scan(touched).drop(_FILE)))
+        self._change(attempt)
 
-            def look(written: DataFrame) -> None:
-                around = _in_parts(current, parts | self._rows_per_part(matched))
-                unchanged = self._scan(set(around) - touched - scraps).drop(_FILE)
-                preview(matched, written.union(unchanged))
+    def _merge(
+        self, current: Version, changes: DataFrame, combine: Combine, preview: Preview | None
+    ) -> None:
+        layout, buckets = self.layout, max(current.buckets, 1)
+        touched = _counts(changes, layout.bucket(buckets))
+        if current.number and not touched:
+            return
+        keys = changes.select(*(key for key in layout.keys if key in changes.columns))
+        changed, stored = KeySet(keys, sum(touched.values())), self._rows(current, touched)
+        matched = changed.matching(stored)
+        merged = layout.complete(combine(matched, changes))
+        if current.number:
+            outcomes = materialize(self._outcomes(matched, merged))
+            merged = layout.complete(outcomes.where("stays"))
+            if not (differing := _counts(outcomes.where("differs"), layout.bucket(buckets))):
+                return
 
-            self._write(current, touched | scraps, rows, changed.size, preview and look)
+        def whole() -> DataFrame:
+            rows, rest = merged.union(changed.others(stored)), current.copies.keys() - touched
+            return rows.union(self._rows(current, rest)) if rest else rows
 
-        if parts or not self.exists():
-            self._change(lambda current: update(current) if current.number else create(current))
+        if preview:
+            preview(matched, whole())
+        size = max(estimated_bytes(stored), _ROW_BYTES * changed.size)
+        wanted = layout.buckets_for(buckets * size // max(len(touched), 1))
+        if wanted >= 4 * current.buckets:
+            self._write(current, whole(), wanted)
+        else:
+            rows = merged.union(changed.others(self._rows(current, differing)))
+            self._write(current, rows, buckets, only=differing)
 
     def _outcomes(self, matched: DataFrame, merged: DataFrame) -> DataFrame:
-        """Each key's new row if it ``stays``, its old file if any, and whether it ``differs``."""
-        merged = self.layout.complete(merged).withColumn(_FILE, F.lit(None).cast("string"))
-        old, new = (F.col(name).dropFields(_FILE) for name in ("old", "new"))
-        values = (name for name in self.layout.schema.names if name not in self.layout.keys)
-        return side_by_side(matched, merged, self.layout.keys).select(
-            *self.layout.keys,
-            *(new[name].alias(name) for name in values),
-            F.col("old")[_FILE].alias(_FILE),
-            new.isNotNull().alias("stays"),
-            (~old.eqNullSafe(new)).alias("differs"),
+        """Each key's new row if it ``stays``, and whether that ``differs`` from its old one."""
+        old, new, keys = F.col("old"), F.col("new"), self.layout.keys
+        return side_by_side(matched, merged, keys).select(
+            *keys, "new.*", new.isNotNull().alias("stays"), (~old.eqNullSafe(new)).alias("differs")
         )
 
-    def _rows_per_part(self, rows: DataFrame) -> dict[int, int]:
-        return dict(rows.groupBy(self.layout.part()).count().collect())
+    def _rows(self, version: Version, only: Collection[int] | None = None) -> DataFrame:
+        """The rows of all partitions or of ``only`` these; all of the seed before a first write."""
+        if not version.number and self._seed is not None:
+            return self.layout.complete(self._seed)
+        locations = self._locations(version)
+        wanted = locations.keys() if only is None else sorted(locations.keys() & only)
+        return self._scan(self.layout.schema, [locations[bucket] for bucket in wanted])
 
-    def _scan(self, files: Collection[str]) -> DataFrame:
-        """The rows of some files, each with the name of its file."""
-        schema = self.layout.schema
-        if not files:
-            return empty_frame(self.spark, schema).withColumn(_FILE, F.lit(""))
-        rows = self.spark.read.schema(schema).parquet(*self._paths(files))
-        return rows.withColumn(_FILE, _file_of_row(depth=3))
-
-    def _rows(self, version: Version) -> DataFrame:
-        if version.number or self._seed is None:
-            return self._scan(version.files).drop(_FILE)
-        return self.layout.complete(self._seed)
+    def _visible(self, version: Version, only: Collection[int] | None = None) -> DataFrame:
+        return self._rows(version, only).drop(*_bookkeeping(self.layout.schema))
 
     def _write(
-        self,
-        base: Version,
-        dropped: Collection[str],
-        rows: DataFrame,
-        new_rows: int = 0,
-        look: Callable[[DataFrame], None] | None = None,
+        self, base: Version, rows: DataFrame, buckets: int, only: Collection[int] | None = None
     ) -> None:
-        layout = self.layout
-        size = sum(base.files.values()) if base.number else estimated_bytes(self._rows(base))
-        placed = layout.complete(rows).select("*", layout.part())
-        writer = placed.sortWithinPartitions(_PART, *layout.clustered_by).write.partitionBy(_PART)
-
-        def write(folder: str) -> None:
-            writer.option("maxRecordsPerFile", _file_rows(size, new_rows)).parquet(folder)
-            if look:
-                look(self.spark.read.schema(layout.schema).parquet(folder).drop(_PART))
-
-        self._commit(base, dropped, write)
-
-
-def _file_of_row(depth: int) -> Column:
-    return F.substring_index("_metadata.file_path", "/", -depth)
-
-
-def _files_of(rows: DataFrame) -> set[str | None]:
-    return {file for (file,) in rows.select(_FILE).distinct().collect()}
+        placed = self.layout.complete(rows).select("*", self.layout.bucket(buckets))
+        if only is not None:
+            placed = placed.where(f"{BUCKET} IN ({', '.join(map(str, only))})")
+        # Rebalancing gives small partitions one file each and spreads a large one over tasks.
+        gathered = placed.hint("rebalance", BUCKET)
+        in_order = gathered.sortWithinPartitions(BUCKET, *self.layout.clustered_by)
+        self._commit(base, in_order, buckets, only)
 
 
-def _in_parts(version: Version, parts: Collection[int]) -> list[str]:
-    folders = {f"{_PART}={part}" for part in parts}
-    return [file for file in version.files if _part_folder(file) in folders]
+def _counts(rows: DataFrame, partition: Column) -> dict[int, int]:
+    return dict(rows.select(partition.alias(BUCKET)).groupBy(BUCKET).count().collect())

@@ -1,34 +1,45 @@
-"""Changing a folder of Parquet files all at once, with several writers and without a catalog.
+"""Changing a folder of partitioned Parquet all at once, with several writers.
 
-Spark cannot overwrite files that it is reading, and a stopped overwrite loses them. So a write
-goes to a folder of its own, and counts only once a version lists its files::
+Spark cannot overwrite files that it is reading, and a stopped overwrite loses them. So Spark writes
+the partitions that change to a hidden folder, which is then renamed to the next version::
 
-    odds/data/00000001-4f…/part=2024/a.parquet      odds/versions/00000001/files.json   a, b
-    odds/data/00000001-4f…/part=2025/b.parquet
-    odds/data/00000002-c7…/part=2025/c.parquet      odds/versions/00000002/files.json   a, c
+    odds/v00000001/_bucket=0/    superseded
+    odds/v00000001/_bucket=1/    current
+    odds/v00000002/_bucket=0/    current
 
-Renaming a folder to the next version's number is the commit. Only one writer can do that, on any
-file system whose renames are atomic; the others start over from what it wrote.
+The newest copy of a partition counts. Only one writer can take a number, on any file system whose
+renames are atomic; the others start over from what it wrote.
 """
 
 import json
 import logging
+import re
+import time
 import uuid
-from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field
+from datetime import timedelta
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from longshot.retries import with_back_off
 from longshot.sources.files import Folder
 
-# Readers may go on with a version until this many newer ones exist.
-KEPT_VERSIONS = 10
+BUCKET = "_bucket"
+# How long a reader may go on with rows that a later write has superseded.
+DEFAULT_RETENTION = timedelta(hours=6)
+# Each collision has a winner, so at least this many writers of one table all get their turn.
+MAX_ATTEMPTS = 200
 
-_DATA, _VERSIONS, _LISTING = "data", "versions", "files.json"
-# By table, the data folders that this process has committed. It never removes any others.
-_COMMITTED: dict[str, set[str]] = {}
+_ABOUT = "_about.json"
+_VERSION, _UNFINISHED = re.compile(r"v(\d+)"), re.compile(r"\.v(\d+)-[0-9a-f]{32}")
+# By table, the version folders that this process has written. It never removes any others.
+_WRITTEN: dict[str, set[str]] = defaultdict(set)
 
 Result = TypeVar("Result")
 
@@ -37,30 +48,34 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Version:
-    """A state of a table: the size of each file, by its path in ``data``. Number 0 is no table."""
+    """A state of a table; number 0 is no table.
 
-    number: int
-    files: dict[str, int]
+    ``since`` is the last version that was written whole. ``buckets`` is the range of the key hash,
+    or 0 without partitions. ``copies`` tells which version holds each partition.
+    """
 
+    number: int = 0
+    since: int = 0
+    buckets: int = 0
+    schema: StructType | None = None
+    copies: Mapping[int, int] = field(default_factory=dict)
 
-class _Overtaken(Exception):
+
+class Overtaken(Exception):
     """Another writer has committed first."""
 
 
 def _name(number: int) -> str:
-    return f"{number:08d}"
-
-
-def _number(name: str) -> int:
-    return int(name.partition("-")[0])
+    return f"v{number:08d}"
 
 
 class Versioned:
     """The folder convention that all tables share."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, retention: timedelta = DEFAULT_RETENTION):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.retention = retention
 
     def exists(self) -> bool:
         """Whether a write has ever been committed."""
@@ -68,98 +83,118 @@ class Versioned:
 
     def version_number(self) -> int:
         """How many writes have been committed."""
-        return int(max(self.folder.names(_VERSIONS), default=0))
+        return max(self._numbers(), default=0)
 
-    def current_files(self) -> list[str]:
-        """The files that make up the table now; other engines can read these directly."""
-        return self._paths(self._current().files)
+    def current_folders(self) -> list[str]:
+        """The Parquet folders that make up the table now; other engines can read these."""
+        return list(self._locations(self._on_current(lambda current: current)).values())
 
-    def superseded(self) -> list[str]:
-        """What earlier processes have left that no kept version needs, for a retention job.
+    def superseded(self, age: timedelta | None = None) -> list[str]:
+        """The folders that no reader can need who began within ``age``, by default the retention.
 
-        A process retires its own old versions and failed writes, but nothing that it did not make.
+        Among them are the unfinished writes of killed processes, once a retry has committed.
         """
-        oldest = self._version(max(self.version_number() - KEPT_VERSIONS + 1, 0))
-        old = (name for name in self.folder.names(_VERSIONS) if int(name) < oldest.number)
-        paths = [f"{_VERSIONS}/{name}" for name in old]
-        return list(map(self.folder.child, paths + self._unused(self.folder.names(_DATA), oldest)))
-
-    def _version(self, number: int) -> Version:
-        listing = self.folder.read_text(_VERSIONS, _name(number), _LISTING) if number else "{}"
-        return Version(number, json.loads(listing))
-
-    def _current(self) -> Version:
-        return self._version(self.version_number())
-
-    def _paths(self, files: Iterable[str]) -> list[str]:
-        return [self.folder.child(_DATA, file) for file in sorted(files)]
-
-    def _change(self, attempt: Callable[[Version], Result]) -> Result:
+        return list(map(self.folder.child, self._superseded(age)))
+
+    def free(self, age: timedelta | None = None) -> list[str]:
+        """Remove and return those of the ``superseded`` folders that this process has written."""
+        written = _WRITTEN[self.folder.path]
+        own = [path for path in self._superseded(age) if path.partition("/")[0] in written]
+        for path in own:
+            self.folder.remove(path)
+            written.discard(path)
+        return list(map(self.folder.child, own))
+
+    def _numbers(self) -> list[int]:
+        versions = filter(None, map(_VERSION.fullmatch, self.folder.names()))
+        return sorted(int(found[1]) for found in versions)
+
+    def _about(self, number: int) -> dict:
+        return json.loads(self.folder.read_text(_name(number), _ABOUT))
+
+    def _buckets_in(self, folder: str) -> set[int]:
+        pairs = (name.partition("=") for name in self.folder.names(folder))
+        return {int(value) for column, _, value in pairs if column == BUCKET}
+
+    def _version(self, numbers: list[int]) -> Version:
+        """The state that the last of these versions left."""
+        if not numbers:
+            return Version()
+        about, copies = self._about(numbers[-1]), {}
+        for number in numbers:
+            if about["buckets"] and number >= about["since"]:
+                copies |= dict.fromkeys(self._buckets_in(_name(number)), number)
+        schema = StructType.fromJson(about["schema"])
+        return Version(numbers[-1], about["since"], about["buckets"], schema, copies)
+
+    def _locations(self, version: Version) -> dict[int, str]:
+        """The folder of each partition. A table without partitions is its own partition 0."""
+        if version.number and not version.buckets:
+            return {0: self.folder.child(_name(version.number))}
+        copies = sorted(version.copies.items())
+        return {bucket: self.folder.child(_name(n), f"{BUCKET}={bucket}") for bucket, n in copies}
+
+    def _superseded(self, age: timedelta | None) -> list[str]:
+        cut_off = time.time() - (self.retention if age is None else age).total_seconds()
+        numbers = self._numbers()
+        old = numbers[: bisect_right(numbers, cut_off, key=lambda n: self._about(n)["time"])]
+        settled, paths = self._version(old), []
+        for number in old[:-1]:
+            buckets = self._buckets_in(_name(number))
+            unused = sorted(bucket for bucket in buckets if settled.copies.get(bucket) != number)
+            if len(unused) == len(buckets):
+                paths.append(_name(number))
+            else:
+                paths += [f"{_name(number)}/{BUCKET}={bucket}" for bucket in unused]
+        unfinished = filter(None, map(_UNFINISHED.fullmatch, self.folder.names()))
+        return paths + [found[0] for found in unfinished if int(found[1]) <= settled.number]
+
+    def _on_current(self, attempt: Callable[[Version], Result]) -> Result:
         """Run ``attempt`` on the current version, and again whenever another writer was faster."""
-        while True:
-            current = self._current()
+
+        def once() -> Result:
+            numbers = self._numbers()
+            number = max(numbers, default=0)
             try:
-                return attempt(current)
-            except _Overtaken:
-                continue
+                current = self._version(numbers)
+                if self.version_number() == number:
+                    return attempt(current)
             except Exception:
-                # So far behind, the files that the attempt was reading may have been retired.
-                if self.version_number() < current.number + KEPT_VERSIONS:
+                # After a later commit, the copies that the attempt was reading may have been freed.
+                if self.version_number() == number:
                     raise
+            raise Overtaken(self.folder.path)
+
+        return with_back_off(once, MAX_ATTEMPTS, Overtaken)
 
     def _commit(
-        self, base: Version, dropped: Collection[str], write: Callable[[str], None]
+        self, base: Version, rows: DataFrame, buckets: int = 0, only: Collection[int] | None = None
     ) -> None:
-        """Follow ``base`` with a version that lacks ``dropped`` and has what ``write`` writes."""
+        """Follow ``base`` with ``rows`` as the whole table, or as ``only`` these partitions."""
         version = _name(base.number + 1)
-        own = f"{version}-{uuid.uuid4().hex}"
+        own = f".{version}-{uuid.uuid4().hex}"
+        about = {
+            "since": base.number + 1 if only is None else base.since,
+            "buckets": buckets,
+            "schema": (rows.drop(BUCKET) if buckets else rows).schema.jsonValue(),
+        }
         try:
-            write(self.folder.child(_DATA, own))
-            files = {file: base.files[file] for file in base.files.keys() - set(dropped)}
-            files |= {f"{own}/{file}": size for file, size in self._files_in(own).items()}
-            self.folder.write_text(json.dumps(files, sort_keys=True), _DATA, own, own, _LISTING)
-            if self.version_number() != base.number:
-                raise _Overtaken
+            rows.write.parquet(self.folder.child(own), partitionBy=BUCKET if buckets else None)
+            for emptied in set(only) - self._buckets_in(own) if only else ():
+                self.folder.make_folder(own, f"{BUCKET}={emptied}")
+            self.folder.write_text(json.dumps(about | {"time": time.time()}), own, _ABOUT)
+            renamed = self.version_number() == base.number and self.folder.rename(own, version)
+            # Where the name is taken, Hadoop moves a folder into the one that has it.
+            if not renamed or self.folder.has(version, own):
+                self.folder.remove(version, own)
+                raise OSError(f"cannot add a version to {self.folder.path}")
         except BaseException:
-            self.folder.remove(_DATA, own)
+            self.folder.remove(own)
             raise
+        _WRITTEN[self.folder.path].add(version)
 
-        self.folder.make_folder(_VERSIONS)
-        renamed = self.folder.rename(f"{_DATA}/{own}/{own}", f"{_VERSIONS}/{version}")
-        # Where the name is taken, Hadoop moves a folder into the one that has it.
-        if not renamed or self.folder.has(_VERSIONS, version, own):
-            self.folder.remove(_VERSIONS, version, own)
-            self.folder.remove(_DATA, own)
-            if self.version_number() == base.number:
-                raise OSError(f"cannot add a version to {self.folder.path}")
-            raise _Overtaken
-        _COMMITTED.setdefault(self.folder.path, set()).add(own)
+    def _free_quietly(self) -> None:
         try:
-            self._retire_own(base.number + 2 - KEPT_VERSIONS)
+            self.free()
         except Py4JJavaError as error:
-            log.warning("old versions stay until the next write: %s", error.java_exception)
-
-    def _files_in(self, data_folder: str) -> dict[str, int]:
-        found = self.folder.file_sizes(_DATA, data_folder)
-        return {file: size for file, size in found.items() if file.endswith(".parquet")}
-
-    def _unused(self, data_folders: Iterable[str], oldest: Version) -> list[str]:
-        """The files, or whole folders, from before the ``oldest`` kept version that it lacks."""
-        in_use, paths = {file.partition("/")[0] for file in oldest.files}, []
-        for name in data_folders:
-            if _number(name) < oldest.number and name not in in_use:
-                paths.append(name)
-            elif _number(name) < oldest.number:
-                files = (f"{name}/{file}" for file in self._files_in(name))
-                paths += [file for file in files if file not in oldest.files]
-        return [f"{_DATA}/{path}" for path in paths]
-
-    def _retire_own(self, oldest_kept: int) -> None:
-        committed = _COMMITTED[self.folder.path]
-        old = [name for name in committed.copy() if _number(name) < oldest_kept]
-        if old:
-            for name in old:
-                self.folder.remove(_VERSIONS, _name(_number(name)))
-            for path in self._unused(old, self._version(oldest_kept)):
-                self.folder.remove(path)
-                committed.discard(path.removeprefix(f"{_DATA}/"))
+            log.warning("old copies stay until the next write: %s", error.java_exception)

@@ -1,11 +1,14 @@
 """The tables that the jobs maintain, side by side in one folder."""
 
+import re
 from dataclasses import dataclass, field
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from longshot.functions.times import week_number
 from longshot.operators.keyed import feed_bookkeeping
 from longshot.schemas import (
     FIXTURE_KEY,
@@ -15,12 +18,16 @@ from longshot.schemas import (
     ODDS,
     ODDS_KEY,
     SCORES,
+    TEXT,
     TIME,
     struct_of,
 )
 from longshot.session import scratch_folder
 from longshot.sources.dataset import Dataset
-from longshot.sources.tables import KeyedTable, Layout, Table
+from longshot.sources.files import Folder
+from longshot.sources.names import Name
+from longshot.sources.tables import KeyedTable, Layout, Table, table_names
+from longshot.sources.versions import DEFAULT_RETENTION
 
 FIXTURES_TABLE = "fixtures"
 ODDS_TABLE = "historical_odds"
@@ -28,11 +35,11 @@ ODDS_TABLE = "historical_odds"
 REJECTED_FIXTURES = "quarantine/rejected_fixtures"
 UNDECODABLE_PAYLOADS = "quarantine/undecodable_payloads"
 DROPPED_MATCHES = "quarantine/dropped_matches"
-_QUARANTINE_KEYS = {
-    REJECTED_FIXTURES: ("response_id", "position"),
-    UNDECODABLE_PAYLOADS: ("seq",),
-    DROPPED_MATCHES: ("match_url", "reason"),
-}
+
+# Folders for the progress of batch runs and of streams, which hold no tables.
+RUNS, STREAMS = "runs", "streams"
+
+_DEFAULTS = {"inserted_at": "convert_timezone('UTC', localtimestamp())"}
 
 _FIXTURE_VERSION = struct_of(fetched_at=TIME, response_id=LONG, position=INT)
 _ODDS_VERSION = struct_of(updated_at=TIME, seq=LONG)
@@ -42,21 +49,44 @@ FIXTURES_LAYOUT = Layout(
     clustered_by=["league"],
 )
 ODDS_LAYOUT = Layout(
-    StructType([*ODDS, *feed_bookkeeping(_ODDS_VERSION)]), ODDS_KEY, clustered_by=["competition"]
+    StructType([*ODDS, *feed_bookkeeping(_ODDS_VERSION)]),
+    ODDS_KEY,
+    clustered_by=["season", "competition"],
 )
 
+_REJECTED = struct_of(
+    response_id=LONG, position=INT, league=TEXT, year=INT, reason=TEXT, fetched_at=TIME, raw=TEXT
+)
+_UNDECODABLE = struct_of(
+    seq=LONG, match_url=TEXT, response_url=TEXT, captured_at=TIME, reason=TEXT, body=TEXT
+)
+_DROPPED = struct_of(
+    match_url=TEXT, reason=TEXT, competition=TEXT, season=TEXT, odds_seq=LONG, score_seq=LONG
+)
+# An arrival number fixes the time. With that in the key, a load leaves earlier weeks alone.
+_QUARANTINES = {
+    REJECTED_FIXTURES: Layout(
+        _REJECTED, ["response_id", "position", "fetched_at"], "fetched_at", week_number
+    ),
+    UNDECODABLE_PAYLOADS: Layout(_UNDECODABLE, ["seq", "captured_at"], "captured_at", week_number),
+    DROPPED_MATCHES: Layout(_DROPPED, ["match_url", "reason"], hashed_by=["match_url"]),
+}
+
 
 @dataclass(frozen=True)
 class Warehouse:
     """Base, staging, fact and quarantine tables under ``folder``.
 
     The two base tables start as the stored tables of ``seed``, where it has them, and
-    otherwise empty. The seed itself is only read.
+    otherwise empty. The seed itself is only read. With a ``database``, every table that is written
+    also has a name in Spark's catalog. Readers have the ``retention`` to finish with old rows.
     """
 
     spark: SparkSession
     folder: str
     seed: Dataset | None = None
+    database: str | None = None
+    retention: timedelta = DEFAULT_RETENTION
 
     @classmethod
     def trial(cls, data: Dataset) -> "Warehouse":
@@ -67,6 +97,13 @@ class Warehouse:
         """Where something lies in this warehouse."""
         return f"{self.folder.rstrip('/')}/{name}"
 
+    def catalog_name(self, name: str) -> Name | None:
+        """What SQL calls a table: two underscores set off its layer, as in ``stg__surprises``."""
+        if self.database is None:
+            return None
+        table = re.sub("^(stg|fct)_", r"\1/", name).replace("/", "__")
+        return Name(self.spark, self.database, table, self.path("database"), _DEFAULTS)
+
     @cached_property
     def fixtures(self) -> KeyedTable:
         """Every known fixture, in its latest state."""
@@ -79,27 +116,38 @@ class Warehouse:
         seed = self.seed.odds if self._is_seeded(ODDS_TABLE) else None
         return self.keyed_table(ODDS_TABLE, ODDS_LAYOUT, seed)
 
+    @property
+    def base_tables(self) -> dict[str, KeyedTable]:
+        """Both base tables by name."""
+        return {FIXTURES_TABLE: self.fixtures, ODDS_TABLE: self.odds}
+
     def table(self, name: str) -> Table:
-        """A staging, fact, history or quarantine table."""
-        return Table(self.spark, self.path(name))
+        """A staging, fact or report table; any other can be read through it."""
+        return Table(self.spark, self.path(name), self.retention, self.catalog_name(name))
 
     def keyed_table(self, name: str, layout: Layout, seed: DataFrame | None = None) -> KeyedTable:
         """A table that is kept current by merges."""
-        return KeyedTable(self.spark, self.path(name), layout, seed)
+        path, catalog_name = self.path(name), self.catalog_name(name)
+        return KeyedTable(self.spark, path, layout, seed, self.retention, catalog_name)
+
+    def quarantine(self, name: str) -> KeyedTable:
+        """One of the tables that keep rejected input for inspection."""
+        return self.keyed_table(name, _QUARANTINES[name])
+
+    def tables(self) -> list[Table]:
+        """Every table that any process has written here."""
+        return list(map(self.table, table_names(Folder(self.spark, self.folder), (RUNS, STREAMS))))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, columns included, and return it as written."""
         table = self.table(name)
         table.replace(rows)
-        return table.read(rows.schema)
-
-    def quarantine(self, name: str, rejects: DataFrame) -> None:
-        """Keep rejected input for inspection. What an earlier run kept is not added again."""
-        self.table(name).insert_new(rejects, _QUARANTINE_KEYS[name])
+        return table.read()
 
     def beside(self, landed: Dataset) -> Dataset:
         """The ``landed`` tables, with this warehouse's base tables in place of their own."""
-        return _Maintained(landed.spark, landed.folder, landed.file_format, warehouse=self)
+        given = (landed.spark, landed.folder, landed.file_format, landed.landed_before)
+        return _Maintained(*given, warehouse=self)
 
     def _is_seeded(self, name: str) -> bool:
         return self.seed is not None and self.seed.has(name)

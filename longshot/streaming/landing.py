@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from longshot.schemas import INPUT_TABLES
 from longshot.session import concurrently, scratch_folder, settings_changed
 from longshot.sources.dataset import READ_OPTIONS, Dataset
-from longshot.sources.warehouse import Warehouse
+from longshot.sources.warehouse import STREAMS, Warehouse
 
 # Without a watermark state only grows, so it belongs on disk rather than on the heap.
 _STATE_ON_DISK = {
@@ -88,7 +88,7 @@ class Landing:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             updates.writeStream.outputMode("update")
-            .option("checkpointLocation", warehouse.path(f"streams/{job}"))
+            .option("checkpointLocation", warehouse.path(f"{STREAMS}/{job}"))
             .foreachBatch(lambda batch, _: apply(batch))
             .trigger(**trigger)
             .start()

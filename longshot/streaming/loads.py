@@ -31,6 +31,7 @@ _ROUND_TOTALS = Layout(
         competition=TEXT, season=TEXT, round=INT, matches=LONG, surprises=LONG, favourite_wins=LONG
     ),
     [*_SEASON, "round"],
+    hashed_by=_SEASON,
 )
 
 
@@ -115,7 +116,10 @@ def keep_round_totals(
     def recount(changes: DataFrame, replaced: DataFrame, new_odds: DataFrame) -> None:
         def replace_seasons(old_totals: DataFrame, affected: DataFrame) -> DataFrame:
             fixtures = warehouse.fixtures.read_parts_of(affected)
-            counted = _count_rounds(attach(new_odds, affected, _SEASON, "semi"), fixtures, rules)
+            # Odds are sorted by season, so this range lets the scan skip the others.
+            span = F.col("season").between(*affected.agg(F.min("season"), F.max("season")).first())
+            current = attach(new_odds.where(span), affected, _SEASON, "semi")
+            counted = _count_rounds(current, fixtures, rules)
             return old_totals.join(affected, _SEASON, "anti").unionByName(counted)
 
         seasons = replaced.select(*_SEASON).union(changes.select(*_SEASON)).distinct()

@@ -17,7 +17,7 @@ from longshot.operators.ordered import ordered_groups, previous, running_max
 from longshot.operators.reshape import stack
 from longshot.schemas import CLOSING, FLOAT, LONG, OPENING, OUTCOMES, TEXT, TIME, struct_of
 from longshot.session import materialize
-from longshot.settings import Secret
+from longshot.settings import Secrets
 from longshot.sources.tables import KeyedTable, Layout
 from longshot.sources.warehouse import Warehouse
 from longshot.streaming.landing import Landing
@@ -39,7 +39,7 @@ _KINDS = (ODDS, SCORE)
 
 
 def _weekly(keys: Sequence[str], time: str, **columns) -> Layout:
-    return Layout(struct_of(**columns), keys, part_column=time, part_of=week_number)
+    return Layout(struct_of(**columns), keys, period_column=time, period_of=week_number)
 
 
 _LAYOUTS = {
@@ -52,16 +52,17 @@ _LAYOUTS = {
         failure_rate=DoubleType(),
         alert=_FLAG,
     ),
-    "price_alerts": _weekly(
+    "price_alerts": Layout(
+        struct_of(
+            id=TEXT,
+            outcome=TEXT,
+            signals=LONG,
+            first_at=TIME,
+            last_at=TIME,
+            opening_price=FLOAT,
+            alert_price=FLOAT,
+        ),
         ["id", "outcome"],
-        "last_at",
-        id=TEXT,
-        outcome=TEXT,
-        signals=LONG,
-        first_at=TIME,
-        last_at=TIME,
-        opening_price=FLOAT,
-        alert_price=FLOAT,
     ),
     "capture_slots": _weekly(
         ["match_url", "slot"],
@@ -116,7 +117,7 @@ def _keep(name: str, totals: DataFrame, landing: Landing, warehouse: Warehouse)
     return landing.start_stateful(name, totals, warehouse, merge)
 
 
-def watch_decoding(landing: Landing, warehouse: Warehouse, secret: Secret) -> StreamingQuery:
+def watch_decoding(landing: Landing, warehouse: Warehouse, secret: Secrets) -> StreamingQuery:
     """Keep ``decode_health``: the hourly share of feeds that do not decode.
 
     A jump means that the site has changed its secret or blocked the crawler.

@@ -7,7 +7,7 @@ Each replays the folder's landed tables in several micro-batches into a new ware
 from pyspark.sql import DataFrame, SparkSession
 
 from longshot.defaults import SITE
-from longshot.settings import STANDARD_RULES, OddsSite, Rules, Secret
+from longshot.settings import STANDARD_RULES, OddsSite, Rules, Secrets
 from longshot.sources.dataset import Dataset, Source
 from longshot.sources.warehouse import Warehouse
 from longshot.streaming import loads, monitors
@@ -51,7 +51,7 @@ def stream_round_totals(
 
 
 def stream_decode_health(
-    spark: SparkSession, source: Source, secret: Secret = SITE.secret
+    spark: SparkSession, source: Source, secret: Secrets = SITE.secret
 ) -> DataFrame:
     """The hourly share of undecodable feeds, with an alert where it is high."""
     landing, warehouse = _replay(spark, source, "payloads")

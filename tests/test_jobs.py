@@ -7,21 +7,21 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
-from longshot import catalog, cli
+from longshot import catalog, cli, retries
 from longshot.defaults import NEXT_SECRET, REPLAYED_AT, RUN_TIME, SITE
 from longshot.ingest import payloads
-from longshot.plans import daily
+from longshot.plans import daily, leagues
 from longshot.plans.fixtures import load_fixtures
 from longshot.plans.leagues import run_leagues
 from longshot.plans.odds import load_odds, upsert_batches, upsert_batches_guarded
 from longshot.plans.replay import replay_quarantine
-from longshot.session import concurrently
+from longshot.session import REPEATED_JSON_KEYS, concurrently
 from longshot.settings import Bookmaker, OddsSite, Secret
 from longshot.sources import warehouse as names
 from longshot.sources.dataset import Dataset
 from longshot.sources.files import Folder
 from longshot.sources.serving import FolderStore
-from longshot.sources.tables import Table
+from longshot.sources.tables import KeyedTable
 from longshot.sources.warehouse import Warehouse
 from tests.support import by_hand, landed
 from tests.support.compare import assert_same_rows, tuples_of
@@ -201,6 +201,56 @@ def test_a_failed_league_holds_up_no_other_and_reruns_alone(
     assert_served_as_stored(store, warehouse, ["all", "one", "three", "two"])
 
 
+def test_a_store_that_is_down_costs_one_load_and_few_tries(
+    spark, three_leagues, warehouse, monkeypatch
+):
+    loads, tries = [], []
+
+    def counted_load(*arguments, **options):
+        loads.append(options["competitions"])
+        return load_odds(*arguments, **options)
+
+    def refuse(self, name, rows, keys):
+        tries.append(rows.count())
+        raise ConnectionError
+
+    monkeypatch.setattr(leagues, "load_odds", counted_load)
+    monkeypatch.setattr(FolderStore, "merge", refuse)
+    monkeypatch.setattr(retries, "FIRST_PAUSE_SECONDS", 0)
+    with pytest.raises(ExceptionGroup) as failed:
+        run_leagues(three_leagues, warehouse, RUN_TIME, SITE, FolderStore.trial(spark), RUN_TIME)
+    assert [e.__notes__ for e in failed.value.exceptions] == [["in the run of one, three, two"]]
+    assert len(loads) == 1 and tries == [4] + [0] * 6 and warehouse.odds.read().count() == 4
+
+
+def test_repeated_json_keys_load_in_a_session_without_the_settings(spark, dataset, tmp_path):
+    element = json.dumps(landed.feed_element("Alpha", "Beta"))
+    score = '{"d":{"homeResult":"0","homeResult":"7","awayResult":"1"}}'
+    folder = dataset(
+        fixture_responses=[landed.response(1, [], body='{"a":1,"a":1,"response":[%s]}' % element)],
+        listing_pages=[landed.page(1, landed.block("m"))],
+        payloads=[landed.payload(1, "m", "odds", PRICED), landed.payload(2, "m", "score", score)],
+    ).folder
+    for load in (load_fixtures, partial(load_odds, site=SITE)):
+        plain = spark.newSession()
+        plain.conf.unset(REPEATED_JSON_KEYS)
+        assert plain.conf.get(REPEATED_JSON_KEYS) == "false"
+        load(Dataset(plain, folder), Warehouse(plain, str(tmp_path)), RUN_TIME)
+    loaded = Warehouse(spark, str(tmp_path))
+    assert tuples_of(loaded.fixtures.read(), "home_team") == [("Alpha",)]
+    assert tuples_of(loaded.odds.read(), "home_score") == [(7,)]
+
+
+def test_a_ring_passes_over_a_wrong_key_whose_padding_happens_to_fit(spark):
+    texts = [f"made-up message {number}" for number in range(1500)]
+    key = NEXT_SECRET.key()
+    bodies = frame_of(spark, "body string", [(landed.seal(text, key=key),) for text in texts])
+    assert ("not_utf8",) in tuples_of(payloads.decode(bodies, SITE.secret), "reason")
+    for ring in ([SITE.secret, NEXT_SECRET], [Secret("a", "b"), NEXT_SECRET, SITE.secret]):
+        opened = tuples_of(payloads.decode(bodies, ring), "plaintext", "reason")
+        assert opened == [(text, None) for text in sorted(texts)]
+
+
 @pytest.fixture
 def rekeyed(dataset):
     """Landings in which some payloads are sealed with the next made-up secret."""
@@ -232,7 +282,7 @@ def test_a_replay_updates_only_what_differs_and_survives_a_stop(rekeyed, warehou
     load_odds(rekeyed, warehouse, RUN_TIME, SITE)
     assert replay([Secret("not", "it")]) == 0 and warehouse.odds.version_number() == 1
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "drop_keys", stop)
+        patch.setattr(KeyedTable, "drop_keys", stop)
         replay([NEXT_SECRET])
     assert [replay([NEXT_SECRET]) for _ in range(2)] == [4, 0]
 
@@ -248,6 +298,18 @@ def test_a_replay_updates_only_what_differs_and_survives_a_stop(rekeyed, warehou
     assert warehouse.table(names.DROPPED_MATCHES).read().isEmpty()
 
 
+@pytest.mark.parametrize("replays", [True, False])
+def test_a_load_with_both_secrets_keeps_or_makes_the_recovery(rekeyed, warehouse, replays):
+    load_odds(rekeyed, warehouse, RUN_TIME, SITE)
+    if replays:
+        replay_quarantine(rekeyed, warehouse, REPLAYED_AT, SITE, NEXT_SECRET)
+    load_odds(rekeyed, warehouse, REPLAYED_AT + ONE_DAY, SITE.with_secrets(NEXT_SECRET))
+    scores = dict(tuples_of(warehouse.odds.read(), "id", "home_score"))
+    assert scores == dict(corrected=3, new=2, outdated=2, same=2)
+    assert tuples_of(warehouse.table(names.UNDECODABLE_PAYLOADS).read(), "seq") == [(99,)]
+    assert warehouse.table(names.DROPPED_MATCHES).read().isEmpty()
+
+
 @pytest.mark.parametrize(
     ("job", "name"),
     [(upsert_batches, "upsert_odds"), (upsert_batches_guarded, "upsert_odds_guarded")],

@@ -99,6 +99,17 @@ def test_a_failed_transaction_leaves_no_trace_in_the_database(spark):
     assert tuples_of(store.read("served")) == [("a", 1)]
 
 
+def test_the_retry_of_a_killed_publish_drops_its_staging_table_only(spark, monkeypatch):
+    store, rows = embedded_database(spark), frame_of(spark, "id string, value int", [("a", 1)])
+    with monkeypatch.context() as killed:
+        killed.setattr("longshot.sources.jdbc._drop_if_exists", lambda *arguments: None)
+        for run in ("monday", "tuesday"):
+            store.for_run(run).merge("served", rows, ["id"])
+    for run, tables_left in (("monday", 2), ("tuesday", 1)):
+        store.for_run(run).merge("served", rows, ["id"])
+        assert len(database_tables(store)) == tables_left
+
+
 def test_overlapping_publishes_of_one_new_key_both_succeed(spark, store):
     def publish_as(value):
         schema = "id string, season string, value int, inserted_at timestamp_ntz"

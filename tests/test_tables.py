@@ -1,5 +1,7 @@
 """Versioned tables, the shared folder, and side-by-side steps."""
 
+from collections import defaultdict
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,6 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from longshot import retries
 from longshot.operators import keyed
 from longshot.operators.keyed import replace_keys
 from longshot.schemas import INT, TEXT, struct_of
@@ -34,8 +37,12 @@ def table(spark, tmp_path, rows):
     return KeyedTable(spark, str(tmp_path / "a table"), LAYOUT, seed=rows(STORED))
 
 
-def files_on_disk(table):
-    return sorted(map(str, Path(table.folder.path).rglob("*.parquet")))
+def copies_on_disk(table):
+    return {str(file.parent) for file in Path(table.folder.path).rglob("*.parquet")}
+
+
+def many(spark, count):
+    return spark.range(count).selectExpr("string(id) id", "'2025-2026' season", "1 value")
 
 
 def test_a_seeded_table_is_written_only_when_created_or_changed(table):
@@ -49,29 +56,62 @@ def test_a_seeded_table_is_written_only_when_created_or_changed(table):
 def test_a_key_that_moves_stays_unique(table, rows, monkeypatch, large_tables, broadcast_keys):
     monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", broadcast_keys)
     table.create()
-    before, snapshot = set(table.current_files()), table.read()
+    before, snapshot = set(table.current_folders()), table.read()
     table.merge(rows([("b", "2025-2026", 2)]), by_id)
     assert tuples_of(table.read()) == [STORED[0], ("b", "2025-2026", 2), *STORED[2:]]
-    assert [Path(file).parent.name for file in before - {*table.current_files()}] == ["part=2024"]
+    assert len(before - {*table.current_folders()}) == 1
     assert tuples_of(snapshot) == STORED
-    assert tuples_of(table.read_parts_of(rows(STORED[:1]))) == STORED[:1]
+    around = table.read_parts_of(rows(STORED[:1]))
+    assert STORED[0] in tuples_of(around) and len(around.inputFiles()) == 1
 
 
 def test_a_merge_costs_what_changed(spark, tmp_path):
-    season = spark.range(50_000).selectExpr("string(id) id", "'2025-2026' season", "1 value")
-    table = KeyedTable(spark, str(tmp_path), LAYOUT, seed=season)
+    table = KeyedTable(spark, str(tmp_path), LAYOUT, seed=many(spark, 50_000))
     table.create()
-    before = set(table.current_files())
-    resent = season.withColumn("value", F.when(F.col("id") == "777", 2).otherwise(1))
+    before = set(table.current_folders())
+    resent = many(spark, 50_000).withColumn("value", F.when(F.col("id") == "777", 2).otherwise(1))
     for _ in range(2):
         table.merge(resent, by_id)
 
-    written = set(table.current_files()) - before
-    assert table.version_number() == 2 and len(before - set(table.current_files())) == 1
-    assert sum(pq.read_metadata(file).num_rows for file in written) <= tables.MIN_FILE_ROWS
+    (written,) = set(table.current_folders()) - before
+    assert table.version_number() == 2 and len(before) == LAYOUT.min_buckets
+    assert pq.read_table(written).num_rows < 1.1 * 50_000 / LAYOUT.min_buckets
     assert tuples_of(table.read()) == tuples_of(resent)
 
 
+def test_a_merge_reads_only_the_partitions_of_its_keys(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), LAYOUT, seed=many(spark, 1000))
+    table.create()
+    change = rows([("777", "1999-2000", 2)])
+    (needed,) = table.read_parts_of(change).inputFiles()
+    for file in tmp_path.rglob("*.parquet"):
+        if not needed.endswith(str(file.relative_to(tmp_path))):
+            file.write_text("deliberately corrupted for the test")
+    table.merge(change, by_id)
+    assert ("777", "1999-2000", 2) in tuples_of(table.read_parts_of(change))
+
+
+def test_a_period_in_the_key_keeps_merges_out_of_other_periods(spark, tmp_path, rows):
+    layout = Layout(LAYOUT.schema, ["season", "id"])
+    table = KeyedTable(spark, str(tmp_path), layout, seed=rows(STORED))
+    table.create()
+    table.drop_keys(rows(STORED[2:3]).drop("value"))
+    assert tuples_of(table.read()) == [*STORED[:2], STORED[3]]
+    assert [path for path in table.current_folders() if "/v00000002/" in path] == [
+        f"{tmp_path}/v00000002/_bucket=202500000"
+    ]
+    assert tuples_of(table.read_parts_of(rows(STORED[:1]).select("season"))) == STORED[:1]
+
+
+def test_a_table_that_outgrows_its_buckets_gets_more(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 2000)
+    table.create()
+    table.merge(many(spark, 2000), by_id)
+    assert len(table.current_folders()) == 32
+    table.merge(many(spark, 1).withColumn("value", F.lit(2)), by_id)
+    assert tuples_of(table.read().groupBy("value").count()) == [(1, 2003), (2, 1)]
+
+
 def test_only_the_rows_that_change_pass_through_a_large_merge(table, rows, large_tables):
     def combine(stored, changes):
         assert tuples_of(stored, "id") == [("b",)]
@@ -93,7 +133,8 @@ def test_a_failed_write_leaves_nothing_behind_and_can_be_repeated(table, rows):
         return by_id(stored, changes).withColumn("value", F.raise_error("stopped").cast("int"))
 
     def stop_after_writing(replaced, new_rows):
-        assert tuples_of(replaced, "value") == [(1,)] and tuples_of(new_rows, "value") == [(2,)]
+        assert tuples_of(replaced, "value") == [(1,)]
+        assert tuples_of(new_rows, "value") == [(1,), (1,), (1,), (2,)]
         assert tuples_of(table.read()) == STORED
         raise InterruptedError
 
@@ -103,7 +144,7 @@ def test_a_failed_write_leaves_nothing_behind_and_can_be_repeated(table, rows):
         table.merge(change, failing)
     with pytest.raises(InterruptedError):
         table.merge(change, by_id, stop_after_writing)
-    assert tuples_of(table.read()) == STORED and files_on_disk(table) == table.current_files()
+    assert tuples_of(table.read()) == STORED and copies_on_disk(table) == {*table.current_folders()}
     table.merge(change, by_id)
     assert tuples_of(table.read(), "value") == [(1,), (1,), (1,), (2,)]
 
@@ -123,8 +164,7 @@ def test_a_writer_that_was_overtaken_starts_over(table, rows, monkeypatch, momen
     monkeypatch.setattr(Folder, moment, overtaken)
     table.merge(rows([("c", "2025-2026", 10)]), added)
     assert dict(tuples_of(table.read(), "id", "value")) == dict(a=1, b=1, c=13, d=1, other=3)
-    assert len(table.folder.names("data")) == 3
-    assert table.folder.names("versions", "00000002") == ["files.json"]
+    assert len(table.folder.names()) == 3 and not list(Path(table.folder.path).rglob(".v*"))
 
 
 def test_writers_at_the_same_time_lose_no_row(spark, tmp_path, rows):
@@ -135,28 +175,40 @@ def test_writers_at_the_same_time_lose_no_row(spark, tmp_path, rows):
     assert tuples_of(KeyedTable(spark, str(tmp_path), LAYOUT).read()) == STORED
 
 
-def test_a_process_retires_its_own_old_versions_and_only_names_those_of_others(
+def test_a_process_frees_its_own_old_copies_and_only_names_those_of_others(
     spark, tmp_path, monkeypatch
 ):
-    table = Table(spark, str(tmp_path))
+    table = Table(spark, str(tmp_path), retention=timedelta())
     table.replace(spark.range(1, numPartitions=1))
-    (earlier,) = table.current_files()
-    monkeypatch.setattr(versions, "_COMMITTED", {})
-    for batch in range(50):
+    (earlier,) = table.current_folders()
+    killed = tmp_path / f".v00000002-{'0' * 32}"
+    killed.mkdir()
+    assert table.superseded() == []
+    monkeypatch.setattr(versions, "_WRITTEN", defaultdict(set))
+    for batch in range(1, 15):
         table.replace(spark.range(batch, numPartitions=1))
-    assert table.read().count() == 49
-    assert len(files_on_disk(table)) == len(table.folder.names("versions")) == 11
-    assert table.superseded() == [f"{tmp_path}/versions/00000001", str(Path(earlier).parent)]
+        assert table.superseded() == [earlier, str(killed)]
+    assert table.read().count() == 14 and len(copies_on_disk(table)) == 2
 
 
-def test_many_merges_keep_few_files_and_every_row(table, rows, monkeypatch):
-    monkeypatch.setattr(versions, "KEPT_VERSIONS", 1)
-    monkeypatch.setattr(tables, "MAX_SMALL_FILES", 2)
+def test_many_merges_keep_few_files_and_every_row(table, rows):
+    table.retention = timedelta()
     added = [(f"new {number}", "2025-2026", number) for number in range(6)]
     for row in added:
         table.merge(rows([row]), by_id)
     assert tuples_of(table.read()) == STORED + added
-    assert files_on_disk(table) == table.current_files() and len(table.current_files()) <= 6
+    assert copies_on_disk(table) == {*table.current_folders()}
+    assert len(table.read().inputFiles()) == len(table.current_folders())
+
+
+def test_retries_pause_longer_and_longer_and_then_end(monkeypatch):
+    pauses = []
+    monkeypatch.setattr(retries, "time", SimpleNamespace(sleep=pauses.append))
+    with pytest.raises(ZeroDivisionError):
+        retries.with_back_off(lambda: 1 / 0, 5)
+    with pytest.raises(ZeroDivisionError):
+        retries.with_back_off(lambda: 1 / 0, 5, KeyError)
+    assert len(pauses) == 4 and pauses == sorted(pauses)
 
 
 def test_replacing_changes_the_columns_too(spark, tmp_path):
@@ -168,13 +220,11 @@ def test_replacing_changes_the_columns_too(spark, tmp_path):
     assert table.read().columns == ["new"] and table.read().isEmpty()
 
 
-def test_keys_are_inserted_once_and_can_be_dropped(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_SMALL_FILES", 1)
-    table = Table(spark, str(tmp_path))
-    for batch in (STORED[:2], STORED[1:3], STORED, STORED):
-        table.insert_new(rows(batch), ["id"])
-    assert tuples_of(table.read()) == STORED
-    assert table.version_number() == 3 and len(table.current_files()) <= 2
+def test_keys_are_inserted_once_and_can_be_dropped(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), LAYOUT)
+    for batch in (STORED[:2], STORED[1:3], STORED, [(id_, "", 0) for id_, *_ in STORED]):
+        table.insert_new(rows(batch))
+    assert tuples_of(table.read()) == STORED and table.version_number() == 3
     for _ in range(2):
         table.drop_keys(rows(STORED[1:]).select("id"))
     assert table.version_number() == 4 and tuples_of(table.read()) == STORED[:1]
