@@ -99,13 +99,17 @@ def row_values(wide: DataFrame, keys: Sequence[str]) -> Column:
     return F.expr(f"array(* EXCEPT ({', '.join(keys)}))").cast("array<long>")
 
 
+def headings(frame: DataFrame) -> list[str]:
+    """The names of the columns, or for a pivoted one that had to be renamed its exact value."""
+    return [field.metadata.get(_PIVOT_VALUE, field.name) for field in frame.schema]
+
+
 def cells(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A pivoted table of counts, cell by cell, null cells included.
 
     Gives ``keys``, ``column_name``, ``column_position`` (from 1) and ``cell``.
     """
-    names = [field.metadata.get(_PIVOT_VALUE, field.name) for field in wide.schema[len(keys) :]]
-    listed = F.from_json(F.lit(json.dumps(names)), "array<string>")
+    listed = F.from_json(F.lit(json.dumps(headings(wide)[len(keys) :])), "array<string>")
     pairs = F.arrays_zip(listed.alias("column_name"), row_values(wide, keys).alias("cell"))
     return wide.select(*keys, F.posexplode(pairs).alias("index", "pair")).select(
         *keys, "pair.column_name", (F.col("index") + 1).alias("column_position"), "pair.cell"
