@@ -17,13 +17,14 @@ def nearest_join(
     left_time: str,
     right_time: str,
     left_id: str,
+    earlier_wins: bool = True,
 ) -> DataFrame:
     """Give each left row the right row of equal ``keys`` that is nearest in time.
 
-    Ties go to the earlier right row, then to the least by its other columns in their order. A
-    left row without a time gets the earliest. ``candidates`` counts the right rows of the key;
-    left rows without any, or with a null key, are left out. Both sides are laid on one
-    timeline per key, so the work is the sum of their sizes, not the product.
+    Ties go to the earlier right row if that ``earlier_wins``, then to the least by its other
+    columns in their order. A left row without a time gets the earliest. ``candidates`` counts the
+    right rows of the key; left rows without any, or with a null key, are left out. Both sides are
+    laid on one timeline per key, so the work is the sum of their sizes, not the product.
     """
     own = [name for name in left.columns if name not in keys]
     offered = [right_time, *(name for name in right.columns if name not in (*keys, right_time))]
@@ -50,8 +51,12 @@ def nearest_join(
         _ahead=running_sum(is_offer.cast("long"), backwards=True),
     )
     earlier, later = F.col("_earlier.offer"), F.col("_later.offer")
-    later_is_nearer = later[right_time] - F.col("_time") < F.col("_time") - earlier[right_time]
-    nearest = F.coalesce(F.when(later_is_nearer, later), earlier, later)
+    ahead, behind = later[right_time] - F.col("_time"), F.col("_time") - earlier[right_time]
+    later_wins = ahead < behind
+    if not earlier_wins:
+        is_less = later.dropFields(right_time) < earlier.dropFields(right_time)
+        later_wins |= (ahead == behind) & is_less
+    nearest = F.coalesce(F.when(later_wins, later), earlier, later)
     counted = scanned.rows.withColumn("candidates", F.col("_passed") + F.col("_ahead"))
     matched = with_computed(counted.where(~is_offer & (F.col("candidates") > 0)), _nearest=nearest)
     return matched.select(*keys, "_seeker.*", "_nearest.*", "candidates")
