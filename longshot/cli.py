@@ -4,14 +4,29 @@ import argparse
 import logging
 import os
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, time, timedelta
 from functools import cached_property
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from longshot import catalog
 from longshot.ingest.listings import CRAWL_MODES, HISTORIC
-from longshot.plans import daily, fixtures, leagues, odds, publish, refresh, replay, reports
+from longshot.plans import (
+    daily,
+    fixtures,
+    leagues,
+    naming,
+    odds,
+    publish,
+    reconcile,
+    refresh,
+    repair,
+    replay,
+    reports,
+    retention,
+)
+from longshot.plans.schedule import Schedule, run_schedule
 from longshot.session import CHECKPOINT_DIR, build_session
 from longshot.settings import STANDARD_RULES, Bookmaker, OddsSite, Rules, Secret
 from longshot.sources.dataset import READ_OPTIONS, Dataset
@@ -19,6 +34,7 @@ from longshot.sources.jdbc import JdbcStore
 from longshot.sources.lookups import write_missing_lookups
 from longshot.sources.serving import FolderStore, ServingStore
 from longshot.sources.tables import Table
+from longshot.sources.versions import DEFAULT_RETENTION
 from longshot.sources.warehouse import Warehouse
 from longshot.streaming import loads, monitors
 from longshot.streaming.landing import Landing
@@ -53,7 +69,8 @@ class Run:
     @cached_property
     def warehouse(self) -> Warehouse:
         seed = self.data if self.options.data else None
-        return Warehouse(self.spark, self.required("warehouse"), seed)
+        folder = self.required("warehouse")
+        return Warehouse(self.spark, folder, seed, self.options.database, self.options.retention)
 
     @cached_property
     def time(self) -> datetime:
@@ -64,8 +81,12 @@ class Run:
         return Rules(self.options.surprise_price, self.options.favourite_gap)
 
     @cached_property
-    def secret(self) -> Secret:
-        return self.secret_from(SITE_PASSWORD, SITE_SALT)
+    def secret(self) -> tuple[Secret, ...]:
+        """The site's secret, those whose variables end in _2, _3 and so on, and the new one."""
+        numbered = ((f"{SITE_PASSWORD}_{n}", f"{SITE_SALT}_{n}") for n in count(2))
+        further = list(takewhile(lambda names: names[0] in os.environ, numbered))
+        further += [(NEW_PASSWORD, NEW_SALT)] if NEW_PASSWORD in os.environ else []
+        return tuple(self.secret_from(*names) for names in [(SITE_PASSWORD, SITE_SALT), *further])
 
     @cached_property
     def site(self) -> OddsSite:
@@ -77,7 +98,7 @@ class Run:
         if target and target.startswith("jdbc:"):
             login = {key: os.environ[var] for key, var in JDBC_LOGIN.items() if var in os.environ}
             return JdbcStore(self.spark, target, login)
-        return FolderStore(self.spark, target) if target else None
+        return FolderStore(self.spark, target, self.options.retention) if target else None
 
     @cached_property
     def landing(self) -> Landing:
@@ -123,6 +144,42 @@ def _daily_run(run: Run) -> None:
     daily.daily_run(run.data, run.warehouse, run.time, run.site, run.store, zone, run.rules)
 
 
+def _run_schedule(run: Run) -> None:
+    """do the daily runs that are due from --first-day on, with retention, and show the run log"""
+    given = run.options
+    first_day, last_day = run.required("first_day"), given.last_day
+    if last_day is None:
+        last_day = Schedule.last_due(datetime.now(UTC), given.at, given.schedule_zone)
+    run.required("publish_to")
+    days = Schedule(first_day, last_day, given.at, given.schedule_zone)
+    settings = (run.site, given.retention, given.time_zone, run.rules)
+    _deliver(run, run_schedule(run.data, run.warehouse, run.store, days, *settings))
+
+
+def _name_tables(run: Run) -> None:
+    """give the warehouse's tables their names in the catalog's --database, without copying them"""
+    run.required("database")
+    print(*naming.name_tables(run.warehouse), sep="\n")
+
+
+def _profile(run: Run) -> None:
+    """count the filled and distinct values in each column of the named tables NAME..., or of all"""
+    database, names = run.required("database"), naming.name_tables(run.warehouse)
+    _deliver(run, naming.profile_named(run.spark, database, run.options.names or names))
+
+
+def _reconcile(run: Run) -> None:
+    """report where the serving store differs from the base tables, and --repair it"""
+    run.required("publish_to")
+    repaired_at = run.time if run.options.repair else None
+    _deliver(run, reconcile.reconcile(run.warehouse, run.store, repaired_at))
+
+
+def _repair_matches(run: Run) -> None:
+    """rebuild the table of one trusted row per match, and quarantine the other odds records"""
+    repair.repair_matches(run.data.team_aliases, run.warehouse, run.rules)
+
+
 def _load_fixtures(run: Run) -> None:
     """upsert the landed feed responses into the fixtures table"""
     fixtures.load_fixtures(run.data, run.warehouse, run.time, run.options.time_zone)
@@ -233,10 +290,13 @@ def _report(run: Run) -> None:
 
 
 def _superseded(run: Run) -> None:
-    """print what a retention job may remove from the table folders NAME..."""
-    for folder in run.options.names:
-        for path in Table(run.spark, folder).superseded():
-            print(path)
+    """print the folders past their --retention: of the tables NAME..., or of warehouse and store"""
+    age, folders = run.options.retention, run.options.names
+    paths = [path for folder in folders for path in Table(run.spark, folder).superseded(age)]
+    if not folders:
+        paths = retention.apply_retention(run.warehouse, run.store, age).expired
+    for path in paths:
+        print(path)
 
 
 def _list(run: Run) -> None:
@@ -248,6 +308,7 @@ def _list(run: Run) -> None:
 COMMANDS = {
     "init": _init,
     "daily-run": _daily_run,
+    "run-schedule": _run_schedule,
     "load-fixtures": _load_fixtures,
     "reapply-aliases": _reapply_aliases,
     "load-odds": _load_odds,
@@ -257,7 +318,11 @@ COMMANDS = {
     "backfill": _backfill,
     "upsert-odds": _upsert_odds,
     "refresh-facts": _refresh_facts,
+    "repair-matches": _repair_matches,
     "publish": _publish,
+    "reconcile": _reconcile,
+    "name-tables": _name_tables,
+    "profile": _profile,
     "stream": _stream,
     "monitor": _monitor,
     "query": _query,
@@ -289,6 +354,12 @@ def _bookmaker(text: str) -> Bookmaker:
     return Bookmaker(id_, name)
 
 
+def _hours(text: str) -> timedelta:
+    if not float(text) >= 0:
+        raise argparse.ArgumentTypeError("expected zero or more hours")
+    return timedelta(hours=float(text))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="longshot",
@@ -303,6 +374,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--data", help="folder of the lookup and landed tables")
     add("--format", choices=READ_OPTIONS, default="parquet", help="of the input tables")
     add("--warehouse", help="folder of the tables that the jobs maintain")
+    add("--database", help="where Spark's catalog names those tables; without it nowhere")
     add("--scratch", help=f"shared folder for intermediate data ({CHECKPOINT_DIR})")
     add("--publish-to", help="JDBC URL or folder; without it nothing is published")
     add("--output", help="new folder for the whole result; without it the first rows are shown")
@@ -316,6 +388,14 @@ def _parser() -> argparse.ArgumentParser:
     add("--mode", choices=CRAWL_MODES, help="load only the pages of this crawl mode")
     add("--guarded", action="store_true", help="keep good prices and scores over missing ones")
 
+    add = parser.add_argument_group("upkeep").add_argument
+    add("--first-day", type=date.fromisoformat, help="of the schedule")
+    add("--last-day", type=date.fromisoformat, help="of the schedule (the last one due by now)")
+    add("--at", type=time.fromisoformat, default=Schedule.at, help="when a run is due (02:00)")
+    add("--schedule-zone", default=Schedule.zone, help="zone of that time (%(default)s)")
+    add("--retention", type=_hours, default=DEFAULT_RETENTION, help="hours to keep old copies (6)")
+    add("--repair", action="store_true", help="let reconcile change the serving store")
+
     add = parser.add_argument_group("thresholds").add_argument
     add("--surprise-price", type=float, default=STANDARD_RULES.surprise_price)
     add("--favourite-gap", type=float, default=STANDARD_RULES.favourite_gap)

@@ -4,6 +4,10 @@ Each works in a new warehouse and serving store under ``spark.checkpoint.dir`` t
 the folder's stored tables, and returns what it wrote. The folder itself is only read.
 """
 
+import uuid
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,12 +20,26 @@ from longshot.defaults import (
     PUBLISHED_AT,
     REPLAYED_AT,
     RUN_TIME,
+    SCHEDULED_DAYS,
     SITE,
     STRICTER_RULES,
 )
 from longshot.facts.wide import FACT_KEYS
 from longshot.operators.reshape import cells, stack, union_all
-from longshot.plans import daily, fixtures, leagues, odds, publish, refresh, replay, reports
+from longshot.plans import (
+    daily,
+    fixtures,
+    leagues,
+    naming,
+    odds,
+    publish,
+    reconcile,
+    refresh,
+    repair,
+    replay,
+    reports,
+    schedule,
+)
 from longshot.schemas import FIXTURES, ODDS
 from longshot.session import concurrently, empty_frame
 from longshot.settings import STANDARD_RULES, OddsSite, Rules, Secret
@@ -42,6 +60,10 @@ def _trial(spark: SparkSession, source: Source) -> tuple[Dataset, Warehouse]:
     return data, Warehouse.trial(data)
 
 
+def _named(warehouse: Warehouse) -> Warehouse:
+    return replace(warehouse, database=f"trial_{uuid.uuid4().hex}")
+
+
 def _served(store: FolderStore, name: str, schema: StructType) -> DataFrame:
     """A served table, or no rows if there was never anything to publish."""
     return store.read(name) if store.has(name) else empty_frame(store.spark, schema)
@@ -61,16 +83,66 @@ def daily_run(
     return daily.serving_report(store, RUN_TIME)
 
 
+def run_schedule_with_retention(
+    spark: SparkSession,
+    source: Source,
+    site: OddsSite = SITE.with_secrets(NEXT_SECRET),
+    time_zone: str = "UTC",
+    rules: Rules = STANDARD_RULES,
+) -> DataFrame:
+    """The log of four daily runs across a change of secret, each freeing what it supersedes."""
+    data, warehouse = _trial(spark, source)
+    days, store = schedule.Schedule(*SCHEDULED_DAYS), FolderStore.trial(spark)
+    return schedule.run_schedule(data, warehouse, store, days, site, timedelta(), time_zone, rules)
+
+
+def catalog_warehouse_tables(
+    spark: SparkSession,
+    source: Source,
+    site: OddsSite = SITE,
+    time_zone: str = "UTC",
+    rules: Rules = STANDARD_RULES,
+) -> DataFrame:
+    """Keep the eight tables under names in the catalog, and profile every column through them."""
+    data, warehouse = _trial(spark, source)
+    return naming.maintain_named_tables(data, _named(warehouse), RUN_TIME, site, time_zone, rules)
+
+
+def reconcile_serving_store(spark: SparkSession, source: Source) -> DataFrame:
+    """Report and repair what a store with the stored tables has missed of the landed changes."""
+    data, warehouse = _trial(spark, source)
+    store = FolderStore.trial(spark)
+
+    def maintain_fixtures() -> None:
+        fixtures.load_fixtures(data, warehouse, RUN_TIME)
+        fixtures.reapply_aliases(data.team_aliases, warehouse)
+
+    concurrently(
+        maintain_fixtures,
+        lambda: odds.upsert_batches(data.odds_batches, warehouse),
+        lambda: publish.publish_fixtures(data.fixtures, store, FIRST_PUBLISHED_AT),
+        lambda: publish.publish_odds(data.odds, store, FIRST_PUBLISHED_AT),
+    )
+    return reconcile.reconcile(warehouse, store, repaired_at=PUBLISHED_AT)
+
+
+def build_repaired_matches(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """One trusted row per match, despite misspelt names, swapped sides and double ids."""
+    data, warehouse = _trial(spark, source)
+    return repair.repair_matches(data.team_aliases, warehouse, rules)
+
+
 def create_base_tables(spark: SparkSession, source: Source) -> DataFrame:
-    """Create both base tables from the stored ones, and count the rows of each season in them."""
-    _, warehouse = _trial(spark, source)
-    tables = {FIXTURES_TABLE: warehouse.fixtures, ODDS_TABLE: warehouse.odds}
+    """Create both base tables from the stored ones, and count each season's rows by their names."""
+    tables = _named(_trial(spark, source)[1]).base_tables
     concurrently(*(table.create for table in tables.values()))
-    rows = union_all(
-        spark,
-        (table.read().withColumn("table_name", F.lit(name)) for name, table in tables.items()),
-        "table_name string, season string",
+    named = (
+        spark.table(str(table.name)).withColumn("table_name", F.lit(name))
+        for name, table in tables.items()
     )
+    rows = union_all(spark, named, "table_name string, season string")
     return rows.groupBy("table_name", "season").agg(F.count("*").alias("row_count"))
 
 

@@ -8,6 +8,7 @@ import base64
 import json
 import math
 import re
+import tempfile
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from functools import cache
@@ -20,10 +21,23 @@ import numpy as np
 
 from longshot.defaults import NEXT_SECRET, PUBLISHED_AT, REPLAYED_AT, RUN_TIME, SITE
 from longshot.definitions import definition
+from longshot.facts.wide import FACT_KEYS
 from longshot.ingest.odds import RECORD_COLUMNS
-from longshot.schemas import CLOSING, GOALS, OPENING, OUTCOMES, PRICES, SCORES, SNAPSHOTS
+from longshot.schemas import (
+    CLOSING,
+    FIXTURE_KEY,
+    FIXTURES,
+    GOALS,
+    LANDED_AT,
+    ODDS,
+    OPENING,
+    OUTCOMES,
+    PRICES,
+    SCORES,
+    SNAPSHOTS,
+)
 from tests.support.landed import cbc
-from tests.support.tables import as_text, defined_rows, read_rows, run_sql
+from tests.support.tables import as_text, defined_rows, read_rows, run_sql, write_dataset
 
 MARKET = ("d", "oddsdata", "back", "E-1-2-0-0-0")
 link_age = itemgetter("fetched_at", "listing_id", "position")
@@ -246,13 +260,13 @@ def extract_odds(data_dir, **pages):
             yield match | dict(id=id_, bookie="book-a")
 
 
-def load_odds(data_dir, **pages):
+def load_odds(data_dir, run_time=RUN_TIME, **pages):
     table = {row["id"]: row | dict(change=None) for row in defined_rows(data_dir, "stored_odds")}
     winners = {row["id"]: row for row in sorted(extract_odds(data_dir, **pages), key=link_age)}
     for id_, row in winners.items():
-        inserted_at = table[id_]["inserted_at"] if id_ in table else RUN_TIME
+        inserted_at = table[id_]["inserted_at"] if id_ in table else run_time
         change = "updated" if id_ in table else "inserted"
-        table[id_] = row | dict(inserted_at=inserted_at, updated_at=RUN_TIME, change=change)
+        table[id_] = row | dict(inserted_at=inserted_at, updated_at=run_time, change=change)
     return list(table.values())
 
 
@@ -344,30 +358,115 @@ def backfill_archive_odds(data_dir):
         )
 
 
-def daily_run(data_dir):
-    fixtures, odds = defined_rows(data_dir, "load_fixtures"), load_odds(data_dir)
+def _as_stored(odds):
+    return [row | {name: as_text(row[name]) for name in SCORES} for row in odds]
+
+
+def _served_totals(data_dir, fixtures, odds, run_time, served_keys):
     bases = [
-        ("fixtures", fixtures, "league", GOALS), ("historical_odds", odds, "competition", SCORES)
+        ("fixtures", fixtures, "league", GOALS, itemgetter(*FIXTURE_KEY)),
+        ("historical_odds", odds, "competition", SCORES, itemgetter("id")),
     ]
-    for name, table, column, goals in bases:
+    for name, table, column, goals, key in bases:
         for competition, rows in grouped(table, itemgetter(column)).items():
             yield dict(
                 table_name=name,
                 competition=competition,
                 row_count=len(rows),
-                touched=sum(row["updated_at"] == RUN_TIME for row in rows),
+                added=sum(key(row) not in served_keys for row in rows),
+                touched=sum(row["updated_at"] == run_time for row in rows),
                 total=sum(row[side] or 0 for row in rows for side in goals),
             )
-    stored = [row | {name: as_text(row[name]) for name in SCORES} for row in odds]
-    cells = defined_rows(data_dir, "fact_cells", fixtures=fixtures, historical_odds=stored)
+        served_keys.update(map(key, table))
+    tables = dict(fixtures=fixtures, historical_odds=_as_stored(odds))
+    cells = defined_rows(data_dir, "fact_cells", **tables)
     for rows in grouped(cells, itemgetter("table_name", "competition")).values():
         yield rows[0] | dict(
             row_count=len({tuple(row["row_key"]) for row in rows}),
+            added=None,
             touched=None,
             total=sum(row["cell"] or 0 for row in rows),
         )
 
 
+def daily_run(data_dir):
+    fixtures, odds = defined_rows(data_dir, "load_fixtures"), load_odds(data_dir)
+    return _served_totals(data_dir, fixtures, odds, RUN_TIME, set())
+
+
+def run_schedule_with_retention(data_dir):
+    tables = {name: read_rows(data_dir, name) for name in ("fixtures", "historical_odds")}
+    tables["team_aliases"], served_keys = read_rows(data_dir, "team_aliases"), set()
+    for run_time in (RUN_TIME - timedelta(days) for days in (3, 2, 1, 0)):
+        for name, time in LANDED_AT.items():
+            tables[name] = [row for row in read_rows(data_dir, name) if row[time] < run_time]
+        second_secret = NEXT_SECRET if run_time.month == 3 else None
+        with tempfile.TemporaryDirectory() as folder:
+            write_dataset(folder, **tables)
+            load = definition("load_fixtures").replace("2026-03-02", f"{run_time:%F}")
+            fixtures = run_sql(folder, load).to_pylist()
+            odds = load_odds(folder, run_time, second_secret=second_secret)
+        for totals in _served_totals(data_dir, fixtures, odds, run_time, served_keys):
+            yield totals | dict(run_time=run_time)
+        tables |= dict(fixtures=fixtures, historical_odds=_as_stored(odds))
+
+
+def catalog_warehouse_tables(data_dir):
+    fixtures, odds = defined_rows(data_dir, "load_fixtures"), load_odds(data_dir)
+    loaded = dict(fixtures=fixtures, historical_odds=_as_stored(odds))
+    tables = {"fixtures": (FIXTURES.names, fixtures), "historical_odds": (ODDS.names, odds)}
+    for name in ("surprises_per_round", "surprises_per_club", "favourites_success_per_round"):
+        staged = run_sql(data_dir, definition(f"stg_{name}"), **loaded)
+        tables[f"stg__{name}"] = staged.column_names, staged.to_pylist()
+    cells = grouped(defined_rows(data_dir, "fact_cells", **loaded), itemgetter("table_name"))
+    for name, keys in FACT_KEYS.items():
+        headings = {cell["column_position"]: cell["column_name"] for cell in cells[name]}
+        by_row = grouped(cells[name], lambda cell: (cell["competition"], *cell["row_key"]))
+        rows = [
+            dict(zip(keys, key, strict=True)) | {cell["column_name"]: cell["cell"] for cell in own}
+            for key, own in by_row.items()
+        ]
+        tables[name.replace("_", "__", 1)] = [*keys, *map(headings.get, sorted(headings))], rows
+
+    for table, (columns, rows) in tables.items():
+        for position, column in enumerate(columns, 1):
+            values = [row[column] for row in rows if _without_nan(row.get(column)) is not None]
+            yield dict(
+                table_name=table,
+                column_name=column,
+                column_position=position,
+                row_count=len(rows),
+                filled=len(values),
+                distinct_values=len(set(values)),
+            )
+
+
+def _without_nan(value):
+    return value if value == value else None
+
+
+def reconcile_serving_store(data_dir):
+    loaded = defined_rows(data_dir, "load_fixtures")
+    fixtures = defined_rows(data_dir, "reapply_team_aliases", fixtures=loaded)
+    odds = [defined_rows(data_dir, name) for name in ("upsert_odds", "stored_odds")]
+    for table, keys, both in [
+        ("fixtures", FIXTURE_KEY, [fixtures, read_rows(data_dir, "fixtures")]),
+        ("historical_odds", ["id"], odds),
+    ]:
+        maintained, served = ({tuple(map(row.get, keys)): row for row in rows} for rows in both)
+        for key in maintained.keys() | served.keys():
+            found = dict.fromkeys(["id", *FIXTURE_KEY, "changed_columns"])
+            found |= dict(zip(keys, key), table_name=table)
+            if key not in served or key not in maintained:
+                yield found | dict(difference="orphan" if key in served else "missing")
+            elif changed := [
+                name
+                for name in sorted(served[key].keys() - {"inserted_at", "updated_at"})
+                if _without_nan(served[key][name]) != _without_nan(maintained[key][name])
+            ]:
+                yield found | dict(difference="changed", changed_columns=",".join(changed))
+
+
 def odds_capture_funnel(data_dir, **options):
     matches = {match["match_url"]: match for match in classify_odds_records(data_dir, **options)}
     links = grouped(collect_match_links(data_dir), season_of)

@@ -24,6 +24,7 @@ QUERIES = catalog.queries()
 OPEN_COLUMNS = {"decode_payloads": ["reason"]}
 SPLITTING_QUERIES = [
     "bookmaker_margins",
+    "build_repaired_matches",
     "club_form",
     "club_pools",
     "favourite_streaks",
