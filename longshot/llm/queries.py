@@ -1,10 +1,13 @@
 """Each corpus operator applied to its whole table in a data folder, with production settings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longshot.llm import (
     bpe,
+    credentials,
     decontamination,
     fertility,
     language,
@@ -87,8 +90,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contamination(docs, benchmark).drop("digest")
 
 
-def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's identifiers, counted by kind, and all spans that sanitising hides."""
+def _span_digests(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
+    """The count of each base kind, a checksum of those spans, and all spans as text."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -97,14 +100,25 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(each, ",")
 
-    return sanitisation.personal_data(table(spark, data_dir, "documents")).select(
+    return found.select(
         "doc_id",
-        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
-        F.sha2(listed(of_kind(*KINDS)), 256).alias("base_sha256"),
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kind(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers, counted by kind, and all spans that sanitising hides."""
+    return _span_digests(sanitisation.personal_data(table(spark, data_dir, "documents")), KINDS)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's plain secrets, counted by kind, and the spans of all its credentials."""
+    found = credentials.find_secrets(table(spark, data_dir, "documents"))
+    return _span_digests(found, [kind.name for kind in credentials.STRONG_KINDS])
+
+
 def histogram_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot. Equal texts lie side by side, and shards weigh the same."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
