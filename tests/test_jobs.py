@@ -405,11 +405,12 @@ def test_the_command_line_uses_the_callers_secrets(
     rekeyed, tmp_path, site_options, monkeypatch, capsys
 ):
     options = [*site_options, "--data", rekeyed.folder]
+    cli.main(["load-odds", *options])
     monkeypatch.setenv(cli.NEW_PASSWORD, NEXT_SECRET.password)
     monkeypatch.setenv(cli.NEW_SALT, NEXT_SECRET.salt)
-    for command in ("load-odds", "replay-quarantine"):
+    for command in ("replay-quarantine", "load-odds", "replay-quarantine"):
         cli.main([command, *options])
-    assert "recovered 4 payloads" in capsys.readouterr().out
+    assert "recovered 4 payloads\nrecovered 0 payloads" in capsys.readouterr().out
 
     monkeypatch.setenv(cli.SITE_PASSWORD, NEXT_SECRET.password)
     cli.main(["query", "best_prices", *options, "--output", f"{tmp_path}/prices"])
