@@ -24,23 +24,27 @@ _PROFILES = ["left_profile", "right_profile"]
 
 @dataclass(frozen=True)
 class Crowds:
-    """Each ``left`` and ``right`` name's profile, and the overlap ``in_crowds`` of two profiles."""
+    """Each ``left`` and ``right`` name's profile, and the overlap ``in_crowds`` of two profiles.
+
+    ``meetings`` has each crowded ``place`` at which two profiles meet.
+    """
 
     left: DataFrame
     right: DataFrame
     between: DataFrame
+    meetings: DataFrame
 
 
 @dataclass(frozen=True)
 class Overlaps:
-    """The pairs that meet outside crowds, with that ``overlap``, and the crowds, if any."""
+    """The pairs at each ``place`` outside crowds, with that ``overlap``, and the crowds, if any."""
 
     direct: DataFrame
     crowds: Crowds | None
 
     def including(self, *pairs: DataFrame) -> DataFrame:
         """``left``, ``right`` and the whole ``overlap`` of the direct pairs and of these too."""
-        rows = self.direct
+        rows = self.direct.drop("place")
         for more in pairs:
             rows = rows.union(more.select(*_SIDES, F.lit(0)))
         rows = rows.groupBy(*_SIDES).agg(F.sum("overlap").alias("overlap"))
@@ -60,7 +64,7 @@ def overlaps(left: DataFrame, right: DataFrame) -> Overlaps:
     crowded = materialize(busy[0].select("place").join(busy[1], "place", "semi"))
     product = F.col("left_count") * F.col("right_count")
     direct = attach(sides["left"], crowded, ["place"], "anti").join(sides["right"], "place")
-    direct = direct.select(*_SIDES, product.alias("overlap"))
+    direct = direct.select(*_SIDES, product.alias("overlap"), "place")
     if crowded.isEmpty():
         return Overlaps(direct, None)
 
@@ -69,9 +73,10 @@ def overlaps(left: DataFrame, right: DataFrame) -> Overlaps:
     )
     salted = left_counts.withColumn("salt", F.pmod(F.hash("left_profile"), F.lit(_SALTS)))
     copied = right_counts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    between = salted.join(copied, ["place", "salt"]).groupBy(*_PROFILES)
-    between = materialize(between.agg(F.sum(product).alias("in_crowds")))
-    return Overlaps(direct, Crowds(left_names, right_names, between))
+    met = salted.join(copied, ["place", "salt"])
+    between = materialize(met.groupBy(*_PROFILES).agg(F.sum(product).alias("in_crowds")))
+    meetings = met.select("place", *_PROFILES)
+    return Overlaps(direct, Crowds(left_names, right_names, between, meetings))
 
 
 def _profiles(rows: DataFrame, side: str) -> tuple[DataFrame, DataFrame]:
