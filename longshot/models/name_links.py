@@ -9,7 +9,7 @@ from longshot.functions.names import fold, jaccard, trigrams
 from longshot.ingest.fixtures import check_fixture_records, flatten_fixtures, normalize_team_names
 from longshot.models.features import learn_chance
 from longshot.operators.keyed import attach, latest_per_key, never_broadcast
-from longshot.operators.overlaps import Crowds, overlaps
+from longshot.operators.overlaps import overlaps
 from longshot.operators.reshape import with_computed
 from longshot.quality.names import MEETING, look_alikes, meetings
 from longshot.schemas import PAIRING
@@ -85,6 +85,8 @@ def _candidates(places: DataFrame, names: DataFrame) -> DataFrame:
 
     Where both sources have several names at a meeting, it cannot tell which is which. It then
     counts in full for names that also look alike, and for others by the chance of a right guess.
+    Unlike names that meet only there reach a ``schedule`` of a half at most, and are no candidates,
+    whether the meeting has two names a side or thousands.
     """
     on_site = F.col("on_site")
     in_feed, in_odds = (names.where(F.col(count) > 0) for count in ("in_fixtures", "in_odds"))
@@ -92,15 +94,16 @@ def _candidates(places: DataFrame, names: DataFrame) -> DataFrame:
     shared, alike = concurrently(
         lambda: overlaps(*sources), lambda: materialize(look_alikes(in_feed, in_odds, _LOOK_ALIKE))
     )
-    singled_out = _singled_out(shared.crowds) if shared.crowds else []
-    pairs = shared.including(alike.select(*_PAIR).toDF("left", "right"), *singled_out)
-    pairs = pairs.toDF(*_PAIR, "shared")
-
     rivals = F.least(F.count_if(on_site), F.count_if(~on_site)).alias("rivals")
     common = places.groupBy("meeting").agg(rivals).where(F.col("rivals") > 0)
     record = F.struct(F.count("*").alias("meetings"), F.avg(1 / F.col("rivals")).alias("clarity"))
     attended = attach(places, never_broadcast(common), ["meeting"], "inner")
-    records = materialize(attended.groupBy("name", on_site).agg(record.alias("record")))
+    proposed, records = concurrently(
+        lambda: materialize(_singled_out(attended).union(alike.select(*_PAIR)).distinct()),
+        lambda: materialize(attended.groupBy("name", on_site).agg(record.alias("record"))),
+    )
+    pairs = attach(shared.including(proposed), proposed, ["left", "right"], "semi")
+    pairs = pairs.toDF(*_PAIR, "shared")
     for side, own in zip(_PAIR, (~on_site, on_site)):
         own_records = records.where(own).select("name", "record").toDF(side, f"{side}_record")
         pairs = attach(pairs, own_records, [side])
@@ -114,18 +117,14 @@ def _candidates(places: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def _singled_out(crowds: Crowds) -> list[DataFrame]:
-    """Pairs from crowded meetings in which one name has a schedule there that no other has."""
-
-    def named(pairs: DataFrame, side: str, if_alone: bool) -> DataFrame:
-        names, profile = getattr(crowds, side), f"{side}_profile"
-        if if_alone:
-            sizes = names.groupBy(profile).agg(F.min(side).alias(side), F.count("*").alias("size"))
-            names = sizes.where(F.col("size") == 1)
-        return pairs.join(names, profile)
-
-    orders = (("left", "right"), ("right", "left"))
-    return [named(named(crowds.between, lone, True), other, False) for lone, other in orders]
+def _singled_out(attended: DataFrame) -> DataFrame:
+    """The pairs at meetings where one source has a single name; at most one per name there."""
+    clear = attended.where(F.col("rivals") == 1)
+    in_feed, on_site = (
+        clear.where(F.col("on_site") == is_odds).select("meeting", F.col("name").alias(side))
+        for side, is_odds in (("left", False), ("right", True))
+    )
+    return attach(in_feed, never_broadcast(on_site), ["meeting"], "inner").drop("meeting")
 
 
 def _labelled(pairs: DataFrame, names: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from random import Random
+from uuid import uuid4
 
 import numpy as np
 import pytest
@@ -258,6 +259,20 @@ def test_two_rare_names_at_a_crowded_meeting_are_linked(dataset, monkeypatch, fe
     ]
 
 
+def test_candidates_follow_one_rule_however_many_names_meet(spark):
+    sizes = [(1, 1), (1, 16), (17, 1), (2, 2), (16, 16), (17, 17)]
+    places = [
+        (meeting, bool(on_site), uuid4().hex)
+        for meeting, both in enumerate(sizes)
+        for on_site, size in enumerate(both)
+        for _ in range(size)
+    ]
+    rows = spark.createDataFrame(places, "meeting long, on_site boolean, name string")
+    names = rows.selectExpr("name", "int(on_site) in_odds", "int(not on_site) in_fixtures")
+    found = name_links._candidates(rows, names).join(rows, F.col("name") == F.col("odds_name"))
+    assert tuples_of(found.groupBy("meeting").count()) == [(0, 1), (1, 16), (2, 17)]
+
+
 def test_learned_links_extend_the_known_aliases(spark, data_dir):
     links = tuples_of(queries.learn_team_name_links(spark, data_dir), "alias", "team")
     assert len(dict(links)) == len(links)
