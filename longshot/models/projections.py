@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from longshot.functions.labels import round_number, round_stage
@@ -15,7 +15,18 @@ from longshot.session import materialize, rows_per_task
 _STAGE = ["league", "stage"]
 _CLUB = [*_STAGE, "club"]
 _FINISHES = "league string, stage string, club string, firsts long, lasts long"
-_DRAWS_AT_ONCE = 2**20
+_DRAWS_AT_ONCE, _DRAWS_PER_TASK = 2**15, 2**25
+# How the runs of a large stage, and the fixtures of each of its clubs, are split among tasks.
+_RUNS_PER_BLOCK, _SALTS = 250, 4
+# Spark's seed for XXH64, and the five primes of that hash.
+_HASH_SEED = 42
+_PRIMES = (
+    0x9E3779B185EBCA87,
+    0xC2B2AE3D27D4EB4F,
+    0x165667B19E3779F9,
+    0x85EBCA77C2B2AE63,
+    0x27D4EB2F165667C5,
+)
 
 
 def project_season(fixtures: DataFrame, season: str, runs: int = 20_000) -> DataFrame:
@@ -24,7 +35,7 @@ def project_season(fixtures: DataFrame, season: str, runs: int = 20_000) -> Data
     An outcome's chance is proportional to one more than its count in the home club's home results
     and the away club's away results. Level clubs finish in random order. ``first_chance`` and
     ``last_chance`` have a standard error of at most ``0.5 / sqrt(runs)``, and all draws come from
-    hashes, so a repeated task repeats its results.
+    hashes of fixture and run, so the results do not depend on how the work is split.
     """
     label = F.col("round")
     matches = fixtures.where(
@@ -47,9 +58,9 @@ def project_season(fixtures: DataFrame, season: str, runs: int = 20_000) -> Data
     finishes = _simulate_in_tasks(small, runs)
     if large is not None:
         finishes = finishes.union(_simulate_on_cluster(large, runs))
-    chances = {f"{place}_chance": F.col(f"{place}s") / runs for place in ("first", "last")}
-    placed = clubs.join(finishes, _CLUB, "left").fillna(0, ["firsts", "lasts"])
-    return placed.withColumns(chances).drop("firsts", "lasts")
+    chances = {f"{place}_chance": F.sum(f"{place}s") / runs for place in ("first", "last")}
+    shares = finishes.groupBy(*_CLUB).agg(*(share.alias(name) for name, share in chances.items()))
+    return clubs.join(shares, _CLUB, "left").fillna(0, list(chances))
 
 
 def _entries(matches: DataFrame) -> DataFrame:
@@ -75,52 +86,80 @@ def _entries(matches: DataFrame) -> DataFrame:
     return entries.fillna(0, ["points", "win", "draw"])
 
 
+def _hashed(seeds: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """The 53 high bits of Spark's ``xxhash64(seed, run)`` of two longs, for each seed and run."""
+
+    def rotated(bits: np.ndarray, by: int) -> np.ndarray:
+        return bits << by | bits >> (64 - by)
+
+    def absorbed(state: np.ndarray, values: np.ndarray) -> np.ndarray:
+        lanes = rotated(values.view(np.uint64) * _PRIMES[1], 31) * _PRIMES[0]
+        state = rotated((state + _PRIMES[4] + 8) ^ lanes, 27) * _PRIMES[0] + _PRIMES[3]
+        state = (state ^ state >> 33) * _PRIMES[1]
+        state = (state ^ state >> 29) * _PRIMES[2]
+        return state ^ state >> 32
+
+    return absorbed(absorbed(np.array([_HASH_SEED], np.uint64), seeds)[:, None], runs) >> 11
+
+
+def _spread(entries: DataFrame, blocks: Column, *keys: str) -> DataFrame:
+    """Each row once for every ``block`` of runs, dealt out by block and ``keys``."""
+    copied = entries.withColumn("blocks", blocks).withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    )
+    # The rows are few and the work on them is much, so their size must not choose the tasks.
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return copied.withColumn("seed", F.xxhash64(*_CLUB)).repartition(tasks, "block", *keys)
+
+
 def _simulate_in_tasks(entries: DataFrame, runs: int) -> DataFrame:
-    """How often each club finishes first and last, a stage at a time."""
+    """How often each club finishes first and last, a stage and a block of runs at a time."""
 
     def simulate(stage: pa.Table) -> pa.Table:
-        clubs = stage.filter(stage["ticket"].is_null()).sort_by("club")
-        sides = stage.drop_null().sort_by([("ticket", "ascending"), ("side", "descending")])
-        club_of = np.searchsorted(clubs["club"].to_numpy(), sides["club"].to_numpy())
-        win, draw = (sides[name].to_numpy()[::2] for name in ("win", "draw"))
-        dice = np.random.default_rng(sides["ticket"].to_numpy()[:1].view(np.uint64))
-        firsts, lasts = np.zeros((2, len(clubs)), np.int64)
+        stage = stage.sort_by("club")
+        win, draw, points, seeds, tickets = (
+            stage[name].fill_null(0).to_numpy()
+            for name in ("win", "draw", "points", "seed", "ticket")
+        )
+        starts = np.flatnonzero(np.append(True, seeds[1:] != seeds[:-1]))
+        own_runs = np.arange(stage["block"][0].as_py(), runs, stage["blocks"][0].as_py())
+        firsts, lasts = np.zeros((2, len(starts)), np.int64)
+        is_home = (stage["side"].to_numpy() == "home")[:, None]
         step = max(1, _DRAWS_AT_ONCE // len(stage))
-        for count in np.diff([*range(0, runs, step), runs]):
-            luck = dice.random((count, len(win)))
-            won, lost = luck < win, luck >= win + draw
-            # A random fraction of a point orders level clubs.
-            totals = clubs["points"].to_numpy() + dice.random((count, len(clubs))) / 2
-            for at, gained in enumerate((1 + 2 * won - lost, 1 + 2 * lost - won)):
-                cells = np.arange(count)[:, None] * len(clubs) + club_of[at::2]
-                totals += np.bincount(cells.ravel(), gained.ravel(), totals.size).reshape(count, -1)
-            firsts += np.bincount(totals.argmax(axis=1), minlength=len(clubs))
-            lasts += np.bincount(totals.argmin(axis=1), minlength=len(clubs))
+        for some in np.split(own_runs, range(step, len(own_runs), step)):
+            luck = _hashed(tickets, some) / 2.0**53
+            luck = np.where(is_home, luck, 1 - luck)
+            gained = 2 * (luck < win[:, None]) + (luck < (win + draw)[:, None]) + points[:, None]
+            totals = np.add.reduceat(gained, starts) + _hashed(seeds[starts], some) / 2.0**54
+            firsts += np.bincount(totals.argmax(axis=0), minlength=len(starts))
+            lasts += np.bincount(totals.argmin(axis=0), minlength=len(starts))
+        clubs = stage.take(starts)
         return pa.table({name: clubs[name] for name in _CLUB} | {"firsts": firsts, "lasts": lasts})
 
-    # The rows are few and the work on them is much, so their size must not choose the tasks.
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return entries.repartition(tasks, *_STAGE).groupBy(*_STAGE).applyInArrow(simulate, _FINISHES)
+    blocks = F.ceil(F.count("*").over(Window.partitionBy(*_STAGE)) * runs / _DRAWS_PER_TASK)
+    spread = _spread(entries, blocks, *_STAGE)
+    return spread.groupBy("block", *_STAGE).applyInArrow(simulate, _FINISHES)
 
 
 def _simulate_on_cluster(entries: DataFrame, runs: int) -> DataFrame:
-    """The same for stages of any size. Both clubs of a fixture hash the same luck for it."""
+    """The very same draws and counts, for stages too large to be gathered in a task."""
 
-    def uniform(*seeds: str) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(*seeds, "run"), 11) / 2.0**53
+    def uniform(seed: str) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(seed, F.col("run").cast("long")), 11) / 2.0**53
 
     luck = F.when(F.col("side") == "home", uniform("ticket")).otherwise(1 - uniform("ticket"))
     gained = F.when(luck < F.col("win"), 3).when(luck < F.col("win") + F.col("draw"), 1)
-    standing = F.struct("total", uniform(*_CLUB))
+    # A random fraction of a point orders level clubs.
+    standing = F.col("total") + uniform("seed") / 2
     ends = stack(club=[F.col("first"), F.col("last")], firsts=[1, 0], lasts=[0, 1])
+    salted = entries.withColumn("salt", F.pmod("ticket", F.lit(_SALTS)))
     return (
-        entries.sortWithinPartitions(*_CLUB)
-        .withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(runs))))
-        .groupBy("run", *_CLUB)
+        _spread(salted, F.lit(-(-runs // _RUNS_PER_BLOCK)), *_CLUB, "salt")
+        .sortWithinPartitions("block", *_CLUB)
+        .withColumn("run", F.explode(F.sequence("block", F.lit(runs - 1), "blocks")))
+        .groupBy("run", "seed", *_CLUB)
         .agg(F.sum(F.col("points") + gained.otherwise(0)).alias("total"))
         .groupBy("run", *_STAGE)
         .agg(F.max_by("club", standing).alias("first"), F.min_by("club", standing).alias("last"))
         .select(*_STAGE, ends)
-        .groupBy(*_CLUB)
-        .sum("firsts", "lasts")
     )

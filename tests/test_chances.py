@@ -13,6 +13,7 @@ from longshot.models import queries
 from longshot.models.projections import project_season
 from longshot.operators.tails import tail_chances
 from longshot.session import ROWS_PER_TASK, settings_changed
+from longshot.sources.dataset import Dataset
 from tests.support.by_hand import grouped
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import defined_rows, fixture
@@ -98,6 +99,16 @@ def test_simulated_places_are_near_the_enumerated_ones(spark, dataset, rows_per_
         assert [chance == 0 for chance in ours[5:]] == [chance == 0 for chance in theirs[5:]]
 
 
+def test_chances_do_not_depend_on_how_the_work_is_split(spark, small_dir, monkeypatch):
+    fixtures = Dataset(spark, small_dir).fixtures
+    whole = rows_of(project_season(fixtures, "2025-2026", runs=600))
+    assert any(0 < row["first_chance"] < 1 for row in whole)
+    monkeypatch.setattr("longshot.models.projections._DRAWS_PER_TASK", 5000)
+    for rows_per_task in ("100000", "4"):
+        with settings_changed(spark, {ROWS_PER_TASK: rows_per_task}):
+            assert_same_rows(project_season(fixtures, "2025-2026", runs=600), whole)
+
+
 def test_projections_start_from_the_standings_and_add_up(spark, data_dir):
     found = queries.simulate_season_outcomes(spark, data_dir)
     standings = sorted(defined_rows(data_dir, "league_standings"), key=lambda row: row["round"])
