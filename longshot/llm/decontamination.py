@@ -1,12 +1,15 @@
 """Finding benchmark items in training documents, also where they were edited: seed and align.
 
-Texts are compared as terms, so case, punctuation and spacing do not matter. The rarer n-grams of
-every part of an item are its *seeds*. A document that holds one is joined to the item, and the
-passage around the seed is aligned with the item by Smith-Waterman, which tolerates changed, added
-and dropped words.
+Texts are compared as terms, so case, punctuation and spacing do not matter. An item's *seeds* are
+its rarer trigrams, which may skip one word. A passage that holds enough of them is aligned with the
+item by Smith-Waterman, which tolerates changed, added and dropped words.
 
-The corpus is scanned twice, for term counts and for seeds. Only Bloom filters are broadcast, and
-only documents that pass one are shuffled, so the benchmark may have any size.
+A leak needs a known weight of matching words. So an item's commonest words, up to less than that
+weight, need no seeds, and a phrase that many items and documents share joins none of them.
+
+The corpus is scanned for trigram counts, for seeds and for the passages to align. Only Bloom
+filters are broadcast, and only texts with such a passage are shuffled, so the benchmark may have
+any size.
 """
 
 from collections.abc import Iterator
@@ -14,60 +17,71 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from longshot.llm.arrays import Ragged, offsets_of, ranges
+from longshot.functions.numbers import array_total
+from longshot.llm.arrays import GOLDEN, Ragged, offsets_of
 from longshot.llm.bloom import BloomFilter
 from longshot.llm.documents import IDENTITY, identified, valid_text, without
 from longshot.llm.tasks import PerWorker, map_blocks
-from longshot.llm.texts import Terms, ngram_hashes, runs
+from longshot.llm.texts import Terms, ngram_hashes
 from longshot.operators.keyed import attach
 from longshot.session import save_step
 
 MATCH, MISMATCH, GAP = 2, -1, -1
-# Stands for a word that an item shares with many. It pairs with any word and scores nothing.
+# Stands for a word that is left out of account. It pairs with any word and scores nothing.
 BLANK = -1
+# The weight of a word that no other item shares.
+WORD = 1000
+
+# Where the words of a trigram stand. All shapes hash alike, so one edit within it goes unnoticed.
+_SHAPES = np.array([[0, 1, 2], [0, 1, 3], [0, 2, 3]])
+# Seeds cover this much more than they must, so that a single chance trigram is not aligned; but
+# not with words that are this many times commoner than the rest.
+_MARGIN, _MARGIN_COST = 4 * WORD, 16
+_UNIT = ("terms", "whole", "weights")
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    """What makes a seed, and what makes a leak.
-
-    An n-gram of ``seed_words`` is rare if its words, at their frequencies in the corpus, carry
-    ``min_seed_bits`` of information and at most ``max_sharing`` items hold it. An item that has
-    leaked very often makes its own words common, so the rarest n-gram of any ``sure_words`` in a
-    row is a seed too, and so are all n-grams of an item that has no rare one.
+    """What makes a leak.
 
-    ``min_words`` or more in a row that over ``max_sharing`` items hold are not an item's own,
-    unless it has under ``min_own_grams`` other n-grams. Up to ``max_template_words`` they are a
-    template, such as an instruction, and no leak. A longer *passage* is an item of its own.
+    A word in a run of ``min_words`` that ``n`` items hold weighs ``1 / (1 + ln n)``. An instruction
+    thus counts for little, while a long passage with many questions still adds up.
 
     An alignment is a leak if it is worth ``min_similarity`` of a verbatim copy. It has to be worth
-    ``min_words`` verbatim words, or all of a shorter item, and ``enough_words`` always suffice.
-    Similarity is that of the item's own words; shared words only help to reach ``min_words``.
+    ``min_words`` unshared words, or all of a lighter item, and ``enough_words`` always suffice.
     """
 
-    seed_words: int = 3
-    min_seed_bits: float = 26.0
-    max_sharing: int = 8
-    sure_words: int = 4
-    min_own_grams: int = 3
     min_similarity: float = 0.5
     min_words: int = 8
     enough_words: int = 16
-    max_template_words: int = 20
 
+    def needed(self, weight: int) -> int:
+        """The weight of verbatim words that makes a leak of an item of that whole ``weight``."""
+        wanted = max(self.min_similarity * weight, self.min_words * WORD)
+        return int(min(wanted, weight, self.enough_words * WORD))
+
+
+def word_weights(holders: np.ndarray) -> np.ndarray:
+    """What words weigh that so many items hold."""
+    return np.rint(WORD / (1 + np.log(holders))).astype(np.int64)
 
-def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The best local score, and how much of both sequences its first alignment has used up."""
-    ramp = GAP * np.arange(len(passage) + 1)
+
+def _best_end(item: np.ndarray, passage: np.ndarray, weights: np.ndarray) -> tuple[int, int, int]:
+    """The best local score, and how much of both sequences its first alignment has used up.
+
+    Each step is scaled by the weight of its item word, and an added word by that of the one before.
+    """
+    ramp, lightest = GAP * np.arange(len(passage) + 1), min(weights[weights > 0], default=1)
     scores, best = np.zeros(len(passage) + 1, np.int64), (0, 0, 0)
-    for used, term in enumerate(item, 1):
-        paired = scores[:-1] + (term != BLANK) * np.where(passage == term, MATCH, MISMATCH)
-        scores[1:] = np.maximum(np.maximum(paired, scores[1:] + GAP), 0)
+    for used, (term, weight) in enumerate(zip(item.tolist(), weights.tolist()), 1):
+        paired = scores[:-1] + np.where(passage == term, weight * MATCH, weight * MISMATCH)
+        scores[1:] = np.maximum(np.maximum(paired, scores[1:] + weight * GAP), 0)
         # With a linear penalty, gaps along the row are a running maximum.
-        scores = np.maximum.accumulate(scores - ramp) + ramp
+        gaps = ramp * (weight or lightest)
+        scores = np.maximum.accumulate(scores - gaps) + gaps
         if scores[end := scores.argmax()] > best[0]:
             best = (int(scores[end]), used, int(end))
     return best
@@ -75,44 +89,50 @@ def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The score of the best local alignment, and its start and end in ``passage``."""
-    score, item_end, end = _best_end(item, passage)
-    _, _, length = _best_end(item[:item_end][::-1], passage[:end][::-1])
+    counted = (item != BLANK).astype(np.int64)
+    score, item_end, end = _best_end(item, passage, counted)
+    _, _, length = _best_end(item[:item_end][::-1], passage[:end][::-1], counted[:item_end][::-1])
     return score, end - length, end
 
 
-def _parts(
-    item: np.ndarray, holders: np.ndarray, rules: LeakRules
-) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-    """An item and each passage that it shares: blanked, whole, and whether it is a passage.
+def _trigrams(rows: Ragged, wanted: BloomFilter | None = None) -> tuple[Ragged, np.ndarray]:
+    """Each row's trigrams, all or those that may be ``wanted``, and their three places in it."""
+    words, hashes, places = rows.values.view(np.uint64), [], []
+    for shape in _SHAPES:
+        first, second, third = (words[at:][: max(len(words) - shape[2], 0)] for at in shape)
+        grams = ((first * GOLDEN + second) * GOLDEN + third).view(np.int64)
+        starts = np.flatnonzero(wanted.may_contain(grams)) if wanted else np.arange(len(grams))
+        hashes.append(grams[starts])
+        places.append(starts[:, None] + shape)
+    hashes, places = np.concatenate(hashes), np.concatenate(places)
+    owners = np.searchsorted(rows.offsets, places[:, 0], "right") - 1
+    kept = np.flatnonzero(places[:, 2] < rows.offsets[owners + 1])
+    kept = kept[np.argsort(owners[kept], kind="stable")]
+    offsets = offsets_of(np.bincount(owners[kept], minlength=len(rows)))
+    return Ragged(hashes[kept], offsets), places[kept] - rows.offsets[owners[kept], None]
+
 
-    ``holders`` counts the items that hold each run of ``min_words``. Within a passage, what
-    ``max_sharing`` further items hold is shared in its turn.
+def _parts(item: np.ndarray, holders: np.ndarray, rules: LeakRules) -> Iterator[tuple]:
+    """An item, and what ever more items share of it, for as long as that could be a leak alone.
+
+    Gives each part's ``_UNIT`` columns, the weight that it needs, and whether it is such a passage.
     """
-    waiting = [(item, holders, False)]
-    while waiting:
-        whole, holders, is_passage = waiting.pop()
-        is_shared = holders >= (holders.min() if is_passage else 1) + rules.max_sharing
-        own, passages = np.ones(len(whole), bool), []
-        for first, end in zip(*runs(is_shared, offsets_of([len(holders)]))[:2]):
-            words = slice(first, end + rules.min_words - 1)
-            own[words] = False
-            if len(whole[words]) > rules.max_template_words:
-                passages.append((whole[words], holders[first:end], True))
-
-        firsts, ends, _ = runs(own, offsets_of([len(own)]))
-        n_grams = np.maximum(ends - firsts - rules.seed_words + 1, 0).sum()
-        if n_grams >= rules.min_own_grams or (is_passage and own.any()):
-            yield np.where(own, whole, BLANK), whole, is_passage
-            waiting += passages
-        else:
-            yield whole, whole, is_passage
+    weights = word_weights(holders)
+    needed = rules.needed(weights.sum())
+    for depth, level in enumerate(np.unique(holders)):
+        shown = holders >= level
+        if weights[shown].sum() < needed:
+            return
+        span = slice(shown.argmax(), len(shown) - shown[::-1].argmax())
+        own, whole = (np.where(kept, item, BLANK)[span] for kept in (holders == level, shown))
+        yield own, whole, (weights * shown)[span], needed, depth > 0
 
 
 def _items(benchmark: DataFrame, reader: PerWorker, rules: LeakRules) -> DataFrame:
-    """Each distinct ``item`` or shared passage, with its least ``item_id``.
+    """Each distinct ``item`` or shared passage, with its least ``item_id`` and the ``needed``.
 
-    ``terms`` has blanks for shared words and ``whole`` has none. ``grams`` without a word of the
-    item's own are null.
+    ``whole`` has its words, with their ``weights``. In ``terms``, those that yet more items share
+    are blank. A passage is thus aligned once, however many items hold it.
     """
 
     def read(block: pa.RecordBatch) -> dict:
@@ -123,153 +143,188 @@ def _items(benchmark: DataFrame, reader: PerWorker, rules: LeakRules) -> DataFra
         given, at, n_items = (Ragged.of_lists(block[name]) for name in ("terms", "at", "n_items"))
         parts = []
         for row in range(len(block)):
-            holders = np.ones(max(len(given[row]) - rules.min_words + 1, 0), np.int64)
-            holders[at[row]] = n_items[row]
+            holders = np.ones(len(given[row]), np.int64)
+            for step in range(rules.min_words):
+                np.maximum.at(holders, at[row] + step, n_items[row])
             parts += [(row, *part) for part in _parts(given[row], holders, rules)]
-        rows, terms, whole, is_passage = zip(*parts)
-        terms, whole = Ragged.of_rows(terms, np.int64), Ragged.of_rows(whole, np.int64)
-        grams = ngram_hashes(whole, rules.seed_words)
-        starts, n_own = ranges(terms.offsets[:-1], grams.lengths), offsets_of(terms.values != BLANK)
-        is_blank = n_own[starts + rules.seed_words] == n_own[starts]
+        rows, *lists, needed, is_passage = zip(*parts)
         return {
+            **{name: Ragged.of_rows(each, np.int64).to_lists() for name, each in zip(_UNIT, lists)},
             "item_id": block["item_id"].take(pa.array(rows)),
+            "needed": pa.array(needed),
             "is_passage": pa.array(is_passage),
-            "terms": terms.to_lists(),
-            "whole": whole.to_lists(),
-            "grams": Ragged(pa.array(grams.values, mask=is_blank), grams.offsets).to_lists(),
         }
 
     texts = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"))
     items = map_blocks(texts, read, "item_id long, terms array<long>, runs array<long>")
+    items = items.where(F.size("terms") >= _SHAPES.shape[1])
     items = items.groupBy("terms", "runs").agg(F.min("item_id").alias("item_id"))
     items = save_step(items.withColumn("item", F.xxhash64("terms")))
 
     places = items.select("item", F.posexplode("runs").alias("at", "run"))
     sharing = places.groupBy("run").agg(F.count_distinct("item").alias("n_items"))
-    shared = attach(places, sharing.where(F.col("n_items") > rules.max_sharing), ["run"], "inner")
+    shared = attach(places, sharing.where(F.col("n_items") > 1), ["run"], "inner")
     shared = shared.groupBy("item").agg(F.collect_list(F.struct("at", "n_items")).alias("shared"))
     items = items.join(shared, "item", "left")
+    lists = ", ".join(f"{name} array<long>" for name in _UNIT)
     parts = map_blocks(
         items.select("item_id", "terms", "shared.at", "shared.n_items"),
         divided,
-        "item_id long, is_passage boolean, terms array<long>, whole array<long>, grams array<long>",
-    )
-    parts = parts.groupBy("terms", "whole", "grams").agg(
-        *(F.min(name).alias(name) for name in ("item_id", "is_passage"))
+        f"{lists}, item_id long, needed long, is_passage boolean",
     )
-    return save_step(parts.withColumn("item", F.xxhash64("terms", "whole")))
+    least = (F.min(name).alias(name) for name in ("item_id", "needed", "is_passage"))
+    return save_step(parts.groupBy(*_UNIT).agg(*least).withColumn("item", F.xxhash64(*_UNIT)))
+
+
+def _trigram_costs(rows: DataFrame, items: DataFrame, reader: PerWorker) -> DataFrame:
+    """Per ``item``, the ``grams`` that the corpus holds, with the rows that each would join."""
 
+    def listed(block: pa.RecordBatch) -> dict:
+        grams, places = _trigrams(Ragged.of_lists(block["whole"]))
+        covered = Ragged(places.ravel(), np.arange(len(places) + 1) * places.shape[1]).to_lists()
+        return {"item": block["item"].take(grams.owners), "gram": grams.values, "places": covered}
 
-def _term_bits(rows: DataFrame, items: DataFrame, reader: PerWorker) -> DataFrame:
-    """The information, in ``bits``, of each ``term`` that both the items and the corpus hold."""
-    wanted = BloomFilter(items.select(F.explode("whole")))
+    columns = "item long, gram long, places array<long>"
+    grams = save_step(map_blocks(items.select("item", "whole"), listed, columns))
+    wanted = BloomFilter(grams.select("gram"))
 
     def counted(block: pa.RecordBatch) -> dict:
-        terms = reader.get().hashes(block["text"]).values
-        found, counts = np.unique(terms[wanted.may_contain(terms)], return_counts=True)
-        all_terms = pa.concat_arrays([pa.array(found), pa.nulls(1, pa.int64())])
-        return {"term": all_terms, "count": np.append(counts, len(terms))}
-
-    partial = map_blocks(rows.select("text"), counted, "term long, count long")
-    counts = save_step(partial.groupBy("term").agg(F.sum("count").alias("count")))
-    total = counts.agg(F.max("count")).first()[0] or 1
-    return counts.select("term", F.log2(total / F.col("count")).alias("bits"))
-
-
-def _seeds(items: DataFrame, bits: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each seed ``gram`` with its ``item`` and that item's ``length``."""
-    pairs = F.posexplode(F.arrays_zip(F.col("whole").alias("term"), F.col("grams").alias("gram")))
-    places = items.select("item", F.size("terms").alias("length"), pairs.alias("in_item", "pair"))
-    places = places.select("item", "length", "in_item", "pair.*")
-    sharing = places.groupBy("gram").agg(F.count_distinct("item").alias("n_items"))
-
-    # A term that the corpus lacks makes its n-grams useless as seeds.
-    in_order = Window.partitionBy("item").orderBy("in_item")
-    ahead = in_order.rowsBetween(0, rules.seed_words - 1)
-    gram_bits = F.sum(F.coalesce("bits", F.lit(-np.inf))).over(ahead)
-    grams = attach(attach(places, bits, ["term"]), sharing, ["gram"]).withColumn("bits", gram_bits)
-    is_usable = F.isnotnull("gram") & (F.col("bits") >= 0)
-    is_rare = (F.col("bits") >= rules.min_seed_bits) & (F.col("n_items") <= rules.max_sharing)
-
-    # Each stretch names its rarest n-gram, and each n-gram asks the stretches that hold it.
-    further = max(rules.sure_words - rules.seed_words, 0)
-    rank = F.when(is_usable, F.struct("n_items", -F.col("bits"), "in_item"))
-    rarest = F.min(rank).over(in_order.rowsBetween(0, further))["in_item"]
-    starts_stretch = F.col("in_item") + rules.sure_words <= F.col("length")
-    grams = grams.withColumn("rarest", F.when(starts_stretch, rarest))
-    named = F.collect_list("rarest").over(in_order.rowsBetween(-further, 0))
-    has_rare = F.bool_or(is_usable & is_rare).over(Window.partitionBy("item"))
-    is_seed = is_usable & (is_rare | F.array_contains(named, F.col("in_item")) | ~has_rare)
-    seeds = grams.withColumn("is_seed", is_seed).where("is_seed")
-    return save_step(seeds.select("gram", "item", "length").distinct())
-
-
-def _suspects(rows: DataFrame, seeds: DataFrame, reader: PerWorker, seed_words: int) -> DataFrame:
-    """The ``words`` of each distinct text that may hold a seed, with those ``gram`` and ``at``."""
+        found, _ = _trigrams(reader.get().hashes(block["text"]), wanted)
+        return dict(zip(("gram", "count"), np.unique(found.values, return_counts=True)))
+
+    counts = map_blocks(rows.select("text"), counted, "gram long, count long")
+    both = counts.unionByName(grams.select("gram", "item"), allowMissingColumns=True)
+    costs = both.groupBy("gram").agg((1.0 * F.sum("count") * F.count("item")).alias("cost"))
+    priced = attach(grams, costs.where(F.col("cost") > 0), ["gram"], "inner").groupBy("item")
+    return save_step(priced.agg(F.collect_list(F.struct("gram", "places", "cost")).alias("grams")))
+
+
+def _seeded_weights(weights: np.ndarray, costs: np.ndarray, target: int) -> np.ndarray:
+    """``weights`` with 0 for the costliest words, which together weigh less than ``target``."""
+    order = np.flatnonzero(weights)
+    order = order[np.argsort(-costs[order], kind="stable")]
+    so_far = np.cumsum(weights[order])
+    unavoidable = costs[order[np.searchsorted(so_far, target)]]
+    is_spared = (so_far <= target - _MARGIN) | (costs[order] > _MARGIN_COST * (unavoidable + 1))
+    seeded = weights.copy()
+    seeded[order[is_spared]] = 0
+    return seeded
+
+
+def _seeds(items: DataFrame, costs: DataFrame, rules: LeakRules, share: float) -> DataFrame:
+    """Each seed ``gram`` of an ``item``, with the seeded words that it ``covers``.
+
+    Seeds have to cover the ``rest`` for a passage to reach that ``share`` of a leak.
+    """
+
+    def chosen(block: pa.RecordBatch) -> dict:
+        terms, weights, places, costs = (
+            Ragged.of_lists(block[name]) for name in ("terms", "weights", "places", "cost")
+        )
+        seeded, rests = [], []
+        for row, target in enumerate(block["needed"].to_pylist()):
+            counted, own = weights[row], weights[row] * (terms[row] != BLANK)
+            # A passage that is a leak alone has its own seeds; the item needs its own words.
+            if (counted - own).sum() >= target:
+                counted, target = own, min(target, rules.min_similarity * own.sum(), own.sum())
+            word_costs = np.zeros(len(counted))
+            np.maximum.at(word_costs, places[row], np.repeat(costs[row], _SHAPES.shape[1]))
+            seeded.append(_seeded_weights(counted, word_costs, int(share * target)))
+            rests.append(int(share * target) - (counted - seeded[-1]).sum())
+        return {"seeded": Ragged.of_rows(seeded, np.int64).to_lists(), "rest": pa.array(rests)}
+
+    def covered(place: Column) -> Column:
+        return F.struct(place.alias("place"), F.get("seeded", place).alias("weight"))
+
+    priced = items.join(costs, "item").withColumn("places", F.flatten("grams.places"))
+    priced = priced.select("item", "terms", "weights", "needed", "places", "grams.cost")
+    decided = map_blocks(priced, chosen, "item long, seeded array<long>, rest long")
+    each = decided.join(costs, "item").select("item", "seeded", "rest", F.inline("grams"))
+    covers = F.filter(F.transform("places", covered), lambda word: word["weight"] > 0)
+    seeds = each.withColumns({"length": F.size("seeded"), "covers": covers})
+    useful = seeds.where(F.size("covers") > 0)
+    return save_step(useful.select("gram", "item", "length", "rest", "covers"))
+
+
+def _stretches(rows: DataFrame, seeds: DataFrame, reader: PerWorker) -> DataFrame:
+    """From which ``first`` word to which ``end`` each text is worth aligning with an ``item``."""
     wanted = BloomFilter(seeds.select("gram"))
 
     def screened(block: pa.RecordBatch) -> dict:
-        terms = reader.get().hashes(block["text"])
-        grams = ngram_hashes(terms, seed_words)
-        passed = np.flatnonzero(wanted.may_contain(grams.values))
-        hits = Ragged(grams.values[passed], np.searchsorted(passed, grams.offsets))
-        places = Ragged(passed - grams.offsets[hits.owners], hits.offsets)
-        columns = {
-            "digest": block["digest"],
-            "words": terms.to_lists(),
-            "gram": hits.to_lists(),
-            "at": places.to_lists(),
-        }
-        return {name: column.filter(hits.lengths > 0) for name, column in columns.items()}
+        grams, places = _trigrams(reader.get().hashes(block["text"]), wanted)
+        digests = block["digest"].take(grams.owners)
+        return {"digest": digests, "gram": grams.values, "at": places[:, 0]}
+
+    hits = map_blocks(rows.drop("doc_id"), screened, "digest long, gram long, at long").distinct()
+    # Windows overlap by half, so a copy of up to twice the item's length lies wholly within one.
+    reach = 2 * F.col("length")
+    windows = F.explode(F.array(*(F.floor(F.col("at") / reach) + step for step in range(2))))
+    words = F.array_distinct(F.flatten(F.collect_set("covers")))
+    clusters = (
+        attach(hits, seeds, ["gram"], "inner")
+        .withColumn("window", windows)
+        .groupBy("digest", "item", "length", "rest", "window")
+        .agg(
+            array_total(words["weight"]).alias("covered"),
+            F.greatest(F.min("at") - reach, F.lit(0)).alias("first"),
+            (F.max("at") + reach).alias("end"),
+        )
+    )
+    enough = clusters.where(F.col("covered") >= F.col("rest"))
+    return save_step(enough.select("digest", "item", "first", "end").distinct())
 
-    columns = "digest long, words array<long>, gram array<long>, at array<long>"
-    return save_step(map_blocks(rows.drop("doc_id"), screened, columns).dropDuplicates(["digest"]))
 
+def _passages(
+    rows: DataFrame, stretches: DataFrame, items: DataFrame, reader: PerWorker
+) -> DataFrame:
+    """The ``passage`` of each stretch beside its item. Copies of a text count once."""
+    wanted = BloomFilter(stretches.select("digest"))
 
-def _passages(suspects: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
-    """The ``passage`` around each cluster of an item's seeds, at most five items long."""
-    hits = suspects.select("digest", F.inline(F.arrays_zip("gram", "at"))).join(seeds, "gram")
-    length = F.col("length")
-    stretches = hits.groupBy("digest", "item", "length", F.floor(F.col("at") / length)).agg(
-        F.greatest(F.min("at") - 2 * length, F.lit(0)).alias("first"),
-        (F.max("at") + 2 * length).alias("end"),
-    )
+    def read(block: pa.RecordBatch) -> dict:
+        suspects = block.filter(wanted.may_contain(block["digest"].to_numpy()))
+        words = reader.get().hashes(suspects["text"])
+        return {"digest": suspects["digest"], "words": words.to_lists()}
+
+    texts = map_blocks(rows.drop("doc_id"), read, "digest long, words array<long>")
     passage = F.slice("words", F.col("first") + 1, F.col("end") - F.col("first"))
-    cut = stretches.join(suspects.select("digest", "words").hint("merge"), "digest")
-    cut = cut.select("digest", "item", "first", passage.alias("passage"))
-    return cut.join(items.select("item", "item_id", "is_passage", "terms", "whole"), "item")
+    cut = stretches.join(texts.dropDuplicates(["digest"]).hint("merge"), "digest")
+    passages = cut.select("digest", "item", "first", passage.alias("passage"))
+    # Aligning takes far longer than the rows' size suggests, and one text may hold any number.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return attach(passages, items, ["item"], "inner").repartition(tasks, "digest", "item", "first")
+
+
+def _is_leak(unit: list[np.ndarray], passage: np.ndarray, needed: int, is_similar: bool) -> bool:
+    """Whether the passage is worth the ``needed``, and not just by what a shared passage holds."""
+    terms, whole, weights = unit
 
+    def suffices(counted: np.ndarray) -> bool:
+        return counted.sum() >= needed and _best_end(whole, passage, counted)[0] >= MATCH * needed
 
-def _suffices(score: np.ndarray, length: np.ndarray, rules: LeakRules) -> np.ndarray:
-    wanted = np.maximum(rules.min_similarity * length, rules.min_words)
-    return score / MATCH >= np.minimum(wanted, np.minimum(length, rules.enough_words))
+    return suffices(weights) and (is_similar or not suffices(weights * (terms == BLANK)))
 
 
-def _text_alignments(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+def _text_alignments(
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules, share: float = 1.0
+) -> DataFrame:
     reader = PerWorker(docs.sparkSession, Terms)
     rows, items = identified(docs), _items(benchmark, reader, rules)
-    seeds = _seeds(items, _term_bits(rows, items, reader), rules)
-    passages = _passages(_suspects(rows, seeds, reader, rules.seed_words), seeds, items)
+    seeds = _seeds(items, _trigram_costs(rows, items, reader), rules, share)
+    passages = _passages(rows, _stretches(rows, seeds, reader), items, reader)
 
     def aligned(block: pa.RecordBatch) -> dict:
-        terms, whole, passage = (Ragged.of_lists(block[n]) for n in ("terms", "whole", "passage"))
+        *unit, passage = (Ragged.of_lists(block[name]) for name in (*_UNIT, "passage"))
+        terms, _, weights = unit
         found = [smith_waterman(terms[row], passage[row]) for row in range(len(block))]
         (score, start, end), first = np.array(found).T, block["first"].to_numpy()
-        length, whole_score = terms.where(terms.values != BLANK).lengths, score.copy()
-        for row in np.flatnonzero(length < whole.lengths):
-            whole_score[row] = _best_end(whole[row], passage[row])[0]
-
-        # The few words that a passage adds to a template are no leak by themselves.
-        is_template = np.array(block["is_passage"]) & (length <= rules.max_template_words)
-        alone = _suffices(score, length, rules) & ~is_template
-        is_similar = score / MATCH >= rules.min_similarity * length
-        return {
-            "length": length,
-            "score": score,
-            "start": first + start,
-            "end": first + end,
-            "is_leak": alone | (is_similar & _suffices(whole_score, whole.lengths, rules)),
-        }
+        length, needed = terms.where(terms.values != BLANK).lengths, block["needed"].to_numpy()
+        is_similar = score >= MATCH * rules.min_similarity * length
+        is_leak = score * WORD >= MATCH * needed
+        for row in np.flatnonzero(weights.where(weights.values != WORD).lengths):
+            own = [column[row] for column in unit]
+            is_leak[row] = _is_leak(own, passage[row], needed[row], is_similar[row])
+        placed = {"start": first + start, "end": first + end}
+        return {"length": length, "score": score, "is_leak": is_leak, **placed}
 
     columns = (
         "digest long, item long, item_id long, is_passage boolean, "
@@ -289,13 +344,16 @@ def _text_alignments(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) ->
     )
 
 
-def alignments(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The best alignment of each row and each item that shares a seed with it, leak or not.
+def alignments(
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), share: float = 0.25
+) -> DataFrame:
+    """The best alignment of each row and each item whose seeds reach that ``share`` of a leak.
 
-    Gives ``doc_id``, ``digest``, ``item_id``, ``similarity`` (1 for a verbatim copy), ``is_leak``
-    and the passage as ``start_word`` and ``end_word``. Of equal scores the earliest passage wins.
+    Gives ``doc_id``, ``digest``, ``item_id``, ``is_leak``, and for the item's own words their
+    ``similarity`` (1 for a verbatim copy), ``start_word`` and ``end_word``. Of equal scores the
+    earliest passage wins.
     """
-    found = _text_alignments(docs, benchmark, rules).drop("is_passage")
+    found = _text_alignments(docs, benchmark, rules, min(share, 1.0)).drop("is_passage")
     return identified(docs).join(found, "digest").select(*IDENTITY, *found.columns[1:])
 
 

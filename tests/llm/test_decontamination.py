@@ -1,7 +1,10 @@
 """Decontamination against a textbook alignment and planted benchmark passages."""
 
+import math
 import random
 import re
+from collections import Counter
+from itertools import starmap
 
 import numpy as np
 import pytest
@@ -25,17 +28,37 @@ from tests.llm.support import (
 SEQUENCES = st.lists(st.integers(0, 3), max_size=14)
 
 
-def textbook_score(item, passage):
+def textbook_score(item, passage, weights=None):
     above, best = [0] * (len(passage) + 1), 0
-    for ours in item:
+    for ours, weight in zip(item, weights or [1] * len(item)):
         row = [0]
         for at, theirs in enumerate(passage):
-            paired = above[at] + (MATCH if ours == theirs else MISMATCH)
-            row.append(max(0, paired, above[at + 1] + GAP, row[at] + GAP))
+            paired = above[at] + weight * (MATCH if ours == theirs else MISMATCH)
+            row.append(max(0, paired, above[at + 1] + weight * GAP, row[at] + weight * GAP))
         above, best = row, max(best, *row)
     return best
 
 
+def full_scan(texts, items):
+    """The texts that leak, by aligning every item with the whole of every text."""
+    runs = [[tuple(item[at : at + 8]) for at in range(len(item) - 7)] for item in items]
+    holders, leaking = Counter(run for own in runs for run in set(own)), set()
+    for item, own in zip(items, runs):
+        around = (own[max(at - 7, 0) : at + 1] for at in range(len(item)))
+        weights = [1 / (1 + math.log(max(map(holders.get, each)))) for each in around]
+        needed = min(max(sum(weights) / 2, 8), sum(weights), 16)
+        scores = (textbook_score(item, text, weights) for text in texts)
+        leaking |= {number for number, score in enumerate(scores) if score >= MATCH * needed}
+    return leaking
+
+
+def flagged(spark, texts, items):
+    found = decontamination.contamination(
+        documents(spark, texts), benchmark(spark, list(enumerate(items)))
+    )
+    return {row["doc_id"] for row in records(found) if row["contaminated"]}
+
+
 def benchmark(spark, rows):
     return frame(spark, rows, "item_id long, text string")
 
@@ -137,6 +160,57 @@ def test_a_copy_of_one_of_many_variants_may_be_edited_in_its_own_words(spark, le
     assert {row["doc_id"] for row in records(found) if row["item_id"] == 4} == set(range(5))
 
 
+def test_recall_against_a_full_scan_for_each_way_of_editing(spark):
+    chance = random.Random(0)
+
+    # Made-up edits: what becomes of the word at each place.
+    edits = {
+        "every third changed": lambda at, word: ["changed"] if at % 3 == 2 else [word],
+        "a quarter changed": lambda at, word: ["changed"] if chance.random() < 0.25 else [word],
+        "every third dropped": lambda at, word: [word][: at % 3],
+        "one added to two": lambda at, word: [word, "added"][: 1 + at % 2],
+        "mixed": lambda at, word: chance.choice([[word]] * 7 + [[], ["other"], [word, "more"]]),
+        "half changed": lambda at, word: [chance.choice([word, "changed"])],
+    }
+    items = [prose(f"item{n}", chance.randint(15, 50)).split() for n in range(30)]
+    items[:6] = [prose("shared", 12).split() + item for item in items[:6]]
+    copies = [sum(starmap(edit, enumerate(item)), []) for edit in edits.values() for item in items]
+    texts = [prose(n, 8).split() + copy + prose(-n, 8).split() for n, copy in enumerate(copies)]
+
+    wanted = full_scan(texts, items)
+    found = flagged(spark, list(map(" ".join, texts)), map(" ".join, items))
+    assert found <= wanted and len(wanted) > 100
+    for number, name in enumerate(edits):
+        own = {text for text in wanted if text // len(items) == number}
+        assert len(own - found) <= 0.1 * max(len(own), 10), name
+
+
+def test_a_shared_passage_counts_by_one_smooth_rule(spark):
+    sizes = [(holders, length) for holders in (1, 8, 9, 300) for length in (20, 21, 60, 120)]
+    items = [
+        f"{prose(f'shared{size}', size[1])} q{n} {prose(f'own{size}{n}', 20)}"
+        for size in sizes
+        for n in range(size[0])
+    ]
+    texts = [within(prose(f"shared{size}", size[1]), size) for size in sizes]
+    assert {sizes[number] for number in flagged(spark, texts, items)} == {
+        (holders, length) for holders, length in sizes if length / (1 + math.log(holders)) >= 16
+    }
+    weights = decontamination.word_weights(np.arange(4, 300))
+    assert 0.9 < min(weights[1:] / weights[:-1]) and max(np.diff(weights)) <= 0
+
+
+def test_a_phrase_in_every_item_and_document_brings_few_alignments(spark):
+    phrase = "which of the following is the"
+    items = [(n, f"{phrase} q{n} {prose(f'item{n}', 6 + n % 20)}") for n in range(2000)]
+    texts = [f"{prose(n, 20)} {phrase} {prose(-n, 20)}" for n in range(1, 2000)] + [items[7][1]]
+    rules = decontamination.LeakRules()
+    aligned = decontamination.alignments(documents(spark, texts), benchmark(spark, items), rules, 1)
+    pairs = bag(aligned.select("doc_id", "item_id", "is_leak"))
+    assert [pair for pair in pairs if pair[2]] == [(1999, 7, True)]
+    assert len(pairs) < len(items) + len(texts)
+
+
 def test_odd_rows_and_items(spark):
     first, second, unspaced = prose("first", 30), prose("second", 30), "天地玄黄宇宙洪荒日月盈昃辰宿列张"
     items = [(9, first), (4, first.upper()), (9, first), (7, second), (None, unspaced)]
