@@ -9,7 +9,9 @@ Entities are the identifiers of ``identifiers``. Counts cover all documents and
 task first; only hashes are shuffled or stored, never the entities themselves.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +28,7 @@ from longshot.llm.identifiers import HINT, IdentifierFinder, Span, entity_of
 from longshot.llm.tasks import PerWorker, map_blocks
 from longshot.llm.texts import Terms, span_hashes
 from longshot.operators.keyed import attach
+from longshot.operators.overlaps import Overlaps, overlaps
 from longshot.operators.reshape import column_named
 from longshot.session import save_step
 
@@ -46,6 +49,26 @@ class PrivacyRules:
     names: tuple[str, ...] = ()
 
 
+class _Scores(NamedTuple):
+    """Disclosure, from the names of columns that count documents."""
+
+    n_documents: int
+    max_disclosure: float
+
+    def _information(self, with_entity: str) -> Column:
+        # One document more than there are, so that even an entity that is in all has information.
+        return F.log((self.n_documents + 1) / F.col(with_entity))
+
+    def discloses(self, with_both: str, with_entity: str, with_form: str) -> Column:
+        information = self._information(with_entity)
+        disclosed = information + F.log(F.col(with_both) / F.col(with_form))
+        return disclosed >= self.max_disclosure * information
+
+    def reach(self, with_both: str, with_entity: str) -> Column:
+        """The logarithm of how common a term may be and still disclose the entity."""
+        return F.log(with_both) + (1 - self.max_disclosure) * self._information(with_entity)
+
+
 class _Forms(NamedTuple):
     """Where terms stand, where their first letters end, and the hashes of both."""
 
@@ -156,27 +179,46 @@ def _disclosures(
     )
     forms = per_block.groupBy("form").agg(F.sum("with_form").alias("with_form"))
     entities = _entities(mentions)
-    # One document more than there are, so that even an entity that is in all has information.
-    information = F.log((docs.count() + 1) / F.col("with_entity"))
-
-    def discloses(with_both: str) -> Column:
-        disclosed = information + F.log(F.col(with_both) / F.col("with_form"))
-        return disclosed >= rules.max_disclosure * information
-
+    scores = _Scores(docs.count(), rules.max_disclosure)
+    per_text = entities.groupBy("digest", "copies").agg(
+        F.max("with_entity").alias("commonest"), F.min("with_entity").alias("rarest")
+    )
+    texts = mentions.select("digest", "forms").dropDuplicates(["digest"]).join(per_text, "digest")
+    terms = attach(texts.withColumn("form", F.explode("forms")).drop("forms"), forms, ["form"])
     # A pair meets at most as often as its entity occurs. A term that would then still be safe for
-    # a text's commonest entity is safe for all of them, and need not be paired with each.
-    commonest = entities.groupBy("digest").agg(F.max("with_entity").alias("with_entity"))
-    texts = mentions.select("digest", "forms").dropDuplicates(["digest"]).join(commonest, "digest")
-    terms = texts.select("digest", "with_entity", F.explode("forms").alias("form"))
-    terms = attach(terms, forms, ["form"], "inner").where(discloses("with_entity"))
-    pairs = terms.drop("with_entity").join(entities, "digest").where(discloses("with_entity"))
-    pairs = save_step(pairs)
-
-    counted = pairs.groupBy("entity", "form", "with_entity", "with_form").agg(
-        F.sum("copies").alias("with_both")
+    # a text's commonest entity is safe for all of them.
+    terms = save_step(terms.where(scores.discloses("commonest", "commonest", "with_form")))
+    # A pair meets at least in the text's own copies, which settles every term of a single text.
+    is_settled = scores.discloses("copies", "rarest", "with_form")
+    unsettled = attach(terms, terms.where(~is_settled).select("form").distinct(), ["form"], "semi")
+    shared = overlaps(
+        entities.select(F.struct("with_entity", "entity"), "digest", "copies"),
+        save_step(unsettled).select(F.struct("with_form", "form"), "digest", F.lit(1)),
     )
-    risky = counted.where(discloses("with_both")).select("entity", "form")
-    return attach(pairs, risky, ["entity", "form"], "semi").select("digest", "form")
+    counted = (rows.select("place", "right.form") for rows in _disclosing_places(shared, scores))
+    return reduce(DataFrame.union, counted, terms.where(is_settled).select("digest", "form"))
+
+
+def _disclosing_places(shared: Overlaps, scores: _Scores) -> Iterator[DataFrame]:
+    """Each ``place`` at which a ``right`` term meets a ``left`` entity that it discloses.
+
+    A text with many of both, such as a directory, is a crowd. There they meet as profiles, and of
+    the entities that share a term's crowds alike, the rarest is the first to be disclosed.
+    """
+    counts, profiles = ("left.with_entity", "right.with_form"), ["left_profile", "right_profile"]
+    risky = save_step(shared.including().where(scores.discloses("overlap", *counts)))
+    yield attach(shared.direct, risky.drop("overlap"), ["left", "right"], "semi")
+    if crowds := shared.crowds:
+        profiled = attach(attach(risky, crowds.left, ["left"], "inner"), crowds.right, ["right"])
+        known = profiled.select("right", *profiles).distinct()
+        yield attach(crowds.meetings, known, profiles, "inner")
+
+        rarest = crowds.left.groupBy("left_profile").agg(F.min("left").alias("left"))
+        met = attach(crowds.meetings, attach(crowds.between, rarest, ["left_profile"]), profiles)
+        best = F.max_by(F.struct("left", "in_crowds"), scores.reach("in_crowds", counts[0]))
+        closest = met.groupBy("place", "right_profile").agg(best.alias("best"))
+        terms = attach(closest, crowds.right, ["right_profile"]).select("place", "right", "best.*")
+        yield terms.where(scores.discloses("in_crowds", *counts))
 
 
 def _terms_to_hide(mentions: DataFrame, disclosures: DataFrame) -> DataFrame:

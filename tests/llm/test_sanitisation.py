@@ -125,6 +125,19 @@ def test_hidden_terms_are_those_of_scoring_every_pair(spark, threshold):
         assert hidden == [any(discloses(word, entity) for entity in entities) for word in words]
 
 
+@pytest.mark.parametrize("few_names", [0, 1])
+def test_hidden_terms_stay_exact_whichever_texts_count_as_crowded(spark, monkeypatch, few_names):
+    monkeypatch.setattr("longshot.operators.overlaps.FEW_NAMES", few_names)
+    test_hidden_terms_are_those_of_scoring_every_pair(spark, 0.6)
+
+
+def test_directories_of_recurring_addresses_bring_no_pairs(spark):
+    entries = [f"w{n}w p{n}@mail.example" for n in range(20_000)]
+    texts = [" ".join(entries), " ".join(reversed(entries)), *entries]
+    found = sanitisation.personal_data(documents(spark, texts)).selectExpr("size(spans) n")
+    assert bag(found.groupBy("n").count()) == [(2, 20_000), (40_000, 2)]
+
+
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     texts = ["ordinol for Blorpitis", "blorpitis needs ordinol", "Blorpitis", *["ordinol"] * 3]
     docs = documents(spark, texts + ["ordinary words"] * 93)
