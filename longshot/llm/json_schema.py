@@ -1,9 +1,8 @@
 """Checking JSON values against JSON Schemas that differ from row to row, in plain SQL functions.
 
-The keywords are ``type``, ``enum``, ``const``, ``minimum``, ``maximum``, their two exclusive forms,
-``minLength``, ``maxLength``, ``minItems``, ``maxItems``, ``uniqueItems``, ``items``,
-``properties``, ``required`` and ``additionalProperties``, at any depth. Other keywords, such as
-``pattern``, ``anyOf`` and ``$ref``, constrain nothing.
+The keywords are those of ``_CHECKED``, at any depth. A ``$ref`` points into its own schema, and a
+``pattern`` is a Java regular expression. A constraint that cannot be checked is itself a breach,
+such as ``$:unchecked_if``. Annotations, ``format`` among them, constrain nothing.
 """
 
 from pyspark.sql import Column
@@ -11,14 +10,45 @@ from pyspark.sql import functions as F
 
 from longshot.functions.documents import json_number
 
+# Spark's parser takes nothing that is nested more deeply.
+_DEEPEST_JSON = 1000
 _OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
-# One cast reads all the keywords that a schema has. One of another shape is null, like one absent.
-_KEYWORDS = (
-    f"struct<type: variant, enum: {_ARRAY}, const: variant, minimum: double, maximum: double, "
-    "exclusiveMinimum: variant, exclusiveMaximum: variant, minLength: long, maxLength: long, "
-    "minItems: long, maxItems: long, uniqueItems: boolean, items: variant, "
-    f"properties: {_OBJECT}, required: array<string>, additionalProperties: variant>"
+_CHECKED = {
+    **dict.fromkeys(("type", "const", "exclusiveMinimum", "exclusiveMaximum"), "variant"),
+    **dict.fromkeys(("items", "additionalProperties", "not"), "variant"),
+    **dict.fromkeys(("enum", "prefixItems", "allOf", "anyOf", "oneOf"), _ARRAY),
+    **dict.fromkeys(("minimum", "maximum", "multipleOf"), "double"),
+    **dict.fromkeys(("minLength", "maxLength", "minItems", "maxItems"), "long"),
+    **dict.fromkeys(("minProperties", "maxProperties"), "long"),
+    **dict.fromkeys(("pattern", "$ref"), "string"),
+    "uniqueItems": "boolean",
+    "properties": _OBJECT,
+    "required": "array<string>",
+}
+# The other constraints of JSON Schema 2020-12 and of earlier drafts.
+_UNCHECKED = (
+    "$dynamicRef",
+    "$recursiveRef",
+    "additionalItems",
+    "contains",
+    "dependencies",
+    "dependentRequired",
+    "dependentSchemas",
+    "if",
+    "patternProperties",
+    "propertyNames",
+    "unevaluatedItems",
+    "unevaluatedProperties",
 )
+# One cast reads all the keywords that a schema has. One of another shape is null, like one absent.
+_TYPES = _CHECKED | dict.fromkeys(_UNCHECKED, "variant")
+_KEYWORDS = f"struct<{', '.join(f'`{name}`: {kind}' for name, kind in _TYPES.items())}>"
+
+# Within anyOf, oneOf and not, a breach only fails one option of that choice. Each check therefore
+# belongs to a trial, "<choice>/<option>", or to none.
+_NO_TRIAL = ""
+_FAULTS = "array<struct<trial: string, text: string>>"
+_CHOICES = "array<struct<id: string, keyword: string, size: int, trial: string, path: string>>"
 
 
 def json_type(value: Column) -> Column:
@@ -30,19 +60,35 @@ def json_type(value: Column) -> Column:
     return F.coalesce(named, numeric, F.when(value.isNotNull(), "null"))
 
 
-def _or_empty(array: Column) -> Column:
-    return F.coalesce(array, F.array())
+def _joined(*arrays: Column) -> Column:
+    return F.concat(*(F.coalesce(array, F.array()) for array in arrays))
 
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    fields = {
-        "path": path,
-        "value": value,
-        "kind": F.when(schema.isNotNull(), json_type(value)),
-        "schema": schema,
-        "keywords": F.try_variant_get(schema, "$", _KEYWORDS),
-    }
-    return F.struct(*(field.alias(name) for name, field in fields.items()))
+def _record(**fields: Column) -> Column:
+    return F.struct(*(F.lit(field).alias(name) for name, field in fields.items()))
+
+
+def _check(path: Column, value: Column, schema: Column, trial: Column, followed=None) -> Column:
+    """A value to hold against a schema, and the references that were ``followed`` at that value."""
+    followed = F.array().cast("array<string>") if followed is None else followed
+    return _record(path=path, value=value, schema=schema, trial=trial, followed=followed)
+
+
+def _node(check: Column, root: Column) -> Column:
+    """A check with its value's ``kind``, its schema's ``keywords`` and a reference's ``target``."""
+
+    def step(schema: Column, token: Column) -> Column:
+        key = F.replace(F.replace(token, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        element = F.get(F.try_variant_get(schema, "$", _ARRAY), key.try_cast("int"))
+        return F.coalesce(F.try_variant_get(schema, "$", _OBJECT)[key], element)
+
+    pointer = F.split(F.try_variant_get(check["schema"], '$["$ref"]', "string"), "/")
+    target = F.aggregate(F.slice(pointer, 2, F.size(pointer)), root, step)
+    return (
+        check.withField("kind", json_type(check["value"]))
+        .withField("keywords", F.try_variant_get(check["schema"], "$", _KEYWORDS))
+        .withField("target", F.when(F.get(pointer, 0) == "#", target))
+    )
 
 
 def _comparable(value: Column) -> Column:
@@ -53,19 +99,36 @@ def _comparable(value: Column) -> Column:
     return F.when(is_number, F.coalesce(whole, number.cast("string"))).otherwise(F.to_json(value))
 
 
+def _leads_on(node: Column) -> Column:
+    """Whether the node's reference has a target, and has not led back to it in a circle."""
+    is_circle = F.array_contains(node["followed"], node["keywords"]["$ref"])
+    return node["target"].isNotNull() & ~is_circle
+
+
 def _own_faults(node: Column) -> Column:
-    """What is wrong with one value, its members aside."""
+    """What is wrong with one value, its members and its subschemas aside."""
     kind, rules = node["kind"], node["keywords"]
 
     def value(as_type: str, *kinds: str) -> Column:
         return F.when(kind.isin(*kinds), F.try_variant_get(node["value"], "$", as_type))
 
-    types = rules["type"]
+    def faults(endings: Column, trial: Column | str) -> Column:
+        return F.transform(endings, lambda end: _record(trial=trial, text=F.concat(path, end)))
+
+    def holding(prefix: str, conditions: dict[str, Column]) -> Column:
+        named = (F.when(is_so, prefix + name) for name, is_so in conditions.items())
+        return F.array_compact(F.array(*named))
+
+    path, types, pattern = node["path"], rules["type"], rules["pattern"]
     types = F.coalesce(types.try_cast("array<string>"), F.array(types.try_cast("string")))
     number, text = value("double", "integer", "number"), value("string", "string")
     items, own = value(_ARRAY, "array"), _comparable(node["value"])
-    n_items = F.array_size(items)
+    keys, n_items = F.map_keys(value(_OBJECT, "object")), F.array_size(items)
     n_distinct = F.array_size(F.array_distinct(F.transform(items, _comparable)))
+    times = F.when(rules["multipleOf"] > 0, number / rules["multipleOf"])
+    # Spark would fail the job on a pattern that does not compile; this gives null for one.
+    tried = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("matches"), pattern, F.lit(""))
+    compiles = F.when(pattern.isNotNull(), tried.isNotNull())
     # Most keywords are absent. Standing on the left, their null spares the value's conversion.
     broken = {
         "not_allowed": rules.isNull() & (F.to_json(node["schema"]) == "false"),
@@ -76,51 +139,121 @@ def _own_faults(node: Column) -> Column:
         "maximum": rules["maximum"] < number,
         "exclusiveMinimum": json_number(rules["exclusiveMinimum"]) >= number,
         "exclusiveMaximum": json_number(rules["exclusiveMaximum"]) <= number,
+        "multipleOf": F.abs(times - F.rint(times)) > 1e-15 * F.abs(times),
         "minLength": rules["minLength"] > F.length(text),
         "maxLength": rules["maxLength"] < F.length(text),
+        "pattern": F.when(compiles, ~F.regexp_like(text, pattern)),
         "minItems": rules["minItems"] > n_items,
         "maxItems": rules["maxItems"] < n_items,
         "uniqueItems": F.when(rules["uniqueItems"], n_distinct < n_items),
+        "minProperties": rules["minProperties"] > F.array_size(keys),
+        "maxProperties": rules["maxProperties"] < F.array_size(keys),
     }
-    found = F.array_compact(F.array(*(F.when(is_so, f":{name}") for name, is_so in broken.items())))
-    missing = F.array_except(
-        F.array_compact(rules["required"]), F.map_keys(value(_OBJECT, "object"))
-    )
+    unchecked = {name: rules[name].isNotNull() for name in _UNCHECKED} | {
+        "pattern": ~compiles,
+        "$ref": rules["$ref"].isNotNull() & ~_leads_on(node),
+        "items": rules["items"].try_cast(_ARRAY).isNotNull(),
+    }
+    missing = F.array_except(F.array_compact(rules["required"]), keys)
     missing = F.transform(missing, lambda name: F.format_string(".%s:required", name))
-    return F.transform(F.concat(found, _or_empty(missing)), lambda end: F.concat(node["path"], end))
+    return F.concat(
+        faults(_joined(holding(":", broken), missing), node["trial"]),
+        faults(holding(":unchecked_", unchecked), _NO_TRIAL),
+    )
+
+
+def _options(node: Column) -> dict[str, Column]:
+    """The subschemas of each kind of choice; null where the node's schema has no such choice."""
+    rules = node["keywords"]
+    negated = F.when(rules["not"].isNotNull(), F.array(rules["not"]))
+    return {"anyOf": rules["anyOf"], "oneOf": rules["oneOf"], "not": negated}
 
 
-def _members(node: Column) -> Column:
-    """The members or elements of one value for which its schema has a schema."""
-    path, rules = node["path"], node["keywords"]
+def _choices(node: Column, node_id: Column) -> Column:
+    def choice(keyword: str, options: Column) -> Column:
+        own = {"id": F.concat(node_id, F.lit(keyword)), "keyword": keyword, "size": F.size(options)}
+        return F.when(options.isNotNull(), _record(**own, trial=node["trial"], path=node["path"]))
+
+    return F.array_compact(F.array(*(choice(*each) for each in _options(node).items())))
+
+
+def _further_checks(node: Column, node_id: Column) -> Column:
+    """The checks of a value's members and elements, and of the value against its subschemas."""
+    path, rules, trial = node["path"], node["keywords"], node["trial"]
 
     def member(entry: Column) -> Column:
         schema = F.coalesce(rules["properties"][entry["key"]], rules["additionalProperties"])
-        return _node(F.concat(path, F.lit("."), entry["key"]), entry["value"], schema)
+        return _check(F.concat(path, F.lit("."), entry["key"]), entry["value"], schema, trial)
 
     def element(value: Column, index: Column) -> Column:
+        schema = F.coalesce(F.get(rules["prefixItems"], index), rules["items"])
         place = F.concat(path, F.lit("["), index.cast("string"), F.lit("]"))
-        return _node(place, value, rules["items"])
+        return _check(place, value, schema, trial)
+
+    def again(schema: Column, own_trial: Column, followed: Column = node["followed"]) -> Column:
+        return _check(path, node["value"], schema, own_trial, followed)
 
-    members = F.transform(F.map_entries(F.try_variant_get(node["value"], "$", _OBJECT)), member)
-    elements = F.transform(F.try_variant_get(node["value"], "$", _ARRAY), element)
-    return F.filter(_or_empty(F.coalesce(members, elements)), lambda n: n["schema"].isNotNull())
+    def tried(keyword: str, options: Column) -> Column:
+        choice = F.concat(node_id, F.lit(keyword))
+        return F.transform(options, lambda schema, n: again(schema, F.concat_ws("/", choice, n)))
+
+    referred = again(node["target"], trial, F.array_append(node["followed"], rules["$ref"]))
+    checks = _joined(
+        F.transform(F.map_entries(F.try_variant_get(node["value"], "$", _OBJECT)), member),
+        F.transform(F.try_variant_get(node["value"], "$", _ARRAY), element),
+        F.transform(rules["allOf"], lambda schema: again(schema, trial)),
+        F.when(_leads_on(node), F.array(referred)),
+        *(tried(*each) for each in _options(node).items()),
+    )
+    return F.filter(checks, lambda check: check["schema"].isNotNull())
+
+
+def _settle(faults: Column, choice: Column) -> Column:
+    """The faults, and the choice's own if the wrong number of its options has passed."""
+    own = F.concat(choice["id"], F.lit("/"))
+    failed = F.array_distinct(F.filter(faults["trial"], lambda trial: trial.startswith(own)))
+    passed, keyword = choice["size"] - F.size(failed), choice["keyword"]
+    holds = F.when(keyword == "anyOf", passed > 0).when(keyword == "oneOf", passed == 1)
+    fault = _record(trial=choice["trial"], text=F.concat_ws(":", choice["path"], keyword))
+    return F.when(holds.otherwise(passed == 0), faults).otherwise(F.concat(faults, F.array(fault)))
 
 
 def schema_faults(value: Column, schema: Column) -> Column:
     """The sorted breaches of a schema, such as ``$.days:maximum``. Both arguments are variants.
 
-    The value is walked level by level; a schema has no more levels than it has braces.
+    Checks are made level by level. The choices met on the way are then settled, deepest first.
     """
 
-    def state(level: Column, faults: Column) -> Column:
-        return F.struct(level.alias("level"), faults.alias("faults"))
+    def descend(so_far: Column, depth: Column) -> Column:
+        def of_nodes(make) -> Column:
+            def with_id(node: Column, index: Column) -> Column:
+                return make(node, F.concat_ws(".", depth, index))
 
-    def descend(so_far: Column, _: Column) -> Column:
-        faults = F.flatten(F.transform(so_far["level"], _own_faults))
-        members = F.flatten(F.transform(so_far["level"], _members))
-        return state(members, F.concat(so_far["faults"], faults))
+            return F.flatten(F.transform(so_far["level"], with_id))
 
-    start = state(F.array(_node(F.lit("$"), value, schema)), F.array().cast("array<string>"))
-    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(schema), F.lit(r"\{")))
-    return _or_empty(F.aggregate(levels, start, descend, lambda end: F.sort_array(end["faults"])))
+        further = _record(
+            level=F.transform(of_nodes(_further_checks), lambda check: _node(check, schema)),
+            faults=F.concat(so_far["faults"], F.flatten(F.transform(so_far["level"], _own_faults))),
+            choices=F.concat(of_nodes(_choices), so_far["choices"]),
+        )
+        return F.when(F.size(so_far["level"]) > 0, further).otherwise(so_far)
+
+    def finish(end: Column) -> Column:
+        faults = F.aggregate(end["choices"], end["faults"], _settle)
+        counted = F.filter(faults, lambda fault: fault["trial"] == _NO_TRIAL)
+        return F.sort_array(F.array_distinct(counted["text"]))
+
+    def count(document: Column, pattern: str) -> Column:
+        return F.regexp_count(F.to_json(document), F.lit(pattern))
+
+    first = F.array(_check(F.lit("$"), value, schema, F.lit(_NO_TRIAL)))
+    start = _record(
+        level=F.transform(first, lambda check: _node(check, schema)),
+        faults=F.array().cast(_FAULTS),
+        choices=F.array().cast(_CHOICES),
+    )
+    # A walk passes each brace of the schema once; with references, anew at each depth of the value.
+    depths = F.least(count(value, r"[{\[]"), F.lit(_DEEPEST_JSON)) + 2
+    walks = F.when(count(schema, r'"\$ref"') > 0, depths).otherwise(1)
+    levels = F.sequence(F.lit(0), count(schema, r"\{") * walks)
+    return _joined(F.aggregate(levels, start, descend, finish))

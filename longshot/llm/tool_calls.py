@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longshot.functions.documents import ROOT, at, parse_document
+from longshot.functions.numbers import INFINITY
 from longshot.llm.json_schema import json_type, schema_faults
 from longshot.operators.keyed import attach
-from longshot.operators.ordered import ordered_groups, running_sum
+from longshot.operators.ordered import ordered_groups, running_max, running_sum
 from longshot.operators.reshape import with_computed
 from longshot.session import save_step
 
@@ -30,6 +31,7 @@ _MESSAGE_TYPES = {
     "tool_call_id": "string",
 }
 _REFERENCE = r"\{\{([\w.:-]+)\}\}"
+_STRING, _NUMBER = r'"(?:[^"\\]++|\\.)*+"', "[0-9][0-9.eE+-]*"
 _CALL = ["conv_id", "id"]
 _MESSAGE = ["conv_id", "place"]
 _ORDER = ["anchor", "step", "place"]
@@ -95,6 +97,13 @@ def _levels(calls: Column) -> Column:
     return F.aggregate(calls["position"], start, advance, lambda end: end["levels"])
 
 
+def _overflows(text: Column, written: Column) -> Column:
+    """Whether JSON ``text`` holds a number beyond any double, which is ``written`` as a string."""
+    numbers = F.regexp_extract_all(F.regexp_replace(text, _STRING, ""), F.lit(_NUMBER), 0)
+    is_infinite = F.exists(numbers, lambda number: number.try_cast("double") == INFINITY)
+    return written.contains('Infinity"') & is_infinite
+
+
 def _links(calls: DataFrame, messages: DataFrame) -> DataFrame:
     """Per identifier the first call that was ``issued`` with it and the first that ``answered``.
 
@@ -122,7 +131,7 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> Data
     schemas = schemas.select(
         "name",
         F.lit(True).alias("is_known"),
-        at(parse_document(F.col("parameters")), ROOT).alias("schema"),
+        at(parse_document(F.col("parameters"), calls.sparkSession), ROOT).alias("schema"),
     )
 
     linked = attach(attach(calls, links, _CALL), needs, ["conv_id", "place", "position"])
@@ -131,6 +140,8 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> Data
         attach(linked, schemas, ["name"]), parsed=at(parse_document(F.col("arguments")), ROOT)
     )
     is_object = json_type(arguments).eqNullSafe("object")
+    overflows = _overflows(F.col("arguments"), F.to_json(arguments))
+    exact = F.when(~overflows, arguments)
     faults = _present(
         missing_id=F.isnull("id"),
         duplicate_id=F.col("issued") != F.struct("place", "position"),
@@ -139,12 +150,13 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> Data
         unknown_tool=F.isnull("is_known"),
         malformed_schema=F.col("is_known") & schema.isNull(),
         malformed_arguments=~is_object,
+        number_out_of_range=overflows,
     )
     call = F.struct(
         "position",
         "id",
         "name",
-        F.to_json(F.coalesce(arguments, F.col("arguments").cast("variant"))).alias("arguments"),
+        F.to_json(F.coalesce(exact, F.col("arguments").cast("variant"))).alias("arguments"),
         F.coalesce("needs", F.array()).alias("needs"),
         F.concat(faults, schema_faults(arguments, F.when(is_object, schema))).alias("faults"),
     )
@@ -214,16 +226,25 @@ def _outlines(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
 
 def _numbered(outlines: DataFrame) -> DataFrame:
-    """The outlines with their ``position`` in the conversation, from 0."""
+    """The outlines with their ``position`` from 0, and that of the message that ``opened`` them.
+
+    A result is opened by its call, and any other message by itself.
+    """
+    opener = F.when(F.col("step") < 0, F.col("position"))
     counted = ordered_groups(outlines, ["conv_id"], _ORDER).scan(position=running_sum(F.lit(1)))
-    return counted.rows.withColumn("position", F.col("position") - 1)
+    rows = counted.scan(opened=running_max(opener)).rows
+    return rows.withColumns({name: F.col(name) - 1 for name in ("position", "opened")})
 
 
 def _later_parts(outlines: DataFrame, messages_per_record: int) -> DataFrame:
     """The ``part`` of each message that does not fit into its conversation's first record."""
     long = outlines.groupBy("conv_id").count().where(F.col("count") > messages_per_record)
-    numbered = _numbered(attach(outlines.select("conv_id", *_ORDER), long, ["conv_id"], "semi"))
-    part = F.floor(F.col("position") / messages_per_record).alias("part")
+    own = outlines.select("conv_id", *_ORDER, "faults")
+    numbered = _numbered(attach(own, long, ["conv_id"], "semi"))
+    # Any number of surplus results may follow a call, so those do not hold its part open.
+    is_surplus = F.array_contains("faults", "duplicate_result")
+    decisive = F.when(is_surplus, F.col("position")).otherwise(F.col("opened"))
+    part = F.floor(decisive / messages_per_record).alias("part")
     return save_step(numbered.select(*_MESSAGE, part).where(F.col("part") > 0))
 
 
@@ -231,13 +252,13 @@ def link_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """``conv_id``, ``position`` from 0, ``turn``, ``role``, ``n_calls``, ``faults`` and ``json``.
 
     The JSON has sorted keys, no spaces and no null fields; arguments are nested in it as values,
-    or as a string unless all of their text is one JSON value. Faults are named, and nothing is
-    dropped for them:
+    or as a string unless all of their text is one JSON value whose numbers fit a double. Faults are
+    named, and nothing is dropped for them:
 
     - of a call: ``missing_id``, ``duplicate_id`` (the first use owns an id), ``missing_result``,
       ``unknown_reference`` (to no call, or to one of a later message), ``cyclic_references``
-      (such calls go last), ``unknown_tool``, ``malformed_schema``, ``malformed_arguments``, and
-      each breach that ``schema_faults`` finds;
+      (such calls go last), ``unknown_tool``, ``malformed_schema``, ``malformed_arguments``,
+      ``number_out_of_range``, and each breach that ``schema_faults`` finds;
     - of a result: ``orphan_result``, which stays at its turn, and ``duplicate_result``.
 
     Repeated rows count once. Null turns go last, and messages that tie in turn are ordered by a
@@ -264,8 +285,11 @@ def format_conversations(
 
     Each record is ``{"messages":[...]}`` with the messages of ``link_messages``, whose rules for
     odd input hold here too. A conversation longer than ``messages_per_record`` continues in
-    further parts, so that no row grows without bound. A text is shuffled once, into its record;
-    twice only if the messages of further parts are too many for Spark to broadcast their places.
+    further parts, so that no row grows without bound. A part runs on until its last calls have
+    their results, so the parts' numbers may skip. Faults are judged on the whole.
+
+    A text is shuffled once, into its record; twice only if the messages of further parts are too
+    many for Spark to broadcast their places.
     """
     outlines = save_step(_outlines(messages, tools))
     outline = F.struct("place", "anchor", "step", "members").alias("outline")

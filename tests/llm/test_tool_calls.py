@@ -106,6 +106,97 @@ def test_constants_exclusive_bounds_and_unique_items(spark):
     assert bag(pairs.select("schema", "text", faults.alias("faults"))) == bag(cases)
 
 
+def test_patterns_choices_references_and_what_cannot_be_checked(spark):
+    tree = {"properties": {"n": {"type": "integer"}, "kids": {"items": {"$ref": "#"}}}}
+    cases = [
+        ({"pattern": "^[a-z]+$"}, "Oslo", ["$:pattern"]),
+        ({"pattern": "sl"}, "Oslo", []),
+        ({"pattern": "("}, "Oslo", ["$:unchecked_pattern"]),
+        ({"anyOf": [{"type": "string"}, {"minimum": 2}]}, 1, ["$:anyOf"]),
+        ({"oneOf": [{"type": "integer"}, {"minimum": 2}]}, 3, ["$:oneOf"]),
+        ({"allOf": [{"minimum": 2}, {"multipleOf": 0.1}]}, 0.3, ["$:minimum"]),
+        ({"$ref": "#/$defs/a~1b/0", "$defs": {"a/b": [{"const": 1}]}}, 2, ["$:const"]),
+        (tree, {"kids": [{"kids": [{"kids": [{"n": "x"}]}]}]}, ["$" + ".kids[0]" * 3 + ".n:type"]),
+        ({"$ref": "#/nowhere"}, 1, ["$:unchecked_$ref"]),
+        ({"anyOf": [{"$ref": "#"}, True]}, 1, ["$:unchecked_$ref"]),
+        ({"not": {"if": {}, "type": "string"}}, 1, ["$:unchecked_if"]),
+        ({"items": [False], "format": "email", "x-note": 1}, [1], ["$:unchecked_items"]),
+    ]
+    cases = [(canonical(schema), canonical(value), faults) for schema, value, faults in cases]
+    pairs = frame(spark, [case[:2] for case in cases], "schema string, text string")
+    faults = schema_faults(F.parse_json("text"), F.parse_json("schema"))
+    assert bag(pairs.select("schema", "text", faults.alias("faults"))) == bag(cases)
+
+
+def is_valid(value, schema, root):
+    if isinstance(schema, bool):
+        return schema
+
+    def passed(options):
+        return sum(is_valid(value, option, root) for option in options)
+
+    kinds = {"integer": int, "string": str, "array": list, "object": dict}
+    kind = type(value)
+    checks = {
+        "type": lambda rule: kind is kinds[rule],
+        "minimum": lambda rule: kind is not int or value >= rule,
+        "multipleOf": lambda rule: kind is not int or value % rule == 0,
+        "pattern": lambda rule: kind is not str or re.search(rule, value),
+        "required": lambda rule: kind is not dict or {*rule} <= value.keys(),
+        "maxProperties": lambda rule: kind is not dict or len(value) <= rule,
+        "items": lambda rule: kind is not list or all(is_valid(x, rule, root) for x in value),
+        "properties": lambda rule: kind is not dict
+        or all(is_valid(x, rule.get(key, True), root) for key, x in value.items()),
+        "allOf": lambda rule: passed(rule) == len(rule),
+        "anyOf": lambda rule: passed(rule) > 0,
+        "oneOf": lambda rule: passed(rule) == 1,
+        "not": lambda rule: not passed([rule]),
+        "$ref": lambda rule: passed([root]),
+    }
+    return all(checks[keyword](rule) for keyword, rule in schema.items())
+
+
+def test_records_are_those_of_a_plain_linker_and_validator(spark):
+    chance = random.Random(0)
+
+    def value(depth):
+        nested = [[value(depth - 1)], {key: value(depth - 1) for key in "ab"}] if depth else []
+        return chance.choice([1, 2, 6, "ab", "ba", {}, *nested, *nested])
+
+    def schema(depth):
+        rules = [("type", chance.choice(["integer", "string", "array", "object"])), ("minimum", 2)]
+        rules += [("multipleOf", 3), ("pattern", "^a"), ("required", ["a"]), ("maxProperties", 1)]
+        if depth:
+            one, other = schema(depth - 1), chance.choice([schema(depth - 1), True, False])
+            rules += [(keyword, [one, other]) for keyword in ("allOf", "anyOf", "oneOf")] * 2
+            rules += [("not", one), ("items", one), ("properties", {"a": one, "b": {"$ref": "#"}})]
+        return dict(chance.sample(rules, chance.randint(1, 2)))
+
+    schemas, rows, wanted = [schema(3) for _ in range(400)], [], []
+    for number, own in enumerate(schemas):
+        arguments = {key: value(2) for key in chance.sample("ab", chance.randint(1, 2))}
+        calls = [call("a", arguments, f"tool{number}"), call("b", {"uses": "{{a}}"})]
+        logged = [each | {"arguments": json.dumps(each["arguments"])} for each in calls]
+        rows.append(calling(number, 0, *chance.sample(logged, 2)))
+        rows += [result(number, chance.randint(1, 3), each["id"]) for each in calls]
+        messages = [{"role": "assistant", "tool_calls": calls}]
+        messages += [{"role": "tool", "content": "done", "tool_call_id": id_} for id_ in "ab"]
+        wanted.append((number, is_valid(arguments, own, own), canonical({"messages": messages})))
+    listed = [(f"tool{n}", json.dumps(own)) for n, own in enumerate(schemas)] + [("echo", None)]
+    tools = frame(spark, listed, "name string, parameters string")
+    found = format_conversations(frame(spark, rows, COLUMNS), tools)
+    assert bag(found.select("conv_id", "valid", "json")) == bag(wanted)
+    assert 100 < sum(valid for _, valid, _ in wanted) < 300
+
+
+def test_a_number_beyond_any_double_is_a_fault_and_kept_as_written(spark, tools):
+    given = ['{"a": [-1e999]}', '{"a": "Infinity", "b": "1e999 \\" 1e999", "c": 1e300}']
+    rows = [calling(number, 0, call("a", arguments)) for number, arguments in enumerate(given)]
+    found = bag(format_conversations(frame(spark, rows, COLUMNS), tools))
+    assert ["number_out_of_range" in row[4] for row in found] == [True, False]
+    assert json.loads(found[0][-1])["messages"][0]["tool_calls"][0]["arguments"] == given[0]
+
+
 def test_calls_and_results_are_ordered_and_written_canonically(spark, tools):
     arguments = '{ "days": 2,\n "city": "{{a}}", "stops": [{"z": "\\u00e9", "at": []}] }'
     rows = [
@@ -233,6 +324,13 @@ def test_a_long_conversation_is_spread_and_comes_in_parts(spark, tools, tiny_tas
     assert texts == list(map(str, range(250)))
 
 
+def test_a_call_at_the_end_of_a_part_keeps_its_result(spark, tools):
+    rows = [(1, turn, "user", "more", None, None) for turn in (*range(999), 1001)]
+    rows += [calling(1, 999, call("a")), result(1, 1000, "a")]
+    parts = bag(format_conversations(frame(spark, rows, COLUMNS), tools))
+    assert [part[1:6] for part in parts] == [(0, 1001, 1, [], True), (1, 1, 0, [], True)]
+
+
 def test_records_hold_the_linked_messages_of_odd_rows(spark, tools):
     rows = [(1, None, "user", "{}", None, None), (1, 7, None, None, None, None)]
     rows += [(1, 2, "user", text, None, None) for text in ("", "tie", "tie", "}😀{", None)]
@@ -240,9 +338,9 @@ def test_records_hold_the_linked_messages_of_odd_rows(spark, tools):
     rows += [result(None, 1, "a", "early"), (None, 2, "assistant", "long " * 300_000, None, None)]
     messages, wanted = frame(spark, rows, COLUMNS), {}
     for row in sorted(records(link_messages(messages, tools)), key=lambda row: row["position"]):
-        record = (row["conv_id"], row["position"] // 2)
+        record = (row["conv_id"], 0 if row["role"] == "tool" else row["position"] // 2)
         wanted.setdefault(record, []).append(json.loads(row["json"]))
-    assert [message.get("content") for message in wanted[None, 0]] == [None, "late"]
+    assert [message.get("content") for message in wanted[None, 0]] == [None, "late", "early"]
 
     found = format_conversations(messages, tools, messages_per_record=2)
     assert bag(found.select("conv_id", "part", "json")) == bag(
