@@ -3,16 +3,20 @@
 All classifiers are linear support vector machines over hashed character n-grams. Each family has
 one against the other families, and each two languages of a family have one of their own, which
 spends all its weight on what tells just those two apart. They are fitted side by side in tasks, on
-a bounded sample, and applied to whole texts without a shuffle.
+a bounded sample, and applied to whole texts without a shuffle. Their weights lie in the shared
+folder, from which a task loads those of the families that it meets.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, count, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +24,10 @@ from longshot.llm.arrays import Ragged, offsets_of
 from longshot.llm.documents import identified, valid_text
 from longshot.llm.tasks import PerWorker, map_blocks
 from longshot.llm.texts import Terms
+from longshot.llm.token_shards import arrow_uri
 from longshot.operators.reshape import stack
-from longshot.session import save_step
+from longshot.session import save_step, scratch_folder
+from longshot.sources.files import Folder
 
 UNDETERMINED = "und"
 
@@ -44,9 +50,9 @@ FAMILIES = {
 
 FEATURE_BITS = 16
 LONGEST_NGRAM = 4
-# At 256 KB each, this bounds the broadcast model. All of FAMILIES together need 275.
-MAX_CLASSIFIERS = 1024
 
+# Classifiers are stored and loaded by the shelf. At 256 KB each, a worker holds at most 80 MB.
+_SHELF_CLASSIFIERS, _LOADED_SHELVES = 32, 10
 _SNIPPET_CHARS = 24
 _MULTIPLIER = 0x9E3779B1
 _N_FEATURES = 1 << FEATURE_BITS
@@ -58,19 +64,61 @@ def family_of(language: str) -> str:
     return next((family for family, codes in FAMILIES.items() if code in codes), code)
 
 
+class _Weights:
+    """The classifiers in a folder by number, each a row of weights with the bias last."""
+
+    def __init__(self, uri: str):
+        self._uri, self._shelves = uri, {}
+
+    def __getitem__(self, number: int) -> np.ndarray:
+        shelf, row = divmod(number, _SHELF_CLASSIFIERS)
+        loaded = self._shelves.pop(shelf) if shelf in self._shelves else self._load(shelf)
+        if len(self._shelves) == _LOADED_SHELVES:
+            del self._shelves[next(iter(self._shelves))]
+        self._shelves[shelf] = loaded
+        return loaded[row]
+
+    def _load(self, shelf: int) -> np.ndarray:
+        files, path = FileSystem.from_uri(arrow_uri(self._uri))
+        stored = pq.read_table(f"{path}/shelf={shelf}", filesystem=files, use_threads=False)
+        rows = stored["classifier"].to_numpy() % _SHELF_CLASSIFIERS
+        weights = np.zeros((_SHELF_CLASSIFIERS, _N_FEATURES + 1), np.float32)
+        weights[rows, stored["bucket"].to_numpy()] = stored["weight"].to_numpy()
+        return weights
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages by family, and a row of weights, bias last, for each of ``_contests``."""
+    """The languages by family, and the ``uri`` of a table of all weights that are not zero.
+
+    Classifiers are numbered from 0: first one per family, then the duels family by family.
+    """
 
     families: tuple[tuple[str, ...], ...]
-    weights: np.ndarray
+    uri: str
+
+    @property
+    def weights(self) -> np.ndarray:
+        """All classifiers at once, a row each with the bias last, to inspect a small model."""
+        stored = _Weights(self.uri)
+        return np.array([stored[number] for number in range(_first_duels(self.families)[-1])])
+
 
+def _first_duels(families: tuple) -> list[int]:
+    """The number of each family's first duel, followed by that of all classifiers."""
+    duels = [len(family) * (len(family) - 1) // 2 for family in families]
+    return (len(families) + offsets_of(duels)).tolist()
 
-def _contests(families: tuple[tuple[str, ...], ...]) -> list[tuple[list[str], list[str]]]:
-    """Each classifier's two sides: first one per family, then the duels family by family."""
-    languages = [language for family in families for language in family]
-    between = [([*own], [other for other in languages if other not in own]) for own in families]
-    return between + [([a], [b]) for family in families for a, b in combinations(family, 2)]
+
+def _sides(families: tuple, language: str) -> tuple[np.ndarray, np.ndarray]:
+    """The classifiers that learn from a language, and whether as their first side or second."""
+    own = next(number for number, family in enumerate(families) if language in family)
+    size, place = len(families[own]), families[own].index(language)
+    rivals = np.delete(np.arange(size), place)
+    first, second = np.minimum(rivals, place), np.maximum(rivals, place)
+    duels = _first_duels(families)[own] + first * (2 * size - first - 1) // 2 + second - first - 1
+    between = np.arange(len(families))
+    return np.append(between, duels), np.where(np.append(between == own, place < rivals), 1, -1)
 
 
 def _features(letters: Terms, texts: pa.Array) -> tuple[Ragged, Ragged]:
@@ -138,22 +186,24 @@ def train(
     The sample is each language's distinct texts of lowest hash: at most ``per_language``, and at
     most an equal share of ``max_examples``. Every sampled text is used whole, and its first words
     once more on their own, to teach short texts. Rows with a null ``lang`` or without a letter
-    are left out. With no other rows the model knows no language.
+    are left out. With no other rows the model knows no language. A sample cannot hold more than
+    ``max_examples`` languages; beyond that it takes those with the most texts.
     """
     spark = labelled.sparkSession
     usable = labelled.select(F.col("lang").cast("string"), valid_text().alias("text"))
     usable = usable.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     usable = usable.withColumn("ticket", F.shiftrightunsigned(F.xxhash64("text"), 1))
     tickets = save_step(usable.select("lang", "ticket").distinct())
-    counts = dict(tickets.groupBy("lang").count().take(MAX_CLASSIFIERS + 1))
+    sizes = tickets.groupBy("lang").count()
+    counts = dict(sizes.orderBy(F.desc("count"), "lang").take(max_examples))
     by_family = defaultdict(list)
     for language in sorted(counts):
         by_family[family_of(language)].append(language)
     families = tuple(map(tuple, by_family.values()))
-    if sum(1 + len(own) * (len(own) - 1) // 2 for own in families) > MAX_CLASSIFIERS:
-        raise ValueError(f"these languages need more than {MAX_CLASSIFIERS} classifiers")
+    folder = Folder(spark, scratch_folder(spark, "languages"))
+    model = LanguageModel(families, folder.uri)
     if not families:
-        return LanguageModel((), np.empty((0, _N_FEATURES + 1), np.float32))
+        return model
 
     drawn = _lowest_tickets(tickets, counts, max(1, min(per_language, max_examples // len(counts))))
     sample = usable.join(F.broadcast(drawn), ["lang", "ticket"], "semi").distinct()
@@ -164,54 +214,57 @@ def train(
 
     def featured(block: pa.RecordBatch) -> dict:
         buckets, shares = _features(letters.get(), block["text"])
-        return {"buckets": buckets.to_lists(), "shares": shares.to_lists()}
+        sides = zip(*(_sides(families, language) for language in block["lang"].to_pylist()))
+        lists = (*(Ragged.of_rows(side, np.int32) for side in sides), buckets, shares)
+        names = ("classifier", "sign", "buckets", "shares")
+        return {name: rows.to_lists() for name, rows in zip(names, lists)}
 
     def fitted(examples: pa.Table) -> pa.Table:
-        weights = _fit_svm(examples, cost).tobytes()
-        return pa.table({"classifier": examples["classifier"][:1], "weights": [weights]})
-
-    sides = [
-        (number, language, sign)
-        for number, contest in enumerate(_contests(families))
-        for sign, side in zip((1, -1), contest)
-        for language in side
-    ]
-    sides = spark.createDataFrame(sides, "classifier int, lang string, sign int")
-    columns = "lang string, ticket long, buckets array<int>, shares array<float>"
-    examples = map_blocks(sample, featured, columns).join(F.broadcast(sides), "lang")
-    solved = examples.groupBy("classifier").applyInArrow(fitted, "classifier int, weights binary")
-    weights = [np.frombuffer(row.weights, np.float32) for row in sorted(solved.collect())]
-    return LanguageModel(families, np.stack(weights))
+        weights = _fit_svm(examples, cost)
+        buckets = np.append(np.flatnonzero(weights[:-1]), _N_FEATURES).astype(np.int32)
+        number = pa.repeat(examples["classifier"][0], len(buckets))
+        return pa.table({"classifier": number, "bucket": buckets, "weight": weights[buckets]})
+
+    columns = (
+        "ticket long, buckets array<int>, shares array<float>, "
+        "classifier array<int>, sign array<int>"
+    )
+    contests = F.inline(F.arrays_zip("classifier", "sign"))
+    examples = map_blocks(sample, featured, columns).select("ticket", "buckets", "shares", contests)
+    solved = examples.groupBy("classifier").applyInArrow(
+        fitted, "classifier int, bucket int, weight float"
+    )
+    shelved = solved.withColumn("shelf", F.floor(F.col("classifier") / _SHELF_CLASSIFIERS))
+    shelved.write.partitionBy("shelf").parquet(folder.path)
+    return model
 
 
 def _decide(
-    families: tuple, weights: np.ndarray, buckets: Ragged, shares: Ragged
+    families: tuple, weights: _Weights, buckets: Ragged, shares: Ragged
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each text's language, and the confidence that its family and closest duel give."""
 
-    def margins(classifiers: range, rows: np.ndarray) -> np.ndarray:
+    def margins(first: int, rows: np.ndarray) -> Iterator[np.ndarray]:
         at, values = buckets.take(rows).values.astype(np.intp), shares.take(rows)
-        sums = [
-            np.add.reduceat(weights[number].take(at) * values.values, values.offsets[:-1])
-            for number in classifiers
-        ]
-        return np.reshape(sums, (len(classifiers), len(rows))) + weights[classifiers, -1:]
+        for own in map(weights.__getitem__, count(first)):
+            yield np.add.reduceat(own.take(at) * values.values, values.offsets[:-1]) + own[-1]
 
     def confidence(margin: np.ndarray) -> np.ndarray:
         return (1 + np.tanh(2 * margin.astype(float))) / 2
 
-    between = margins(range(len(families)), np.arange(len(buckets)))
+    between = np.array(list(islice(margins(0, np.arange(len(buckets))), len(families))))
     languages, scores = np.empty(len(buckets), object), confidence(between.max(axis=0))
-    first_duel = len(families)
-    for number, family in enumerate(families):
-        rows = np.flatnonzero(between.argmax(axis=0) == number)
-        ours, theirs = np.triu_indices(len(family), 1)
-        duels = np.full((len(family), len(family), len(rows)), np.inf)
-        duels[ours, theirs] = margins(range(first_duel, first_duel + len(ours)), rows)
-        duels[theirs, ours] = -duels[ours, theirs]
-        first_duel += len(ours)
-        closest = confidence(duels.min(axis=1))
-        winners = ((duels > 0).sum(axis=1) + closest / 2).argmax(axis=0)
+    chosen, first_duels = between.argmax(axis=0), _first_duels(families)
+    for number in np.unique(chosen):
+        family, rows = families[number], np.flatnonzero(chosen == number)
+        wins, worst = (np.full((len(family), len(rows)), start) for start in (0, np.inf))
+        duels = zip(combinations(range(len(family)), 2), margins(first_duels[number], rows))
+        for (ours, theirs), margin in duels:
+            for side, lead in ((ours, margin), (theirs, -margin)):
+                wins[side] += lead > 0
+                worst[side] = np.minimum(worst[side], lead)
+        closest = confidence(worst)
+        winners = (wins + closest / 2).argmax(axis=0)
         languages[rows] = np.array(family, object)[winners]
         scores[rows] *= closest[winners, np.arange(len(rows))]
     return languages, scores
@@ -226,7 +279,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     repeated, an empty table gives no rows, and other columns are ignored.
     """
     families = model.families
-    tools = PerWorker(docs.sparkSession, lambda weights: (_letters(), weights), model.weights)
+    tools = PerWorker(docs.sparkSession, lambda uri: (_letters(), _Weights(uri)), model.uri)
 
     def identified_block(block: pa.RecordBatch) -> dict:
         has_letter = pc.match_substring_regex(block["text"], r"\p{L}").fill_null(False)

@@ -2,8 +2,10 @@
 
 import random
 import zlib
+from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from longshot.llm import language, queries
@@ -69,6 +71,41 @@ def test_the_sample_is_bounded_and_ignores_copies_and_order(spark):
     assert np.array_equal(once.weights, often.weights)
 
 
+def test_decisions_are_those_of_holding_every_duel_plainly(spark, model):
+    chance, weights = random.Random(0), model.weights.astype(float)
+    syllables = sorted({syllable for own in SYLLABLES.values() for syllable in own})
+    texts = [" ".join(chance.choices(syllables, k=6)) for _ in range(300)]
+    pairs = [pair for family in model.families for pair in combinations(family, 2)]
+    buckets, shares = language._features(language._letters(), pa.array(texts))
+    for row in records(language.identify(documents(spark, texts), model)):
+        margins = weights[:, buckets[row["doc_id"]]] @ shares[row["doc_id"]] + weights[:, -1]
+        leads = {own: [] for own in model.families[margins[:3].argmax()]}
+        for pair, margin in zip(pairs, margins[3:], strict=True):
+            for own, lead in zip(pair, (margin, -margin)):
+                leads.get(own, []).append(lead)
+        merits = {own: (sum(np.array(x) > 0), min(x, default=0)) for own, x in leads.items()}
+        assert row["lang_pred"] == max(merits, key=merits.get)
+
+
+def test_a_tie_goes_to_the_first_name():
+    features = language._features(language._letters(), pa.array(["any text"]))
+    undecided = np.zeros((5, 2**language.FEATURE_BITS + 1), np.float32)
+    found, _ = language._decide((("da", "nb", "sv"), ("el",)), undecided, *features)
+    assert list(found) == ["da"]
+
+
+def test_many_regional_tags_of_one_language(spark):
+    tags = ["".join(letters) for letters in product("bcdfghj", "aeiouyå")][:46]
+
+    def text(tag, seed):
+        return f"{sentence('es', seed, 2)} {tag * 3} {tag * 4} {sentence('es', -seed, 2)}"
+
+    known = [(seed, text(tag, seed), f"es-{tag}") for tag in tags for seed in (1, 2)]
+    model = language.train(documents(spark, known))
+    found = language.identify(documents(spark, [text(tag, 3) for tag in tags]), model)
+    assert dict(bag(found.drop("score"))) == {n: f"es-{tag}" for n, tag in enumerate(tags)}
+
+
 def test_one_language_or_none(spark, model):
     docs = documents(spark, ["some words"])
     assert language.identify(docs, language.train(docs)).first().lang_pred == "en"
