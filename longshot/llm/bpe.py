@@ -9,16 +9,19 @@ read without parsing. ``id_array`` turns them into an array.
 """
 
 import heapq
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longshot.llm.arrays import HashTable, Ragged, offsets_of, ranges
 from longshot.llm.documents import identified
 from longshot.llm.tasks import PerWorker, map_blocks
+from longshot.llm.texts import all_characters, code_points
 from longshot.llm.vocabularies import SPLIT_PATTERN, WordCache, parse_ranks, read_vocabulary
 
 # The widths of the matrices. A row costs the square of its length, so longer pieces use a heap.
@@ -28,12 +31,31 @@ BUCKET_WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128, 256, 512)
 _NONE = 2**31 - 1
 
 
+def _stand_ins() -> np.ndarray:
+    """For every code point an ASCII character that ``SPLIT_PATTERN`` treats as tiktoken treats it.
+
+    Regular expression libraries follow different versions of Unicode, so they disagree on which
+    new characters are letters or digits. tiktoken is asked for its classes: it skips what its
+    pattern does not match.
+    """
+    characters, single_bytes = all_characters(), {bytes([byte]): byte for byte in range(256)}
+    stand_ins = np.full(len(characters), ord("!"), np.uint8)
+    for pattern, stand_in in ((r"\p{L}", "A"), (r"\p{N}", "0"), (r"\s", "\t")):
+        matcher = tiktoken.Encoding(
+            pattern, pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={}
+        )
+        members = bytes(matcher.encode_ordinary(characters)).decode()
+        stand_ins[code_points(pa.array([members])).values] = ord(stand_in)
+    stand_ins[:128] = np.arange(128)
+    return stand_ins
+
+
 class ByteBpe:
     """A vocabulary in which two tokens merge if their bytes together are a token."""
 
     def __init__(self, rank_file: bytes):
         self._ranks = ranks = parse_ranks(rank_file)
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split, self._stand_ins = regex.compile(SPLIT_PATTERN).findall, _stand_ins()
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         merges = {
             ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
@@ -57,8 +79,13 @@ class ByteBpe:
         return Ragged.of_binary(tokens).joined(ids.offsets).to_binary()
 
     def _encode_words(self, words: Ragged) -> Ragged:
-        split = [self._split(word.decode()) for word in words.to_binary().to_pylist()]
-        pieces = [piece.encode() for word in split for piece in word]
+        points = code_points(words.to_binary().cast(pa.string()))
+        plain = Ragged(self._stand_ins.take(points.values), points.offsets).to_binary()
+        split = [self._split(word.decode()) for word in plain.to_pylist()]
+        cuts = offsets_of([len(piece) for word in split for piece in word])
+        first_bytes = np.flatnonzero(np.append(words.values & 0xC0 != 0x80, True))
+        utf8 = words.values.tobytes()
+        pieces = [utf8[start:end] for start, end in pairwise(first_bytes[cuts].tolist())]
         return self._encode_pieces(pieces).joined(offsets_of([len(word) for word in split]))
 
     def _encode_pieces(self, pieces: list[bytes]) -> Ragged:

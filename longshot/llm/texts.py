@@ -70,7 +70,8 @@ def ngram_hashes(rows: Ragged, n: int) -> Ragged:
     return Ragged(span_hashes(rows.values, starts, starts + n), offsets_of(counts))
 
 
-def _all_characters() -> str:
+def all_characters() -> str:
+    """Every code point in order, with NUL in place of the surrogates."""
     points = np.arange(sys.maxunicode + 1, dtype=np.uint32)
     points[0xD800:0xE000] = 0
     return points.tobytes().decode("utf-32-le")
@@ -78,7 +79,7 @@ def _all_characters() -> str:
 
 def character_classes(patterns: Sequence[str]) -> np.ndarray:
     """For every code point the number, from 1, of the last pattern that matches it, else 0."""
-    characters = _all_characters()
+    characters = all_characters()
     classes = np.zeros(len(characters), np.uint8)
     for number, pattern in enumerate(patterns, 1):
         for found in regex.finditer(f"(?V1){pattern}+", characters):
@@ -90,7 +91,7 @@ class Terms:
     """Reads *terms*: lower-cased runs of letters, marks and digits, or one Kana or Han sign."""
 
     def __init__(self, alphabet: str = r"[\p{L}\p{M}\p{N}]"):
-        lowered = code_points(pc.utf8_lower(pa.array([_all_characters()]))).values
+        lowered = code_points(pc.utf8_lower(pa.array([all_characters()]))).values
         self._folded = lowered * character_classes([alphabet])
 
     def fold(self, texts: pa.Array) -> Ragged:

@@ -5,6 +5,7 @@ import hashlib
 import random
 import struct
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from longshot.llm import bpe, queries
 from longshot.llm.arrays import Ragged
+from longshot.llm.texts import all_characters
 from longshot.llm.vocabularies import (
     SPLIT_PATTERN,
     WordCache,
@@ -59,6 +61,17 @@ def test_any_text_gets_the_library_ids(codec, expected, texts):
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_code_point_is_split_as_the_library_splits_it():
+    # With these merges the ids tell a letter, a digit, a space and any other character apart.
+    tokens = [bytes([byte]) for byte in range(256)]
+    tokens += [left + right for left in (b"a", b"1", b"!") for right in tokens]
+    rank_file = b"\n".join(b"%s %d" % (base64.b64encode(t), n) for n, t in enumerate(tokens))
+    codec, expected, characters = bpe.ByteBpe(rank_file), library(rank_file), all_characters()
+    for first in range(0, len(characters), 2**16):
+        text = "".join(f"a{c}1{c}!{c} " for c in characters[first : first + 2**16])
+        assert np.array_equal(codec.encode(pa.array([text])).values, expected(text)), hex(first)
+
+
 def test_pieces_at_every_bucket_edge_and_beyond(codec, expected):
     chance = random.Random(0)
     lengths = [width + more for width in bpe.BUCKET_WIDTHS for more in (-1, 0, 1)] + [20_000]
