@@ -189,12 +189,20 @@ def _fails_base(rules: QualityRules) -> Column:
 def usual_measures(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The ``usual`` measures of each ``lang`` and ``script``, from texts that pass the base rules.
 
+    They are the medians of its ``n`` texts, drawn towards those of the whole script by ``1 / n²``.
+    A text thus never sets its own bands, while a language with many texts keeps its own.
+
     Copies count once. Values are rounded to three places, which bounds each task's histogram.
     """
     rounded = (F.round(name, 3).alias(name) for name in MEASURES)
     texts = measured.where(~_fails_base(rules)).select("lang", "script", "digest", *rounded)
-    medians = F.struct(*(F.median(name).alias(name) for name in MEASURES))
-    return texts.distinct().groupBy("lang", "script").agg(medians.alias("usual"))
+    texts, medians = texts.distinct(), F.struct(*(F.median(name).alias(name) for name in MEASURES))
+    languages = texts.groupBy("lang", "script").agg(medians.alias("own"), F.count("*").alias("n"))
+    scripts = texts.groupBy("script").agg(medians.alias("wider"))
+    own, wider, pull = F.col("own"), F.col("wider"), F.col("n") ** -2
+    drawn = ((own[name] + (wider[name] - own[name]) * pull).alias(name) for name in MEASURES)
+    usual = F.struct(*drawn).alias("usual")
+    return attach(languages, scripts, ["script"]).select("lang", "script", usual)
 
 
 def judge(

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from statistics import median
 
 import pytest
 import sentencepiece
@@ -14,6 +15,7 @@ from tests.llm.support import (
     ODD_TEXTS,
     bag,
     documents,
+    frame,
     odd_rows,
     prose,
     records,
@@ -102,16 +104,52 @@ def test_bands_belong_to_a_language_and_ignore_copies(spark, vocabularies):
         (300, " ".join(word + chance.choice("𓀀𓀁𓀂") for word in prose(40, 200).split()), "en"),
         (301, noise(["lemi", "orpa", "wave", "fage", "hijo", "kano"], 1), "en"),
         (302, prose(41, 200), None),
+        (303, scrambled[0], "lone"),
     ]
     docs = documents(spark, rows)
     reasons = dict(bag(fertility.judge(docs, *vocabularies).select("doc_id", "reason")))
     assert {n: reason for n, reason in reasons.items() if reason} == {
-        **dict.fromkeys(range(200, 240), "short_tokens"),
+        **dict.fromkeys([*range(200, 240), 303], "short_tokens"),
         300: "byte_fallback",
         301: "low_entropy",
     }
 
 
+def test_kept_texts_are_those_within_plainly_computed_bands(spark, vocabularies, sample_dir):
+    rules = fertility.QualityRules(shorter_tokens=0.02, longer_tokens=0.02, less_entropy=0.01)
+    docs = queries.table(spark, sample_dir, "documents")
+    found = records(fertility.judge(docs, *vocabularies, rules))
+    texts = list({row["digest"]: row for row in found if not row["base_failed"]}.values())
+
+    def usual(name, row):
+        wider = [other for other in texts if other["script"] == row["script"]]
+        own = [other for other in wider if other["lang"] == row["lang"]]
+        ours, theirs = (median(round(x[name] + 1e-12, 3) for x in rows) for rows in (own, wider))
+        return ours + (theirs - ours) / len(own)
+
+    def is_kept(row):
+        width = 1 + rules.noise / math.sqrt(row["n_words"])
+        length, entropy = (row[name] / usual(name, row) - 1 for name in fertility.MEASURES[::2])
+        return (
+            -0.02 * width <= length <= 0.02 * width
+            and entropy >= -0.01 * width
+            and row["token_entropy"] >= rules.min_entropy
+            and (row["script"] not in ("Latin", None) or row["fallback_share"] <= 0.5)
+            and row["fallback_share"] <= usual("fallback_share", row) + rules.more_fallback * width
+        )
+
+    kept = [not row["base_failed"] and is_kept(row) for row in found]
+    assert [row["kept"] for row in found] == kept and 0.2 < sum(kept) / len(texts) < 0.95
+
+
+def test_a_measure_on_the_edge_of_its_band_is_inside(spark, monkeypatch):
+    lengths = [2.0, 2.0, 2.0, 1.0, 0.999, 4.0, 4.001]
+    rows = [(n, n, "en", "Latin", 100, 0, 0, 0, 0, x, 0.0, 1.0) for n, x in enumerate(lengths)]
+    monkeypatch.setattr(fertility, "measure", lambda *_: frame(spark, rows, fertility._COLUMNS))
+    judged = fertility.judge(None, "", "", fertility.QualityRules(shorter_tokens=0.5, noise=0))
+    assert bag(judged.where("not kept").select("chars_per_token")) == [(0.999,), (4.001,)]
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_rows_that_share_an_id_are_dropped_one_by_one(
     spark, vocabularies, monkeypatch, broadcast_limit
