@@ -14,7 +14,8 @@ from longshot.llm import bpe, decontamination, fertility, sanitisation, simhash
 from longshot.llm.queries import BPE_RANKS, FERTILITY_VOCABULARIES, table
 from longshot.llm.tasks import prefer_small_batches
 from longshot.llm.vocabularies import vocabulary_file
-from longshot.session import save_step
+from longshot.session import scratch_folder
+from longshot.sources.files import Folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -35,6 +36,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop what the quality rules reject, null and blank texts included.
 
     Rows that share an id or lack one are judged each by its own text; repeated rows fare alike.
+    A measure on the edge of its band is inside it.
     """
     return fertility.drop_rejected(docs, *map(vocabulary_file, FERTILITY_VOCABULARIES))
 
@@ -52,7 +54,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that hold an item of the ``benchmark`` table, verbatim or edited.
 
-    Null and blank texts stay. Only a row's text decides, so repeated rows fare alike.
+    Null and blank texts stay. Only a row's text decides, so repeated rows fare alike. A score equal
+    to the threshold is a leak.
     """
     return decontamination.drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
@@ -61,7 +64,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rewrite the texts that hold personal data, and their ``n_chars``.
 
-    Every row stays, repeated ones and those with nulls too.
+    Every row stays, repeated ones and those with nulls too. A disclosure equal to the threshold
+    hides its term.
     """
     return sanitisation.sanitise(docs)
 
@@ -70,7 +74,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, the packed ``ids`` and the ``text`` that they decode to.
 
-    Every row stays, repeated ones too. A null text has no ids and decodes to an empty one.
+    Every row stays, repeated ones too. A null text has no ids and decodes to an empty one. Of pairs
+    that tie in rank the leftmost merges first.
     """
     encoded = bpe.encode(docs, vocabulary_file(BPE_RANKS), decode_again=True)
     return encoded.withColumn("text", encoded["decoded"].cast("string")).drop("decoded")
@@ -86,8 +91,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table, writing each result to the shared folder."""
-    docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = save_step(stage(spark, docs, sf_dir))
+    """Apply the stages to the ``documents`` table, writing each result to the shared folder.
+
+    A stage's result is removed once the next is written, so no unsanitised copy stays behind.
+    """
+    docs, written = table(spark, sf_dir, "documents"), None
+    results = Folder(spark, scratch_folder(spark, "corpus"))
+    for name, stage in STAGES:
+        kept = stage(spark, docs, sf_dir)
+        kept.write.parquet(results.child(name))
+        if written:
+            results.remove(written)
+        docs, written = spark.read.schema(kept.schema).parquet(results.child(name)), name
     return docs
