@@ -1,6 +1,7 @@
 """The corpus pipeline from end to end. The planted address is made up."""
 
 import struct
+from pathlib import Path
 
 import corpus_pipeline
 from longshot.llm import queries
@@ -55,6 +56,8 @@ def test_each_stage_takes_effect_on_odd_rows_and_spares_clean_ones(spark, tmp_pa
         assert row["ids"] == struct.pack(f"<{row['n_tokens']}I", *encode(row["text"]))
 
 
-def test_an_empty_corpus_runs_through(spark, tmp_path):
+def test_an_empty_corpus_runs_through_and_only_the_last_result_stays(spark, tmp_path):
     result = corpus_pipeline.run(spark, data_folder(spark, tmp_path, documents(spark, [])))
     assert (result.columns, result.count()) == (["doc_id", "n_tokens", "ids", "text"], 0)
+    last = Path(result.inputFiles()[0].removeprefix("file:")).parent
+    assert list(last.parent.iterdir()) == [last]
