@@ -125,7 +125,7 @@ def test_kept_texts_are_those_within_plainly_computed_bands(spark, vocabularies,
         wider = [other for other in texts if other["script"] == row["script"]]
         own = [other for other in wider if other["lang"] == row["lang"]]
         ours, theirs = (median(round(x[name] + 1e-12, 3) for x in rows) for rows in (own, wider))
-        return ours + (theirs - ours) / len(own)
+        return ours + (theirs - ours) / len(own) ** 2
 
     def is_kept(row):
         width = 1 + rules.noise / math.sqrt(row["n_words"])
