@@ -38,7 +38,7 @@ MAX_ATTEMPTS = 200
 
 _ABOUT = "_about.json"
 _VERSION, _UNFINISHED = re.compile(r"v(\d+)"), re.compile(r"\.v(\d+)-[0-9a-f]{32}")
-# By table, the version folders that this process has written. It never removes any others.
+# By table, the unique names under which this process wrote its versions. It removes no others.
 _WRITTEN: dict[str, set[str]] = defaultdict(set)
 
 Result = TypeVar("Result")
@@ -98,12 +98,15 @@ class Versioned:
 
     def free(self, age: timedelta | None = None) -> list[str]:
         """Remove and return those of the ``superseded`` folders that this process has written."""
-        written = _WRITTEN[self.folder.path]
-        own = [path for path in self._superseded(age) if path.partition("/")[0] in written]
-        for path in own:
-            self.folder.remove(path)
-            written.discard(path)
-        return list(map(self.folder.child, own))
+        written, freed = _WRITTEN[self.folder.path], []
+        for path in self._superseded(age):
+            version = _VERSION.match(path)
+            if version and (write := self._about(int(version[1]))["write"]) in written:
+                self.folder.remove(path)
+                freed.append(self.folder.child(path))
+                if path == version[0]:
+                    written.discard(write)
+        return freed
 
     def _numbers(self) -> list[int]:
         versions = filter(None, map(_VERSION.fullmatch, self.folder.names()))
@@ -174,6 +177,7 @@ class Versioned:
         version = _name(base.number + 1)
         own = f".{version}-{uuid.uuid4().hex}"
         about = {
+            "write": own,
             "since": base.number + 1 if only is None else base.since,
             "buckets": buckets,
             "schema": (rows.drop(BUCKET) if buckets else rows).schema.jsonValue(),
@@ -191,7 +195,7 @@ class Versioned:
         except BaseException:
             self.folder.remove(own)
             raise
-        _WRITTEN[self.folder.path].add(version)
+        _WRITTEN[self.folder.path].add(own)
 
     def _free_quietly(self) -> None:
         try:

@@ -437,6 +437,26 @@ def test_the_single_commands_add_up_to_the_daily_run(spark, data, tmp_path, site
     assert_same_rows(daily.serving_report(served, RUN_TIME), by_hand.daily_run(data.folder))
 
 
+def test_the_command_line_keeps_a_schedule_and_looks_after_its_tables(
+    spark, rekeyed, tmp_path, site_options, monkeypatch
+):
+    monkeypatch.setenv(f"{cli.SITE_PASSWORD}_2", NEXT_SECRET.password)
+    monkeypatch.setenv(f"{cli.SITE_SALT}_2", NEXT_SECRET.salt)
+    options = [*site_options, "--data", rekeyed.folder, "--publish-to", f"{tmp_path}/served"]
+    options += ["--database", "by_command", "--retention", "0"]
+
+    def output_of(*command):
+        cli.main([*command, *options, "--output", f"{tmp_path}/{command[0]}"])
+        return spark.read.parquet(f"{tmp_path}/{command[0]}")
+
+    logged = output_of("run-schedule", "--first-day", "2026-07-01", "--last-day", "2026-07-01")
+    assert (datetime(2026, 6, 30, 23), 4) in tuples_of(logged, "run_time", "added")
+    assert ("id", 4) in tuples_of(output_of("profile", names.ODDS_TABLE), "column_name", "filled")
+    assert output_of("reconcile", "--repair").isEmpty()
+    cli.main(["repair-matches", *options])
+    assert spark.table("by_command.quarantine__unrepaired_odds").count() == 4
+
+
 def test_tables_may_land_as_json_lines(spark, awkward_dir, tmp_path):
     parquet, lines = Dataset(spark, awkward_dir), Dataset(spark, str(tmp_path), "json")
     for name in ("fixture_responses", "team_aliases", "fixtures"):

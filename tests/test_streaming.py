@@ -2,6 +2,7 @@
 
 import os
 import time
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -114,6 +115,22 @@ def test_round_totals_take_back_a_moved_match_and_leave_other_seasons_alone(spar
     assert tuples_of(totals, "season", "surprises", "favourite_wins") == expected
 
 
+def test_a_restarted_stream_rewrites_one_bucket_a_record_and_keeps_one_copy(
+    spark, small_dir, tmp_path
+):
+    seed = Dataset(spark, small_dir)
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse", seed, retention=timedelta())
+    warehouse.odds.create()
+    for seq in range(4):
+        before = set(warehouse.odds.current_folders())
+        record = batch_record(seq, RUN_TIME, "moving", "A", "B", season=f"202{seq}")
+        write_table(tmp_path / f"odds_batches.parquet/{seq}.parquet", "odds_batches", [record])
+        loads.upsert_odds(Landing.of(Dataset(spark, str(tmp_path))), warehouse).awaitTermination()
+        assert len(set(warehouse.odds.current_folders()) - before) == 1
+        assert len(list((tmp_path / "warehouse").rglob("*.parquet"))) == len(before)
+    assert tuples_of(warehouse.odds.read().where("id = 'moving'"), "season") == [("2023",)]
+
+
 def test_a_replay_delivers_every_row_in_several_batches(spark, small_dir):
     data, sizes = Dataset(spark, small_dir), []
     landing = Landing.replay(data, "payloads", batches=4)
