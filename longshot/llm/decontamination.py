@@ -47,8 +47,8 @@ _UNIT = ("terms", "whole", "weights")
 class LeakRules:
     """What makes a leak.
 
-    A word in a run of ``min_words`` that ``n`` items hold weighs ``1 / (1 + ln n)``. An instruction
-    thus counts for little, while a long passage with many questions still adds up.
+    A word in a run of ``context_words`` that ``n`` items hold weighs ``1 / (1 + ln n)``. A stock
+    phrase thus counts for little, while a long passage with many questions still adds up.
 
     An alignment is a leak if it is worth ``min_similarity`` of a verbatim copy. It has to be worth
     ``min_words`` unshared words, or all of a lighter item, and ``enough_words`` always suffice.
@@ -57,6 +57,7 @@ class LeakRules:
     min_similarity: float = 0.5
     min_words: int = 8
     enough_words: int = 16
+    context_words: int = 5
 
     def needed(self, weight: int) -> int:
         """The weight of verbatim words that makes a leak of an item of that whole ``weight``."""
@@ -137,14 +138,15 @@ def _items(benchmark: DataFrame, reader: PerWorker, rules: LeakRules) -> DataFra
 
     def read(block: pa.RecordBatch) -> dict:
         terms = reader.get().hashes(block["text"])
-        return {"terms": terms.to_lists(), "runs": ngram_hashes(terms, rules.min_words).to_lists()}
+        runs = ngram_hashes(terms, rules.context_words)
+        return {"terms": terms.to_lists(), "runs": runs.to_lists()}
 
     def divided(block: pa.RecordBatch) -> dict:
         given, at, n_items = (Ragged.of_lists(block[name]) for name in ("terms", "at", "n_items"))
         parts = []
         for row in range(len(block)):
             holders = np.ones(len(given[row]), np.int64)
-            for step in range(rules.min_words):
+            for step in range(rules.context_words):
                 np.maximum.at(holders, at[row] + step, n_items[row])
             parts += [(row, *part) for part in _parts(given[row], holders, rules)]
         rows, *lists, needed, is_passage = zip(*parts)

@@ -41,10 +41,10 @@ def textbook_score(item, passage, weights=None):
 
 def full_scan(texts, items):
     """The texts that leak, by aligning every item with the whole of every text."""
-    runs = [[tuple(item[at : at + 8]) for at in range(len(item) - 7)] for item in items]
+    runs = [[tuple(item[at : at + 5]) for at in range(len(item) - 4)] for item in items]
     holders, leaking = Counter(run for own in runs for run in set(own)), set()
     for item, own in zip(items, runs):
-        around = (own[max(at - 7, 0) : at + 1] for at in range(len(item)))
+        around = (own[max(at - 4, 0) : at + 1] for at in range(len(item)))
         weights = [1 / (1 + math.log(max(map(holders.get, each)))) for each in around]
         needed = min(max(sum(weights) / 2, 8), sum(weights), 16)
         scores = (textbook_score(item, text, weights) for text in texts)
