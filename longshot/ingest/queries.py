@@ -41,8 +41,8 @@ def rejected_fixture_records(spark: SparkSession, source: Source) -> DataFrame:
     """Quarantine every bad response and bad fixture, and list them with their reasons."""
     data = Dataset.of(spark, source)
     warehouse = Warehouse.trial(data)
-    records = fixtures.check_fixture_records(data.fixture_responses)
-    warehouse.quarantine(REJECTED_FIXTURES, fixtures.rejected_records(records))
+    rejects = fixtures.rejected_records(fixtures.check_fixture_records(data.fixture_responses))
+    warehouse.quarantine(REJECTED_FIXTURES).insert_new(materialize(rejects))
     return warehouse.table(REJECTED_FIXTURES).read().drop("fetched_at", "raw")
 
 
@@ -116,7 +116,7 @@ def classify_odds_records(spark: SparkSession, source: Source, site: OddsSite =
     classified = materialize(
         odds.classify(paired, site.bookmaker).select("status", *odds.DROPPED_COLUMNS)
     )
-    Warehouse.trial(data).quarantine(DROPPED_MATCHES, odds.dropped_matches(classified))
+    Warehouse.trial(data).quarantine(DROPPED_MATCHES).insert_new(odds.dropped_matches(classified))
     return classified.select("match_url", "status")
 
 

@@ -1,6 +1,7 @@
 """The staging and fact tables of a small league, worked out by hand."""
 
 import time
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -44,7 +45,8 @@ def warehouse(spark, tmp_path_factory):
 
 def as_written(warehouse, name, *without):
     """A table's column names and rows in the order of its files, but for the competition."""
-    files = warehouse.table(name).current_files()
+    (folder,) = warehouse.table(name).current_folders()
+    files = sorted(Path(folder).glob("*.parquet"))
     table = pq.read_table(files, partitioning=None).drop_columns(["competition", *without])
     return [tuple(table.column_names), *(tuple(row.values()) for row in table.to_pylist())]
 
