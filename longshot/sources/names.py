@@ -5,13 +5,13 @@ A table that is replaced with its columns is a view, since one statement then ch
 is copied, and dropping a name drops no rows. Names are for reading; write through the jobs.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField
 
-from longshot.sources.versions import BUCKET
+from longshot.sources.versions import BUCKET, Version
 
 _FOLDER, _VERSION = "longshot.folder", "longshot.version"
 
@@ -41,8 +41,22 @@ class Name:
     def __str__(self) -> str:
         return f"{quoted(self.database)}.{quoted(self.table)}"
 
-    def shown_version(self, folder: str) -> int:
-        """The version of the table in ``folder`` that the name shows, or 0 if it shows none yet."""
+    def show(self, folder: str, version: Version, hidden: Collection[str]) -> None:
+        """Show that version of the table in ``folder``; a partitioned one without the ``hidden``.
+
+        A name that belongs to any other table is left as it is, and raises ``ValueError``.
+        """
+        shown, locations = self._shown_version(folder), version.locations(folder)
+        if shown == version.number:
+            return
+        if version.buckets:
+            self._create(folder, [column for column in version.schema if column.name not in hidden])
+            moved = {bucket for bucket, number in version.copies.items() if number > shown}
+            self._show_partitions(version.number, locations, moved)
+        else:
+            self._show_whole(folder, version.number, locations[0])
+
+    def _shown_version(self, folder: str) -> int:
         if not self.spark.catalog.tableExists(str(self)):
             database = f"{quoted(self.database)} LOCATION {_text(self.home)}"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
@@ -52,15 +66,13 @@ class Name:
             raise ValueError(f"{self} is taken by a table other than the one in {folder}")
         return int(properties.get(_VERSION, 0))
 
-    def show_whole(self, folder: str, version: int, location: str) -> None:
-        """Show the rows and columns of one Parquet folder."""
+    def _show_whole(self, folder: str, version: int, location: str) -> None:
         query = f"SELECT * FROM parquet.{quoted(location)}"
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self} {_property(_FOLDER, folder)} AS {query}")
         self.spark.sql(f"ALTER VIEW {self} AS {query}")
         self.spark.sql(f"ALTER VIEW {self} SET {_property(_VERSION, version)}")
 
-    def create(self, folder: str, schema: StructType) -> None:
-        """Declare the partitioned table unless it exists."""
+    def _create(self, folder: str, schema: list[StructField]) -> None:
         columns = ", ".join(map(self._declared, schema))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self} ({columns}, {BUCKET} BIGINT) USING parquet"
@@ -68,7 +80,7 @@ class Name:
             f" {_property(_FOLDER, folder)}"
         )
 
-    def show_partitions(self, version: int, locations: Mapping[int, str], moved: set[int]) -> None:
+    def _show_partitions(self, version: int, locations: Mapping[int, str], moved: set[int]) -> None:
         """Show exactly the partitions at ``locations``, of which the ``moved`` ones are new."""
 
         def partition(bucket: int) -> str:

@@ -71,7 +71,7 @@ class Table(Versioned):
         current = self._on_current(lambda current: current)
         if not current.number:
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
-        rows = self._scan(current.schema, self._locations(current).values())
+        rows = self._scan(current.schema, current.locations(self.folder.path).values())
         return rows.drop(*_bookkeeping(current.schema)) if current.buckets else rows
 
     def replace(self, rows: DataFrame) -> None:
@@ -82,23 +82,10 @@ class Table(Versioned):
         """Point the table's name to its current rows. Without a name or rows this does nothing."""
 
         def attempt(current: Version) -> None:
-            folder = self.folder.qualified
-            if not current.number or (shown := self.name.shown_version(folder)) == current.number:
-                return
-            locations = {
-                bucket: folder + path.removeprefix(self.folder.path)
-                for bucket, path in self._locations(current).items()
-            }
-            if current.buckets:
-                hidden = _bookkeeping(current.schema)
-                columns = [column for column in current.schema if column.name not in hidden]
-                moved = {bucket for bucket, number in current.copies.items() if number > shown}
-                self.name.create(folder, StructType(columns))
-                self.name.show_partitions(current.number, locations, moved)
-            else:
-                self.name.show_whole(folder, current.number, locations[0])
+            if current.number:
+                self.name.show(self.folder.qualified, current, _bookkeeping(current.schema))
             if self.version_number() != current.number:
-                raise Overtaken(folder)
+                raise Overtaken(self.folder.path)
 
         if self.name is not None:
             with _NAMING:
@@ -329,7 +316,7 @@ class KeyedTable(Table):
         """The rows of all partitions or of ``only`` these; all of the seed before a first write."""
         if not version.number and self._seed is not None:
             return self.layout.complete(self._seed)
-        locations = self._locations(version)
+        locations = version.locations(self.folder.path)
         wanted = locations.keys() if only is None else sorted(locations.keys() & only)
         return self._scan(self.layout.schema, [locations[bucket] for bucket in wanted])
 

@@ -60,6 +60,13 @@ class Version:
     schema: StructType | None = None
     copies: Mapping[int, int] = field(default_factory=dict)
 
+    def locations(self, root: str) -> dict[int, str]:
+        """The folder of each partition. A table without partitions is its own partition 0."""
+        if self.number and not self.buckets:
+            return {0: f"{root}/{_name(self.number)}"}
+        copies = sorted(self.copies.items())
+        return {bucket: f"{root}/{_name(number)}/{BUCKET}={bucket}" for bucket, number in copies}
+
 
 class Overtaken(Exception):
     """Another writer has committed first."""
@@ -87,7 +94,7 @@ class Versioned:
 
     def current_folders(self) -> list[str]:
         """The Parquet folders that make up the table now; other engines can read these."""
-        return list(self._locations(self._on_current(lambda current: current)).values())
+        return self._on_current(lambda current: [*current.locations(self.folder.path).values()])
 
     def superseded(self, age: timedelta | None = None) -> list[str]:
         """The folders that no reader can need who began within ``age``, by default the retention.
@@ -130,13 +137,6 @@ class Versioned:
         schema = StructType.fromJson(about["schema"])
         return Version(numbers[-1], about["since"], about["buckets"], schema, copies)
 
-    def _locations(self, version: Version) -> dict[int, str]:
-        """The folder of each partition. A table without partitions is its own partition 0."""
-        if version.number and not version.buckets:
-            return {0: self.folder.child(_name(version.number))}
-        copies = sorted(version.copies.items())
-        return {bucket: self.folder.child(_name(n), f"{BUCKET}={bucket}") for bucket, n in copies}
-
     def _superseded(self, age: timedelta | None) -> list[str]:
         cut_off = time.time() - (self.retention if age is None else age).total_seconds()
         numbers = self._numbers()
