@@ -146,7 +146,8 @@ def assign_shards(
         "slot": F.get(_literal(first_slots, "long"), F.col(part)) + in_range,
     }
     ranged = keyed.withColumn(part, _count_reached(splitters, F.col(key)) - 1)
-    return ranged.withColumns(placed).drop(key, part)
+    # Hashing so few ranges would give some tasks several of them and others none.
+    return ranged.repartitionById(len(splitters), part).withColumns(placed).drop(key, part)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

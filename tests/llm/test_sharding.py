@@ -68,6 +68,14 @@ def test_empty_table_and_rows_without_size(spark):
     assert len(in_shard_order(weightless, 3)) == 2
 
 
+@pytest.mark.parametrize(("task_bytes", "n_tasks"), [(2**30, 10), (1000, 20)])
+def test_every_range_is_sorted_by_a_task_of_its_own(spark, task_bytes, n_tasks):
+    docs = documents(spark, [(n, "text") for n in range(1000)])
+    result = sharding.assign_shards(docs, 10, task_bytes=task_bytes)
+    rows = records(result.withColumn("task", F.spark_partition_id()))
+    assert Counter(row["task"] for row in rows) == dict.fromkeys(range(n_tasks), 1000 // n_tasks)
+
+
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     docs = documents(spark, [(n, "text") for n in range(99, -1, -1)])
     sharding.write_shards(sharding.assign_shards(docs, 4), str(tmp_path / "out"))
