@@ -10,7 +10,7 @@ Both sides are thus reorthogonalised in full, and a lost executor takes no state
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from longshot.llm.arrays import Ragged
-from longshot.llm.tasks import map_blocks
+from longshot.llm.tasks import blocks, map_blocks
 
 # As shares of the norm of X: a residual that counts as none, and a spread that counts as none.
 _CONVERGED = 1e-13
@@ -28,6 +28,8 @@ _FLAT = 1e-7
 # every variance alike, but keeps the weights bounded where the rows span too few dimensions.
 _DAMPING = 1e-3
 _PARTITION_BYTES = 64 * 2**20
+# The most partial sums that are added up in one place.
+FAN_IN = 256
 
 # Gives, for weights w, the product Xᵀ u of u = X w, followed by the squared norm of u.
 Multiply = Callable[[np.ndarray], np.ndarray]
@@ -60,16 +62,35 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _summed(rows: DataFrame, compute: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
-    """The sum over all blocks of an array of fixed size. Spark adds up the tasks' shares."""
+def _unpacked(block: pa.RecordBatch) -> np.ndarray:
+    return Ragged.of_binary(block["packed"], np.float64).values
 
-    def entries(block: pa.RecordBatch) -> dict:
-        values = compute(block).ravel()
-        return {"index": np.arange(len(values)), "value": values}
 
-    shares = map_blocks(rows, entries, "index long, value double")
-    totals = shares.groupBy("index").agg(F.sum("value").alias("value")).toArrow()
-    return totals.sort_by("index")["value"].to_numpy()
+def _task_sums(rows: DataFrame, compute: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """One ``packed`` row for each partition that has any: its sum of an array of fixed size."""
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shares = map(compute, blocks(batches))
+        if (first := next(shares, None)) is not None:
+            yield pa.record_batch({"packed": [sum(shares, first).tobytes()]})
+
+    return rows.mapInArrow(added, "packed binary")
+
+
+def _summed(
+    rows: DataFrame, n_tasks: int, compute: Callable[[pa.RecordBatch], np.ndarray]
+) -> np.ndarray:
+    """The sum over all blocks of an array of fixed size, flattened; empty if there are no rows.
+
+    The sums of at most ``n_tasks`` tasks are added in a tree, so up to ``FAN_IN`` need no shuffle.
+    """
+    sums = _task_sums(rows.coalesce(n_tasks), compute)
+    while n_tasks > FAN_IN:
+        n_tasks = math.ceil(n_tasks / FAN_IN)
+        dealt = sums.withColumn("task", F.spark_partition_id()).repartitionById(n_tasks, "task")
+        sums = _task_sums(dealt, lambda block: _unpacked(block).reshape(len(block), -1).sum(axis=0))
+    shares = [np.frombuffer(row["packed"]) for row in sums.collect()]
+    return np.sum(shares, axis=0) if shares else np.empty(0)
 
 
 def _orthogonal(vector: np.ndarray, basis: np.ndarray, duals: np.ndarray) -> np.ndarray:
@@ -147,35 +168,34 @@ def fit(embeddings: DataFrame, n_components: int = 32) -> Whitening:
     # Dividing by a power of two is exact, and keeps the squares of any finite entries in range.
     unit = 2.0 ** (math.frexp(largest)[1] - 1)
     cores = embeddings.sparkSession.sparkContext.defaultParallelism
-    rows = rows.where(F.size("embedding") == size)
-    packed = map_blocks(
-        rows.coalesce(max(cores, 8 * n * size // _PARTITION_BYTES)),
-        lambda block: {"rows": [(_matrix(block["embedding"]) / unit).tobytes()]},
-        "rows binary",
+    n_tasks = max(cores, 8 * n * size // _PARTITION_BYTES)
+    rows = rows.where(F.size("embedding") == size).coalesce(n_tasks)
+
+    def scaled(block: pa.RecordBatch) -> np.ndarray:
+        return _matrix(block["embedding"]) / unit
+
+    origin = _summed(rows, n_tasks, lambda block: scaled(block).sum(axis=0)) / n
+    shift = _summed(rows, n_tasks, lambda block: (scaled(block) - origin).sum(axis=0)) / n
+    centred = map_blocks(
+        rows,
+        lambda block: {"packed": [(scaled(block) - origin - shift).tobytes()]},
+        "packed binary",
     ).persist()
 
-    def total(compute: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        def of_block(block: pa.RecordBatch) -> np.ndarray:
-            return compute(Ragged.of_binary(block["rows"], np.float64).values.reshape(-1, size))
-
-        return _summed(packed, of_block)
-
     try:
-        origin = total(lambda block: block.sum(axis=0)) / n
-        shift = total(lambda block: (block - origin).sum(axis=0)) / n
-        norm = math.sqrt(total(lambda block: ((block - origin - shift) ** 2).sum())[0])
+        norm = math.sqrt(_summed(centred, n_tasks, lambda block: (_unpacked(block) ** 2).sum())[0])
 
         def multiply(weights: np.ndarray) -> np.ndarray:
-            def there_and_back(block: np.ndarray) -> np.ndarray:
-                centred = block - origin - shift
-                left = centred @ weights
-                return np.append(left @ centred, left @ left)
+            def there_and_back(block: pa.RecordBatch) -> np.ndarray:
+                matrix = _unpacked(block).reshape(-1, size)
+                left = matrix @ weights
+                return np.append(left @ matrix, left @ left)
 
-            return total(there_and_back) / (norm**2 or 1)
+            return _summed(centred, n_tasks, there_and_back) / (norm**2 or 1)
 
         values, components = leading_singular(multiply, size, n_components)
     finally:
-        packed.unpersist()
+        centred.unpersist()
     deviations = values * norm / math.sqrt(n) * unit
     return Whitening(n, origin * unit, shift * unit, components, deviations, values**2)
 
@@ -206,7 +226,8 @@ def identity_error(whitened: DataFrame) -> float:
         rows = np.column_stack([_matrix(block["whitened"]), np.ones(len(block))])
         return rows.T @ rows
 
-    sums = _summed(whitened.select("whitened").where(F.size("whitened") > 0), moments)
+    vectors = whitened.select("whitened").where(F.size("whitened") > 0)
+    sums = _summed(vectors, max(vectors.rdd.getNumPartitions(), 1), moments)
     if not sums.size:
         return 0.0
     means = sums.reshape(math.isqrt(sums.size), -1) / sums[-1]

@@ -61,6 +61,17 @@ def test_whitened_rows_match_a_direct_svd_far_from_the_origin(spark):
     assert whitening.identity_error(doubled) == pytest.approx(3)
 
 
+def test_sums_that_pass_through_a_tree_give_the_same_model(spark, monkeypatch):
+    vectors = np.random.default_rng(2).normal(size=(50, 2)) * [3, 1]
+    table = embeddings(spark, list(enumerate(vectors.tolist()))).repartition(5)
+    monkeypatch.setattr(whitening, "FAN_IN", 2)
+    monkeypatch.setattr(whitening, "_PARTITION_BYTES", 100)
+    model = whitening.fit(table)
+    values = np.linalg.svd(vectors - vectors.mean(axis=0), compute_uv=False)
+    assert model.origin + model.shift == pytest.approx(vectors.mean(axis=0), abs=1e-15)
+    assert model.deviations == pytest.approx(values / math.sqrt(50), rel=1e-12)
+
+
 def test_odd_rows(spark):
     usable = [(None, [1e200, 7.0]), (1, [-1e200, 7.0]), (1, [-1e200, 7.0]), (2, [1e200, 7.0])]
     others = [None, [], [1.0, None], [math.nan, 0.0], [0.0, -math.inf], *[[1.0]] * 4]
