@@ -16,6 +16,8 @@ from longshot.session import materialize
 
 # As 8-byte hashes this many keys are 16 MB, however long the keys themselves are.
 MAX_BROADCAST_KEYS = 2_000_000
+# Whole keys are broadcast up to this size, as ``key_bytes`` measures it.
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def finest_first(keys: Sequence[str]) -> list[str]:
@@ -108,6 +110,18 @@ class KeySet:
         return rows.join(hashes, key_hash == F.col("_key_hash"), how)
 
 
+def key_bytes(keys: Sequence[str]) -> Column:
+    """At least the bytes that a row's key takes in memory."""
+    as_text = F.concat_ws("", *(F.col(key).cast("string") for key in keys))
+    return F.octet_length(as_text) + 16 * (len(keys) + 1)
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, n_bytes: int) -> DataFrame:
+    """Exactly the ``rows`` that agree with none of ``keys``, whose ``key_bytes`` sum to that."""
+    plan = "broadcast" if n_bytes <= MAX_BROADCAST_BYTES else "merge"
+    return attach(rows, keys.hint(plan), keys.columns, "anti")
+
+
 def replace_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` without the keys of ``batch``, followed by the batch."""
     kept = stored.join(batch, finest_first(keys), "anti")

@@ -9,14 +9,14 @@ import threading
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from longshot.functions.labels import season_start
-from longshot.operators.keyed import KeySet, side_by_side
+from longshot.operators.keyed import KeySet, key_bytes, side_by_side, without_keys
 from longshot.operators.reshape import conform
 from longshot.session import empty_frame, estimated_bytes, is_small, materialize
 from longshot.sources.files import Folder
@@ -284,15 +284,18 @@ class KeyedTable(Table):
         keys = changes.select(*(key for key in layout.keys if key in changes.columns))
         changed, stored = KeySet(keys, sum(touched.values())), self._rows(current, touched)
         matched = changed.matching(stored)
-        merged = layout.complete(combine(matched, changes))
+        merged, others = layout.complete(combine(matched, changes)), changed.others
         if current.number:
-            outcomes = materialize(self._outcomes(matched, merged))
-            merged = layout.complete(outcomes.where("stays"))
-            if not (differing := _counts(outcomes.where("differs"), layout.bucket(buckets))):
+            # A publish sends every row again, so only those that differ are set aside.
+            differences = materialize(self._differences(matched, merged))
+            differing = _counts(differences, layout.bucket(buckets), key_bytes(layout.keys))
+            if not differing:
                 return
+            merged, keys = layout.complete(differences.where("stays")), differences[[*layout.keys]]
+            others = partial(without_keys, keys=keys, n_bytes=sum(differing.values()))
 
         def whole() -> DataFrame:
-            rows, rest = merged.union(changed.others(stored)), current.copies.keys() - touched
+            rows, rest = merged.union(others(stored)), current.copies.keys() - touched
             return rows.union(self._rows(current, rest)) if rest else rows
 
         if preview:
@@ -302,15 +305,14 @@ class KeyedTable(Table):
         if wanted >= 4 * current.buckets:
             self._write(current, whole(), wanted)
         else:
-            rows = merged.union(changed.others(self._rows(current, differing)))
+            rows = merged.union(others(self._rows(current, differing)))
             self._write(current, rows, buckets, only=differing)
 
-    def _outcomes(self, matched: DataFrame, merged: DataFrame) -> DataFrame:
-        """Each key's new row if it ``stays``, and whether that ``differs`` from its old one."""
+    def _differences(self, matched: DataFrame, merged: DataFrame) -> DataFrame:
+        """The keys that are added, changed or taken out, each with its new row if it ``stays``."""
         old, new, keys = F.col("old"), F.col("new"), self.layout.keys
-        return side_by_side(matched, merged, keys).select(
-            *keys, "new.*", new.isNotNull().alias("stays"), (~old.eqNullSafe(new)).alias("differs")
-        )
+        differing = side_by_side(matched, merged, keys).where(~old.eqNullSafe(new))
+        return differing.select(*keys, "new.*", new.isNotNull().alias("stays"))
 
     def _rows(self, version: Version, only: Collection[int] | None = None) -> DataFrame:
         """The rows of all partitions or of ``only`` these; all of the seed before a first write."""
@@ -335,5 +337,5 @@ class KeyedTable(Table):
         self._commit(base, in_order, buckets, only)
 
 
-def _counts(rows: DataFrame, partition: Column) -> dict[int, int]:
-    return dict(rows.select(partition.alias(BUCKET)).groupBy(BUCKET).count().collect())
+def _counts(rows: DataFrame, partition: Column, weight: Column | int = 1) -> dict[int, int]:
+    return dict(rows.groupBy(partition.alias(BUCKET)).agg(F.sum(F.lit(weight))).collect())

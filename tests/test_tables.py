@@ -79,6 +79,40 @@ def test_a_merge_costs_what_changed(spark, tmp_path):
     assert tuples_of(table.read()) == tuples_of(resent)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, keyed.MAX_BROADCAST_BYTES])
+def test_sending_a_whole_table_again_sets_aside_only_the_rows_that_differ(
+    spark, tmp_path, rows, monkeypatch, broadcast_bytes
+):
+    table = KeyedTable(spark, str(tmp_path), LAYOUT, seed=many(spark, 1000))
+    table.create()
+    set_aside, materialize = [], tables.materialize
+
+    def noted(frame):
+        set_aside.append(materialize(frame))
+        return set_aside[-1]
+
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(tables, "materialize", noted)
+    resent = by_id(many(spark, 1000), rows([("777", "2025-2026", None), ("new", "", 1)]))
+    table.merge(resent, by_id, are_stored=True)
+    assert [tuples_of(frame, "id") for frame in set_aside] == [[("777",), ("new",)]]
+    assert tuples_of(table.read()) == tuples_of(resent)
+
+
+def test_keys_of_equal_hash_are_changed_one_by_one(spark, tmp_path, rows):
+    # Spark's hash skips nulls, so these two keys collide.
+    twins = [("a", None, 1), (None, "a", 1)]
+    layout = Layout(LAYOUT.schema, ["id", "season"], period_column="none")
+    table = KeyedTable(spark, str(tmp_path), layout, seed=rows(twins))
+    table.create()
+
+    def replaced(stored, changes):
+        return keyed.attach(stored, changes, layout.keys, "anti").union(changes)
+
+    table.merge(rows([("a", None, 2)]), replaced)
+    assert set(tuples_of(table.read())) == {("a", None, 2), twins[1]}
+
+
 def test_a_merge_reads_only_the_partitions_of_its_keys(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), LAYOUT, seed=many(spark, 1000))
     table.create()
