@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from longshot.llm.documents import IDENTITY, identified
+from longshot.llm.documents import IDENTITY, identified, private_name, valid_text, with_findings
 from longshot.operators.keyed import attach
 from longshot.operators.reshape import with_computed
 from longshot.session import save_step
@@ -79,6 +79,7 @@ _SCOPE_END = Kind(_BOUNDARY, _BOUNDARY, r"\n(?=[\x20\t\r]*+(?:\n|---|\[[\w\x20.-
 _KINDS = (*STRONG_KINDS, *WEAK_KINDS, _SCOPE_END)
 _SCOPE = [*IDENTITY, "scope"]
 _SPAN = ("kind", "start", "end")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def _matches(text: Column, number: int) -> Column:
@@ -164,6 +165,13 @@ def _linked(parts: DataFrame, reach: int) -> DataFrame:
     return pairs.groupBy(*IDENTITY, SECRET).agg(*nearest).where(is_credential)
 
 
+def _reported(parts: DataFrame, reach: int) -> DataFrame:
+    """The strong finds and the members of credentials; a part may stand more than once."""
+    members = F.array_compact(F.array(SECRET, IDENTIFIER, ENDPOINT))
+    linked = _linked(parts, reach).select(*IDENTITY, F.inline(members))
+    return linked.unionByName(parts.where("is_strong").select(*linked.columns))
+
+
 def _span(part: Column) -> Column:
     return F.when(part.isNotNull(), F.struct(*(part[name].alias(name) for name in _SPAN)))
 
@@ -190,11 +198,59 @@ def find_secrets(docs: DataFrame, reach: int = DEFAULT_REACH) -> DataFrame:
     table gives no rows, and other columns are ignored.
     """
     scanned = _scan(docs)
-    parts = _parts(scanned)
-    members = F.array_compact(F.array(SECRET, IDENTIFIER, ENDPOINT))
-    linked = _linked(parts, reach).select(*IDENTITY, F.inline(members))
-    reported = linked.unionByName(parts.where("is_strong").select(*linked.columns))
+    reported = _reported(_parts(scanned), reach)
     in_order = F.sort_array(F.collect_set(F.struct("start", "number", "end", "kind")))
     spans = reported.groupBy(*IDENTITY).agg(F.transform(in_order, _span).alias("spans"))
     found = attach(scanned.select(*IDENTITY), spans.hint("merge"), IDENTITY)
     return found.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
+
+
+def _cuts(reported: DataFrame) -> DataFrame:
+    """The ``gaps`` of a text that stay, each before a mask, and the start of its ``tail``."""
+    in_order = Window.partitionBy(*IDENTITY).orderBy("start", F.desc("end"), "number")
+    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    since, start = F.col("since"), F.col("start")
+    gap = F.when(since <= start, F.struct(since, start, "kind"))
+    return (
+        reported.withColumn("since", F.coalesce(covered, F.lit(0)))
+        .groupBy(*IDENTITY)
+        .agg(F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("end").alias("tail"))
+    )
+
+
+def _masked(text: Column, cuts: Column) -> Column:
+    """The text is cut as UTF-32, where a place is found without counting from the start."""
+
+    def rewritten(wide: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            piece = F.substring(wide, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+            # Decoding swallows one leading mark, which must not be the text's own.
+            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32")
+
+        def with_mask(gap: Column) -> Column:
+            mask = F.concat(F.lit("["), F.upper(gap["kind"]), F.lit("]"))
+            return F.concat(between(gap["since"], gap["start"]), mask)
+
+        head = F.array_join(F.transform(cuts["gaps"], with_mask), "")
+        return F.concat(head, between(cuts["tail"], F.length(wide) / 4))
+
+    return F.get(F.transform(F.array(F.encode(text, "UTF-32")), rewritten), 0)
+
+
+def redact(docs: DataFrame, reach: int = DEFAULT_REACH) -> DataFrame:
+    """``docs`` with a mask such as ``[PASSWORD]`` in place of each span of ``find_secrets``.
+
+    Spans that overlap share one mask: that of the earliest, then of the longest, then of the kind
+    listed first. Every row stays, repeated ones and those with nulls too, and a text without spans
+    is untouched. A rewritten text's ``n_chars`` follows it; all other columns stay as they are.
+    """
+    cuts, name = save_step(_cuts(_reported(_parts(_scan(docs)), reach))), private_name("cuts")
+    numbers = cuts.agg(F.sum(4 * (F.size("gaps") + 1))).first()[0] or 0
+    has_spans = F.isnotnull(name)
+    rows = with_findings(docs, cuts, name, numbers).withColumn(
+        "text", F.when(has_spans, _masked(valid_text(), F.col(name))).otherwise(F.col("text"))
+    )
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        rows = rows.withColumn("n_chars", F.when(has_spans, length).otherwise(F.col("n_chars")))
+    return rows.drop(name)
