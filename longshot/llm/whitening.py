@@ -10,7 +10,7 @@ Both sides are thus reorthogonalised in full, and a lost executor takes no state
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,19 +62,52 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _unpacked(block: pa.RecordBatch) -> np.ndarray:
-    return Ragged.of_binary(block["packed"], np.float64).values
+def _packed(block: pa.RecordBatch) -> dict:
+    """A block's vectors as one matrix of ``n`` rows for each ``size`` among them."""
+
+    def entries(matrix: np.ndarray) -> bytes:
+        # Most embeddings lose nothing as 32-bit floats, which halves what every pass has to move.
+        with np.errstate(over="ignore"):
+            narrow = matrix.astype(np.float32)
+        return (narrow if np.array_equal(narrow, matrix) else matrix).tobytes()
+
+    vectors = block["embedding"]
+    sizes = vectors.value_lengths().to_numpy()
+    matrices = [_matrix(vectors.filter(sizes == size)) for size in np.unique(sizes)]
+    return {
+        "size": [matrix.shape[1] for matrix in matrices],
+        "n": [len(matrix) for matrix in matrices],
+        "largest": [np.abs(matrix).max() for matrix in matrices],
+        "entries": [entries(matrix) for matrix in matrices],
+    }
+
+
+def _centred(
+    block: pa.RecordBatch, unit: float, centre: Sequence[np.ndarray]
+) -> Iterator[np.ndarray]:
+    """Each packed matrix as doubles, counted in that ``unit``, less the parts of a ``centre``."""
+    for n, size, entries in zip(block["n"].tolist(), block["size"].tolist(), block["entries"]):
+        stored = entries.as_buffer()
+        values = np.frombuffer(stored, f"f{len(stored) // (n * size)}")
+        rows = np.divide(values, unit, dtype=np.float64).reshape(n, size)
+        for part in centre:
+            rows -= part
+        yield rows
+
+
+def _added_up(block: pa.RecordBatch) -> np.ndarray:
+    return Ragged.of_binary(block["sum"], np.float64).values.reshape(len(block), -1).sum(axis=0)
 
 
 def _task_sums(rows: DataFrame, compute: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """One ``packed`` row for each partition that has any: its sum of an array of fixed size."""
+    """One row for each partition that has any: its ``sum`` of an array of fixed size."""
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shares = map(compute, blocks(batches))
         if (first := next(shares, None)) is not None:
-            yield pa.record_batch({"packed": [sum(shares, first).tobytes()]})
+            yield pa.record_batch({"sum": [sum(shares, first).tobytes()]})
 
-    return rows.mapInArrow(added, "packed binary")
+    return rows.mapInArrow(added, "sum binary")
 
 
 def _summed(
@@ -88,8 +121,8 @@ def _summed(
     while n_tasks > FAN_IN:
         n_tasks = math.ceil(n_tasks / FAN_IN)
         dealt = sums.withColumn("task", F.spark_partition_id()).repartitionById(n_tasks, "task")
-        sums = _task_sums(dealt, lambda block: _unpacked(block).reshape(len(block), -1).sum(axis=0))
-    shares = [np.frombuffer(row["packed"]) for row in sums.collect()]
+        sums = _task_sums(dealt, _added_up)
+    shares = [np.frombuffer(row["sum"]) for row in sums.collect()]
     return np.sum(shares, axis=0) if shares else np.empty(0)
 
 
@@ -150,7 +183,7 @@ def leading_singular(multiply: Multiply, size: int, wanted: int) -> tuple[np.nda
 
 
 def fit(embeddings: DataFrame, n_components: int = 32) -> Whitening:
-    """The leading principal components of all ``finite_vectors``, at a pass over them per step.
+    """The leading principal components of all ``finite_vectors``, which are read once and cached.
 
     Where lengths differ, only vectors of the commonest count, the longer on a tie. Repeated rows
     count as often as they stand. A direction without spread cannot be whitened, so fewer components
@@ -158,44 +191,45 @@ def fit(embeddings: DataFrame, n_components: int = 32) -> Whitening:
     variance are any basis of their space. Other columns are ignored.
     """
     rows = finite_vectors(embeddings).select("embedding").where(F.size("embedding") > 0)
-    largest = F.max(F.greatest(F.array_max("embedding"), -F.array_min("embedding")))
-    shapes = rows.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("n"), largest)
-    size, n, largest = shapes.orderBy(F.desc("n"), F.desc("size")).first() or (0, 0, 0)
-    nothing = np.empty(0)
-    if not n:
-        return Whitening(0, nothing, nothing, np.empty((0, 0)), nothing, nothing)
+    cached = map_blocks(rows, _packed, "size int, n int, largest double, entries binary").persist()
+    try:
+        shapes = cached.groupBy("size").agg(F.sum("n").alias("n"), F.max("largest"))
+        size, n, largest = shapes.orderBy(F.desc("n"), F.desc("size")).first() or (0, 0, 0)
+        if not n:
+            nothing = np.empty(0)
+            return Whitening(0, nothing, nothing, np.empty((0, 0)), nothing, nothing)
+        return _fit_packed(cached.where(F.col("size") == size), (n, size), largest, n_components)
+    finally:
+        cached.unpersist()
+
 
+def _fit_packed(
+    packed: DataFrame, shape: tuple[int, int], largest: float, n_components: int
+) -> Whitening:
+    n, size = shape
+    cores = packed.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, 8 * n * size // _PARTITION_BYTES)
     # Dividing by a power of two is exact, and keeps the squares of any finite entries in range.
     unit = 2.0 ** (math.frexp(largest)[1] - 1)
-    cores = embeddings.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(cores, 8 * n * size // _PARTITION_BYTES)
-    rows = rows.where(F.size("embedding") == size).coalesce(n_tasks)
 
-    def scaled(block: pa.RecordBatch) -> np.ndarray:
-        return _matrix(block["embedding"]) / unit
+    def summed(compute: Callable[[np.ndarray], np.ndarray], *centre: np.ndarray) -> np.ndarray:
+        def of_block(block: pa.RecordBatch) -> np.ndarray:
+            return sum(map(compute, _centred(block, unit, centre)))
 
-    origin = _summed(rows, n_tasks, lambda block: scaled(block).sum(axis=0)) / n
-    shift = _summed(rows, n_tasks, lambda block: (scaled(block) - origin).sum(axis=0)) / n
-    centred = map_blocks(
-        rows,
-        lambda block: {"packed": [(scaled(block) - origin - shift).tobytes()]},
-        "packed binary",
-    ).persist()
+        return _summed(packed, n_tasks, of_block)
 
-    try:
-        norm = math.sqrt(_summed(centred, n_tasks, lambda block: (_unpacked(block) ** 2).sum())[0])
+    origin = summed(lambda rows: rows.sum(axis=0)) / n
+    shift = summed(lambda rows: rows.sum(axis=0), origin) / n
+    norm = math.sqrt(summed(lambda rows: (rows**2).sum(), origin, shift)[0])
 
-        def multiply(weights: np.ndarray) -> np.ndarray:
-            def there_and_back(block: pa.RecordBatch) -> np.ndarray:
-                matrix = _unpacked(block).reshape(-1, size)
-                left = matrix @ weights
-                return np.append(left @ matrix, left @ left)
+    def multiply(weights: np.ndarray) -> np.ndarray:
+        def there_and_back(rows: np.ndarray) -> np.ndarray:
+            left = rows @ weights
+            return np.append(left @ rows, left @ left)
 
-            return _summed(centred, n_tasks, there_and_back) / (norm**2 or 1)
+        return summed(there_and_back, origin, shift) / (norm**2 or 1)
 
-        values, components = leading_singular(multiply, size, n_components)
-    finally:
-        centred.unpersist()
+    values, components = leading_singular(multiply, size, n_components)
     deviations = values * norm / math.sqrt(n) * unit
     return Whitening(n, origin * unit, shift * unit, components, deviations, values**2)
 

@@ -72,6 +72,27 @@ def test_sums_that_pass_through_a_tree_give_the_same_model(spark, monkeypatch):
     assert model.deviations == pytest.approx(values / math.sqrt(50), rel=1e-12)
 
 
+def test_the_source_is_read_once_and_no_digit_is_lost_in_the_cache(spark):
+    # The first half fits 32-bit floats. The second differs from them only in digits beyond those.
+    vectors = np.random.default_rng(3).integers(-99, 99, size=(40, 2)) + [0, 2.0**20]
+    vectors[20:] += np.linspace(1e-9, 1e-7, 40).reshape(20, 2)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = list(enumerate(vectors.tolist()))
+    narrow, wide = embeddings(spark, rows[:20]), embeddings(spark, rows[20:])
+    model = whitening.fit(narrow.union(wide).mapInArrow(counted, narrow.schema))
+    near = vectors - [0, 2.0**20]
+    values = np.linalg.svd(near - near.mean(axis=0), compute_uv=False)
+    assert reads.value == 40
+    assert model.origin - [0, 2.0**20] + model.shift == pytest.approx(near.mean(axis=0), abs=1e-13)
+    assert model.deviations == pytest.approx(values / math.sqrt(40), rel=1e-13)
+
+
 def test_odd_rows(spark):
     usable = [(None, [1e200, 7.0]), (1, [-1e200, 7.0]), (1, [-1e200, 7.0]), (2, [1e200, 7.0])]
     others = [None, [], [1.0, None], [math.nan, 0.0], [0.0, -math.inf], *[[1.0]] * 4]
