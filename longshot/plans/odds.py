@@ -83,8 +83,9 @@ def load_odds(
     batch = latest_per_key(records, ODDS_KEY, [*turn, *listings.LINK_ORDER])
     if turn:
         dropped = latest_per_key(dropped, ["match_url"], turn)
+    by_id = partial(upsert, keys=ODDS_KEY)
     concurrently(
-        lambda: warehouse.odds.merge(stamped(batch, run_time), partial(upsert, keys=ODDS_KEY)),
+        lambda: warehouse.odds.merge(stamped(batch, run_time), by_id, made_from=links),
         lambda: _quarantine(
             warehouse.quarantine(UNDECODABLE_PAYLOADS),
             payloads.sifted_failures(sifted),

@@ -254,6 +254,7 @@ class KeyedTable(Table):
         combine: Combine,
         preview: Preview | None = None,
         are_stored: bool = False,
+        made_from: DataFrame | None = None,
     ) -> None:
         """Apply ``changes``. If no row turns out different, an existing table is left untouched.
 
@@ -261,13 +262,16 @@ class KeyedTable(Table):
         in the key columns it has, and returns what is to replace them. ``preview`` is called
         while readers still see the old rows. A missing table is created. The changes are read
         several times, so they are materialized unless they ``are_stored``.
+
+        A small new table needs no count to choose its buckets, and is written in one pass. Spark
+        cannot tell the size of changes after a join, so give the rows they were ``made_from``.
         """
-        layout = self.layout
+        layout, source = self.layout, changes if made_from is None else made_from
         changes = layout.with_bookkeeping(changes)
         stored_changes = cache(lambda: changes if are_stored else materialize(changes))
 
         def attempt(current: Version) -> None:
-            if current.number or preview or not all(map(is_small, (changes, self._rows(current)))):
+            if current.number or preview or not all(map(is_small, (source, self._rows(current)))):
                 self._merge(current, stored_changes(), combine, preview)
             else:
                 self._write(current, combine(self._rows(current), changes), layout.min_buckets)

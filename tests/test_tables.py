@@ -156,6 +156,15 @@ def test_only_the_rows_that_change_pass_through_a_large_merge(table, rows, large
     assert tuples_of(table.read()) == [STORED[0], ("b", "2025-2026", 3), *STORED[2:]]
 
 
+@pytest.mark.parametrize("size, copies", [(1, 0), (10**9, 1)])
+def test_only_a_large_first_merge_is_set_aside(spark, table, rows, monkeypatch, size, copies):
+    set_aside = []
+    monkeypatch.setattr(tables, "materialize", lambda frame: set_aside.append(frame) or frame)
+    table.merge(rows([("b", "2025-2026", 2)]), by_id, made_from=spark.range(size))
+    assert tuples_of(table.read()) == [STORED[0], ("b", "2025-2026", 2), *STORED[2:]]
+    assert len(set_aside) == copies
+
+
 def test_an_empty_merge_leaves_the_table_untouched(table, rows):
     table.create()
     table.merge(rows([]), by_id)
