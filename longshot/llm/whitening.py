@@ -11,11 +11,11 @@ Both sides are thus reorthogonalised in full, and a lost executor takes no state
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longshot.llm.arrays import Ragged
@@ -30,6 +30,10 @@ _DAMPING = 1e-3
 _PARTITION_BYTES = 64 * 2**20
 # The most partial sums that are added up in one place.
 FAN_IN = 256
+_MODEL_COLUMNS = (
+    "n long, origin array<double>, shift array<double>, components array<array<double>>,"
+    " deviations array<double>, explained array<double>"
+)
 
 # Gives, for weights w, the product Xᵀ u of u = X w, followed by the squared norm of u.
 Multiply = Callable[[np.ndarray], np.ndarray]
@@ -50,6 +54,19 @@ class Whitening:
     deviations: np.ndarray
     explained: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model as one Parquet row. A ``folder`` that exists is an error."""
+        row = [np.asarray(value).tolist() for value in astuple(self)]
+        spark.createDataFrame([row], _MODEL_COLUMNS).repartition(1).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Whitening":
+        """A saved model, digit for digit, to bring later vectors into the same space."""
+        n, *arrays = spark.read.schema(_MODEL_COLUMNS).parquet(folder).first()
+        origin, shift, components, deviations, explained = map(np.array, arrays)
+        components = components.reshape(len(deviations), len(origin))
+        return cls(n, origin, shift, components, deviations, explained)
+
 
 def finite_vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding``, as doubles, of the rows whose entries are all finite."""

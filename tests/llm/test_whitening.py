@@ -1,9 +1,11 @@
 """Whitening against a direct SVD. The vectors are made up."""
 
 import math
+from dataclasses import astuple
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from longshot.llm import whitening
@@ -93,6 +95,18 @@ def test_the_source_is_read_once_and_no_digit_is_lost_in_the_cache(spark):
     assert model.deviations == pytest.approx(values / math.sqrt(40), rel=1e-13)
 
 
+@pytest.mark.parametrize("n_vectors", [0, 1, 9])
+def test_a_saved_model_whitens_later_vectors_alike(spark, tmp_path, n_vectors):
+    rows = list(enumerate(np.random.default_rng(4).normal(size=(12, 2)).tolist()))
+    model, folder = whitening.fit(embeddings(spark, rows[:n_vectors])), str(tmp_path / "model")
+    model.save(spark, folder)
+    loaded, later = whitening.Whitening.load(spark, folder), embeddings(spark, rows[9:])
+    assert all(map(np.array_equal, astuple(loaded), astuple(model)))
+    assert records(whitening.whiten(later, loaded)) == records(whitening.whiten(later, model))
+    with pytest.raises(AnalysisException, match="exists"):
+        model.save(spark, folder)
+
+
 def test_odd_rows(spark):
     usable = [(None, [1e200, 7.0]), (1, [-1e200, 7.0]), (1, [-1e200, 7.0]), (2, [1e200, 7.0])]
     others = [None, [], [1.0, None], [math.nan, 0.0], [0.0, -math.inf], *[[1.0]] * 4]
