@@ -304,8 +304,9 @@ class KeyedTable(Table):
 
         if preview:
             preview(matched, whole())
-        size = max(estimated_bytes(stored), _ROW_BYTES * changed.size)
-        wanted = layout.buckets_for(buckets * size // max(len(touched), 1))
+        held = estimated_bytes(stored) // max(len(touched), 1)
+        arriving = _ROW_BYTES * max(touched.values(), default=0)
+        wanted = layout.buckets_for(buckets * max(held, arriving))
         if wanted >= 4 * current.buckets:
             self._write(current, whole(), wanted)
         else:

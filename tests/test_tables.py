@@ -146,6 +146,16 @@ def test_a_table_that_outgrows_its_buckets_gets_more(spark, table, monkeypatch):
     assert tuples_of(table.read().groupBy("value").count()) == [(1, 2003), (2, 1)]
 
 
+def test_buckets_are_sized_for_the_fullest_period(spark, tmp_path, monkeypatch, large_tables):
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 10_000)
+    year = "if(id < 20, 2000 + id, 2025)"
+    skewed = spark.range(2020).selectExpr("string(id) id", f"string({year}) season", "1 value")
+    table = KeyedTable(spark, str(tmp_path), Layout(LAYOUT.schema, ["season", "id"]))
+    table.merge(skewed, by_id)
+    assert max(pq.read_table(folder).num_rows for folder in table.current_folders()) < 300
+    assert tuples_of(table.read()) == tuples_of(skewed)
+
+
 def test_only_the_rows_that_change_pass_through_a_large_merge(table, rows, large_tables):
     def combine(stored, changes):
         assert tuples_of(stored, "id") == [("b",)]
