@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from longshot.functions.names import fold, jaccard, trigrams
 from longshot.ingest.fixtures import check_fixture_records, flatten_fixtures, normalize_team_names
 from longshot.models.features import learn_chance
-from longshot.operators.keyed import attach, latest_per_key, never_broadcast
+from longshot.operators.keyed import KeySet, attach, latest_per_key, never_broadcast
 from longshot.operators.overlaps import overlaps
 from longshot.operators.reshape import with_computed
 from longshot.quality.names import MEETING, look_alikes, meetings
@@ -46,7 +46,7 @@ def learn_name_links(
             F.count_if(~F.col("on_site")).alias("in_fixtures"),
         )
     )
-    pairs = materialize(_labelled(_candidates(places, names), names, aliases))
+    pairs = materialize(_labelled(_candidates(places, _with_clubs(names, aliases))))
     probabilities = concurrently(
         lambda: _learn_probability(pairs, _EVIDENCE),
         lambda: _learn_probability(pairs, ["spelling"]),
@@ -87,34 +87,82 @@ def _candidates(places: DataFrame, names: DataFrame) -> DataFrame:
     counts in full for names that also look alike, and for others by the chance of a right guess.
     Unlike names that meet only there reach a ``schedule`` of a half at most, and are no candidates,
     whether the meeting has two names a side or thousands.
+
+    Pairs far outnumber names, so all that is known of a name is gathered first and joined once. It
+    is returned as ``left_name`` for the fixtures and ``right_name`` for the odds.
     """
     on_site = F.col("on_site")
     in_feed, in_odds = (names.where(F.col(count) > 0) for count in ("in_fixtures", "in_odds"))
-    sources = (places.where(own).select("name", "meeting", F.lit(1)) for own in (~on_site, on_site))
-    shared, alike = concurrently(
-        lambda: overlaps(*sources), lambda: materialize(look_alikes(in_feed, in_odds, _LOOK_ALIKE))
+    (plain, contested), alike = concurrently(
+        lambda: _common_meetings(places), lambda: look_alikes(in_feed, in_odds, _LOOK_ALIKE)
     )
-    rivals = F.least(F.count_if(on_site), F.count_if(~on_site)).alias("rivals")
-    common = places.groupBy("meeting").agg(rivals).where(F.col("rivals") > 0)
-    record = F.struct(F.count("*").alias("meetings"), F.avg(1 / F.col("rivals")).alias("clarity"))
-    attended = attach(places, never_broadcast(common), ["meeting"], "inner")
-    proposed, records = concurrently(
-        lambda: materialize(_singled_out(attended).union(alike.select(*_PAIR)).distinct()),
-        lambda: materialize(attended.groupBy("name", on_site).agg(record.alias("record"))),
+    sources = {"left": contested.where(~on_site), "right": contested.where(on_site)}
+    shared = overlaps(*(own.select("name", "meeting", F.lit(1)) for own in sources.values()))
+    unknown = F.lit(None).cast("double")
+    sightings = (
+        plain.select(*sources, "count", F.lit(True), unknown)
+        .union(shared.direct.select(*sources, "overlap", F.lit(False), unknown))
+        .union(_singled_out(contested).select(*sources, F.lit(0), F.lit(True), unknown))
+        .union(alike.select(*_PAIR, F.lit(0), F.lit(True), "similarity"))
+        .toDF(*sources, "shared", "proposed", "spelling")
     )
-    pairs = attach(shared.including(proposed), proposed, ["left", "right"], "semi")
-    pairs = pairs.toDF(*_PAIR, "shared")
-    for side, own in zip(_PAIR, (~on_site, on_site)):
-        own_records = records.where(own).select("name", "record").toDF(side, f"{side}_record")
-        pairs = attach(pairs, own_records, [side])
-
-    both = [F.col(f"{side}_record") for side in _PAIR]
+    pairs = sightings.groupBy(*sources).agg(
+        F.sum("shared").alias("shared"), *(F.max(n).alias(n) for n in ("proposed", "spelling"))
+    )
+    pairs = pairs.where("proposed")
+    for (side, own), listed in zip(sources.items(), (in_feed, in_odds)):
+        about = attach(listed, _records(plain.select(side, "count"), own), ["name"])
+        details = F.struct(*(column for column in about.columns if column != "name"))
+        about = about.select(F.col("name").alias(side), details.alias(f"{side}_name"))
+        if shared.crowds:
+            about = attach(about, getattr(shared.crowds, side), [side])
+        pairs = attach(pairs, about, [side])
+    overlap = F.col("shared")
+    if shared.crowds:
+        pairs = attach(pairs, shared.crowds.between, [f"{side}_profile" for side in sources])
+        overlap += F.coalesce("in_crowds", F.lit(0))
+
+    both = [F.col(f"{side}_name.record") for side in sources]
     rarer = F.when(both[0].isNotNull() & both[1].isNotNull(), F.least(*both))
     weight = F.when(F.col("spelling") >= _LOOK_ALIKE, 1.0).otherwise(rarer["clarity"])
-    spelling = jaccard(*(trigrams(fold(F.col(side))) for side in _PAIR))
+    spelling = F.coalesce("spelling", jaccard(*(trigrams(fold(F.col(side))) for side in sources)))
     return with_computed(pairs, spelling=spelling).select(
-        *_PAIR, "spelling", (weight * F.col("shared") / rarer["meetings"]).alias("schedule")
+        *(F.col(side).alias(name) for side, name in zip(sources, _PAIR)),
+        "spelling",
+        (weight * overlap / rarer["meetings"]).alias("schedule"),
+        *(f"{side}_name" for side in sources),
+    )
+
+
+def _common_meetings(places: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The meetings that both sources know, in two frames.
+
+    Most have one name a side, and give just a ``count`` for that ``left`` and ``right`` name. The
+    others keep their places, with ``rivals``: the names of the source that has fewer there.
+    """
+    on_site, name = F.col("on_site"), F.col("name")
+    common = places.groupBy("meeting").agg(
+        F.least(F.count_if(on_site), F.count_if(~on_site)).alias("rivals"),
+        (F.count("*") > 2).alias("is_contested"),
+        F.max(F.when(~on_site, name)).alias("left"),
+        F.max(F.when(on_site, name)).alias("right"),
     )
+    meeting = F.when(F.col("is_contested"), F.col("meeting")).alias("meeting")
+    counts = common.where(F.col("rivals") > 0).groupBy("left", "right", meeting, "rivals").count()
+    counts = materialize(counts)
+    contested = counts.where(F.isnotnull("meeting")).select("meeting", "rivals")
+    near = KeySet(contested.select("meeting"), contested.count()).matching(places)
+    attended = attach(near, never_broadcast(contested), ["meeting"], "inner")
+    return counts.where(F.isnull("meeting")), materialize(attended)
+
+
+def _records(plain: DataFrame, contested: DataFrame) -> DataFrame:
+    """Each name's ``record``: its common ``meetings``, and its mean chance of a right guess."""
+    attended = contested.select("name", F.lit(1).alias("count"), "rivals")
+    attended = attended.union(plain.select("*", F.lit(1)))
+    clarity = F.sum(F.col("count") / F.col("rivals")) / F.sum("count")
+    record = F.struct(F.sum("count").alias("meetings"), clarity.alias("clarity"))
+    return attended.groupBy("name").agg(record.alias("record"))
 
 
 def _singled_out(attended: DataFrame) -> DataFrame:
@@ -127,8 +175,8 @@ def _singled_out(attended: DataFrame) -> DataFrame:
     return attach(in_feed, never_broadcast(on_site), ["meeting"], "inner").drop("meeting")
 
 
-def _labelled(pairs: DataFrame, names: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add the odds name's use ``in_odds``, and ``same_club`` where that is known.
+def _with_clubs(names: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add each name's ``club``, where that is known.
 
     A club is known by a name that an alias leads to or that both sources use. Two known clubs
     are different ones; any other odds name may still be a misspelling.
@@ -136,11 +184,13 @@ def _labelled(pairs: DataFrame, names: DataFrame, aliases: DataFrame) -> DataFra
     shared = names.where((F.col("in_odds") > 0) & (F.col("in_fixtures") > 0)).select("name")
     proper = shared.union(aliases.select("team")).distinct().toDF("alias")
     clubs = proper.join(aliases, "alias", "anti").withColumn("team", F.col("alias")).union(aliases)
-    for side in _PAIR:
-        pairs = attach(pairs, clubs.toDF(side, f"{side}_club"), [side])
-    used = attach(pairs, names.select(F.col("name").alias("odds_name"), "in_odds"), ["odds_name"])
-    same_club = F.col("fixture_name_club") == F.col("odds_name_club")
-    return used.select(*_PAIR, *_EVIDENCE, "in_odds", same_club.alias("same_club"))
+    return attach(names, clubs.toDF("name", "club"), ["name"])
+
+
+def _labelled(pairs: DataFrame) -> DataFrame:
+    """The evidence with the odds name's use ``in_odds``, and ``same_club`` where that is known."""
+    same_club = F.col("left_name.club") == F.col("right_name.club")
+    return pairs.select(*_PAIR, *_EVIDENCE, "right_name.in_odds", same_club.alias("same_club"))
 
 
 def _learn_probability(pairs: DataFrame, evidence: Sequence[str]) -> Column:

@@ -2,14 +2,15 @@
 
 With tokens ordered rarest first, two sets that overlap enough must share two tokens near their
 starts (the extended prefix filter of Wang, Li and Feng, SIGMOD 2012). Sets meet only on such
-pairs of rare tokens, so common words like 'United' bring no candidates by themselves.
+pairs of rare tokens, so common words like 'United' bring no candidates by themselves. Two sets
+are compared where they meet, and only on the first pair they share, so no candidate is shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longshot.functions.names import jaccard
-from longshot.operators.keyed import attach
+from longshot.operators.keyed import attach, never_broadcast
 from longshot.session import materialize
 
 # Keeps a bound that is whole on paper from being rounded up by floating-point error.
@@ -30,58 +31,64 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
             )
         )
     )
-    lefts, rights = sets.where("is_left"), sets.where(~F.col("is_left"))
 
     def signed(side: DataFrame, name: str) -> DataFrame:
+        signatures = F.inline(_signatures(F.col("tokens"), threshold))
         return side.select(
             F.col("id").alias(name),
-            F.size("tokens").alias(f"{name}_size"),
-            F.inline(_signatures(F.col("tokens"), threshold)).alias("signature", f"{name}_room"),
+            F.col("tokens").alias(f"{name}_tokens"),
+            F.col("sketch").alias(f"{name}_sketch"),
+            signatures.alias("signature", f"{name}_room", f"{name}_end"),
         )
 
-    needed = (F.col("left_size") + F.col("right_size")) * (threshold / (1 + threshold)) - _SLACK
-    candidates = (
-        signed(lefts, "left")
-        .join(signed(rights, "right"), "signature")
-        .where(F.least("left_room", "right_room") >= needed)
-        .select("left", "right")
-        .distinct()
-    )
-    for name, side in (("left", lefts), ("right", rights)):
-        tokens = side.select(F.col("id").alias(name), F.col("tokens").alias(f"{name}_tokens"))
-        candidates = candidates.join(tokens, name)
-    similarity = jaccard(F.col("left_tokens"), F.col("right_tokens"))
-    scored = candidates.select("left", "right", similarity.alias("similarity"))
-    return scored.where(F.col("similarity") >= threshold)
+    own, other = F.col("left_tokens"), F.col("right_tokens")
+    sizes = F.size(own) + F.size(other)
+    needed = sizes * (threshold / (1 + threshold)) - _SLACK
+    # A bit that only one sketch has stands for at least one token that only that set has.
+    unshared = F.bit_count(F.col("left_sketch").bitwiseXOR(F.col("right_sketch")))
+    is_possible = F.least("left_room", "right_room", (sizes - unshared) / 2) >= needed
+    earlier = F.array_intersect(F.slice(own, 1, "left_end"), F.slice(other, 1, "right_end"))
+    is_first = F.size(earlier) == F.when(F.col("signature") < 0, 1).otherwise(2)
+    similarity = F.when(is_possible, F.when(is_first, jaccard(own, other))).alias("similarity")
+    lefts, rights = sets.where("is_left"), sets.where(~F.col("is_left"))
+    met = signed(lefts, "left").join(never_broadcast(signed(rights, "right")), "signature")
+    return met.select("left", "right", similarity).where(F.col("similarity") >= threshold)
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
+    """The sets with their tokens as numbers, and a ``sketch`` with one of 64 bits set for each."""
     members = sets.select("is_left", "id", F.explode("tokens").alias("token"))
-    ranked = F.sort_array(F.collect_list(F.struct("count", "token")))
+    counted = members.groupBy("token").count()
+    numbered = materialize(counted.withColumn("number", F.monotonically_increasing_id()))
+    ranked = F.sort_array(F.collect_list(F.struct("count", "number")))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("token"), F.lit(64)))
     return (
-        attach(members, members.groupBy("token").count(), ["token"])
+        attach(members, numbered, ["token"])
         .groupBy("is_left", "id")
-        .agg(ranked["token"].alias("tokens"))
+        .agg(ranked["number"].alias("tokens"), F.bit_or(bit).alias("sketch"))
     )
 
 
 def _signatures(tokens: Column, threshold: float) -> Column:
     """A hash for each pair of tokens that could be the first two shared with a similar set.
 
-    Each comes with the room it leaves: the largest overlap possible if they are. A set so
-    small that one shared token may be enough is also signed by its single tokens.
+    Each comes with the room it leaves, which is the largest overlap possible if they are, and with
+    the ``end`` of the tokens among which no other may then be shared. A set so small that one
+    shared token may be enough is also signed by its single tokens; only their hashes are negative.
     """
     size = F.size(tokens)
     least_overlap = F.ceil(size * threshold - _SLACK).cast("int")
     prefix = F.slice(tokens, 1, size - least_overlap + 2)
 
-    def signature(room: Column, *shared: Column) -> Column:
-        return F.struct(F.xxhash64(*shared).alias("signature"), room.alias("room"))
+    def signature(room: Column, end: Column, *shared: Column) -> Column:
+        hashed = F.shiftrightunsigned(F.xxhash64(*shared), 1)
+        signed = hashed if len(shared) > 1 else F.bitwise_not(hashed)
+        return F.struct(signed.alias("signature"), room.alias("room"), end.alias("end"))
 
     def ending_in(second: Column, index: Column) -> Column:
-        room = size - index + 1
-        return F.transform(F.slice(tokens, 1, index), lambda first: signature(room, first, second))
+        room, firsts = size - index + 1, F.slice(tokens, 1, index)
+        return F.transform(firsts, lambda first: signature(room, index + 1, first, second))
 
     pairs = F.flatten(F.transform(prefix, ending_in))
-    singles = F.transform(tokens, lambda token: signature(F.lit(1), token))
+    singles = F.transform(tokens, lambda token: signature(F.lit(1), size, token))
     return F.when(least_overlap <= 1, F.concat(pairs, singles)).otherwise(pairs)
