@@ -1,5 +1,6 @@
 """Clubs over time: coming fixtures, league tables, form and runs as favourite."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -20,13 +21,15 @@ from longshot.functions.times import instant
 from longshot.operators.keyed import attach
 from longshot.operators.ordered import ordered_groups, recent, running_sum
 from longshot.operators.ranking import top_per_group, with_position
-from longshot.operators.reshape import stack
+from longshot.operators.reshape import stack, with_computed
 from longshot.schemas import FIXTURE_KEY, GOALS, TEAMS, WIN_PRICES
+from longshot.session import rows_per_task, save_step
 from longshot.settings import STANDARD_RULES, Rules
 
 _STAGE = ("league", "season", "stage")
 _OWN_GOALS = ("goals_for", "goals_against")
 _TALLIES = ("played", *_OWN_GOALS, "points")
+_MERITS = ("points", "goal_difference", "goals_for")
 
 
 def next_fixtures(fixtures: DataFrame, as_of: datetime, count: int = 50) -> DataFrame:
@@ -64,32 +67,63 @@ def league_standings(fixtures: DataFrame) -> DataFrame:
     """The table of each league, season and stage after each of its numbered rounds.
 
     Clubs that are idle in a round keep their totals. Full ties on points, goal difference and
-    goals scored share a position. Arrays and windows span a stage's rounds, never its clubs.
+    goals scored share a position. A stage that fits a task is shuffled once. In a larger one,
+    arrays and windows span its rounds, never its clubs.
     """
     label = F.col("round")
-    numbered = fixtures.withColumns({"stage": round_stage(label), "round": round_number(label)})
-    numbered = numbered.where(F.isnotnull("round") & has_two_clubs())
-    occurring = numbered.select(*_STAGE, "round").distinct()
-    rounds = occurring.groupBy(*_STAGE).agg(F.collect_list("round").alias("rounds"))
-    clubs = (
+    paired = fixtures.where(has_two_clubs())
+    numbered = with_computed(paired, stage=round_stage(label), round=round_number(label))
+    numbered = numbered.where(F.isnotnull("round"))
+    most_rows = 2 * F.sum("count") * F.count("*")
+    stages = numbered.groupBy(*_STAGE, "round").count().groupBy(*_STAGE)
+    stages = stages.agg(F.collect_list("round").alias("rounds"), most_rows.alias("most_rows"))
+    # Written, these few rows have their true size, and fixtures are not shuffled to meet them.
+    large = save_step(stages.where(F.col("most_rows") > rows_per_task(fixtures.sparkSession)))
+    if large.isEmpty():
+        return _small_standings(numbered)
+    clubs = _club_tallies(attach(numbered, large, _STAGE, "semi"))
+    tables = _running_totals(attach(clubs, large, _STAGE, "inner"))
+    ranked = with_position(tables, [*_STAGE, "round"], _MERITS, "club").drop("goal_difference")
+    return _small_standings(attach(numbered, large, _STAGE, "anti")).unionByName(ranked)
+
+
+def _small_standings(numbered: DataFrame) -> DataFrame:
+    # With a hash as their first key, the sorts below seldom have to compare texts.
+    stage = ["stage_hash", *_STAGE]
+    gathered = numbered.withColumn("stage_hash", F.xxhash64(*_STAGE)).repartition("stage_hash")
+    played = F.collect_set(F.sort_array(F.map_keys("tallies"))).over(Window.partitionBy(*stage))
+    clubs = _club_tallies(gathered, stage).withColumn("rounds", F.array_distinct(F.flatten(played)))
+    tables = _running_totals(clubs, stage).withColumn("round_hash", F.xxhash64(stage[0], "round"))
+    table = Window.partitionBy("round_hash", *stage, "round").orderBy(*map(F.desc, _MERITS))
+    ranked = tables.withColumn("position", F.rank().over(table))
+    return ranked.drop("stage_hash", "round_hash", "goal_difference")
+
+
+def _club_tallies(numbered: DataFrame, stage: Sequence[str] = _STAGE) -> DataFrame:
+    """Each club of a stage with ``tallies``, a map from round to what the club did in it."""
+    return (
         appearances(numbered)
-        .groupBy(*_STAGE, "club", "round")
+        .groupBy(*stage, "club", "round")
         .agg(F.struct(*(F.sum(f"tally.{name}").alias(name) for name in _TALLIES)).alias("tally"))
-        .groupBy(*_STAGE, "club")
+        .groupBy(*stage, "club")
         .agg(F.map_from_entries(F.collect_list(F.struct("round", "tally"))).alias("tallies"))
     )
-    so_far = Window.partitionBy(*_STAGE, "club").orderBy("round")
+
+
+def _running_totals(clubs: DataFrame, stage: Sequence[str] = _STAGE) -> DataFrame:
+    """Each club's ``tallies`` summed up to every one of its stage's ``rounds``."""
+    so_far = Window.partitionBy("club_hash", *stage, "club").orderBy("round")
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = (F.coalesce(F.sum(f"tally.{name}").over(so_far), F.lit(0)) for name in _TALLIES)
-    tables = (
-        attach(clubs, rounds, _STAGE, "inner")
+    tally = F.try_element_at("tallies", "round").alias("tally")
+    return (
+        clubs.withColumn("club_hash", F.xxhash64(*stage, "club"))
         .withColumn("round", F.explode("rounds"))
-        .select(*_STAGE, "round", "club", F.try_element_at("tallies", "round").alias("tally"))
+        .select("club_hash", *stage, "round", "club", tally)
         .withColumns(dict(zip(_TALLIES, totals)))
         .withColumn("goal_difference", F.col("goals_for") - F.col("goals_against"))
-        .drop("tally")
+        .drop("club_hash", "tally")
     )
-    merits = ["points", "goal_difference", "goals_for"]
-    return with_position(tables, [*_STAGE, "round"], merits, "club").drop("goal_difference")
 
 
 def club_form(fixtures: DataFrame, matches: int = 5) -> DataFrame:

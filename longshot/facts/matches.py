@@ -106,7 +106,9 @@ def round_totals(totals: DataFrame) -> DataFrame:
 def with_round_surprises(matches: DataFrame) -> DataFrame:
     """Add the surprises of each match's round label.
 
-    A join to the totals, unlike a window, lets a huge round be spread over many tasks.
+    A join to the totals, unlike a window, lets a huge round be spread over many tasks. Only the
+    surprises are read a second time for them.
     """
-    totals = matches.groupBy(*LABEL_KEY).agg(F.sum("surprise").alias("round_surprises"))
-    return attach(matches, totals, LABEL_KEY)
+    surprises = matches.where(F.col("surprise") == 1).groupBy(*LABEL_KEY)
+    totals = surprises.agg(F.count("*").alias("round_surprises"))
+    return attach(matches, totals, LABEL_KEY).fillna(0, "round_surprises")
