@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from longshot.operators.keyed import side_by_side
+from longshot.operators.keyed import side_by_side, unsettled_rows
 
 MISSING, ORPHAN, CHANGED = "missing", "orphan", "changed"
 
@@ -17,7 +17,7 @@ def differences(
 
     The ``difference`` is ``MISSING`` for a key that the copy lacks, ``ORPHAN`` for one that only
     the copy has, and else ``CHANGED``, with the sorted ``changed_columns``. Text compares exactly,
-    and null and NaN equal each other.
+    and null and NaN equal each other. Only the ``unsettled_rows`` are shuffled whole.
     """
     types, ours, theirs = dict(original.dtypes), F.col("old"), F.col("new")
 
@@ -30,7 +30,7 @@ def differences(
     changed = F.concat_ws(",", *(F.when(differs, name) for name, differs in unequal.items()))
     difference = F.when(theirs.isNull(), MISSING).when(ours.isNull(), ORPHAN)
     return (
-        side_by_side(original, copy, keys)
+        side_by_side(*unsettled_rows(original, copy, keys, ignored), keys)
         .withColumn("changed_columns", F.when(difference.isNull(), changed))
         .where(~F.col("changed_columns").eqNullSafe(""))
         .select(
