@@ -1,60 +1,77 @@
 """How full and how varied every column of some tables is."""
 
 import json
+from collections import defaultdict
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, StructField, TimestampNTZType
 
 from longshot.operators.reshape import headings, union_all
 from longshot.sources.names import quoted
 
-_COLUMN = ("table_name", "position")
-_CELLS = "table_name string, position int, value string"
-_COLUMNS = "table_name string, position int, column_name string"
+# A column is known by the number of its table, its kind, and its place among those of that kind.
+_COLUMN = ["table", "kind", "place"]
+_COUNTS = ("row_count", "filled", "distinct_values")
+_KEY = "table int, kind string, place int"
+_LISTED = f"{_KEY}, table_name string, column_name string, column_position int"
 
 
-def _as_text(column: StructField) -> str:
-    """SQL for a text that equal values share. NaN has none, and adding zero drops a zero's sign."""
+def _comparable(column: StructField) -> tuple[str, str]:
+    """The type that a column is counted in, and SQL for it. NaN is null, and zero has no sign."""
     value = quoted(column.name)
     if isinstance(column.dataType, FloatType | DoubleType):
-        value = f"nanvl(double({value}), NULL) + 0"
-    return f"string({value})"
+        return "double", f"nanvl(double({value}), NULL) + 0"
+    if isinstance(column.dataType, IntegralType):
+        return "bigint", f"bigint({value})"
+    if isinstance(column.dataType, TimestampNTZType):
+        return "timestamp_ntz", value
+    return "string", f"string({value})"
 
 
 def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: its position from 1, the rows, and exact counts of its values.
 
     ``filled`` counts those that are neither null nor NaN, ``distinct_values`` the different ones
-    among them. An empty table gives zeros. Every table is read once, however wide it is, and values
-    are counted in each task first, so a value in most rows burdens no task.
+    among them. An empty table gives zeros. Columns of one type are read together, however many
+    there are, so no number or time is turned into text. Values are counted in each task first, so
+    a value in most rows burdens no task.
     """
+    columns, cells = [], defaultdict(list)
+    for table, (name, rows) in enumerate(tables.items()):
+        values = defaultdict(list)
+        for position, (column, heading) in enumerate(zip(rows.schema, headings(rows)), 1):
+            kind, value = _comparable(column)
+            about = {"table_name": name, "column_name": heading, "column_position": position}
+            columns.append(about | {"table": table, "kind": kind, "place": len(values[kind])})
+            values[kind].append(value)
+        for kind, own in values.items():
+            exploded = F.posexplode(F.expr(f"array({', '.join(own)})"))
+            cells[kind].append(rows.select(F.lit(table), exploded).toDF("table", "place", "value"))
 
-    def cells(name: str, rows: DataFrame) -> DataFrame:
-        values = F.expr(f"array({', '.join(map(_as_text, rows.schema))})")
-        return rows.select(F.lit(name), F.posexplode(values)).toDF(*_COLUMN, "value")
+    counted = (_counts(reduce(DataFrame.union, own), kind) for kind, own in cells.items())
+    counts = union_all(spark, counted, ", ".join([_KEY, *(f"{name} long" for name in _COUNTS)]))
+    entries = F.from_json(F.lit(json.dumps(columns)), f"array<struct<{_LISTED}>>")
+    listed = spark.range(1, numPartitions=1).select(F.inline(entries))
+    return listed.join(counts, _COLUMN, "left").select(
+        "table_name",
+        "column_name",
+        "column_position",
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in _COUNTS),
+    )
 
-    def columns(name: str, rows: DataFrame) -> DataFrame:
-        names = F.from_json(F.lit(json.dumps(headings(rows))), "array<string>")
-        listed = spark.range(1, numPartitions=1).select(F.lit(name), F.posexplode(names))
-        return listed.toDF(*_COLUMN, "column_name")
 
-    values = union_all(spark, (cells(*table) for table in tables.items()), _CELLS)
-    counts = (
-        values.groupBy(*_COLUMN, "value")
+def _counts(cells: DataFrame, kind: str) -> DataFrame:
+    return (
+        cells.groupBy("table", "place", "value")
         .count()
-        .groupBy(*_COLUMN)
+        .groupBy("table", "place")
         .agg(
             F.sum("count").alias("row_count"),
             F.sum(F.when(F.isnotnull("value"), F.col("count"))).alias("filled"),
             F.count("value").alias("distinct_values"),
         )
-    )
-    listed = union_all(spark, (columns(*table) for table in tables.items()), _COLUMNS)
-    return listed.join(counts, list(_COLUMN), "left").select(
-        "table_name",
-        "column_name",
-        (F.col("position") + 1).alias("column_position"),
-        *(F.coalesce(name, F.lit(0)).alias(name) for name in counts.columns[len(_COLUMN) :]),
+        .withColumn("kind", F.lit(kind))
     )
